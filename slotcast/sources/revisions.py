@@ -1,0 +1,102 @@
+"""Upserts and deletions on plain Parquet, for incremental and streaming jobs."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from slotcast.operators.joins import look_up
+from slotcast.schemas import ddl
+from slotcast.sources.filesystem import Files
+from slotcast.sources.tables import Table
+
+REVISIONS_PER_SNAPSHOT = 64
+
+_CHANGES, _SNAPSHOTS = "changes", "snapshots"
+_COMPLETE = re.compile(r"/(\w+)/revision=(\d+)/_SUCCESS\Z")
+
+
+class RevisedTable:
+    """A table that changes by adding numbered folders, called revisions.
+
+    A revision replaces all rows of every ``key`` that it mentions; without a key it only adds rows.
+    Writing one costs as much as the change, not as much as the table. It counts only once Spark has
+    marked it complete, and it is never written again after that, so a job that is stopped or
+    replayed neither loses nor doubles rows. Now and then a snapshot of the whole table is added, so
+    that readers need few folders. Nothing is deleted: older revisions stay readable.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, table: Table, key: Sequence[str] = ()
+    ) -> None:
+        self.key = list(key)
+        self._spark = spark
+        self._files = Files(spark)
+        self._root = f"{folder}/{table.name}"
+        self._columns = table.columns
+        self._layout = replace(table, columns={**table.columns, "removed": "boolean"})
+
+    def next_revision(self) -> int:
+        """The number after the last complete revision; 0 for a table that was never written."""
+        return max(self._complete()[_CHANGES], default=-1) + 1
+
+    def commit(self, revision: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
+        """Store a revision, unless it is stored already.
+
+        A key loses its earlier rows if it occurs in ``rows`` or in ``replacing``. Rows with a true
+        ``removed`` column only name such a key.
+        """
+        stored = self._complete()
+        if revision in stored[_CHANGES]:
+            return
+        if "removed" not in rows.columns:
+            rows = rows.selectExpr("*", "false AS removed")
+        if replacing is not None:
+            gone = replacing.selectExpr(*self.key, "true AS removed")
+            rows = rows.unionByName(gone, allowMissingColumns=True)
+        self._write(_CHANGES, revision, rows)
+        if revision - max(stored[_SNAPSHOTS], default=0) >= REVISIONS_PER_SNAPSHOT:
+            self._write(_SNAPSHOTS, revision, self.read(before=revision + 1))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a given revision."""
+        stored = self._complete(before)
+        if not stored[_CHANGES] and not stored[_SNAPSHOTS]:
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._columns.items())
+            return self._spark.range(0).where("false").selectExpr(*nulls)
+        base_kind = _SNAPSHOTS if stored[_SNAPSHOTS] else _CHANGES
+        base = max(stored[_SNAPSHOTS]) if stored[_SNAPSHOTS] else min(stored[_CHANGES])
+        rows = self._load(base_kind, [base])
+        if later := [revision for revision in stored[_CHANGES] if revision > base]:
+            rows = self._overlay(rows, self._load(_CHANGES, later))
+        return rows.where("NOT removed").selectExpr(*self._columns)
+
+    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        rows = base.unionByName(changes)
+        if not self.key:
+            return rows
+        newest = changes.groupBy(*self.key).agg(F.expr("max(revision) AS newest"))
+        return look_up(rows, newest, self.key, "left").where("newest IS NULL OR revision = newest")
+
+    def _complete(self, before: int | None = None) -> dict[str, list[int]]:
+        stored = {_CHANGES: [], _SNAPSHOTS: []}
+        for marker in self._files.glob(f"{self._root}/*/revision=*/_SUCCESS"):
+            kind, revision = _COMPLETE.search(marker).groups()
+            if before is None or int(revision) < before:
+                stored[kind].append(int(revision))
+        return stored
+
+    def _write(self, kind: str, revision: int, rows: DataFrame) -> None:
+        writer = self._layout.writer(rows)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self._root}/{kind}/revision={revision}")
+
+    def _load(self, kind: str, revisions: Sequence[int]) -> DataFrame:
+        layout = replace(self._layout, columns={**self._layout.columns, "revision": "bigint"})
+        folder = f"{self._root}/{kind}"
+        reader = self._spark.read.schema(ddl(layout.columns)).option("basePath", folder)
+        return layout.restore(reader.parquet(*(f"{folder}/revision={n}" for n in revisions)))
