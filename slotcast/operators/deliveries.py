@@ -8,19 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.operators.joins import look_up
-from slotcast.operators.landing import (
-    IS_OVERLONG,
-    STANDARD_HEADER,
-    daily_files_among,
-    landed_rows,
-)
+from slotcast.operators.landing import IS_OVERLONG, STANDARD_HEADER, describe_files, landed_rows
 from slotcast.schemas import Feed
 from slotcast.session import materialize
 from slotcast.sources.csv_files import IS_FILE_LINE, read_lines
 from slotcast.sources.tables import Table
 
 DAY_KEY = ["split", "airport", "file_date"]
-IS_ACCEPTABLE = f"(header <=> {STANDARD_HEADER})"
+IS_ACCEPTABLE = f"coalesce(header = {STANDARD_HEADER}, false)"
 
 REJECTED_DELIVERIES = Table(
     "rejected_deliveries",
@@ -46,11 +41,10 @@ def only_deliveries(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def delivered_lines(deliveries: DataFrame) -> DataFrame:
-    """The lines of every delivery whose path names a daily file."""
-    files = deliveries.selectExpr(
-        "delivery_id", "file_path", "split", "CAST(csv_text AS BINARY) AS content"
-    )
-    return read_lines(daily_files_among(files))
+    """The lines of the deliveries. Only daily files are read; the others have no ``file_date``."""
+    content = "CAST(if(file_type = 'daily', csv_text, '') AS BINARY) AS content"
+    files = describe_files(deliveries)
+    return read_lines(files.selectExpr("delivery_id", "file_path", "feed", *DAY_KEY, content))
 
 
 @dataclass(frozen=True)
@@ -75,11 +69,12 @@ class Deliveries:
 
     def rejections(self) -> DataFrame:
         """The files and the records that are not landed, each with its ``problem``."""
-        problem = f"""CASE WHEN header IS NULL THEN 'no_header'
+        problem = f"""CASE WHEN file_date IS NULL THEN 'not_a_daily_file'
+                           WHEN header IS NULL THEN 'no_header'
                            WHEN {IS_FILE_LINE} THEN 'other_header'
                            ELSE 'overlong_record' END"""
         rejected = self.lines.where(f"if({IS_ACCEPTABLE}, {IS_OVERLONG}, {IS_FILE_LINE})")
-        return rejected.selectExpr("*", f"{problem} AS problem").select(*REJECTED_DELIVERIES.columns)
+        return rejected.selectExpr("*", f"{problem} AS problem")
 
     def only(self, wanted: DataFrame) -> Deliveries:
         """The deliveries whose ``delivery_id`` is in ``wanted``."""

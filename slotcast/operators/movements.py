@@ -44,6 +44,11 @@ def count_movements(reports: DataFrame, max_gap_days: int | None = None) -> Data
     return fill_movement_gaps(count_per_bucket(distinct_movements(reports)), max_gap_days)
 
 
+def pooled_movements(reports: DataFrame) -> DataFrame:
+    """The movements without repeats, also where a repeat came in the other split."""
+    return reported_movements(reports).drop("split").dropDuplicates()
+
+
 def first_landings(reports: DataFrame) -> DataFrame:
     """Each named flight's earliest reported arrival, as ``landed_at``."""
     return (

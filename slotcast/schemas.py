@@ -116,6 +116,7 @@ COUNT_COLUMNS = {
 }
 
 MOVEMENT_SERIES = ["airport", "split", "direction"]
+MOVEMENT_KEY = [*MOVEMENT_SERIES, "bucket_start"]
 MOVEMENT_COLUMNS = {
     **dict.fromkeys(MOVEMENT_SERIES, "string"),
     "bucket_start": "timestamp_ntz",

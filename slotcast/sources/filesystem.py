@@ -48,6 +48,12 @@ class Files:
         system, target = self._resolve(path)
         system.mkdirs(target)
 
+    def move(self, path: str, new_path: str) -> None:
+        """Give a file or folder a new, unused name on the same file system."""
+        system, source = self._resolve(path)
+        if not system.rename(source, self._path(new_path)):
+            raise OSError(f"could not move {path} to {new_path}")
+
     def read_text(self, path: str) -> str | None:
         """The contents of a small file, or ``None`` if there is none."""
         system, target = self._resolve(path)

@@ -75,6 +75,10 @@ class RevisedTable:
             rows = self._overlay(rows, self._load(_CHANGES, later))
         return rows.where("NOT removed").selectExpr(*self._columns)
 
+    def revision(self, revision: int) -> DataFrame:
+        """What one revision holds: its rows, and those marked ``removed`` that only name a key."""
+        return self._load(_CHANGES, [revision]).drop("revision")
+
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         rows = base.unionByName(changes)
         if not self.key:
