@@ -20,7 +20,7 @@ from slotcast.schemas import (
     RUNWAYS,
     Feed,
 )
-from slotcast.sources.feeds import Feeds, read_landed
+from slotcast.sources.feeds import Feeds, landed_table
 from slotcast.sources.tables import Table
 
 REQUESTS = Table("forecast_requests", REQUEST_COLUMNS)
@@ -40,7 +40,7 @@ class Dataset:
 
     def landed(self, *feeds: Feed) -> dict[Feed, DataFrame]:
         """The all-text tables of the given feeds, or of all three."""
-        return {feed: read_landed(self.spark, self.folder, feed) for feed in feeds or FEEDS}
+        return {feed: landed_table(feed).read(self.spark, self.folder) for feed in feeds or FEEDS}
 
     def feeds(self, *feeds: Feed) -> Feeds:
         """The typed rows of the given feeds, or of all three."""

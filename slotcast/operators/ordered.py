@@ -14,9 +14,6 @@ from pyspark.sql import DataFrame
 
 from slotcast.functions import exprs
 
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-
 
 @dataclass(frozen=True)
 class Running:
@@ -35,87 +32,84 @@ class Running:
     merge: str
 
 
-def _nearest(value: str, shift: str, pick: str) -> Running:
+def previous(value: str) -> Running:
+    """The nearest non-null ``value`` among the earlier rows."""
     return Running(
         value,
-        window=shift + "({value}) IGNORE NULLS OVER ({rows})",
-        summary=pick + "({value}, if({value} IS NULL, NULL, struct({order})))",
+        window="lag({value}) IGNORE NULLS OVER ({rows})",
+        summary="max_by({value}, if({value} IS NULL, NULL, struct({order})))",
         merge="coalesce({inside}, {outside})",
     )
 
 
-def _sum(value: str, frame: str) -> Running:
+def following(value: str) -> Running:
+    """The nearest non-null ``value`` among the later rows."""
     return Running(
         value,
-        window="sum({value}) OVER ({rows} " + frame + ")",
-        summary="sum({value})",
-        merge="coalesce({inside}, 0) + coalesce({outside}, 0)",
+        window="lead({value}) IGNORE NULLS OVER ({rows})",
+        summary="min_by({value}, if({value} IS NULL, NULL, struct({order})))",
+        merge="coalesce({inside}, {outside})",
     )
 
 
-def previous(value: str) -> Running:
-    """The nearest non-null ``value`` among the earlier rows."""
-    return _nearest(value, "lag", "max_by")
-
-
-def following(value: str) -> Running:
-    """The nearest non-null ``value`` among the later rows."""
-    return _nearest(value, "lead", "min_by")
+ROWS_BEFORE = Running(
+    "1",
+    window="sum({value}) OVER ({rows} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+    summary="count(*)",
+    merge="coalesce({inside}, 0) + coalesce({outside}, 0)",
+)
+ROWS_IN_GROUP = Running(
+    "1",
+    window="sum({value}) OVER ({rows} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
+    summary="count(*)",
+    merge="{outside}",
+)
 
 
-def sum_before(value: str) -> Running:
-    """The sum of ``value`` over the earlier rows; 0 without any."""
-    return _sum(value, _EARLIER_ROWS)
-
-
-def group_sum(value: str) -> Running:
-    """The sum of ``value`` over the whole group."""
-    return _sum(value, _ALL_ROWS)
-
-
-def with_running(
-    rows: DataFrame, keys: Sequence[str], order: str, block: str, **values: Running
-) -> DataFrame:
-    """Add one column per named running value.
+@dataclass(frozen=True)
+class BlockedWindow:
+    """Like a window specification, but no task sees more than one block of a group at once.
 
-    Args:
-        rows: The input. Its ``keys`` and ``block`` are never null.
-        keys: The columns that make a group; none for a single group of all rows.
+    Attributes:
+        keys: The columns that make a group, never null; none for a single group of all rows.
         order: Comma-separated columns that order a group's rows without ties.
-        block: An expression that cuts a group into pieces and never falls along ``order``.
+        block: An expression that cuts a group into pieces, is never null, and never falls along
+            ``order``.
     """
-    block_key = [*keys, "block"]
-    in_block = f"PARTITION BY {', '.join(block_key)} ORDER BY {order}"
-    in_group = (f"PARTITION BY {', '.join(keys)} " if keys else "") + "ORDER BY block"
 
-    def local(running: Running) -> str:
-        return running.window.format(value=running.value, rows=in_block)
-
-    # Stating that the keys are present keeps both readers of this shuffle identical, so that Spark
-    # runs it once.
-    blocks = rows.selectExpr("*", f"{block} AS block").where(
-        " AND ".join(f"{key} IS NOT NULL" for key in block_key)
-    )
-    blocks = blocks.repartition(*block_key)
-    summaries = blocks.groupBy(*block_key).agg(
-        *exprs(
-            *(
-                running.summary.format(value=running.value, order=order) + f" AS block_{name}"
-                for name, running in values.items()
-            )
-        )
-    )
-    inherited = summaries.selectExpr(
-        *block_key,
-        *(
-            running.window.format(value=f"block_{name}", rows=in_group) + f" AS outside_{name}"
-            for name, running in values.items()
-        ),
-    )
-    return blocks.join(inherited, block_key, "left").selectExpr(
-        *rows.columns,
-        *(
-            running.merge.format(inside=local(running), outside=f"outside_{name}") + f" AS {name}"
-            for name, running in values.items()
-        ),
-    )
+    keys: Sequence[str]
+    order: str
+    block: str
+
+    def cut(self, rows: DataFrame) -> DataFrame:
+        """Add ``block`` and shuffle by it: the only shuffle of the rows, however many passes follow."""
+        block_key = [*self.keys, "block"]
+        # Stating that the keys are present keeps all readers of this shuffle identical, so that
+        # Spark runs it once.
+        present = " AND ".join(f"{key} IS NOT NULL" for key in block_key)
+        return rows.selectExpr("*", f"{self.block} AS block").where(present).repartition(*block_key)
+
+    def add(self, blocks: DataFrame, **values: Running) -> DataFrame:
+        """Add one column per named running value to rows that have been ``cut``."""
+        block_key = [*self.keys, "block"]
+        in_block = f"PARTITION BY {', '.join(block_key)} ORDER BY {self.order}"
+        in_group = (f"PARTITION BY {', '.join(self.keys)} " if self.keys else "") + "ORDER BY block"
+
+        summaries, inherited, merged = [], [], []
+        for name, running in values.items():
+            summary = running.summary.format(value=running.value, order=self.order)
+            inside = running.window.format(value=running.value, rows=in_block)
+            outside = running.window.format(value=f"block_{name}", rows=in_group)
+            summaries.append(f"{summary} AS block_{name}")
+            inherited.append(f"{outside} AS outside_{name}")
+            merged.append(f"{running.merge.format(inside=inside, outside=f'outside_{name}')} AS {name}")
+
+        per_block = blocks.groupBy(*block_key).agg(*exprs(*summaries))
+        joined = blocks.join(per_block.selectExpr(*block_key, *inherited), block_key, "left")
+        return joined.selectExpr(*blocks.columns, *merged)
+
+
+def number_rows(rows: DataFrame, order: str, block: str, name: str) -> DataFrame:
+    """Add a column that counts all rows from 0 in ``order``, without sorting them in one task."""
+    window = BlockedWindow([], order, block)
+    return window.add(window.cut(rows), **{name: ROWS_BEFORE}).drop("block")

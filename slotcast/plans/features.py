@@ -130,12 +130,10 @@ def forecast_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return FORECAST_COUNTS.store(forecast_grid(count_expected(data.estimates()), requests), output)
 
 
-def feature_table(
-    spark: SparkSession, data_dir: str, options: FeatureOptions = STANDARD_FEATURES
-) -> DataFrame:
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the 22 features and the label of every forecast bucket."""
     data, output = Dataset(spark, data_dir), work_folder(spark, "features")
-    run_feature_stage(data, data.requests(), output, options)
+    run_feature_stage(data, data.requests(), output)
     return read_features(spark, output)
 
 

@@ -12,9 +12,8 @@ from slotcast.functions import exprs
 from slotcast.operators.deliveries import DAY_KEY, REJECTED_DELIVERIES, Deliveries
 from slotcast.schemas import FEEDS, Feed
 from slotcast.session import run_together, work_folder
-from slotcast.sources.feeds import union_all
+from slotcast.sources.feeds import landed_table, union_all
 from slotcast.sources.revisions import RevisedTable
-from slotcast.sources.tables import Table
 
 
 class LandedStore:
@@ -28,8 +27,7 @@ class LandedStore:
         self._spark = spark
         self._folder = folder
         self._tables = {
-            feed: RevisedTable(spark, folder, Table(feed.table, feed.columns), DAY_KEY)
-            for feed in FEEDS
+            feed: RevisedTable(spark, folder, landed_table(feed), DAY_KEY) for feed in FEEDS
         }
 
     def initialize(self, landed: Mapping[Feed, DataFrame]) -> None:

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from slotcast.dataset import Dataset
 from slotcast.functions import exprs
 from slotcast.functions.times import day_of, seconds_between
-from slotcast.operators.ordered import following, group_sum, previous, sum_before, with_running
+from slotcast.operators.ordered import (
+    ROWS_BEFORE,
+    ROWS_IN_GROUP,
+    BlockedWindow,
+    following,
+    previous,
+)
 from slotcast.schemas import FLIGHT
 from slotcast.session import work_folder
 from slotcast.sources.tables import Table
@@ -28,27 +34,22 @@ ESTIMATE_HISTORY = Table(
     },
 )
 
-_IN_ISSUE_ORDER = {"order": "issue_time", "block": day_of("issue_time")}
-
 
 def estimate_versions(messages: DataFrame) -> DataFrame:
     """One row per run of equal estimates of a named flight, with the time it was in force."""
     log = ["feed", *FLIGHT]
-    issues = with_running(
+    in_issue_order = BlockedWindow(log, "issue_time", block=day_of("issue_time"))
+    issues = in_issue_order.cut(
         messages.where("gufi != '' AND issue_time IS NOT NULL")
         .groupBy(*log, "issue_time")
-        .agg(F.expr("max(estimate) AS estimate")),
-        log,
-        **_IN_ISSUE_ORDER,
-        earlier=previous("struct(estimate)"),
-        position=sum_before("1"),
-        n_issues=group_sum("1"),
+        .agg(F.expr("max(estimate) AS estimate"))
+    )
+    placed = in_issue_order.add(
+        issues, earlier=previous("struct(estimate)"), position=ROWS_BEFORE, n_issues=ROWS_IN_GROUP
     )
-    versions = with_running(
-        issues.where("earlier IS NULL OR NOT (earlier.estimate <=> estimate)"),
-        log,
-        **_IN_ISSUE_ORDER,
-        versions_before=sum_before("1"),
+    versions = in_issue_order.add(
+        placed.where("earlier IS NULL OR NOT (earlier.estimate <=> estimate)"),
+        versions_before=ROWS_BEFORE,
         successor=following("struct(issue_time, position)"),
     )
     return versions.selectExpr(
@@ -65,7 +66,8 @@ def estimate_versions(messages: DataFrame) -> DataFrame:
 def compare_feeds(messages: DataFrame) -> DataFrame:
     """Every tbfm estimate of a named flight, beside the tfm estimate in force at that moment."""
     own_tfm = "if(tfm IS NULL, NULL, struct(issue_time AS tfm_timestamp, tfm AS tfm_arrival))"
-    issues = (
+    in_issue_order = BlockedWindow(FLIGHT, "issue_time", block=day_of("issue_time"))
+    issues = in_issue_order.cut(
         messages.where("gufi != '' AND issue_time IS NOT NULL")
         .groupBy(*FLIGHT, "issue_time")
         .agg(
@@ -76,7 +78,7 @@ def compare_feeds(messages: DataFrame) -> DataFrame:
         )
     )
     return (
-        with_running(issues, FLIGHT, **_IN_ISSUE_ORDER, earlier_tfm=previous(own_tfm))
+        in_issue_order.add(issues, earlier_tfm=previous(own_tfm))
         .where("tbfm IS NOT NULL")
         .selectExpr("*", f"coalesce({own_tfm}, earlier_tfm) AS in_force")
         .selectExpr(

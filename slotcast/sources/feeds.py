@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from slotcast.functions.times import parse_time
 from slotcast.schemas import MESSAGE_FEEDS, RUNWAYS, Feed
@@ -21,9 +21,9 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def read_landed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+def landed_table(feed: Feed) -> Table:
     """A feed's all-text table, both splits together."""
-    return Table(feed.table, feed.columns).read(spark, folder)
+    return Table(feed.table, feed.columns)
 
 
 def typed_times(feed: Feed) -> dict[str, str]:

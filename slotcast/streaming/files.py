@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotcast.dataset import DELIVERIES, Dataset
+from slotcast.dataset import DELIVERIES
 from slotcast.functions.times import period_no
 from slotcast.operators.deliveries import (
     REJECTED_DELIVERIES,
@@ -20,7 +20,7 @@ from slotcast.session import run_together, work_folder
 from slotcast.sources.feeds import union_all
 from slotcast.sources.revisions import RevisedTable
 from slotcast.sources.tables import Table
-from slotcast.streaming.backfill import backfill_tables
+from slotcast.streaming.backfill import backfill
 from slotcast.streaming.job import Inbox, StreamJob
 
 LANDED_FILES = Table("landed_files", {"file_path": "string", "delivery_id": "bigint"})
@@ -33,6 +33,8 @@ LANDED_RECORDS = {
 class FileIngestStream(StreamJob):
     """Keeps one table per feed with the records of each path's newest acceptable delivery."""
 
+    arrival_order = period_no("delivered_at", 1)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._versions = RevisedTable(spark, folder, LANDED_FILES, ["file_path"])
@@ -42,6 +44,9 @@ class FileIngestStream(StreamJob):
         }
         self.quarantine = RevisedTable(spark, folder, REJECTED_DELIVERIES)
 
+    def inputs(self) -> list[Table]:
+        return [DELIVERIES]
+
     def changes(self, inbox: Inbox) -> DataFrame:
         return delivered_lines(inbox.table(DELIVERIES))
 
@@ -82,6 +87,4 @@ class FileIngestStream(StreamJob):
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the deliveries in the order in which they came, and return the final landed rows."""
-    job = FileIngestStream(spark, work_folder(spark, "stream"))
-    deliveries = {DELIVERIES.name: Dataset(spark, data_dir).deliveries()}
-    return backfill_tables(job, deliveries, order=period_no("delivered_at", 1))
+    return backfill(FileIngestStream(spark, work_folder(spark, "stream")), data_dir)

@@ -1,8 +1,8 @@
 """What all streaming jobs share.
 
-A job watches an inbox, which is laid out like a data folder and gains Parquet files over time. Each
-batch becomes the revision of the same number in the job's tables. A revision is written only once,
-so a batch that is replayed after a stop has no second effect.
+A job watches an inbox: one folder per table, named as in a data folder, that gains Parquet files
+with all of the table's columns. Each batch becomes the revision of the same number in the job's
+tables. A revision is written only once, so a batch that is replayed after a stop has no effect.
 
 Rows come days late and none may be lost, so no job sets a watermark. State therefore grows with the
 history, and is kept in RocksDB rather than on the heap.
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slotcast.functions.times import ORIGIN, plus_seconds, seconds_between
 from slotcast.schemas import Feed, ddl
-from slotcast.sources.feeds import Feeds
+from slotcast.sources.feeds import Feeds, landed_table
 from slotcast.sources.tables import Table
 
 STATE_SETTINGS = {
@@ -43,12 +43,13 @@ class Inbox:
         """A table's new rows, with its declared schema. All uses in a query see the same files."""
         if table.name not in self._streams:
             reader = self._spark.readStream.schema(ddl(table.columns)).options(**self._options)
-            self._streams[table.name] = reader.parquet(table.path(self._folder))
+            path = table.path(self._folder)
+            self._streams[table.name] = reader.parquet(path, recursiveFileLookup=True)
         return self._streams[table.name].selectExpr(*table.columns)
 
     def feeds(self, *feeds: Feed) -> Feeds:
         """The new rows of the given feeds, typed."""
-        return Feeds.parse({feed: self.table(Table(feed.table, feed.columns)) for feed in feeds})
+        return Feeds.parse({feed: self.table(landed_table(feed)) for feed in feeds})
 
 
 class StreamJob(ABC):
@@ -57,10 +58,17 @@ class StreamJob(ABC):
     # The feeds that the job reads.
     feeds: tuple[Feed, ...] = ()
 
+    # A whole number that grows with the time at which an input row came.
+    arrival_order = "unix_date(file_date)"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
+    def inputs(self) -> list[Table]:
+        """The tables that the job reads from its inbox."""
+        return [landed_table(feed) for feed in self.feeds]
+
     @abstractmethod
     def changes(self, inbox: Inbox) -> DataFrame:
         """The streaming plan, which in each batch emits the rows that are new or have changed."""
