@@ -1,7 +1,7 @@
 """How each flight's estimates developed from message to message.
 
-Both reports first reduce a flight to one row per second of issue time, and then work a day at a
-time, so a task holds at most 86,400 rows of even the most talkative flight.
+Both reports first reduce a flight to one row per feed and second of issue time, and then work a day
+at a time, so a window holds at most 86,400 rows per feed of even the most talkative flight.
 """
 
 from __future__ import annotations
@@ -65,28 +65,25 @@ def estimate_versions(messages: DataFrame) -> DataFrame:
 
 def compare_feeds(messages: DataFrame) -> DataFrame:
     """Every tbfm estimate of a named flight, beside the tfm estimate in force at that moment."""
-    own_tfm = "if(tfm IS NULL, NULL, struct(issue_time AS tfm_timestamp, tfm AS tfm_arrival))"
-    in_issue_order = BlockedWindow(FLIGHT, "issue_time", block=day_of("issue_time"))
+    # Within one second tfm comes first, so that it is already in force for tbfm.
+    in_issue_order = BlockedWindow(FLIGHT, "issue_time, is_tbfm", block=day_of("issue_time"))
     issues = in_issue_order.cut(
         messages.where("gufi != '' AND issue_time IS NOT NULL")
-        .groupBy(*FLIGHT, "issue_time")
-        .agg(
-            *exprs(
-                "max(if(feed = 'tfm', estimate, NULL)) AS tfm",
-                "max(if(feed = 'tbfm', estimate, NULL)) AS tbfm",
-            )
-        )
+        .selectExpr("*", "feed = 'tbfm' AS is_tbfm")
+        .groupBy(*FLIGHT, "issue_time", "is_tbfm")
+        .agg(F.expr("max(estimate) AS estimate"))
+        .where("estimate IS NOT NULL")
     )
     return (
-        in_issue_order.add(issues, earlier_tfm=previous(own_tfm))
-        .where("tbfm IS NOT NULL")
-        .selectExpr("*", f"coalesce({own_tfm}, earlier_tfm) AS in_force")
+        in_issue_order.add(issues, tfm=previous("if(is_tbfm, NULL, struct(issue_time, estimate))"))
+        .where("is_tbfm")
         .selectExpr(
             *FLIGHT,
             "issue_time AS tbfm_timestamp",
-            "tbfm AS tbfm_arrival",
-            "in_force.*",
-            f"{seconds_between('in_force.tfm_arrival', 'tbfm')} AS gap_seconds",
+            "estimate AS tbfm_arrival",
+            "tfm.issue_time AS tfm_timestamp",
+            "tfm.estimate AS tfm_arrival",
+            f"{seconds_between('tfm.estimate', 'estimate')} AS gap_seconds",
         )
     )
 

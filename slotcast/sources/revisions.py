@@ -60,7 +60,8 @@ class RevisedTable:
             rows = rows.unionByName(gone, allowMissingColumns=True)
         self._write(_CHANGES, revision, rows)
         if revision - max(stored[_SNAPSHOTS], default=0) >= REVISIONS_PER_SNAPSHOT:
-            self._write(_SNAPSHOTS, revision, self.read(before=revision + 1))
+            whole = self.read(before=revision + 1).selectExpr("*", "false AS removed")
+            self._write(_SNAPSHOTS, revision, whole)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a given revision."""

@@ -3,21 +3,34 @@
 from __future__ import annotations
 
 import io
+import itertools
 import os
 import warnings
 import zipfile
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotcast.duckdb_sql import load_sql
-from slotcast.schemas import ARCHIVE_COLUMNS, DELIVERY_COLUMNS, FEEDS, REQUEST_COLUMNS
+from slotcast.schemas import (
+    ARCHIVE_COLUMNS,
+    DELIVERY_COLUMNS,
+    FEATURES,
+    FEEDS,
+    LABEL,
+    REQUEST_COLUMNS,
+)
+from slotcast.sources.revisions import RevisedTable
 
 MONDAY = date(2024, 1, 1)
 
@@ -97,6 +110,37 @@ def write_folder(folder: Path, **tables: Sequence[tuple]) -> str:
     return str(folder)
 
 
+def toy_training_set(spark: SparkSession, *airports: str, rows: int = 200) -> DataFrame:
+    """Per airport the same random rows, in all four folds, whose label follows the combined count."""
+    random = np.random.default_rng(0)
+    columns = {feature: random.integers(0, 6, rows) for feature in FEATURES}
+    columns[LABEL] = columns["combined_arrivals"] + random.integers(0, 2, rows)
+    columns["fold"] = (np.arange(rows) % 4 + 1).astype(np.int32)
+    table = spark.createDataFrame(pa.table({**columns, "position": np.arange(rows)}))
+    return table.withColumn("airport", F.explode(F.lit(list(airports)))).selectExpr(
+        "* EXCEPT (position)",
+        "TIMESTAMP_NTZ '2023-12-31 00:00:00' + INTERVAL 15 MINUTES * position AS bucket_start",
+    )
+
+
+class Stop(Exception):
+    """A made-up crash."""
+
+
+@contextmanager
+def stop_after_commits(allowed: int) -> Iterator[None]:
+    """Let only so many revisions be committed, to any table, and raise ``Stop`` for the rest."""
+    commit, attempts = RevisedTable.commit, itertools.count()
+
+    def failing(*args, **kwargs):
+        if next(attempts) >= allowed:
+            raise Stop("stopped by the test")
+        commit(*args, **kwargs)
+
+    with mock.patch.object(RevisedTable, "commit", failing):
+        yield
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view on each table of a data folder."""
     connection = duckdb.connect()
@@ -116,6 +160,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in frame.select(*names).orderBy(*names).collect()]
 
 
+def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
+    """Rows with their multiplicities, for comparing without regard to order."""
+    return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
+
+
 def _in_order(table: pa.Table | DataFrame) -> pa.Table:
     if isinstance(table, DataFrame):
         table = table.toArrow()
@@ -135,4 +184,4 @@ def assert_same_table(actual: pa.Table | DataFrame, expected: pa.Table | DataFra
             np.testing.assert_allclose(left, right, rtol=1e-9, atol=1e-9, err_msg=field.name)
         elif left != right:
             row = next(i for i, pair in enumerate(zip(left, right)) if pair[0] != pair[1])
-            raise AssertionError(f"{actual.take([row]).to_pylist()} != {expected.take([row]).to_pylist()}")
+            raise AssertionError([table.take([row]).to_pylist() for table in (actual, expected)])

@@ -1,0 +1,59 @@
+"""Tables that change by revisions."""
+
+import pytest
+
+from slotcast.sources import revisions
+from slotcast.sources.revisions import RevisedTable
+from slotcast.sources.tables import Table
+from tests.support import rows_of
+
+PAIRS = Table("pairs", {"name": "string", "value": "int"})
+
+
+@pytest.fixture
+def pairs(spark):
+    return lambda *rows: spark.createDataFrame(rows, "name string, value int")
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    return RevisedTable(spark, str(tmp_path), PAIRS, ["name"])
+
+
+def test_revision_replaces_all_rows_of_its_keys(table, pairs):
+    assert table.read().collect() == []
+    table.commit(0, pairs(("a", 1), ("a", 2), ("b", 3), ("c", 4)))
+    table.commit(1, pairs(("a", 5), ("d", None)), replacing=pairs(("a", 0), ("b", 0)))
+    table.commit(2, pairs(("b", 6), ("b", 6)))
+    assert rows_of(table.read(before=2)) == [("a", 5), ("c", 4), ("d", None)]
+    assert rows_of(table.read()) == [("a", 5), ("b", 6), ("b", 6), ("c", 4), ("d", None)]
+
+
+def test_replayed_revision_changes_nothing(spark, tmp_path, pairs):
+    log = RevisedTable(spark, str(tmp_path), PAIRS)
+    for revision in (0, 1, 1):
+        log.commit(revision, pairs(("a", 1)))
+    assert rows_of(log.read()) == [("a", 1), ("a", 1)]
+
+
+def test_half_written_revision_is_ignored_and_redone(table, pairs, tmp_path):
+    table.commit(0, pairs(("a", 1)))
+    unfinished = pairs(("a", 2), ("b", 2)).selectExpr("*", "false AS removed").write
+    unfinished = unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unfinished.parquet(str(tmp_path / "pairs/changes/revision=1"))
+    assert rows_of(table.read()) == [("a", 1)]
+
+    table.commit(table.next_revision(), pairs(("a", 3)))
+    assert rows_of(table.read()) == [("a", 3)]
+
+
+def test_snapshots_keep_the_rows_and_shorten_reads(table, pairs, monkeypatch):
+    monkeypatch.setattr(revisions, "REVISIONS_PER_SNAPSHOT", 2)
+    for revision in range(6):
+        gone = pairs((str(revision - 2), 0))
+        table.commit(revision, pairs((str(revision), revision), ("a", revision)), replacing=gone)
+
+    assert rows_of(table.read()) == [("4", 4), ("5", 5), ("a", 5)]
+    assert rows_of(table.read(before=4)) == [("2", 2), ("3", 3), ("a", 3)]
+    folders = {"/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
+    assert folders == {"snapshots/revision=4", "changes/revision=5"}
