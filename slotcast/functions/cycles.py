@@ -10,7 +10,7 @@ A day is six 4-hour cycles. A cycle's first hour is its input hour, whose end is
 
 from __future__ import annotations
 
-from slotcast.functions.times import HOUR, MINUTE, period_start, plus_seconds
+from slotcast.functions.times import HOUR, MINUTE, parse_time, period_start, plus_seconds
 
 BUCKET = 15 * MINUTE
 CYCLE_HOURS = 4
@@ -35,6 +35,15 @@ def in_input_hour(time: str) -> str:
     return f"(hour({time}) % {CYCLE_HOURS} = 0)"
 
 
+def spells_input_hour(text: str) -> str:
+    """Whether ``text`` is a valid time in an input hour.
+
+    The hour's two digits are looked at first, which spares parsing three rows in four.
+    """
+    hours = ", ".join(f"'{hour:02}'" for hour in range(0, 24, CYCLE_HOURS))
+    return f"(substring({text}, 12, 2) IN ({hours}) AND {parse_time(text)} IS NOT NULL)"
+
+
 def quarter_of(time: str) -> str:
     """The quarter of the hour, 0 to 3."""
     return f"CAST(minute({time}) DIV {BUCKET // MINUTE} AS INT)"

@@ -11,8 +11,8 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
-DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-TIME_PATTERN = DATE_PATTERN + " [0-9]{2}:[0-9]{2}:[0-9]{2}"
+DATE_PATTERN = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+TIME_PATTERN = DATE_PATTERN + r" \d\d:\d\d:\d\d"
 
 # A midnight at or before every valid time, so that offsets from it are never negative.
 ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"

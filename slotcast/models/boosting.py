@@ -26,6 +26,7 @@ class Bins:
 
     def __init__(self, upper_ends: Sequence[Sequence[float]]) -> None:
         sizes = [len(ends) for ends in upper_ends]
+        self.count = sum(sizes)
         self.threshold = np.concatenate(upper_ends)
         self.feature = np.repeat(np.arange(len(sizes)), sizes)
         self.last = np.cumsum(sizes) - 1
@@ -53,14 +54,17 @@ class Examples(Protocol):
     bins: Bins
     mean_label: float
 
-    def left_sums(self, splits: Sequence[int]) -> np.ndarray:
-        """The fitted rows' residual sum and number, per leaf of ``splits`` and up to each bin.
+    def start_tree(self) -> None:
+        """Put all rows in one leaf."""
 
-        Within a tree this is called with no splits first, and then with one more each time.
-        """
+    def split(self, bin_no: int) -> None:
+        """Double the leaves: the rows above a bin move to the new, upper half."""
 
-    def add_tree(self, splits: Sequence[int], leaves: np.ndarray) -> tuple[float, float | None]:
-        """Add a tree to the predictions; return the fitted and, if any, the held-out RMSE."""
+    def left_sums(self) -> np.ndarray:
+        """The fitted rows' residual sum and number, per leaf and up to each bin; once per level."""
+
+    def finish_tree(self, leaves: np.ndarray) -> tuple[float, float | None]:
+        """Add leaf values to the predictions; return the fitted and, if any, the held-out RMSE."""
 
 
 def _grow(
@@ -72,16 +76,18 @@ def _grow(
         residual, count = sums
         return np.einsum("lb,lb->b", residual, residual / (count + settings.leaf_l2))
 
+    examples.start_tree()
     splits, gains = [], []
     while len(splits) < settings.depth:
-        left = examples.left_sums(splits)
+        left = examples.left_sums()
         whole = left[..., -1:]
         right = whole - left
         gain = merit(left) + merit(right) - merit(whole)
-        split = int(np.argmax(gain * preference))
+        split = int((gain * preference).argmax())
         if gain[split] * preference[split] <= TOLERANCE:
             residual, count = whole[..., 0]
             break
+        examples.split(split)
         splits.append(split)
         gains.append(gain[split])
         residual, count = np.concatenate([left[..., split], right[..., split]], axis=1)
@@ -98,7 +104,7 @@ def boost(examples: Examples, settings: Boosting) -> dict:
     random = np.random.default_rng(settings.seed)
     trees, errors, kept = [], [], 0
     while len(trees) < min(settings.max_rounds, kept + settings.patience):
-        preference = 1 + TOLERANCE * random.random(len(bins.threshold))
+        preference = 1 + TOLERANCE * random.random(bins.count)
         preference[bins.last] = 0
         splits, gains, leaves = _grow(examples, settings, preference)
         trees.append(
@@ -109,7 +115,7 @@ def boost(examples: Examples, settings: Boosting) -> dict:
                 "leaves": leaves,
             }
         )
-        train_rmse, held_out_rmse = examples.add_tree(splits, leaves)
+        train_rmse, held_out_rmse = examples.finish_tree(leaves)
         errors.append({"train_rmse": train_rmse, "held_out_rmse": held_out_rmse})
         if not kept or held_out_rmse is None or held_out_rmse < errors[kept - 1]["held_out_rmse"]:
             kept = len(trees)

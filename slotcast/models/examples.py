@@ -51,39 +51,50 @@ class TaskExamples:
         ranges = [np.array_split(each, min(len(each), settings.max_bins)) for each in distinct]
         self.bins = Bins([[part[-1] for part in parts] for parts in ranges])
         self.mean_label = np.average(label[self._fitted], weights=self._weight[self._fitted])
-        self._bin = self.bins.locate(values)
+        self._bins_by_row = self.bins.locate(values)
+        self._bins_by_feature = self._bins_by_row.T.copy()
         self._residual = label - self.mean_label
-        self._parent_sums = None
 
-    def left_sums(self, splits: Sequence[int]) -> np.ndarray:
+    def start_tree(self) -> None:
+        """See ``Examples``."""
+        self._leaf = np.zeros(len(self._weight), dtype=np.intp)
+        self._n_leaves = 1
+        self._amounts = np.stack([self._weight * self._residual, self._weight])
+
+    def split(self, bin_no: int) -> None:
+        """See ``Examples``."""
+        self._went_right = self._bins_by_feature[self.bins.feature[bin_no]] > bin_no
+        self._parent = self._leaf
+        self._leaf = self._parent + self._went_right * self._n_leaves
+        self._n_leaves *= 2
+
+    def left_sums(self) -> np.ndarray:
         """See ``Examples``. Only the smaller side of the last split is summed; the other follows."""
-        if not splits:
-            self._parent_sums = self._sum(self._fitted, [])
-            return self._parent_sums
-        right = self._bin[self._fitted, self.bins.feature[splits[-1]]] > splits[-1]
+        if self._n_leaves == 1:
+            fitted = self._fitted
+            self._sums = self._add_up(self._bins_by_row[fitted], self._amounts[:, fitted], 1)
+            return self._sums
+        right = self._went_right[self._fitted]
         right_is_smaller = 2 * np.count_nonzero(right) < len(right)
-        smaller = self._sum(np.flatnonzero(right == right_is_smaller), splits[:-1])
-        sides = [self._parent_sums - smaller, smaller]
-        self._parent_sums = np.concatenate(sides if right_is_smaller else sides[::-1], axis=1)
-        return self._parent_sums
-
-    def add_tree(self, splits: Sequence[int], leaves: np.ndarray) -> tuple[float, float | None]:
+        (rows,) = (right if right_is_smaller else ~right).nonzero()
+        cells = self._bins_by_row.take(rows, axis=0)
+        cells += (self._parent.take(rows) * self.bins.count)[:, None]
+        smaller = self._add_up(cells, self._amounts.take(rows, axis=1), self._n_leaves // 2)
+        sides = [self._sums - smaller, smaller]
+        self._sums = np.concatenate(sides if right_is_smaller else sides[::-1], axis=1)
+        return self._sums
+
+    def finish_tree(self, leaves: np.ndarray) -> tuple[float, float | None]:
         """See ``Examples``."""
-        self._residual -= leaves[self._leaf(self._bin, splits)]
+        self._residual -= leaves.take(self._leaf)
         return self._rmse(self._fitted), self._rmse(self._held_out)
 
-    def _leaf(self, row_bins: np.ndarray, splits: Sequence[int]) -> np.ndarray:
-        return (row_bins[:, self.bins.feature[splits]] > splits) @ (1 << np.arange(len(splits)))
-
-    def _sum(self, rows: slice | np.ndarray, splits: Sequence[int]) -> np.ndarray:
-        row_bins, weight = self._bin[rows], self._weight[rows]
-        n_leaves, n_bins = 1 << len(splits), len(self.bins.threshold)
-        cells = (row_bins + n_bins * self._leaf(row_bins, splits)[:, None]).ravel()
-        sums = [
-            np.bincount(cells, amount.repeat(row_bins.shape[1]), n_leaves * n_bins)
-            for amount in (weight * self._residual[rows], weight)
-        ]
-        return self.bins.accumulate(np.concatenate(sums).reshape(2, n_leaves, n_bins))
+    def _add_up(self, cells: np.ndarray, amounts: np.ndarray, n_leaves: int) -> np.ndarray:
+        """Add each row's two amounts to its cells, which number the bins of all leaves."""
+        sums = np.zeros((2, n_leaves * self.bins.count))
+        for target, amount in zip(sums, amounts):
+            np.add.at(target, cells.ravel(), amount.repeat(cells.shape[1]))
+        return self.bins.accumulate(sums.reshape(2, n_leaves, -1))
 
     def _rmse(self, rows: slice) -> float | None:
         weight, residual = self._weight[rows], self._residual[rows]
@@ -113,23 +124,33 @@ class ClusterExamples:
         )
         self._n_trees = 0
 
-    def left_sums(self, splits: Sequence[int]) -> np.ndarray:
+    def start_tree(self) -> None:
+        """See ``Examples``."""
+        self._leaf = "0"
+        self._n_leaves = 1
+
+    def split(self, bin_no: int) -> None:
+        """See ``Examples``."""
+        self._leaf += f" + if(bins[{self.bins.feature[bin_no]}] > {bin_no}, {self._n_leaves}, 0)"
+        self._n_leaves *= 2
+
+    def left_sums(self) -> np.ndarray:
         """See ``Examples``."""
         cells = (
             self._rows.where("NOT held_out")
-            .selectExpr(f"{self._leaf(splits)} AS leaf", "explode(bins) AS bin", "residual")
+            .selectExpr(f"{self._leaf} AS leaf", "explode(bins) AS bin", "residual")
             .groupBy("leaf", "bin")
             .agg(*exprs("sum(residual)", "count(*)"))
         )
         leaf, bin_no, *amounts = (column.to_numpy() for column in cells.toArrow().columns)
-        sums = np.zeros((2, 1 << len(splits), len(self.bins.threshold)))
+        sums = np.zeros((2, self._n_leaves, self.bins.count))
         sums[:, leaf, bin_no] = amounts
         return self.bins.accumulate(sums)
 
-    def add_tree(self, splits: Sequence[int], leaves: np.ndarray) -> tuple[float, float | None]:
+    def finish_tree(self, leaves: np.ndarray) -> tuple[float, float | None]:
         """See ``Examples``."""
         values = ", ".join(f"{value!r}D" for value in leaves.tolist())
-        remaining = F.expr(f"residual - array({values})[{self._leaf(splits)}]")
+        remaining = F.expr(f"residual - array({values})[{self._leaf}]")
         self._rows = self._rows.withColumn("residual", remaining)
         self._n_trees += 1
         if self._n_trees % TREES_PER_CHECKPOINT == 0:
@@ -141,13 +162,6 @@ class ClusterExamples:
             ).first()
         )
 
-    def _leaf(self, splits: Sequence[int]) -> str:
-        answers = (
-            f"if(bins[{self.bins.feature[split]}] > {split}, {1 << level}, 0)"
-            for level, split in enumerate(splits)
-        )
-        return " + ".join(["0", *answers])
-
     @staticmethod
     def _cut(fitted: DataFrame, settings: Boosting) -> Bins:
         """Divide each feature's distinct values evenly into at most ``max_bins`` ranges."""

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from slotcast.functions import exprs
-from slotcast.functions.cycles import anchor_of, in_forecast_window, in_input_hour
+from slotcast.functions.cycles import anchor_of, in_forecast_window
 from slotcast.schemas import FLIGHT, SOURCES
 
 ANCHORED_FLIGHT = [*FLIGHT, "anchor"]
@@ -55,7 +55,7 @@ def reconcile_feeds(
 
 def input_hour_messages(messages: DataFrame) -> DataFrame:
     """The messages that a forecast may use: those issued in an input hour."""
-    return messages.where(in_input_hour("issue_time"))
+    return messages.where("issued_in_input_hour")
 
 
 def latest_estimates(messages: DataFrame, fallback_on_blank: bool = False) -> DataFrame:

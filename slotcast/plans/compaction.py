@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.dataset import Dataset
 from slotcast.functions import exprs
+from slotcast.functions.cycles import in_input_hour
 from slotcast.schemas import FEEDS, Feed
 from slotcast.session import run_together, work_folder
-from slotcast.sources.feeds import ROW_TIME, Feeds, parse_landed, typed_times
+from slotcast.sources.feeds import ROW_TIME, Feeds, parse_landed, typed_times, union_all
 from slotcast.sources.tables import Table
 
 _ROW = {
@@ -74,7 +75,11 @@ def read_compact_feeds(spark: SparkSession, folder: str) -> Feeds:
     """The compact tables as typed feeds, which the operators take in place of the landed ones."""
     return Feeds(
         {
-            feed: table.read(spark, folder).withColumnRenamed("first_file_date", "file_date")
+            feed: table.read(spark, folder).selectExpr(
+                *_ROW,
+                "first_file_date AS file_date",
+                f"{in_input_hour('issue_time')} IS TRUE AS issued_in_input_hour",
+            )
             for feed, table in COMPACT.items()
         }
     )
@@ -84,5 +89,4 @@ def compact_feed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feeds typed and without repeats, and return those rows."""
     output = work_folder(spark, "compact")
     compact_feeds(Dataset(spark, data_dir), output)
-    rows = read_compact_feeds(spark, output).rows()
-    return rows.withColumnRenamed("file_date", "first_file_date")
+    return union_all(table.read(spark, output) for table in COMPACT.values())

@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from slotcast.functions.cycles import spells_input_hour
 from slotcast.functions.times import parse_time
 from slotcast.schemas import MESSAGE_FEEDS, RUNWAYS, Feed
 from slotcast.sources.tables import Table
@@ -48,13 +49,7 @@ def parse_landed(landed: DataFrame, feed: Feed) -> DataFrame:
         "file_date",
         "coalesce(gufi, '') AS gufi",
         *(f"{time} AS {name}" for name, time in typed_times(feed).items()),
-    )
-
-
-def messages_among(rows: DataFrame) -> DataFrame:
-    """The messages among typed rows; their arrival time is called ``estimate``."""
-    return rows.where(f"feed != '{RUNWAYS.name}'").selectExpr(
-        "feed", "airport", "file_date", "gufi", "issue_time", "arrival_time AS estimate"
+        f"{spells_input_hour(feed.issued) if feed.issued else 'false'} AS issued_in_input_hour",
     )
 
 
@@ -74,8 +69,9 @@ class Feeds:
         return union_all(self.typed.values())
 
     def messages(self) -> DataFrame:
-        """The messages of both estimate feeds, with the splits pooled."""
-        return messages_among(union_all(self.typed[feed] for feed in MESSAGE_FEEDS))
+        """The messages of both estimate feeds, whose arrival time is called ``estimate``."""
+        messages = union_all(self.typed[feed] for feed in MESSAGE_FEEDS)
+        return messages.withColumnRenamed("arrival_time", "estimate").drop("split", "departure_time")
 
     def reports(self) -> DataFrame:
         """The runway reports."""

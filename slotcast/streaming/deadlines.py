@@ -28,7 +28,7 @@ from slotcast.sources.revisions import RevisedTable
 from slotcast.sources.tables import Table
 from slotcast.streaming.backfill import backfill
 from slotcast.streaming.forecasts import LiveCounts
-from slotcast.streaming.job import Inbox, StreamJob, cached, part, tagged
+from slotcast.streaming.job import Inbox, StreamJob, part, tagged
 
 FIRST_FIT_AFTER = DAY
 REFIT_EVERY = WEEK
@@ -102,12 +102,12 @@ class DeadlineForecastStream(StreamJob):
         )
         return tagged(clocks=clocks, **self._counts.changes(inbox))
 
-    def absorb(self, changes: DataFrame, batch_id: int) -> None:
-        clocks = part(changes, "clocks")
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        changes = self.stage(batch)
         run_together(
             self.spark,
             partial(self._counts.absorb, changes, batch_id),
-            partial(self._clocks.commit, batch_id, clocks),
+            partial(self._clocks.commit, batch_id, part(changes, "clocks")),
         )
         models = self._models.read(before=batch_id)
         earlier = self._clocks.read(before=batch_id).selectExpr("airport", "clock AS earlier_clock")
@@ -115,12 +115,12 @@ class DeadlineForecastStream(StreamJob):
         progress = clocks.join(earlier, "airport", "left").join(
             models.select("airport", "trained_until"), "airport", "left"
         )
-        with cached(self._features(clocks).join(progress, "airport")) as features:
-            run_together(
-                self.spark,
-                lambda: self._published.commit(batch_id, self._forecast(features, models)),
-                lambda: self._models.commit(batch_id, self._refit(features)),
-            )
+        features = self.stage(self._features(clocks).join(progress, "airport"), "features")
+        run_together(
+            self.spark,
+            lambda: self._published.commit(batch_id, self._forecast(features, models)),
+            lambda: self._models.commit(batch_id, self._refit(features)),
+        )
 
     def result(self) -> DataFrame:
         return self._published.read()

@@ -50,8 +50,8 @@ class FileIngestStream(StreamJob):
     def changes(self, inbox: Inbox) -> DataFrame:
         return delivered_lines(inbox.table(DELIVERIES))
 
-    def absorb(self, changes: DataFrame, batch_id: int) -> None:
-        deliveries = Deliveries(changes)
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        deliveries = Deliveries(self.stage(batch))
         landed = self._versions.read(before=batch_id).withColumnRenamed("delivery_id", "landed_id")
         newer = (
             latest_versions(deliveries.files())

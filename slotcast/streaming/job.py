@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from slotcast.functions.times import ORIGIN, plus_seconds, seconds_between
 from slotcast.schemas import Feed, ddl
 from slotcast.sources.feeds import Feeds, landed_table
+from slotcast.sources.revisions import RevisedTable
 from slotcast.sources.tables import Table
 
 STATE_SETTINGS = {
@@ -73,13 +74,13 @@ class StreamJob(ABC):
     def changes(self, inbox: Inbox) -> DataFrame:
         """The streaming plan, which in each batch emits the rows that are new or have changed."""
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        """Shrink a batch before it is absorbed, for jobs whose streaming plan keeps no state."""
-        return batch
-
     @abstractmethod
-    def absorb(self, changes: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one batch of ``changes``."""
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the tables up to date with one batch of ``changes``.
+
+        Spark advances its state by running the batch, which must therefore happen exactly once:
+        pass it to ``commit_batch`` or ``stage``, and go on with what they return.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -91,28 +92,27 @@ class StreamJob(ABC):
         writer = self.changes(inbox).writeStream.outputMode("update").trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         with _session_defaults(self.spark, STATE_SETTINGS):
-            return writer.foreachBatch(self._absorb_once).start()
+            return writer.foreachBatch(self.absorb).start()
 
     def catch_up(self, inbox: Inbox) -> None:
         """Resume, process what has come since the last stop, and stop again."""
         self.start(inbox).awaitTermination()
 
-    def _absorb_once(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark advances its state by running the batch, which must happen exactly once however
-        # many tables are written from it, and also when all of them were written before a stop.
-        with cached(self.condense(batch)) as changes:
-            self.absorb(changes, batch_id)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once and keep them for the block. A lost part is recomputed."""
-    rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()
+    def stage(self, rows: DataFrame, name: str = "batch") -> DataFrame:
+        """Compute ``rows`` once into a scratch table of the job, which the next batch reuses."""
+        path = f"{self.folder}/scratch/{name}"
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+
+def commit_batch(table: RevisedTable, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Run a batch into a table, and return its rows from there."""
+    if batch_id < table.next_revision():
+        # Stored before a stop; it only has to be run again for the sake of Spark's state.
+        batch.write.format("noop").mode("overwrite").save()
+    else:
+        table.commit(batch_id, batch)
+    return table.revision(batch_id).drop("removed")
 
 
 @contextmanager

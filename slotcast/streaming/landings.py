@@ -12,7 +12,7 @@ from slotcast.session import work_folder
 from slotcast.sources.revisions import RevisedTable
 from slotcast.sources.tables import Table
 from slotcast.streaming.backfill import backfill
-from slotcast.streaming.job import Inbox, StreamJob, near_batch
+from slotcast.streaming.job import Inbox, StreamJob, commit_batch, near_batch
 
 LOOKBACK = 3 * HOUR
 
@@ -129,8 +129,8 @@ class LandingErrorStream(StreamJob):
     def changes(self, inbox: Inbox) -> DataFrame:
         return flight_events(inbox.feeds(*self.feeds).rows())
 
-    def absorb(self, changes: DataFrame, batch_id: int) -> None:
-        self._events.commit(batch_id, changes)
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        changes = commit_batch(self._events, batch, batch_id)
         affected = changes.groupBy(*FLIGHT).agg(
             *exprs(
                 "min(event_time) AS earliest",

@@ -67,7 +67,8 @@ class OverdueFlightStream(StreamJob):
     def changes(self, inbox: Inbox) -> DataFrame:
         return flight_status(inbox.feeds(*self.feeds).rows())
 
-    def absorb(self, changes: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        changes = self.stage(batch)
         clocks = (
             self._clocks.read(before=batch_id)
             .unionByName(changes.select("airport", "clock"))

@@ -82,10 +82,8 @@ class FeedSessionStream(StreamJob):
     def changes(self, inbox: Inbox) -> DataFrame:
         return inbox.feeds(*self.feeds).messages().select(*AIRPORT_FEED, "issue_time")
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return short_sessions(batch)
-
-    def absorb(self, changes: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        changes = self.stage(short_sessions(batch))
         reach = changes.groupBy(*AIRPORT_FEED).agg(
             *exprs(
                 f"{plus_seconds('min(session_start)', -MAX_SILENCE)} AS earliest",
