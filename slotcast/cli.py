@@ -186,7 +186,7 @@ def _add_stream_flags(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group()
     source.add_argument("--inbox", help="data folder to watch; <output>/inbox by default")
     source.add_argument("--backfill", help="data folder whose history a new job reads first")
-    parser.add_argument("--every", help="batch interval, such as '1 minute'; else catch up and stop")
+    parser.add_argument("--every", help="batch interval, like '1 minute'; else catch up and stop")
     parser.add_argument("--files-per-batch", type=int)
     parser.add_argument("--template", help=PATH_HELP["template"])
     parser.add_argument("--models", help=PATH_HELP["models"])

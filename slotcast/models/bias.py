@@ -16,7 +16,8 @@ from slotcast.schemas import LABEL
 NEW_ERROR_WEIGHT = 0.2
 
 _SCHEMA = (
-    "airport string, anchor timestamp_ntz, cycle_error bigint, bias_before double, bias_after double"
+    "airport string, anchor timestamp_ntz, cycle_error bigint,"
+    " bias_before double, bias_after double"
 )
 
 

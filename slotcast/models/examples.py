@@ -69,7 +69,7 @@ class TaskExamples:
         self._n_leaves *= 2
 
     def left_sums(self) -> np.ndarray:
-        """See ``Examples``. Only the smaller side of the last split is summed; the other follows."""
+        """See ``Examples``. Only the last split's smaller side is summed; the other follows."""
         if self._n_leaves == 1:
             fitted = self._fitted
             self._sums = self._add_up(self._bins_by_row[fitted], self._amounts[:, fitted], 1)

@@ -5,17 +5,19 @@ from __future__ import annotations
 import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.config import LEAK_FREE_FEATURES, STANDARD_BOOSTING, Boosting
 from slotcast.dataset import Dataset
 from slotcast.functions import exprs
-from slotcast.models.ensembles import fit_ensembles, kept_rounds
+from slotcast.models.baseline import score_baseline_folds
+from slotcast.models.ensembles import fit_ensembles, kept_rounds, score_folds
 from slotcast.models.fitting import apply_models, fit_models
 from slotcast.operators.folds import labelled_weeks
 from slotcast.schemas import BUCKET_KEY, COUNTS, LABEL, LOOKBACK, NEIGHBOURS
-from slotcast.session import materialize
+from slotcast.session import materialize, run_together
 
 DEPTHS = (4, 7)
 RATE_PERCENTS = (5, 10)
@@ -120,7 +122,39 @@ def backtest_by_week(features: DataFrame, settings: Boosting = FIXED_LENGTH_BOOS
     return (
         apply_models(weeks.drop("labelled_weeks"), models, keys)
         .join(models.selectExpr(*keys, "base AS baseline_prediction"), keys)
-        .selectExpr(*BUCKET_KEY, "week_no", LABEL, "baseline_prediction", "outputs[0] AS prediction")
+        .selectExpr(
+            *BUCKET_KEY, "week_no", LABEL, "baseline_prediction", "outputs[0] AS prediction"
+        )
+    )
+
+
+def compare_with_baseline(training_set: DataFrame, models: DataFrame) -> DataFrame:
+    """Per airport and horizon, the out-of-fold RMSE of the trees and of the baseline."""
+
+    def errors(scored: DataFrame, name: str) -> DataFrame:
+        rmse = f"sqrt(avg(pow(prediction - {LABEL}, 2))) AS {name}_rmse"
+        held_out = scored.where("held_out").groupBy("airport", "horizon")
+        return held_out.agg(*exprs("count(*) AS n_rows", rmse))
+
+    trees = errors(score_folds(training_set, models), "tree")
+    baseline = errors(score_baseline_folds(training_set), "baseline").drop("n_rows")
+    return trees.join(baseline, ["airport", "horizon"]).selectExpr(
+        "*", "1 - try_divide(tree_rmse, baseline_rmse) AS skill"
+    )
+
+
+def measure_optimism(standard: DataFrame, leak_free: DataFrame) -> DataFrame:
+    """Per airport, the cross-validated RMSE on two feature tables, over the buckets they share."""
+
+    def cv_rmse(features: DataFrame, others: DataFrame, name: str) -> DataFrame:
+        shared = materialize(assign_folds(features.join(others, BUCKET_KEY, "semi")))
+        errors = cross_validate(shared, [STANDARD_BOOSTING])
+        return errors.selectExpr("airport", f"cv_rmse AS {name}_rmse")
+
+    return (
+        cv_rmse(standard, leak_free, "standard")
+        .join(cv_rmse(leak_free, standard, "leak_free"), "airport")
+        .selectExpr("*", "leak_free_rmse - standard_rmse AS optimism")
     )
 
 
@@ -137,3 +171,16 @@ def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The honest forecast error: every week predicted from earlier ones, on leak-free features."""
     return backtest_by_week(Dataset(spark, data_dir).features(LEAK_FREE_FEATURES))
+
+
+def model_skill_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At which airports and horizons the trees beat the bias-corrected count, and by how much."""
+    training_set = materialize(Dataset(spark, data_dir).training_set())
+    return compare_with_baseline(training_set, materialize(fit_ensembles(training_set)))
+
+
+def leakage_optimism(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much the standard features flatter the models compared with the leak-free ones."""
+    data = Dataset(spark, data_dir)
+    tables = (data.features(), data.features(LEAK_FREE_FEATURES))
+    return measure_optimism(*run_together(spark, *(partial(materialize, rows) for rows in tables)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -47,50 +48,59 @@ def delivered_lines(deliveries: DataFrame) -> DataFrame:
     return read_lines(files.selectExpr("delivery_id", "file_path", "feed", *DAY_KEY, content))
 
 
+def acceptable_files(lines: DataFrame) -> DataFrame:
+    """One row per delivery that has exactly its feed's standard header."""
+    acceptable = lines.where(f"{IS_FILE_LINE} AND {IS_ACCEPTABLE}")
+    return acceptable.selectExpr("delivery_id", "file_path", "feed", *DAY_KEY)
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The files and the records that are not landed, each with its ``problem``."""
+    problem = f"""CASE WHEN file_date IS NULL THEN 'not_a_daily_file'
+                       WHEN header IS NULL THEN 'no_header'
+                       WHEN {IS_FILE_LINE} THEN 'other_header'
+                       ELSE 'overlong_record' END"""
+    rejected = lines.where(f"if({IS_ACCEPTABLE}, {IS_OVERLONG}, {IS_FILE_LINE})")
+    return rejected.selectExpr("*", f"{problem} AS problem")
+
+
 @dataclass(frozen=True)
 class Deliveries:
-    """Parsed deliveries. One is acceptable if it has exactly its feed's standard header."""
+    """Parsed deliveries that replace whole days of the landed feeds.
+
+    Attributes:
+        lines: The lines of all deliveries.
+        files: Those that count: the newest acceptable version of each path.
+    """
 
     lines: DataFrame
+    files: DataFrame
 
     @classmethod
     def parse(cls, deliveries: DataFrame) -> Deliveries:
-        """Split the delivered daily files into lines, once for all later uses."""
-        return cls(materialize(delivered_lines(deliveries)))
+        """Split the delivered daily files into lines, once for all later uses.
 
-    def files(self) -> DataFrame:
-        """One row per acceptable delivery."""
-        acceptable = self.lines.where(f"{IS_FILE_LINE} AND {IS_ACCEPTABLE}")
-        return acceptable.selectExpr("delivery_id", "file_path", "feed", *DAY_KEY)
+        The file list is stored as well. Spark then knows its size before it joins it to a feed,
+        and while it is small the feed need not be shuffled.
+        """
+        lines = materialize(delivered_lines(deliveries), partitioned_by=["feed"])
+        files = acceptable_files(lines)
+        return cls(lines, materialize(only_deliveries(files, latest_versions(files))))
 
     def records(self, feed: Feed) -> DataFrame:
-        """The kept records of the feed's acceptable deliveries, as landed rows."""
-        return landed_rows(self.lines.where(IS_ACCEPTABLE), feed)
-
-    def rejections(self) -> DataFrame:
-        """The files and the records that are not landed, each with its ``problem``."""
-        problem = f"""CASE WHEN file_date IS NULL THEN 'not_a_daily_file'
-                           WHEN header IS NULL THEN 'no_header'
-                           WHEN {IS_FILE_LINE} THEN 'other_header'
-                           ELSE 'overlong_record' END"""
-        rejected = self.lines.where(f"if({IS_ACCEPTABLE}, {IS_OVERLONG}, {IS_FILE_LINE})")
-        return rejected.selectExpr("*", f"{problem} AS problem")
-
-    def only(self, wanted: DataFrame) -> Deliveries:
-        """The deliveries whose ``delivery_id`` is in ``wanted``."""
-        return Deliveries(only_deliveries(self.lines, wanted))
-
-    def current(self) -> Deliveries:
-        """Only the newest acceptable version of each path."""
-        return self.only(latest_versions(self.files()))
-
-    def days(self, feed: Feed) -> DataFrame:
-        """The days of a feed for which there is an acceptable file, even one without records."""
-        return self.files().where(f"feed = '{feed.name}'").selectExpr(*DAY_KEY).distinct()
-
-    def merged_into(self, landed: DataFrame, feed: Feed) -> DataFrame:
-        """``landed``, with each delivered day replaced by the records of its files."""
-        untouched = look_up(landed, self.days(feed), DAY_KEY, "anti")
-        return untouched.selectExpr(*feed.columns).unionByName(
-            self.records(feed).selectExpr(*feed.columns)
-        )
+        """The kept records of the feed's files, as landed rows."""
+        return landed_rows(only_deliveries(self.lines, self.files), feed)
+
+    def days(self, *feeds: Feed) -> DataFrame:
+        """The days for which one of the feeds has a file, even one without records."""
+        own = self.files.where(F.col("feed").isin([feed.name for feed in feeds]))
+        return own.selectExpr(*DAY_KEY).distinct()
+
+    def merged_into(self, landed: Mapping[Feed, DataFrame]) -> dict[Feed, DataFrame]:
+        """The ``landed`` feeds, with each delivered day replaced by the records of its files."""
+
+        def merge(feed: Feed) -> DataFrame:
+            untouched = look_up(landed[feed], self.days(feed), DAY_KEY, "anti")
+            return self.records(feed).selectExpr(*feed.columns).unionByName(untouched)
+
+        return {feed: merge(feed) for feed in landed}

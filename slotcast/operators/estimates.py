@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from slotcast.functions import exprs
 from slotcast.functions.cycles import anchor_of, in_forecast_window
-from slotcast.schemas import FLIGHT, SOURCES
+from slotcast.schemas import FLIGHT, FLIGHT_SORT_KEY, SOURCES
 
 ANCHORED_FLIGHT = [*FLIGHT, "anchor"]
 
@@ -27,24 +27,23 @@ def latest_message(condition: str) -> str:
 
 
 def reconcile_feeds(
-    messages: DataFrame, keys: Sequence[str], fallback_on_blank: bool = False
+    messages: DataFrame, per: Sequence[str] = (), fallback_on_blank: bool = False
 ) -> DataFrame:
-    """Per ``keys``, the latest message of either feed and the combined estimate.
+    """For each flight and value of ``per``, either feed's latest message and the combined estimate.
 
     tbfm is the more accurate feed, so its word stands whenever it has a message, even a blank one.
     With ``fallback_on_blank`` a blank tbfm estimate gives way to tfm instead.
     """
     tbfm_speaks = "tbfm.estimate IS NOT NULL" if fallback_on_blank else "tbfm IS NOT NULL"
-    # The aggregation sorts by its keys, and the flight key tells rows apart soonest.
-    sort_order = sorted(keys, key=lambda key: key != "gufi")
-    latest = messages.groupBy(*sort_order).agg(
+    latest = messages.groupBy(*FLIGHT_SORT_KEY, *per).agg(
         *exprs(
             latest_message("feed = 'tfm'") + " AS tfm",
             latest_message("feed = 'tbfm'") + " AS tbfm",
         )
     )
     return latest.selectExpr(
-        *keys,
+        *FLIGHT,
+        *per,
         "tfm.estimate AS tfm_arrival",
         "tfm.issue_time AS tfm_timestamp",
         "tbfm.estimate AS tbfm_arrival",
@@ -60,13 +59,13 @@ def input_hour_messages(messages: DataFrame) -> DataFrame:
 
 def latest_estimates(messages: DataFrame, fallback_on_blank: bool = False) -> DataFrame:
     """Each flight's latest input-hour estimates over its whole history."""
-    return reconcile_feeds(input_hour_messages(messages), FLIGHT, fallback_on_blank)
+    return reconcile_feeds(input_hour_messages(messages), fallback_on_blank=fallback_on_blank)
 
 
 def anchored_estimates(messages: DataFrame, fallback_on_blank: bool = False) -> DataFrame:
     """Each flight's estimates as they stood at every anchor; nothing carries over."""
     anchored = input_hour_messages(messages).selectExpr("*", f"{anchor_of('issue_time')} AS anchor")
-    return reconcile_feeds(anchored, ANCHORED_FLIGHT, fallback_on_blank)
+    return reconcile_feeds(anchored, ["anchor"], fallback_on_blank)
 
 
 def within_own_cycle(anchored: DataFrame) -> DataFrame:

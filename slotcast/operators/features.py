@@ -55,7 +55,8 @@ def add_neighbours(buckets: DataFrame, within_cycle: bool = False) -> DataFrame:
 
     def neighbour(shift: str, count: str, edge: int) -> str:
         scope = "anchor" if within_cycle else f"horizon = {edge}"
-        value = f"{shift}({count}) OVER (PARTITION BY airport, split, {scope} ORDER BY bucket_start)"
+        rows = f"PARTITION BY airport, split, {scope} ORDER BY bucket_start"
+        value = f"{shift}({count}) OVER ({rows})"
         return value if within_cycle else f"if(horizon = {edge}, NULL, {value})"
 
     return buckets.selectExpr(

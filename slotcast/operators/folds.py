@@ -21,7 +21,7 @@ def labelled_weeks(features: DataFrame) -> DataFrame:
 
 
 def assign_folds(features: DataFrame) -> DataFrame:
-    """The labelled rows with their ``fold``: weeks take turns, so fold 1 is weeks 0, 4, 8 and so on.
+    """The labelled rows with their ``fold``: weeks take turns, so fold 1 is weeks 0, 4, 8, ...
 
     Holding out whole weeks keeps neighbouring buckets, which are much alike, on the same side.
     """
@@ -38,6 +38,13 @@ def with_all_folds(training_set: DataFrame) -> DataFrame:
     )
 
 
+def empty_folds(features: DataFrame, training_set: DataFrame) -> DataFrame:
+    """Every airport of ``features`` with each ``empty_fold`` that keeps it from being trained."""
+    wanted = features.select("airport").distinct().selectExpr("*", f"explode({ALL_FOLDS}) AS fold")
+    present = training_set.select("airport", "fold").distinct()
+    return wanted.join(present, ["airport", "fold"], "anti").withColumnRenamed("fold", "empty_fold")
+
+
 def once_per_fold(training_set: DataFrame) -> DataFrame:
     """Each row once for every fold's model, with ``held_out`` true for the row's own fold."""
     return (

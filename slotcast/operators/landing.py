@@ -13,7 +13,7 @@ from slotcast.functions.file_names import (
     file_feed,
     file_type,
 )
-from slotcast.schemas import FEEDS, Feed
+from slotcast.schemas import FEEDS, ISSUE_TIME_HEADER, RUNWAYS, Feed
 from slotcast.sources.csv_files import IS_RECORD
 
 # The whole cells by which exports mean "no value".
@@ -140,11 +140,18 @@ def landed_rows(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def common_text_columns(feed: Feed) -> list[str]:
-    """Select expressions that give the landed rows of any feed the same text columns."""
-    texts = {
-        "issued_text": feed.issued,
-        "arrival_text": feed.arrival,
-        "departure_text": feed.departure,
-    }
-    return ["gufi", *(f"{text or 'string(NULL)'} AS {name}" for name, text in texts.items())]
+def common_text_columns(feed: Feed, extras: str | None = None) -> list[str]:
+    """Select expressions that give the landed rows of any feed the same text columns.
+
+    A cell that is not in the feed's standard header is taken from the map ``extras``, if given.
+    """
+
+    def further(name: str) -> str:
+        return f"{extras}['{name}']" if extras else "string(NULL)"
+
+    return [
+        "gufi",
+        f"{feed.issued or further(ISSUE_TIME_HEADER)} AS issued_text",
+        f"{feed.arrival} AS arrival_text",
+        f"{feed.departure or further(RUNWAYS.departure)} AS departure_text",
+    ]

@@ -82,7 +82,7 @@ class BlockedWindow:
     block: str
 
     def cut(self, rows: DataFrame) -> DataFrame:
-        """Add ``block`` and shuffle by it: the only shuffle of the rows, however many passes follow."""
+        """Add ``block`` and shuffle by it: the rows' only shuffle, however many passes follow."""
         block_key = [*self.keys, "block"]
         # Stating that the keys are present keeps all readers of this shuffle identical, so that
         # Spark runs it once.
@@ -102,7 +102,8 @@ class BlockedWindow:
             outside = running.window.format(value=f"block_{name}", rows=in_group)
             summaries.append(f"{summary} AS block_{name}")
             inherited.append(f"{outside} AS outside_{name}")
-            merged.append(f"{running.merge.format(inside=inside, outside=f'outside_{name}')} AS {name}")
+            value = running.merge.format(inside=inside, outside=f"outside_{name}")
+            merged.append(f"{value} AS {name}")
 
         per_block = blocks.groupBy(*block_key).agg(*exprs(*summaries))
         joined = blocks.join(per_block.selectExpr(*block_key, *inherited), block_key, "left")

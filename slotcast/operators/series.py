@@ -49,9 +49,10 @@ def fill_gaps(
         )
         allowed = f"empty_buckets <= {max_gap_days * BUCKETS_PER_DAY}"
         gaps = gaps.where(f"assert_true({allowed}, {complaint}) IS NULL")
+    first_steps = f"sequence(0, empty_buckets, {BUCKETS_PER_DAY})"
     last_step = f"least(first_step + {BUCKETS_PER_DAY - 1}, empty_buckets)"
     return (
-        gaps.selectExpr("*", f"explode(sequence(0, empty_buckets, {BUCKETS_PER_DAY})) AS first_step")
+        gaps.selectExpr("*", f"explode({first_steps}) AS first_step")
         .selectExpr("*", f"explode(sequence(first_step, {last_step})) AS step")
         .selectExpr(
             *keys,

@@ -142,3 +142,10 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     output = work_folder(spark, "leak-free-features")
     write_features(Dataset(spark, data_dir).features(LEAK_FREE_FEATURES), output)
     return read_features(spark, output)
+
+
+def csv_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the features as CSV for tools outside Spark, and return them as they read back."""
+    output = work_folder(spark, "csv-features")
+    write_features(Dataset(spark, data_dir).features(), output, "csv")
+    return read_features(spark, output, "csv")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.dataset import Dataset
 from slotcast.functions import exprs
-from slotcast.operators.deliveries import DAY_KEY, REJECTED_DELIVERIES, Deliveries
+from slotcast.operators.deliveries import DAY_KEY, REJECTED_DELIVERIES, Deliveries, rejected_lines
 from slotcast.schemas import FEEDS, Feed
 from slotcast.session import run_together, work_folder
 from slotcast.sources.feeds import landed_table, union_all
@@ -40,16 +40,15 @@ class LandedStore:
 
         A day may be spread over several files, so ``deliveries`` must hold all of that day's.
         """
-        current = deliveries.current()
 
         def replace_days(feed: Feed) -> None:
-            table = self._tables[feed]
-            table.commit(table.next_revision(), current.records(feed), replacing=current.days(feed))
+            table, records = self._tables[feed], deliveries.records(feed)
+            table.commit(table.next_revision(), records, replacing=deliveries.days(feed))
 
         run_together(
             self._spark,
             *(partial(replace_days, feed) for feed in FEEDS),
-            partial(REJECTED_DELIVERIES.write, deliveries.rejections(), self._folder),
+            partial(REJECTED_DELIVERIES.write, rejected_lines(deliveries.lines), self._folder),
         )
 
     def read(self) -> dict[Feed, DataFrame]:
@@ -88,11 +87,13 @@ def summarize_merge(
 
 
 def merge_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the delivered files into a copy of the landed feeds, and say what became of each day."""
+    """Merge the deliveries into a copy of the landed feeds, and say what became of each day."""
     data, store = Dataset(spark, data_dir), LandedStore(spark, work_folder(spark, "merge"))
     _, deliveries = run_together(
-        spark, partial(store.initialize, data.landed()), partial(Deliveries.parse, data.deliveries())
+        spark,
+        partial(store.initialize, data.landed()),
+        partial(Deliveries.parse, data.deliveries()),
     )
     before = store.read()
     store.merge(deliveries)
-    return summarize_merge(before, store.read(), deliveries.current().files())
+    return summarize_merge(before, store.read(), deliveries.files)

@@ -50,15 +50,9 @@ def _merge_affected(
     landed: Mapping[Feed, DataFrame], deliveries: Deliveries
 ) -> tuple[DataFrame, Feeds]:
     """The airports with new files for the given feeds, and their feeds with these merged in."""
-    current = deliveries.current()
-    files = deliveries.files()
-    airports = files.where(files.feed.isin([feed.name for feed in landed])).select("airport")
-    airports = airports.distinct()
-    merged = {
-        feed: current.merged_into(look_up(rows, airports, ["airport"], "semi"), feed)
-        for feed, rows in landed.items()
-    }
-    return airports, Feeds.parse(merged)
+    airports = deliveries.days(*landed).select("airport").distinct()
+    affected = {feed: look_up(rows, airports, ["airport"], "semi") for feed, rows in landed.items()}
+    return airports, Feeds.parse(deliveries.merged_into(affected))
 
 
 def _commit_differences(table: RevisedTable, airports: DataFrame, rebuilt: DataFrame) -> DataFrame:

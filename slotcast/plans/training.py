@@ -13,7 +13,7 @@ from slotcast.dataset import Dataset
 from slotcast.functions.values import count_true
 from slotcast.models.ensembles import error_curves, fit_ensembles, rank_features, score_folds
 from slotcast.models.fitting import MODEL_COLUMNS
-from slotcast.operators.folds import assign_folds, summarize_folds
+from slotcast.operators.folds import assign_folds, empty_folds
 from slotcast.operators.metrics import fold_metrics, mean_over_folds
 from slotcast.plans.features import TRAIN_FEATURES
 from slotcast.schemas import BUCKET_KEY, FEATURE_COLUMNS, FEATURES, LABEL
@@ -21,6 +21,7 @@ from slotcast.session import materialize, run_together, work_folder
 from slotcast.sources.tables import Table
 
 _ERRORS = {"n_rows": "bigint", "rmse": "double", "mae": "double", "r2": "double"}
+_RMSE_RANGE = {"min_rmse": "double", "max_rmse": "double"}
 
 TRAINING_SET = Table("training_set", {**FEATURE_COLUMNS, "week_no": "int", "fold": "int"})
 MODELS = Table("models", {"airport": "string", "fold": "int", **MODEL_COLUMNS})
@@ -28,8 +29,7 @@ FOLD_METRICS = Table(
     "fold_metrics", {"airport": "string", "fold": "int", "subset": "string", **_ERRORS}
 )
 MEAN_METRICS = Table(
-    "mean_metrics",
-    {"airport": "string", "subset": "string", **_ERRORS, "min_rmse": "double", "max_rmse": "double"},
+    "mean_metrics", {"airport": "string", "subset": "string", **_ERRORS, **_RMSE_RANGE}
 )
 IMPORTANCE = Table(
     "feature_importance",
@@ -55,8 +55,8 @@ def run_training_stage(
     The reports are the errors per fold and their means, the features' importance, and the airports
     that got no models because a fold was empty.
     """
-    training_set = assign_folds(TRAIN_FEATURES.read(spark, feature_folder))
-    training_set = TRAINING_SET.store(training_set, model_folder)
+    features = TRAIN_FEATURES.read(spark, feature_folder)
+    training_set = TRAINING_SET.store(assign_folds(features), model_folder)
     models = MODELS.store(fit_ensembles(training_set, settings), model_folder)
 
     def report_errors() -> None:
@@ -67,15 +67,15 @@ def run_training_stage(
         IMPORTANCE.write(rank_features(models), model_folder)
 
     def report_skipped() -> None:
-        empty = summarize_folds(training_set).where("held_out_rows = 0")
-        SKIPPED_AIRPORTS.write(empty.withColumnRenamed("fold", "empty_fold"), model_folder)
+        SKIPPED_AIRPORTS.write(empty_folds(features, training_set), model_folder)
 
     run_together(spark, report_errors, report_importance, report_skipped)
 
 
 def training_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the training set, and return each row's week, fold and number of missing features."""
-    stored = TRAINING_SET.store(Dataset(spark, data_dir).training_set(), work_folder(spark, "folds"))
+    training_set = Dataset(spark, data_dir).training_set()
+    stored = TRAINING_SET.store(training_set, work_folder(spark, "folds"))
     missing = count_true([f"{feature} IS NULL" for feature in FEATURES])
     return stored.selectExpr(
         *BUCKET_KEY, "week_no", "fold", f"{missing} AS missing_features", LABEL

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.dataset import Dataset
 from slotcast.operators.changes import compare_versions
-from slotcast.operators.deliveries import Deliveries
+from slotcast.operators.deliveries import IS_ACCEPTABLE, delivered_lines
 from slotcast.operators.estimates import latest_estimates, reconcile_feeds, winning_messages
+from slotcast.operators.landing import landed_rows
 from slotcast.schemas import ESTIMATE_COLUMNS, FLIGHT, MESSAGE_FEEDS
 from slotcast.session import materialize, run_together, work_folder
 from slotcast.sources.csv_files import IS_FILE_LINE
@@ -37,20 +38,22 @@ class EstimateStore:
 
     def apply(self, deliveries: DataFrame) -> None:
         """Upsert the flights in those ``deliveries`` that have not been applied yet."""
-        pending = Deliveries.parse(deliveries.join(self.applied.read(), "delivery_id", "anti"))
-        if pending.lines.isEmpty():
+        pending = deliveries.join(self.applied.read(), "delivery_id", "anti")
+        lines = materialize(delivered_lines(pending), partitioned_by=["feed"])
+        if lines.isEmpty():
             return
-        messages = Feeds.parse({feed: pending.records(feed) for feed in MESSAGE_FEEDS}).messages()
-        delivered = materialize(latest_estimates(messages))
+        records = {feed: landed_rows(lines.where(IS_ACCEPTABLE), feed) for feed in MESSAGE_FEEDS}
+        delivered = materialize(latest_estimates(Feeds.parse(records).messages()))
         stored = self.estimates.read().join(delivered, FLIGHT, "semi")
-        winners = reconcile_feeds(winning_messages(stored.unionByName(delivered)), FLIGHT)
+        winners = reconcile_feeds(winning_messages(stored.unionByName(delivered)))
         self.estimates.commit(self.estimates.next_revision(), winners)
-        self.applied.commit(self.applied.next_revision(), pending.lines.where(IS_FILE_LINE))
+        self.applied.commit(self.applied.next_revision(), lines.where(IS_FILE_LINE))
 
 
 def upsert_flight_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the landed estimates, upsert the older and then the newer half of the deliveries, and
-    return the stored flights with how each has changed.
+    """Store the landed estimates, upsert the deliveries, and say how each flight has changed.
+
+    The deliveries go in as two batches, the older half first.
     """
     data, store = Dataset(spark, data_dir), EstimateStore(spark, work_folder(spark, "upsert"))
     deliveries = data.deliveries()

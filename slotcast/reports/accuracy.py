@@ -77,6 +77,7 @@ def summarize_errors_by_lead(messages: DataFrame, reports: DataFrame) -> DataFra
 def count_slips(anchored: DataFrame, reports: DataFrame) -> DataFrame:
     """Per airport and horizon, the flights by how many buckets after their estimate they landed."""
     expected = anchored.where(in_forecast_window("combined_tbfm_tfm", "anchor"))
+    all_flights = "sum(flights) OVER (PARTITION BY airport, horizon)"
     slip = f"{period_no('landed_at', BUCKET)} - {period_no('combined_tbfm_tfm', BUCKET)}"
     return (
         look_up(expected, first_landings(reports), FLIGHT, "inner")
@@ -87,12 +88,12 @@ def count_slips(anchored: DataFrame, reports: DataFrame) -> DataFrame:
         )
         .groupBy("airport", "horizon", "slip")
         .agg(F.expr("count(*) AS flights"))
-        .selectExpr("*", "flights / sum(flights) OVER (PARTITION BY airport, horizon) AS flight_share")
+        .selectExpr("*", f"flights / {all_flights} AS flight_share")
     )
 
 
 def score_raw_counts(features: DataFrame) -> DataFrame:
-    """Errors per airport and horizon of the three counts, and of repeating the input hour's rate."""
+    """Errors per airport and horizon of the three counts, and of keeping the input hour's rate."""
     forecasters = {source: f"double({source}_arrivals)" for source in SOURCES}
     forecasters["persistence"] = f"total_floor_arrivals / {BUCKETS_PER_HOUR}"
     errors = ", ".join(f"'{name}', {value} - {LABEL}" for name, value in forecasters.items())

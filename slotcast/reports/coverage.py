@@ -51,7 +51,9 @@ def find_outages(reports: DataFrame, forecast_counts: DataFrame) -> DataFrame:
         gap_days.join(buckets, ["airport", "day"])
         .where(f"bucket_start > gap_start AND {plus_seconds('bucket_start', BUCKET)} <= gap_end")
         .groupBy("airport", "gap_start", "gap_end")
-        .agg(*exprs("count(*) AS zero_label_buckets", "sum(combined_arrivals) AS expected_arrivals"))
+        .agg(
+            *exprs("count(*) AS zero_label_buckets", "sum(combined_arrivals) AS expected_arrivals")
+        )
         .where("expected_arrivals > 0")
     )
 

@@ -16,7 +16,7 @@ from slotcast.operators.estimates import (
     reconcile_feeds,
 )
 from slotcast.operators.submission import last_per_bucket
-from slotcast.schemas import BUCKET_KEY, FLIGHT, SOURCES
+from slotcast.schemas import BUCKET_KEY, FLIGHT_SORT_KEY, SOURCES
 
 CUT_OFF_MINUTES = (15, 30, 45, 60)
 
@@ -32,7 +32,7 @@ def count_at_cut_offs(messages: DataFrame) -> DataFrame:
     return (
         input_hour_messages(messages)
         .selectExpr("*", f"{anchor_of('issue_time')} AS anchor")
-        .groupBy("gufi", "airport", "feed", "anchor")
+        .groupBy(*FLIGHT_SORT_KEY, "feed", "anchor")
         .agg(F.expr(f"array({snapshots}) AS snapshots"))
         .selectExpr("feed", "airport", "anchor", "inline(snapshots)")
         .where(in_forecast_window("estimate", "anchor"))
@@ -46,7 +46,7 @@ def count_every_hour(messages: DataFrame) -> DataFrame:
     """For each clock hour with messages, the expected counts in the twelve buckets after it."""
     hour_end = plus_seconds(period_start("issue_time", HOUR), HOUR)
     hourly = messages.where("issue_time IS NOT NULL").selectExpr("*", f"{hour_end} AS issued_until")
-    horizons = reconcile_feeds(hourly, [*FLIGHT, "issued_until"]).selectExpr(
+    horizons = reconcile_feeds(hourly, per=["issued_until"]).selectExpr(
         "airport",
         "issued_until",
         *(

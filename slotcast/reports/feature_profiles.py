@@ -94,7 +94,7 @@ def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each feature of the training set is missing and how closely it follows the label."""
+    """How often each feature is missing in training, and how closely it follows the label."""
     return correlate_with_label(Dataset(spark, data_dir).features())
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.dataset import Dataset
-from slotcast.functions import exprs
 from slotcast.functions.times import day_of, seconds_between
 from slotcast.operators.ordered import (
     ROWS_BEFORE,
@@ -19,7 +18,7 @@ from slotcast.operators.ordered import (
     following,
     previous,
 )
-from slotcast.schemas import FLIGHT
+from slotcast.schemas import FLIGHT, FLIGHT_SORT_KEY
 from slotcast.session import work_folder
 from slotcast.sources.tables import Table
 
@@ -37,7 +36,7 @@ ESTIMATE_HISTORY = Table(
 
 def estimate_versions(messages: DataFrame) -> DataFrame:
     """One row per run of equal estimates of a named flight, with the time it was in force."""
-    log = ["feed", *FLIGHT]
+    log = [*FLIGHT_SORT_KEY, "feed"]
     in_issue_order = BlockedWindow(log, "issue_time", block=day_of("issue_time"))
     issues = in_issue_order.cut(
         messages.where("gufi != '' AND issue_time IS NOT NULL")
@@ -46,19 +45,20 @@ def estimate_versions(messages: DataFrame) -> DataFrame:
     )
     placed = in_issue_order.add(
         issues, earlier=previous("struct(estimate)"), position=ROWS_BEFORE, n_issues=ROWS_IN_GROUP
-    )
+    ).selectExpr("*", "n_issues - position AS issues_left")
     versions = in_issue_order.add(
         placed.where("earlier IS NULL OR NOT (earlier.estimate <=> estimate)"),
         versions_before=ROWS_BEFORE,
-        successor=following("struct(issue_time, position)"),
+        successor=following("struct(issue_time, issues_left)"),
     )
     return versions.selectExpr(
-        *log,
+        "feed",
+        *FLIGHT,
         "versions_before + 1 AS version_no",
         "issue_time AS valid_from",
         "successor.issue_time AS valid_to",
         "estimate",
-        "coalesce(successor.position, n_issues) - position AS issue_times",
+        "issues_left - coalesce(successor.issues_left, 0) AS issue_times",
         f"{seconds_between('earlier.estimate', 'estimate')} AS shift_seconds",
     )
 
@@ -66,7 +66,7 @@ def estimate_versions(messages: DataFrame) -> DataFrame:
 def compare_feeds(messages: DataFrame) -> DataFrame:
     """Every tbfm estimate of a named flight, beside the tfm estimate in force at that moment."""
     # Within one second tfm comes first, so that it is already in force for tbfm.
-    in_issue_order = BlockedWindow(FLIGHT, "issue_time, is_tbfm", block=day_of("issue_time"))
+    in_issue_order = BlockedWindow(FLIGHT_SORT_KEY, "issue_time, is_tbfm", day_of("issue_time"))
     issues = in_issue_order.cut(
         messages.where("gufi != '' AND issue_time IS NOT NULL")
         .selectExpr("*", "feed = 'tbfm' AS is_tbfm")

@@ -17,8 +17,9 @@ from slotcast.sources.archives import list_members
 
 def take_inventory(archives: DataFrame) -> DataFrame:
     """Every archive member, and every unreadable archive, with the verdict on ingesting it."""
+    file = ["archive_path", "split", "file_path"]
     return judge_members(list_members(archives)).select(
-        "archive_path", "split", "file_path", "size_bytes", "verdict", "feed", "airport", "file_date"
+        *file, "size_bytes", "verdict", "feed", "airport", "file_date"
     )
 
 

@@ -22,7 +22,7 @@ from slotcast.sources.feeds import ROW_TIME
 def count_late_knowledge(estimates: DataFrame) -> DataFrame:
     """Per airport, source and horizon, the counted flights by when their message was issued.
 
-    It is ``leaked`` from the bucket's anchor on, ``timely`` in its input hour, and ``stale`` before.
+    It is ``leaked`` from the bucket's anchor on, ``timely`` in its input hour, else ``stale``.
     """
     counted = estimates.selectExpr(
         "airport",

@@ -50,7 +50,7 @@ def sketch_flights_per_day(rows: DataFrame) -> DataFrame:
 
 
 def flights_per_period(daily_sketches: DataFrame) -> DataFrame:
-    """Distinct flights per day, Monday-to-Sunday week and whole history, from the sketches alone."""
+    """Distinct flights per day, Monday-to-Sunday week and whole history, from sketches alone."""
     periods = """stack(3, 'day', file_date, 'week', file_date - weekday(file_date), 'all', NULL)
                  AS (grain, period)"""
     return (
@@ -70,7 +70,7 @@ def flights_per_period(daily_sketches: DataFrame) -> DataFrame:
 def sketch_error_quantiles(messages: DataFrame, reports: DataFrame) -> DataFrame:
     """Five percentiles of the landing-time error, per feed and airport."""
     fractions = ", ".join(f"{pct / 100}D" for pct in PERCENTILES)
-    percents = ", ".join(map(str, PERCENTILES))
+    percents = f"array({', '.join(map(str, PERCENTILES))})"
     return (
         landing_errors(messages, reports)
         .groupBy("feed", "airport")
@@ -80,7 +80,7 @@ def sketch_error_quantiles(messages: DataFrame, reports: DataFrame) -> DataFrame
                 f"percentile_approx(error, array({fractions}), {QUANTILE_ACCURACY}) AS quantiles",
             )
         )
-        .selectExpr("*", f"inline(arrays_zip(array({percents}), quantiles)) AS (pct, error_seconds)")
+        .selectExpr("*", f"inline(arrays_zip({percents}, quantiles)) AS (pct, error_seconds)")
         .select("feed", "airport", "pct", "messages", "error_seconds")
     )
 
@@ -102,7 +102,7 @@ def sketch_chatty_flights(rows: DataFrame) -> DataFrame:
 
 
 def approx_distinct_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily sketches, and estimate from them the distinct flights per day, week and overall."""
+    """Store daily sketches, and estimate from them the flights per day, per week and overall."""
     sketches = sketch_flights_per_day(Dataset(spark, data_dir).feeds().rows())
     return flights_per_period(DAILY_FLIGHT_SKETCHES.store(sketches, work_folder(spark, "sketches")))
 

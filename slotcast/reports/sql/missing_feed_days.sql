@@ -7,12 +7,14 @@ WITH calendar AS (
           GROUP BY airport)
 ), missing AS (
     SELECT *,
-           file_date - (row_number() OVER (PARTITION BY airport, feed ORDER BY file_date))::INT AS run
+           file_date - (row_number() OVER (PARTITION BY airport, feed ORDER BY file_date))::INT
+               AS run
     FROM calendar
     ANTI JOIN landed_cells USING (airport, feed, file_date)
 )
 SELECT airport, feed, min(file_date) AS first_date, max(file_date) AS last_date,
        count(*)::INT AS n_days,
-       NOT EXISTS (FROM landed_cells c WHERE c.airport = m.airport AND c.feed = m.feed) AS feed_absent
+       NOT EXISTS (FROM landed_cells c WHERE c.airport = m.airport AND c.feed = m.feed)
+           AS feed_absent
 FROM missing m
 GROUP BY airport, feed, run

@@ -7,6 +7,9 @@ from dataclasses import dataclass
 
 Columns = Mapping[str, str]
 
+# What the files call a message's issue time.
+ISSUE_TIME_HEADER = "timestamp"
+
 
 def ddl(columns: Columns) -> str:
     """The schema text that Spark's readers take."""
@@ -38,7 +41,7 @@ class Feed:
     @property
     def header_names(self) -> dict[str, str]:
         """For each landed text column, its name in the files."""
-        return {self.issued if name == "timestamp" else name: name for name in self.header}
+        return {self.issued if name == ISSUE_TIME_HEADER else name: name for name in self.header}
 
     @property
     def time_columns(self) -> list[str]:
@@ -91,6 +94,8 @@ DELIVERY_COLUMNS = {
 }
 
 FLIGHT = ["airport", "gufi"]
+# The same key for operations that sort: Spark compares the start of the first column fastest.
+FLIGHT_SORT_KEY = ["gufi", "airport"]
 BUCKET_KEY = ["airport", "bucket_start"]
 
 ESTIMATE_TIMES = (

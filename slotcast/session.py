@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -51,11 +51,11 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partitioned_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, which outlives any executor."""
     spark = rows.sparkSession
     path = work_folder(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partitioned_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

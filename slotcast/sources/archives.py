@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from slotcast.session import task_count
 from slotcast.sources.folders import open_source, source_column
 
 _MEMBER = pa.schema({"member_no": pa.int32(), "file_path": pa.string(), "size_bytes": pa.int64()})
@@ -35,6 +36,8 @@ def list_members(archives: DataFrame) -> DataFrame:
     source = source_column(archives)
     carried = archives.drop("content").schema
     carried_names = carried.fieldNames()
+    if source == "location":
+        archives = archives.repartition(task_count(archives.sparkSession))
 
     def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -71,7 +71,7 @@ class Feeds:
     def messages(self) -> DataFrame:
         """The messages of both estimate feeds, whose arrival time is called ``estimate``."""
         messages = union_all(self.typed[feed] for feed in MESSAGE_FEEDS)
-        return messages.withColumnRenamed("arrival_time", "estimate").drop("split", "departure_time")
+        return messages.withColumnRenamed("arrival_time", "estimate").drop("departure_time")
 
     def reports(self) -> DataFrame:
         """The runway reports."""

@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from slotcast.session import task_count
 from slotcast.sources.filesystem import Files
 
 _LOCATION = re.compile(r"(?P<scheme>[\w+.-]+):(?P<authority>//[^/]*)?(?P<path>.*)", re.DOTALL)

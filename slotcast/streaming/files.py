@@ -10,11 +10,13 @@ from slotcast.dataset import DELIVERIES
 from slotcast.functions.times import period_no
 from slotcast.operators.deliveries import (
     REJECTED_DELIVERIES,
-    Deliveries,
+    acceptable_files,
     delivered_lines,
     latest_versions,
+    only_deliveries,
+    rejected_lines,
 )
-from slotcast.operators.landing import common_text_columns
+from slotcast.operators.landing import common_text_columns, landed_rows
 from slotcast.schemas import FEEDS
 from slotcast.session import run_together, work_folder
 from slotcast.sources.feeds import union_all
@@ -51,21 +53,21 @@ class FileIngestStream(StreamJob):
         return delivered_lines(inbox.table(DELIVERIES))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        deliveries = Deliveries(self.stage(batch))
+        lines = self.stage(batch)
         landed = self._versions.read(before=batch_id).withColumnRenamed("delivery_id", "landed_id")
         newer = (
-            latest_versions(deliveries.files())
+            latest_versions(acceptable_files(lines))
             .join(landed, "file_path", "left")
             .where("landed_id IS NULL OR landed_id < delivery_id")
         )
         self._versions.commit(batch_id, newer)
         newer = self._versions.revision(batch_id)
-        winners = deliveries.only(newer)
+        winners = only_deliveries(lines, newer)
         run_together(
             self.spark,
-            partial(self.quarantine.commit, batch_id, deliveries.rejections()),
+            partial(self.quarantine.commit, batch_id, rejected_lines(lines)),
             *(
-                partial(table.commit, batch_id, winners.records(feed), replacing=newer)
+                partial(table.commit, batch_id, landed_rows(winners, feed), replacing=newer)
                 for feed, table in self.landed.items()
             ),
         )

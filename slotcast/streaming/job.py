@@ -34,7 +34,9 @@ STATE_SETTINGS = {
 class Inbox:
     """The streams of an inbox folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, files_per_batch: int | None = None
+    ) -> None:
         self._spark = spark
         self._folder = folder
         self._options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.functions import exprs
-from slotcast.functions.times import HOUR, day_of, plus_seconds, seconds_between
-from slotcast.operators.joins import look_up
-from slotcast.schemas import FLIGHT, RUNWAYS, TFM
+from slotcast.functions.times import DAY, HOUR, day_of, plus_seconds, seconds_between
+from slotcast.schemas import FLIGHT, FLIGHT_SORT_KEY, RUNWAYS, TFM
 from slotcast.session import work_folder
 from slotcast.sources.revisions import RevisedTable
 from slotcast.sources.tables import Table
@@ -16,6 +15,7 @@ from slotcast.streaming.job import Inbox, StreamJob, commit_batch, near_batch
 
 LOOKBACK = 3 * HOUR
 
+FLIGHT_DAY = [*FLIGHT_SORT_KEY, "day"]
 LANDING = [*FLIGHT, "landed_at"]
 FLIGHT_EVENTS = Table(
     "flight_events",
@@ -47,8 +47,8 @@ def flight_events(rows: DataFrame) -> DataFrame:
     )
 
 
-def _timeline(events: DataFrame) -> DataFrame:
-    """One row per flight, day and second at which a message comes or a lookback opens or closes.
+def place_on_days(events: DataFrame) -> DataFrame:
+    """The moments at which a message comes, or a landing's lookback opens or closes, by ``day``.
 
     Everything that a landing needs is put on the landing's day, so messages of the last three
     hours of a day appear on the next one too.
@@ -63,28 +63,29 @@ def _timeline(events: DataFrame) -> DataFrame:
                          {mark(today, "event_time", "closes")}),
                    array_distinct(array({mark(today, "event_time", "message")},
                                         {mark(soon, "event_time", "message")})))"""
-    return (
-        events.selectExpr(*FLIGHT, "estimate", f"inline({marks})")
-        .groupBy(*FLIGHT, "day", "moment")
-        .agg(
-            *exprs(
-                "count(DISTINCT estimate) AS n_estimates",
-                "max(estimate) AS estimate",
-                "bool_or(role = 'opens') AS opens",
-                "bool_or(role = 'closes') AS closes",
-            )
+    return events.selectExpr(*FLIGHT, "estimate", f"inline({marks})")
+
+
+def timeline_of(moments: DataFrame) -> DataFrame:
+    """One row per flight, day and second, which bounds the rows of a flight's day."""
+    return moments.groupBy(*FLIGHT_DAY, "moment").agg(
+        *exprs(
+            "count(DISTINCT estimate) AS n_estimates",
+            "max(estimate) AS estimate",
+            "bool_or(role = 'opens') AS opens",
+            "bool_or(role = 'closes') AS closes",
         )
     )
 
 
-def match_landings(events: DataFrame) -> DataFrame:
+def match_landings(timeline: DataFrame) -> DataFrame:
     """Per distinct landing, the number of its matching messages and the first and last estimate.
 
     Landings are never paired with messages, which for a stuck flight would square its rows. The
     number of matches is the difference of a running count between the two ends of the lookback.
     """
-    in_order = "PARTITION BY airport, gufi, day ORDER BY moment"
-    running = _timeline(events).selectExpr(
+    in_order = f"PARTITION BY {', '.join(FLIGHT_DAY)} ORDER BY moment"
+    running = timeline.selectExpr(
         "*",
         f"sum(n_estimates) OVER ({in_order}) - n_estimates AS n_before",
         f"coalesce(estimate, lead(estimate) IGNORE NULLS OVER ({in_order})) AS upcoming",
@@ -114,7 +115,7 @@ def match_landings(events: DataFrame) -> DataFrame:
 
 
 class LandingErrorStream(StreamJob):
-    """Logs all events, and redoes the landings that a batch's events can bear on.
+    """Logs all events, and redoes the landings of every flight and day that a batch bears on.
 
     A message that comes after its landing was reported thus corrects the stored row.
     """
@@ -131,16 +132,10 @@ class LandingErrorStream(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         changes = commit_batch(self._events, batch, batch_id)
-        affected = changes.groupBy(*FLIGHT).agg(
-            *exprs(
-                "min(event_time) AS earliest",
-                f"{plus_seconds('max(event_time)', LOOKBACK)} AS latest",
-            )
-        )
-        recent = near_batch(self._events.read(), changes, "event_time", LOOKBACK)
-        matched = match_landings(look_up(recent, affected, FLIGHT, "semi"))
-        redone = look_up(matched, affected, FLIGHT, "inner")
-        self._errors.commit(batch_id, redone.where("landed_at BETWEEN earliest AND latest"))
+        affected = place_on_days(changes).select(*FLIGHT_DAY).distinct()
+        recent = near_batch(self._events.read(), changes, "event_time", DAY + LOOKBACK)
+        timeline = timeline_of(place_on_days(recent)).join(affected, FLIGHT_DAY, "semi")
+        self._errors.commit(batch_id, match_landings(timeline))
 
     def result(self) -> DataFrame:
         return self._errors.read()

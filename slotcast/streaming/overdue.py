@@ -11,7 +11,7 @@ from slotcast.functions import exprs
 from slotcast.functions.times import HOUR, seconds_between
 from slotcast.operators.estimates import latest_message
 from slotcast.operators.joins import look_up
-from slotcast.schemas import FLIGHT, RUNWAYS, TFM
+from slotcast.schemas import FLIGHT, FLIGHT_SORT_KEY, RUNWAYS, TFM
 from slotcast.session import run_together, work_folder
 from slotcast.sources.revisions import RevisedTable
 from slotcast.sources.tables import Table
@@ -35,7 +35,7 @@ def flight_status(rows: DataFrame) -> DataFrame:
     """Per flight, its last issue time as ``clock``, its last estimate, and whether it landed."""
     return (
         rows.withColumnRenamed("arrival_time", "estimate")
-        .groupBy("gufi", "airport")
+        .groupBy(*FLIGHT_SORT_KEY)
         .agg(
             *exprs(
                 "max(issue_time) AS clock",
@@ -44,7 +44,9 @@ def flight_status(rows: DataFrame) -> DataFrame:
             )
         )
         .selectExpr(
-            "* EXCEPT (latest)", "latest.issue_time AS last_issued", "latest.estimate AS expected_at"
+            "* EXCEPT (latest)",
+            "latest.issue_time AS last_issued",
+            "latest.estimate AS expected_at",
         )
     )
 

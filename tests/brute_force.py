@@ -57,10 +57,14 @@ class File:
                 cells = ["" if cell in MISSING_MARKERS else cell for cell in record]
                 yield number, dict.fromkeys(self.header, "") | dict(zip(self.header, cells))
 
+    def table_key(self) -> tuple:
+        """The feed, split and airport under which the file lands."""
+        return self.feed.name, self.split, self.airport
+
     def texts(self, cells: dict) -> tuple:
         """A record's flight key, issue, arrival and departure cell."""
-        issued = cells.get("timestamp") if self.feed.issued else None
-        return cells.get("gufi"), issued, cells.get(self.feed.arrival), cells.get(self.feed.departure)
+        names = ("gufi", "timestamp", self.feed.arrival, "departure_runway_actual_time")
+        return tuple(cells.get(name) for name in names)
 
     def landed_rows(self) -> list[tuple]:
         """The kept records of a file with the standard header, as rows of its landed table."""
@@ -106,7 +110,7 @@ def with_agreed_header(files: Iterable[File]) -> Iterator[File]:
     agreed = {}
     for file in sorted(files, key=lambda file: (file.path, file.origin)):
         if file.kind == "daily" and file.header:
-            if agreed.setdefault((file.split, file.airport, file.feed), file.header) == file.header:
+            if agreed.setdefault(file.table_key(), file.header) == file.header:
                 yield file
 
 

@@ -1,4 +1,4 @@
-"""Random input tables in which ties, boundaries and junk are common. All of it is made up for tests."""
+"""Random input tables, made up for tests, in which ties, boundaries and junk are common."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from tests.support import zipped
 START = datetime(2024, 3, 9)
 DAYS = (0, 0, 1, 1, 1, 2, 8, 15, 22, 23, 29)
 
+LANDED_ROWS = (4000, 2000, 1500)
 AIRPORTS = ("KAAA", "KAAA", "KAAA", "KBBB", "KBBB", "kaaa", "007", "a/b c%", "")
 KEYS = ("A1", "A1", "A1", "a1", " A1", "Ä1", "", None, *(f"F{n}" for n in range(40)))
 JUNK_TIMES = (
@@ -100,7 +101,8 @@ def _daily_file(random: Random) -> tuple[str, str]:
     name = f"{random.choice(('KAAA', 'KAAA', 'KCCC'))}_{dates}.{feed.file_kind}_data_set.csv"
     name = random.choice((*[name] * 12, f"._{name}", f"{name}.bak", name.lower()))
     standard = list(feed.header)
-    header = random.choice((*[standard] * 12, standard[::-1], standard[1:], [*standard, "airport"]))
+    wider = [*standard, "timestamp" if feed is RUNWAYS else "airport"]
+    header = random.choice((*[standard] * 12, standard[::-1], standard[1:], wider))
     records = [
         (_cells(random, feed, moment.replace(hour=random.randrange(24))) + ["x", "y"])[:width]
         for width in random.choices((4, 4, 4, 4, 4, 4, 2, 5, 6, 0), k=random.choice((0, 25, 40)))
@@ -140,7 +142,7 @@ def rough_tables(seed: int) -> dict[str, list[tuple]]:
     """Rows for all six input tables."""
     random = Random(seed)
     return {
-        **{feed.table: _landed(random, feed, count) for feed, count in zip(FEEDS, (4000, 2000, 1500))},
+        **{feed.table: _landed(random, feed, count) for feed, count in zip(FEEDS, LANDED_ROWS)},
         "forecast_requests": _requests(random),
         "feed_archives": _archives(random),
         "daily_files": _deliveries(random),

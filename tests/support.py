@@ -111,7 +111,7 @@ def write_folder(folder: Path, **tables: Sequence[tuple]) -> str:
 
 
 def toy_training_set(spark: SparkSession, *airports: str, rows: int = 200) -> DataFrame:
-    """Per airport the same random rows, in all four folds, whose label follows the combined count."""
+    """Per airport the same random rows, in all folds, whose label follows the combined count."""
     random = np.random.default_rng(0)
     columns = {feature: random.integers(0, 6, rows) for feature in FEATURES}
     columns[LABEL] = columns["combined_arrivals"] + random.integers(0, 2, rows)

@@ -105,7 +105,8 @@ def test_constant_labels_give_a_perfect_model_without_splits(spark):
 
 
 def test_metrics_of_a_shifted_and_of_a_constant_series(spark):
-    rows = [("KAAA", 1, True, label, label + 1.0) for label in (1, 2, 3)] + [("KAAA", 2, True, 5, 3.0)]
+    rows = [("KAAA", 1, True, label, label + 1.0) for label in (1, 2, 3)]
+    rows.append(("KAAA", 2, True, 5, 3.0))
     schema = f"airport string, fold int, held_out boolean, {LABEL} int, prediction double"
     metrics = rows_of(fold_metrics(spark.createDataFrame(rows, schema)), "rmse", "mae", "r2")
     assert metrics == [pytest.approx((1, 1, -0.5)), (2, 2, 0)]

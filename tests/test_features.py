@@ -95,7 +95,7 @@ def test_long_gap_is_filled_unless_a_limit_is_set(dataset):
 
 def test_requested_bucket_is_test_for_every_airport(dataset):
     data = dataset(
-        tfm_messages=[message("A", "00:10", "01:00", "KBBB"), message("B", "00:10", "01:15", "KBBB")],
+        tfm_messages=[message(time, "00:10", time, "KBBB") for time in ("01:00", "01:15")],
         forecast_requests=requests("KAAA_240101_0100_15"),
     )
     splits = rows_of(data.forecast_counts(), "bucket_start", "split")
@@ -107,7 +107,8 @@ def test_requested_bucket_is_test_for_every_airport(dataset):
     [(False, [11, 13, None], [None, 12, 14]), (True, [11, 12, None], [None, 13, 14])],
 )
 def test_neighbours_at_the_edge_of_a_cycle(dataset, within_cycle, following, preceding):
-    starts = [at(hour) + timedelta(minutes=15 * n) for hour in ("01:00", "05:00") for n in range(12)]
+    anchors = (at("01:00"), at("05:00"))
+    starts = [anchor + timedelta(minutes=15 * step) for anchor in anchors for step in range(12)]
     messages = [
         message(f"{count}-{flight}", "00:10", str(start))
         for count, start in enumerate(starts, start=1)
@@ -138,7 +139,8 @@ def test_folds_go_by_elapsed_weeks(spark):
     first = at("01:15")
     offsets = [timedelta(weeks=week) for week in range(5)] + [timedelta(weeks=1, minutes=-15)]
     rows = [("KAAA", first + offset, 1) for offset in offsets] + [("KAAA", at("01:00"), None)]
-    features = spark.createDataFrame(rows, f"airport string, bucket_start timestamp_ntz, {LABEL} int")
+    schema = f"airport string, bucket_start timestamp_ntz, {LABEL} int"
+    features = spark.createDataFrame(rows, schema)
     folds = rows_of(assign_folds(features), "bucket_start", "fold")
     assert [fold for _, fold in folds] == [1, 1, 2, 3, 4, 1]
 

@@ -77,7 +77,9 @@ def test_names_give_airport_day_and_feed(evaluate):
     assert evaluate("raw_data/feeds_v1_KAAA.zip", file_names.archive_airport("x")) == "KAAA"
 
 
-@pytest.mark.parametrize(("value", "expected"), [("99", 0), ("-0.4", 0), ("7.25", 7.25), (None, None)])
+@pytest.mark.parametrize(
+    ("value", "expected"), [("99", 0), ("-0.4", 0), ("7.25", 7.25), (None, None)]
+)
 def test_placeholder_and_negatives_become_zero(evaluate, value, expected):
     assert evaluate(value, values.not_negative(values.without_placeholder("double(x)"))) == expected
 

@@ -157,7 +157,8 @@ def test_refreshed_tables_equal_a_rebuild(spark, rough, tmp_path):
         assert update(table, data, deliveries).isEmpty()
         assert table.next_revision() == 2
 
-    movements, features = refresh.movement_store(spark, folder), refresh.feature_store(spark, folder)
+    movements = refresh.movement_store(spark, folder)
+    features = refresh.feature_store(spark, folder)
     check(movements, count_movements(data.reports()), refresh.refresh_movements, "movement_counts")
     check(features, data.features(), refresh.refresh_features, "feature_table")
 

@@ -1,6 +1,7 @@
 """Landing archives and folders, and the reports on files."""
 
 import zipfile
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from slotcast.plans.ingest import (
     PROBLEMS,
     ingest_archives,
     ingest_daily_folder,
+    ingest_problems,
     land_archive_folder,
     land_csv_folder,
 )
@@ -39,17 +41,31 @@ def test_archives_land_like_brute_force(spark, any_folder):
     members, _ = brute_force.archive_members(any_folder)
     last = {(file.origin, file.path): file for file in members if not file.is_misfiled()}
     expected = [
-        (file.origin, file.path, number, file.feed.name, file.split, file.airport, *file.texts(cells))
+        (file.origin, file.path, number, *file.table_key(), *file.texts(cells))
         for file in brute_force.with_agreed_header(last.values())
         for number, cells in file.kept()
     ]
     assert bag(ingest_archives(spark, any_folder)) == bag(expected)
 
 
+def test_every_file_and_record_is_landed_or_a_problem(spark, rough):
+    members, unreadable = brute_force.archive_members(rough)
+    daily = [file for file in members if file.kind == "daily"]
+    last = {(file.origin, file.path): file for file in daily if not file.is_misfiled()}
+    accepted = list(brute_force.with_agreed_header(last.values()))
+    overlong = [r for file in accepted for r in file.records if len(r) > len(file.header)]
+
+    problems = Counter(row.problem for row in ingest_problems(spark, rough).collect())
+    assert problems["unreadable"] == len(unreadable)
+    assert problems["wrong_airport"] == sum(file.is_misfiled() for file in daily)
+    assert problems["no_header"] + problems["other_header"] == len(last) - len(accepted)
+    assert problems["overlong_record"] == len(overlong)
+
+
 def test_folder_lands_like_brute_force(spark, any_folder):
     files = brute_force.newest(brute_force.delivered_files(any_folder))
     expected = [
-        (file.path, number, file.day, file.feed.name, file.split, file.airport, *file.texts(cells))
+        (file.path, number, file.day, *file.table_key(), *file.texts(cells))
         for file in brute_force.with_agreed_header(files)
         for number, cells in file.kept()
     ]
@@ -59,7 +75,7 @@ def test_folder_lands_like_brute_force(spark, any_folder):
 def test_stream_lands_like_brute_force(spark, any_folder):
     files = brute_force.acceptable(brute_force.delivered_files(any_folder))
     expected = [
-        (file.origin, number, file.feed.name, file.split, file.airport, file.day, *file.texts(cells))
+        (file.origin, number, *file.table_key(), file.day, *file.texts(cells))
         for file in brute_force.newest(files)
         for number, cells in file.kept()
     ]
@@ -120,7 +136,8 @@ def test_date_range_leaks_are_like_brute_force(spark, any_folder):
     expected = []
     for file in brute_force.archive_members(any_folder)[0]:
         if file.kind == "date_range" and file.feed is RUNWAYS:
-            pairs = {(c.get("gufi"), valid_time(c.get(RUNWAYS.arrival, ""))) for _, c in file.kept()}
+            records = [cells for _, cells in file.kept()]
+            pairs = {(r.get("gufi"), valid_time(r.get(RUNWAYS.arrival, ""))) for r in records}
             buckets = [t.replace(minute=t.minute // 15 * 15, second=0) for _, t in pairs if t]
             leaked = [bucket for bucket in buckets if (file.airport, bucket) in requested]
             counts = (len(file.records), len(buckets), len(leaked), len(set(leaked)))
@@ -186,7 +203,7 @@ def test_long_files_and_long_cells_land_whole(spark, tmp_path):
 @pytest.mark.parametrize("path", ["../../up.csv", "/abs//x/", "a/./b", "50%41 ü:1.gz", "_h/.x"])
 def test_any_path_survives_unpacking_and_stays_inside(spark, tmp_path, path):
     folder = tmp_path / "a" / "tree"
-    files = spark.createDataFrame([("te/st", path, b"x")], "split string, path string, content binary")
+    files = spark.createDataFrame([("te/st", path, b"x")], ["split", "path", "content"])
     unpack_files(files, str(folder))
 
     assert rows_of(find_files(spark, str(folder)), "split", "path") == [("te/st", path)]

@@ -142,7 +142,8 @@ def test_pooled_model_reloads_and_ignores_its_own_fold(spark, tmp_path):
     predicted = cross_validate_pooled(rows, str(tmp_path / "first"))
     cross_validate_pooled(with_labels_raised(rows, "fold = 1"), str(tmp_path / "second"))
     reloaded = PipelineModel.load(str(tmp_path / "second/pooled_fold_1")).transform(rows)
-    assert_same_table(*(each.select(predicted.columns).where("fold = 1") for each in (reloaded, predicted)))
+    reloaded = reloaded.select(predicted.columns)
+    assert_same_table(reloaded.where("fold = 1"), predicted.where("fold = 1"))
 
 
 def test_pooled_prediction_is_null_without_another_fold(spark, tmp_path):

@@ -9,6 +9,7 @@ from tests.support import assert_same_table, run_sql, write_folder
 QUERIES = named_queries()
 STATEMENTS = {
     **{name: name for name in sql_names() if name in QUERIES},
+    "csv_feature_table": "feature_table",
     "stream_flight_estimates": "flight_estimates",
     "stream_movement_counts": "occupied_movement_buckets",
     "stream_expected_arrivals": "occupied_expected_buckets",

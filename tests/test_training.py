@@ -6,9 +6,14 @@ import numpy as np
 import pytest
 
 from slotcast.cli import named_queries
+from slotcast.config import Boosting
+from slotcast.dataset import Dataset
 from slotcast.models.ensembles import MEMBERS
+from slotcast.models.experiments import measure_optimism
+from slotcast.plans import training
+from slotcast.plans.features import TRAIN_FEATURES, write_features
 from slotcast.schemas import BUCKET_KEY, COUNTS, FEATURES, LABEL
-from tests.support import run_sql
+from tests.support import rows_of, run_sql, toy_training_set
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +80,8 @@ def test_search_contains_the_standard_settings(result, metrics):
 
 def test_models_are_worse_without_the_estimates(result, metrics):
     variants = result("feature_group_ablation").set_index(["variant_name", "airport"]).sort_index()
-    np.testing.assert_allclose(variants.cv_rmse["all"], metrics.rmse["test"].groupby("airport").mean())
+    standard_rmse = metrics.rmse["test"].groupby("airport").mean()
+    np.testing.assert_allclose(variants.cv_rmse["all"], standard_rmse)
     sizes = variants.n_features.groupby("variant_name").max().to_dict()
     assert sizes == {"all": 22, "no_neighbours": 16, "no_estimates": 13, "no_lookback": 12}
     assert (variants.rmse_change["all"] == 0).all()
@@ -102,3 +108,41 @@ def test_submission_takes_the_ensemble_predictions(result, medium):
     assert answers[["row_no", "request_id"]].equals(expected[["row_no", "request_id"]])
     assert answers.origin.equals(origins)
     np.testing.assert_allclose(answers.forecast_value, values)
+
+
+def test_skill_compares_the_same_rows(result):
+    def squared_error(rows, rmse):
+        return (rows.n_rows * rows[rmse] ** 2).groupby(rows.airport).sum()
+
+    skill = result("model_skill_by_horizon")
+    trees = result("train_ensembles").query("subset == 'test'")
+    baseline = result("baseline_fold_metrics").query("subset == 'test' and fold > 0")
+    np.testing.assert_allclose(squared_error(skill, "tree_rmse"), squared_error(trees, "rmse"))
+    expected = squared_error(baseline, "rmse")
+    np.testing.assert_allclose(squared_error(skill, "baseline_rmse"), expected)
+
+
+def test_optimism_shows_a_feature_that_gives_the_label_away(spark):
+    honest = toy_training_set(spark, "KAAA", "KBBB").selectExpr(
+        "* EXCEPT (bucket_start, fold)", "bucket_start + INTERVAL 7 DAYS * fold AS bucket_start"
+    )
+    leaky = honest.selectExpr(
+        "* EXCEPT (tfm_arrivals)", f"if(airport = 'KAAA', {LABEL}, tfm_arrivals) AS tfm_arrivals"
+    )
+    optimism = dict(rows_of(measure_optimism(leaky, honest), "airport", "optimism"))
+    assert optimism["KAAA"] > 0.3 and optimism["KBBB"] == 0
+
+
+def test_training_stage_reports_on_the_airports(spark, small, tmp_path):
+    folder = str(tmp_path)
+    unlabelled = f"if(airport = 'XHUB', NULL, {LABEL}) AS {LABEL}"
+    features = Dataset(spark, small).features().selectExpr(f"* EXCEPT ({LABEL})", unlabelled)
+    write_features(features, folder)
+    training.run_training_stage(spark, folder, folder, Boosting(max_rounds=2))
+
+    def airports(table):
+        return set(rows_of(table.read(spark, folder), "airport"))
+
+    trained, skipped = airports(training.MODELS), airports(training.SKIPPED_AIRPORTS)
+    assert ("XHUB",) in skipped and skipped == airports(TRAIN_FEATURES) - trained
+    assert airports(training.MEAN_METRICS) == airports(training.IMPORTANCE) == trained
