@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from slotcast import models, plans, reports, streaming
 from slotcast.config import STANDARD_BOOSTING, Boosting, FeatureOptions
 from slotcast.dataset import Dataset
-from slotcast.plans.compaction import compact_feeds
+from slotcast.operators.deliveries import Deliveries
+from slotcast.operators.folds import assign_folds
+from slotcast.operators.movements import count_movements
+from slotcast.plans.compaction import compact_feeds, read_compact_feeds
 from slotcast.plans.end_to_end import STAGES, ForecastRun
-from slotcast.plans.features import read_features, run_feature_stage
+from slotcast.plans.features import TRAIN_FEATURES, read_features, run_feature_stage
 from slotcast.plans.forecast import run_baseline_forecast, run_forecast_stage
 from slotcast.plans.ingest import (
     export_archives,
@@ -24,8 +27,18 @@ from slotcast.plans.ingest import (
     land_archive_folder,
     land_csv_folder,
 )
+from slotcast.plans.merge import LandedStore
+from slotcast.plans.refresh import (
+    feature_store,
+    movement_store,
+    refresh_features,
+    refresh_movements,
+)
+from slotcast.plans.retraining import ModelRegistry
 from slotcast.plans.training import run_training_stage
-from slotcast.session import session_builder
+from slotcast.plans.upsert import EstimateStore
+from slotcast.session import materialize, session_builder
+from slotcast.sources.feeds import Feeds
 from slotcast.sources.template import scan_template, write_template
 from slotcast.streaming.backfill import backfill, inbox_folder
 from slotcast.streaming.deadlines import DeadlineForecastStream
@@ -38,6 +51,8 @@ from slotcast.streaming.movements import HourlyRateStream, MovementCountStream
 from slotcast.streaming.overdue import OverdueFlightStream
 from slotcast.streaming.sessions import FeedSessionStream
 
+log = logging.getLogger(__name__)
+
 Arguments = argparse.Namespace
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -47,10 +62,17 @@ PATH_HELP = {
     "data": "data folder with the landed tables",
     "template": "ID,Value CSV file with the requests",
     "features": "folder that the features command wrote",
-    "models": "folder that the train command wrote",
+    "models": "folder that the train or retrain command wrote",
     "output": "folder to write to",
 }
 
+# How to read the feeds, by the command that stored them.
+FEED_READERS = {
+    "ingest": lambda spark, folder: Dataset(spark, folder).feeds(),
+    "merge": lambda spark, folder: Feeds.parse(LandedStore(spark, folder).read()),
+    "compact": read_compact_feeds,
+}
+
 # The streaming jobs that need nothing but their own folder.
 PLAIN_STREAMS = {
     "files": FileIngestStream,
@@ -105,8 +127,9 @@ def _ingest_folder(spark: SparkSession, args: Arguments) -> None:
 
 def _features(spark: SparkSession, args: Arguments) -> None:
     """Build train and test features from the landed feeds."""
-    data, requests = Dataset(spark, args.data), scan_template(spark, args.template)
-    run_feature_stage(data, requests, args.output, _feature_options(args), args.csv)
+    feeds = FEED_READERS[args.stored_by](spark, args.data)
+    requests = scan_template(spark, args.template)
+    run_feature_stage(feeds, requests, args.output, _feature_options(args), args.csv)
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
@@ -129,6 +152,37 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     compact_feeds(Dataset(spark, args.data), args.output)
 
 
+def _merge(spark: SparkSession, args: Arguments) -> None:
+    """Keep a copy of the landed feeds in which the delivered files replace their days."""
+    data, store = Dataset(spark, args.data), LandedStore(spark, args.output)
+    store.initialize(data.landed())
+    store.merge(Deliveries.parse(data.deliveries()))
+
+
+def _upsert(spark: SparkSession, args: Arguments) -> None:
+    """Keep the flight estimates current with the deliveries that are not applied yet."""
+    data, store = Dataset(spark, args.data), EstimateStore(spark, args.output)
+    store.initialize(data.estimates())
+    store.apply(data.deliveries())
+
+
+def _refresh(spark: SparkSession, args: Arguments) -> None:
+    """Keep the movement counts and the features current with the delivered files."""
+    data = Dataset(spark, args.data)
+    movements, features = movement_store(spark, args.output), feature_store(spark, args.output)
+    movements.commit(0, count_movements(data.reports()))
+    features.commit(0, data.features())
+    deliveries = Deliveries.parse(data.deliveries())
+    log.info("%d movement counts changed", refresh_movements(movements, data, deliveries).count())
+    log.info("%d feature rows changed", refresh_features(features, data, deliveries).count())
+
+
+def _retrain(spark: SparkSession, args: Arguments) -> None:
+    """Keep a model registry current, training only the airports whose rows have changed."""
+    training_set = materialize(assign_folds(TRAIN_FEATURES.read(spark, args.features)))
+    ModelRegistry(spark, args.output).update(training_set, args.version, _boosting(args))
+
+
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Restore the archives, delivered files or template in a data folder to plain files."""
     data = Dataset(spark, args.data)
@@ -212,11 +266,20 @@ def build_parser() -> argparse.ArgumentParser:
     command("ingest-folder", _ingest_folder, "files")
     features = command("features", _features, "data", "template")
     features.add_argument("--csv", action="store_true", help="also write the features as CSV")
+    features.add_argument(
+        "--stored-by", choices=FEED_READERS, default="ingest", help="the command that wrote --data"
+    )
     _add_feature_flags(features)
     _add_boosting_flags(command("train", _train, "features"))
     command("forecast", _forecast, "models", "features", "template")
     command("baseline", _baseline, "features", "template")
     command("compact", _compact, "data")
+    command("merge", _merge, "data")
+    command("upsert", _upsert, "data")
+    command("refresh", _refresh, "data")
+    retrain = command("retrain", _retrain, "features")
+    retrain.add_argument("--version", type=int, required=True, help="given to the new models")
+    _add_boosting_flags(retrain)
     export = command("export", _export, "data")
     export.add_argument("what", choices=["archives", "files", "template"])
     query = command("query", _query, "data")

@@ -15,7 +15,7 @@ from slotcast.functions import exprs
 from slotcast.models.baseline import score_baseline_folds
 from slotcast.models.ensembles import fit_ensembles, kept_rounds, score_folds
 from slotcast.models.fitting import apply_models, fit_models
-from slotcast.operators.folds import labelled_weeks
+from slotcast.operators.folds import assign_folds, labelled_weeks
 from slotcast.schemas import BUCKET_KEY, COUNTS, LABEL, LOOKBACK, NEIGHBOURS
 from slotcast.session import materialize, run_together
 

@@ -5,6 +5,7 @@ Its training rows grow with the number of airports, so it is fitted with MLlib's
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotcast.config import FOLDS, STANDARD_BOOSTING
 from slotcast.dataset import Dataset
 from slotcast.schemas import BUCKET_KEY, FEATURES, LABEL
-from slotcast.session import materialize, run_together, task_count, work_folder
+from slotcast.session import materialize, run_together, work_folder
 from slotcast.sources.feeds import union_all
 
 TREE_SETTINGS = {
@@ -25,6 +26,7 @@ TREE_SETTINGS = {
     "minInstancesPerNode": 20,
     "seed": STANDARD_BOOSTING.seed,
 }
+ROWS_PER_TASK = 100_000
 
 # MLlib's trees reject missing values. No feature is negative, so -1 keeps them apart from 0.
 MISSING = -1
@@ -43,7 +45,7 @@ def fit_pooled(rows: DataFrame) -> PipelineModel:
         VectorAssembler(inputCols=inputs, outputCol="features"),
     ]
     # MLlib samples rows by position to place its splits, so a fixed order makes reruns agree.
-    ordered = rows.repartition(task_count(rows.sparkSession), *BUCKET_KEY)
+    ordered = rows.repartition(math.ceil(rows.count() / ROWS_PER_TASK), *BUCKET_KEY)
     examples = ordered.sortWithinPartitions(*BUCKET_KEY).selectExpr(
         "*", f"{LABEL} - combined_arrivals AS label"
     )

@@ -15,7 +15,7 @@ from slotcast.dataset import Dataset
 from slotcast.operators.counts import choose_estimates, count_expected, forecast_grid
 from slotcast.operators.estimates import anchored_estimates
 from slotcast.operators.features import assemble_features
-from slotcast.operators.movements import count_movements
+from slotcast.operators.movements import count_per_bucket, distinct_movements, fill_movement_gaps
 from slotcast.operators.validation import count_malformed_cells
 from slotcast.schemas import (
     COUNTS,
@@ -26,6 +26,7 @@ from slotcast.schemas import (
     UNLABELLED_COLUMNS,
 )
 from slotcast.session import materialize, run_together, work_folder
+from slotcast.sources.feeds import Feeds, union_all
 from slotcast.sources.tables import Table
 from slotcast.sources.template import scan_template, write_template
 
@@ -37,10 +38,10 @@ MALFORMED_COUNTS = Table(
     "malformed_time_counts",
     {"feed": "string", "airport": "string", "column_name": "string", "cells": "bigint"},
 )
-# Its two top folders are the arrivals table and the departures table.
-MOVEMENT_COUNTS = Table(
-    "movement_counts", MOVEMENT_COLUMNS, partitioned_by=("direction", "split", "airport")
-)
+MOVEMENT_COUNTS = {
+    direction: Table(f"{direction}s", MOVEMENT_COLUMNS, partitioned_by=("split", "airport"))
+    for direction in ("arrival", "departure")
+}
 FORECAST_COUNTS = Table(
     "forecast_counts",
     {
@@ -57,6 +58,20 @@ TRAIN_FEATURES = Table("train_features", FEATURE_COLUMNS, partitioned_by=("airpo
 TEST_FEATURES = Table("test_features", UNLABELLED_COLUMNS, partitioned_by=("airport",))
 
 
+def store_movement_counts(
+    reports: DataFrame, output: str, max_gap_days: int | None = None
+) -> DataFrame:
+    """Write the tables ``arrivals`` and ``departures`` from one pass, and return both together."""
+    occupied = materialize(count_per_bucket(distinct_movements(reports)))
+
+    def store(direction: str) -> DataFrame:
+        series = fill_movement_gaps(occupied.where(f"direction = '{direction}'"), max_gap_days)
+        return MOVEMENT_COUNTS[direction].store(series, output)
+
+    jobs = (partial(store, direction) for direction in MOVEMENT_COUNTS)
+    return union_all(run_together(reports.sparkSession, *jobs))
+
+
 def write_features(features: DataFrame, output: str, file_format: str = "parquet") -> None:
     """Store the train features with their label, and the test features without one."""
     features = materialize(features)
@@ -75,20 +90,19 @@ def read_features(spark: SparkSession, folder: str, file_format: str = "parquet"
 
 
 def run_feature_stage(
-    landed: Dataset,
+    feeds: Feeds,
     requests: DataFrame,
     output: str,
     options: FeatureOptions = STANDARD_FEATURES,
     also_csv: bool = False,
 ) -> None:
     """Write the flight estimates, the movement counts and the features built from these two."""
-    spark = landed.spark
+    spark = requests.sparkSession
     estimates_table = ANCHORED_ESTIMATES if options.point_in_time else ESTIMATES
-    movements = count_movements(landed.reports(), options.max_gap_days)
     estimates, movements = run_together(
         spark,
-        partial(estimates_table.store, choose_estimates(landed.messages(), options), output),
-        partial(MOVEMENT_COUNTS.store, movements, output),
+        partial(estimates_table.store, choose_estimates(feeds.messages(), options), output),
+        partial(store_movement_counts, feeds.reports(), output, options.max_gap_days),
     )
     counts = forecast_grid(count_expected(estimates), requests, options.max_gap_days)
     write_features(assemble_features(counts, movements, options.within_cycle), output)
@@ -118,8 +132,8 @@ def point_in_time_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movement_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the actual landings and take-offs per bucket."""
-    counts = count_movements(Dataset(spark, data_dir).reports())
-    return MOVEMENT_COUNTS.store(counts, work_folder(spark, "movements"))
+    reports = Dataset(spark, data_dir).reports()
+    return store_movement_counts(reports, work_folder(spark, "movements"))
 
 
 def forecast_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +147,7 @@ def forecast_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the 22 features and the label of every forecast bucket."""
     data, output = Dataset(spark, data_dir), work_folder(spark, "features")
-    run_feature_stage(data, data.requests(), output)
+    run_feature_stage(data.feeds(), data.requests(), output)
     return read_features(spark, output)
 
 

@@ -78,7 +78,9 @@ def count_range_file_answers(archives: DataFrame, requests: DataFrame) -> DataFr
     members = describe_files(list_members(archives)).where(
         f"file_type = 'date_range' AND feed = '{RUNWAYS.name}'"
     )
-    lines = materialize(read_lines(members.select(*file, "feed").join(archives, "archive_path")))
+    # Once stored, the list has a known size, so Spark need not shuffle the archives to join it.
+    members = materialize(members.select(*file, "feed"))
+    lines = materialize(read_lines(archives.join(members, "archive_path")))
     requested = parse_requests(requests).selectExpr(*BUCKET_KEY, "true AS requested").distinct()
     per_bucket = (
         landed_rows(lines, RUNWAYS)

@@ -1,4 +1,4 @@
-"""Approximate answers from fixed-size summaries, so that flights and messages are not shuffled."""
+"""Approximate answers from small summaries that every task builds and Spark then merges."""
 
 from __future__ import annotations
 

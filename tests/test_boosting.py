@@ -110,3 +110,13 @@ def test_metrics_of_a_shifted_and_of_a_constant_series(spark):
     schema = f"airport string, fold int, held_out boolean, {LABEL} int, prediction double"
     metrics = rows_of(fold_metrics(spark.createDataFrame(rows, schema)), "rmse", "mae", "r2")
     assert metrics == [pytest.approx((1, 1, -0.5)), (2, 2, 0)]
+
+
+def test_model_depends_on_no_other_airport_and_no_partitioning(spark):
+    quick, own = Boosting(max_rounds=5), toy_training_set(spark, "KAAA")
+    together = toy_training_set(spark, "KBBB", rows=90).union(own).repartition(5)
+    alone, beside = (
+        fit_ensembles(rows, quick).where("airport = 'KAAA'").orderBy("fold").collect()
+        for rows in (own, together)
+    )
+    assert alone == beside

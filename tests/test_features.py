@@ -148,8 +148,8 @@ def test_folds_go_by_elapsed_weeks(spark):
 def test_feature_stage_replaces_its_output_and_offers_csv(spark, rough, small, tmp_path):
     output = str(tmp_path)
     earlier, data = Dataset(spark, small), Dataset(spark, rough)
-    run_feature_stage(earlier, earlier.requests(), output)
-    run_feature_stage(data, data.requests(), output, LEAK_FREE_FEATURES, also_csv=True)
+    run_feature_stage(earlier.feeds(), earlier.requests(), output)
+    run_feature_stage(data.feeds(), data.requests(), output, LEAK_FREE_FEATURES, also_csv=True)
 
     assert len(FEATURES) == 22
     assert LABEL not in TEST_FEATURES.stored_columns(spark, output)
