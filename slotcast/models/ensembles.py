@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from slotcast.config import FOLDS, STANDARD_BOOSTING, Boosting
 from slotcast.functions import exprs
 from slotcast.functions.values import mean_of
-from slotcast.models.fitting import apply_models, fit_models
+from slotcast.models.fitting import apply_models, fit_models, merge_equal_rows
 from slotcast.operators.folds import ALL_FOLDS, once_per_fold, with_all_folds
 from slotcast.operators.submission import zero_without_runway_data
+from slotcast.session import materialize
 
 MEMBERS = [f"member_{fold}" for fold in FOLDS]
 
@@ -26,8 +27,9 @@ def fit_ensembles(training_set: DataFrame, *variants: Boosting) -> DataFrame:
 
     Airports with an empty fold are left out. All four models are kept, with no refit on all rows.
     """
-    examples = once_per_fold(with_all_folds(training_set))
-    return fit_models(examples, ["airport", "fold"], *(variants or [STANDARD_BOOSTING]))
+    keys, variants = ["airport", "fold"], variants or (STANDARD_BOOSTING,)
+    distinct = materialize(with_all_folds(merge_equal_rows(training_set, keys, *variants)))
+    return fit_models(once_per_fold(distinct), keys, *variants)
 
 
 def check_ensembles(models: DataFrame, features: Sequence[str]) -> None:

@@ -36,16 +36,15 @@ def row_lists(matrix: np.ndarray) -> pa.ListArray:
 class TaskExamples:
     """Rows that fit in one task's memory.
 
-    Equal rows are merged into one with a weight. That also sorts them, so the model does not depend
-    on the order in which the shuffle delivered them.
+    They are sorted, so the model does not depend on the order in which the shuffle delivered them.
     """
 
     def __init__(self, rows: pa.Table, settings: Boosting) -> None:
-        matrix = value_matrix(rows, ["held_out", LABEL, *settings.features])
-        matrix, copies = np.unique(matrix, axis=0, return_counts=True)
-        self._fitted = slice(np.count_nonzero(matrix[:, 0] == 0))
+        matrix = value_matrix(rows, [*settings.features, "weight", LABEL, "held_out"])
+        matrix = matrix[np.lexsort(matrix.T)]
+        values, (self._weight, label, held_out) = matrix[:, :-3], matrix[:, -3:].T.copy()
+        self._fitted = slice(np.count_nonzero(held_out == 0))
         self._held_out = slice(self._fitted.stop, None)
-        self._weight, label, values = copies.astype(float), matrix[:, 1], matrix[:, 2:]
 
         distinct = [np.unique(column) for column in values[self._fitted].T]
         ranges = [np.array_split(each, min(len(each), settings.max_bins)) for each in distinct]
@@ -111,17 +110,17 @@ class ClusterExamples:
     def __init__(self, rows: DataFrame, settings: Boosting) -> None:
         fitted = rows.where("NOT held_out")
         self.bins = bins = self._cut(fitted, settings)
-        self.mean_label = fitted.agg(F.avg(LABEL)).first()[0]
+        self.mean_label = fitted.selectExpr(f"sum(weight * {LABEL}) / sum(weight)").first()[0]
+        carried = ["held_out", "weight", "residual"]
 
         def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 row_bins = row_lists(bins.locate(value_matrix(batch, settings.features)))
-                yield batch.select(["held_out", "residual"]).append_column("bins", row_bins)
+                yield batch.select(carried).append_column("bins", row_bins)
 
         centred = rows.withColumn("residual", F.col(LABEL) - self.mean_label)
-        self._rows = materialize(
-            centred.mapInArrow(locate, "held_out boolean, residual double, bins array<bigint>")
-        )
+        schema = "held_out boolean, weight bigint, residual double, bins array<bigint>"
+        self._rows = materialize(centred.mapInArrow(locate, schema))
         self._n_trees = 0
 
     def start_tree(self) -> None:
@@ -138,9 +137,9 @@ class ClusterExamples:
         """See ``Examples``."""
         cells = (
             self._rows.where("NOT held_out")
-            .selectExpr(f"{self._leaf} AS leaf", "explode(bins) AS bin", "residual")
+            .selectExpr("*", f"{self._leaf} AS leaf", "explode(bins) AS bin")
             .groupBy("leaf", "bin")
-            .agg(*exprs("sum(residual)", "count(*)"))
+            .agg(*exprs("sum(weight * residual)", "sum(weight)"))
         )
         leaf, bin_no, *amounts = (column.to_numpy() for column in cells.toArrow().columns)
         sums = np.zeros((2, self._n_leaves, self.bins.count))
@@ -155,12 +154,9 @@ class ClusterExamples:
         self._n_trees += 1
         if self._n_trees % TREES_PER_CHECKPOINT == 0:
             self._rows = materialize(self._rows)
-        return tuple(
-            self._rows.selectExpr(
-                "sqrt(avg(residual * residual) FILTER (WHERE NOT held_out))",
-                "sqrt(avg(residual * residual) FILTER (WHERE held_out))",
-            ).first()
-        )
+        rmse = F.expr("sqrt(sum(weight * residual * residual) / sum(weight))")
+        by_held_out = dict(self._rows.groupBy("held_out").agg(rmse).collect())
+        return by_held_out[False], by_held_out.get(True)
 
     @staticmethod
     def _cut(fitted: DataFrame, settings: Boosting) -> Bins:

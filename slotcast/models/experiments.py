@@ -108,19 +108,22 @@ def backtest_by_week(features: DataFrame, settings: Boosting = FIXED_LENGTH_BOOS
 
     A model starts from the mean of the labels it is fitted on, which also serves as the baseline.
     """
-    weeks = labelled_weeks(features).selectExpr(
-        "*", "collect_set(week_no) OVER (PARTITION BY airport) AS labelled_weeks"
-    )
-    weeks = materialize(weeks)
+    keys = ["airport", "week_no"]
+    last_week = "max(week_no) OVER (PARTITION BY airport) AS last_week"
+    weeks = materialize(labelled_weeks(features).selectExpr("*", last_week))
     examples = (
-        weeks.withColumnRenamed("week_no", "own_week")
-        .selectExpr("*", "explode(labelled_weeks) AS week_no", "false AS held_out")
-        .where(f"week_no > own_week AND week_no >= {FIRST_BACKTEST_WEEK}")
+        weeks.selectExpr("*", f"greatest(week_no + 1, {FIRST_BACKTEST_WEEK}) AS first_use")
+        .where("first_use <= last_week")
+        .selectExpr(
+            "* EXCEPT (week_no)",
+            "explode(sequence(first_use, last_week)) AS week_no",
+            "1L AS weight",
+            "false AS held_out",
+        )
     )
-    keys = ["airport", "week_no"]
     models = materialize(fit_models(examples, keys, settings))
     return (
-        apply_models(weeks.drop("labelled_weeks"), models, keys)
+        apply_models(weeks, models, keys)
         .join(models.selectExpr(*keys, "base AS baseline_prediction"), keys)
         .selectExpr(
             *BUCKET_KEY, "week_no", LABEL, "baseline_prediction", "outputs[0] AS prediction"
@@ -147,7 +150,7 @@ def measure_optimism(standard: DataFrame, leak_free: DataFrame) -> DataFrame:
     """Per airport, the cross-validated RMSE on two feature tables, over the buckets they share."""
 
     def cv_rmse(features: DataFrame, others: DataFrame, name: str) -> DataFrame:
-        shared = materialize(assign_folds(features.join(others, BUCKET_KEY, "semi")))
+        shared = assign_folds(features.join(others, BUCKET_KEY, "semi"))
         errors = cross_validate(shared, [STANDARD_BOOSTING])
         return errors.selectExpr("airport", f"cv_rmse AS {name}_rmse")
 
@@ -165,7 +168,7 @@ def tree_settings_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the estimates, their neighbours and the runway lookback each add to accuracy."""
-    return ablate_features(materialize(Dataset(spark, data_dir).training_set()))
+    return ablate_features(Dataset(spark, data_dir).training_set())
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

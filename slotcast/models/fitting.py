@@ -36,12 +36,24 @@ MODEL_COLUMNS = {
 FITTING_WAVES = 4
 
 
+def merge_equal_rows(rows: DataFrame, keys: Sequence[str], *variants: Boosting) -> DataFrame:
+    """Replace the rows that agree in keys, features and label by one row with their ``weight``.
+
+    Quiet stretches, however long, shrink to one row per weekday and time of day.
+    """
+    return rows.groupBy(*keys, LABEL, *_features_of(variants)).agg(F.expr("count(*) AS weight"))
+
+
+def _features_of(variants: Sequence[Boosting]) -> list[str]:
+    return list(dict.fromkeys(name for settings in variants for name in settings.features))
+
+
 def fit_models(examples: DataFrame, keys: Sequence[str], *variants: Boosting) -> DataFrame:
     """Fit one model per ``keys`` and variant of the settings.
 
     Args:
-        examples: Stored rows with the keys, the features, the label and ``held_out``. Held-out rows
-            only decide when to stop, and every group needs a row that is not held out.
+        examples: Stored rows with the keys, the features, the label, ``weight`` and ``held_out``.
+            Held-out rows only decide when to stop, and every group needs one that is not.
 
     Returns:
         The keys, the position of the settings as ``variant``, and ``MODEL_COLUMNS``. The plan is
@@ -49,10 +61,9 @@ def fit_models(examples: DataFrame, keys: Sequence[str], *variants: Boosting) ->
     """
     spark = examples.sparkSession
     group = [*keys, "variant"]
-    features = dict.fromkeys(name for settings in variants for name in settings.features)
-    rows = examples.selectExpr(
-        *keys, f"explode(sequence(0, {len(variants) - 1})) AS variant", "held_out", LABEL, *features
-    )
+    each_variant = f"explode(sequence(0, {len(variants) - 1})) AS variant"
+    features = _features_of(variants)
+    rows = examples.selectExpr(*keys, each_variant, "weight", "held_out", LABEL, *features)
     schema = StructType.fromDDL(ddl({**dict(rows.dtypes[: len(group)]), **MODEL_COLUMNS}))
     arrow_schema = to_arrow_schema(schema)
 

@@ -90,10 +90,6 @@ def train_ensembles(spark: SparkSession, data_dir: str) -> DataFrame:
     return FOLD_METRICS.read(spark, f"{work}/models")
 
 
-def _fitted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fit_ensembles(materialize(Dataset(spark, data_dir).training_set()))
-
-
 def _cross_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     training_set = materialize(Dataset(spark, data_dir).training_set())
     return score_folds(training_set, materialize(fit_ensembles(training_set)))
@@ -112,9 +108,9 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's features, ranked by their mean importance in its four models."""
-    return rank_features(_fitted(spark, data_dir))
+    return rank_features(fit_ensembles(Dataset(spark, data_dir).training_set()))
 
 
 def early_stopping_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's errors tree by tree, up to where early stopping ended it."""
-    return error_curves(_fitted(spark, data_dir))
+    return error_curves(fit_ensembles(Dataset(spark, data_dir).training_set()))

@@ -14,16 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from slotcast.config import Boosting
 from slotcast.dataset import Dataset
 from slotcast.functions import exprs
-from slotcast.functions.cycles import BUCKET, CYCLE, HORIZONS, anchor_of
+from slotcast.functions.cycles import BUCKET, CYCLE, HORIZONS, anchor_of, in_input_hour
 from slotcast.functions.times import DAY, WEEK, day_of, plus_seconds, seconds_between
 from slotcast.functions.values import not_negative
 from slotcast.models.experiments import FIXED_LENGTH_BOOSTING
-from slotcast.models.fitting import MODEL_COLUMNS, apply_models, fit_models
+from slotcast.models.fitting import MODEL_COLUMNS, apply_models, fit_models, merge_equal_rows
 from slotcast.operators.counts import assign_split
 from slotcast.operators.features import assemble_features
 from slotcast.operators.movements import fill_movement_gaps
-from slotcast.schemas import BUCKET_KEY, COUNTS, FEEDS, LABEL, LOOKBACK, MESSAGE_FEEDS
+from slotcast.schemas import BUCKET_KEY, COUNTS, FEEDS, LABEL, LOOKBACK
 from slotcast.session import run_together, work_folder
+from slotcast.sources.feeds import Feeds
 from slotcast.sources.revisions import RevisedTable
 from slotcast.sources.tables import Table
 from slotcast.streaming.backfill import backfill
@@ -68,6 +69,21 @@ def due_buckets(clocks: DataFrame) -> DataFrame:
     )
 
 
+def without_missed_deadlines(rows: DataFrame) -> DataFrame:
+    """Blank the input-hour times of rows that were filed on a later day, and so after their anchor.
+
+    Models then learn from the same features that forecasts have, and a large batch cannot smuggle
+    in rows that came too late. Late reports of the forecast hours still count as labels.
+    """
+    times = ("arrival_time", "departure_time")
+    missed = {time: f"{in_input_hour(time)} AND file_date > {day_of(time)}" for time in times}
+    return rows.selectExpr(
+        f"* EXCEPT (issued_in_input_hour, {', '.join(times)})",
+        f"issued_in_input_hour AND file_date <= {day_of('issue_time')} AS issued_in_input_hour",
+        *(f"if(feed = 'runways' AND {missed[time]}, NULL, {time}) AS {time}" for time in times),
+    )
+
+
 class DeadlineForecastStream(StreamJob):
     """Appends twelve forecasts per airport and cycle, and refits each airport's model weekly.
 
@@ -92,15 +108,16 @@ class DeadlineForecastStream(StreamJob):
         self._published = RevisedTable(spark, folder, PUBLISHED)
 
     def changes(self, inbox: Inbox) -> DataFrame:
+        typed = inbox.feeds(*self.feeds).typed
+        feeds = Feeds({feed: without_missed_deadlines(rows) for feed, rows in typed.items()})
         # Only messages filed on their own day move a clock; a wild time would publish too early.
         clocks = (
-            inbox.feeds(*MESSAGE_FEEDS)
-            .messages()
+            feeds.messages()
             .where(f"{day_of('issue_time')} = file_date")
             .groupBy("airport")
             .agg(*exprs("min(issue_time) AS since", "max(issue_time) AS clock"))
         )
-        return tagged(clocks=clocks, **self._counts.changes(inbox))
+        return tagged(clocks=clocks, **self._counts.changes(feeds))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         changes = self.stage(batch)
@@ -150,12 +167,13 @@ class DeadlineForecastStream(StreamJob):
     def _refit(self, features: DataFrame) -> DataFrame:
         refit_at = f"""coalesce({plus_seconds("trained_until", REFIT_EVERY)},
                                 {plus_seconds("since", FIRST_FIT_AFTER)})"""
-        examples = (
-            features.where(f"clock >= {refit_at}")
-            .where(f"{LABEL} IS NOT NULL AND {plus_seconds('bucket_start', BUCKET)} <= clock")
-            .selectExpr("* EXCEPT (trained_until)", "clock AS trained_until", "false AS held_out")
+        labelled = features.where(f"clock >= {refit_at}").where(
+            f"{LABEL} IS NOT NULL AND {plus_seconds('bucket_start', BUCKET)} <= clock"
         )
-        return fit_models(examples, ["airport", "trained_until"], self._settings)
+        keys = ["airport", "clock"]
+        examples = merge_equal_rows(labelled, keys, self._settings)
+        models = fit_models(examples.selectExpr("*", "false AS held_out"), keys, self._settings)
+        return models.withColumnRenamed("clock", "trained_until")
 
 
 def stream_deadline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

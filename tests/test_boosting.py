@@ -15,13 +15,14 @@ from slotcast.models.examples import TaskExamples
 from slotcast.operators.metrics import fold_metrics
 from slotcast.schemas import LABEL
 from slotcast.session import materialize
-from tests.support import assert_same_table, rows_of, toy_training_set
+from tests.support import assert_same_table, bag, rows_of, toy_training_set
 
 TWO_FEATURES = Boosting(features=("a", "b"))
 
 
 def fit(rows: list[tuple], boosting: Boosting) -> dict:
-    table = pa.table(list(zip(*rows)), names=["a", "b", LABEL, "held_out"])
+    merged = [(*row, weight) for row, weight in bag(rows).items()]
+    table = pa.table(list(zip(*merged)), names=["a", "b", LABEL, "held_out", "weight"])
     return boost(TaskExamples(table, boosting), boosting)
 
 
@@ -79,7 +80,8 @@ def test_settings_must_be_positive():
 
 
 def test_cluster_wide_fitting_gives_the_same_models(spark):
-    rows = toy_training_set(spark, "large").union(toy_training_set(spark, "small", rows=40))
+    large = toy_training_set(spark, "large")
+    rows = large.union(large.where("horizon = 1")).union(toy_training_set(spark, "small", rows=40))
     rows = materialize(rows.replace(0, None, ["tbfm_arrivals"]))
     in_task = Boosting(max_rounds=3, depth=2, learning_rate=0.5, max_bins=4)
     predictions = [
