@@ -20,15 +20,15 @@ def reported_movements(reports: DataFrame) -> DataFrame:
     ).where("moved_at IS NOT NULL")
 
 
-def distinct_movements(reports: DataFrame) -> DataFrame:
-    """The movements without repeats. A flight reported with two times moves twice."""
-    return reported_movements(reports).dropDuplicates()
+def count_occupied_buckets(reports: DataFrame) -> DataFrame:
+    """Movements per airport, split, direction and bucket that has any.
 
-
-def count_per_bucket(movements: DataFrame) -> DataFrame:
-    """Movements per airport, split, direction and occupied bucket."""
+    Repeats count once, but a flight reported with two different times counts twice.
+    """
     return (
-        movements.selectExpr(*MOVEMENT_SERIES, f"{bucket_of('moved_at')} AS bucket_start")
+        reported_movements(reports)
+        .dropDuplicates()
+        .selectExpr(*MOVEMENT_SERIES, f"{bucket_of('moved_at')} AS bucket_start")
         .groupBy(*MOVEMENT_SERIES, "bucket_start")
         .agg(F.expr("count(*) AS movements"))
     )
@@ -41,7 +41,7 @@ def fill_movement_gaps(occupied: DataFrame, max_gap_days: int | None = None) ->
 
 def count_movements(reports: DataFrame, max_gap_days: int | None = None) -> DataFrame:
     """Distinct movements per airport, split, direction and bucket, without holes."""
-    return fill_movement_gaps(count_per_bucket(distinct_movements(reports)), max_gap_days)
+    return fill_movement_gaps(count_occupied_buckets(reports), max_gap_days)
 
 
 def pooled_movements(reports: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from slotcast.functions.cycles import BUCKET
 from slotcast.functions.times import DAY, plus_seconds, seconds_between
+from slotcast.session import task_count
 
 BUCKETS_PER_DAY = DAY // BUCKET
 
@@ -39,7 +40,7 @@ def fill_gaps(
         for bucket in positive_buckets
     )
     to_successor = seconds_between("bucket_start", f"lead(bucket_start) OVER ({series})")
-    gaps = occupied.selectExpr(
+    gaps = occupied.repartition(task_count(occupied.sparkSession), *keys).selectExpr(
         "*", f"if({span_goes_on}, {to_successor} DIV {BUCKET} - 1, 0) AS empty_buckets"
     )
     if max_gap_days is not None:

@@ -15,7 +15,7 @@ from slotcast.dataset import Dataset
 from slotcast.operators.counts import choose_estimates, count_expected, forecast_grid
 from slotcast.operators.estimates import anchored_estimates
 from slotcast.operators.features import assemble_features
-from slotcast.operators.movements import count_per_bucket, distinct_movements, fill_movement_gaps
+from slotcast.operators.movements import count_occupied_buckets, fill_movement_gaps
 from slotcast.operators.validation import count_malformed_cells
 from slotcast.schemas import (
     COUNTS,
@@ -30,7 +30,10 @@ from slotcast.sources.feeds import Feeds, union_all
 from slotcast.sources.tables import Table
 from slotcast.sources.template import scan_template, write_template
 
-ESTIMATES = Table("flight_estimates", ESTIMATE_COLUMNS, partitioned_by=("airport",))
+BY_AIRPORT = ("airport",)
+BY_SPLIT_AND_AIRPORT = ("split", "airport")
+
+ESTIMATES = Table("flight_estimates", ESTIMATE_COLUMNS, BY_AIRPORT)
 ANCHORED_ESTIMATES = replace(
     ESTIMATES, name="anchored_estimates", columns={**ESTIMATE_COLUMNS, "anchor": "timestamp_ntz"}
 )
@@ -39,7 +42,7 @@ MALFORMED_COUNTS = Table(
     {"feed": "string", "airport": "string", "column_name": "string", "cells": "bigint"},
 )
 MOVEMENT_COUNTS = {
-    direction: Table(f"{direction}s", MOVEMENT_COLUMNS, partitioned_by=("split", "airport"))
+    direction: Table(f"{direction}s", MOVEMENT_COLUMNS, BY_SPLIT_AND_AIRPORT, even_partitions=True)
     for direction in ("arrival", "departure")
 }
 FORECAST_COUNTS = Table(
@@ -52,24 +55,20 @@ FORECAST_COUNTS = Table(
         "hour_of_day": "int",
         "minute_interval": "int",
     },
-    partitioned_by=("split", "airport"),
+    BY_SPLIT_AND_AIRPORT,
+    even_partitions=True,
 )
-TRAIN_FEATURES = Table("train_features", FEATURE_COLUMNS, partitioned_by=("airport",))
-TEST_FEATURES = Table("test_features", UNLABELLED_COLUMNS, partitioned_by=("airport",))
-
+TRAIN_FEATURES = Table("train_features", FEATURE_COLUMNS, BY_AIRPORT, even_partitions=True)
+TEST_FEATURES = Table("test_features", UNLABELLED_COLUMNS, BY_AIRPORT, even_partitions=True)
 
-def store_movement_counts(
-    reports: DataFrame, output: str, max_gap_days: int | None = None
-) -> DataFrame:
-    """Write the tables ``arrivals`` and ``departures`` from one pass, and return both together."""
-    occupied = materialize(count_per_bucket(distinct_movements(reports)))
 
-    def store(direction: str) -> DataFrame:
-        series = fill_movement_gaps(occupied.where(f"direction = '{direction}'"), max_gap_days)
-        return MOVEMENT_COUNTS[direction].store(series, output)
-
-    jobs = (partial(store, direction) for direction in MOVEMENT_COUNTS)
-    return union_all(run_together(reports.sparkSession, *jobs))
+def write_movement_counts(counts: DataFrame, output: str) -> None:
+    """Store the tables ``arrivals`` and ``departures``."""
+    writes = (
+        partial(table.write, counts.where(f"direction = '{direction}'"), output)
+        for direction, table in MOVEMENT_COUNTS.items()
+    )
+    run_together(counts.sparkSession, *writes)
 
 
 def write_features(features: DataFrame, output: str, file_format: str = "parquet") -> None:
@@ -99,13 +98,18 @@ def run_feature_stage(
     """Write the flight estimates, the movement counts and the features built from these two."""
     spark = requests.sparkSession
     estimates_table = ANCHORED_ESTIMATES if options.point_in_time else ESTIMATES
-    estimates, movements = run_together(
+    estimates, occupied = run_together(
         spark,
         partial(estimates_table.store, choose_estimates(feeds.messages(), options), output),
-        partial(store_movement_counts, feeds.reports(), output, options.max_gap_days),
+        partial(materialize, count_occupied_buckets(feeds.reports())),
     )
     counts = forecast_grid(count_expected(estimates), requests, options.max_gap_days)
-    write_features(assemble_features(counts, movements, options.within_cycle), output)
+    movements = fill_movement_gaps(occupied, options.max_gap_days)
+    run_together(
+        spark,
+        partial(write_movement_counts, movements, output),
+        partial(write_features, assemble_features(counts, movements, options.within_cycle), output),
+    )
     if also_csv:
         write_features(read_features(spark, output), output, "csv")
 
@@ -132,8 +136,10 @@ def point_in_time_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movement_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the actual landings and take-offs per bucket."""
-    reports = Dataset(spark, data_dir).reports()
-    return store_movement_counts(reports, work_folder(spark, "movements"))
+    data, output = Dataset(spark, data_dir), work_folder(spark, "movements")
+    occupied = materialize(count_occupied_buckets(data.reports()))
+    write_movement_counts(fill_movement_gaps(occupied), output)
+    return union_all(table.read(spark, output) for table in MOVEMENT_COUNTS.values())
 
 
 def forecast_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from slotcast.schemas import Columns, ddl
+from slotcast.session import task_count
 
 # Standard quoting, no trimming, and a spelling of times that reads back exactly.
 CSV_OPTIONS = {
@@ -24,11 +25,16 @@ FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 
 @dataclass(frozen=True)
 class Table:
-    """The layout of a stored table, which lives at ``<folder>/<name>.<format>``."""
+    """The layout of a stored table, which lives at ``<folder>/<name>.<format>``.
+
+    ``even_partitions`` says that no partition can be much larger than the rest, as in tables with
+    one row per airport and bucket.
+    """
 
     name: str
     columns: Columns
     partitioned_by: tuple[str, ...] = ()
+    even_partitions: bool = False
 
     def path(self, folder: str, file_format: str = "parquet") -> str:
         """Where the table lies inside ``folder``."""
@@ -58,10 +64,12 @@ class Table:
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A replacing writer for ``rows`` in this layout.
 
-        Rebalancing gives small partitions one file each and spreads a large one over many tasks.
+        Each partition gets one file, except that rebalancing spreads a large one over many tasks.
         """
         rows = rows.selectExpr(*self.columns)
-        if self.partitioned_by:
+        if self.even_partitions:
+            rows = rows.repartition(task_count(rows.sparkSession), *self.partitioned_by)
+        elif self.partitioned_by:
             rows = rows.hint("rebalance", *self.partitioned_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         return writer.partitionBy(*self.partitioned_by)
