@@ -56,8 +56,11 @@ def run_training_stage(
     that got no models because a fold was empty.
     """
     features = TRAIN_FEATURES.read(spark, feature_folder)
-    training_set = TRAINING_SET.store(assign_folds(features), model_folder)
-    models = MODELS.store(fit_ensembles(training_set, settings), model_folder)
+    training_set, models = run_together(
+        spark,
+        lambda: TRAINING_SET.store(assign_folds(features), model_folder),
+        lambda: MODELS.store(fit_ensembles(assign_folds(features), settings), model_folder),
+    )
 
     def report_errors() -> None:
         metrics = FOLD_METRICS.store(fold_metrics(score_folds(training_set, models)), model_folder)

@@ -14,7 +14,7 @@ from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.sources.filesystem import Files
 
@@ -91,12 +91,18 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     root = storage.qualified(folder)
     storage.make_folder(root)
 
-    def write(rows: Iterable[Row]) -> None:
-        for split, path, content in rows:
-            safe_path = _UNSAFE_IN_PATH.sub(lambda found: f"%{ord(found[0]):02X}", path)
-            system, target = _resolve(f"{root}/split={quote(split, safe='')}/{safe_path}")
-            system.create_dir(target.rpartition("/")[0])
-            with system.open_output_stream(target, compression=None) as sink:
-                sink.write(content)
+    def write(split: str, path: str, content: bytes) -> None:
+        safe_path = _UNSAFE_IN_PATH.sub(lambda found: f"%{ord(found[0]):02X}", path)
+        system, target = _resolve(f"{root}/split={quote(split, safe='')}/{safe_path}")
+        system.create_dir(target.rpartition("/")[0])
+        with system.open_output_stream(target, compression=None) as sink:
+            sink.write(content)
 
-    files.select("split", "path", "content").foreachPartition(write)
+    def write_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                write(**file)
+            yield batch.select(["path"])
+
+    written = files.select("split", "path", "content").mapInArrow(write_all, "path string")
+    written.write.format("noop").mode("overwrite").save()
