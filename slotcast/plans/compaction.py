@@ -1,4 +1,7 @@
-"""Rewrite the all-text feeds as typed tables without repeated rows, so later jobs read less."""
+"""Rewrite the all-text feeds as typed tables without repeated rows, so later jobs read less.
+
+Input-hour messages are stored together, which lets the feature stage skip the other three quarters.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.dataset import Dataset
 from slotcast.functions import exprs
-from slotcast.functions.cycles import in_input_hour
 from slotcast.schemas import FEEDS, Feed
 from slotcast.session import run_together, work_folder
 from slotcast.sources.feeds import ROW_TIME, Feeds, parse_landed, typed_times, union_all
@@ -17,12 +19,14 @@ from slotcast.sources.tables import Table
 _ROW = {
     **dict.fromkeys(("feed", "airport", "split", "gufi"), "string"),
     **dict.fromkeys(("issue_time", "arrival_time", "departure_time"), "timestamp_ntz"),
+    "issued_in_input_hour": "boolean",
 }
 COMPACT = {
     feed: Table(
         f"compact_{feed.table}",
         {**_ROW, "copies": "bigint", "first_file_date": "date"},
         partitioned_by=("split", "airport"),
+        sorted_by=("issued_in_input_hour",),
     )
     for feed in FEEDS
 }
@@ -75,11 +79,7 @@ def read_compact_feeds(spark: SparkSession, folder: str) -> Feeds:
     """The compact tables as typed feeds, which the operators take in place of the landed ones."""
     return Feeds(
         {
-            feed: table.read(spark, folder).selectExpr(
-                *_ROW,
-                "first_file_date AS file_date",
-                f"{in_input_hour('issue_time')} IS TRUE AS issued_in_input_hour",
-            )
+            feed: table.read(spark, folder).withColumnRenamed("first_file_date", "file_date")
             for feed, table in COMPACT.items()
         }
     )
@@ -89,4 +89,5 @@ def compact_feed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feeds typed and without repeats, and return those rows."""
     output = work_folder(spark, "compact")
     compact_feeds(Dataset(spark, data_dir), output)
-    return union_all(table.read(spark, output) for table in COMPACT.values())
+    stored = union_all(table.read(spark, output) for table in COMPACT.values())
+    return stored.drop("issued_in_input_hour")

@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.sources.filesystem import Files
 
+# Every read from an object store is a request, so files are fetched in large pieces.
+READ_BYTES = 4 << 20
+
 _LOCATION = re.compile(r"(?P<scheme>[\w+.-]+):(?P<authority>//[^/]*)?(?P<path>.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3"}
 
@@ -53,7 +56,11 @@ def open_source(source: bytes | str) -> BinaryIO:
     if isinstance(source, bytes):
         return io.BytesIO(source)
     system, path = _resolve(source)
-    return system.open_input_file(path)
+    file = system.open_input_file(path)
+    if file.size() > READ_BYTES:
+        return io.BufferedReader(file, READ_BYTES)
+    with file:
+        return io.BytesIO(file.read())
 
 
 def find_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +17,10 @@ from slotcast.sources.tables import Table
 REVISIONS_PER_SNAPSHOT = 64
 
 _CHANGES, _SNAPSHOTS = "changes", "snapshots"
-_COMPLETE = re.compile(r"/(\w+)/revision=(\d+)/_SUCCESS\Z")
 
 
 class RevisedTable:
-    """A table that changes by adding numbered folders, called revisions.
+    """A table that one writer changes by adding folders, called revisions and numbered from 0.
 
     A revision replaces all rows of every ``key`` that it mentions; without a key it only adds rows.
     Writing one costs as much as the change, not as much as the table. It counts only once Spark has
@@ -41,8 +40,15 @@ class RevisedTable:
         self._layout = replace(table, columns={**table.columns, "removed": "boolean"})
 
     def next_revision(self) -> int:
-        """The number after the last complete revision; 0 for a table that was never written."""
-        return max(self._complete()[_CHANGES], default=-1) + 1
+        """The number of complete revisions, found by bisection rather than by listing them."""
+
+        def is_missing(revision: int) -> bool:
+            return not self._is_complete(_CHANGES, revision)
+
+        known, probe = 0, 0
+        while not is_missing(probe):
+            known, probe = probe + 1, 2 * probe + 1
+        return bisect_left(range(probe), True, lo=known, key=is_missing)
 
     def commit(self, revision: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Store a revision, unless it is stored already.
@@ -50,30 +56,29 @@ class RevisedTable:
         A key loses its earlier rows if it occurs in ``rows`` or in ``replacing``. Rows with a true
         ``removed`` column only name such a key.
         """
-        stored = self._complete()
-        if revision in stored[_CHANGES]:
+        if self._is_complete(_CHANGES, revision):
             return
+        if revision and not self._is_complete(_CHANGES, revision - 1):
+            raise ValueError(f"{self._root} lacks the revision before {revision}")
         if "removed" not in rows.columns:
             rows = rows.selectExpr("*", "false AS removed")
         if replacing is not None:
             gone = replacing.selectExpr(*self.key, "true AS removed")
             rows = rows.unionByName(gone, allowMissingColumns=True)
         self._write(_CHANGES, revision, rows)
-        if revision - max(stored[_SNAPSHOTS], default=0) >= REVISIONS_PER_SNAPSHOT:
-            whole = self.read(before=revision + 1).selectExpr("*", "false AS removed")
-            self._write(_SNAPSHOTS, revision, whole)
+        if revision and revision % REVISIONS_PER_SNAPSHOT == 0:
+            self._write(_SNAPSHOTS, revision, self.read().selectExpr("*", "false AS removed"))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a given revision."""
-        stored = self._complete(before)
-        if not stored[_CHANGES] and not stored[_SNAPSHOTS]:
+        last = (self.next_revision() if before is None else before) - 1
+        if last < 0:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._columns.items())
             return self._spark.range(0).where("false").selectExpr(*nulls)
-        base_kind = _SNAPSHOTS if stored[_SNAPSHOTS] else _CHANGES
-        base = max(stored[_SNAPSHOTS]) if stored[_SNAPSHOTS] else min(stored[_CHANGES])
-        rows = self._load(base_kind, [base])
-        if later := [revision for revision in stored[_CHANGES] if revision > base]:
-            rows = self._overlay(rows, self._load(_CHANGES, later))
+        base = self._snapshot_until(last)
+        rows = self._load(_SNAPSHOTS if base else _CHANGES, [base])
+        if base < last:
+            rows = self._overlay(rows, self._load(_CHANGES, range(base + 1, last + 1)))
         return rows.where("NOT removed").selectExpr(*self._columns)
 
     def revision(self, revision: int) -> DataFrame:
@@ -87,21 +92,24 @@ class RevisedTable:
         newest = changes.groupBy(*self.key).agg(F.expr("max(revision) AS newest"))
         return look_up(rows, newest, self.key, "left").where("newest IS NULL OR revision = newest")
 
-    def _complete(self, before: int | None = None) -> dict[str, list[int]]:
-        stored = {_CHANGES: [], _SNAPSHOTS: []}
-        for marker in self._files.glob(f"{self._root}/*/revision=*/_SUCCESS"):
-            kind, revision = _COMPLETE.search(marker).groups()
-            if before is None or int(revision) < before:
-                stored[kind].append(int(revision))
-        return stored
+    def _snapshot_until(self, last: int) -> int:
+        """The latest revision up to ``last`` that has a complete snapshot, or else 0."""
+        due = range(last - last % REVISIONS_PER_SNAPSHOT, 0, -REVISIONS_PER_SNAPSHOT)
+        return next((revision for revision in due if self._is_complete(_SNAPSHOTS, revision)), 0)
+
+    def _path(self, kind: str, revision: int) -> str:
+        return f"{self._root}/{kind}/revision={revision}"
+
+    def _is_complete(self, kind: str, revision: int) -> bool:
+        return self._files.exists(f"{self._path(kind, revision)}/_SUCCESS")
 
     def _write(self, kind: str, revision: int, rows: DataFrame) -> None:
         writer = self._layout.writer(rows)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._root}/{kind}/revision={revision}")
+        writer.parquet(self._path(kind, revision))
 
-    def _load(self, kind: str, revisions: Sequence[int]) -> DataFrame:
+    def _load(self, kind: str, revisions: Iterable[int]) -> DataFrame:
         layout = replace(self._layout, columns={**self._layout.columns, "revision": "bigint"})
-        folder = f"{self._root}/{kind}"
-        reader = self._spark.read.schema(ddl(layout.columns)).option("basePath", folder)
-        return layout.restore(reader.parquet(*(f"{folder}/revision={n}" for n in revisions)))
+        reader = self._spark.read.schema(ddl(layout.columns))
+        reader = reader.option("basePath", f"{self._root}/{kind}")
+        return layout.restore(reader.parquet(*(self._path(kind, each) for each in revisions)))

@@ -27,14 +27,17 @@ FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 class Table:
     """The layout of a stored table, which lives at ``<folder>/<name>.<format>``.
 
-    ``even_partitions`` says that no partition can be much larger than the rest, as in tables with
-    one row per airport and bucket.
+    Attributes:
+        even_partitions: No partition can be much larger than the rest, as in a table with one row
+            per airport and bucket.
+        sorted_by: Columns to sort each file by, so that filters on them skip most of it.
     """
 
     name: str
     columns: Columns
     partitioned_by: tuple[str, ...] = ()
     even_partitions: bool = False
+    sorted_by: tuple[str, ...] = ()
 
     def path(self, folder: str, file_format: str = "parquet") -> str:
         """Where the table lies inside ``folder``."""
@@ -71,6 +74,8 @@ class Table:
             rows = rows.repartition(task_count(rows.sparkSession), *self.partitioned_by)
         elif self.partitioned_by:
             rows = rows.hint("rebalance", *self.partitioned_by)
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(*self.partitioned_by, *self.sorted_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         return writer.partitionBy(*self.partitioned_by)
 

@@ -12,6 +12,17 @@ from slotcast.session import session_builder
 from tests.rough_data import rough_tables
 from tests.support import sample_folder, write_folder
 
+# The tests run thousands of tiny jobs, for which bookkeeping and large buffers cost the most.
+LOW_OVERHEAD = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.retainedJobs": "10",
+    "spark.ui.retainedStages": "10",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -19,10 +30,10 @@ def spark() -> SparkSession:
     session = (
         session_builder("slotcast-tests")
         .master("local[*]")
-        .config("spark.driver.memory", "3g")
+        .config("spark.driver.memory", "2g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.ui.showConsoleProgress", "false")
+        .config(map=LOW_OVERHEAD)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

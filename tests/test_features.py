@@ -155,3 +155,6 @@ def test_feature_stage_replaces_its_output_and_offers_csv(spark, rough, small, t
     assert LABEL not in TEST_FEATURES.stored_columns(spark, output)
     assert_same_table(read_features(spark, output), data.features(LEAK_FREE_FEATURES))
     assert_same_table(read_features(spark, output, "csv"), read_features(spark, output))
+    labels = [read_features(spark, output, kind).select(LABEL) for kind in ("csv", "parquet")]
+    assert_same_table(*labels)
+    assert labels[0].count() == labels[1].count()

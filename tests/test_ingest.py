@@ -20,7 +20,7 @@ from slotcast.reports.inputs import archive_inventory, daily_file_check
 from slotcast.reports.leakage import date_range_file_leaks
 from slotcast.schemas import RUNWAYS, TFM
 from slotcast.sources.csv_files import RECORDS_PER_BATCH
-from slotcast.sources.folders import find_files, unpack_files
+from slotcast.sources.folders import READ_BYTES, find_files, unpack_files
 from slotcast.streaming.files import stream_ingest_files
 from tests import brute_force
 from tests.support import bag, rows_of, run_sql, zipped
@@ -189,11 +189,14 @@ def test_further_columns_pass_through_and_a_rerun_replaces(spark, tmp_path):
     assert row.extra_columns == {"airport": "ZZZZ", "x": "", "x#7": "2"}
 
 
-def test_long_files_and_long_cells_land_whole(spark, tmp_path):
-    count, long_cell = 2 * RECORDS_PER_BATCH + 1, "x" * 300_000
+@pytest.mark.parametrize("land", [land_csv_folder, land_archive_folder])
+def test_long_files_and_long_cells_land_whole(spark, tmp_path, land):
+    count, long_cell = 2 * RECORDS_PER_BATCH + 1, "x" * READ_BYTES
     lines = [HEADER, *(f"{number},,," for number in range(1, count)), f"{count},,,{long_cell}"]
-    put(tmp_path / "files/train" / tfm_file(1), "\n".join(lines).encode())
-    land_csv_folder(spark, str(tmp_path / "files"), str(tmp_path / "landed"))
+    content = "\n".join(lines).encode()
+    put(tmp_path / "files/test" / tfm_file(1), content)
+    put(tmp_path / "files/test/all.zip", zipped([(tfm_file(1), content)], zipfile.ZIP_STORED))
+    land(spark, str(tmp_path / "files"), str(tmp_path / "landed"))
 
     landed = LANDED[TFM].read(spark, str(tmp_path / "landed"))
     summary = landed.selectExpr("count_if(gufi = string(record_no))", "max(length(remarks))")

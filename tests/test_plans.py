@@ -6,6 +6,8 @@ from unittest import mock
 import pytest
 
 from slotcast.dataset import Dataset
+from slotcast.operators.deliveries import Deliveries
+from slotcast.operators.estimates import latest_estimates
 from slotcast.operators.ordered import (
     ROWS_BEFORE,
     ROWS_IN_GROUP,
@@ -13,8 +15,10 @@ from slotcast.operators.ordered import (
     following,
     previous,
 )
+from slotcast.plans.compaction import compact_feeds, read_compact_feeds
 from slotcast.reports.accuracy import landing_errors
 from slotcast.reports.flight_history import compare_feeds, estimate_versions
+from slotcast.schemas import TFM
 from slotcast.session import CHECKPOINT_SETTING, materialize, shared_folder
 from tests.support import assert_same_table
 
@@ -40,6 +44,19 @@ def test_estimates_take_one_shuffle_after_a_partial_aggregation(spark, small):
     assert plan.index("Exchange") < plan.index("partial_max")
 
 
+def test_input_hour_filter_reaches_the_compact_files(spark, small, tmp_path, setting):
+    setting("spark.sql.maxMetadataStringLength", "1000")
+    compact_feeds(Dataset(spark, small), str(tmp_path))
+    estimates = latest_estimates(read_compact_feeds(spark, str(tmp_path)).messages())
+    assert executed_plan(estimates).count("EqualTo(issued_in_input_hour,true)") == 2
+
+
+def test_merging_a_few_days_does_not_shuffle_the_feed(spark, small):
+    data = Dataset(spark, small)
+    (merged,) = Deliveries.parse(data.deliveries()).merged_into(data.landed(TFM)).values()
+    assert "SortMergeJoin" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("report", [estimate_versions, compare_feeds])
 def test_flight_histories_read_the_messages_once(spark, small, report):
     assert executed_plan(report(Dataset(spark, small).messages())).count("FileScan parquet") == 2

@@ -36,6 +36,11 @@ def test_replayed_revision_changes_nothing(spark, tmp_path, pairs):
     assert rows_of(log.read()) == [("a", 1), ("a", 1)]
 
 
+def test_revision_cannot_be_skipped(table, pairs):
+    with pytest.raises(ValueError, match="lacks the revision before 1"):
+        table.commit(1, pairs(("a", 1)))
+
+
 def test_half_written_revision_is_ignored_and_redone(table, pairs, tmp_path):
     table.commit(0, pairs(("a", 1)))
     unfinished = pairs(("a", 2), ("b", 2)).selectExpr("*", "false AS removed").write
@@ -52,6 +57,7 @@ def test_snapshots_keep_the_rows_and_shorten_reads(table, pairs, monkeypatch):
     for revision in range(6):
         gone = pairs((str(revision - 2), 0))
         table.commit(revision, pairs((str(revision), revision), ("a", revision)), replacing=gone)
+        assert table.next_revision() == revision + 1
 
     assert rows_of(table.read()) == [("4", 4), ("5", 5), ("a", 5)]
     assert rows_of(table.read(before=4)) == [("2", 2), ("3", 3), ("a", 3)]

@@ -1,11 +1,15 @@
 """Every job that has a SQL statement returns what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from slotcast.cli import named_queries
 from slotcast.duckdb_sql import sql_names
 from tests.support import assert_same_table, run_sql, write_folder
 
+JOBS_AT_ONCE = 4
+
 QUERIES = named_queries()
 STATEMENTS = {
     **{name: name for name in sql_names() if name in QUERIES},
@@ -20,11 +24,31 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def folders(rough, small, tmp_path_factory) -> dict[str, str]:
+    return {"rough": rough, "small": small, "empty": write_folder(tmp_path_factory.mktemp("empty"))}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """The jobs of all selected tests, run a few at a time because each leaves most cores idle."""
+
+    def run(name: str, folder: str):
+        return QUERIES[name](spark, folders[folder]).toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        yield {(case["name"], case["folder"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", ["rough", "small"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_agrees_with_sql(spark, any_folder, name):
-    assert_same_table(QUERIES[name](spark, any_folder), run_sql(STATEMENTS[name], any_folder))
+def test_job_agrees_with_sql(runs, folders, name, folder):
+    assert_same_table(runs[name, folder].result(), run_sql(STATEMENTS[name], folders[folder]))
 
 
+@pytest.mark.parametrize("folder", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_job_on_empty_tables_returns_nothing(spark, tmp_path, name):
-    assert QUERIES[name](spark, write_folder(tmp_path)).collect() == []
+def test_job_without_input_returns_nothing(runs, name, folder):
+    assert runs[name, folder].result().num_rows == 0
