@@ -13,6 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 # Results depend on none of these, nor on the session's time zone or ANSI mode.
 RECOMMENDED_SETTINGS = {
@@ -29,6 +30,11 @@ def session_builder(app_name: str = "slotcast") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in this process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
 
@@ -38,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="slotcast-")
     if context.getCheckpointDir() is None:
@@ -62,10 +68,13 @@ def materialize(rows: DataFrame, partitioned_by: Sequence[str] = ()) -> DataFram
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy on work whose rows are few but costly.
 
-    Adaptive execution sizes tasks by bytes and would merge such rows into one task.
+    Adaptive execution sizes tasks by bytes and would merge such rows into one task. A cluster may
+    still gain executors, so there the count is at least the session's shuffle partitions.
     """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    if is_single_machine(spark):
+        return cores
+    return max(cores, int(spark.conf.get(SHUFFLE_SETTING)))
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

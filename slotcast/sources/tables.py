@@ -54,8 +54,8 @@ class Table:
         return self.restore(reader.load(self.path(folder, file_format), format=file_format))
 
     def stored_columns(self, spark: SparkSession, folder: str) -> list[str]:
-        """The columns that the Parquet files really have; without files, the declared ones."""
-        if not self.read(spark, folder).inputFiles():
+        """The columns that the Parquet files really have; without rows, the declared ones."""
+        if self.read(spark, folder).isEmpty():
             return list(self.columns)
         return spark.read.parquet(self.path(folder)).columns
 

@@ -1,8 +1,9 @@
 """What all streaming jobs share.
 
-A job watches an inbox: one folder per table, named as in a data folder, that gains Parquet files
-with all of the table's columns. Each batch becomes the revision of the same number in the job's
-tables. A revision is written only once, so a batch that is replayed after a stop has no effect.
+A job watches an inbox: one folder per table, named as in a data folder, that gains Parquet files.
+They hold all of the table's columns, unless the folder is partitioned as ingest leaves it. Each
+batch becomes the revision of the same number in the job's tables. A revision is written only once,
+so a batch that is replayed after a stop has no effect.
 
 Rows come days late and none may be lost, so no job sets a watermark. State therefore grows with the
 history, and is kept in RocksDB rather than on the heap.
@@ -10,6 +11,7 @@ history, and is kept in RocksDB rather than on the heap.
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -19,7 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slotcast.functions.times import ORIGIN, plus_seconds, seconds_between
 from slotcast.schemas import Feed, ddl
+from slotcast.session import SHUFFLE_SETTING, task_count
 from slotcast.sources.feeds import Feeds, landed_table
+from slotcast.sources.filesystem import Files
 from slotcast.sources.revisions import RevisedTable
 from slotcast.sources.tables import Table
 
@@ -29,6 +33,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 class Inbox:
@@ -47,7 +52,8 @@ class Inbox:
         if table.name not in self._streams:
             reader = self._spark.readStream.schema(ddl(table.columns)).options(**self._options)
             path = table.path(self._folder)
-            self._streams[table.name] = reader.parquet(path, recursiveFileLookup=True)
+            partitioned = Files(self._spark).glob(f"{path}/split=*")
+            self._streams[table.name] = reader.parquet(path, recursiveFileLookup=not partitioned)
         return self._streams[table.name].selectExpr(*table.columns)
 
     def feeds(self, *feeds: Feed) -> Feeds:
@@ -93,7 +99,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.changes(inbox).writeStream.outputMode("update").trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _session_defaults(self.spark, STATE_SETTINGS):
+        settings = {**STATE_SETTINGS, SHUFFLE_SETTING: str(task_count(self.spark))}
+        with _session_defaults(self.spark, settings):
             return writer.foreachBatch(self.absorb).start()
 
     def catch_up(self, inbox: Inbox) -> None:
@@ -120,14 +127,15 @@ def commit_batch(table: RevisedTable, batch: DataFrame, batch_id: int) -> DataFr
 @contextmanager
 def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply for a moment those settings that the session has no choice of its own for."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def tagged(**streams: DataFrame) -> DataFrame:
@@ -152,6 +160,6 @@ def near_batch(stored: DataFrame, batch: DataFrame, time: str, margin: int = 0)
         seconds_between(ORIGIN, f"min({time})"), seconds_between(ORIGIN, f"max({time})")
     ).first()
     if first is None:
-        return stored.limit(0)
+        return stored.where("false")
     start, end = plus_seconds(ORIGIN, first - margin), plus_seconds(ORIGIN, last + margin)
     return stored.where(f"{time} >= {start} AND {time} <= {end}")
