@@ -12,14 +12,22 @@ from pyspark.sql import DataFrame
 
 from slotcast.config import STANDARD_FEATURES, FeatureOptions
 from slotcast.functions import exprs
-from slotcast.functions.cycles import BUCKETS_PER_HOUR, HORIZONS, anchor_of, horizon_of
+from slotcast.functions.cycles import BUCKET, BUCKETS_PER_HOUR, HORIZONS, anchor_of, horizon_of
+from slotcast.functions.times import plus_seconds
 from slotcast.functions.values import sum_of_known
 from slotcast.operators.counts import choose_estimates, count_expected, forecast_grid
-from slotcast.operators.movements import count_movements
+from slotcast.operators.movements import count_occupied_buckets
 from slotcast.schemas import COUNTS, FEATURE_COLUMNS, LABEL, LOOKBACK_SLOTS
 
 CYCLE_KEY = ["airport", "split", "anchor"]
 
+# Each lookback feature, with the direction and the horizon of the bucket that it counts.
+_SLOTS = [
+    (slot, direction, horizon)
+    for direction, slots in LOOKBACK_SLOTS.items()
+    for horizon, slot in enumerate(slots, start=-BUCKETS_PER_HOUR)
+]
+
 # Columns that identify, divide or answer a row. Every other column of a table is a feature.
 NOT_FEATURES = frozenset({"airport", "bucket_start", "split", "week_no", "fold", LABEL})
 
@@ -66,47 +74,64 @@ def add_neighbours(buckets: DataFrame, within_cycle: bool = False) -> DataFrame:
     )
 
 
-def actuals_per_cycle(movement_counts: DataFrame) -> DataFrame:
-    """One row per cycle with its input hour's eight counts and its twelve ``landings``.
-
-    A count is null where its bucket lies outside the series' span.
-    """
+def _actuals_per_cycle(counts: DataFrame) -> DataFrame:
+    """One row per cycle with its input hour's eight counts and its twelve ``landings``."""
 
     def count_at(direction: str, horizon: int) -> str:
         return f"max(if(horizon = {horizon} AND direction = '{direction}', movements, NULL))"
 
-    lookback = (
-        f"{count_at(direction, horizon)} AS {slot}"
-        for direction, slots in LOOKBACK_SLOTS.items()
-        for horizon, slot in enumerate(slots, start=-BUCKETS_PER_HOUR)
-    )
+    lookback = (f"{count_at(direction, horizon)} AS {slot}" for slot, direction, horizon in _SLOTS)
     landings = ", ".join(count_at("arrival", horizon) for horizon in HORIZONS)
-    return (
-        add_cycle(movement_counts)
-        .groupBy(*CYCLE_KEY)
-        .agg(*exprs(*lookback, f"array({landings}) AS landings"))
+    return counts.groupBy(*CYCLE_KEY).agg(*exprs(*lookback, f"array({landings}) AS landings"))
+
+
+def _spans(counts: DataFrame) -> DataFrame:
+    """Per airport and split, the first and the last occupied bucket of either direction."""
+    ends = (
+        f"{pick}(if(direction = '{direction}' AND movements > 0, bucket_start, NULL))"
+        f" AS {end}_{direction}"
+        for direction in LOOKBACK_SLOTS
+        for end, pick in (("first", "min"), ("last", "max"))
     )
+    return counts.groupBy("airport", "split").agg(*exprs(*ends))
 
 
 def add_actuals(buckets: DataFrame, movement_counts: DataFrame) -> DataFrame:
     """Add the runway lookback from the row's own split and, on train rows, the label.
 
-    One join per cycle serves all eight lookback counts and the label.
+    A bucket without movements counts 0 inside its series' span and is null outside it, so
+    ``movement_counts`` needs no gap filling. One join per cycle serves all nine counts.
     """
-    return buckets.join(actuals_per_cycle(movement_counts), CYCLE_KEY, "left").selectExpr(
-        "*",
-        *(
-            f"{sum_of_known(slots)} AS total_floor_{direction}s"
-            for direction, slots in LOOKBACK_SLOTS.items()
-        ),
-        f"if(split = 'train', get(landings, horizon), NULL) AS {LABEL}",
+
+    def within_span(count: str, direction: str, horizon: int | str) -> str:
+        start = plus_seconds("anchor", f"{horizon} * {BUCKET}")
+        return f"if({start} BETWEEN first_{direction} AND last_{direction}, nvl({count}, 0), NULL)"
+
+    # The join by cycle implies this filter. Giving it to both readers lets them share one scan.
+    counts = add_cycle(movement_counts).where("anchor IS NOT NULL")
+    label = within_span("get(landings, horizon)", "arrival", "horizon")
+    return (
+        buckets.join(_spans(counts), ["airport", "split"], "left")
+        .join(_actuals_per_cycle(counts), CYCLE_KEY, "left")
+        .selectExpr(
+            *buckets.columns,
+            *(f"{within_span(slot, *place)} AS {slot}" for slot, *place in _SLOTS),
+            f"if(split = 'train', {label}, NULL) AS {LABEL}",
+        )
+        .selectExpr(
+            "*",
+            *(
+                f"{sum_of_known(slots)} AS total_floor_{direction}s"
+                for direction, slots in LOOKBACK_SLOTS.items()
+            ),
+        )
     )
 
 
 def assemble_features(
     forecast_counts: DataFrame, movement_counts: DataFrame, within_cycle: bool = False
 ) -> DataFrame:
-    """The feature table, from gap-filled expected and actual counts."""
+    """The feature table, from the forecast buckets and the actual counts of occupied buckets."""
     buckets = add_neighbours(add_calendar(forecast_counts), within_cycle)
     return add_actuals(buckets, movement_counts).selectExpr(*FEATURE_COLUMNS)
 
@@ -121,6 +146,6 @@ def build_features(
     expected = count_expected(choose_estimates(messages, options))
     return assemble_features(
         forecast_grid(expected, requests, options.max_gap_days),
-        count_movements(reports, options.max_gap_days),
+        count_occupied_buckets(reports),
         options.within_cycle,
     )

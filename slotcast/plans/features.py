@@ -108,7 +108,7 @@ def run_feature_stage(
     run_together(
         spark,
         partial(write_movement_counts, movements, output),
-        partial(write_features, assemble_features(counts, movements, options.within_cycle), output),
+        partial(write_features, assemble_features(counts, occupied, options.within_cycle), output),
     )
     if also_csv:
         write_features(read_features(spark, output), output, "csv")

@@ -30,9 +30,10 @@ def executed_plan(rows) -> str:
     return execution.executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def test_features_scan_each_table_once_and_stay_in_the_jvm(spark, small, setting):
+@pytest.mark.parametrize("table", [Dataset.features, Dataset.training_set])
+def test_features_scan_each_table_once_and_stay_in_the_jvm(spark, small, setting, table):
     setting("spark.sql.maxMetadataStringLength", "1000")
-    plan = executed_plan(Dataset(spark, small).features())
+    plan = executed_plan(table(Dataset(spark, small)))
     assert plan.count("FileScan parquet") == 4
     assert not re.search("remarks|meter_fix|file_date", plan)
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", plan)
