@@ -7,18 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hash_name: str = "key_hash"
+) -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to a ``table`` with one row per key.
 
     Adaptive execution splits a hot key over many tasks only if both sides of the join come straight
     out of a shuffle. A table just aggregated by ``keys`` does not: the join would reuse its
     partitioning, and the hot key would land in one task. Joining on a hash of the keys as well
     gives the join shuffles of its own, and a sort that mostly compares one number. Spark still
-    broadcasts ``table`` when it turns out to be small.
+    broadcasts ``table`` when it turns out to be small. Neither side may have a column ``hash_name``.
     """
-    key_hash = f"xxhash64({', '.join(keys)}) AS key_hash"
+    key_hash = f"xxhash64({', '.join(keys)}) AS {hash_name}"
     return (
         rows.selectExpr("*", key_hash)
-        .join(table.selectExpr("*", key_hash), ["key_hash", *keys], how)
-        .drop("key_hash")
+        .join(table.selectExpr("*", key_hash), [hash_name, *keys], how)
+        .drop(hash_name)
     )
