@@ -1,7 +1,8 @@
 """A small causal self-attention model over sequences of symbols, in NumPy.
 
-One attention head with a learned bias per distance adds context to each symbol's embedding. The
-next symbol is predicted in two steps, its class and then the member of that class, so that
+Each symbol has two embeddings: a query, and a memory that serves as both key and value. One head of
+masked attention, with a learned bias per distance, adds context to the query. From that the next
+symbol is predicted in two steps, its class and then the member of that class, so that
 ``branching ** 2`` symbols cost only ``2 * branching`` logits.
 """
 
@@ -35,10 +36,10 @@ class Architecture:
     """
 
     width: int = 16
-    window: int = 32
-    overlap: int = 8
-    branching: int = 32
-    batch_windows: int = 128
+    window: int = 16
+    overlap: int = 4
+    branching: int = 24
+    batch_windows: int = 384
 
     def __post_init__(self) -> None:
         if not 0 <= self.overlap < self.window:
@@ -51,18 +52,18 @@ class Architecture:
         width, branching = self.width, self.branching
         return [
             (branching**2, width),
-            (3, width, width),
+            (branching**2, width),
             (self.window,),
-            (branching, width + 1),
-            (branching, branching, width + 1),
+            (width, branching),
+            (branching, width, branching),
         ]
 
 
 class Weights(NamedTuple):
-    """Views of a flat vector. The last column of ``classes`` and ``members`` is a bias."""
+    """Views of a flat vector. The last row of ``classes`` and of all ``members`` is a bias."""
 
-    embedding: np.ndarray
-    query_key_value: np.ndarray
+    query: np.ndarray
+    memory: np.ndarray
     distance_bias: np.ndarray
     classes: np.ndarray
     members: np.ndarray
@@ -80,7 +81,8 @@ class Windows(NamedTuple):
 class _Forward(NamedTuple):
     """What a forward pass leaves for the backward one. Positions are sorted by target class."""
 
-    projected: np.ndarray
+    query: np.ndarray
+    memory: np.ndarray
     attention: np.ndarray
     positions: np.ndarray
     class_ranges: list[tuple[int, slice]]
@@ -100,6 +102,7 @@ class AttentionModel:
         self._weights = self._views(parameters)
         places = np.arange(architecture.window)
         self._distance = places[:, None] - places
+        self._cells = np.arange(self._weights.query.size).reshape(self._weights.query.shape)
 
     @classmethod
     def untrained(cls, architecture: Architecture, counts: np.ndarray, seed: int) -> AttentionModel:
@@ -108,8 +111,8 @@ class AttentionModel:
         parameters = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
         model = cls(architecture, parameters)
         counts = counts.reshape(architecture.branching, -1)
-        model._weights.classes[:, -1] = np.log(counts.sum(1) / counts.sum())
-        model._weights.members[:, :, -1] = np.log(counts / counts.sum(1, keepdims=True))
+        model._weights.classes[-1] = np.log(counts.sum(1) / counts.sum())
+        model._weights.members[:, -1] = np.log(counts / counts.sum(1, keepdims=True))
         model._weights.distance_bias[:] = -np.log1p(np.arange(architecture.window))
         return model
 
@@ -156,69 +159,60 @@ class AttentionModel:
         flat = np.zeros_like(self.parameters)
         slope = self._views(flat)
 
-        d_logits = np.multiply(state.odds, 1 / state.total_odds[:, None], out=state.odds)
-        d_logits.reshape(-1)[state.chosen] -= 1
-        np.matmul(d_logits[0], state.hidden, out=slope.classes)
+        d_classes, d_members = state.odds
+        np.multiply(state.odds, 1 / state.total_odds[:, :, None], out=state.odds)
+        state.odds.reshape(-1)[state.chosen] -= 1
+        np.matmul(state.hidden.T, d_classes, out=slope.classes)
         d_hidden = np.zeros((len(state.positions) + 1, width), flat.dtype)
         for kind, rows in state.class_ranges:
-            d_members = d_logits[1, :, rows]
-            np.matmul(d_members, state.hidden[rows], out=slope.members[kind])
-            np.matmul(d_members.T, weights.members[kind, :, :width], out=d_hidden[rows])
-        d_hidden[:-1] += d_logits[0].T @ weights.classes[:, :width]
+            np.dot(state.hidden[rows].T, d_members[rows], out=slope.members[kind])
+            np.dot(d_members[rows], weights.members[kind].T, out=d_hidden[rows])
+        d_hidden[:-1] += d_classes @ weights.classes.T
+        d_hidden[:, -1] = 0
         unsorted = np.full(batch.inputs.size, -1)
         unsorted[state.positions] = np.arange(len(state.positions))
         d_output = d_hidden.take(unsorted, 0).reshape(-1, window, width)
 
-        query, key, value = state.projected
-        d_scores = d_output @ value.mT
+        d_scores = d_output @ state.memory.mT
         d_scores -= np.einsum("wij,wij->wi", d_scores, state.attention)[:, :, None]
         d_scores *= state.attention
         visible = self._distance >= 0
         slope.distance_bias[:] = np.bincount(self._distance[visible], d_scores.sum(0)[visible])
-        d_projected = (d_scores @ key, d_scores.mT @ query, state.attention.mT @ d_output)
-
-        inputs = batch.inputs.ravel().astype(np.intp)
-        embedded, d_embedded = weights.embedding.take(inputs, 0), d_output.reshape(-1, width)
-        for index, d_part in enumerate(d_projected):
-            d_part = d_part.reshape(-1, width)
-            slope.query_key_value[index] = embedded.T @ d_part
-            d_embedded += d_part @ weights.query_key_value[index].T
-        for column in range(width):
-            np.add.at(slope.embedding[:, column], inputs, d_embedded[:, column])
+        d_memory = d_scores.mT @ state.query
+        d_memory += state.attention.mT @ d_output
+        d_output += d_scores @ state.memory
+
+        cells = self._cells.take(batch.inputs, 0).ravel()
+        np.add.at(slope.query.reshape(-1), cells, d_output.ravel())
+        np.add.at(slope.memory.reshape(-1), cells, d_memory.ravel())
         return flat / len(state.positions)
 
     def _forward(self, batch: Windows) -> _Forward:
-        weights, dtype = self._weights, self.parameters.dtype
-        width, window = self.architecture.width, self.architecture.window
-        branching = self.architecture.branching
-
-        projected = (weights.embedding @ weights.query_key_value).take(batch.inputs, 1)
-        query, key, value = projected
-        attention = _exponentiate(query @ key.mT)
+        width, branching = self.architecture.width, self.architecture.branching
+        weights = self._weights
+        query, memory = weights.query.take(batch.inputs, 0), weights.memory.take(batch.inputs, 0)
+        attention = _exponentiate(query @ memory.mT)
         attention *= np.exp(weights.distance_bias)[self._distance] * (self._distance >= 0)
-        rows = attention.reshape(-1, window)
-        rows *= (1 / (rows @ np.ones(window, dtype)))[:, None]
-        output = attention @ value
-        output += weights.embedding.take(batch.inputs, 0)
+        attention *= 1 / _row_sums(attention)[:, :, None]
+        output = attention @ memory
+        output += query
 
         positions = np.flatnonzero(batch.counted)
-        targets = batch.targets.ravel()[positions]
-        kinds = (targets // branching).astype(np.uint8)
-        order = np.argsort(kinds, kind="stable")
-        positions, targets, kinds = positions[order], targets[order], kinds[order].astype(np.intp)
-        bounds = pairwise(np.searchsorted(kinds, np.arange(branching + 1)).tolist())
+        kinds, members = np.divmod(batch.targets.ravel()[positions], branching)
+        order = np.argsort(kinds.astype(np.uint8), kind="stable")
+        positions, answers = positions[order], np.stack([kinds[order], members[order]])
+        bounds = pairwise(np.searchsorted(answers[0], np.arange(branching + 1)).tolist())
         ranges = [(kind, slice(a, b)) for kind, (a, b) in enumerate(bounds) if a < b]
-        hidden = np.ones((len(positions), width + 1), dtype)
-        hidden[:, :width] = output.reshape(-1, width).take(positions, 0)
+        hidden = output.reshape(-1, width).take(positions, 0)
+        hidden[:, -1] = 1
 
-        logits = np.empty((2, branching, len(positions)), dtype)
-        np.matmul(weights.classes, hidden.T, out=logits[0])
+        class_logits, member_logits = odds = np.empty((2, len(hidden), branching), hidden.dtype)
+        np.dot(hidden, weights.classes, out=class_logits)
         for kind, rows in ranges:
-            np.matmul(weights.members[kind], hidden[rows].T, out=logits[1, :, rows])
-        odds = _exponentiate(logits)
-        answers = np.stack([kinds, targets - (kinds - 1) * branching])
-        chosen = answers * len(positions) + np.arange(len(positions))
-        return _Forward(projected, attention, positions, ranges, hidden, odds, odds.sum(1), chosen)
+            np.dot(hidden[rows], weights.members[kind], out=member_logits[rows])
+        totals = _row_sums(_exponentiate(odds))
+        chosen = np.arange(0, odds.size, branching).reshape(2, -1) + answers
+        return _Forward(query, memory, attention, positions, ranges, hidden, odds, totals, chosen)
 
     def _views(self, flat: np.ndarray) -> Weights:
         shapes = self.architecture.shapes()
@@ -228,3 +222,9 @@ class AttentionModel:
 
 def _exponentiate(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=logits), out=logits)
+
+
+def _row_sums(rows: np.ndarray) -> np.ndarray:
+    """Sums along the last axis. For short rows a matrix product is much faster than ``sum``."""
+    length = rows.shape[-1]
+    return (rows.reshape(-1, length) @ np.ones(length, rows.dtype)).reshape(rows.shape[:-1])
