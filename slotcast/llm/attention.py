@@ -99,10 +99,10 @@ class AttentionModel:
     def __init__(self, architecture: Architecture, parameters: np.ndarray) -> None:
         self.architecture = architecture
         self.parameters = parameters
-        self._weights = self._views(parameters)
+        self.weights = self._views(parameters)
         places = np.arange(architecture.window)
         self._distance = places[:, None] - places
-        self._cells = np.arange(self._weights.query.size).reshape(self._weights.query.shape)
+        self._cells = np.arange(self.weights.query.size).reshape(self.weights.query.shape)
 
     @classmethod
     def untrained(cls, architecture: Architecture, counts: np.ndarray, seed: int) -> AttentionModel:
@@ -111,9 +111,9 @@ class AttentionModel:
         parameters = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
         model = cls(architecture, parameters)
         counts = counts.reshape(architecture.branching, -1)
-        model._weights.classes[-1] = np.log(counts.sum(1) / counts.sum())
-        model._weights.members[:, -1] = np.log(counts / counts.sum(1, keepdims=True))
-        model._weights.distance_bias[:] = -np.log1p(np.arange(architecture.window))
+        model.weights.classes[-1] = np.log(counts.sum(1) / counts.sum())
+        model.weights.members[:, -1] = np.log(counts / counts.sum(1, keepdims=True))
+        model.weights.distance_bias[:] = -np.log1p(np.arange(architecture.window))
         return model
 
     def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -154,7 +154,7 @@ class AttentionModel:
 
     def gradient(self, batch: Windows) -> np.ndarray:
         """The gradient of the mean negative log probability of the counted targets."""
-        weights, state = self._weights, self._forward(batch)
+        weights, state = self.weights, self._forward(batch)
         width, window = self.architecture.width, self.architecture.window
         flat = np.zeros_like(self.parameters)
         slope = self._views(flat)
@@ -189,7 +189,7 @@ class AttentionModel:
 
     def _forward(self, batch: Windows) -> _Forward:
         width, branching = self.architecture.width, self.architecture.branching
-        weights = self._weights
+        weights = self.weights
         query, memory = weights.query.take(batch.inputs, 0), weights.memory.take(batch.inputs, 0)
         attention = _exponentiate(query @ memory.mT)
         attention *= np.exp(weights.distance_bias)[self._distance] * (self._distance >= 0)
