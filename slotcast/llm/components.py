@@ -38,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     hot keys, so no task holds a node's neighbours.
     """
     edges = materialize(
-        links.select(F.greatest("left", "right").alias("high"), F.least("left", "right").alias("low"))
+        links.selectExpr("greatest(left, right) AS high", "least(left, right) AS low")
         .where("high > low")
         .distinct()
     )

@@ -88,7 +88,8 @@ def link_embeddings(rows: DataFrame, search: ProjectionSearch = STANDARD_SEARCH)
     counts = found.where(F.col("kind") == COUNT).unionByName(pairs)
     counts = counts.groupBy("node").agg(F.sum("links").alias("links"))
     roots = connected_components(found.selectExpr("node AS left", "other AS right"))
-    roots = look_up(roots, vectors.selectExpr("node AS root", "least_id AS root_id"), ["root"], "inner")
+    root_ids = vectors.selectExpr("node AS root", "least_id AS root_id")
+    roots = look_up(roots, root_ids, ["root"], "inner")
     answers = vectors.join(counts, "node", "left").join(roots, "node", "left")
     return look_up(rows, answers, ["embedding"], "left").selectExpr(
         "vec_id",

@@ -41,10 +41,8 @@ def extract_main_text(pages: DataFrame, pages_per_wrapper: int = PAGES_PER_WRAPP
     host = F.coalesce(F.lower(F.regexp_extract("url", HOST, 1)), F.lit("")).alias("host")
     groups = F.ceil(F.count("*") / pages_per_wrapper).alias("groups")
     large_hosts = materialize(pages.groupBy(host).agg(groups).where("groups > 1"))
-    html = F.coalesce("html", F.lit("")).cast("binary")
-    trees = pages.select(
-        F.col("page_id").cast("bigint"), "url", host, F.arrow_udf(_pack, "binary")(html).alias("tree")
-    )
+    tree = F.arrow_udf(_pack, "binary")(F.coalesce("html", F.lit("")).cast("binary"))
+    trees = pages.select(F.col("page_id").cast("bigint"), "url", host, tree.alias("tree"))
     group = F.pmod(F.xxhash64("page_id", "url", "tree"), F.coalesce("groups", F.lit(1)))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

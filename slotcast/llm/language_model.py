@@ -105,7 +105,8 @@ class LanguageModel:
     def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each item of subword ids followed by the end."""
         shares = item_sums(self.table.log_shares.take(ids), offsets) + self.table.log_shares[-1]
-        return (self.network.log_probabilities(*self.table.read(ids, offsets)) + shares) / math.log(10)
+        symbols = self.network.log_probabilities(*self.table.read(ids, offsets))
+        return (symbols + shares) / math.log(10)
 
 
 def train_language_model(
@@ -142,7 +143,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, unigrams: Unigrams) -
         scores = model.log10_probabilities(ids, first_ids[first_words])
         return struct_array(score=scores, **frequent.measure(words, first_words))
 
-    measured = docs.select("doc_id", map_texts(score, f"score double, {PARTIAL_COLUMNS}").alias("row"))
+    row = map_texts(score, f"score double, {PARTIAL_COLUMNS}")
+    measured = docs.select("doc_id", row.alias("row"))
     return unigrams.complete(measured.select("doc_id", "row.*"))
 
 

@@ -77,7 +77,7 @@ def match_texts(files: DataFrame, templates: Templates, min_cosine: float) -> Da
         .select("file_key", F.explode(_passages()).alias("text"))
         .withColumn("passage", F.xxhash64("text"))
     )
-    best = _best_templates(passages.select("passage", "text").dropDuplicates(["passage"]), templates)
+    best = _best_templates(passages.drop("file_key").dropDuplicates(["passage"]), templates)
     best = best.where(F.col("cosine") >= min_cosine)
     match = F.struct(
         (F.col("license") != PROPRIETARY).alias("grants"),
@@ -170,11 +170,12 @@ def _nearest_license_files(files: DataFrame, matches: DataFrame) -> DataFrame:
         )
     )
     depths = F.sequence(F.lit(0), F.regexp_count("folder", F.lit("/")))
+    ancestor = F.expr("if(depth = 0, '', substring_index(folder, '/', depth) || '/')")
     ancestors = (
         files.select(_folder().alias("folder"))
         .distinct()
         .select("folder", F.explode(depths).alias("depth"))
-        .selectExpr("*", "if(depth = 0, '', substring_index(folder, '/', depth) || '/') AS ancestor")
+        .withColumn("ancestor", ancestor)
     )
     nearest = F.max_by(F.struct("license", "path"), "depth")
     return look_up(ancestors, stated, ["ancestor"], "inner").groupBy("folder").agg(nearest)

@@ -124,7 +124,7 @@ def _repeat_words(words: Column) -> Column:
 
 
 def _hashed_lines(docs: DataFrame, host: Column | str) -> DataFrame:
-    """Every line with a word, as numbers. Lines equal but for case, digits and spacing hash alike."""
+    """Every line with a word, hashed without regard to case, digits and spacing."""
     lines = docs.select(
         row_key(host, "text").alias("row_key"),
         F.xxhash64(host).alias("host"),

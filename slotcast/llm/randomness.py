@@ -47,6 +47,7 @@ def examine(candidate: Column) -> Column:
 
     Without an encoding, or with too few bits, the p-value is 1.
     """
+    characters = F.split(candidate, "")
     encodings = [
         F.when(
             candidate.rlike(f"^[{re.escape(alphabet)}]+$"),
@@ -57,9 +58,7 @@ def examine(candidate: Column) -> Column:
 
     def in_encoding(encoding: Column) -> Column:
         size, length = F.length(encoding["alphabet"]), F.length(candidate)
-        values = F.transform(
-            F.split(candidate, ""), lambda character: F.position(character, encoding["alphabet"]) - 1
-        )
+        values = F.transform(characters, lambda each: F.position(each, encoding["alphabet"]) - 1)
         scale = F.least(1 + POWER_PER_CHARACTER * length, F.lit(MAX_SCALE))
         scaled = let(values, lambda bound: surprise(bound, size)) / scale
         p_value = 1 - F.exp(_log_chi_squared_tail(scaled, 2 * TESTS))

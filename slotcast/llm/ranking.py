@@ -27,4 +27,5 @@ def with_rank(rows: DataFrame, name: str, *order: Column | str) -> tuple[DataFra
     values = ", ".join(f"({index}L, {shift}L)" for index, shift in shifts or [(0, 0)])
     ranges = rows.sparkSession.sql(f"VALUES {values} AS ranges(part, shift)")
     ranked = stored.join(F.broadcast(ranges), part == ranges.part)
-    return ranked.withColumn(name, stored[name] + ranges.shift).drop(ranges.part, ranges.shift), total
+    ranked = ranked.withColumn(name, stored[name] + ranges.shift)
+    return ranked.drop(ranges.part, ranges.shift), total

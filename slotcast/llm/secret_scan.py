@@ -15,19 +15,17 @@ from pyspark.sql import functions as F
 from slotcast.llm.expressions import let, matches_of, running_sums, text_or_empty, with_fields
 from slotcast.llm.randomness import discovery_limit, examine
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 # Per kind, the pattern, the group that is the secret, and the fewest characters of that group.
 PATTERNS = {
-    "assign": (
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        2,
-        6,
-    ),
+    "assign": (f"{_ASSIGNMENT}([A-Za-z0-9+/_.=-]+)", 2, 6),
     "access": ("AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": ("[0-9a-f]{24,}", 0, 24),
 }
-# A whole run of at least 20 characters of any encoding, unless it is shaped like one word.
 _ENCODED = "[A-Za-z0-9+/_-]"
-CANDIDATE = f"(?<!{_ENCODED})(?={_ENCODED}{{20}})(?!(?:[A-Z]?[a-z]++|[A-Z]++)(?!{_ENCODED})){_ENCODED}+"
+_ONE_WORD = f"(?:[A-Z]?[a-z]++|[A-Z]++)(?!{_ENCODED})"
+# A whole run of at least 20 characters of any encoding, unless it is shaped like one word.
+CANDIDATE = f"(?<!{_ENCODED})(?={_ENCODED}{{20}})(?!{_ONE_WORD}){_ENCODED}+"
 RANDOM_KIND = "random_"
 MARKER = "[REDACTED]"
 
@@ -42,9 +40,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     text = text_or_empty()
     by_kind = [_pattern_spans(text, order, kind) for order, kind in enumerate(PATTERNS)]
     ordered = F.sort_array(F.concat(*by_kind, _random_spans(text, false_discovery_rate)))
-    spans = F.transform(
-        ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
-    )
+    fields = ("kind", "start", "end")
+    spans = F.transform(ordered, lambda span: F.struct(*(span[key].alias(key) for key in fields)))
     return with_fields(docs, F.struct(spans.alias("spans")))
 
 
@@ -67,7 +64,8 @@ def redact(scanned: DataFrame, marker: str = MARKER) -> DataFrame:
         gaps = F.filter(gaps, lambda i: (ends[i] < starts[i]) | (i == 0) | (i == last))
         return F.concat_ws(marker, F.transform(gaps, gap))
 
-    bound = F.struct(starts.alias("starts"), ends.alias("ends"), F.encode("text", "UTF-32").alias("wide"))
+    wide = F.encode("text", "UTF-32")
+    bound = F.struct(starts.alias("starts"), ends.alias("ends"), wide.alias("wide"))
     redacted = F.when(F.size("spans") > 0, let(bound, join_gaps))
     return scanned.withColumn("text", redacted.otherwise(F.col("text")))
 

@@ -89,7 +89,9 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
     """Exactly one row of each group, the one with the least ``doc_id``, with all its columns."""
     key, copy = free_name(docs, "row_key"), free_name(docs, "copy")
     groups = near_duplicate_groups(docs, shingle_words, max_distance)

@@ -70,7 +70,9 @@ def _children(
     return np.concatenate(found, axis=1)
 
 
-def hamming_links(rows: DataFrame, max_distance: int, subtree_size: int = SUBTREE_SIZE) -> DataFrame:
+def hamming_links(
+    rows: DataFrame, max_distance: int, subtree_size: int = SUBTREE_SIZE
+) -> DataFrame:
     """Links ``left``, ``right`` that connect all close values of the column ``fingerprint``.
 
     Two fingerprints are connected exactly if steps of at most ``max_distance`` bits lead from one

@@ -44,7 +44,8 @@ def semantic(page):
 
 def named(page):
     return f"""<form><div class="page has-sidebar"><div id="mainMenu"><ul>{links(page)}</ul></div>
-        <div class="post post-{page}"><h1>Title {page}</h1><div class="body">{body(page)}</div></div>
+        <div class="post post-{page}"><h1>Title {page}</h1>
+        <div class="body">{body(page)}</div></div>
         <div class="side">Editors love this site</div>{comments(page, 'class="comment"')}</div>"""
 
 

@@ -110,5 +110,6 @@ def test_base_scores_equal_plain_python(spark, tmp_path):
     found = language_model_scores(spark, write_corpus(tmp_path, documents=rows)).collect()
     assert all(-math.inf < row.score < 0 for row in found)
     wanted = [expected(*row) for row in rows]
-    found, wanted = (sorted(each, key=lambda row: (str(row[0]), row[5])) for each in (found, wanted))
+    for each in (found, wanted):
+        each.sort(key=lambda row: (str(row[0]), row[5]))
     assert [row[:6] for row in found] == [pytest.approx(row, rel=1e-10) for row in wanted]

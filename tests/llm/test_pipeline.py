@@ -1,4 +1,4 @@
-"""The pipeline on a made-up corpus with one case for each stage, and every query on empty tables."""
+"""The pipeline on a made-up corpus with a case for each stage, and every query on empty tables."""
 
 import pytest
 
@@ -26,7 +26,8 @@ def folder(tmp_path_factory):
         document(LEAKY, f"{prose(LEAKY)} {LEAK}"),
     ]
     labels = [(n, int(n < 60)) for n in range(90)]
-    return write_corpus(tmp_path_factory.mktemp("all"), documents=good + junk + cases, labels=labels)
+    documents = good + junk + cases
+    return write_corpus(tmp_path_factory.mktemp("corpus"), documents=documents, labels=labels)
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, folder, monkeypatch):

@@ -1,4 +1,4 @@
-"""The secret scan against Python's regular expressions. All credentials are made up for the tests."""
+"""The secret scan against Python's regular expressions. All credentials here are made up."""
 
 import random
 import re
@@ -51,7 +51,8 @@ def test_patterned_spans_equal_plain_python(spark, tmp_path):
     chance = random.Random(0)
     parts = ["Token", "api_KEY", ":", " = ", '"', "abc", "0123456789ab", "AKIA", "Q7" * 4, "😀", " "]
     texts = ["".join(chance.choices(parts, k=60)) for _ in range(150)]
-    texts += ["token:token:abcdefg", "ſecret=abcdefg", f"passwd='{'0a' * 12}'", "secret=abcdef " * 5000]
+    texts += ["token:token:abcdefg", "ſecret=abcdefg", f"passwd='{'0a' * 12}'"]
+    texts.append("secret=abcdef " * 5000)
     rows = odd_documents() + [document(id_, text) for id_, text in enumerate(texts)]
 
     def expected(doc_id, text, *_):
@@ -106,4 +107,5 @@ def test_redaction_covers_overlaps_once_and_leaves_the_rest(spark):
         None: None,
     }
     docs = frame(spark, [document(id_, text) for id_, text in enumerate(cases)])
-    assert bag(redact(find_secrets(docs)).select("doc_id", "text")) == bag(enumerate(cases.values()))
+    found = redact(find_secrets(docs)).select("doc_id", "text")
+    assert bag(found) == bag(enumerate(cases.values()))
