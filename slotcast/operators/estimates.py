@@ -13,17 +13,27 @@ from pyspark.sql import DataFrame
 
 from slotcast.functions import exprs
 from slotcast.functions.cycles import anchor_of, in_forecast_window
+from slotcast.functions.times import ORIGIN, plus_seconds, seconds_between
 from slotcast.schemas import FLIGHT, FLIGHT_SORT_KEY, SOURCES
 
 ANCHORED_FLIGHT = [*FLIGHT, "anchor"]
+# More than the seconds from the first valid time to the last.
+SECONDS_LIMIT = 10**12
 
 
 def latest_message(condition: str) -> str:
     """Aggregate: the last message that meets ``condition``, as ``(issue_time, estimate)``.
 
     It wins even if its estimate is null. Ties go to the greatest estimate, with null lowest.
+    Both times are packed into one number, whose maximum Spark finds in a hash table; that of a
+    struct would make it sort all messages first.
     """
-    return f"max(if({condition}, struct(issue_time, estimate), NULL))"
+    issued, estimate = (seconds_between(ORIGIN, time) for time in ("issue_time", "estimate"))
+    packed = f"CAST({issued} AS DECIMAL(12)) * {SECONDS_LIMIT}BD + nvl({estimate} + 1, 0)"
+    latest = f"max(if({condition}, {packed}, NULL))"
+    issued = plus_seconds(ORIGIN, f"{latest} DIV {SECONDS_LIMIT}")
+    estimate = plus_seconds(ORIGIN, f"nullif(bigint({latest} % {SECONDS_LIMIT}), 0) - 1")
+    return f"if({latest} IS NULL, NULL, struct({issued} AS issue_time, {estimate} AS estimate))"
 
 
 def reconcile_feeds(
