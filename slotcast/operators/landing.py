@@ -77,19 +77,22 @@ def judge_members(members: DataFrame) -> DataFrame:
     return describe_files(members).selectExpr("*", f"{verdict} AS verdict").drop("file_type")
 
 
-def selected_members(judged: DataFrame) -> DataFrame:
-    """The members to ingest. Where an archive repeats a path, its last member counts."""
+def without_replaced(judged: DataFrame) -> DataFrame:
+    """Where an archive repeats a path, only its last member stays selected."""
     last = "max(member_no) OVER (PARTITION BY split, archive_path, file_path)"
-    return (
-        judged.where("verdict = 'selected'")
-        .selectExpr("*", f"{last} AS last_member_no")
-        .where("member_no = last_member_no")
-        .drop("last_member_no", "verdict", "size_bytes")
+    verdict = f"if(verdict = 'selected' AND member_no < {last}, 'replaced', verdict)"
+    return judged.selectExpr("* EXCEPT (verdict)", f"{verdict} AS verdict")
+
+
+def selected_members(judged: DataFrame) -> DataFrame:
+    """The members to ingest, as ``read_lines`` takes them."""
+    return judged.where("verdict = 'selected'").selectExpr(
+        "* EXCEPT (member_no, verdict, size_bytes)", "array(member_no) AS members"
     )
 
 
-def find_misfit_files(file_lines: DataFrame) -> DataFrame:
-    """The files that cannot join their table, each with its ``problem``.
+def judge_files(file_lines: DataFrame) -> DataFrame:
+    """Add the ``problem`` that keeps a file from joining its table, or null.
 
     Per split, airport and feed, the first sound file with a header fixes the header for the rest.
     """
@@ -100,17 +103,18 @@ def find_misfit_files(file_lines: DataFrame) -> DataFrame:
         f"""CASE WHEN damaged THEN 'damaged_file'
                  WHEN header IS NULL THEN 'no_header'
                  WHEN header != {agreed} THEN 'other_header' END AS problem""",
-    ).where("problem IS NOT NULL")
+    )
 
 
-def _blank_if_missing(cell: str) -> str:
+def blank_if_missing(cell: str) -> str:
+    """A cell's text, or ``''`` if it is absent or a missing marker."""
     return f"if({cell} IS NULL OR {cell} IN ({_quoted(MISSING_MARKERS)}), '', {cell})"
 
 
 def _extra_columns(feed: Feed) -> str:
     """A map of the cells beyond the standard header; a repeated name gets its position added."""
     unique = "if(array_position(header, name) = i + 1, name, concat(name, '#', i + 1))"
-    entry = f"struct({unique} AS name, {_blank_if_missing('get(cells, i)')} AS cell)"
+    entry = f"struct({unique} AS name, {blank_if_missing('get(cells, i)')} AS cell)"
     extras = f"""filter(transform(header, (name, i) -> {entry}),
                         entry -> entry.name NOT IN ({_quoted(feed.header)}))"""
     return f"if(header = array({_quoted(feed.header)}), NULL, map_from_entries({extras}))"
@@ -131,9 +135,9 @@ def landed_rows(lines: DataFrame, feed: Feed) -> DataFrame:
         ),
     )
     return found.selectExpr(
-        *lines.drop("header", "cells", "damaged").columns,
+        *lines.drop("header", "cells", "damaged", "n_fitting").columns,
         *(
-            f"if(array_contains(header, '{name}'), {_blank_if_missing(column)}, NULL) AS {column}"
+            f"if(array_contains(header, '{name}'), {blank_if_missing(column)}, NULL) AS {column}"
             for column, name in names.items()
         ),
         f"{_extra_columns(feed)} AS extra_columns",

@@ -73,14 +73,19 @@ def find_split_overlap(rows: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def count_range_file_answers(archives: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per date-range runway file, its arrivals and how many of them lie in requested buckets."""
+    """Per date-range runway file, its arrivals and how many of them lie in requested buckets.
+
+    A damaged file counts with every record that can still be read.
+    """
     file = ["archive_path", "member_no", "file_path", "airport"]
     members = describe_files(list_members(archives)).where(
         f"file_type = 'date_range' AND feed = '{RUNWAYS.name}'"
     )
     # Once stored, the list has a known size, so Spark need not shuffle the archives to join it.
     members = materialize(members.select(*file, "feed"))
-    lines = materialize(read_lines(archives.join(members, "archive_path")))
+    wanted = members.groupBy("archive_path").agg(F.expr("collect_list(member_no) AS members"))
+    lines = read_lines(archives.join(wanted, "archive_path"))
+    lines = materialize(look_up(lines, members, ["archive_path", "member_no"], "inner"))
     requested = parse_requests(requests).selectExpr(*BUCKET_KEY, "true AS requested").distinct()
     per_bucket = (
         landed_rows(lines, RUNWAYS)

@@ -2,17 +2,47 @@
 
 from __future__ import annotations
 
+import copy
+import lzma
 import zipfile
+import zlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from slotcast.session import task_count
-from slotcast.sources.folders import open_source, source_column
+from slotcast.sources.folders import READ_BYTES, open_source, source_column
 
 _MEMBER = pa.schema({"member_no": pa.int32(), "file_path": pa.string(), "size_bytes": pa.int64()})
 
+# Faults of an archive's own bytes; zipfile raises RuntimeError for members that it cannot decode.
+# Storage errors are not among them: they fail the task, so that Spark retries it.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, UnicodeError)
+
+
+class DamagedMember(Exception):
+    """A member of a readable archive cannot be unpacked whole."""
+
+
+def member_blocks(archive: zipfile.ZipFile, member_no: int) -> Iterator[bytes]:
+    """A member's bytes in pieces. ``DamagedMember`` is raised only after all that can be read."""
+    member = archive.infolist()[member_no]
+    if not 0 <= member.header_offset < archive.start_dir:
+        raise DamagedMember(f"{member.filename} starts outside the archive")
+    # Given a checksum, zipfile would withhold the last piece of a member that fails it.
+    unchecked, checksum = copy.copy(member), 0
+    del unchecked.CRC
+    try:
+        with archive.open(unchecked) as stream:
+            while block := stream.read1(READ_BYTES):
+                checksum = zlib.crc32(block, checksum)
+                yield block
+    except _DAMAGE as error:
+        raise DamagedMember(member.filename) from error
+    if checksum != member.CRC:
+        raise DamagedMember(f"{member.filename} fails its checksum")
+
 
 def _members(source: bytes | str) -> list[dict]:
     with open_source(source) as stream:

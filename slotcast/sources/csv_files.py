@@ -1,102 +1,176 @@
 """Delivered CSV files as numbered records, whether loose or inside ZIP archives.
 
 Spark's CSV reader cannot look into archives, number records or keep each file's own header, so
-tasks split the files into cells. What the cells mean is left to the operators.
+tasks split the files into cells with Arrow's. What the cells mean is left to the operators.
 """
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 import itertools
+import re
 import zipfile
-import zlib
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
-from typing import BinaryIO
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame
 
 from slotcast.session import task_count
-from slotcast.sources.folders import open_source, source_column
+from slotcast.sources.archives import DamagedMember, member_blocks
+from slotcast.sources.folders import file_blocks, open_source, source_column
 
 IS_FILE_LINE = "record_no = 0"
 IS_RECORD = "record_no > 0"
 
-RECORDS_PER_BATCH = 20_000
 MAX_CELL_LENGTH = 2**31 - 1
 
 _TEXTS = pa.list_(pa.string())
-_LINE = pa.schema(
-    {"header": _TEXTS, "record_no": pa.int64(), "cells": _TEXTS, "damaged": pa.bool_()}
+_LINE_COLUMNS = (
+    "member_no int, header array<string>, record_no bigint, cells array<string>, damaged boolean,"
+    " n_fitting bigint"
 )
+# Text up to the last line break outside a quoted cell. Only a cell's first quote opens one.
+_WHOLE_RECORDS = re.compile(r'(?:(?:[^"\r\n]++|(?<=[^,\r\n])"|"(?:[^"]++|"")*+")*+[\r\n])*+')
 
-# Faults of a file's own bytes; zipfile raises RuntimeError for members that it cannot decode.
-# Storage errors are not among them: they fail the task, so that Spark retries it.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, UnicodeDecodeError, csv.Error)
-
-
-def _lines(
-    header: list[str] | None, first_no: int, records: list, damaged: bool = False
-) -> pa.RecordBatch:
-    count = len(records)
-    headers = pa.repeat(pa.scalar(header, _TEXTS), count)
-    numbers = range(first_no, first_no + count)
-    return pa.record_batch([headers, numbers, records, pa.repeat(damaged, count)], schema=_LINE)
-
-
-def _split_file(open_file: Callable[[], BinaryIO]) -> Iterator[pa.RecordBatch]:
-    header, damaged, next_no = None, False, 1
-    try:
-        with io.TextIOWrapper(open_file(), encoding="utf-8-sig", newline="") as text:
-            rows = filter(None, csv.reader(text))
-            header = next(rows, None)
-            while records := list(itertools.islice(rows, RECORDS_PER_BATCH)):
-                yield _lines(header, next_no, records)
-                next_no += len(records)
-    except _DAMAGE:
-        damaged = True
-    yield _lines(header, 0, [None], damaged)
-
-
-def _openers(files: pa.RecordBatch, source: str) -> Iterator[Callable[[], BinaryIO]]:
-    """For each row a function that opens its file. Adjacent members share their open archive."""
-    sources = (value.as_py() for value in files[source])
-    if "member_no" not in files.schema.names:
-        yield from (partial(open_source, value) for value in sources)
+
+class CsvFile:
+    """One pass over a file's bytes. The attributes are complete once all records are read.
+
+    Attributes:
+        header: The first line that is not empty, if there is one.
+        damaged: Whether the file could not be unpacked whole, or has bytes that are no UTF-8. Each
+            of those reads as ``?``, so the damage stays within its cell.
+        n_fitting: The number of records that are no longer than the header.
+    """
+
+    def __init__(self, blocks: Iterable[bytes]) -> None:
+        self.header: list[str] | None = None
+        self.damaged = False
+        self.n_fitting = 0
+        self._blocks = blocks
+
+    def records(self, only_overlong: bool) -> Iterator[tuple[np.ndarray, pa.Array]]:
+        """Batches of record numbers, from 1, and of their cells."""
+        first_no = 0
+        for text in self._texts():
+            self.header = self.header or next(filter(None, csv.reader(io.StringIO(text, ""))), None)
+            if self.header is None:
+                continue
+            width = len(self.header)
+            regular, ragged = _split_cells(self._encode(text), width)
+            numbers = np.delete(np.arange(len(regular) + len(ragged)), list(ragged)) + first_no
+            ragged = {first_no + place: cells for place, cells in ragged.items()}
+            first_no += len(regular) + len(ragged)
+            regular, numbers = regular[np.count_nonzero(numbers == 0) :], numbers[numbers > 0]
+            overlong = {number: cells for number, cells in ragged.items() if len(cells) > width}
+            self.n_fitting += len(regular) + len(ragged) - len(overlong)
+            if len(regular) and not only_overlong:
+                yield numbers, _row_lists(regular)
+            if ragged := overlong if only_overlong else ragged:
+                yield np.array(list(ragged)), pa.array(list(ragged.values()), _TEXTS)
+
+    def _texts(self) -> Iterator[str]:
+        """The text in pieces that end with a record."""
+        decoder, text = codecs.getincrementaldecoder("utf-8-sig")("surrogateescape"), ""
+        try:
+            for block in self._blocks:
+                end = _WHOLE_RECORDS.match(text).end() if '"' in text else text.rfind("\n") + 1
+                if end:
+                    yield text[:end]
+                text = text[end:] + decoder.decode(block)
+        except DamagedMember:
+            self.damaged = True
+        if text := text + decoder.decode(b"", final=True):
+            yield text
+
+    def _encode(self, text: str) -> bytes:
+        try:
+            return text.encode()
+        except UnicodeEncodeError:
+            self.damaged = True
+            return text.encode(errors="replace")
+
+
+def _split_cells(data: bytes, width: int) -> tuple[pa.Table, dict[int, list[str]]]:
+    """The lines with ``width`` cells as a table, and the others by their place among all."""
+    ragged = {}
+
+    def set_aside(row: arrow_csv.InvalidRow) -> str:
+        text = row.text
+        if not _WHOLE_RECORDS.fullmatch(f"{text}\n"):
+            # The file ends inside a quoted cell, whose last line break Arrow has dropped.
+            text = data[data.rindex(text.encode()) :].decode()
+        ragged[row.number - 1] = next(csv.reader(io.StringIO(text, "")))
+        return "skip"
+
+    names = list(map(str, range(width)))
+    table = arrow_csv.read_csv(
+        # The empty line keeps a cell's first character from being taken for a byte order mark.
+        pa.BufferReader(b"\n" + data),
+        arrow_csv.ReadOptions(use_threads=False, block_size=len(data) + 1, column_names=names),
+        arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+        arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string()), check_utf8=False),
+    )
+    return table, ragged
+
+
+def _row_lists(table: pa.Table) -> pa.Array:
+    cells = pa.concat_arrays([chunk for column in table.columns for chunk in column.chunks])
+    by_row = np.arange(len(cells)).reshape(table.num_columns, -1).T.ravel()
+    return pa.FixedSizeListArray.from_arrays(cells.take(by_row), table.num_columns).cast(_TEXTS)
+
+
+def _files_of(rows: pa.RecordBatch, source: str) -> Iterator[tuple[int, int | None, CsvFile]]:
+    """Each file with its row and member number. Adjacent rows share their open archive."""
+    sources = enumerate(value.as_py() for value in rows[source])
+    if "members" not in rows.schema.names:
+        yield from ((row, None, CsvFile(file_blocks(value))) for row, value in sources)
         return
-    members = zip(sources, files["member_no"].to_pylist())
-    for value, run in itertools.groupby(members, key=lambda member: member[0]):
+    for value, run in itertools.groupby(sources, key=lambda each: each[1]):
         with open_source(value) as stream, zipfile.ZipFile(stream) as archive:
-            for _, member_no in run:
-                yield partial(archive.open, archive.infolist()[member_no])
+            for row, _ in run:
+                for member_no in rows["members"][row].as_py():
+                    yield row, member_no, CsvFile(member_blocks(archive, member_no))
 
 
-def read_lines(files: DataFrame) -> DataFrame:
+def read_lines(files: DataFrame, only_overlong: bool = False) -> DataFrame:
     """Split files into lines, each with its file's ``header`` and other columns.
 
-    Every record gives a line with its ``record_no``, from 1, and its untouched ``cells``. Every
-    file, even an empty one, also gives one line numbered 0, which says whether it is ``damaged``.
-    Rows with a ``member_no`` stand for that member of an archive. Files are streamed, so memory
-    does not grow with their size.
+    Every record, or with ``only_overlong`` every one longer than the header, gives a line with its
+    ``record_no``, from 1, and its untouched ``cells``. Every file, even an empty one, also gives
+    one line numbered 0, which has its ``damaged`` and ``n_fitting``. A row with an array
+    ``members`` stands for those members of an archive, and their lines have a ``member_no``. Files
+    are streamed, so memory does not grow with their size.
     """
     source = source_column(files)
-    carried = files.drop(source).schema
+    carried = files.drop(source, "members").schema
     carried_names = carried.fieldNames()
     if source == "location":
         files = files.repartition(task_count(files.sparkSession)).sortWithinPartitions(source)
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         csv.field_size_limit(MAX_CELL_LENGTH)
+        file_line = np.zeros(1, np.int64), pa.nulls(1, _TEXTS)
         for batch in batches:
-            for index, open_file in enumerate(_openers(batch, source)):
-                for lines in _split_file(open_file):
-                    own = batch.select(carried_names).take(pa.repeat(index, len(lines)))
-                    yield pa.record_batch(own.columns + lines.columns, carried_names + _LINE.names)
-
-    return files.mapInArrow(
-        split,
-        f"{carried.toDDL()}, header array<string>, record_no bigint, cells array<string>,"
-        " damaged boolean",
-    )
+            for row, member_no, file in _files_of(batch, source):
+                for numbers, cells in itertools.chain(file.records(only_overlong), [file_line]):
+                    own, whole = batch.select(carried_names), numbers is file_line[0]
+                    count = len(numbers)
+                    columns = dict(zip(carried_names, own.take(np.full(count, row)).columns))
+                    yield pa.record_batch(
+                        {
+                            **columns,
+                            "member_no": pa.repeat(pa.scalar(member_no, pa.int32()), count),
+                            "header": pa.repeat(pa.scalar(file.header, _TEXTS), count),
+                            "record_no": numbers,
+                            "cells": cells,
+                            "damaged": np.full(count, whole and file.damaged),
+                            "n_fitting": np.full(count, whole * file.n_fitting),
+                        }
+                    )
+
+    return files.mapInArrow(split, f"{carried.toDDL()}, {_LINE_COLUMNS}")

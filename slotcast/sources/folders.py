@@ -6,6 +6,7 @@ storage, or inline as ``content``. Tasks open them, so no file is limited by the
 
 from __future__ import annotations
 
+import hashlib
 import io
 import re
 from collections.abc import Iterable, Iterator
@@ -46,6 +47,19 @@ def _entries(folder: str, recursive: bool = False) -> list[dict]:
     ]
 
 
+def stamp_files(spark: SparkSession, path: str) -> str:
+    """A digest of the name, size and time of a file, or of every file below a folder."""
+    system, root = _resolve(Files(spark).qualified(path))
+    digest, waiting = hashlib.sha256(), [system.get_file_info(root)]
+    while waiting:
+        entry = waiting.pop()
+        if entry.is_file:
+            digest.update(repr((entry.path, entry.size, entry.mtime_ns)).encode())
+        else:
+            waiting += sorted(system.get_file_info(fs.FileSelector(entry.path)), key=str)
+    return digest.hexdigest()
+
+
 def source_column(files: DataFrame) -> str:
     """The column that leads to the files' bytes."""
     return "content" if "content" in files.columns else "location"
@@ -63,6 +77,13 @@ def open_source(source: bytes | str) -> BinaryIO:
         return io.BytesIO(file.read())
 
 
+def file_blocks(source: bytes | str) -> Iterator[bytes]:
+    """A file's bytes in pieces, given its ``content`` or its ``location``."""
+    with open_source(source) as stream:
+        while block := stream.read(READ_BYTES):
+            yield block
+
+
 def find_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file of a tree: its ``split``, its ``path`` below that, and its ``location``.
 

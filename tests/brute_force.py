@@ -8,7 +8,7 @@ import re
 import zipfile
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 
@@ -23,6 +23,15 @@ def table_rows(folder: str, table: str) -> list[tuple]:
     return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet").to_pylist()]
 
 
+def valid_time(text: str) -> datetime | None:
+    """The time that ``text`` spells exactly, if any."""
+    try:
+        time = datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+    return time if str(time) == text else None
+
+
 @dataclass
 class File:
     """A delivered file or an archive member; ``origin`` is its delivery id or archive path."""

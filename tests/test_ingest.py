@@ -1,11 +1,14 @@
 """Landing archives and folders, and the reports on files."""
 
+import csv
+import io
 import zipfile
 from collections import Counter
-from datetime import datetime
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from slotcast.plans.ingest import (
     LANDED,
@@ -19,11 +22,12 @@ from slotcast.plans.ingest import (
 from slotcast.reports.inputs import archive_inventory, daily_file_check
 from slotcast.reports.leakage import date_range_file_leaks
 from slotcast.schemas import RUNWAYS, TFM
-from slotcast.sources.csv_files import RECORDS_PER_BATCH
+from slotcast.sources.csv_files import CsvFile
 from slotcast.sources.folders import READ_BYTES, find_files, unpack_files
 from slotcast.streaming.files import stream_ingest_files
 from tests import brute_force
-from tests.support import bag, rows_of, run_sql, zipped
+from tests.brute_force import valid_time
+from tests.support import bag, requests, rows_of, run_sql, zipped
 
 HEADER = ",".join(TFM.header)
 
@@ -55,12 +59,63 @@ def test_every_file_and_record_is_landed_or_a_problem(spark, rough):
     accepted = list(brute_force.with_agreed_header(last.values()))
     overlong = [r for file in accepted for r in file.records if len(r) > len(file.header)]
 
-    problems = Counter(row.problem for row in ingest_problems(spark, rough).collect())
+    rows = ingest_problems(spark, rough).collect()
+    problems = Counter(row.problem for row in rows)
     assert problems["unreadable"] == len(unreadable)
     assert problems["wrong_airport"] == sum(file.is_misfiled() for file in daily)
+    assert problems["date_range"] == sum(file.kind == "date_range" for file in members) > 0
     assert problems["no_header"] + problems["other_header"] == len(last) - len(accepted)
     assert problems["overlong_record"] == len(overlong)
 
+    left_out = [row for row in rows if row.file_path and not row.record_no]
+    assert problems["replaced"] and problems["other"]
+    assert bag((row.archive_path, row.file_path) for row in left_out) + bag(
+        (file.origin, file.path) for file in accepted
+    ) == bag((file.origin, file.path) for file in members)
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.text('ab é,,,""\n\n\r\0\N{BOM}', max_size=40), st.integers(1, 50))
+def test_records_equal_those_of_the_standard_reader_wherever_blocks_end(text, block_size):
+    data = text.encode()
+    lines = csv.reader(io.StringIO(data.decode("utf-8-sig"), ""))
+    header, *records = [line for line in lines if line] or [None]
+    file = CsvFile(data[start : start + block_size] for start in range(0, len(data), block_size))
+    batches = file.records(only_overlong=False)
+    found = [line for numbers, cells in batches for line in zip(numbers, cells.to_pylist())]
+    assert (file.header, sorted(found)) == (header, list(enumerate(records, 1)))
+    assert file.n_fitting == sum(len(record) <= len(header) for record in records)
+
+
+@pytest.mark.parametrize("damage", [(b"", b""), (b"F7,", b"G7,")])
+def test_a_damaged_date_range_file_still_shows_its_leaks(spark, dataset, damage):
+    # Damage made up for the test: a byte that is no UTF-8, and then a failing checksum as well.
+    lines = [",".join(RUNWAYS.header), *(f"F{n},2024-01-01 01:05:00,," for n in range(501))]
+    member = "KAAA_2024-01-01_2024-01-09.runways_data_set.csv", "\n".join(lines).encode() + b"\xff"
+    archive = zipped([member], zipfile.ZIP_STORED).replace(*damage)
+    data = dataset(
+        feed_archives=[("all.zip", "test", archive)],
+        forecast_requests=requests("KAAA_240101_0100_15"),
+    )
+    assert date_range_file_leaks(spark, data.folder).first()[3:] == (501, 501, 501, 1)
+
+
+def test_archives_without_their_start_or_end_are_reported(spark, tmp_path):
+    # Damage made up for the test.
+    archive = zipped([(tfm_file(day), f"{HEADER}\nday{day},1,2,3\n") for day in (1, 2)])
+    put(tmp_path / "raw/train/feeds_KAAA.zip", archive[10:])
+    put(tmp_path / "raw/train/feeds_KBBB.zip", archive[:-10])
+    output = str(tmp_path / "landed")
+    land_archive_folder(spark, str(tmp_path / "raw"), output)
+
+    assert rows_of(LANDED[TFM].read(spark, output), "gufi") == [("day2",)]
+    assert bag(PROBLEMS.read(spark, output).select("problem", "airport")) == {
+        ("damaged_file", "KAAA"): 1,
+        ("missing_feed", "KAAA"): 2,
+        ("unreadable", None): 1,
+        ("missing_feed", "KBBB"): 3,
+    }
+
 
 def test_folder_lands_like_brute_force(spark, any_folder):
     files = brute_force.newest(brute_force.delivered_files(any_folder))
@@ -122,14 +177,6 @@ def test_file_check_is_like_brute_force(spark, any_folder):
     assert bag(daily_file_check(spark, any_folder)) == bag(expected)
 
 
-def valid_time(text: str) -> datetime | None:
-    try:
-        time = datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
-    except ValueError:
-        return None
-    return time if str(time) == text else None
-
-
 def test_date_range_leaks_are_like_brute_force(spark, any_folder):
     parsed = run_sql("parsed_requests", any_folder).to_pylist()
     requested = {(row["airport"], row["bucket_start"]) for row in parsed}
@@ -191,7 +238,7 @@ def test_further_columns_pass_through_and_a_rerun_replaces(spark, tmp_path):
 
 @pytest.mark.parametrize("land", [land_csv_folder, land_archive_folder])
 def test_long_files_and_long_cells_land_whole(spark, tmp_path, land):
-    count, long_cell = 2 * RECORDS_PER_BATCH + 1, "x" * READ_BYTES
+    count, long_cell = 40_001, "x" * READ_BYTES
     lines = [HEADER, *(f"{number},,," for number in range(1, count)), f"{count},,,{long_cell}"]
     content = "\n".join(lines).encode()
     put(tmp_path / "files/test" / tfm_file(1), content)
