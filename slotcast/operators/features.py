@@ -1,7 +1,7 @@
 """The 22 features and the label of every forecast bucket.
 
-The inputs are per-bucket counts, so each airport has 72 rows a day whatever its traffic, and the
-windows by airport are as even as the calendar.
+The inputs are per-bucket counts, so each airport has 72 rows a day whatever its traffic.
+Windows take a block of the calendar at a time, so a series of any length is spread over tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from slotcast.functions.times import plus_seconds
 from slotcast.functions.values import sum_of_known
 from slotcast.operators.counts import choose_estimates, count_expected, forecast_grid
 from slotcast.operators.movements import count_occupied_buckets
+from slotcast.operators.ordered import BlockedWindow, following, previous
+from slotcast.operators.series import SERIES_BLOCK
 from slotcast.schemas import COUNTS, FEATURE_COLUMNS, LABEL, LOOKBACK_SLOTS
 
 CYCLE_KEY = ["airport", "split", "anchor"]
@@ -60,18 +62,25 @@ def add_neighbours(buckets: DataFrame, within_cycle: bool = False) -> DataFrame:
     into the following cycle; likewise for the first bucket and previous ones. ``within_cycle``
     takes the plain neighbours inside the cycle instead.
     """
+    if within_cycle:
+        cycle = f"OVER (PARTITION BY {', '.join(CYCLE_KEY)} ORDER BY bucket_start)"
+        return buckets.selectExpr(
+            "*",
+            *(f"lead({count}) {cycle} AS next_{count}" for count in COUNTS),
+            *(f"lag({count}) {cycle} AS prev_{count}" for count in COUNTS),
+        )
 
-    def neighbour(shift: str, count: str, edge: int) -> str:
-        scope = "anchor" if within_cycle else f"horizon = {edge}"
-        rows = f"PARTITION BY airport, split, {scope} ORDER BY bucket_start"
-        value = f"{shift}({count}) OVER ({rows})"
-        return value if within_cycle else f"if(horizon = {edge}, NULL, {value})"
+    edges = {"next": HORIZONS[-1], "prev": HORIZONS[0]}
 
-    return buckets.selectExpr(
-        "*",
-        *(f"{neighbour('lead', count, HORIZONS[-1])} AS next_{count}" for count in COUNTS),
-        *(f"{neighbour('lag', count, HORIZONS[0])} AS prev_{count}" for count in COUNTS),
+    def off_edge(side: str, value: str = f"struct({', '.join(COUNTS)})") -> str:
+        return f"if(horizon = {edges[side]}, NULL, {value})"
+
+    series = BlockedWindow(["airport", "split"], "bucket_start", SERIES_BLOCK)
+    sides = {"next": following(off_edge("next")), "prev": previous(off_edge("prev"))}
+    neighbours = (
+        f"{off_edge(side, f'{side}.{name}')} AS {side}_{name}" for side in sides for name in COUNTS
     )
+    return series.add(series.cut(buckets), **sides).selectExpr(*buckets.columns, *neighbours)
 
 
 def _actuals_per_cycle(counts: DataFrame) -> DataFrame:

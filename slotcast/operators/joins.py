@@ -16,7 +16,7 @@ def look_up(
     out of a shuffle. A table just aggregated by ``keys`` does not: the join would reuse its
     partitioning, and the hot key would land in one task. Joining on a hash of the keys as well
     gives the join shuffles of its own, and a sort that mostly compares one number. Spark still
-    broadcasts ``table`` when it turns out to be small. Neither side may have a column ``hash_name``.
+    broadcasts ``table`` when it turns out to be small. ``hash_name`` must be free on both sides.
     """
     key_hash = f"xxhash64({', '.join(keys)}) AS {hash_name}"
     return (

@@ -1,7 +1,8 @@
 """Regular 15-minute series.
 
 Everything here takes counts that are already aggregated per bucket. A series then has at most 96
-rows a day however busy its airport is, so windows over one series are even and small.
+occupied buckets a day however busy its airport is, so windows over those are even and small. A
+single wild time can stretch a filled series over centuries, so that is handled in blocks.
 """
 
 from __future__ import annotations
@@ -11,9 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from slotcast.functions.cycles import BUCKET
-from slotcast.functions.times import DAY, plus_seconds, seconds_between
+from slotcast.functions.times import DAY, period_no, plus_seconds, seconds_between
+from slotcast.session import task_count
 
 BUCKETS_PER_DAY = DAY // BUCKET
+DAYS_PER_BLOCK = 128
+SERIES_BLOCK = period_no("bucket_start", DAYS_PER_BLOCK * DAY)
 
 
 def fill_gaps(
@@ -26,7 +30,7 @@ def fill_gaps(
 
     ``occupied`` has one row per ``keys`` and ``bucket_start``. A count's span runs from its first
     to its last positive bucket. Every row emits the zeros up to its successor, so no calendar has
-    to be joined, and does so a day at a time, so that a long gap never becomes one large array.
+    to be joined. A long gap is first cut into blocks, which different tasks then fill.
 
     The job fails on a gap of more than ``max_gap_days``, if given.
     """
@@ -49,10 +53,12 @@ def fill_gaps(
         )
         allowed = f"empty_buckets <= {max_gap_days * BUCKETS_PER_DAY}"
         gaps = gaps.where(f"assert_true({allowed}, {complaint}) IS NULL")
-    first_steps = f"sequence(0, empty_buckets, {BUCKETS_PER_DAY})"
-    last_step = f"least(first_step + {BUCKETS_PER_DAY - 1}, empty_buckets)"
+    block_steps = DAYS_PER_BLOCK * BUCKETS_PER_DAY
+    first_steps = f"sequence(0, empty_buckets, {block_steps})"
+    last_step = f"least(first_step + {block_steps - 1}, empty_buckets)"
     return (
         gaps.selectExpr("*", f"explode({first_steps}) AS first_step")
+        .repartition(task_count(occupied.sparkSession), *keys, "first_step")
         .selectExpr("*", f"explode(sequence(first_step, {last_step})) AS step")
         .selectExpr(
             *keys,

@@ -27,11 +27,13 @@ from slotcast.schemas import (
 )
 from slotcast.session import materialize, run_together, work_folder
 from slotcast.sources.feeds import Feeds, union_all
+from slotcast.sources.recipes import Recipe
 from slotcast.sources.tables import Table
 from slotcast.sources.template import scan_template, write_template
 
 BY_AIRPORT = ("airport",)
 BY_SPLIT_AND_AIRPORT = ("split", "airport")
+BY_YEAR = ("year(bucket_start)",)
 
 ESTIMATES = Table("flight_estimates", ESTIMATE_COLUMNS, BY_AIRPORT)
 ANCHORED_ESTIMATES = replace(
@@ -42,7 +44,7 @@ MALFORMED_COUNTS = Table(
     {"feed": "string", "airport": "string", "column_name": "string", "cells": "bigint"},
 )
 MOVEMENT_COUNTS = {
-    direction: Table(f"{direction}s", MOVEMENT_COLUMNS, BY_SPLIT_AND_AIRPORT, even_partitions=True)
+    direction: Table(f"{direction}s", MOVEMENT_COLUMNS, BY_SPLIT_AND_AIRPORT, BY_YEAR)
     for direction in ("arrival", "departure")
 }
 FORECAST_COUNTS = Table(
@@ -56,10 +58,20 @@ FORECAST_COUNTS = Table(
         "minute_interval": "int",
     },
     BY_SPLIT_AND_AIRPORT,
-    even_partitions=True,
+    BY_YEAR,
 )
-TRAIN_FEATURES = Table("train_features", FEATURE_COLUMNS, BY_AIRPORT, even_partitions=True)
-TEST_FEATURES = Table("test_features", UNLABELLED_COLUMNS, BY_AIRPORT, even_partitions=True)
+TRAIN_FEATURES = Table("train_features", FEATURE_COLUMNS, BY_AIRPORT, BY_YEAR)
+TEST_FEATURES = Table("test_features", UNLABELLED_COLUMNS, BY_AIRPORT, BY_YEAR)
+
+
+def estimates_table(options: FeatureOptions) -> Table:
+    """Where the estimates that ``options`` ask for are stored."""
+    return ANCHORED_ESTIMATES if options.point_in_time else ESTIMATES
+
+
+def feature_stage_tables(options: FeatureOptions) -> list[Table]:
+    """All tables of the stage."""
+    return [estimates_table(options), *MOVEMENT_COUNTS.values(), TRAIN_FEATURES, TEST_FEATURES]
 
 
 def write_movement_counts(counts: DataFrame, output: str) -> None:
@@ -96,22 +108,25 @@ def run_feature_stage(
     also_csv: bool = False,
 ) -> None:
     """Write the flight estimates, the movement counts and the features built from these two."""
-    spark = requests.sparkSession
-    estimates_table = ANCHORED_ESTIMATES if options.point_in_time else ESTIMATES
+    spark, chosen = requests.sparkSession, choose_estimates(feeds.messages(), options)
     estimates, occupied = run_together(
         spark,
-        partial(estimates_table.store, choose_estimates(feeds.messages(), options), output),
+        partial(estimates_table(options).store, chosen, output),
         partial(materialize, count_occupied_buckets(feeds.reports())),
     )
     counts = forecast_grid(count_expected(estimates), requests, options.max_gap_days)
     movements = fill_movement_gaps(occupied, options.max_gap_days)
-    run_together(
-        spark,
-        partial(write_movement_counts, movements, output),
-        partial(write_features, assemble_features(counts, occupied, options.within_cycle), output),
-    )
+    features = assemble_features(counts, occupied, options.within_cycle)
+    with Recipe(options).applying(spark, output):
+        run_together(
+            spark,
+            partial(write_movement_counts, movements, output),
+            partial(write_features, features, output),
+        )
     if also_csv:
-        write_features(read_features(spark, output), output, "csv")
+        tables = feature_stage_tables(options)
+        exports = (partial(each.write, each.read(spark, output), output, "csv") for each in tables)
+        run_together(spark, *exports)
 
 
 def flight_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

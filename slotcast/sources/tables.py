@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from slotcast.functions import exprs
 from slotcast.schemas import Columns, ddl
 from slotcast.session import task_count
 
@@ -20,7 +22,10 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
-FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+WRITE_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+# Naming a null marker that no file holds keeps a quoted empty text apart from a missing one.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": uuid.uuid4().hex}
+READ_OPTIONS = {"parquet": {}, "csv": CSV_READ_OPTIONS}
 
 
 @dataclass(frozen=True)
@@ -28,15 +33,15 @@ class Table:
     """The layout of a stored table, which lives at ``<folder>/<name>.<format>``.
 
     Attributes:
-        even_partitions: No partition can be much larger than the rest, as in a table with one row
-            per airport and bucket.
+        spread_by: Expressions that cut every partition into pieces of a known, small size, each
+            for one task. Without them, adaptive execution splits the partitions that are large.
         sorted_by: Columns to sort each file by, so that filters on them skip most of it.
     """
 
     name: str
     columns: Columns
     partitioned_by: tuple[str, ...] = ()
-    even_partitions: bool = False
+    spread_by: tuple[str, ...] = ()
     sorted_by: tuple[str, ...] = ()
 
     def path(self, folder: str, file_format: str = "parquet") -> str:
@@ -45,12 +50,16 @@ class Table:
 
     def write(self, rows: DataFrame, folder: str, file_format: str = "parquet") -> None:
         """Replace the stored table with ``rows``."""
-        writer = self.writer(rows).format(file_format).options(**FORMAT_OPTIONS[file_format])
+        writer = self.writer(rows).format(file_format).options(**WRITE_OPTIONS[file_format])
         writer.save(self.path(folder, file_format))
 
+    def replace_partitions(self, rows: DataFrame, folder: str) -> None:
+        """Replace the stored partitions that occur in ``rows``, and touch no others."""
+        self.writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path(folder))
+
     def read(self, spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
         """The stored rows, with the declared types and column order."""
-        reader = spark.read.schema(ddl(self.columns)).options(**FORMAT_OPTIONS[file_format])
+        reader = spark.read.schema(ddl(self.columns)).options(**READ_OPTIONS[file_format])
         return self.restore(reader.load(self.path(folder, file_format), format=file_format))
 
     def stored_columns(self, spark: SparkSession, folder: str) -> list[str]:
@@ -67,11 +76,12 @@ class Table:
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A replacing writer for ``rows`` in this layout.
 
-        Each partition gets one file, except that rebalancing spreads a large one over many tasks.
+        Each partition gets one file, except that a large one is spread over many tasks.
         """
         rows = rows.selectExpr(*self.columns)
-        if self.even_partitions:
-            rows = rows.repartition(task_count(rows.sparkSession), *self.partitioned_by)
+        if self.spread_by:
+            pieces = exprs(*self.partitioned_by, *self.spread_by)
+            rows = rows.repartition(task_count(rows.sparkSession), *pieces)
         elif self.partitioned_by:
             rows = rows.hint("rebalance", *self.partitioned_by)
         if self.sorted_by:

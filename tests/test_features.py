@@ -10,7 +10,12 @@ from slotcast.dataset import Dataset
 from slotcast.operators.estimates import latest_estimates
 from slotcast.operators.folds import assign_folds
 from slotcast.operators.movements import count_movements
-from slotcast.plans.features import TEST_FEATURES, read_features, run_feature_stage
+from slotcast.plans.features import (
+    TEST_FEATURES,
+    feature_stage_tables,
+    read_features,
+    run_feature_stage,
+)
 from slotcast.schemas import COUNTS, FEATURES, LABEL, LOOKBACK_SLOTS
 from tests.support import assert_same_table, at, message, report, requests, rows_of
 
@@ -158,3 +163,5 @@ def test_feature_stage_replaces_its_output_and_offers_csv(spark, rough, small, t
     labels = [read_features(spark, output, kind).select(LABEL) for kind in ("csv", "parquet")]
     assert_same_table(*labels)
     assert labels[0].count() == labels[1].count()
+    for table in feature_stage_tables(LEAK_FREE_FEATURES):
+        assert_same_table(table.read(spark, output, "csv"), table.read(spark, output))
