@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,43 +63,30 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return rejected.selectExpr("*", f"{problem} AS problem")
 
 
-@dataclass(frozen=True)
-class Deliveries:
-    """Parsed deliveries that replace whole days of the landed feeds.
+def newest_files(files: DataFrame) -> DataFrame:
+    """Of the acceptable ``files``, those that count: the newest version of each path."""
+    newest = "max_by(struct(delivery_id, feed, split, airport, file_date), delivery_id) AS newest"
+    return files.groupBy("file_path").agg(F.expr(newest)).select("file_path", "newest.*")
 
-    Attributes:
-        lines: The lines of all deliveries.
-        files: Those that count: the newest acceptable version of each path.
-    """
-
-    lines: DataFrame
-    files: DataFrame
-
-    @classmethod
-    def parse(cls, deliveries: DataFrame) -> Deliveries:
-        """Split the delivered daily files into lines, once for all later uses.
 
-        The file list is stored as well. Spark then knows its size before it joins it to a feed,
-        and while it is small the feed need not be shuffled.
-        """
-        lines = materialize(delivered_lines(deliveries), partitioned_by=["feed"])
-        files = acceptable_files(lines)
-        return cls(lines, materialize(only_deliveries(files, latest_versions(files))))
+def replace_days(landed: DataFrame, records: DataFrame, files: DataFrame, feed: Feed) -> DataFrame:
+    """A landed feed in which each day that has ``files`` holds their ``records``, even if none."""
+    days = files.where(f"feed = '{feed.name}'").selectExpr(*DAY_KEY)
+    untouched = look_up(landed, days, DAY_KEY, "anti")
+    return only_deliveries(records, files).selectExpr(*feed.columns).unionByName(untouched)
 
-    def records(self, feed: Feed) -> DataFrame:
-        """The kept records of the feed's files, as landed rows."""
-        return landed_rows(only_deliveries(self.lines, self.files), feed)
 
-    def days(self, *feeds: Feed) -> DataFrame:
-        """The days for which one of the feeds has a file, even one without records."""
-        own = self.files.where(F.col("feed").isin([feed.name for feed in feeds]))
-        return own.selectExpr(*DAY_KEY).distinct()
+def merge_deliveries(
+    landed: Mapping[Feed, DataFrame], deliveries: DataFrame
+) -> dict[Feed, DataFrame]:
+    """The ``landed`` feeds with all delivered days replaced, without keeping a store.
 
-    def merged_into(self, landed: Mapping[Feed, DataFrame]) -> dict[Feed, DataFrame]:
-        """The ``landed`` feeds, with each delivered day replaced by the records of its files."""
-
-        def merge(feed: Feed) -> DataFrame:
-            untouched = look_up(landed[feed], self.days(feed), DAY_KEY, "anti")
-            return self.records(feed).selectExpr(*feed.columns).unionByName(untouched)
-
-        return {feed: merge(feed) for feed in landed}
+    The lines and the file list are stored on the way. Spark then knows the list's size before it
+    joins it to a feed, and while it is small the feed need not be shuffled.
+    """
+    lines = materialize(delivered_lines(deliveries), partitioned_by=["feed"])
+    files = materialize(newest_files(acceptable_files(lines)))
+    return {
+        feed: replace_days(rows, landed_rows(lines, feed), files, feed)
+        for feed, rows in landed.items()
+    }

@@ -2,58 +2,107 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.dataset import Dataset
 from slotcast.functions import exprs
-from slotcast.operators.deliveries import DAY_KEY, REJECTED_DELIVERIES, Deliveries, rejected_lines
+from slotcast.operators.deliveries import (
+    DAY_KEY,
+    IS_ACCEPTABLE,
+    REJECTED_DELIVERIES,
+    delivered_lines,
+    newest_files,
+    rejected_lines,
+    replace_days,
+)
+from slotcast.operators.joins import look_up
+from slotcast.operators.landing import landed_rows
 from slotcast.schemas import FEEDS, Feed
-from slotcast.session import run_together, work_folder
+from slotcast.session import materialize, run_together, work_folder
+from slotcast.sources.csv_files import IS_FILE_LINE
 from slotcast.sources.feeds import landed_table, union_all
-from slotcast.sources.revisions import RevisedTable
+from slotcast.sources.revisions import PER_AIRPORT_GROUP, RevisedTable
+from slotcast.sources.tables import Table
+
+APPLIED = Table(
+    "applied_deliveries",
+    {
+        "delivery_id": "bigint",
+        **dict.fromkeys(("file_path", "feed", "split", "airport"), "string"),
+        "file_date": "date",
+        "acceptable": "boolean",
+        "merge_no": "int",
+    },
+)
 
 
 class LandedStore:
     """The three landed feeds in a form in which days can be replaced.
 
-    A merge writes only the delivered days, and each feed switches to them at once. Merging the same
-    files again, also after a stop midway, gives the same tables.
+    The store keeps a copy of the landed rows, the records of every acceptable delivery, and the
+    list of applied deliveries, from which it follows which files count. So the outcome depends
+    neither on the order of deliveries nor on how they are grouped. A merge parses and writes only
+    new deliveries, and takes effect for all feeds at once when they enter that list.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS) -> None:
+        table = partial(RevisedTable, spark, folder)
         self._spark = spark
-        self._folder = folder
-        self._tables = {
-            feed: RevisedTable(spark, folder, landed_table(feed), DAY_KEY) for feed in FEEDS
+        self._copies = {feed: table(landed_table(feed), (), PER_AIRPORT_GROUP) for feed in feeds}
+        self._delivered = {
+            feed: table(
+                Table(f"delivered_{feed.table}", {**feed.columns, "delivery_id": "bigint"}),
+                ["airport", "delivery_id"],
+                PER_AIRPORT_GROUP,
+            )
+            for feed in feeds
         }
+        self.applied = table(APPLIED, ["delivery_id"])
+        self.rejected = table(REJECTED_DELIVERIES, ["delivery_id"])
 
-    def initialize(self, landed: Mapping[Feed, DataFrame]) -> None:
+    def initialize(self, data: Dataset) -> None:
         """Start from a copy of the landed tables, unless the store has been started."""
-        copies = (partial(table.commit, 0, landed[feed]) for feed, table in self._tables.items())
+        landed = data.landed(*self._copies)
+        copies = (partial(table.commit, 0, landed[feed]) for feed, table in self._copies.items())
         run_together(self._spark, *copies)
 
-    def merge(self, deliveries: Deliveries) -> None:
-        """Replace every day that has acceptable files by their records, and report the rest.
-
-        A day may be spread over several files, so ``deliveries`` must hold all of that day's.
+    def merge(self, deliveries: DataFrame) -> None:
+        """Take in those ``deliveries`` that are not applied yet, and report what is rejected."""
+        pending = deliveries.join(self.applied.read(), "delivery_id", "anti")
+        if pending.isEmpty():
+            return
+        lines = materialize(delivered_lines(pending), partitioned_by=["feed"])
+        added = {self.rejected: rejected_lines(lines)}
+        for feed, table in self._delivered.items():
+            added[table] = landed_rows(lines.where(IS_ACCEPTABLE), feed)
+        commits = (partial(each.commit, each.next_revision(), rows) for each, rows in added.items())
+        run_together(self._spark, *commits)
+        merge_no = self.applied.next_revision()
+        verdict = f"{IS_ACCEPTABLE} AS acceptable", f"{merge_no} AS merge_no"
+        self.applied.commit(merge_no, lines.where(IS_FILE_LINE).selectExpr("*", *verdict))
+
+    def files(self) -> DataFrame:
+        """The files that count: the newest acceptable version of each path."""
+        return newest_files(self.applied.read().where("acceptable"))
+
+    def read(self, *feeds: Feed, airports: DataFrame | None = None) -> dict[Feed, DataFrame]:
+        """Some or all feeds as they are now, for all airports or a stored table of some.
+
+        Later merges do not change these DataFrames.
         """
+        feeds, files = feeds or tuple(self._copies), materialize(self.files())
+        sections = None if airports is None else self._copies[feeds[0]].sections_of(airports)
 
-        def replace_days(feed: Feed) -> None:
-            table, records = self._tables[feed], deliveries.records(feed)
-            table.commit(table.next_revision(), records, replacing=deliveries.days(feed))
+        def merged(feed: Feed) -> DataFrame:
+            tables = self._copies[feed], self._delivered[feed]
+            stored = (table.read(sections=sections) for table in tables)
+            rows = replace_days(*stored, files, feed)
+            return rows if airports is None else look_up(rows, airports, ["airport"], "semi")
 
-        run_together(
-            self._spark,
-            *(partial(replace_days, feed) for feed in FEEDS),
-            partial(REJECTED_DELIVERIES.write, rejected_lines(deliveries.lines), self._folder),
-        )
-
-    def read(self) -> dict[Feed, DataFrame]:
-        """The feeds as they are now; later merges do not change these DataFrames."""
-        return {feed: table.read() for feed, table in self._tables.items()}
+        return {feed: merged(feed) for feed in feeds}
 
 
 def summarize_merge(
@@ -89,11 +138,7 @@ def summarize_merge(
 def merge_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries into a copy of the landed feeds, and say what became of each day."""
     data, store = Dataset(spark, data_dir), LandedStore(spark, work_folder(spark, "merge"))
-    _, deliveries = run_together(
-        spark,
-        partial(store.initialize, data.landed()),
-        partial(Deliveries.parse, data.deliveries()),
-    )
+    store.initialize(data)
     before = store.read()
-    store.merge(deliveries)
-    return summarize_merge(before, store.read(), deliveries.files)
+    store.merge(data.deliveries())
+    return summarize_merge(before, store.read(), store.files())

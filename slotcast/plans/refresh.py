@@ -1,29 +1,32 @@
 """Bring stored counts and features up to date after new and corrected files.
 
 Airports do not influence each other, so only those with new files are recomputed, and only the rows
-that differ are written. A refresh takes effect at once or not at all, and a second one finds
-nothing to do.
+that differ are written. A table's revision 0 is built from the landed feeds, and its revision ``n``
+holds the effect of a ``LandedStore``'s first ``n`` merges. So a refresh takes effect at once or not
+at all, and a second one finds nothing to do.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotcast.config import STANDARD_FEATURES, FeatureOptions
 from slotcast.dataset import Dataset
 from slotcast.functions.values import count_true
 from slotcast.operators.changes import as_revision, find_changes
-from slotcast.operators.deliveries import Deliveries
 from slotcast.operators.features import build_features
 from slotcast.operators.joins import look_up
 from slotcast.operators.movements import count_movements
+from slotcast.plans.merge import LandedStore
 from slotcast.schemas import (
     BUCKET_KEY,
     FEATURE_COLUMNS,
     FEATURES,
+    FEEDS,
     LABEL,
     MOVEMENT_COLUMNS,
     MOVEMENT_KEY,
@@ -32,41 +35,49 @@ from slotcast.schemas import (
 )
 from slotcast.session import materialize, run_together, work_folder
 from slotcast.sources.feeds import Feeds
-from slotcast.sources.revisions import RevisedTable
+from slotcast.sources.revisions import PER_AIRPORT_GROUP, RevisedTable
 from slotcast.sources.tables import Table
 
 
 def movement_store(spark: SparkSession, folder: str) -> RevisedTable:
     """Stored movement counts that can be refreshed."""
-    return RevisedTable(spark, folder, Table("movement_counts", MOVEMENT_COLUMNS), MOVEMENT_KEY)
+    table = Table("movement_counts", MOVEMENT_COLUMNS)
+    return RevisedTable(spark, folder, table, MOVEMENT_KEY, PER_AIRPORT_GROUP)
 
 
 def feature_store(spark: SparkSession, folder: str) -> RevisedTable:
     """A stored feature table that can be refreshed."""
-    return RevisedTable(spark, folder, Table("features", FEATURE_COLUMNS), BUCKET_KEY)
+    table = Table("features", FEATURE_COLUMNS)
+    return RevisedTable(spark, folder, table, BUCKET_KEY, PER_AIRPORT_GROUP)
 
 
-def _merge_affected(
-    landed: Mapping[Feed, DataFrame], deliveries: Deliveries
-) -> tuple[DataFrame, Feeds]:
-    """The airports with new files for the given feeds, and their feeds with these merged in."""
-    airports = deliveries.days(*landed).select("airport").distinct()
-    affected = {feed: look_up(rows, airports, ["airport"], "semi") for feed, rows in landed.items()}
-    return airports, Feeds.parse(deliveries.merged_into(affected))
-
-
-def _commit_differences(table: RevisedTable, airports: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    stored = look_up(table.read(), airports, ["airport"], "semi")
+def _catch_up(
+    table: RevisedTable,
+    store: LandedStore,
+    feeds: Sequence[Feed],
+    build: Callable[[Feeds], DataFrame],
+) -> DataFrame:
+    """Rebuild the airports with files of ``feeds`` in the merges that ``table`` has not seen."""
+    unseen = range(table.next_revision() - 1, store.applied.next_revision())
+    nothing = table.read(sections=[])
+    if not unseen:
+        return find_changes(nothing, nothing, table.key)
+    files = store.applied.read().where(f"acceptable AND merge_no >= {unseen.start}")
+    files = files.where(F.col("feed").isin([feed.name for feed in feeds]))
+    airports = materialize(files.select("airport").distinct())
+    stored = table.read(sections=table.sections_of(airports))
+    stored = look_up(stored, airports, ["airport"], "semi")
+    rebuilt = build(Feeds.parse(store.read(*feeds, airports=airports)))
     changes = materialize(find_changes(stored, rebuilt, table.key))
-    if not changes.isEmpty():
-        table.commit(table.next_revision(), as_revision(changes, table.key))
+    table.commit(unseen.start + 1, as_revision(changes, table.key))
+    for merge_no in unseen[1:]:
+        table.commit(merge_no + 1, nothing)
     return changes
 
 
-def refresh_movements(table: RevisedTable, landed: Dataset, deliveries: Deliveries) -> DataFrame:
+def refresh_movements(table: RevisedTable, store: LandedStore) -> DataFrame:
     """Recount the airports with new runway files, and return the buckets that changed."""
-    airports, feeds = _merge_affected(landed.landed(RUNWAYS), deliveries)
-    changes = _commit_differences(table, airports, count_movements(feeds.reports()))
+    changes = _catch_up(table, store, [RUNWAYS], lambda feeds: count_movements(feeds.reports()))
     return changes.selectExpr(
         *MOVEMENT_KEY,
         "change_type",
@@ -77,16 +88,18 @@ def refresh_movements(table: RevisedTable, landed: Dataset, deliveries: Deliveri
 
 def refresh_features(
     table: RevisedTable,
-    landed: Dataset,
-    deliveries: Deliveries,
+    store: LandedStore,
+    requests: DataFrame,
     options: FeatureOptions = STANDARD_FEATURES,
 ) -> DataFrame:
     """Rebuild the features of the airports with new files, and return the rows that changed."""
-    airports, feeds = _merge_affected(landed.landed(), deliveries)
-    rebuilt = build_features(feeds.messages(), feeds.reports(), landed.requests(), options)
+
+    def build(feeds: Feeds) -> DataFrame:
+        return build_features(feeds.messages(), feeds.reports(), requests, options)
+
     compared = [*FEATURES, LABEL]
     differing = count_true([f"NOT (old.{name} <=> new.{name})" for name in compared])
-    return _commit_differences(table, airports, rebuilt).selectExpr(
+    return _catch_up(table, store, FEEDS, build).selectExpr(
         *BUCKET_KEY,
         "coalesce(new.split, old.split) AS split",
         "change_type",
@@ -96,21 +109,27 @@ def refresh_features(
     )
 
 
-def _start(table: RevisedTable, rows: DataFrame, data: Dataset) -> Deliveries:
-    """Store a table's first rows while the data folder's deliveries are parsed."""
-    _, deliveries = run_together(
-        data.spark, partial(table.commit, 0, rows), partial(Deliveries.parse, data.deliveries())
+def _start(table: RevisedTable, rows: DataFrame, store: LandedStore, data: Dataset) -> None:
+    """Store a table's first rows while the data folder's deliveries are merged."""
+    run_together(
+        data.spark,
+        partial(table.commit, 0, rows),
+        partial(store.initialize, data),
+        partial(store.merge, data.deliveries()),
     )
-    return deliveries
 
 
 def refresh_movement_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landed movement counts, apply the deliveries, and list the changed buckets."""
-    data, table = Dataset(spark, data_dir), movement_store(spark, work_folder(spark, "refresh"))
-    return refresh_movements(table, data, _start(table, count_movements(data.reports()), data))
+    data, folder = Dataset(spark, data_dir), work_folder(spark, "refresh")
+    table, store = movement_store(spark, folder), LandedStore(spark, folder, [RUNWAYS])
+    _start(table, count_movements(data.reports()), store, data)
+    return refresh_movements(table, store)
 
 
 def refresh_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landed features, apply the deliveries, and list the changed rows."""
-    data, table = Dataset(spark, data_dir), feature_store(spark, work_folder(spark, "refresh"))
-    return refresh_features(table, data, _start(table, data.features(), data))
+    data, folder = Dataset(spark, data_dir), work_folder(spark, "refresh")
+    table, store = feature_store(spark, folder), LandedStore(spark, folder)
+    _start(table, data.features(), store, data)
+    return refresh_features(table, store, data.requests())

@@ -13,7 +13,7 @@ from slotcast.schemas import ESTIMATE_COLUMNS, FLIGHT, MESSAGE_FEEDS
 from slotcast.session import materialize, run_together, work_folder
 from slotcast.sources.csv_files import IS_FILE_LINE
 from slotcast.sources.feeds import Feeds
-from slotcast.sources.revisions import RevisedTable
+from slotcast.sources.revisions import PER_AIRPORT_GROUP, RevisedTable
 from slotcast.sources.tables import Table
 
 
@@ -26,10 +26,10 @@ class EstimateStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.estimates = RevisedTable(
-            spark, folder, Table("flight_estimates", ESTIMATE_COLUMNS), FLIGHT
+            spark, folder, Table("flight_estimates", ESTIMATE_COLUMNS), FLIGHT, PER_AIRPORT_GROUP
         )
         self.applied = RevisedTable(
-            spark, folder, Table("applied_deliveries", {"delivery_id": "bigint"})
+            spark, folder, Table("applied_deliveries", {"delivery_id": "bigint"}), ["delivery_id"]
         )
 
     def initialize(self, estimates: DataFrame) -> None:
@@ -44,7 +44,8 @@ class EstimateStore:
             return
         records = {feed: landed_rows(lines.where(IS_ACCEPTABLE), feed) for feed in MESSAGE_FEEDS}
         delivered = materialize(latest_estimates(Feeds.parse(records).messages()))
-        stored = self.estimates.read().join(delivered, FLIGHT, "semi")
+        stored = self.estimates.read(sections=self.estimates.sections_of(delivered))
+        stored = stored.join(delivered, FLIGHT, "semi")
         winners = reconcile_feeds(winning_messages(stored.unionByName(delivered)))
         self.estimates.commit(self.estimates.next_revision(), winners)
         self.applied.commit(self.applied.next_revision(), lines.where(IS_FILE_LINE))

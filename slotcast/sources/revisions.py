@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotcast.functions.times import day_of
 from slotcast.operators.joins import look_up
 from slotcast.schemas import ddl
 from slotcast.sources.filesystem import Files
@@ -16,34 +18,56 @@ from slotcast.sources.tables import Table
 
 REVISIONS_PER_SNAPSHOT = 64
 
-_CHANGES, _SNAPSHOTS = "changes", "snapshots"
+# Ways to divide a table into sections. Their number is bounded, by a constant or by the calendar.
+UNDIVIDED = "0"
+PER_AIRPORT_GROUP = "pmod(hash(airport), 256)"
+
+_CHANGES, _SNAPSHOT = "changes", "snapshot"
+
+
+def per_day(time: str) -> str:
+    """Sections by the day of a date or time, numbered consecutively."""
+    return f"unix_date({day_of(time)})"
 
 
 class RevisedTable:
     """A table that one writer changes by adding folders, called revisions and numbered from 0.
 
     A revision replaces all rows of every ``key`` that it mentions; without a key it only adds rows.
-    Writing one costs as much as the change, not as much as the table. It counts only once Spark has
-    marked it complete, and it is never written again after that, so a job that is stopped or
-    replayed neither loses nor doubles rows. Now and then a snapshot of the whole table is added, so
-    that readers need few folders. Nothing is deleted: older revisions stay readable.
+    It counts only once it is marked complete and is never written again after that, so a job that
+    is stopped or replayed neither loses nor doubles rows.
+
+    ``section`` is a whole-number expression over the key. A revision has a folder for each section
+    that it touches, and an index lists each section's folders, so reading some sections costs
+    nothing for the others. A keyed section that has piled up revisions gets a snapshot of its own.
+    Nothing is deleted, but ``superseded`` names what may be.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, table: Table, key: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        folder: str,
+        table: Table,
+        key: Sequence[str] = (),
+        section: str = UNDIVIDED,
     ) -> None:
         self.key = list(key)
         self._spark = spark
         self._files = Files(spark)
         self._root = f"{folder}/{table.name}"
         self._columns = table.columns
-        self._layout = replace(table, columns={**table.columns, "removed": "boolean"})
+        self._section = section
+        self._layout = replace(
+            table,
+            columns={**table.columns, "removed": "boolean", "section": "int"},
+            partitioned_by=("section",),
+        )
 
     def next_revision(self) -> int:
         """The number of complete revisions, found by bisection rather than by listing them."""
 
         def is_missing(revision: int) -> bool:
-            return not self._is_complete(_CHANGES, revision)
+            return not self._files.exists(self._mark(revision))
 
         known, probe = 0, 0
         while not is_missing(probe):
@@ -56,60 +80,95 @@ class RevisedTable:
         A key loses its earlier rows if it occurs in ``rows`` or in ``replacing``. Rows with a true
         ``removed`` column only name such a key.
         """
-        if self._is_complete(_CHANGES, revision):
+        if self._files.exists(self._mark(revision)):
             return
-        if revision and not self._is_complete(_CHANGES, revision - 1):
+        if revision and not self._files.exists(self._mark(revision - 1)):
             raise ValueError(f"{self._root} lacks the revision before {revision}")
         if "removed" not in rows.columns:
             rows = rows.selectExpr("*", "false AS removed")
         if replacing is not None:
             gone = replacing.selectExpr(*self.key, "true AS removed")
             rows = rows.unionByName(gone, allowMissingColumns=True)
-        self._write(_CHANGES, revision, rows)
-        if revision and revision % REVISIONS_PER_SNAPSHOT == 0:
-            self._write(_SNAPSHOTS, revision, self.read().selectExpr("*", "false AS removed"))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a given revision."""
-        last = (self.next_revision() if before is None else before) - 1
-        if last < 0:
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._columns.items())
-            return self._spark.range(0).where("false").selectExpr(*nulls)
-        base = self._snapshot_until(last)
-        rows = self._load(_SNAPSHOTS if base else _CHANGES, [base])
-        if base < last:
-            rows = self._overlay(rows, self._load(_CHANGES, range(base + 1, last + 1)))
+        sections = self._write(revision, _CHANGES, rows)
+        self._files.make_folder(self._mark(revision))
+        if self.key and revision >= REVISIONS_PER_SNAPSHOT:
+            folders = self._needed_folders(revision + 1, sections)
+            if long := [each for each in folders if len(folders[each]) > REVISIONS_PER_SNAPSHOT]:
+                whole = self.read(sections=long).selectExpr("*", "false AS removed")
+                self._write(revision, _SNAPSHOT, whole)
+
+    def read(self, before: int | None = None, sections: Iterable[int] | None = None) -> DataFrame:
+        """The rows of all or some sections, as they are now or were before a given revision."""
+        before = self.next_revision() if before is None else before
+        folders = self._needed_folders(before, sections).values()
+        rows = self._load([path for paths in folders for path in paths])
+        if self.key and (later := [path for paths in folders for path in paths[1:]]):
+            newest = self._load(later).groupBy(*self.key).agg(F.expr("max(revision) AS newest"))
+            rows = look_up(rows, newest, self.key, "left").where("revision = nvl(newest, revision)")
         return rows.where("NOT removed").selectExpr(*self._columns)
 
     def revision(self, revision: int) -> DataFrame:
         """What one revision holds: its rows, and those marked ``removed`` that only name a key."""
-        return self._load(_CHANGES, [revision]).drop("revision")
-
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        rows = base.unionByName(changes)
-        if not self.key:
-            return rows
-        newest = changes.groupBy(*self.key).agg(F.expr("max(revision) AS newest"))
-        return look_up(rows, newest, self.key, "left").where("newest IS NULL OR revision = newest")
-
-    def _snapshot_until(self, last: int) -> int:
-        """The latest revision up to ``last`` that has a complete snapshot, or else 0."""
-        due = range(last - last % REVISIONS_PER_SNAPSHOT, 0, -REVISIONS_PER_SNAPSHOT)
-        return next((revision for revision in due if self._is_complete(_SNAPSHOTS, revision)), 0)
-
-    def _path(self, kind: str, revision: int) -> str:
-        return f"{self._root}/{kind}/revision={revision}"
-
-    def _is_complete(self, kind: str, revision: int) -> bool:
-        return self._files.exists(f"{self._path(kind, revision)}/_SUCCESS")
-
-    def _write(self, kind: str, revision: int, rows: DataFrame) -> None:
-        writer = self._layout.writer(rows)
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._path(kind, revision))
-
-    def _load(self, kind: str, revisions: Iterable[int]) -> DataFrame:
-        layout = replace(self._layout, columns={**self._layout.columns, "revision": "bigint"})
-        reader = self._spark.read.schema(ddl(layout.columns))
-        reader = reader.option("basePath", f"{self._root}/{kind}")
-        return layout.restore(reader.parquet(*(self._path(kind, each) for each in revisions)))
+        return self._load([self._path(revision, _CHANGES)]).selectExpr(*self._columns, "removed")
+
+    def touched(self, revision: int, kind: str = _CHANGES) -> list[int]:
+        """The sections in which a revision has rows."""
+        folders = self._files.glob(f"{self._path(revision, kind)}/section=*")
+        return [int(folder.rpartition("=")[2]) for folder in folders]
+
+    def sections_of(self, rows: DataFrame) -> list[int]:
+        """The sections into which ``rows`` fall."""
+        return [section for (section,) in rows.selectExpr(self._section).distinct().collect()]
+
+    def superseded(self) -> list[str]:
+        """The folders that neither the current rows nor a replay of the last revision need."""
+        last = self.next_revision() - 1
+        needed = self._needed_folders(last, None)
+        return [
+            self._path(*entry, section)
+            for section, entries in self._index(last, None).items()
+            for entry in entries[: -len(needed[section])]
+        ]
+
+    def _index(self, before: int, sections: Iterable[int] | None) -> dict[int, list[tuple]]:
+        """Per section, the revision and the kind of each of its folders, in order."""
+        wanted = "*" if sections is None else f"{{{','.join(map(str, set(sections))) or '_'}}}"
+        entries = defaultdict(list)
+        for entry in self._files.glob(f"{self._root}/index/{wanted}/*"):
+            section, name = entry.split("/")[-2:]
+            revision, kind = name.split("-")
+            if int(revision) < before:
+                entries[int(section)].append((int(revision), kind))
+        return {section: sorted(own) for section, own in entries.items()}
+
+    def _needed_folders(self, before: int, sections: Iterable[int] | None) -> dict[int, list[str]]:
+        """Per section, its folders from the last snapshot on."""
+        folders = {}
+        for section, entries in self._index(before, sections).items():
+            start = max((i for i, (_, kind) in enumerate(entries) if kind == _SNAPSHOT), default=0)
+            folders[section] = [self._path(*entry, section) for entry in entries[start:]]
+        return folders
+
+    def _path(self, revision: int, kind: str, section: int | None = None) -> str:
+        below = "" if section is None else f"/section={section}"
+        return f"{self._root}/data/revision={revision}/kind={kind}{below}"
+
+    def _mark(self, revision: int) -> str:
+        return f"{self._root}/complete/{revision}"
+
+    def _write(self, revision: int, kind: str, rows: DataFrame) -> list[int]:
+        rows = rows.selectExpr("*", f"{self._section} AS section")
+        self._layout.writer(rows).parquet(self._path(revision, kind))
+        sections = self.touched(revision, kind)
+        for section in sections:
+            self._files.make_folder(f"{self._root}/index/{section}/{revision}-{kind}")
+        return sections
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        columns = {**self._layout.columns, "revision": "bigint", "kind": "string"}
+        # An attempt that was stopped and redone may have left index entries without a folder.
+        if folders := list(filter(self._files.exists, folders)):
+            reader = self._spark.read.schema(ddl(columns)).option("basePath", f"{self._root}/data")
+            return reader.parquet(*folders)
+        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+        return self._spark.range(0).where("false").selectExpr(*nulls)

@@ -12,7 +12,7 @@ from slotcast.operators.deliveries import (
     REJECTED_DELIVERIES,
     acceptable_files,
     delivered_lines,
-    latest_versions,
+    newest_files,
     only_deliveries,
     rejected_lines,
 )
@@ -20,12 +20,15 @@ from slotcast.operators.landing import common_text_columns, landed_rows
 from slotcast.schemas import FEEDS
 from slotcast.session import run_together, work_folder
 from slotcast.sources.feeds import union_all
-from slotcast.sources.revisions import RevisedTable
+from slotcast.sources.revisions import RevisedTable, per_day
 from slotcast.sources.tables import Table
 from slotcast.streaming.backfill import backfill
 from slotcast.streaming.job import Inbox, StreamJob
 
-LANDED_FILES = Table("landed_files", {"file_path": "string", "delivery_id": "bigint"})
+FILE = ["file_date", "file_path"]
+LANDED_FILES = Table(
+    "landed_files", {"file_date": "date", "file_path": "string", "delivery_id": "bigint"}
+)
 LANDED_RECORDS = {
     feed: Table(feed.table, {**feed.columns, **LANDED_FILES.columns, "record_no": "bigint"})
     for feed in FEEDS
@@ -39,9 +42,9 @@ class FileIngestStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._versions = RevisedTable(spark, folder, LANDED_FILES, ["file_path"])
+        self._versions = RevisedTable(spark, folder, LANDED_FILES, FILE, per_day("file_date"))
         self.landed = {
-            feed: RevisedTable(spark, folder, table, ["file_path"])
+            feed: RevisedTable(spark, folder, table, FILE, per_day("file_date"))
             for feed, table in LANDED_RECORDS.items()
         }
         self.quarantine = RevisedTable(spark, folder, REJECTED_DELIVERIES)
@@ -54,12 +57,10 @@ class FileIngestStream(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         lines = self.stage(batch)
-        landed = self._versions.read(before=batch_id).withColumnRenamed("delivery_id", "landed_id")
-        newer = (
-            latest_versions(acceptable_files(lines))
-            .join(landed, "file_path", "left")
-            .where("landed_id IS NULL OR landed_id < delivery_id")
-        )
+        files = newest_files(acceptable_files(lines))
+        landed = self._versions.read(batch_id, self._versions.sections_of(files))
+        newer = files.join(landed.withColumnRenamed("delivery_id", "landed_id"), FILE, "left")
+        newer = newer.where("landed_id IS NULL OR landed_id < delivery_id")
         self._versions.commit(batch_id, newer)
         newer = self._versions.revision(batch_id)
         winners = only_deliveries(lines, newer)

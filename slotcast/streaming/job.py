@@ -19,7 +19,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from slotcast.functions.times import ORIGIN, plus_seconds, seconds_between
 from slotcast.schemas import Feed, ddl
 from slotcast.session import SHUFFLE_SETTING, task_count
 from slotcast.sources.feeds import Feeds, landed_table
@@ -149,17 +148,3 @@ def tagged(**streams: DataFrame) -> DataFrame:
 def part(batch: DataFrame, name: str) -> DataFrame:
     """The rows of a batch that came from one of the ``tagged`` streams."""
     return batch.where(f"{name} IS NOT NULL").selectExpr(f"{name}.*")
-
-
-def near_batch(stored: DataFrame, batch: DataFrame, time: str, margin: int = 0) -> DataFrame:
-    """The stored rows whose ``time`` is within ``margin`` seconds of the batch's range.
-
-    The bounds are literals, so Parquet statistics let the scan skip the older history.
-    """
-    first, last = batch.selectExpr(
-        seconds_between(ORIGIN, f"min({time})"), seconds_between(ORIGIN, f"max({time})")
-    ).first()
-    if first is None:
-        return stored.where("false")
-    start, end = plus_seconds(ORIGIN, first - margin), plus_seconds(ORIGIN, last + margin)
-    return stored.where(f"{time} >= {start} AND {time} <= {end}")

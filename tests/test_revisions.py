@@ -1,5 +1,7 @@
 """Tables that change by revisions."""
 
+import re
+
 import pytest
 
 from slotcast.sources import revisions
@@ -41,25 +43,50 @@ def test_revision_cannot_be_skipped(table, pairs):
         table.commit(1, pairs(("a", 1)))
 
 
-def test_half_written_revision_is_ignored_and_redone(table, pairs, tmp_path):
-    table.commit(0, pairs(("a", 1)))
-    unfinished = pairs(("a", 2), ("b", 2)).selectExpr("*", "false AS removed").write
-    unfinished = unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unfinished.parquet(str(tmp_path / "pairs/changes/revision=1"))
-    assert rows_of(table.read()) == [("a", 1)]
+@pytest.fixture
+def divided(spark, tmp_path):
+    return RevisedTable(spark, str(tmp_path), PAIRS, ["name"], section="length(name)")
+
+
+def folders_of(paths):
+    return {re.search(r"revision=(\d+)/kind=(\w+)/section=(\d+)", path).groups() for path in paths}
 
-    table.commit(table.next_revision(), pairs(("a", 3)))
-    assert rows_of(table.read()) == [("a", 3)]
 
+def test_half_written_revision_is_ignored_and_redone(divided, pairs, tmp_path):
+    divided.commit(0, pairs(("a", 1)))
+    divided.commit(1, pairs(("a", 2), ("bb", 2)))
+    # What a crash just before the end of a commit leaves behind, made up for the test.
+    (tmp_path / "pairs/complete/1").rmdir()
+    assert rows_of(divided.read()) == [("a", 1)]
 
-def test_snapshots_keep_the_rows_and_shorten_reads(table, pairs, monkeypatch):
+    divided.commit(divided.next_revision(), pairs(("a", 3)))
+    assert rows_of(divided.read()) == [("a", 3)]
+
+
+def test_snapshots_keep_the_rows_and_copy_only_busy_sections(divided, pairs, monkeypatch):
     monkeypatch.setattr(revisions, "REVISIONS_PER_SNAPSHOT", 2)
-    for revision in range(6):
-        gone = pairs((str(revision - 2), 0))
-        table.commit(revision, pairs((str(revision), revision), ("a", revision)), replacing=gone)
-        assert table.next_revision() == revision + 1
-
-    assert rows_of(table.read()) == [("4", 4), ("5", 5), ("a", 5)]
-    assert rows_of(table.read(before=4)) == [("2", 2), ("3", 3), ("a", 3)]
-    folders = {"/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
-    assert folders == {"snapshots/revision=4", "changes/revision=5"}
+    divided.commit(0, pairs(("0", 0), ("a", 0), ("quiet", 0)))
+    for revision in range(1, 6):
+        gone = pairs((str((revision - 2) % 10), 0))
+        divided.commit(revision, pairs((str(revision), revision), ("a", revision)), replacing=gone)
+        assert divided.next_revision() == revision + 1
+
+    assert rows_of(divided.read()) == [("4", 4), ("5", 5), ("a", 5), ("quiet", 0)]
+    assert rows_of(divided.read(before=4, sections=[1])) == [("2", 2), ("3", 3), ("a", 3)]
+    assert folders_of(divided.read().inputFiles()) == {
+        ("0", "changes", "5"),
+        ("4", "snapshot", "1"),
+        ("5", "changes", "1"),
+    }
+    assert folders_of(divided.superseded()) == {
+        *((str(revision), "changes", "1") for revision in range(5)),
+        ("2", "snapshot", "1"),
+    }
+
+
+def test_a_log_is_never_copied(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr(revisions, "REVISIONS_PER_SNAPSHOT", 2)
+    log = RevisedTable(spark, str(tmp_path), PAIRS)
+    for revision in range(4):
+        log.commit(revision, pairs(("a", revision)))
+    assert log.read().count() == spark.read.parquet(str(tmp_path / "pairs/data")).count() == 4
