@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from slotcast.schemas import FEATURES
 
-FOLDS = (1, 2, 3, 4)
+STANDARD_FOLDS = 4
+
+
+def fold_numbers(folds: int = STANDARD_FOLDS) -> range:
+    """The numbers of so many folds, from 1."""
+    if folds < 2:
+        raise ValueError(f"cross-validation needs at least 2 folds, not {folds}")
+    return range(1, folds + 1)
 
 
 @dataclass(frozen=True)
@@ -28,6 +35,10 @@ class FeatureOptions:
     fallback_on_blank: bool = False
     max_gap_days: int | None = None
 
+    def same_values_as(self, other: FeatureOptions) -> bool:
+        """Whether both give the same features; the gap limit only decides whether a job fails."""
+        return replace(other, max_gap_days=self.max_gap_days) == self
+
 
 STANDARD_FEATURES = FeatureOptions()
 
@@ -48,8 +59,6 @@ class Boosting:
         patience: Stop after this many trees without a lower held-out error.
         seed: Decides between equally good splits.
         max_bins: Greatest number of value ranges into which a feature is cut.
-        max_task_rows: Most rows that one task may hold. A model with more is fitted by
-            cluster-wide aggregations instead.
     """
 
     features: tuple[str, ...] = FEATURES
@@ -60,7 +69,6 @@ class Boosting:
     patience: int = 50
     seed: int = 42
     max_bins: int = 255
-    max_task_rows: int = 500_000
 
     def __post_init__(self) -> None:
         for name in ("max_rounds", "learning_rate", "depth", "leaf_l2", "patience", "max_bins"):

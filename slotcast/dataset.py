@@ -15,24 +15,28 @@ from slotcast.schemas import (
     ARCHIVE_COLUMNS,
     DELIVERY_COLUMNS,
     FEEDS,
+    LABEL,
     MESSAGE_FEEDS,
+    RECEIPT_COLUMNS,
     REQUEST_COLUMNS,
     RUNWAYS,
     Feed,
 )
+from slotcast.session import materialize
 from slotcast.sources.feeds import Feeds, landed_table
 from slotcast.sources.tables import Table
 
 REQUESTS = Table("forecast_requests", REQUEST_COLUMNS)
 ARCHIVES = Table("feed_archives", ARCHIVE_COLUMNS)
 DELIVERIES = Table("daily_files", DELIVERY_COLUMNS)
+RECEIPTS = Table("feed_receipts", RECEIPT_COLUMNS)
 
 
 @dataclass(frozen=True)
 class Dataset:
     """A folder of Parquet tables named ``<table>.parquet``.
 
-    Every method returns lazy plans, and only the tables that a job uses have to exist.
+    Only the tables that a job uses have to exist.
     """
 
     spark: SparkSession
@@ -66,6 +70,10 @@ class Dataset:
         """The delivered daily files, each with its text."""
         return DELIVERIES.read(self.spark, self.folder)
 
+    def receipts(self) -> DataFrame:
+        """The rows of all three feeds as a live service received them."""
+        return RECEIPTS.read(self.spark, self.folder)
+
     def estimates(self) -> DataFrame:
         """Each flight's latest input-hour estimates."""
         return latest_estimates(self.messages())
@@ -79,5 +87,5 @@ class Dataset:
         return build_features(self.messages(), self.reports(), self.requests(), options)
 
     def training_set(self) -> DataFrame:
-        """The labelled buckets with their features and folds."""
-        return assign_folds(self.features())
+        """The labelled buckets with their folds and their features, which are stored on the way."""
+        return assign_folds(materialize(self.features().where(f"{LABEL} IS NOT NULL")))

@@ -1,72 +1,20 @@
 """The rules of boosting with symmetric trees: which split to take and when to stop.
 
 A symmetric tree asks one question per level, so a row's leaf is the binary number of its answers.
-All decisions rest on two sums per leaf and value range. Where the rows live, and so who adds them
-up, is the business of ``slotcast.models.examples``.
+All decisions rest on two sums per leaf and value range.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import Protocol
-
 import numpy as np
 
 from slotcast.config import Boosting
+from slotcast.models.examples import Examples
 
 # Gains below this are rounding noise; gains this close to each other, relatively, are ties.
 TOLERANCE = 1e-9
 
 
-class Bins:
-    """The value ranges of all features, numbered in one sequence.
-
-    Splitting at a bin sends the rows above its ``threshold`` to the right.
-    """
-
-    def __init__(self, upper_ends: Sequence[Sequence[float]]) -> None:
-        sizes = [len(ends) for ends in upper_ends]
-        self.count = sum(sizes)
-        self.threshold = np.concatenate(upper_ends)
-        self.feature = np.repeat(np.arange(len(sizes)), sizes)
-        self.last = np.cumsum(sizes) - 1
-        self.first = self.last - sizes + 1
-
-    def locate(self, values: np.ndarray) -> np.ndarray:
-        """The bin of every value in a rows-by-features matrix."""
-        return np.column_stack(
-            [
-                first + np.searchsorted(self.threshold[first:last], column)
-                for first, last, column in zip(self.first, self.last, values.T)
-            ]
-        )
-
-    def accumulate(self, sums: np.ndarray) -> np.ndarray:
-        """Turn sums per bin, on the last axis, into sums up to each bin of the same feature."""
-        totals = sums[..., : self.last[0] + 1].sum(axis=-1, keepdims=True)
-        sums[..., self.first[1:]] -= totals
-        return sums.cumsum(axis=-1)
-
-
-class Examples(Protocol):
-    """The rows of one model, with their predictions so far."""
-
-    bins: Bins
-    mean_label: float
-
-    def start_tree(self) -> None:
-        """Put all rows in one leaf."""
-
-    def split(self, bin_no: int) -> None:
-        """Double the leaves: the rows above a bin move to the new, upper half."""
-
-    def left_sums(self) -> np.ndarray:
-        """The fitted rows' residual sum and number, per leaf and up to each bin; once per level."""
-
-    def finish_tree(self, leaves: np.ndarray) -> tuple[float, float | None]:
-        """Add leaf values to the predictions; return the fitted and, if any, the held-out RMSE."""
-
-
 def _grow(
     examples: Examples, settings: Boosting, preference: np.ndarray
 ) -> tuple[list[int], list[float], np.ndarray]:

@@ -1,4 +1,4 @@
-"""Each airport's ensemble: four boosted-tree models, each of which holds out one fold."""
+"""Each airport's ensemble: one boosted-tree model per fold, which holds that fold out."""
 
 from __future__ import annotations
 
@@ -7,62 +7,71 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.config import FOLDS, STANDARD_BOOSTING, Boosting
+from slotcast.config import STANDARD_BOOSTING, STANDARD_FOLDS, Boosting, fold_numbers
 from slotcast.functions import exprs
 from slotcast.functions.values import mean_of
 from slotcast.models.fitting import apply_models, fit_models, merge_equal_rows
-from slotcast.operators.folds import ALL_FOLDS, once_per_fold, with_all_folds
+from slotcast.operators.folds import all_folds, once_per_fold, with_all_folds
 from slotcast.operators.submission import zero_without_runway_data
-from slotcast.session import materialize
-
-MEMBERS = [f"member_{fold}" for fold in FOLDS]
 
 
 class UnusableEnsemble(ValueError):
     """Saved models are incomplete, or do not fit the features that they are asked to score."""
 
 
-def fit_ensembles(training_set: DataFrame, *variants: Boosting) -> DataFrame:
+def member_columns(folds: int = STANDARD_FOLDS) -> list[str]:
+    """The columns that hold each model's prediction."""
+    return [f"member_{fold}" for fold in fold_numbers(folds)]
+
+
+def fit_ensembles(
+    training_set: DataFrame, *variants: Boosting, folds: int = STANDARD_FOLDS
+) -> DataFrame:
     """One model per airport, fold and variant of the settings; the standard ones if none is given.
 
-    Airports with an empty fold are left out. All four models are kept, with no refit on all rows.
+    Airports with an empty fold are left out. All models are kept, with no refit on all rows.
     """
     keys, variants = ["airport", "fold"], variants or (STANDARD_BOOSTING,)
-    distinct = materialize(with_all_folds(merge_equal_rows(training_set, keys, *variants)))
-    return fit_models(once_per_fold(distinct), keys, *variants)
+    distinct = with_all_folds(merge_equal_rows(training_set, keys, *variants), folds)
+    return fit_models(once_per_fold(distinct, folds), keys, *variants)
 
 
-def check_ensembles(models: DataFrame, features: Sequence[str]) -> None:
+def check_ensembles(models: DataFrame, features: Sequence[str], folds: int) -> None:
     """Raise unless each airport has one model per fold, trained on exactly these features."""
     matches = F.array_sort("features") == F.lit(sorted(features))
     fault = (
         models.groupBy("airport")
         .agg(F.expr("array_sort(collect_list(fold)) AS folds"), F.every(matches).alias("matches"))
-        .where(f"folds != {ALL_FOLDS} OR NOT matches")
+        .where(f"folds != {all_folds(folds)} OR NOT matches")
         .first()
     )
     if fault is None:
         return
     if fault.matches:
-        raise UnusableEnsemble(f"{fault.airport} has models for folds {fault.folds}, not {FOLDS}")
+        raise UnusableEnsemble(f"{fault.airport} has models for folds {fault.folds} of {folds}")
     raise UnusableEnsemble(f"{fault.airport} was not trained on the features {list(features)}")
 
 
-def score_folds(training_set: DataFrame, models: DataFrame) -> DataFrame:
+def score_folds(
+    training_set: DataFrame, models: DataFrame, folds: int = STANDARD_FOLDS
+) -> DataFrame:
     """Every training row once per fold, with that model's ``prediction`` and ``held_out``."""
-    scored = apply_models(training_set, models, ["airport"], order="fold")
-    return once_per_fold(scored).selectExpr("*", "outputs[fold - 1] AS prediction").drop("outputs")
+    scored = once_per_fold(apply_models(training_set, models, ["airport"], order="fold"), folds)
+    return scored.selectExpr("*", "outputs[fold - 1] AS prediction").drop("outputs")
 
 
-def predict_arrivals(features: DataFrame, models: DataFrame) -> DataFrame:
-    """Add the four members, their ``ensemble_mean``, ``no_data`` and the ``prediction``.
+def predict_arrivals(
+    features: DataFrame, models: DataFrame, folds: int = STANDARD_FOLDS
+) -> DataFrame:
+    """Add the members, their ``ensemble_mean``, ``no_data`` and the ``prediction``.
 
     Rows of airports without models are dropped.
     """
+    names = member_columns(folds)
     members = apply_models(features, models, ["airport"], order="fold").selectExpr(
-        *features.columns, *(f"outputs[{index}] AS {name}" for index, name in enumerate(MEMBERS))
+        *features.columns, *(f"outputs[{index}] AS {name}" for index, name in enumerate(names))
     )
-    averaged = members.selectExpr("*", f"{mean_of(MEMBERS)} AS ensemble_mean")
+    averaged = members.selectExpr("*", f"{mean_of(names)} AS ensemble_mean")
     return zero_without_runway_data(averaged, "ensemble_mean")
 
 
@@ -98,14 +107,15 @@ def model_importance(models: DataFrame) -> DataFrame:
     return gains.selectExpr("airport", "fold", "feature", f"100 * nvl({share}, 0) AS importance")
 
 
-def rank_features(models: DataFrame) -> DataFrame:
+def rank_features(models: DataFrame, folds: int = STANDARD_FOLDS) -> DataFrame:
     """Each airport's features with their importance per fold, its mean, and the rank by that."""
-    per_fold = (f"max(if(fold = {fold}, importance, NULL)) AS fold_{fold}" for fold in FOLDS)
+    numbers = fold_numbers(folds)
+    per_fold = (f"max(if(fold = {fold}, importance, NULL)) AS fold_{fold}" for fold in numbers)
     rank = "row_number() OVER (PARTITION BY airport ORDER BY importance DESC, feature)"
     return (
         model_importance(models)
         .groupBy("airport", "feature")
         .agg(*exprs(*per_fold))
-        .selectExpr("*", mean_of([f"fold_{fold}" for fold in FOLDS]) + " AS importance")
+        .selectExpr("*", mean_of([f"fold_{fold}" for fold in numbers]) + " AS importance")
         .selectExpr("*", f"{rank} AS importance_rank")
     )

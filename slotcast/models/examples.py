@@ -1,25 +1,17 @@
-"""The two places where a model's rows can be summed: inside one task, or across the cluster.
+"""The rows of one model, and the sums over them from which its trees are grown.
 
-Both give the same trees. A missing feature value counts as lower than every number, so trees can
-tell it from 0.
+A missing feature value counts as lower than every number, so trees can tell it from 0.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from slotcast.config import Boosting
-from slotcast.functions import exprs
-from slotcast.models.boosting import Bins
 from slotcast.schemas import LABEL
-from slotcast.session import materialize
-
-TREES_PER_CHECKPOINT = 10
 
 
 def value_matrix(rows: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
@@ -33,8 +25,38 @@ def row_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
 
 
-class TaskExamples:
-    """Rows that fit in one task's memory.
+class Bins:
+    """The value ranges of all features, numbered in one sequence.
+
+    Splitting at a bin sends the rows above its ``threshold`` to the right.
+    """
+
+    def __init__(self, upper_ends: Sequence[Sequence[float]]) -> None:
+        sizes = [len(ends) for ends in upper_ends]
+        self.count = sum(sizes)
+        self.threshold = np.concatenate(upper_ends)
+        self.feature = np.repeat(np.arange(len(sizes)), sizes)
+        self.last = np.cumsum(sizes) - 1
+        self.first = self.last - sizes + 1
+
+    def locate(self, values: np.ndarray) -> np.ndarray:
+        """The bin of every value in a rows-by-features matrix."""
+        return np.column_stack(
+            [
+                first + np.searchsorted(self.threshold[first:last], column)
+                for first, last, column in zip(self.first, self.last, values.T)
+            ]
+        )
+
+    def accumulate(self, sums: np.ndarray) -> np.ndarray:
+        """Turn sums per bin, on the last axis, into sums up to each bin of the same feature."""
+        totals = sums[..., : self.last[0] + 1].sum(axis=-1, keepdims=True)
+        sums[..., self.first[1:]] -= totals
+        return sums.cumsum(axis=-1)
+
+
+class Examples:
+    """The rows of one model, with what its trees so far leave unexplained.
 
     They are sorted, so the model does not depend on the order in which the shuffle delivered them.
     """
@@ -55,20 +77,23 @@ class TaskExamples:
         self._residual = label - self.mean_label
 
     def start_tree(self) -> None:
-        """See ``Examples``."""
+        """Put all rows in one leaf."""
         self._leaf = np.zeros(len(self._weight), dtype=np.intp)
         self._n_leaves = 1
         self._amounts = np.stack([self._weight * self._residual, self._weight])
 
     def split(self, bin_no: int) -> None:
-        """See ``Examples``."""
+        """Double the leaves: the rows above a bin move to the new, upper half."""
         self._went_right = self._bins_by_feature[self.bins.feature[bin_no]] > bin_no
         self._parent = self._leaf
         self._leaf = self._parent + self._went_right * self._n_leaves
         self._n_leaves *= 2
 
     def left_sums(self) -> np.ndarray:
-        """See ``Examples``. Only the last split's smaller side is summed; the other follows."""
+        """The fitted rows' residual sum and number, per leaf and up to each bin; once per level.
+
+        Only the last split's smaller side is summed; the other follows.
+        """
         if self._n_leaves == 1:
             fitted = self._fitted
             self._sums = self._add_up(self._bins_by_row[fitted], self._amounts[:, fitted], 1)
@@ -84,7 +109,7 @@ class TaskExamples:
         return self._sums
 
     def finish_tree(self, leaves: np.ndarray) -> tuple[float, float | None]:
-        """See ``Examples``."""
+        """Add leaf values to the predictions; return the fitted and, if any, the held-out RMSE."""
         self._residual -= leaves.take(self._leaf)
         return self._rmse(self._fitted), self._rmse(self._held_out)
 
@@ -98,78 +123,3 @@ class TaskExamples:
     def _rmse(self, rows: slice) -> float | None:
         weight, residual = self._weight[rows], self._residual[rows]
         return np.sqrt((weight * residual**2).sum() / weight.sum()) if len(weight) else None
-
-
-class ClusterExamples:
-    """Rows that stay spread over the cluster, for a model of any size.
-
-    Each tree level is one aggregation. Only its sums come back, and their number is fixed by the
-    settings: leaves times features times bins.
-    """
-
-    def __init__(self, rows: DataFrame, settings: Boosting) -> None:
-        fitted = rows.where("NOT held_out")
-        self.bins = bins = self._cut(fitted, settings)
-        self.mean_label = fitted.selectExpr(f"sum(weight * {LABEL}) / sum(weight)").first()[0]
-        carried = ["held_out", "weight", "residual"]
-
-        def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                row_bins = row_lists(bins.locate(value_matrix(batch, settings.features)))
-                yield batch.select(carried).append_column("bins", row_bins)
-
-        centred = rows.withColumn("residual", F.col(LABEL) - self.mean_label)
-        schema = "held_out boolean, weight bigint, residual double, bins array<bigint>"
-        self._rows = materialize(centred.mapInArrow(locate, schema))
-        self._n_trees = 0
-
-    def start_tree(self) -> None:
-        """See ``Examples``."""
-        self._leaf = "0"
-        self._n_leaves = 1
-
-    def split(self, bin_no: int) -> None:
-        """See ``Examples``."""
-        self._leaf += f" + if(bins[{self.bins.feature[bin_no]}] > {bin_no}, {self._n_leaves}, 0)"
-        self._n_leaves *= 2
-
-    def left_sums(self) -> np.ndarray:
-        """See ``Examples``."""
-        cells = (
-            self._rows.where("NOT held_out")
-            .selectExpr("*", f"{self._leaf} AS leaf", "explode(bins) AS bin")
-            .groupBy("leaf", "bin")
-            .agg(*exprs("sum(weight * residual)", "sum(weight)"))
-        )
-        leaf, bin_no, *amounts = (column.to_numpy() for column in cells.toArrow().columns)
-        sums = np.zeros((2, self._n_leaves, self.bins.count))
-        sums[:, leaf, bin_no] = amounts
-        return self.bins.accumulate(sums)
-
-    def finish_tree(self, leaves: np.ndarray) -> tuple[float, float | None]:
-        """See ``Examples``."""
-        values = ", ".join(f"{value!r}D" for value in leaves.tolist())
-        remaining = F.expr(f"residual - array({values})[{self._leaf}]")
-        self._rows = self._rows.withColumn("residual", remaining)
-        self._n_trees += 1
-        if self._n_trees % TREES_PER_CHECKPOINT == 0:
-            self._rows = materialize(self._rows)
-        rmse = F.expr("sqrt(sum(weight * residual * residual) / sum(weight))")
-        by_held_out = dict(self._rows.groupBy("held_out").agg(rmse).collect())
-        return by_held_out[False], by_held_out.get(True)
-
-    @staticmethod
-    def _cut(fitted: DataFrame, settings: Boosting) -> Bins:
-        """Divide each feature's distinct values evenly into at most ``max_bins`` ranges."""
-        values = ", ".join(f"coalesce({name}, double('-inf'))" for name in settings.features)
-        tile = f"ntile({settings.max_bins}) OVER (PARTITION BY feature_no ORDER BY value)"
-        upper_ends = (
-            fitted.selectExpr(f"posexplode(array({values})) AS (feature_no, value)")
-            .distinct()
-            .selectExpr("*", f"{tile} AS tile")
-            .groupBy("feature_no", "tile")
-            .agg(F.expr("max(value) AS upper_end"))
-            .groupBy("feature_no")
-            .agg(F.expr("sort_array(collect_list(upper_end))"))
-        )
-        return Bins([ends for _, ends in sorted(upper_ends.collect())])

@@ -14,7 +14,7 @@ from slotcast.dataset import Dataset
 from slotcast.functions import exprs
 from slotcast.models.baseline import score_baseline_folds
 from slotcast.models.ensembles import fit_ensembles, kept_rounds, score_folds
-from slotcast.models.fitting import apply_models, fit_models
+from slotcast.models.fitting import apply_models, fit_growing_models
 from slotcast.operators.folds import assign_folds, labelled_weeks
 from slotcast.schemas import BUCKET_KEY, COUNTS, LABEL, LOOKBACK, NEIGHBOURS
 from slotcast.session import materialize, run_together
@@ -30,8 +30,6 @@ DROPPED_FEATURES = {
     "no_lookback": LOOKBACK,
 }
 
-# Without later labels nothing can say when to stop, so these models are small and of fixed length.
-FIXED_LENGTH_BOOSTING = Boosting(max_rounds=60, learning_rate=0.1, depth=4)
 FIRST_BACKTEST_WEEK = 2
 
 
@@ -103,31 +101,35 @@ def ablate_features(
     )
 
 
-def backtest_by_week(features: DataFrame, settings: Boosting = FIXED_LENGTH_BOOSTING) -> DataFrame:
+def backtest_by_week(features: DataFrame, settings: Boosting = STANDARD_BOOSTING) -> DataFrame:
     """Predict each labelled week, from an airport's third on, with a model of its earlier weeks.
 
-    A model starts from the mean of the labels it is fitted on, which also serves as the baseline.
+    The last of those weeks decides when boosting stops. The baseline is their mean label.
     """
     keys = ["airport", "week_no"]
-    last_week = "max(week_no) OVER (PARTITION BY airport) AS last_week"
-    weeks = materialize(labelled_weeks(features).selectExpr("*", last_week))
-    examples = (
-        weeks.selectExpr("*", f"greatest(week_no + 1, {FIRST_BACKTEST_WEEK}) AS first_use")
-        .where("first_use <= last_week")
+    rows = labelled_weeks(features)
+    in_order = "PARTITION BY airport ORDER BY week_no"
+    earlier = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    weeks = (
+        rows.groupBy(*keys)
+        .agg(*exprs(f"sum({LABEL}) AS arrivals", "count(*) AS n_rows"))
         .selectExpr(
-            "* EXCEPT (week_no)",
-            "explode(sequence(first_use, last_week)) AS week_no",
-            "1L AS weight",
-            "false AS held_out",
+            *keys,
+            f"sum(arrivals) {earlier} / sum(n_rows) {earlier} AS baseline_prediction",
+            f"lead(week_no) OVER ({in_order}) AS held_out_until",
+            "max(week_no) OVER (PARTITION BY airport) AS last_step",
         )
     )
-    models = materialize(fit_models(examples, keys, settings))
-    return (
-        apply_models(weeks, models, keys)
-        .join(models.selectExpr(*keys, "base AS baseline_prediction"), keys)
-        .selectExpr(
-            *BUCKET_KEY, "week_no", LABEL, "baseline_prediction", "outputs[0] AS prediction"
-        )
+    rows = materialize(rows.join(weeks, keys).selectExpr("*", "week_no AS step"))
+    examples = rows.selectExpr(
+        "*",
+        f"{FIRST_BACKTEST_WEEK} AS first_step",
+        "week_no + 1 AS valid_from",
+        "last_step AS valid_until",
+    )
+    models = fit_growing_models(examples, settings)
+    return apply_models(rows, models, ["airport", "step"], order="step").selectExpr(
+        *BUCKET_KEY, "week_no", LABEL, "baseline_prediction", "outputs[0] AS prediction"
     )
 
 
@@ -163,7 +165,7 @@ def measure_optimism(standard: DataFrame, leak_free: DataFrame) -> DataFrame:
 
 def tree_settings_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's cross-validated error for two tree depths and two learning rates."""
-    return search_settings(materialize(Dataset(spark, data_dir).training_set()))
+    return search_settings(Dataset(spark, data_dir).training_set())
 
 
 def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,12 +175,12 @@ def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The honest forecast error: every week predicted from earlier ones, on leak-free features."""
-    return backtest_by_week(Dataset(spark, data_dir).features(LEAK_FREE_FEATURES))
+    return backtest_by_week(materialize(Dataset(spark, data_dir).features(LEAK_FREE_FEATURES)))
 
 
 def model_skill_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """At which airports and horizons the trees beat the bias-corrected count, and by how much."""
-    training_set = materialize(Dataset(spark, data_dir).training_set())
+    training_set = Dataset(spark, data_dir).training_set()
     return compare_with_baseline(training_set, materialize(fit_ensembles(training_set)))
 
 

@@ -3,8 +3,7 @@
 More traffic does not give an airport more training rows: it has 72 forecast buckets a day. What
 grows is the number of models, one per airport, fold and setting. So Spark shuffles each model's
 rows together and fits all models in one stage, instead of running thousands of small jobs per
-model. Group sizes are checked first, and a model with too many rows for a task is fitted by
-cluster-wide aggregations.
+model.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from slotcast.config import Boosting
 from slotcast.models.boosting import boost
-from slotcast.models.examples import ClusterExamples, TaskExamples, row_lists, value_matrix
+from slotcast.models.examples import Examples, row_lists, value_matrix
 from slotcast.schemas import LABEL, ddl
 from slotcast.session import task_count
 
@@ -34,6 +33,8 @@ MODEL_COLUMNS = {
 
 # Models differ in cost, so fitting is cut into several tasks per core to even them out.
 FITTING_WAVES = 4
+# How many successive models of a growing history one task fits.
+STEPS_PER_TASK = 13
 
 
 def merge_equal_rows(rows: DataFrame, keys: Sequence[str], *variants: Boosting) -> DataFrame:
@@ -52,7 +53,7 @@ def fit_models(examples: DataFrame, keys: Sequence[str], *variants: Boosting) ->
     """Fit one model per ``keys`` and variant of the settings.
 
     Args:
-        examples: Stored rows with the keys, the features, the label, ``weight`` and ``held_out``.
+        examples: Rows with the keys, the features, the label, ``weight`` and ``held_out``.
             Held-out rows only decide when to stop, and every group needs one that is not.
 
     Returns:
@@ -70,28 +71,52 @@ def fit_models(examples: DataFrame, keys: Sequence[str], *variants: Boosting) ->
     def fit_in_task(own: pa.Table) -> pa.Table:
         key = {name: own[name][0].as_py() for name in group}
         settings = variants[key["variant"]]
-        model = boost(TaskExamples(own, settings), settings)
+        model = boost(Examples(own, settings), settings)
         return pa.Table.from_pylist([key | model], arrow_schema)
 
-    large_models = []
-    for key in _oversized_groups(examples, keys, min(each.max_task_rows for each in variants)):
-        is_own = F.struct(*keys) == F.struct(*(F.lit(key[name]).alias(name) for name in keys))
-        rows = rows.where(~is_own)
-        for variant, settings in enumerate(variants):
-            model = boost(ClusterExamples(examples.where(is_own), settings), settings)
-            large_models.append({**key, "variant": variant, **model})
-
     spread = rows.repartition(FITTING_WAVES * task_count(spark), *group)
-    models = spread.groupBy(*group).applyInArrow(fit_in_task, schema)
-    if large_models:
-        stored = pa.Table.from_pylist(large_models, arrow_schema)
-        models = models.unionByName(spark.createDataFrame(stored, schema))
-    return models
+    return spread.groupBy(*group).applyInArrow(fit_in_task, schema)
+
+
+def fit_growing_models(examples: DataFrame, settings: Boosting) -> DataFrame:
+    """Fit one model per airport and ``step`` on the rows that are valid at that step.
 
+    Successive models share most of their rows. An airport's rows are therefore shuffled once per
+    ``STEPS_PER_TASK`` steps, and the task picks each model's rows from them.
+
+    Args:
+        examples: Rows with the airport, the features and the label, and with four step numbers:
+            models are wanted from the airport's ``first_step`` to its ``last_step``, and the row
+            is valid from ``valid_from`` to ``valid_until``. Up to ``held_out_until`` it only
+            decides when to stop, unless that leaves nothing to fit.
+
+    Returns:
+        The airport, the ``step`` and ``MODEL_COLUMNS``, for the steps that have valid rows.
+    """
+    steps = ["first_step", "last_step", "valid_from", "valid_until", "held_out_until"]
+    first, last = "greatest(first_step, valid_from)", "least(last_step, valid_until)"
+    blocks = f"sequence(first DIV {STEPS_PER_TASK}, last DIV {STEPS_PER_TASK})"
+    rows = merge_equal_rows(examples.where(f"{first} <= {last}"), ["airport", *steps], settings)
+    rows = rows.selectExpr("*", f"{first} AS first", f"{last} AS last")
+    rows = rows.selectExpr("*", f"explode({blocks}) AS block")
+    schema = StructType.fromDDL(ddl({"airport": "string", "step": "int", **MODEL_COLUMNS}))
+    arrow_schema = to_arrow_schema(schema)
 
-def _oversized_groups(examples: DataFrame, keys: Sequence[str], max_rows: int) -> list[dict]:
-    sizes = examples.groupBy(*keys).count()
-    return [key.asDict() for key in sizes.where(f"count > {max_rows}").drop("count").collect()]
+    def fit_block(key: tuple[pa.Scalar, ...], own: pa.Table) -> pa.Table:
+        airport, block = (part.as_py() for part in key)
+        firsts, lasts = own["first"].to_numpy(), own["last"].to_numpy()
+        models = []
+        for step in range(block * STEPS_PER_TASK, (block + 1) * STEPS_PER_TASK):
+            valid = (firsts <= step) & (step <= lasts)
+            if valid.any():
+                held_out = step <= own["held_out_until"].to_numpy()[valid]
+                chosen = own.filter(valid).append_column("held_out", [held_out & ~held_out.all()])
+                model = boost(Examples(chosen, settings), settings)
+                models.append({"airport": airport, "step": step, **model})
+        return pa.Table.from_pylist(models, arrow_schema)
+
+    spread = rows.repartition(FITTING_WAVES * task_count(rows.sparkSession), "airport", "block")
+    return spread.groupBy("airport", "block").applyInArrow(fit_block, schema)
 
 
 def _evaluate(model: dict, rows: pa.Table) -> np.ndarray:

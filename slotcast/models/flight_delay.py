@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.config import FOLDS
+from slotcast.config import STANDARD_FOLDS
 from slotcast.dataset import Dataset
 from slotcast.functions.cycles import in_forecast_window
 from slotcast.functions.times import HOUR, WEEK, period_no, seconds_between
@@ -64,7 +64,8 @@ def predict_delays(examples: DataFrame) -> DataFrame:
     (first_second,) = examples.selectExpr(f"min({anchor_second})").first()
     if first_second is None:
         return examples.selectExpr(*EXAMPLE, "0D AS predicted_delay")
-    held_out = f"({anchor_second} - {first_second}) DIV {WEEK} % {len(FOLDS)} = {len(FOLDS) - 1}"
+    week_no = f"({anchor_second} - {first_second}) DIV {WEEK}"
+    held_out = f"{week_no} % {STANDARD_FOLDS} = {STANDARD_FOLDS - 1}"
 
     airports = (
         examples.where(f"NOT ({held_out})")

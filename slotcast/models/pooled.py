@@ -6,6 +6,7 @@ Its training rows grow with the number of airports, so it is fitted with MLlib's
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -13,30 +14,36 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from slotcast.config import FOLDS, STANDARD_BOOSTING
+from slotcast.config import STANDARD_BOOSTING, fold_numbers
 from slotcast.dataset import Dataset
+from slotcast.functions.cycles import CYCLE
+from slotcast.functions.times import period_no
 from slotcast.schemas import BUCKET_KEY, FEATURES, LABEL
 from slotcast.session import materialize, run_together, work_folder
 from slotcast.sources.feeds import union_all
 
+# Boosting ends when a tree lowers the held-out error by less than the tolerance's share of it.
 TREE_SETTINGS = {
-    "maxIter": 10,
+    "maxIter": STANDARD_BOOSTING.max_rounds,
+    "validationTol": 0.001,
     "stepSize": 0.15,
     "maxDepth": 4,
     "minInstancesPerNode": 20,
     "seed": STANDARD_BOOSTING.seed,
 }
 ROWS_PER_TASK = 100_000
+# One cycle in so many decides when to stop. A day has six, so these come at all times of day.
+CYCLES_PER_HELD_OUT = 5
 
 # MLlib's trees reject missing values. No feature is negative, so -1 keeps them apart from 0.
 MISSING = -1
 
 
-def fit_pooled(rows: DataFrame) -> PipelineModel:
+def fit_pooled(rows: DataFrame, settings: Mapping[str, float] = TREE_SETTINGS) -> PipelineModel:
     """A model that adds ``prediction`` to feature rows, with its feature order built in.
 
     The trees learn the label's distance from the combined count, which unlike the label itself is
-    comparable between a hub and an airstrip.
+    comparable between a hub and an airstrip. ``settings`` are those of ``GBTRegressor``.
     """
     inputs = [f"{name}_filled" for name in FEATURES]
     filled = ", ".join(f"coalesce({name}, {MISSING}) AS {name}_filled" for name in FEATURES)
@@ -44,21 +51,26 @@ def fit_pooled(rows: DataFrame) -> PipelineModel:
         SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),
         VectorAssembler(inputCols=inputs, outputCol="features"),
     ]
+    held_out = f"{period_no('bucket_start', CYCLE)} % {CYCLES_PER_HELD_OUT} = 0"
+    n_rows, n_held_out = rows.selectExpr("count(*)", f"count_if({held_out})").first()
+    # Rows that all lie on one side serve on both.
+    sides = held_out if 0 < n_held_out < n_rows else "explode(array(false, true))"
     # MLlib samples rows by position to place its splits, so a fixed order makes reruns agree.
-    ordered = rows.repartition(math.ceil(rows.count() / ROWS_PER_TASK), *BUCKET_KEY)
+    ordered = rows.repartition(math.ceil(n_rows / ROWS_PER_TASK), *BUCKET_KEY)
     examples = ordered.sortWithinPartitions(*BUCKET_KEY).selectExpr(
-        "*", f"{LABEL} - combined_arrivals AS label"
-    )
-    trees = GBTRegressor(predictionCol="correction", **TREE_SETTINGS).fit(
-        PipelineModel(preparation).transform(examples)
+        "*", f"{LABEL} - combined_arrivals AS label", f"{sides} AS held_out"
     )
+    trees = GBTRegressor(predictionCol="correction", validationIndicatorCol="held_out", **settings)
+    trees = trees.fit(PipelineModel(preparation).transform(examples))
     total = SQLTransformer(
         statement="SELECT *, combined_arrivals + correction AS prediction FROM __THIS__"
     )
     return PipelineModel([*preparation, trees, total])
 
 
-def cross_validate_pooled(training_set: DataFrame, model_folder: str) -> DataFrame:
+def cross_validate_pooled(
+    training_set: DataFrame, model_folder: str, settings: Mapping[str, float] = TREE_SETTINGS
+) -> DataFrame:
     """Fit and save one pooled model per fold, and predict each row with the one that held it out.
 
     The prediction is null if no other fold has rows.
@@ -70,11 +82,11 @@ def cross_validate_pooled(training_set: DataFrame, model_folder: str) -> DataFra
         held_out = training_set.where(f"fold = {fold}")
         if not present - {fold}:
             return held_out.selectExpr(*columns, "double(NULL) AS prediction")
-        model = fit_pooled(training_set.where(f"fold != {fold}"))
+        model = fit_pooled(training_set.where(f"fold != {fold}"), settings)
         model.write().overwrite().save(f"{model_folder}/pooled_fold_{fold}")
         return model.transform(held_out).selectExpr(*columns, "prediction")
 
-    fits = (partial(predict, fold) for fold in FOLDS)
+    fits = (partial(predict, fold) for fold in fold_numbers())
     return union_all(run_together(training_set.sparkSession, *fits))
 
 

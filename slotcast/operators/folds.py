@@ -4,52 +4,62 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from slotcast.config import FOLDS
+from slotcast.config import STANDARD_FOLDS, fold_numbers
 from slotcast.functions import exprs
 from slotcast.functions.times import WEEK, seconds_between
+from slotcast.operators.joins import look_up
 from slotcast.schemas import LABEL
 
-ALL_FOLDS = f"array({', '.join(map(str, FOLDS))})"
+
+def all_folds(folds: int = STANDARD_FOLDS) -> str:
+    """An array of the numbers of so many folds."""
+    return f"array({', '.join(map(str, fold_numbers(folds)))})"
 
 
 def labelled_weeks(features: DataFrame) -> DataFrame:
-    """The labelled rows, with the whole weeks elapsed since their airport's first one."""
-    elapsed = seconds_between("min(bucket_start) OVER (PARTITION BY airport)", "bucket_start")
-    return features.where(f"{LABEL} IS NOT NULL").selectExpr(
-        "*", f"CAST({elapsed} DIV {WEEK} AS INT) AS week_no"
-    )
+    """The labelled rows, with the whole weeks elapsed since their airport's first one.
+
+    ``features`` is read twice, so it should be a stored table.
+    """
+    labelled = features.where(f"{LABEL} IS NOT NULL")
+    origins = labelled.groupBy("airport").agg(*exprs("min(bucket_start) AS origin"))
+    week_no = f"CAST({seconds_between('origin', 'bucket_start')} DIV {WEEK} AS INT) AS week_no"
+    return look_up(labelled, origins, ["airport"], "inner").selectExpr(*features.columns, week_no)
 
 
-def assign_folds(features: DataFrame) -> DataFrame:
-    """The labelled rows with their ``fold``: weeks take turns, so fold 1 is weeks 0, 4, 8, ...
+def assign_folds(features: DataFrame, folds: int = STANDARD_FOLDS) -> DataFrame:
+    """The labelled rows with their ``fold``: weeks take turns, so of four, fold 1 is 0, 4, 8, ...
 
     Holding out whole weeks keeps neighbouring buckets, which are much alike, on the same side.
     """
-    return labelled_weeks(features).selectExpr("*", f"week_no % {len(FOLDS)} + 1 AS fold")
+    return labelled_weeks(features).selectExpr("*", f"week_no % {folds} + 1 AS fold")
 
 
-def with_all_folds(training_set: DataFrame) -> DataFrame:
+def with_all_folds(training_set: DataFrame, folds: int = STANDARD_FOLDS) -> DataFrame:
     """The rows of the airports that have rows in every fold, and so can be cross-validated."""
-    folds_present = "bit_count(bit_or(shiftleft(1, fold)) OVER (PARTITION BY airport))"
+    folds_present = "size(collect_set(fold) OVER (PARTITION BY airport))"
     return (
         training_set.selectExpr("*", f"{folds_present} AS folds_present")
-        .where(f"folds_present = {len(FOLDS)}")
+        .where(f"folds_present = {folds}")
         .drop("folds_present")
     )
 
 
-def empty_folds(features: DataFrame, training_set: DataFrame) -> DataFrame:
+def empty_folds(
+    features: DataFrame, training_set: DataFrame, folds: int = STANDARD_FOLDS
+) -> DataFrame:
     """Every airport of ``features`` with each ``empty_fold`` that keeps it from being trained."""
-    wanted = features.select("airport").distinct().selectExpr("*", f"explode({ALL_FOLDS}) AS fold")
+    airports = features.select("airport").distinct()
+    wanted = airports.selectExpr("*", f"explode({all_folds(folds)}) AS fold")
     present = training_set.select("airport", "fold").distinct()
     return wanted.join(present, ["airport", "fold"], "anti").withColumnRenamed("fold", "empty_fold")
 
 
-def once_per_fold(training_set: DataFrame) -> DataFrame:
+def once_per_fold(training_set: DataFrame, folds: int = STANDARD_FOLDS) -> DataFrame:
     """Each row once for every fold's model, with ``held_out`` true for the row's own fold."""
     return (
         training_set.withColumnRenamed("fold", "own_fold")
-        .selectExpr("*", f"explode({ALL_FOLDS}) AS fold")
+        .selectExpr("*", f"explode({all_folds(folds)}) AS fold")
         .selectExpr("*", "fold = own_fold AS held_out")
         .drop("own_fold")
     )

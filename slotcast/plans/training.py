@@ -1,54 +1,61 @@
-"""Stage 3: train, evaluate and save four boosted-tree models per airport.
+"""Stage 3: train, evaluate and save one boosted-tree model per airport and fold.
 
 A model folder holds the table ``models``, with one row per airport and fold that includes the
-feature order, and the reports on them.
+feature order, the recipe of their features, and the reports on them.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from slotcast.config import FOLDS, STANDARD_BOOSTING, Boosting
+from slotcast.config import STANDARD_BOOSTING, STANDARD_FOLDS, Boosting, fold_numbers
 from slotcast.dataset import Dataset
 from slotcast.functions.values import count_true
 from slotcast.models.ensembles import error_curves, fit_ensembles, rank_features, score_folds
 from slotcast.models.fitting import MODEL_COLUMNS
 from slotcast.operators.folds import assign_folds, empty_folds
 from slotcast.operators.metrics import fold_metrics, mean_over_folds
-from slotcast.plans.features import TRAIN_FEATURES
+from slotcast.plans.features import BY_AIRPORT, TRAIN_FEATURES
 from slotcast.schemas import BUCKET_KEY, FEATURE_COLUMNS, FEATURES, LABEL
 from slotcast.session import materialize, run_together, work_folder
+from slotcast.sources.recipes import Recipe
 from slotcast.sources.tables import Table
 
 _ERRORS = {"n_rows": "bigint", "rmse": "double", "mae": "double", "r2": "double"}
 _RMSE_RANGE = {"min_rmse": "double", "max_rmse": "double"}
 
 TRAINING_SET = Table("training_set", {**FEATURE_COLUMNS, "week_no": "int", "fold": "int"})
-MODELS = Table("models", {"airport": "string", "fold": "int", **MODEL_COLUMNS})
+MODELS = Table(
+    "models",
+    {"airport": "string", "fold": "int", **MODEL_COLUMNS},
+    partitioned_by=BY_AIRPORT,
+    spread_by=BY_AIRPORT,
+)
 FOLD_METRICS = Table(
     "fold_metrics", {"airport": "string", "fold": "int", "subset": "string", **_ERRORS}
 )
 MEAN_METRICS = Table(
     "mean_metrics", {"airport": "string", "subset": "string", **_ERRORS, **_RMSE_RANGE}
 )
-IMPORTANCE = Table(
-    "feature_importance",
-    {
-        "airport": "string",
-        "feature": "string",
-        **{f"fold_{fold}": "double" for fold in FOLDS},
-        "importance": "double",
-        "importance_rank": "int",
-    },
-)
 SKIPPED_AIRPORTS = Table("skipped_airports", {"airport": "string", "empty_fold": "int"})
 
 
+def importance_table(folds: int = STANDARD_FOLDS) -> Table:
+    """Where each feature's importance in so many models is stored."""
+    per_fold = [f"fold_{fold}" for fold in fold_numbers(folds)]
+    shares = dict.fromkeys([*per_fold, "importance"], "double")
+    columns = {"airport": "string", "feature": "string", **shares, "importance_rank": "int"}
+    return Table("feature_importance", columns)
+
+
 def run_training_stage(
     spark: SparkSession,
     feature_folder: str,
     model_folder: str,
     settings: Boosting = STANDARD_BOOSTING,
+    folds: int = STANDARD_FOLDS,
 ) -> None:
     """Train on the stored train features, and write the models with their reports.
 
@@ -56,25 +63,32 @@ def run_training_stage(
     that got no models because a fold was empty.
     """
     features = TRAIN_FEATURES.read(spark, feature_folder)
-    training_set, models = run_together(
-        spark,
-        lambda: TRAINING_SET.store(assign_folds(features), model_folder),
-        lambda: MODELS.store(fit_ensembles(assign_folds(features), settings), model_folder),
-    )
+    recipe = replace(Recipe.read(spark, feature_folder), folds=folds)
+    training_set = TRAINING_SET.store(assign_folds(features, folds), model_folder)
+    with recipe.applying(spark, model_folder):
+        models = MODELS.store(fit_ensembles(training_set, settings, folds=folds), model_folder)
 
     def report_errors() -> None:
-        metrics = FOLD_METRICS.store(fold_metrics(score_folds(training_set, models)), model_folder)
-        MEAN_METRICS.write(mean_over_folds(metrics), model_folder)
+        metrics = fold_metrics(score_folds(training_set, models, folds))
+        MEAN_METRICS.write(mean_over_folds(FOLD_METRICS.store(metrics, model_folder)), model_folder)
 
     def report_importance() -> None:
-        IMPORTANCE.write(rank_features(models), model_folder)
+        importance_table(folds).write(rank_features(models, folds), model_folder)
 
     def report_skipped() -> None:
-        SKIPPED_AIRPORTS.write(empty_folds(features, training_set), model_folder)
+        SKIPPED_AIRPORTS.write(empty_folds(features, training_set, folds), model_folder)
 
     run_together(spark, report_errors, report_importance, report_skipped)
 
 
+def train_on_landed(data: Dataset) -> str:
+    """Run the training stage on a data folder's standard features, and return the model folder."""
+    work = work_folder(data.spark, "training")
+    TRAIN_FEATURES.write(data.features().where("split = 'train'"), work)
+    run_training_stage(data.spark, work, f"{work}/models")
+    return f"{work}/models"
+
+
 def training_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the training set, and return each row's week, fold and number of missing features."""
     training_set = Dataset(spark, data_dir).training_set()
@@ -87,14 +101,11 @@ def training_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_ensembles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the ensembles, and return each model's fitted and held-out errors."""
-    work = work_folder(spark, "training")
-    TRAIN_FEATURES.write(Dataset(spark, data_dir).features().where("split = 'train'"), work)
-    run_training_stage(spark, work, f"{work}/models")
-    return FOLD_METRICS.read(spark, f"{work}/models")
+    return FOLD_METRICS.read(spark, train_on_landed(Dataset(spark, data_dir)))
 
 
 def _cross_validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    training_set = materialize(Dataset(spark, data_dir).training_set())
+    training_set = Dataset(spark, data_dir).training_set()
     return score_folds(training_set, materialize(fit_ensembles(training_set)))
 
 

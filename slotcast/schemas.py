@@ -92,6 +92,15 @@ DELIVERY_COLUMNS = {
     "delivered_at": "timestamp_ntz",
     "csv_text": "string",
 }
+RECEIPT_COLUMNS = {
+    "gufi": "string",
+    "issued_text": "string",
+    "arrival_text": "string",
+    "departure_text": "string",
+    "feed": "string",
+    "airport": "string",
+    "received_at": "timestamp_ntz",
+}
 
 FLIGHT = ["airport", "gufi"]
 # The same key for operations that sort: Spark compares the start of the first column fastest.

@@ -36,13 +36,6 @@ class Files:
         system, target = self._resolve(pattern)
         return sorted(status.getPath().toString() for status in system.globStatus(target) or ())
 
-    def stamp(self, path: str) -> str:
-        """A short text that changes when files are added at ``path``, removed or resized."""
-        system, target = self._resolve(path)
-        summary = system.getContentSummary(target)
-        modified = system.getFileStatus(target).getModificationTime()
-        return f"{path}: {summary.getFileCount()} files, {summary.getLength()} bytes, at {modified}"
-
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
         system, target = self._resolve(path)

@@ -1,4 +1,4 @@
-"""The boosted trees themselves: splits, leaves, stopping, and the two ways of fitting."""
+"""The boosted trees themselves: splits, leaves, stopping, and fitting on a growing history."""
 
 from dataclasses import replace
 
@@ -9,9 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from slotcast.config import Boosting
+from slotcast.models import fitting
 from slotcast.models.boosting import boost
 from slotcast.models.ensembles import fit_ensembles, kept_rounds, model_importance, score_folds
-from slotcast.models.examples import TaskExamples
+from slotcast.models.examples import Examples
 from slotcast.operators.metrics import fold_metrics
 from slotcast.schemas import LABEL
 from slotcast.session import materialize
@@ -23,7 +24,7 @@ TWO_FEATURES = Boosting(features=("a", "b"))
 def fit(rows: list[tuple], boosting: Boosting) -> dict:
     merged = [(*row, weight) for row, weight in bag(rows).items()]
     table = pa.table(list(zip(*merged)), names=["a", "b", LABEL, "held_out", "weight"])
-    return boost(TaskExamples(table, boosting), boosting)
+    return boost(Examples(table, boosting), boosting)
 
 
 def merit(residual: np.ndarray, leaf: np.ndarray) -> float:
@@ -79,16 +80,23 @@ def test_settings_must_be_positive():
         Boosting(depth=0)
 
 
-def test_cluster_wide_fitting_gives_the_same_models(spark):
-    large = toy_training_set(spark, "large")
-    rows = large.union(large.where("horizon = 1")).union(toy_training_set(spark, "small", rows=40))
-    rows = materialize(rows.replace(0, None, ["tbfm_arrivals"]))
-    in_task = Boosting(max_rounds=3, depth=2, learning_rate=0.5, max_bins=4)
-    predictions = [
-        score_folds(rows, materialize(fit_ensembles(rows, boosting)))
-        for boosting in (in_task, replace(in_task, max_task_rows=100))
-    ]
-    assert_same_table(*predictions)
+def test_models_of_a_growing_history_equal_those_fitted_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(fitting, "STEPS_PER_TASK", 3)
+    quick = Boosting(max_rounds=3, depth=2)
+    rows = toy_training_set(spark, "KAAA", "KBBB").selectExpr(
+        "*",
+        "2 AS first_step",
+        "4 AS last_step",
+        "fold AS valid_from",
+        "fold + 2 AS valid_until",
+        "fold AS held_out_until",
+    )
+    copies = rows.selectExpr("*", "explode(array(2, 3, 4)) AS step")
+    copies = copies.where("step BETWEEN valid_from AND valid_until")
+    copies = copies.selectExpr("*", "1 AS weight", "step = fold AS held_out")
+    together = fitting.fit_growing_models(rows, quick)
+    apart = fitting.fit_models(copies, ["airport", "step"], quick).drop("variant")
+    assert sorted(together.collect()) == sorted(apart.collect())
 
 
 def test_saved_trees_reproduce_the_errors_seen_in_fitting(spark):

@@ -1,12 +1,13 @@
 """Jobs that update stored tables end where a full rebuild does."""
 
 from collections import defaultdict
+from functools import partial
+from unittest import mock
 
 import pytest
 
 from slotcast.config import Boosting
 from slotcast.dataset import Dataset
-from slotcast.operators.deliveries import REJECTED_DELIVERIES, Deliveries
 from slotcast.operators.estimates import latest_estimates
 from slotcast.operators.movements import count_movements
 from slotcast.plans import refresh
@@ -20,8 +21,10 @@ from tests import brute_force
 from tests.support import (
     Stop,
     assert_same_table,
+    at,
     bag,
     delivery,
+    report,
     rows_of,
     run_sql,
     stop_after_commits,
@@ -66,11 +69,11 @@ def test_merge_summary_is_like_brute_force(spark, any_folder, merged):
 
 def test_stopped_merge_can_be_repeated(spark, rough, tmp_path):
     data, store = Dataset(spark, rough), LandedStore(spark, str(tmp_path))
-    store.initialize(data.landed())
-    deliveries = Deliveries.parse(data.deliveries())
+    store.initialize(data)
+    deliveries = data.deliveries()
     with stop_after_commits(1), pytest.raises(Stop):
         store.merge(deliveries)
-    store.initialize(data.landed())
+    store.initialize(data)
     store.merge(deliveries)
 
     expected = brute_force.merged_tables(rough)
@@ -88,9 +91,9 @@ def test_merge_reports_what_it_rejects(spark, dataset, tmp_path):
             delivery(4, f"{name}.bak", header),
         ]
     )
-    LandedStore(spark, str(tmp_path)).merge(Deliveries.parse(data.deliveries()))
-    rejected = REJECTED_DELIVERIES.read(spark, str(tmp_path))
-    assert rows_of(rejected, "delivery_id", "problem", "record_no") == [
+    store = LandedStore(spark, str(tmp_path))
+    store.merge(data.deliveries())
+    assert rows_of(store.rejected.read(), "delivery_id", "problem", "record_no") == [
         (1, "overlong_record", 2),
         (2, "no_header", 0),
         (3, "other_header", 0),
@@ -146,21 +149,56 @@ def test_changed_feature_rows_are_listed(spark, any_folder, merged):
 def test_refreshed_tables_equal_a_rebuild(spark, rough, tmp_path):
     data, folder = Dataset(spark, rough), str(tmp_path / "store")
     merged = write_folder(tmp_path / "merged", **brute_force.merged_tables(rough))
-    deliveries = Deliveries.parse(data.deliveries())
+    store = LandedStore(spark, folder)
+    store.initialize(data)
+    store.merge(data.deliveries().where("delivery_id > 500"))
+    store.merge(data.deliveries().where("delivery_id <= 500"))
 
     def check(table: RevisedTable, start, update, statement):
         table.commit(0, start)
-        with stop_after_commits(0), pytest.raises(Stop):
-            update(table, data, deliveries)
-        update(table, data, deliveries)
+        for commits in (0, 1):
+            with stop_after_commits(commits), pytest.raises(Stop):
+                update(table, store)
+        assert update(table, store).isEmpty()
         assert_same_table(table.read(), run_sql(statement, merged))
-        assert update(table, data, deliveries).isEmpty()
-        assert table.next_revision() == 2
+        assert table.next_revision() == 3
 
     movements = refresh.movement_store(spark, folder)
     features = refresh.feature_store(spark, folder)
+    refresh_features = partial(refresh.refresh_features, requests=data.requests())
     check(movements, count_movements(data.reports()), refresh.refresh_movements, "movement_counts")
-    check(features, data.features(), refresh.refresh_features, "feature_table")
+    check(features, data.features(), refresh_features, "feature_table")
+
+
+@pytest.mark.parametrize("order", [(1, 2, 3), (3, 2, 1)])
+def test_files_may_be_applied_one_at_a_time_in_any_order(spark, dataset, tmp_path, order):
+    header, name = ",".join(RUNWAYS.header), "KAAA_2024-01-01.runways_data_set.csv"
+    data = dataset(
+        runway_reports=[report("replaced", "09:00"), report("kept", "09:00", split="test")],
+        daily_files=[
+            delivery(1, f"a/{name}", header, "withdrawn,2024-01-01 05:00:00,,", split="test"),
+            delivery(2, f"b/{name}", header, "B,2024-01-01 01:00:00,,"),
+            delivery(3, f"a/{name}", header, "A,2024-01-01 01:30:00,,"),
+        ],
+    )
+    store = LandedStore(spark, str(tmp_path), [RUNWAYS])
+    table = refresh.movement_store(spark, str(tmp_path))
+    store.initialize(data)
+    table.commit(0, count_movements(data.reports()))
+    for delivery_id in order:
+        store.merge(data.deliveries().where(f"delivery_id = {delivery_id}"))
+        refresh.refresh_movements(table, store)
+    assert rows_of(table.read(), "split", "bucket_start", "movements") == [
+        ("test", at("09:00"), 1),
+        ("train", at("01:00"), 1),
+        ("train", at("01:15"), 0),
+        ("train", at("01:30"), 1),
+    ]
+
+    with stop_after_commits(0), mock.patch("slotcast.plans.merge.delivered_lines") as parse:
+        store.merge(data.deliveries())
+        assert refresh.refresh_movements(table, store).isEmpty()
+    parse.assert_not_called()
 
 
 def test_compact_tables_give_the_same_estimates_and_counts(spark, rough, tmp_path):
@@ -199,6 +237,9 @@ def test_registry_trains_only_what_changed(spark, tmp_path):
     ]
     assert registry.active().count() == 16
 
+    registry.update(changed, 4, Boosting(max_rounds=2, depth=2))
+    assert bag(registry.active().selectExpr("model_version", "size(trees)")) == {(4, 2): 16}
+
 
 def test_retraining_follows_the_merged_training_rows(spark, any_folder, merged):
     def trainable(folder):

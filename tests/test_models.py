@@ -136,6 +136,10 @@ def test_pooled_model_predicts_every_airport(spark, medium):
     spread = rows.groupby("airport")[LABEL].std()
     assert (rmse_by_airport(rows, "prediction") < 0.9 * spread).mean() > 0.5
 
+    # A model without trees would predict the combined count.
+    counts = rmse_by_airport(run_sql("training_set", medium).to_pandas(), "combined_arrivals")
+    assert (rmse_by_airport(rows, "prediction") < 0.98 * counts).mean() > 0.5
+
 
 def test_pooled_model_reloads_and_ignores_its_own_fold(spark, tmp_path):
     rows = materialize(toy_training_set(spark, "KAAA", "KBBB").replace(0, None, ["tbfm_arrivals"]))

@@ -4,10 +4,12 @@ import re
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from slotcast.dataset import Dataset
-from slotcast.operators.deliveries import Deliveries
+from slotcast.operators.deliveries import merge_deliveries
 from slotcast.operators.estimates import latest_estimates
+from slotcast.operators.features import add_calendar, add_neighbours
 from slotcast.operators.ordered import (
     ROWS_BEFORE,
     ROWS_IN_GROUP,
@@ -16,11 +18,12 @@ from slotcast.operators.ordered import (
     previous,
 )
 from slotcast.plans.compaction import compact_feeds, read_compact_feeds
+from slotcast.plans.features import TRAIN_FEATURES
 from slotcast.reports.accuracy import landing_errors
 from slotcast.reports.flight_history import compare_feeds, estimate_versions
 from slotcast.schemas import TFM
 from slotcast.session import CHECKPOINT_SETTING, materialize, shared_folder
-from tests.support import assert_same_table
+from tests.support import assert_same_table, message, run_sql
 
 
 def executed_plan(rows) -> str:
@@ -30,19 +33,41 @@ def executed_plan(rows) -> str:
     return execution.executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@pytest.mark.parametrize("table", [Dataset.features, Dataset.training_set])
-def test_features_scan_each_table_once_and_stay_in_the_jvm(spark, small, setting, table):
+def test_features_scan_each_table_once_and_stay_in_the_jvm(spark, small, setting):
     setting("spark.sql.maxMetadataStringLength", "1000")
-    plan = executed_plan(table(Dataset(spark, small)))
+    plan = executed_plan(Dataset(spark, small).features())
     assert plan.count("FileScan parquet") == 4
     assert not re.search("remarks|meter_fix|file_date", plan)
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_folds_need_no_window_and_no_second_look_at_the_feeds(spark, small):
+    plan = executed_plan(Dataset(spark, small).training_set())
+    assert not re.search("Window|gufi|Python|InArrow|Cartesian|NestedLoop|SinglePartition", plan)
+
+
+def test_a_series_stretched_over_decades_is_spread_over_tasks(spark, dataset, tmp_path, setting):
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
+    wild = message("B", "00:20", "2004-01-01 01:20:00")
+    data = dataset(tfm_messages=[message("A", "00:10", "01:20"), wild])
+
+    def largest_share(rows) -> float:
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+        return max(sizes) / sum(sizes)
+
+    stored = TRAIN_FEATURES.store(data.features(), str(tmp_path))
+    with_neighbours = add_neighbours(add_calendar(data.forecast_counts()))
+    assert largest_share(data.forecast_counts()) < 0.6
+    assert largest_share(with_neighbours.where("next_tfm_arrivals + prev_tfm_arrivals >= 0")) < 0.6
+    assert len({re.search(r"part-\d+", path)[0] for path in stored.inputFiles()}) > 1
+    assert_same_table(stored, run_sql("feature_table", data.folder))
+
+
 def test_estimates_take_one_shuffle_after_a_partial_aggregation(spark, small):
     plan = executed_plan(Dataset(spark, small).estimates())
     assert plan.count("Exchange") == 1 and "Join" not in plan
     assert plan.index("Exchange") < plan.index("partial_max")
+    assert "HashAggregate" in plan and "Sort" not in plan and "ObjectHashAggregate" not in plan
 
 
 def test_input_hour_filter_reaches_the_compact_files(spark, small, tmp_path, setting):
@@ -54,7 +79,7 @@ def test_input_hour_filter_reaches_the_compact_files(spark, small, tmp_path, set
 
 def test_merging_a_few_days_does_not_shuffle_the_feed(spark, small):
     data = Dataset(spark, small)
-    (merged,) = Deliveries.parse(data.deliveries()).merged_into(data.landed(TFM)).values()
+    (merged,) = merge_deliveries(data.landed(TFM), data.deliveries()).values()
     assert "SortMergeJoin" not in merged._jdf.queryExecution().executedPlan().toString()
 
 
