@@ -10,12 +10,13 @@ from slotcast.operators.series import fill_gaps
 from slotcast.schemas import FLIGHT, MOVEMENT_SERIES
 
 
-def reported_movements(reports: DataFrame) -> DataFrame:
+def reported_movements(reports: DataFrame, *carried: str) -> DataFrame:
     """One row per valid time in a report, with its ``direction`` and ``moved_at``; repeats stay."""
     return reports.selectExpr(
         "airport",
         "split",
         "gufi",
+        *carried,
         "stack(2, 'arrival', arrival_time, 'departure', departure_time) AS (direction, moved_at)",
     ).where("moved_at IS NOT NULL")
 

@@ -1,8 +1,10 @@
-"""Forecasts as an operator would get them: once per cycle, on time, and never revised.
+"""Forecasts as an operator would get them: once per cycle, at its anchor, and never revised.
 
-Each airport has a clock, the latest issue time of its messages. A cycle is published in the first
-batch that takes the clock to its anchor, from the rows that have come by then. The airport's model
-is refitted on the labels so far only after that, so it never knows the buckets it forecasts.
+The job reads rows in the order in which they were received, and everything it decides follows from
+those times, never from where a batch ends. A cycle is published when its anchor falls due, from the
+rows known at the anchor. An airport's model is fitted after its first day and then every week, on
+the features that were served and the labels known at that moment. A batch that spans many anchors
+and refits does all of them, in one stage each.
 """
 
 from __future__ import annotations
@@ -11,171 +13,221 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotcast.config import Boosting
-from slotcast.dataset import Dataset
+from slotcast.config import STANDARD_BOOSTING, Boosting
+from slotcast.dataset import RECEIPTS
 from slotcast.functions import exprs
-from slotcast.functions.cycles import BUCKET, CYCLE, HORIZONS, anchor_of, in_input_hour
-from slotcast.functions.times import DAY, WEEK, day_of, plus_seconds, seconds_between
+from slotcast.functions.cycles import CYCLE, anchor_of, bucket_of
+from slotcast.functions.times import DAY, WEEK, day_of, period_no
 from slotcast.functions.values import not_negative
-from slotcast.models.experiments import FIXED_LENGTH_BOOSTING
-from slotcast.models.fitting import MODEL_COLUMNS, apply_models, fit_models, merge_equal_rows
-from slotcast.operators.counts import assign_split
-from slotcast.operators.features import assemble_features
-from slotcast.schemas import BUCKET_KEY, COUNTS, FEEDS, LABEL, LOOKBACK
+from slotcast.models.fitting import MODEL_COLUMNS, apply_models, fit_growing_models
+from slotcast.operators.estimates import ANCHORED_FLIGHT
+from slotcast.operators.serving import (
+    MOVEMENT,
+    anchor_of_cycle,
+    buckets_of_cycles,
+    known_at_anchor,
+    live_features,
+    next_cycle_no,
+    received_estimates,
+    received_movements,
+)
+from slotcast.schemas import BUCKET_KEY, LABEL, UNLABELLED_COLUMNS
 from slotcast.session import run_together, work_folder
-from slotcast.sources.feeds import Feeds
-from slotcast.sources.revisions import RevisedTable
+from slotcast.sources.revisions import RevisedTable, per_day
 from slotcast.sources.tables import Table
 from slotcast.streaming.backfill import backfill
-from slotcast.streaming.forecasts import LiveCounts
+from slotcast.streaming.estimates import ANCHORED_FLIGHTS
 from slotcast.streaming.job import Inbox, StreamJob, part, tagged
 
-FIRST_FIT_AFTER = DAY
-REFIT_EVERY = WEEK
+FIRST_FIT_CYCLES = DAY // CYCLE
+REFIT_CYCLES = WEEK // CYCLE
+# One cycle in so many only decides when boosting stops. These come at all times of day.
+CYCLES_PER_HELD_OUT = 5
 
-CLOCKS = Table("clocks", {"airport": "string", "since": "timestamp_ntz", "clock": "timestamp_ntz"})
-LIVE_MODELS = Table(
-    "live_models", {"airport": "string", "trained_until": "timestamp_ntz", **MODEL_COLUMNS}
+_TIME = "timestamp_ntz"
+AIRPORTS = Table("airports", {"airport": "string", "first_cycle": "bigint"})
+CLOCK = Table("clock", {"name": "string", "next_cycle": "bigint"})
+MOVEMENTS = Table(
+    "movements", {**dict.fromkeys(MOVEMENT, "string"), "moved_at": _TIME, "received_at": _TIME}
 )
+SERVED_FEATURES = Table("served_features", UNLABELLED_COLUMNS)
+LIVE_MODELS = Table("live_models", {"airport": "string", "step": "int", **MODEL_COLUMNS})
 PUBLISHED = Table(
     "published_forecasts",
     {
         "airport": "string",
-        "anchor": "timestamp_ntz",
-        "bucket_start": "timestamp_ntz",
-        "split": "string",
-        "published_at": "timestamp_ntz",
-        "trained_until": "timestamp_ntz",
+        **dict.fromkeys(("anchor", "bucket_start", "published_at", "trained_until"), _TIME),
         "combined_arrivals": "bigint",
         "prediction": "double",
     },
 )
+_PER_WEEK = f"int({period_no('bucket_start', WEEK)})"
 
 
-def due_buckets(clocks: DataFrame) -> DataFrame:
-    """The forecast buckets of every cycle from an airport's first message up to its clock."""
-    first_anchor = anchor_of("since")
-    cycles = f"sequence(0, {seconds_between(first_anchor, 'clock')} DIV {CYCLE})"
-    return (
-        clocks.where(f"{first_anchor} <= clock")
-        .selectExpr("airport", "since", f"explode({cycles}) AS cycle_no")
-        .selectExpr("*", f"explode(sequence(0, {HORIZONS[-1]})) AS horizon")
-        .selectExpr(
-            "airport",
-            plus_seconds(first_anchor, f"cycle_no * {CYCLE} + horizon * {BUCKET}")
-            + " AS bucket_start",
-        )
-    )
+def _step_at(cycle_no: str) -> str:
+    """How many times an airport's model has been fitted by the anchor of a cycle."""
+    age = f"({cycle_no} - first_cycle)"
+    return f"int(if({age} < {FIRST_FIT_CYCLES}, 0, {age} DIV {REFIT_CYCLES} + 1))"
 
 
-def without_missed_deadlines(rows: DataFrame) -> DataFrame:
-    """Blank the input-hour times of rows that were filed on a later day, and so after their anchor.
+_FITTED_AT = anchor_of_cycle(
+    f"first_cycle + greatest({FIRST_FIT_CYCLES}, (step - 1) * {REFIT_CYCLES})"
+)
+
+
+def label_versions(served: DataFrame, movements: DataFrame, refits: DataFrame) -> DataFrame:
+    """Served rows with their labels as each refit knew them, as ``fit_growing_models`` takes them.
 
-    Models then learn from the same features that forecasts have, and a large batch cannot smuggle
-    in rows that came too late. Late reports of the forecast hours still count as labels.
+    A bucket is labelled once its cycle is past and any movement of its day is known, so that an
+    outage teaches nothing. A late report gives it a new version from the next refit on.
     """
-    times = ("arrival_time", "departure_time")
-    missed = {time: f"{in_input_hour(time)} AND file_date > {day_of(time)}" for time in times}
-    return rows.selectExpr(
-        f"* EXCEPT (issued_in_input_hour, {', '.join(times)})",
-        f"issued_in_input_hour AND file_date <= {day_of('issue_time')} AS issued_in_input_hour",
-        *(f"if(feed = 'runways' AND {missed[time]}, NULL, {time}) AS {time}" for time in times),
+    first_use = f"{_step_at(next_cycle_no('received_at') + ' - 1')} + 1 AS known_from"
+    known = movements.join(refits, "airport").selectExpr("*", first_use)
+    days = known.groupBy("airport", *exprs(f"{day_of('moved_at')} AS day"))
+    days = days.agg(*exprs("min(known_from) AS day_known_from"))
+    landings = (
+        known.where("direction = 'arrival'")
+        .groupBy("airport", *exprs(f"{bucket_of('moved_at')} AS bucket_start"), "known_from")
+        .count()
+        .groupBy(*BUCKET_KEY)
+        .agg(*exprs("sort_array(collect_list(struct(known_from, count))) AS landings"))
+    )
+    cycle_no = period_no("bucket_start", CYCLE)
+    later = "filter(nvl(landings.known_from, array()), step -> step > start)"
+    so_far = "filter(landings, part -> part.known_from <= valid_from).count"
+    return (
+        served.selectExpr("*", f"{day_of('bucket_start')} AS day")
+        .join(refits, "airport")
+        .join(days, ["airport", "day"])
+        .join(landings, BUCKET_KEY, "left")
+        .selectExpr("*", f"greatest({_step_at(cycle_no)} + 1, day_known_from) AS start")
+        .selectExpr("*", f"array_prepend({later}, start) AS starts")
+        .selectExpr("*", "posexplode(starts) AS (version, valid_from)")
+        .selectExpr(
+            "*",
+            "nvl(get(starts, version + 1) - 1, last_step) AS valid_until",
+            f"if({cycle_no} % {CYCLES_PER_HELD_OUT} = 0, last_step, 0) AS held_out_until",
+            f"nvl(reduce({so_far}, 0L, (total, count) -> total + count), 0) AS {LABEL}",
+        )
     )
 
 
 class DeadlineForecastStream(StreamJob):
-    """Appends twelve forecasts per airport and cycle, and refits each airport's model weekly.
+    """Appends twelve forecasts per airport and cycle.
 
     Until an airport has a model, its forecast is the combined count and ``trained_until`` is null.
+    Between refits a batch reads only the days of the cycles that fall due in it.
     """
 
-    feeds = FEEDS
+    arrival_order = period_no("received_at", 1)
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        requests: DataFrame,
-        settings: Boosting = FIXED_LENGTH_BOOSTING,
+        self, spark: SparkSession, folder: str, settings: Boosting = STANDARD_BOOSTING
     ) -> None:
         super().__init__(spark, folder)
-        self._requests = requests
+        table = partial(RevisedTable, spark, folder)
         self._settings = settings
-        self._counts = LiveCounts(spark, folder)
-        self._clocks = RevisedTable(spark, folder, CLOCKS, ["airport"])
-        self._models = RevisedTable(spark, folder, LIVE_MODELS, ["airport"])
-        self._published = RevisedTable(spark, folder, PUBLISHED)
+        self._estimates = table(ANCHORED_FLIGHTS, ANCHORED_FLIGHT, per_day("anchor"))
+        self._movements = table(MOVEMENTS, MOVEMENT, per_day("moved_at"))
+        self._airports = table(AIRPORTS, ["airport"])
+        self._clock = table(CLOCK, ["name"])
+        self._models = table(LIVE_MODELS, ["airport"])
+        self._published = table(PUBLISHED, section=_PER_WEEK)
+        self.served = table(SERVED_FEATURES, section=_PER_WEEK)
+
+    def inputs(self) -> list[Table]:
+        return [RECEIPTS]
 
     def changes(self, inbox: Inbox) -> DataFrame:
-        typed = inbox.feeds(*self.feeds).typed
-        feeds = Feeds({feed: without_missed_deadlines(rows) for feed, rows in typed.items()})
-        # Only messages filed on their own day move a clock; a wild time would publish too early.
-        clocks = (
-            feeds.messages()
-            .where(f"{day_of('issue_time')} = file_date")
-            .groupBy("airport")
-            .agg(*exprs("min(issue_time) AS since", "max(issue_time) AS clock"))
+        receipts = inbox.table(RECEIPTS)
+        cycles = receipts.selectExpr("*", f"{next_cycle_no('received_at')} AS next_cycle")
+        waiting = cycles.groupBy("airport", "next_cycle")
+        return tagged(
+            estimates=received_estimates(receipts, in_time=True),
+            movements=received_movements(receipts),
+            ticks=waiting.agg(*exprs("min(received_at) AS received_at")),
         )
-        return tagged(clocks=clocks, **self._counts.changes(feeds))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         changes = self.stage(batch)
-        run_together(
+        ticks = part(changes, "ticks")
+        airports = ticks.groupBy("airport").agg(*exprs("min(next_cycle) AS first_cycle"))
+        new_airports = airports.join(self._airports.read(before=batch_id), "airport", "anti")
+        (start, end), *_ = run_together(
             self.spark,
-            partial(self._counts.absorb, changes, batch_id),
-            partial(self._clocks.commit, batch_id, part(changes, "clocks")),
-        )
-        models = self._models.read(before=batch_id)
-        earlier = self._clocks.read(before=batch_id).selectExpr("airport", "clock AS earlier_clock")
-        clocks = self._clocks.revision(batch_id).drop("removed")
-        progress = clocks.join(earlier, "airport", "left").join(
-            models.select("airport", "trained_until"), "airport", "left"
-        )
-        features = self.stage(self._features(clocks).join(progress, "airport"), "features")
-        run_together(
-            self.spark,
-            lambda: self._published.commit(batch_id, self._forecast(features, models)),
-            lambda: self._models.commit(batch_id, self._refit(features)),
+            partial(self._advance_clock, ticks, batch_id),
+            partial(self._airports.commit, batch_id, new_airports),
+            partial(self._estimates.commit, batch_id, part(changes, "estimates")),
+            partial(self._movements.commit, batch_id, part(changes, "movements")),
         )
+        self.served.commit(batch_id, self._features(start, end))
+        self._models.commit(batch_id, self._refit(start, end))
+        self._published.commit(batch_id, self._forecast(ticks, start, batch_id))
 
     def result(self) -> DataFrame:
         return self._published.read()
 
-    def _features(self, clocks: DataFrame) -> DataFrame:
-        """Features of all due buckets. At a deadline, a count that has not come yet is a 0."""
-        counts = due_buckets(clocks).join(self._counts.expected.result(), BUCKET_KEY, "left")
-        features = assemble_features(
-            assign_split(counts.fillna(0, list(COUNTS)), self._requests),
-            self._counts.actual.result(),
-            within_cycle=True,
+    def _advance_clock(self, ticks: DataFrame, batch_id: int) -> tuple[int, int]:
+        """The range of the cycles that fall due in this batch."""
+        earlier = self._clock.read(before=batch_id).selectExpr("*", "next_cycle AS earlier")
+        cycles = earlier.unionByName(ticks, allowMissingColumns=True)
+        ends = cycles.selectExpr("nvl(min(earlier), min(next_cycle))", "max(next_cycle)")
+        start, end = ends.first()
+        latest = cycles.selectExpr("'received' AS name", "max(next_cycle) AS next_cycle")
+        self._clock.commit(batch_id, latest)
+        return start or 0, end or 0
+
+    def _features(self, start: int, end: int) -> DataFrame:
+        due = self.spark.range(start, end).selectExpr(f"{anchor_of_cycle('id')} AS anchor")
+        days = self._estimates.sections_of(due)
+        return live_features(
+            buckets_of_cycles(self._airports.read(), start, end),
+            self._estimates.read(sections=days),
+            known_at_anchor(self._movements.read(sections=days), "moved_at"),
+        )
+
+    def _refit(self, start: int, end: int) -> DataFrame:
+        steps = self._airports.read().selectExpr(
+            "*",
+            f"{_step_at(str(start - 1))} + 1 AS first_step",
+            f"{_step_at(str(end - 1))} AS last_step",
         )
-        return features.fillna(0, list(LOOKBACK))
-
-    def _forecast(self, features: DataFrame, models: DataFrame) -> DataFrame:
-        new = features.selectExpr(
-            "*", f"{anchor_of('bucket_start')} AS anchor", "clock AS published_at"
-        ).where("earlier_clock IS NULL OR anchor > earlier_clock")
-        by_model = apply_models(new, models, ["airport"], order="trained_until").selectExpr(
-            *new.columns, f"{not_negative('outputs[0]')} AS prediction"
+        refits = steps.where("first_step <= last_step")
+        if refits.isEmpty():
+            return self._models.read(sections=[])
+        examples = label_versions(self.served.read(), self._movements.read(), refits)
+        return fit_growing_models(examples, self._settings)
+
+    def _forecast(self, ticks: DataFrame, start: int, batch_id: int) -> DataFrame:
+        # One row per cycle of the batch, so this window is bounded by the calendar.
+        first_due = f"lag(next_cycle, 1, {start}L) OVER (ORDER BY next_cycle)"
+        deadlines = (
+            ticks.where(f"next_cycle > {start}")
+            .groupBy("next_cycle")
+            .agg(*exprs("min(received_at) AS published_at"))
+            .selectExpr("published_at", f"sequence({first_due}, next_cycle - 1) AS cycles")
+            .selectExpr("published_at", "explode(cycles) AS cycle_no")
         )
-        by_count = new.where("trained_until IS NULL").selectExpr(
-            "*", "double(combined_arrivals) AS prediction"
+        models = self._models.revision(batch_id).drop("removed")
+        models = models.unionByName(self._models.read(before=batch_id))
+        keys = ["airport", "step"]
+        due = self.stage(
+            self.served.revision(batch_id)
+            .selectExpr("*", f"{period_no('bucket_start', CYCLE)} AS cycle_no")
+            .join(deadlines, "cycle_no")
+            .join(self._airports.read(), "airport")
+            .selectExpr("*", f"{anchor_of('bucket_start')} AS anchor")
+            .selectExpr("*", f"{_step_at('cycle_no')} AS step"),
+            "due",
         )
-        return by_model.unionByName(by_count)
-
-    def _refit(self, features: DataFrame) -> DataFrame:
-        refit_at = f"""coalesce({plus_seconds("trained_until", REFIT_EVERY)},
-                                {plus_seconds("since", FIRST_FIT_AFTER)})"""
-        labelled = features.where(f"clock >= {refit_at}").where(
-            f"{LABEL} IS NOT NULL AND {plus_seconds('bucket_start', BUCKET)} <= clock"
+        by_model = apply_models(due, models, keys, order="step").selectExpr(
+            "*", f"{_FITTED_AT} AS trained_until", f"{not_negative('outputs[0]')} AS prediction"
         )
-        keys = ["airport", "clock"]
-        examples = merge_equal_rows(labelled, keys, self._settings)
-        models = fit_models(examples.selectExpr("*", "false AS held_out"), keys, self._settings)
-        return models.withColumnRenamed("clock", "trained_until")
+        by_count = due.join(models, keys, "anti")
+        by_count = by_count.selectExpr("*", "double(combined_arrivals) AS prediction")
+        return by_model.unionByName(by_count, allowMissingColumns=True)
 
 
 def stream_deadline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed feeds, and return every forecast as it was published."""
-    requests = Dataset(spark, data_dir).requests()
-    return backfill(DeadlineForecastStream(spark, work_folder(spark, "stream"), requests), data_dir)
+    """Stream the feeds as they were received, and return every forecast as it was published."""
+    return backfill(DeadlineForecastStream(spark, work_folder(spark, "stream")), data_dir)

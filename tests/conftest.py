@@ -9,8 +9,9 @@ from pyspark.sql import SparkSession
 
 from slotcast.dataset import Dataset
 from slotcast.session import session_builder
+from slotcast.streaming.job import Inbox, StreamJob
 from tests.rough_data import rough_tables
-from tests.support import sample_folder, write_folder
+from tests.support import sample_folder, write_folder, write_rows
 
 # The tests run thousands of tiny jobs, for which bookkeeping and large buffers cost the most.
 LOW_OVERHEAD = {
@@ -70,6 +71,21 @@ def dataset(spark, tmp_path_factory) -> Callable[..., Dataset]:
     return lambda **tables: Dataset(spark, write_folder(tmp_path_factory.mktemp("data"), **tables))
 
 
+@pytest.fixture
+def deliver(tmp_path):
+    """Adds one file per input table to a job's inbox, and lets the job catch up."""
+    inbox = tmp_path / "inbox"
+
+    def run(job: StreamJob, **rows) -> None:
+        for table in job.inputs():
+            folder = inbox / f"{table.name}.parquet"
+            number = len(list(folder.glob("*")))
+            write_rows(folder / f"{number}.parquet", table.name, rows.get(table.name, []))
+        job.catch_up(Inbox(job.spark, str(inbox)))
+
+    return run
+
+
 @pytest.fixture
 def setting(spark) -> Iterator[Callable[[str, str], None]]:
     """Changes session settings until the test ends."""

@@ -138,12 +138,25 @@ def _deliveries(random: Random) -> list[tuple]:
     return rows
 
 
+def _receipts(random: Random) -> list[tuple]:
+    rows = []
+    for _ in range(2500):
+        moment, feed = _moment(random), random.choice(FEEDS)
+        gufi, first, second, _ = _cells(random, feed, moment)
+        texts = (str(moment), first, second) if feed is RUNWAYS else (first, second, str(moment))
+        name = random.choice((*[feed.name] * 20, "other"))
+        delay = timedelta(minutes=random.choice((0, 0, 0, 0, -15, 15, 45, 240, 1440, 9 * 1440)))
+        rows.append((gufi, *texts, name, random.choice(AIRPORTS[1:6]), moment + delay))
+    return rows + [(*row[:-1], row[-1] + timedelta(hours=30)) for row in rows[:200]]
+
+
 def rough_tables(seed: int) -> dict[str, list[tuple]]:
-    """Rows for all six input tables."""
+    """Rows for all input tables."""
     random = Random(seed)
     return {
         **{feed.table: _landed(random, feed, count) for feed, count in zip(FEEDS, LANDED_ROWS)},
         "forecast_requests": _requests(random),
         "feed_archives": _archives(random),
         "daily_files": _deliveries(random),
+        "feed_receipts": _receipts(random),
     }

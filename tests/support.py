@@ -28,6 +28,7 @@ from slotcast.schemas import (
     FEATURES,
     FEEDS,
     LABEL,
+    RECEIPT_COLUMNS,
     REQUEST_COLUMNS,
 )
 from slotcast.sources.revisions import RevisedTable
@@ -39,6 +40,7 @@ TABLES = {
     "forecast_requests": REQUEST_COLUMNS,
     "feed_archives": ARCHIVE_COLUMNS,
     "daily_files": DELIVERY_COLUMNS,
+    "feed_receipts": RECEIPT_COLUMNS,
 }
 ARROW_TYPES = {
     "string": pa.string(),
@@ -77,6 +79,11 @@ def report(gufi, arrival, departure="", airport="KAAA", split="train", day=MONDA
     return (gufi, text(arrival), text(departure), "09L", airport, split, day)
 
 
+def receipt(feed, gufi, received, issued=None, arrival=None, airport="KAAA") -> tuple:
+    """A message or a landing report as a live service received it."""
+    return (gufi, text(issued), text(arrival), None, feed, airport, at(received))
+
+
 def requests(*ids: str | None) -> list[tuple]:
     """Template rows with the placeholder value."""
     return [(row_no, request_id, 99.0) for row_no, request_id in enumerate(ids)]
