@@ -8,13 +8,13 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast import models, plans, reports, streaming
-from slotcast.config import STANDARD_BOOSTING, Boosting, FeatureOptions
+from slotcast.config import STANDARD_BOOSTING, STANDARD_FOLDS, Boosting, FeatureOptions
 from slotcast.dataset import Dataset
-from slotcast.operators.deliveries import Deliveries
 from slotcast.operators.folds import assign_folds
 from slotcast.operators.movements import count_movements
 from slotcast.plans.compaction import compact_feeds, read_compact_feeds
@@ -28,6 +28,8 @@ from slotcast.plans.ingest import (
     land_csv_folder,
 )
 from slotcast.plans.merge import LandedStore
+from slotcast.plans.monitoring import score_unseen_days
+from slotcast.plans.onboarding import add_airports
 from slotcast.plans.refresh import (
     feature_store,
     movement_store,
@@ -39,6 +41,7 @@ from slotcast.plans.training import run_training_stage
 from slotcast.plans.upsert import EstimateStore
 from slotcast.session import materialize, session_builder
 from slotcast.sources.feeds import Feeds
+from slotcast.sources.recipes import Recipe
 from slotcast.sources.template import scan_template, write_template
 from slotcast.streaming.backfill import backfill, inbox_folder
 from slotcast.streaming.deadlines import DeadlineForecastStream
@@ -83,6 +86,7 @@ PLAIN_STREAMS = {
     "landing-errors": LandingErrorStream,
     "feed-sessions": FeedSessionStream,
     "overdue-flights": OverdueFlightStream,
+    "deadline-forecasts": DeadlineForecastStream,
 }
 
 
@@ -109,15 +113,34 @@ def _boosting(args: Arguments) -> Boosting:
     return Boosting(max_rounds=args.max_trees, learning_rate=args.learning_rate, depth=args.depth)
 
 
+def _airports(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    return args.airports and spark.createDataFrame(zip(args.airports), "airport string")
+
+
+def _forecast_run(spark: SparkSession, args: Arguments) -> ForecastRun:
+    settings = _feature_options(args), _boosting(args), args.folds
+    return ForecastRun(spark, args.archives, args.template, args.output, *settings)
+
+
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Run ingest, features, training and forecast, skipping what is already finished."""
-    options, boosting = _feature_options(args), _boosting(args)
-    ForecastRun(spark, args.archives, args.template, args.output, options, boosting).run(args.until)
+    replace(_forecast_run(spark, args), airports=_airports(spark, args)).run(args.until)
+
+
+def _onboard(spark: SparkSession, args: Arguments) -> None:
+    """Add airports to the output of the run command, and leave the others untouched."""
+    add_airports(_forecast_run(spark, args), _airports(spark, args))
+
+
+def _monitor(spark: SparkSession, args: Arguments) -> None:
+    """Score trained models on the labelled days that came after their training."""
+    features, recipe = read_features(spark, args.features), Recipe.read(spark, args.features)
+    score_unseen_days(features, args.models, recipe.options).write.parquet(args.output)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Land zipped daily files as one table per feed."""
-    land_archive_folder(spark, args.archives, args.output)
+    land_archive_folder(spark, args.archives, args.output, _airports(spark, args))
 
 
 def _ingest_folder(spark: SparkSession, args: Arguments) -> None:
@@ -133,8 +156,8 @@ def _features(spark: SparkSession, args: Arguments) -> None:
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
-    """Train, evaluate and save four models per airport."""
-    run_training_stage(spark, args.features, args.output, _boosting(args))
+    """Train, evaluate and save one model per airport and fold."""
+    run_training_stage(spark, args.features, args.output, _boosting(args), args.folds)
 
 
 def _forecast(spark: SparkSession, args: Arguments) -> None:
@@ -155,8 +178,8 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Keep a copy of the landed feeds in which the delivered files replace their days."""
     data, store = Dataset(spark, args.data), LandedStore(spark, args.output)
-    store.initialize(data.landed())
-    store.merge(Deliveries.parse(data.deliveries()))
+    store.initialize(data)
+    store.merge(data.deliveries())
 
 
 def _upsert(spark: SparkSession, args: Arguments) -> None:
@@ -167,20 +190,21 @@ def _upsert(spark: SparkSession, args: Arguments) -> None:
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
-    """Keep the movement counts and the features current with the delivered files."""
-    data = Dataset(spark, args.data)
+    """Merge the delivered files, and keep the movement counts and the features current."""
+    _merge(spark, args)
+    data, store = Dataset(spark, args.data), LandedStore(spark, args.output)
     movements, features = movement_store(spark, args.output), feature_store(spark, args.output)
     movements.commit(0, count_movements(data.reports()))
     features.commit(0, data.features())
-    deliveries = Deliveries.parse(data.deliveries())
-    log.info("%d movement counts changed", refresh_movements(movements, data, deliveries).count())
-    log.info("%d feature rows changed", refresh_features(features, data, deliveries).count())
+    log.info("%d movement counts changed", refresh_movements(movements, store).count())
+    log.info("%d feature rows changed", refresh_features(features, store, data.requests()).count())
 
 
 def _retrain(spark: SparkSession, args: Arguments) -> None:
-    """Keep a model registry current, training only the airports whose rows have changed."""
-    training_set = materialize(assign_folds(TRAIN_FEATURES.read(spark, args.features)))
-    ModelRegistry(spark, args.output).update(training_set, args.version, _boosting(args))
+    """Keep a model registry current, training only the airports whose rows or settings changed."""
+    recipe = replace(Recipe.read(spark, args.features), folds=args.folds)
+    training_set = materialize(assign_folds(TRAIN_FEATURES.read(spark, args.features), args.folds))
+    ModelRegistry(spark, args.output).update(training_set, args.version, _boosting(args), recipe)
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
@@ -202,14 +226,9 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 def _stream_job(spark: SparkSession, args: Arguments) -> StreamJob:
     if args.job in PLAIN_STREAMS:
         return PLAIN_STREAMS[args.job](spark, args.output)
-    if not args.template:
-        raise SystemExit(f"{args.job} needs --template")
-    requests = scan_template(spark, args.template)
-    if args.job == "deadline-forecasts":
-        return DeadlineForecastStream(spark, args.output, requests)
-    if not args.models:
-        raise SystemExit(f"{args.job} needs --models")
-    return CycleForecastStream(spark, args.output, args.models, requests)
+    if not (args.template and args.models):
+        raise SystemExit(f"{args.job} needs --template and --models")
+    return CycleForecastStream(spark, args.output, args.models, scan_template(spark, args.template))
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -233,10 +252,15 @@ def _add_boosting_flags(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--max-trees", type=int, default=STANDARD_BOOSTING.max_rounds)
     parser.add_argument("--learning-rate", type=float, default=STANDARD_BOOSTING.learning_rate)
     parser.add_argument("--depth", type=int, default=STANDARD_BOOSTING.depth)
+    parser.add_argument("--folds", type=int, default=STANDARD_FOLDS)
+
+
+def _add_airports_flag(parser: argparse.ArgumentParser, required: bool = False) -> None:
+    parser.add_argument("--airports", nargs="+", required=required, help="take only these airports")
 
 
 def _add_stream_flags(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("job", choices=[*PLAIN_STREAMS, "cycle-forecasts", "deadline-forecasts"])
+    parser.add_argument("job", choices=[*PLAIN_STREAMS, "cycle-forecasts"])
     source = parser.add_mutually_exclusive_group()
     source.add_argument("--inbox", help="data folder to watch; <output>/inbox by default")
     source.add_argument("--backfill", help="data folder whose history a new job reads first")
@@ -260,12 +284,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "archives", "template")
     run.add_argument("--until", choices=STAGES, default=STAGES[-1], help="the last stage to do")
-    _add_feature_flags(run)
-    _add_boosting_flags(run)
-    command("ingest", _ingest, "archives")
+    for own in (run, command("onboard", _onboard, "archives", "template")):
+        _add_airports_flag(own, required=own is not run)
+        _add_feature_flags(own)
+        _add_boosting_flags(own)
+    _add_airports_flag(command("ingest", _ingest, "archives"))
     command("ingest-folder", _ingest_folder, "files")
     features = command("features", _features, "data", "template")
-    features.add_argument("--csv", action="store_true", help="also write the features as CSV")
+    features.add_argument("--csv", action="store_true", help="also write every table as CSV")
     features.add_argument(
         "--stored-by", choices=FEED_READERS, default="ingest", help="the command that wrote --data"
     )
@@ -273,6 +299,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_boosting_flags(command("train", _train, "features"))
     command("forecast", _forecast, "models", "features", "template")
     command("baseline", _baseline, "features", "template")
+    command("monitor", _monitor, "models", "features")
     command("compact", _compact, "data")
     command("merge", _merge, "data")
     command("upsert", _upsert, "data")

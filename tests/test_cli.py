@@ -5,10 +5,13 @@ import pytest
 from slotcast.cli import main
 from slotcast.plans.features import read_features
 from slotcast.plans.ingest import ingest_daily_folder, landed_records
+from slotcast.plans.onboarding import ONBOARDED
 from slotcast.plans.refresh import feature_store
+from slotcast.plans.training import MODELS
 from slotcast.plans.upsert import EstimateStore, upsert_flight_estimates
-from slotcast.sources.template import TEMPLATE_SCHEMA
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, rows_of, run_sql
+
+QUICK = "--max-trees 5 --folds 3"
 
 
 @pytest.fixture
@@ -24,18 +27,48 @@ def command(spark, small, tmp_path):
 
 def test_stages_one_by_one_give_the_submission_of_a_whole_run(command, tmp_path):
     command("export archives --data DATA --output @raw")
-    command("run --archives @raw --template @template --output @run --within-cycle --max-trees 5")
+    command(f"run --archives @raw --template @template --output @run --within-cycle {QUICK}")
     of_whole_run = (tmp_path / "run/forecast/submission.csv").read_text()
 
     command("ingest --archives @raw --output @landed")
     command("features --data @landed --template @template --output @features --within-cycle")
-    command("train --features @features --output @trained --max-trees 5")
-    command("retrain --features @features --output @registry --max-trees 5 --version 1")
+    command(f"train --features @features --output @trained {QUICK}")
+    command(f"retrain --features @features --output @registry {QUICK} --version 1")
     for models in ("trained", "registry"):
         command(f"forecast --models @{models} --features @features --template @template --output @")
         assert (tmp_path / "submission.csv").read_text() == of_whole_run
 
 
+def test_onboarding_the_remaining_airports_gives_the_submission_of_a_whole_run(
+    spark, command, tmp_path
+):
+    paths = f"--archives @raw --template @template {QUICK} --output"
+    command("export archives --data DATA --output @raw")
+    command(f"run {paths} @whole")
+    models = MODELS.read(spark, f"{tmp_path}/whole/training").where("fold = 3")
+    first, *others = (airport for (airport,) in rows_of(models, "airport"))
+
+    def files_of_first():
+        files = tmp_path.glob(f"run/**/airport={first}/*")
+        return {file: file.stat().st_mtime_ns for file in files}
+
+    command(f"run {paths} @run --airports {first} --until training")
+    before = files_of_first()
+    landed = landed_records(spark, f"{tmp_path}/whole/ingest").where(f"airport != '{first}'")
+    rest = " ".join(airport for (airport,) in landed.select("airport").distinct().collect())
+    for _ in range(2):
+        command(f"onboard {paths} @run --airports {rest} NONE")
+        made, whole = (tmp_path / run / "forecast/submission.csv" for run in ("run", "whole"))
+        assert made.read_text() == whole.read_text()
+    assert before and before == files_of_first()
+    statuses = dict(ONBOARDED.read(spark, f"{tmp_path}/run/onboarding").collect())
+    assert statuses.items() >= ({"NONE": "no_data"} | dict.fromkeys(others, "trained")).items()
+    exported = tmp_path / "run/onboarding/features/flight_estimates.csv"
+    assert (exported / f"airport={others[0]}").is_dir()
+    with pytest.raises(ValueError, match="folds=3"):
+        command(f"onboard {paths} @run --airports NONE --folds 4")
+
+
 def test_refreshed_features_equal_those_of_the_merged_feeds(spark, command, tmp_path):
     command("merge --data DATA --output @merged")
     command("features --data @merged --stored-by merge --template @template --output @rebuilt")
@@ -50,7 +83,8 @@ def test_compact_feeds_serve_features_and_a_baseline(spark, command, small, tmp_
     command("baseline --features @features --template @template --output @out")
 
     assert_same_table(read_features(spark, f"{tmp_path}/features"), run_sql("feature_table", small))
-    written = spark.read.csv(f"{tmp_path}/out/submission.csv", TEMPLATE_SCHEMA, header=True)
+    reader = spark.read.schema("ID string, Value double")
+    written = reader.csv(f"{tmp_path}/out/submission.csv", header=True)
     expected = run_sql("baseline_submission", small).sort_by("row_no")["forecast_value"]
     assert [row.Value for row in written.collect()] == pytest.approx(expected.to_pylist())
 

@@ -8,12 +8,13 @@ import pytest
 from slotcast.cli import named_queries
 from slotcast.config import Boosting
 from slotcast.dataset import Dataset
-from slotcast.models.ensembles import MEMBERS
+from slotcast.models.ensembles import member_columns
 from slotcast.models.experiments import measure_optimism
 from slotcast.plans import training
 from slotcast.plans.features import TRAIN_FEATURES, write_features
 from slotcast.schemas import BUCKET_KEY, COUNTS, FEATURES, LABEL
-from tests.support import rows_of, run_sql, toy_training_set
+from tests import brute_force
+from tests.support import rows_of, run_sql, toy_training_set, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -93,7 +94,8 @@ def test_ensemble_is_the_mean_of_its_members(result, metrics, medium):
     features = run_sql("feature_table", medium).to_pandas()
     trained = metrics.index.unique("airport")
     assert len(scored) == ((features.split == "test") & features.airport.isin(trained)).sum()
-    np.testing.assert_allclose(scored[MEMBERS].mean(axis=1), scored.ensemble_mean, atol=1e-12)
+    members = scored[member_columns()]
+    np.testing.assert_allclose(members.mean(axis=1), scored.ensemble_mean, atol=1e-12)
     assert scored.prediction.equals(scored.ensemble_mean.mask(scored.no_data, 0))
     assert scored.ensemble_mean.corr(scored.combined_arrivals) > 0.5
 
@@ -122,6 +124,41 @@ def test_skill_compares_the_same_rows(result):
     np.testing.assert_allclose(squared_error(skill, "baseline_rmse"), expected)
 
 
+def test_first_versions_in_the_registry_have_the_held_out_error(result, metrics):
+    first = result("retrain_changed_airports").query("model_version == 1")
+    errors = first.set_index(["airport", "fold"]).held_out_rmse
+    assert len(errors)
+    np.testing.assert_allclose(errors, metrics.rmse["test"][errors.index])
+
+
+def test_optimism_compares_the_standard_with_the_leak_free_table(spark, result, medium):
+    standard, leak_free = (
+        spark.createDataFrame(run_sql(statement, medium)).where("airport = 'XHUB'")
+        for statement in ("feature_table", "point_in_time_features")
+    )
+    expected = measure_optimism(standard, leak_free).first()
+    (found,) = result("leakage_optimism").query("airport == 'XHUB'").itertuples(index=False)
+    assert tuple(found) == pytest.approx(tuple(expected)) and expected.optimism != 0
+
+
+def test_monitoring_scores_exactly_the_unseen_days(result, medium, tmp_path):
+    merged = write_folder(tmp_path, **brute_force.merged_tables(medium))
+    trained = run_sql("training_set", medium).to_pandas().query("trainable")
+    rows = run_sql("feature_table", merged).to_pandas().dropna(subset=LABEL)
+    rows = rows[rows.bucket_start > rows.airport.map(trained.groupby("airport").bucket_start.max())]
+    day = [rows.airport, rows.bucket_start.dt.date]
+    count_errors = ((rows.combined_arrivals - rows[LABEL]) ** 2).groupby(day).mean() ** 0.5
+    promised = result("cv_mean_metrics").query("subset == 'test'").set_index("airport").rmse
+
+    found = result("monitor_saved_models").sort_values(["airport", "bucket_date"])
+    assert list(zip(found.airport, found.bucket_date)) == list(count_errors.index)
+    np.testing.assert_array_equal(found.n_rows, rows.groupby(day).size())
+    np.testing.assert_array_equal(found.actual_arrivals, rows.groupby(day)[LABEL].sum())
+    np.testing.assert_allclose(found.count_rmse, count_errors)
+    np.testing.assert_allclose(found.cv_rmse, found.airport.map(promised))
+    assert (found.mae <= found.rmse).all() and found.rmse.mean() < found.count_rmse.mean()
+
+
 def test_optimism_shows_a_feature_that_gives_the_label_away(spark):
     honest = toy_training_set(spark, "KAAA", "KBBB").selectExpr(
         "* EXCEPT (bucket_start, fold)", "bucket_start + INTERVAL 7 DAYS * fold AS bucket_start"
@@ -145,4 +182,4 @@ def test_training_stage_reports_on_the_airports(spark, small, tmp_path):
 
     trained, skipped = airports(training.MODELS), airports(training.SKIPPED_AIRPORTS)
     assert ("XHUB",) in skipped and skipped == airports(TRAIN_FEATURES) - trained
-    assert airports(training.MEAN_METRICS) == airports(training.IMPORTANCE) == trained
+    assert airports(training.MEAN_METRICS) == airports(training.importance_table()) == trained
