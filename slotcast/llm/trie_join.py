@@ -80,7 +80,7 @@ def hamming_links(
     """
     spark = rows.sparkSession
     live = materialize(rows.select("fingerprint").dropna().distinct())
-    descending = spark.sql("SELECT 0L AS a, 0L AS b, 0 AS errors")
+    descending = spark.range(0, 1, 1, 1).selectExpr("id AS a", "id AS b", "0 AS errors")
     work = []
     for depth in range(BITS_PER_JOIN, BITS + 1, BITS_PER_JOIN):
         live = live.withColumn("node", F.shiftrightunsigned("fingerprint", BITS - depth))

@@ -112,4 +112,5 @@ def test_base_scores_equal_plain_python(spark, tmp_path):
     wanted = [expected(*row) for row in rows]
     for each in (found, wanted):
         each.sort(key=lambda row: (str(row[0]), row[5]))
-    assert [row[:6] for row in found] == [pytest.approx(row, rel=1e-10) for row in wanted]
+    assert [row[:5] for row in found] == [row[:5] for row in wanted]
+    assert [row.base_score for row in found] == pytest.approx([row[5] for row in wanted], rel=1e-10)
