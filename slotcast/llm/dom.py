@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -17,6 +17,8 @@ BLOCK_TAGS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre
     section summary table tbody td tfoot th thead tr ul""".split()
 )
+ARTICLE_TAGS = ("article", "main")
+HEADING_TAGS = TITLE_TAG, *SUBHEADING_TAGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # Elements whose content is no prose, and those that have no end tag.
 SILENT_TAGS = frozenset(
     """audio button canvas iframe noscript object script select style svg template textarea title
@@ -36,8 +38,7 @@ ENDED_BY = {
 MAX_DEPTH = 100
 
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_GENERATED_NAME = re.compile("[A-Za-z]*[0-9]+[A-Za-z][A-Za-z0-9]*")
+_SERIAL_NUMBER = re.compile(r"\b[0-9]{3,}\b")
 
 
 class Block(NamedTuple):
@@ -49,7 +50,7 @@ class Block(NamedTuple):
 
 
 class Node(NamedTuple):
-    """An element with blocks inside. A label is the tag and the words of its id, class and role."""
+    """An element with blocks inside. A label is the tag, and then its id, classes and role."""
 
     label: str
     items: list[Node | Block]
@@ -79,6 +80,11 @@ def tag_of(item: Node | Block) -> str:
     return item.label.partition(" ")[0]
 
 
+def prose_size(blocks: Iterable[Block]) -> int:
+    """The characters outside links."""
+    return sum(len(block.text) - block.link_chars for block in blocks)
+
+
 def parse_page(html: str) -> Node:
     """The visible text of a page. Missing and stray end tags are forgiven."""
     builder = _TreeBuilder()
@@ -169,10 +175,8 @@ class _TreeBuilder(HTMLParser):
 
 
 def _label(tag: str, values: dict[str, str]) -> str:
-    """Numbers and generated names differ from page to page, so they are left out."""
+    """Serial numbers differ from page to page, so they are left out."""
     if not values:
         return tag
     names = " ".join(values.get(name, "") for name in ("id", "class", "role"))
-    parts = re.split("[^A-Za-z0-9]+", names)
-    names = " ".join(part for part in parts if not _GENERATED_NAME.fullmatch(part))
-    return " ".join([tag, *sorted({word.lower() for word in _NAME_WORD.findall(names)})])
+    return " ".join([tag, *sorted(set(_SERIAL_NUMBER.sub("", names).split()))])

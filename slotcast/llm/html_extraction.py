@@ -7,6 +7,7 @@ a wrapper of its own. Every page takes part in the wrapper that extracts it.
 A null or empty page has an empty text, and pages without a host in their url form one host. Pages
 with equal trees count once, so copies do not make an article look constant. A page that is alone
 on its host is judged by its own structure. No text is cut, whatever its length or depth.
+Other columns are ignored, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.llm.dom import Block, Node, parse_page
-from slotcast.llm.page_content import ContentFinder, without_furniture
+from slotcast.llm.furniture import without_furniture
+from slotcast.llm.page_content import ContentFinder
 from slotcast.llm.tree_matching import Wrapper
 from slotcast.operators.joins import look_up
 from slotcast.session import materialize

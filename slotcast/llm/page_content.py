@@ -1,177 +1,151 @@
 """Telling a page's content from its template, given the alignment of pages of one host.
 
 Text that stands in the same slot on most pages is template, and so is a slot that rotates a few
-texts. The slot with the most varying text holds the article. Comments and adverts vary just like an
-article does, so elements that name themselves as such are set aside before pages are aligned.
+texts or holds little but links. The slot with the most varying prose is the core of the article.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import takewhile
 
-from slotcast.llm.dom import Block, Node, tag_of
+from slotcast.llm.dom import ARTICLE_TAGS, HEADING_TAGS, TITLE_TAG, Block, Node, prose_size, tag_of
 from slotcast.llm.tree_matching import Slot, Wrapper
 
-# Tags, and words in ids, classes and roles, that mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sidebar social
-    sponsor sponsored subscribe widget""".split()
-)
-ARTICLE_TAGS = ("article", "main")
-HEADING_TAGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # Elements that occur within prose, and whose text therefore counts for the element around them.
 INSET_TAGS = frozenset("blockquote dd dl figure li ol ul".split())
+ROW_TAGS = ("tr", "tbody", "thead")
+BOX_TAGS = ("div", "section")
 
 # A text is constant if at least this many pages, and this share of its slot's, have it there.
 CONSTANT_PAGES = 3
 CONSTANT_SHARE = 0.8
-# A slot rotates its texts if they recur this often on average.
+# Texts rotate if they recur this often on average; in a named box, this much more than the core's.
 ROTATION = 4
+BOX_ROTATION = 1.3
 MAX_LINK_SHARE = 0.7
+# Where even the core varies by less than this share, the pages are copies of one article.
 MIN_VARYING_SHARE = 0.1
+# How much more prose counts beside the title or within an article element, and how little template.
+HINT_WEIGHT = 4
+TEMPLATE_WEIGHT = 1e-6
 
-
-def without_furniture(node: Node, in_article: bool = False) -> Node:
-    """The tree without the elements that name themselves as menus, adverts and the like.
-
-    One that holds the page's ``main`` element, or its title and most of its prose, is only a
-    frame with such a name, and stays.
-    """
-    in_article = in_article or tag_of(node) in ARTICLE_TAGS
-    items: list[Node | Block] = []
-    for item in node.items:
-        tag, *words = item.label.split(" ")
-        marked = tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
-        marked |= "header" in (tag, *words) and not in_article
-        if not marked or _is_frame(item, node):
-            items.append(without_furniture(item, in_article) if isinstance(item, Node) else item)
-        elif isinstance(item, Node) and "header" in (tag, *words):
-            items += [each for each in item.blocks() if _is_title(each) and not each.link_chars]
-    return Node(node.label, items)
-
-
-def _is_title(item: Node | Block) -> bool:
-    return tag_of(item) == "h1"
-
-
-def _size(blocks: list[Block]) -> int:
-    return sum(len(block.text) - block.link_chars for block in blocks)
-
-
-def _is_frame(item: Node | Block, parent: Node) -> bool:
-    if isinstance(item, Block):
-        return False
-    tags = {tag_of(each) for each in (item, *item.descendants())}
-    titled = "h1" in tags and tag_of(item) != "header"
-    return "main" in tags or (titled and 2 * _size(item.blocks()) > _size(parent.blocks()))
+Path = tuple[Node, ...]
 
 
 class ContentFinder:
     """Extracts the main text of the pages of a wrapper."""
 
     def __init__(self, wrapper: Wrapper) -> None:
-        self._wrapper = wrapper
-        self._fixed: dict[Slot, set[str]] = {}
-        self._weights: dict[Slot, float] = {}
+        self._slot_of = wrapper.slot_of
+        self._repetitions: dict[tuple[Slot, str], float] = {}
+        self._prose: Counter[Slot] = Counter()
         self._paths = [self._weigh((page,))[1] for page in wrapper.pages]
 
     def main_texts(self) -> list[str]:
         """Each page's content blocks in page order, joined by spaces."""
         return [" ".join(block.text for block in self._content(paths)) for paths in self._paths]
 
-    def _fixed_labels(self, slot: Slot) -> set[str]:
-        """The kinds of block in a slot that hold rotating texts, or little but links."""
-        if slot not in self._fixed:
-            self._fixed[slot] = {
-                label
-                for label, chars in slot.chars.items()
-                if chars >= ROTATION * sum(map(len, slot.texts[label]))
-                or (
-                    slot.link_chars[label] > MAX_LINK_SHARE * chars
-                    and not label.startswith(HEADING_TAGS)
-                )
-            }
-        return self._fixed[slot]
+    def _repetition(self, slot: Slot, label: str) -> float:
+        if (slot, label) not in self._repetitions:
+            self._repetitions[slot, label] = slot.repetition(label)
+        return self._repetitions[slot, label]
 
     def _is_template(self, node: Node, block: Block) -> bool:
-        slot = self._wrapper.slot_of(node)
-        pages = slot.texts[block.label][block.text]
-        constant = pages >= max(CONSTANT_PAGES, CONSTANT_SHARE * slot.pages)
-        return constant or block.label in self._fixed_labels(slot)
-
-    def _weigh(self, path: tuple[Node, ...]) -> tuple[float, list[tuple[Node, ...]]]:
+        slot, label = self._slot_of(node), block.label
+        if slot.pages_with[block.text] >= max(CONSTANT_PAGES, CONSTANT_SHARE * slot.pages):
+            return True
+        only_links = slot.link_chars[label] > MAX_LINK_SHARE * slot.chars[label]
+        rotates = self._repetition(slot, label) >= ROTATION
+        return (only_links or rotates) and tag_of(block) not in HEADING_TAGS
+
+    def _weigh(self, path: Path) -> tuple[float, list[Path]]:
         """Credit slots with their prose, and list the paths to the nodes that have some.
 
-        A text is shared out among the pages that have it, and template counts for almost nothing.
+        A text is shared out among the pages that have it.
         """
         node = path[-1]
-        slot, weight, paths = self._wrapper.slot_of(node), 0.0, []
+        slot, weight, paths = self._slot_of(node), 0.0, []
         for item in node.items:
             if isinstance(item, Block):
-                pages = slot.texts[item.label][item.text]
-                weight += _size([item]) / pages * (1e-6 if self._is_template(node, item) else 1)
+                share = prose_size([item]) / slot.pages_with[item.text]
+                weight += share * (TEMPLATE_WEIGHT if self._is_template(node, item) else 1)
             else:
                 inner, below = self._weigh((*path, item))
                 weight += inner if tag_of(item) in INSET_TAGS else 0
                 paths += below
-        self._weights[slot] = self._weights.get(slot, 0) + weight
+        self._prose[slot] += weight
         return weight, [path, *paths] if weight else paths
 
-    def _content(self, paths: list[tuple[Node, ...]]) -> list[Block]:
+    def _content(self, paths: list[Path]) -> list[Block]:
         if not paths:
             return []
-        declared = [path for path in paths if any(tag_of(node) in ARTICLE_TAGS for node in path)]
-        path = max(declared or paths, key=lambda path: self._weight(path[-1]))
-        region = _region(path)
-        blocks = region.blocks() if self._holds_copies(path[-1]) else self._varying(region)
-        if any(map(_is_title, region.descendants())):
+        path = max(paths, key=self._claim)
+        region, core = self._region(path), self._slot_of(path[-1])
+        if self._prose[core] < MIN_VARYING_SHARE * core.chars.total():
+            blocks = region.blocks()
+        else:
+            usual = [self._repetition(core, label) for label, _ in core.chars.most_common(1)]
+            blocks = self._varying(region, BOX_ROTATION * max(usual, default=ROTATION))
+        if any(tag_of(item) == TITLE_TAG for item in region.descendants()):
             return blocks
         return [*self._title_before(path[0], region), *blocks]
 
-    def _weight(self, node: Node) -> float:
-        return self._weights[self._wrapper.slot_of(node)]
-
-    def _holds_copies(self, node: Node) -> bool:
-        """Whether even the heaviest slot hardly varies, as on pages that all show one article."""
-        return self._weight(node) < MIN_VARYING_SHARE * self._wrapper.slot_of(node).chars.total()
+    def _claim(self, path: Path) -> float:
+        """How likely a node is to be the core: its slot's prose, raised by the page's own hints.
 
-    def _varying(self, node: Node) -> list[Block]:
-        found = []
+        Within an ``article`` even constant text counts once, since the pages may be copies.
+        """
+        tags = set(map(tag_of, path))
+        own = prose_size(path[-1].own_blocks()) if "article" in tags else 0
+        hints = (not tags.isdisjoint(ARTICLE_TAGS)) + any(map(self._has_own_title, path[1:][-2:]))
+        return max(self._prose[self._slot_of(path[-1])], own) * HINT_WEIGHT**hints
+
+    def _has_own_title(self, node: Node) -> bool:
+        titles = (block for block in node.own_blocks() if tag_of(block) == TITLE_TAG)
+        return any(not self._is_template(node, title) for title in titles)
+
+    def _region(self, path: Path) -> Node:
+        """The nearest ``article`` around the core, or else the element that has all its parts."""
+        for node in reversed(path):
+            if tag_of(node) == "article":
+                return node
+        *outer, region = path
+        while outer and not self._has_own_title(region) and _is_part(region, outer[-1]):
+            region = outer.pop()
+        return region
+
+    def _varying(self, node: Node, box_rotation: float = ROTATION) -> list[Block]:
+        found, slot = [], self._slot_of(node)
         for item in node.items:
             if isinstance(item, Node):
-                found += self._varying(item)
+                found += self._varying(item, box_rotation)
             elif not self._is_template(node, item):
-                found.append(item)
+                boxed = tag_of(item) not in HEADING_TAGS and (_is_box(node) or _is_box(item))
+                if not boxed or self._repetition(slot, item.label) < box_rotation:
+                    found.append(item)
         return found
 
     def _title_before(self, page: Node, region: Node) -> list[Block]:
         """The last varying title above the region, if there is one."""
         first = region.blocks()[0]
         above = set(map(id, takewhile(lambda block: block is not first, page.blocks())))
-        return [each for each in self._varying(page) if _is_title(each) and id(each) in above][-1:]
-
+        titles = (block for block in self._varying(page) if tag_of(block) == TITLE_TAG)
+        return [title for title in titles if id(title) in above][-1:]
 
-def _region(path: tuple[Node, ...]) -> Node:
-    """The element around the heaviest node that holds the whole article.
 
-    That is the nearest ``article``. Without one, sections and like-named parts are joined.
-    """
-    for node in reversed(path):
-        if tag_of(node) == "article":
-            return node
-    *outer, region = path
-    while outer and _is_part(region, outer[-1]):
-        region = outer.pop()
-    return region
+def _is_box(item: Node | Block) -> bool:
+    return tag_of(item) in BOX_TAGS and item.label not in BOX_TAGS
 
 
 def _is_part(node: Node, parent: Node) -> bool:
-    if tag_of(node) in ("tr", "tbody", "thead", *INSET_TAGS):
-        return True
-    if parent.label != "body" and any(tag_of(block) == "p" for block in parent.own_blocks()):
+    """Whether a node is a list or row, stands among paragraphs, or is one of several like it."""
+    if tag_of(node) in INSET_TAGS or tag_of(node) in ROW_TAGS:
         return True
-    named = " " in node.label or node.label == "section"
-    return named and sum(item.label == node.label for item in parent.items) > 1
+    alike = [child for child in parent.children() if child.label == node.label]
+    if _is_box(node) or node.label == "section":
+        several = len(alike) > 1
+    else:
+        several = len(alike) > 1 and all(len(child.items) == 1 for child in alike)
+    among_paragraphs = any(tag_of(block) == "p" for block in parent.own_blocks())
+    return several or (among_paragraphs and parent.label != "body")

@@ -15,7 +15,8 @@ class Slot:
 
     Attributes:
         pages: How many pages have a node here.
-        texts: Per label of the blocks directly inside, on how many pages each text stands.
+        pages_with: On how many pages each text stands directly inside.
+        texts: Per label of the blocks directly inside, their distinct texts.
         chars: Per such label, the characters on all pages.
         link_chars: Per such label, those of them that lie in links.
     """
@@ -24,10 +25,15 @@ class Slot:
         self.label, self.tag = node.label, tag_of(node)
         self.children: list[Slot] = []
         self.pages = 0
-        self.texts: defaultdict[str, Counter[str]] = defaultdict(Counter)
+        self.pages_with: Counter[str] = Counter()
+        self.texts: defaultdict[str, set[str]] = defaultdict(set)
         self.chars: Counter[str] = Counter()
         self.link_chars: Counter[str] = Counter()
 
+    def repetition(self, label: str) -> float:
+        """On how many pages a text of this label stands on average, weighted by length."""
+        return self.chars[label] / sum(map(len, self.texts[label]))
+
 
 class Wrapper:
     """The tree of slots that results from aligning pages one after another."""
@@ -49,8 +55,9 @@ class Wrapper:
         self._slots[id(node)] = slot
         matched = self._match(slot, node)[1]
         slot.pages += 1
+        slot.pages_with.update({block.text for block in node.own_blocks()})
         for label, text, link_chars in dict.fromkeys(node.own_blocks()):
-            slot.texts[label][text] += 1
+            slot.texts[label].add(text)
             slot.chars[label] += len(text)
             slot.link_chars[label] += link_chars
 
@@ -76,7 +83,7 @@ class Wrapper:
             blocks, children = node.own_blocks(), node.children()
             weight = 1 + 4 * (slot.label == node.label)
             weight += len({block.label for block in blocks} & slot.texts.keys())
-            weight += any(block.text in slot.texts.get(block.label, ()) for block in blocks)
+            weight += any(block.text in slot.pages_with for block in blocks)
             matched: dict[int, int] = {}
             for start in range(0, min(len(children), len(slot.children)), STRETCH):
                 part = slice(start, start + STRETCH)

@@ -5,8 +5,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from slotcast.llm.dom import parse_page
+from slotcast.llm.furniture import without_furniture
 from slotcast.llm.html_extraction import extract_main_text
-from slotcast.llm.page_content import ContentFinder, without_furniture
+from slotcast.llm.page_content import ContentFinder
 from slotcast.llm.queries import page_texts
 from slotcast.llm.tree_matching import Wrapper
 from tests.llm.support import frame, prose, write_corpus
@@ -59,6 +60,34 @@ def anonymous(page):
         <div>{comments(page)}</div><div><p>{prose(-2, 90)}</p></div>"""
 
 
+def scrambled(page):
+    """Names say nothing, an advert sits in the article, and the comments outweigh it."""
+    talk = "".join(f'<div class="x7">{prose(-50 * page - n, 40)}</div>' for n in range(4))
+    return f"""<div class="x1"><ul>{links(0)}</ul></div><div class="row">
+        <div class="col-8 c3ad9"><h1>Title {page}</h1><div class="x2">{body(page)}
+        <div class="x3"><p>{prose(page % 9, 10)}</p></div></div></div>
+        <div class="col-4"><p>{prose(page + 77, 25)}</p></div></div><div class="x6">{talk}</div>"""
+
+
+def boxed(page):
+    """Boxes inside the article are known only by their headings, and names change per page."""
+    return f"""<div class="n{page}">We use cookies</div><main><article><h1>Title {page}</h1>
+        {body(page)}<p class="m{page}">Thanks for reading</p>
+        <div><h3>{page} Comments</h3>{comments(page)}</div></article>
+        <article><h2><a>{prose(page, 4)}</a></h2><p>{prose(page + 3, 20)}</p></article></main>"""
+
+
+def teased(page):
+    """Only teasers call themselves articles."""
+    return f"""<div><h1>Title {page}</h1>{body(page)}</div>
+        <div><article><p>{prose(page + 3, 8)}</p></article></div>"""
+
+
+def wrapped(page):
+    parts = "".join(f"<div><p>{text}</p></div>" for text in paragraphs(page))
+    return f"<div><ul>{links(0)}</ul></div><div><h1>Title {page}</h1>{parts}</div><div>Bye</div>"
+
+
 def sectioned(page):
     sections = "".join(f"<section><p>{text}</p></section>" for text in paragraphs(page))
     return f"<div>Welcome</div><div class=story><h1>Title {page}</h1>{sections}</div>"
@@ -74,12 +103,14 @@ def main_texts(pages):
     return ContentFinder(Wrapper(trees)).main_texts()
 
 
-@pytest.mark.parametrize("layout", [semantic, named, anonymous, sectioned, tabled])
+@pytest.mark.parametrize(
+    "layout", [semantic, named, anonymous, scrambled, boxed, teased, wrapped, sectioned, tabled]
+)
 def test_the_varying_slots_are_the_article(layout):
     assert main_texts(map(layout, range(1, 17))) == list(map(article, range(1, 17)))
 
 
-@pytest.mark.parametrize("layout", [semantic, named, sectioned])
+@pytest.mark.parametrize("layout", [semantic, named, teased, wrapped, sectioned])
 def test_a_lone_page_is_judged_by_its_structure(layout):
     assert main_texts([layout(7)]) == [article(7)]
 
