@@ -3,6 +3,7 @@
 Nothing is shuffled. The vocabulary travels with the tasks, and its size does not depend on the
 corpus. A null or empty text has no ids, and null or empty ids decode to no bytes. Texts and slices
 of any length are encoded whole, and each row is treated alone, whatever its other columns hold.
+Other columns stay unless a result has their name, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -6,6 +6,7 @@ the templates, which the caller lists, are broadcast.
 
 A null or empty text has no notice, and a row with a null path inherits nothing. Texts are searched
 whole. Repeated rows get the same answer each, and ties go to the greater licence name.
+Other columns stay unless a result has their name, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

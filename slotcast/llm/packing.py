@@ -2,6 +2,7 @@
 
 Only documents longer than a sequence are cut. A null or empty text is a piece of just the end id,
 and a repeated row or one with a null id is packed like any other.
+Columns of any other name do no harm, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

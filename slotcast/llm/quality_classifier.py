@@ -3,6 +3,7 @@
 A document's features are its hashed words, statistics of its structure, and hashed metadata that
 the caller chooses. All are taken over the whole text. A null text scores like an empty one, null
 metadata is a value of its own, and equal inputs get equal scores. Scoring shuffles nothing.
+Other columns stay unless a result has their name, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

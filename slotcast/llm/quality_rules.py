@@ -4,6 +4,7 @@ Everything here is a Spark expression. A null text has no words and fails. Rows
 form one host. Rows with the same text count as one document, so a group of copies never turns its
 own lines into boilerplate, and a repeated row gets the same verdict each time. Work per text grows
 as ``n log n``.
+Other columns stay unless a result has their name, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -3,6 +3,7 @@
 Everything here is a Spark expression on one row, so nothing is shuffled and no row affects another.
 A null or empty text has no spans and stays as it is. Texts are read whole, in time about linear in
 their length however many secrets they hold.
+Other columns stay unless a result has their name, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

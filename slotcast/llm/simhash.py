@@ -3,6 +3,7 @@
 A null text, or one without words, has the fingerprint 0 and links like any other. Texts of any
 length are read whole. Rows with one fingerprint enter the search once, so large groups of copies
 cost no more than single documents.
+Columns of any other name do no harm, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

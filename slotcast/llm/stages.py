@@ -1,8 +1,8 @@
 """The stages that turn raw documents into packed training sequences.
 
 Each takes a session, documents and the corpus folder. All but the last return the columns of a
-document and drop any others, and those that change a text update ``n_chars``. Nulls, repeated rows
-and empty tables are treated as the stage's operator states.
+document and drop any others, and those that change a text update ``n_chars``. Texts of any length are
+treated whole, a null in any column but ``text`` drops no row, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -44,29 +44,41 @@ def with_quality(docs: DataFrame, corpus: Corpus) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    A null text scores like an empty one, and repeated rows all stay or all go.
+    """
     scored = with_quality(docs, Corpus(spark, folder))
     return scored.where(F.col("score") >= MIN_QUALITY).select(*DOCUMENT_COLUMNS)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove each source's frequent lines, and drop the documents that break a quality rule."""
+    """Remove each source's frequent lines, and drop the documents that break a quality rule.
+
+    Null and empty texts go, and repeated rows all stay or all go.
+    """
     kept = apply_quality_rules(docs, "source").where("kept")
     return _recounted(kept.withColumn("text", F.col("cleaned_text")))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies.
+
+    Null and empty texts form one group, and a repeated row stays once.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace every secret by a marker."""
+    """Replace every secret by a marker. Every row stays, and a null text stays null."""
     return _recounted(redact(find_secrets(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize the documents and give each piece, known by a checksum, its place in a sequence."""
+    """Tokenize the documents and give each piece, known by a checksum, its place in a sequence.
+
+    A null or empty text is just the end id, and a repeated row is packed each time.
+    """
     pieces = cut_pieces(docs, load_vocabulary(TRAINING_TOKENIZER), SEQUENCE_TOKENS, END_ID)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack_pieces(pieces, SEQUENCE_TOKENS).select(*PIECE_COLUMNS)
