@@ -1,8 +1,8 @@
 """The stages that turn raw documents into packed training sequences.
 
 Each takes a session, documents and the corpus folder. All but the last return the columns of a
-document and drop any others, and those that change a text update ``n_chars``. Texts of any length are
-treated whole, a null in any column but ``text`` drops no row, and no documents give no rows.
+document and drop any others, and those that change a text update ``n_chars``. Texts of any length
+are treated whole, a null in any column but ``text`` drops no row, and no documents give no rows.
 """
 
 from __future__ import annotations
