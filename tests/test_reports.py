@@ -4,12 +4,50 @@ from datetime import timedelta
 
 import pytest
 
+from slotcast.cli import named_queries
 from slotcast.plans import features
 from slotcast.plans.features import MALFORMED_COUNTS, flight_estimates
 from slotcast.reports.demand import last_forecast_per_bucket
 from slotcast.reports.feature_profiles import fold_summary, split_profile
 from slotcast.reports.inputs import request_buckets, unmatched_requests
-from tests.support import at, message, report, requests, rows_of
+from tests.support import MONDAY, at, message, report, requests, rows_of
+
+# A is revised once, B's tfm estimate is hidden by a blank tbfm one, and Z is in neither feed.
+MORNING = {
+    "tfm_messages": [
+        message("A", "00:10", "01:05"),
+        message("A", "00:40", "01:20"),
+        message("B", "00:20", "01:20"),
+    ],
+    "tbfm_messages": [message("A", "00:30", "01:35"), message("B", "00:50", "")],
+    "runway_reports": [report("A", "01:20"), report("B", "01:40"), report("Z", "00:50")],
+}
+
+
+def expected_at(*times):
+    return [message(f"F{number}", "00:10", time) for number, time in enumerate(times)]
+
+
+def landed_at(*times):
+    return [report(f"F{number}", time) for number, time in enumerate(times)]
+
+
+def day(offset):
+    return MONDAY + timedelta(offset)
+
+
+@pytest.fixture
+def run(spark, dataset):
+    """A named job's sorted rows without the airport, with fractions that compare approximately."""
+
+    def rows(name, where="true", **tables):
+        result = named_queries()[name](spark, dataset(**tables).folder).where(where)
+        return [
+            tuple(pytest.approx(cell) if isinstance(cell, float) else cell for cell in row)
+            for row in rows_of(result.drop("airport"))
+        ]
+
+    return rows
 
 
 def test_split_profile(spark, dataset):
@@ -99,3 +137,213 @@ def test_malformed_times_are_counted_beside_the_estimates(spark, dataset, tmp_pa
         ("tfm", "KAAA", "arrival_runway_estimated_time", 2),
         ("tfm", "KAAA", "issued_at", 1),
     ]
+
+
+def test_malformed_time_cells(run):
+    assert run("malformed_time_cells", tfm_messages=[message(None, "pending", "24:00")]) == [
+        ("tfm", "train", MONDAY, "", "arrival_runway_estimated_time", "2024-01-01 24:00:00"),
+        ("tfm", "train", MONDAY, "", "issued_at", "pending"),
+    ]
+
+
+def test_lookback_availability(run):
+    assert run(
+        "lookback_availability",
+        tfm_messages=expected_at("01:00", "05:00"),
+        runway_reports=[report("A", "00:20", split="test")],
+        forecast_requests=requests("KAAA_240101_0100_15", "KAAA_240101_0500_15"),
+    ) == [(at("01:00"), 1, 1, 1, None, "partial"), (at("05:00"), 1, 1, None, None, "no_data")]
+
+
+def test_future_message_leaks(run):
+    messages = [message(issued, issued, "05:00") for issued in ("00:59", "04:00", "04:59", "08:00")]
+    assert run("future_message_leaks", tfm_messages=messages) == [
+        ("combined", 0, 4, 1, 2, 1, 0.25),
+        ("tfm", 0, 4, 1, 2, 1, 0.25),
+    ]
+
+
+def test_blank_fallback_counts(run):
+    found = run("blank_fallback_counts", **MORNING)
+    assert found == [(at("01:15"), 0, 1, 1), (at("01:30"), 1, 0, 1)]
+
+
+def test_train_rows_in_test_cycles(run):
+    asked = requests("KZZZ_240101_0100_15")
+    assert run("train_rows_in_test_cycles", **MORNING, forecast_requests=asked) == [
+        ("runways", at("01:00"), 1, 2, MONDAY),
+        ("tbfm", at("01:00"), 2, 0, MONDAY),
+        ("tfm", at("01:00"), 3, 0, MONDAY),
+    ]
+
+
+def test_runway_outages(run):
+    assert run(
+        "runway_outages",
+        tfm_messages=expected_at("02:00", "02:30"),
+        runway_reports=landed_at("01:00", "05:10", "11:00"),
+    ) == [(at("01:00"), at("05:10"), 3, 2)]
+
+
+def test_double_counted_movements(run):
+    reports = [report("A", time) for time in ("01:00", "01:00", "01:05", "01:20")]
+    assert run("double_counted_movements", runway_reports=reports + landed_at("01:00") * 2) == [
+        ("train", "arrival", "A", 4, 3, 2, at("01:00"), at("01:20"))
+    ]
+
+
+def test_conflicting_messages(run):
+    messages = [message("A", "00:10", time) for time in ("01:00", "01:30", "")]
+    messages += [message("A", "00:20", time) for time in ("02:00", "02:10", "02:10")]
+    assert run("conflicting_messages", tfm_messages=messages) == [
+        ("tfm", "A", at("00:10"), 3, 3, at("01:00"), at("01:30"), False),
+        ("tfm", "A", at("00:20"), 3, 2, at("02:00"), at("02:10"), True),
+    ]
+
+
+def test_series_span_check(run):
+    wild = "2024-01-03 01:00:00"
+    assert run("series_span_check", tfm_messages=expected_at("01:00", "01:20", wild)) == [
+        ("tfm", 3, 1, at("01:00"), at(wild), 193, 3, 2)
+    ]
+
+
+def test_feed_coverage_by_day(run):
+    assert run("feed_coverage_by_day", **MORNING) == [(MONDAY, 3, 0, 0, 2, 1, 3)]
+
+
+def test_estimate_error_by_lead(run):
+    assert run("estimate_error_by_lead", **MORNING) == [
+        ("tbfm", 30, 1, 900, 900, 900, 0),
+        ("tfm", 30, 1, 0, 0, 0, 1),
+        ("tfm", 60, 2, -1050, 1050, 1050, 0),
+    ]
+
+
+def test_estimate_history(run):
+    messages = [*MORNING["tfm_messages"][:2], message("A", "00:20", "01:05")]
+    assert run("estimate_history", tfm_messages=messages) == [
+        ("tfm", "A", 1, at("00:10"), at("00:40"), at("01:05"), 2, None),
+        ("tfm", "A", 2, at("00:40"), None, at("01:20"), 1, 900),
+    ]
+
+
+def test_feed_disagreement(run):
+    assert run("feed_disagreement", **MORNING) == [
+        ("A", at("00:30"), at("01:35"), at("00:10"), at("01:05"), 1800)
+    ]
+
+
+def test_bucket_slip_matrix(run):
+    assert run("bucket_slip_matrix", **MORNING) == [(2, -1, 1, 1)]
+
+
+def test_demand_snapshots(run):
+    assert run("demand_snapshots", **MORNING) == [
+        ("tbfm", at("01:30"), 0, 0, 1, 1),
+        ("tfm", at("01:00"), 1, 1, 0, 0),
+        ("tfm", at("01:15"), 0, 1, 2, 2),
+    ]
+
+
+def test_hourly_forecast_counts(run):
+    found = run("hourly_forecast_counts", tfm_messages=[message("A", "02:10", "03:20")])
+    assert len(found) == 12 and found[:2] == [
+        (at("03:00"), 0, at("03:00"), 0, 0, 0),
+        (at("03:00"), 1, at("03:15"), 1, 0, 1),
+    ]
+
+
+def test_missing_feed_days(run):
+    assert run(
+        "missing_feed_days",
+        tfm_messages=[message("A", "", "", day=day(offset)) for offset in (0, 3)],
+        runway_reports=[report("A", "", day=day(1))],
+    ) == [
+        ("runways", day(0), day(0), 1, False),
+        ("runways", day(2), day(3), 2, False),
+        ("tbfm", day(0), day(3), 4, True),
+        ("tfm", day(1), day(2), 2, False),
+    ]
+
+
+def test_late_row_profile(run):
+    messages = [message("A", "23:59", "", day=day(late)) for late in (0, 0, 0, 2)]
+    assert run("late_row_profile", tfm_messages=messages) == [("tfm", 0, 3, 0.75), ("tfm", 2, 1, 1)]
+
+
+def test_peak_arrival_hours(run):
+    reports = [report("A", "01:00"), report("B", "01:20", "02:00")]
+    assert run("peak_arrival_hours", runway_reports=reports) == [
+        (1, at("00:30"), 2, 0),
+        (2, at("00:45"), 2, 0),
+        (3, at("01:00"), 2, 0),
+        (4, at("00:15"), 1, 0),
+        (5, at("01:15"), 1, 1),
+    ]
+
+
+def test_horizon_skill(run):
+    assert run("horizon_skill", "horizon = 1", **MORNING) == [
+        ("combined", 1, 1, -1, 1, 1),
+        ("persistence", 1, 1, -0.75, 0.75, 0.75),
+        ("tbfm", 1, 1, -1, 1, 1),
+        ("tfm", 1, 1, 1, 1, 1),
+    ]
+
+
+def test_weekly_traffic_profile(run):
+    reports = landed_at("01:00", "01:05", "2024-01-15 01:10:00")
+    assert run("weekly_traffic_profile", "minute_of_day = 60", runway_reports=reports) == [
+        ("arrival", 0, 60, 2, 1.5, 1.5, 2)
+    ]
+
+
+def test_feature_label_correlation(run):
+    assert run(
+        "feature_label_correlation",
+        "feature IN ('tbfm_arrivals', 'tfm_arrivals', 'total_floor_arrivals')",
+        tfm_messages=expected_at("01:00", "01:15", "01:15"),
+        runway_reports=landed_at("01:00", "01:00", "01:15"),
+    ) == [
+        ("tbfm_arrivals", 2, 0, 0, None),
+        ("tfm_arrivals", 2, 0, 1.5, -1),
+        ("total_floor_arrivals", 0, 2, None, None),
+    ]
+
+
+def test_feature_drift(run):
+    assert run(
+        "feature_drift",
+        "feature IN ('horizon', 'next_tfm_arrivals', 'tfm_arrivals')",
+        tfm_messages=expected_at("01:00", "01:15", "01:15", "01:30", "01:30"),
+        forecast_requests=requests("KAAA_240101_0100_45"),
+    ) == [("horizon", 0, 0, 1), ("next_tfm_arrivals", 0.5, 1, 0.5), ("tfm_arrivals", 0, 0, 0.5)]
+
+
+def test_smoothed_forecast_bias(run):
+    assert run(
+        "smoothed_forecast_bias",
+        tfm_messages=[message("A", "00:10", "01:00"), message("B", "04:10", "05:00")],
+        runway_reports=landed_at("01:00", "01:00", "01:00", "05:00"),
+    ) == [(at("01:00"), 2, 0, 0.4), (at("05:00"), 0, 0.4, 0.32)]
+
+
+def test_baseline(run):
+    # The only error is one landing too many in fold 4's only bucket. Fold 1 has 41 buckets at
+    # horizon 0, since one is requested, and folds 2 and 3 have 42 each.
+    last = "2024-01-22 01:00:00"
+    tables = {
+        "tfm_messages": expected_at("01:00", last),
+        "runway_reports": [*landed_at("01:00", last, last), report("T", "04:10", split="test")],
+        "forecast_requests": requests("KAAA_240101_0500_15", "KZZZ_240101_0500_15"),
+    }
+    assert run("baseline_fold_metrics", "fold = 4 OR fold = 2 AND subset = 'test'", **tables) == [
+        (2, "test", 504, 1 / 84 / 12**0.5, 1 / 84 / 12, 0),
+        (4, "test", 1, 1, 1, 0),
+        (4, "train", 1511, 0, 0, 1),
+    ]
+    assert run("baseline_submission", **tables) == [
+        (0, "KAAA_240101_0500_15", "model", (1 / 85 + 1 / 84 + 1 / 84 + 0) / 4),
+        (1, "KZZZ_240101_0500_15", "preset", 0),
+    ]
