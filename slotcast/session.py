@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
@@ -39,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a single-machine session falls back to
-    a temporary folder.
+    a new temporary folder, which is removed when the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -47,6 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="slotcast-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
