@@ -31,7 +31,9 @@ from slotcast.llm.batches import (
 )
 from slotcast.llm.expressions import with_fields
 from slotcast.llm.factorization import FactorizationMachine, Fitting, SparseRows, fit_machine
+from slotcast.session import materialize
 
+LOTS = 1 << 48
 WORD_BUCKETS = 1 << 12
 METADATA_BUCKETS = 1 << 10
 # The sets of bytes whose shares of a text are statistics.
@@ -83,14 +85,16 @@ def fit_quality_model(
     Labels other than 0 and 1 and null ids are ignored. An id counts once: with the mean of its
     labels, and with one of its rows. Without both classes, every score is the smoothed share of 1.
     """
-    targets = (
+    labelled = materialize(
         labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(training.max_examples)
     )
+    # Thinning first keeps every task from sending a whole sample to the one that picks the final.
+    share = (2 * training.max_examples + 100) / max(1, labelled.count())
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(LOTS))
+    targets = labelled.where(lot < share * LOTS).orderBy(lot, "doc_id").limit(training.max_examples)
 
     def as_lists(rows: SparseRows) -> pa.Array:
         return struct_array(
