@@ -118,15 +118,16 @@ def test_cycle_is_published_at_its_anchor_and_never_revised(spark, tmp_path, del
 
 def test_models_change_weekly_and_learn_from_the_past(spark, medium):
     rows = stream_deadline_forecasts(spark, medium).toArrow().to_pandas()
-    delays = rows.published_at - rows.anchor
-    assert timedelta(0) <= delays.min() and delays.median() < QUARTER and delays.max() < CYCLE
+    receipts, delays = table_rows(medium, "feed_receipts"), rows.published_at - rows.anchor
+    assert timedelta(0) <= delays.min() and delays.median() < QUARTER
+    assert set(zip(rows.airport, rows.anchor, rows.published_at)) == set(due_cycles(receipts))
 
     scored = rows.dropna(subset="trained_until")
     ages = scored.anchor - scored.trained_until
     assert len(scored) > 0.95 * len(rows)
     assert ages.min() == timedelta(0) and ages.max() == timedelta(weeks=1) - CYCLE
 
-    counts = bucket_counts(table_rows(medium, "feed_receipts"), in_time=False)
+    counts = bucket_counts(receipts, in_time=False)
     buckets = zip(scored.airport, scored.bucket_start)
     labels = np.array([counts[airport, "arrival", start] for airport, start in buckets])
     error = ((scored.prediction - labels) ** 2).mean()
