@@ -12,7 +12,7 @@ from slotcast.models.ensembles import member_columns
 from slotcast.models.experiments import measure_optimism
 from slotcast.plans import training
 from slotcast.plans.features import TRAIN_FEATURES, write_features
-from slotcast.schemas import BUCKET_KEY, COUNTS, FEATURES, LABEL
+from slotcast.schemas import BUCKET_KEY, COUNTS, FEATURE_COLUMNS, FEATURES, LABEL, ddl
 from tests import brute_force
 from tests.support import rows_of, run_sql, toy_training_set, write_folder
 
@@ -133,8 +133,8 @@ def test_first_versions_in_the_registry_have_the_held_out_error(result, metrics)
 
 def test_optimism_compares_the_standard_with_the_leak_free_table(spark, result, medium):
     standard, leak_free = (
-        spark.createDataFrame(run_sql(statement, medium)).where("airport = 'XHUB'")
-        for statement in ("feature_table", "point_in_time_features")
+        spark.createDataFrame(run_sql(name, medium), ddl(FEATURE_COLUMNS)).where("airport = 'XHUB'")
+        for name in ("feature_table", "point_in_time_features")
     )
     expected = measure_optimism(standard, leak_free).first()
     (found,) = result("leakage_optimism").query("airport == 'XHUB'").itertuples(index=False)
