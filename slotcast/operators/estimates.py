@@ -25,15 +25,14 @@ def latest_message(condition: str) -> str:
     """Aggregate: the last message that meets ``condition``, as ``(issue_time, estimate)``.
 
     It wins even if its estimate is null. Ties go to the greatest estimate, with null lowest.
-    Both times are packed into one number, whose maximum Spark finds in a hash table; that of a
-    struct would make it sort all messages first.
+    Messages are ordered by one number that packs both times, for which Spark needs only a hash
+    table; ordering them by a struct would make it sort them all first.
     """
     issued, estimate = (seconds_between(ORIGIN, time) for time in ("issue_time", "estimate"))
     packed = f"CAST({issued} AS DECIMAL(12)) * {SECONDS_LIMIT}BD + nvl({estimate} + 1, 0)"
-    latest = f"max(if({condition}, {packed}, NULL))"
-    issued = plus_seconds(ORIGIN, f"{latest} DIV {SECONDS_LIMIT}")
-    estimate = plus_seconds(ORIGIN, f"nullif(bigint({latest} % {SECONDS_LIMIT}), 0) - 1")
-    return f"if({latest} IS NULL, NULL, struct({issued} AS issue_time, {estimate} AS estimate))"
+    issued = f"max(issue_time) FILTER (WHERE {condition})"
+    estimate = f"max_by(estimate, {packed}) FILTER (WHERE {condition})"
+    return f"if({issued} IS NULL, NULL, struct({issued} AS issue_time, {estimate} AS estimate))"
 
 
 def reconcile_feeds(
