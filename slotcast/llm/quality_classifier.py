@@ -59,7 +59,7 @@ class QualityTraining:
 
     Attributes:
         max_examples: Most labelled documents to learn from, chosen by a hash of their id. Their
-            features, at most ``FEATURES`` each, are all that is collected.
+            features, at most ``FEATURES`` each, meet in the task that fits the model.
         word_penalty: The L2 penalty on words, which could memorise wrong labels.
         prior_strength: The L2 penalty on every feature, times the number of examples.
         fitting: Settings of the descent.
@@ -102,20 +102,30 @@ def fit_quality_model(
             values=list_array(rows.values.astype(np.float32), rows.offsets),
         )
 
+    def fit(examples: pa.Table) -> pa.Table:
+        model = _fit_examples(examples.sort_by("doc_id"), training)
+        return pa.table({"bias": [model.bias], "table": [model.table.ravel()]})
+
     featurize = _over_features(as_lists, "features array<smallint>, values array<float>")
-    examples = (
+    fitted = (
         docs.select("doc_id", *_inputs(metadata))
         .join(F.broadcast(targets), "doc_id")
         .select("doc_id", "label", featurize("text", "metadata").alias("row"))
         .groupBy("doc_id", "label")
         .agg(F.min("row").alias("row"))
         .select("doc_id", "label", "row.*")
-        .toArrow()
-        .sort_by("doc_id")
+        .groupBy()
+        .applyInArrow(fit, "bias array<double>, table array<double>")
+        .first()
     )
+    bias, table = fitted or ([0.0], np.zeros(FEATURES))
+    return FactorizationMachine(np.array(bias), np.reshape(table, (-1, FEATURES)))
+
+
+def _fit_examples(examples: pa.Table, training: QualityTraining) -> FactorizationMachine:
     features, offsets = flat_lists(examples["features"].combine_chunks())
     values, _ = flat_lists(examples["values"].combine_chunks())
-    penalties = np.full(FEATURES, training.prior_strength / max(1, len(examples)))
+    penalties = np.full(FEATURES, training.prior_strength / len(examples))
     penalties[:WORD_BUCKETS] += training.word_penalty
     rows = SparseRows(features, values, offsets)
     return fit_machine(rows, examples["label"].to_numpy(), penalties, training.fitting)
