@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from slotcast.functions import exprs
 from slotcast.functions.cycles import anchor_of, in_forecast_window
-from slotcast.functions.times import ORIGIN, plus_seconds, seconds_between
+from slotcast.functions.times import ORIGIN, seconds_between
 from slotcast.schemas import FLIGHT, FLIGHT_SORT_KEY, SOURCES
 
 ANCHORED_FLIGHT = [*FLIGHT, "anchor"]

@@ -6,6 +6,8 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,17 @@ def per_day(time: str) -> str:
     return f"unix_date({day_of(time)})"
 
 
+class _Folder(NamedTuple):
+    revision: int
+    kind: str
+    section: int
+
+
+def _from_last_snapshot(folders: list[_Folder]) -> list[_Folder]:
+    start = max((i for i, folder in enumerate(folders) if folder.kind == _SNAPSHOT), default=0)
+    return folders[start:]
+
+
 class RevisedTable:
     """A table that one writer changes by adding folders, called revisions and numbered from 0.
 
@@ -92,24 +105,24 @@ class RevisedTable:
         sections = self._write(revision, _CHANGES, rows)
         self._files.make_folder(self._mark(revision))
         if self.key and revision >= REVISIONS_PER_SNAPSHOT:
-            folders = self._needed_folders(revision + 1, sections)
-            if long := [each for each in folders if len(folders[each]) > REVISIONS_PER_SNAPSHOT]:
+            needed = map(_from_last_snapshot, self._index(revision + 1, sections))
+            if long := [own[0].section for own in needed if len(own) > REVISIONS_PER_SNAPSHOT]:
                 whole = self.read(sections=long).selectExpr("*", "false AS removed")
                 self._write(revision, _SNAPSHOT, whole)
 
     def read(self, before: int | None = None, sections: Iterable[int] | None = None) -> DataFrame:
         """The rows of all or some sections, as they are now or were before a given revision."""
         before = self.next_revision() if before is None else before
-        folders = self._needed_folders(before, sections).values()
-        rows = self._load([path for paths in folders for path in paths])
-        if self.key and (later := [path for paths in folders for path in paths[1:]]):
+        needed = list(map(_from_last_snapshot, self._index(before, sections)))
+        rows = self._load([folder for own in needed for folder in own])
+        if self.key and (later := [folder for own in needed for folder in own[1:]]):
             newest = self._load(later).groupBy(*self.key).agg(F.expr("max(revision) AS newest"))
             rows = look_up(rows, newest, self.key, "left").where("revision = nvl(newest, revision)")
         return rows.where("NOT removed").selectExpr(*self._columns)
 
     def revision(self, revision: int) -> DataFrame:
         """What one revision holds: its rows, and those marked ``removed`` that only name a key."""
-        return self._load([self._path(revision, _CHANGES)]).selectExpr(*self._columns, "removed")
+        return self._scan([self._path(revision, _CHANGES)]).selectExpr(*self._columns, "removed")
 
     def touched(self, revision: int, kind: str = _CHANGES) -> list[int]:
         """The sections in which a revision has rows."""
@@ -122,32 +135,22 @@ class RevisedTable:
 
     def superseded(self) -> list[str]:
         """The folders that neither the current rows nor a replay of the last revision need."""
-        last = self.next_revision() - 1
-        needed = self._needed_folders(last, None)
         return [
-            self._path(*entry, section)
-            for section, entries in self._index(last, None).items()
-            for entry in entries[: -len(needed[section])]
+            self._path(*folder)
+            for own in self._index(self.next_revision() - 1, None)
+            for folder in own[: -len(_from_last_snapshot(own))]
         ]
 
-    def _index(self, before: int, sections: Iterable[int] | None) -> dict[int, list[tuple]]:
-        """Per section, the revision and the kind of each of its folders, in order."""
+    def _index(self, before: int, sections: Iterable[int] | None) -> list[list[_Folder]]:
+        """The folders of each section, in order."""
         wanted = "*" if sections is None else f"{{{','.join(map(str, set(sections))) or '_'}}}"
-        entries = defaultdict(list)
+        folders = defaultdict(list)
         for entry in self._files.glob(f"{self._root}/index/{wanted}/*"):
             section, name = entry.split("/")[-2:]
             revision, kind = name.split("-")
             if int(revision) < before:
-                entries[int(section)].append((int(revision), kind))
-        return {section: sorted(own) for section, own in entries.items()}
-
-    def _needed_folders(self, before: int, sections: Iterable[int] | None) -> dict[int, list[str]]:
-        """Per section, its folders from the last snapshot on."""
-        folders = {}
-        for section, entries in self._index(before, sections).items():
-            start = max((i for i, (_, kind) in enumerate(entries) if kind == _SNAPSHOT), default=0)
-            folders[section] = [self._path(*entry, section) for entry in entries[start:]]
-        return folders
+                folders[section].append(_Folder(int(revision), kind, int(section)))
+        return list(map(sorted, folders.values()))
 
     def _path(self, revision: int, kind: str, section: int | None = None) -> str:
         below = "" if section is None else f"/section={section}"
@@ -164,11 +167,19 @@ class RevisedTable:
             self._files.make_folder(f"{self._root}/index/{section}/{revision}-{kind}")
         return sections
 
-    def _load(self, folders: list[str]) -> DataFrame:
+    def _load(self, folders: list[_Folder]) -> DataFrame:
+        paths = []
+        for (revision, kind), own in groupby(sorted(folders), key=lambda folder: folder[:2]):
+            # An attempt that was stopped and redone may have left index entries without a folder.
+            wanted, present = {folder.section for folder in own}, set(self.touched(revision, kind))
+            sections = [None] if wanted >= present else wanted & present
+            paths += [self._path(revision, kind, section) for section in sections]
+        return self._scan(paths)
+
+    def _scan(self, paths: list[str]) -> DataFrame:
         columns = {**self._layout.columns, "revision": "bigint", "kind": "string"}
-        # An attempt that was stopped and redone may have left index entries without a folder.
-        if folders := list(filter(self._files.exists, folders)):
+        if paths:
             reader = self._spark.read.schema(ddl(columns)).option("basePath", f"{self._root}/data")
-            return reader.parquet(*folders)
+            return reader.parquet(*paths)
         nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
         return self._spark.range(0).where("false").selectExpr(*nulls)
