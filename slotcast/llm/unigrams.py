@@ -1,8 +1,8 @@
 """Exact word counts of a corpus, and the smoothed unigram model that they make.
 
 The tokens of a text are its words, spelled as ``split_words`` gives them, and then one end, which
-is spelled as no bytes. A fixed number of the most frequent words travel with the tasks. All others
-are looked up by a join, so every count is exact however many distinct words there are.
+is spelled as no bytes. A bounded number of the most frequent words travel with the tasks. All
+others are looked up by a join, so every count is exact however many distinct words there are.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ END = b""
 SMOOTHING = 0.1
 FREQUENT_WORDS = 200_000
 FREQUENT_WORD_BYTES = 64
+LEVELS_PER_DOUBLING = 8
 # A task passes its counts on whenever they fill this much memory.
 PENDING_BYTES = 24 << 20
 PARTIAL_COLUMNS = "n_tokens bigint, n_known bigint, log_counts double, rare array<binary>"
@@ -117,16 +118,14 @@ class Unigrams:
 def fit_unigrams(docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> Unigrams:
     """Count all of ``text``. ``frequent_words`` bounds what is collected, and changes no score."""
     counts = materialize(count_words(docs))
-    tokens, distinct, ends = counts.agg(
-        F.zeroifnull(F.sum("count")),
-        F.count("*"),
-        F.zeroifnull(F.sum(F.when(F.col("word") == END, F.col("count")))),
-    ).first()
-    top = (
-        counts.where(F.length("word").between(1, FREQUENT_WORD_BYTES) & (F.col("count") > 1))
-        .orderBy(F.desc("count"))
-        .limit(frequent_words)
-        .toArrow()
-    )
+    # The top is cut off by a histogram of at most 512 levels, so no task has to sort the words.
+    level = F.floor(LEVELS_PER_DOUBLING * F.log2("count"))
+    level = F.when(F.length("word").between(1, FREQUENT_WORD_BYTES), level).otherwise(0)
+    end_count = F.when(F.col("word") == END, F.col("count")).otherwise(0)
+    histogram = counts.groupBy(level).agg(F.count("*"), F.sum("count"), F.sum(end_count)).collect()
+    histogram = np.array(sorted(histogram, reverse=True), np.int64).reshape(-1, 4)
+    distinct, tokens, ends = histogram[:, 1:].sum(0).tolist()
+    too_low = histogram[histogram[:, 1].cumsum() > frequent_words, 0].max(initial=0)
+    top = counts.where(level > int(too_low)).toArrow()
     words = top["word"].combine_chunks().cast(pa.large_binary())
     return Unigrams(counts, tokens, distinct, FrequentWords(words, top["count"].to_numpy(), ends))
