@@ -196,7 +196,9 @@ class DeadlineForecastStream(StreamJob):
         if refits.isEmpty():
             return self._models.read(sections=[])
         examples = label_versions(self.served.read(), self._movements.read(), refits)
-        return fit_growing_models(examples, self._settings)
+        # Learning only the count's error keeps a model of a few days close to the count.
+        errors = examples.selectExpr(f"* EXCEPT ({LABEL})", f"{LABEL} - combined_arrivals {LABEL}")
+        return fit_growing_models(errors, self._settings)
 
     def _forecast(self, ticks: DataFrame, start: int, batch_id: int) -> DataFrame:
         # One row per cycle of the batch, so this window is bounded by the calendar.
@@ -220,8 +222,9 @@ class DeadlineForecastStream(StreamJob):
             .selectExpr("*", f"{_step_at('cycle_no')} AS step"),
             "due",
         )
+        corrected = not_negative("(combined_arrivals + outputs[0])")
         by_model = apply_models(due, models, keys, order="step").selectExpr(
-            "*", f"{_FITTED_AT} AS trained_until", f"{not_negative('outputs[0]')} AS prediction"
+            "*", f"{_FITTED_AT} AS trained_until", f"{corrected} AS prediction"
         )
         by_count = due.join(models, keys, "anti")
         by_count = by_count.selectExpr("*", "double(combined_arrivals) AS prediction")
