@@ -1,10 +1,14 @@
 """Linking near copies among embeddings by passes of sorted random projections.
 
-Each pass orders all vectors by a key of concatenated random sign bits and cuts that order into
-blocks. A *tile* compares a block with itself and the next one. Where vectors with one key prefix, a
-*bucket*, stretch over more blocks, further tiles compare the rest of them, so a crowded window
-loses no link. The prefix grows with the table and the passes with the prefix, which holds the
-chance of missing a pair at the threshold under ``1 - recall`` at every size.
+A vector's *sketch* holds the signs of 256 random projections. Each pass concatenates some of them,
+chosen at random, into a key, orders all vectors by it and cuts that order into blocks. A *tile*
+compares a block with itself and the next one. Where vectors with one key prefix, a *bucket*,
+stretch over more blocks, further tiles compare the rest of them, so a crowded window loses no link.
+The prefix grows with the table and the passes with the prefix, which holds the chance of missing a
+pair at the threshold under ``1 - recall`` at every size.
+
+The passes move only sketches. A whole vector goes to a tile only if its sketch is close to another
+there that no earlier pass had in its bucket, so a vector far from all others goes to none.
 
 Exact copies are compared once. A group of near copies costs time by its square, spread over even
 tiles, but its links leave the tasks only as counts and as one link per member.
@@ -14,8 +18,9 @@ Other columns are ignored, and an empty table gives an empty result.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +33,11 @@ from slotcast.llm.ranking import with_rank
 from slotcast.operators.joins import look_up
 from slotcast.session import materialize, task_count
 
-KEY_BITS = 62
+SKETCH_BITS = 256
+KEY_BITS = 32
+# The share of the allowed misses that may come from sketches that lie too far apart.
+SCREEN_MISSES = 0.1
+TILE = ("turn", "low", "high")
 # What a tile reports: a vector's number of links, a link that only connects, or a whole pair.
 COUNT, STAR, PAIR = range(3)
 
@@ -55,12 +64,34 @@ class ProjectionSearch:
 
     def prefix_bits(self, vectors: int) -> int:
         """The prefix at which buckets hold about one window of vectors."""
-        return max(1, (vectors // self.window).bit_length())
+        return min(max(1, (vectors // self.window).bit_length()), KEY_BITS)
+
+    def max_distance(self) -> int:
+        """The most bits in which two sketches may differ for their vectors to be compared."""
+        at_least = np.cumsum(self._distance_chances()[::-1])
+        return int(np.sum(at_least > SCREEN_MISSES * (1 - self.recall))) - 1
 
     def passes(self, vectors: int) -> int:
         """How many passes put a pair at the threshold in one bucket with the wanted chance."""
-        same_bucket = (1 - math.acos(self.threshold) / math.pi) ** self.prefix_bits(vectors)
-        return math.ceil(math.log1p(-self.recall) / math.log1p(-same_bucket))
+        prefix, distances = self.prefix_bits(vectors), range(self.max_distance() + 1)
+        choices = math.comb(SKETCH_BITS, prefix)
+        apart = np.array([1 - math.comb(SKETCH_BITS - d, prefix) / choices for d in distances])
+        chances = self._distance_chances()[distances]
+        allowed = (1 - SCREEN_MISSES) * (1 - self.recall)
+        return next(passes for passes in count(1) if chances @ apart**passes <= allowed)
+
+    def key_bits(self, vectors: int) -> np.ndarray:
+        """Per pass, the bits of a sketch that make up its key."""
+        random = np.random.default_rng([self.seed, 1])
+        orders = [random.permutation(SKETCH_BITS) for _ in range(self.passes(vectors))]
+        return np.array(orders)[:, :KEY_BITS]
+
+    def _distance_chances(self) -> np.ndarray:
+        """The chance of each Hamming distance between the sketches of a pair at the threshold."""
+        flip, bits = math.acos(self.threshold) / math.pi, SKETCH_BITS
+        return np.array(
+            [math.comb(bits, d) * flip**d * (1 - flip) ** (bits - d) for d in range(bits + 1)]
+        )
 
 
 STANDARD_SEARCH = ProjectionSearch()
@@ -75,28 +106,38 @@ def link_embeddings(rows: DataFrame, search: ProjectionSearch = STANDARD_SEARCH)
     with each other. ``component_id`` is the least id that a row reaches, and ``kept`` says whether
     that is its own.
     """
-    vector = F.when(_is_comparable() & F.isnotnull("vec_id"), F.col("embedding"))
-    rows = rows.select("vec_id", vector.alias("embedding"))
+    digest = F.struct(*(F.xxhash64(F.lit(half), "embedding").alias(half) for half in "ab"))
+    digest = F.when(_is_comparable() & F.isnotnull("vec_id"), digest)
+    rows = rows.select("vec_id", "embedding", digest.alias("digest"))
     vectors = materialize(
-        rows.dropna(subset="embedding")
-        .groupBy("embedding")
+        rows.where("digest IS NOT NULL")
+        .groupBy("digest", "embedding")
         .agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
+        .withColumns({"sketch": _sketches(search.seed), "node": F.monotonically_increasing_id()})
     )
-    vectors, count = with_rank(vectors, "node", "least_id", "embedding")
-    found = materialize(_compare_windows(vectors, count, search))
+    found = materialize(_compare_windows(vectors, search))
 
     pairs = found.where(F.col("kind") == PAIR).distinct()
     counts = found.where(F.col("kind") == COUNT).unionByName(pairs)
     counts = counts.groupBy("node").agg(F.sum("links").alias("links"))
     roots = connected_components(found.selectExpr("node AS left", "other AS right"))
-    root_ids = vectors.selectExpr("node AS root", "least_id AS root_id")
-    roots = look_up(roots, root_ids, ["root"], "inner")
-    answers = vectors.join(counts, "node", "left").join(roots, "node", "left")
-    return look_up(rows, answers, ["embedding"], "left").selectExpr(
+    members = materialize(
+        vectors.join(counts, "node", "left")
+        .join(roots, "node", "left")
+        .selectExpr(
+            "digest",
+            "least_id",
+            "copies - 1 + coalesce(links, 0) AS links",
+            "coalesce(root, node) AS root",
+        )
+    )
+    root_ids = members.groupBy("root").agg(F.min("least_id").alias("root_id"))
+    answers = look_up(members, root_ids, ["root"], "inner")
+    return look_up(rows, answers, ["digest"], "left").selectExpr(
         "vec_id",
-        "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
-        "coalesce(root_id, least_id, vec_id) AS component_id",
-        "coalesce(root_id, least_id, vec_id) <=> vec_id AS kept",
+        "coalesce(links, 0) AS n_links",
+        "coalesce(root_id, vec_id) AS component_id",
+        "coalesce(root_id, vec_id) <=> vec_id AS kept",
     )
 
 
@@ -105,24 +146,28 @@ def _is_comparable() -> Column:
     return finite & F.exists("embedding", lambda x: x != 0)
 
 
-def _compare_windows(vectors: DataFrame, count: int, search: ProjectionSearch) -> DataFrame:
+def _compare_windows(vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
     """What all tiles of all passes report."""
-    suffix_bits = KEY_BITS - search.prefix_bits(count)
-    keys = materialize(vectors.select("node", _sort_keys(search.passes(count), search.seed)))
-    entries = keys.select("node", F.posexplode("keys").alias("turn", "key"))
+    size = vectors.count()
+    key_bits, prefix = search.key_bits(size), search.prefix_bits(size)
+    tiles = _Tiles(key_bits[:, :prefix], search.max_distance(), search.threshold)
+    entries = vectors.select("node", _sort_keys(key_bits).alias("keys"))
+    entries = entries.select("node", F.posexplode_outer("keys").alias("turn", "key"))
     entries = with_rank(entries, "rank", "turn", "key", "node")[0].selectExpr(
         "node",
         "turn",
-        f"shiftright(key, {suffix_bits}) AS bucket",
-        f"(rank - turn * {count}L) DIV {search.window} AS block",
+        f"shiftright(key, {KEY_BITS - prefix}) AS bucket",
+        f"(rank - turn * {size}L) DIV {search.window} AS block",
     )
-    buckets = entries.groupBy("turn", "bucket").agg(
-        F.min("block").alias("first"), F.max("block").alias("last")
+    crowded = materialize(
+        entries.groupBy("turn", "bucket")
+        .agg(F.min("block").alias("first"), F.max("block").alias("last"))
+        .where("last > first + 1")
     )
     partners = "sequence(least(first, greatest(block - 1, 0)), greatest(last, block + 1))"
     members = (
-        look_up(entries, buckets, ["turn", "bucket"], "inner")
-        .join(vectors.join(keys, "node"), "node")
+        look_up(entries, crowded, ["turn", "bucket"], "left")
+        .join(vectors.select("node", "sketch"), "node")
         .selectExpr("*", f"explode({partners}) AS partner")
         .where("partner != block")
         .selectExpr(
@@ -131,22 +176,18 @@ def _compare_windows(vectors: DataFrame, count: int, search: ProjectionSearch) -
             "greatest(block, partner) AS high",
             "block < partner AS in_low",
             "node",
-            "copies",
-            "embedding",
-            f"transform(keys, key -> shiftright(key, {suffix_bits})) AS buckets",
+            "sketch",
         )
     )
+    candidates = _per_tile(members, tiles.screen, members.drop("sketch").schema.toDDL())
+    reports = "kind int, node bigint, other bigint, links bigint"
+    whole = candidates.join(vectors.select("node", "sketch", "copies", "embedding"), "node")
+    return _per_tile(whole, tiles.verify, reports)
 
-    def compare(tile: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        turn, low, high = (part.as_py() for part in tile)
-        return _compare_tile(rows, turn, high == low + 1, search.threshold)
 
-    tile = ("turn", "low", "high")
-    return (
-        members.repartition(task_count(vectors.sparkSession), *tile)
-        .groupBy(*tile)
-        .applyInArrow(compare, "kind int, node bigint, other bigint, links bigint")
-    )
+def _per_tile(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    spread = rows.repartition(task_count(rows.sparkSession), *TILE)
+    return spread.groupBy(*TILE).applyInArrow(lambda tile: work(tile), schema)
 
 
 def _unit_rows(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -158,58 +199,103 @@ def _unit_rows(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True), np.diff(offsets)
 
 
-def _sort_keys(passes: int, seed: int) -> Column:
-    """Per pass, the signs of random projections as one number, the first one highest."""
+def _sketches(seed: int) -> Column:
+    """The signs of the random projections of ``embedding``, packed into bytes."""
+
+    def project(lists: pa.Array) -> pa.Array:
+        units, _ = _unit_rows(lists)
+        planes = np.random.default_rng([seed, 0]).normal(size=(units.shape[1], SKETCH_BITS))
+        packed = pa.py_buffer(np.packbits(units @ planes > 0))
+        fixed = pa.Array.from_buffers(pa.binary(SKETCH_BITS // 8), len(units), [None, packed])
+        return fixed.cast(pa.binary())
+
+    return F.arrow_udf(project, "binary")("embedding")
+
 
-    def project(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bit_values = 1 << np.arange(KEY_BITS)[::-1]
-        for lists in batches:
-            units, _ = _unit_rows(lists)
-            keys = np.empty((len(units), passes), np.int64)
-            for turn in range(passes):
-                planes = np.random.default_rng([seed, turn]).normal(size=(units.shape[1], KEY_BITS))
-                keys[:, turn] = (units @ planes > 0) @ bit_values
-            yield list_array(keys.ravel(), np.arange(len(keys) + 1) * passes)
+def _bit_rows(sketches: pa.Array) -> np.ndarray:
+    packed = np.frombuffer(b"".join(sketches.to_numpy(zero_copy_only=False)), np.uint8)
+    return np.unpackbits(packed).reshape(-1, SKETCH_BITS)
 
-    return F.arrow_udf(project, "array<bigint>")("embedding").alias("keys")
 
+def _concatenated(bits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Per pass and vector, the chosen bits as one number, the first one highest."""
+    bit_values = 1 << np.arange(chosen.shape[1])[::-1]
+    return np.array([bits[:, places] @ bit_values for places in chosen])
 
-def _compare_tile(rows: pa.Table, turn: int, adjacent: bool, threshold: float) -> pa.Table:
-    """Verify a tile's pairs, and report each so that the union over all passes counts it once.
 
-    A pair that shares a bucket in some pass is counted in the first such pass. The few that met
-    only as window neighbours are reported whole, and their repeats are dropped later.
+def _sort_keys(key_bits: np.ndarray) -> Column:
+    """The key of ``sketch`` in each pass."""
+
+    def keys_of(sketches: pa.Array) -> pa.Array:
+        keys = _concatenated(_bit_rows(sketches), key_bits).T
+        return list_array(keys.ravel(), np.arange(len(keys) + 1) * len(key_bits))
+
+    return F.arrow_udf(keys_of, "array<bigint>")("sketch")
+
+
+@dataclass(frozen=True)
+class _Tiles:
+    """The work on one tile's rows, such that the union over all passes counts each pair once.
+
+    A pair that shares a bucket in some pass belongs to the first such pass. The few *strays* that
+    met only as window neighbours are reported whole, and their repeats are dropped later.
     """
-    nodes, copies, in_low = (rows[name].to_numpy() for name in ("node", "copies", "in_low"))
-    buckets = flat_lists(rows["buckets"].combine_chunks())[0].reshape(len(nodes), -1)
-    units, sizes = _unit_rows(rows["embedding"].combine_chunks())
-    low = np.flatnonzero(in_low)
-    a, b = np.divmod(np.flatnonzero(units[low] @ units.T >= threshold), len(nodes))
-    a = low[a]
-    linked = (sizes[a] == sizes[b]) & (~in_low[b] | (adjacent & (a < b)))
-    a, b = a[linked], b[linked]
-
-    first_shared = np.full(len(a), -1)
-    for earlier in reversed(range(buckets.shape[1])):
-        first_shared[buckets[a, earlier] == buckets[b, earlier]] = earlier
-    a, b, first_shared = np.append(a, b), np.append(b, a), np.tile(first_shared, 2)
-    own, stray = first_shared == turn, first_shared < 0
-    links = np.bincount(a[own], copies[b[own]], len(nodes)).astype(np.int64)
-    followers, leaders = spanning_stars(a[own], b[own])
-    counted = np.flatnonzero(links)
-    reports = {
-        COUNT: (counted, counted, links[counted]),
-        STAR: (followers, leaders, np.zeros_like(followers)),
-        PAIR: (a[stray], b[stray], copies[b[stray]]),
-    }
-    return pa.concat_tables(
-        pa.table(
-            {
-                "kind": np.full(len(node), kind, np.int32),
-                "node": nodes[node],
-                "other": nodes[other],
-                "links": weight,
-            }
+
+    bucket_bits: np.ndarray
+    max_distance: int
+    threshold: float
+
+    def screen(self, rows: pa.Table) -> pa.Table:
+        """The rows that have a close sketch in a pair that this tile would report."""
+        bits = _bit_rows(rows["sketch"].combine_chunks())
+        signs = 2 * bits.astype(np.float32) - 1
+        own, strays = self._pairs(rows, bits, signs, SKETCH_BITS - 2 * self.max_distance)
+        paired = np.bincount(np.append(own, strays), minlength=len(rows)) > 0
+        return rows.drop_columns("sketch").filter(paired)
+
+    def verify(self, rows: pa.Table) -> pa.Table:
+        """Report the pairs whose cosine reaches the threshold."""
+        nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+        units, sizes = _unit_rows(rows["embedding"].combine_chunks())
+        bits = _bit_rows(rows["sketch"].combine_chunks())
+        own, strays = (
+            pairs[:, sizes[pairs[0]] == sizes[pairs[1]]]
+            for pairs in self._pairs(rows, bits, units, self.threshold)
         )
-        for kind, (node, other, weight) in reports.items()
-    )
+        links = np.bincount(own.ravel(), copies[own[::-1].ravel()], len(nodes)).astype(np.int64)
+        followers, leaders = spanning_stars(*own)
+        counted, partners = np.flatnonzero(links), strays[::-1].ravel()
+        reports = {
+            COUNT: (counted, counted, links[counted]),
+            STAR: (followers, leaders, np.zeros_like(followers)),
+            PAIR: (strays.ravel(), partners, copies[partners]),
+        }
+        return pa.concat_tables(
+            pa.table(
+                {
+                    "kind": np.full(len(node), kind, np.int32),
+                    "node": nodes[node],
+                    "other": nodes[other],
+                    "links": weight,
+                }
+            )
+            for kind, (node, other, weight) in reports.items()
+        )
+
+    def _pairs(
+        self, rows: pa.Table, bits: np.ndarray, points: np.ndarray, least_product: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The tile's own pairs and its strays whose ``points`` have at least this dot product."""
+        turn, low_block, high_block = (rows[name][0].as_py() for name in TILE)
+        in_low = rows["in_low"].to_numpy()
+        low = np.flatnonzero(in_low)
+        later = (low[:, None] < np.arange(len(rows))) & (high_block == low_block + 1)
+        close = (points[low] @ points.T >= least_product) & (later | ~in_low)
+        a, b = np.divmod(np.flatnonzero(close), len(rows))
+        a = low[a]
+        for number, buckets in enumerate(_concatenated(bits, self.bucket_bits)):
+            shared = buckets[a] == buckets[b]
+            if number == turn:
+                own = np.stack([a[shared], b[shared]])
+            a, b = a[~shared], b[~shared]
+        return own, np.stack([a, b])

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from slotcast.llm.embedding_dedup import ProjectionSearch, link_embeddings
+from slotcast.llm.embedding_dedup import SKETCH_BITS, ProjectionSearch, link_embeddings
 from slotcast.llm.queries import embedding_groups
 from tests.llm.support import frame, least_reachable, write_corpus
 from tests.support import bag
@@ -38,6 +38,8 @@ def test_odd_vectors_link_with_nothing(spark, tmp_path):
         (21, [3e38, 3e38]),
         (22, [1e-30, 1e-30]),
         *[(23, [1.0, -1.0])] * 2,
+        (24, [1.0, 0.0]),
+        (25, [1.0, -0.0]),
         (None, [1.0, 1.0]),
     ]
     assert bag(embedding_groups(spark, write_corpus(tmp_path, embeddings=rows))) == bag(
@@ -46,6 +48,8 @@ def test_odd_vectors_link_with_nothing(spark, tmp_path):
             (21, 1, 21, True),
             (22, 1, 21, False),
             *[(23, 1, 23, True)] * 2,
+            (24, 1, 24, True),
+            (25, 1, 24, False),
             (None, 0, None, True),
         ]
     )
@@ -56,3 +60,13 @@ def test_larger_tables_get_longer_prefixes_and_more_passes():
     assert search.prefix_bits(10**9) == 21 and search.passes(10**9) > search.passes(10**4) > 1
     with pytest.raises(ValueError):
         ProjectionSearch(threshold=1.5)
+
+
+@pytest.mark.parametrize("vectors", [10**4, 10**9])
+def test_pairs_at_the_threshold_meet_and_pass_the_screen_as_often_as_promised(vectors):
+    search = ProjectionSearch(recall=0.98)
+    chance = math.acos(search.threshold) / math.pi
+    flipped = np.random.default_rng(0).random((20_000, SKETCH_BITS)) < chance
+    prefixes = search.key_bits(vectors)[:, : search.prefix_bits(vectors)]
+    met = np.any([~flipped[:, bits].any(axis=1) for bits in prefixes], axis=0)
+    assert 0.975 < np.mean(met & (flipped.sum(axis=1) <= search.max_distance())) < 0.995
