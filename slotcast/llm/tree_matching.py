@@ -1,13 +1,26 @@
-"""Aligning the trees of pages into one wrapper by simple tree matching (Yang, 1991)."""
+"""Aligning the trees of pages into one wrapper by simple tree matching (Yang, 1991).
+
+Lists of children are matched whole, whatever their length. Equal heads and tails cost linear time,
+and what lies between them costs the product of its lengths in time and their sum in memory.
+"""
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import groupby, takewhile
+from operator import eq
+from typing import NamedTuple
+
+import numpy as np
 
 from slotcast.llm.dom import Node, tag_of
 
-# Long lists of children are matched a stretch at a time, so that the cost stays linear.
-STRETCH = 48
+# A weight that has left the cache is computed again.
+CACHED_WEIGHTS = 1 << 16
+
+Pairs = list[tuple[int, int]]
 
 
 class Slot:
@@ -42,18 +55,20 @@ class Wrapper:
         self.pages = pages
         self._root = Slot(Node("body", []))
         self._slots: dict[int, Slot] = {}
+        seen: set[str] = set()
         for page in pages:
-            self._matches: dict[tuple[int, int], tuple[int, dict[int, int]]] = {}
-            self._absorb(self._root, page)
+            texts = {block.text for block in page.blocks()}
+            self._absorb(self._root, page, _Matcher(self._root, page, texts & seen))
+            seen |= texts
 
     def slot_of(self, node: Node) -> Slot:
         """The slot of a node of one of the pages."""
         return self._slots[id(node)]
 
-    def _absorb(self, slot: Slot, node: Node) -> None:
+    def _absorb(self, slot: Slot, node: Node, matcher: _Matcher) -> None:
         """Count a node into its slot. Unmatched children become new slots, in their order."""
         self._slots[id(node)] = slot
-        matched = self._match(slot, node)[1]
+        matched = matcher.partners(slot.children, node.children())
         slot.pages += 1
         slot.pages_with.update({block.text for block in node.own_blocks()})
         for label, text, link_chars in dict.fromkeys(node.own_blocks()):
@@ -68,47 +83,111 @@ class Wrapper:
                 taken = matched[index] + 1
             else:
                 merged.append(Slot(child))
-            self._absorb(merged[-1], child)
+            self._absorb(merged[-1], child, matcher)
         slot.children = merged + slot.children[taken:]
 
-    def _match(self, slot: Slot, node: Node) -> tuple[int, dict[int, int]]:
-        """The weight of the best top-down matching, and which child of the slot each child gets.
+
+class _Shape(NamedTuple):
+    """All that the weight of a match depends on. Children are given by their shapes' numbers."""
+
+    tag: str
+    label: str
+    block_labels: frozenset[str]
+    shared_texts: frozenset[str]
+    children: tuple[int, ...]
+
+
+class _Matcher:
+    """Matches one page to the slots. Like siblings have one shape, which is weighed once."""
+
+    def __init__(self, root: Slot, page: Node, shared_texts: set[str]) -> None:
+        self._shared_texts = shared_texts
+        self._numbers: dict[_Shape, int] = {}
+        self._number_of: dict[int, int] = {}
+        self._describe(root)
+        self._describe(page)
+        self._shapes = list(self._numbers)
+        self._weight = lru_cache(CACHED_WEIGHTS)(self._weigh)
+
+    def partners(self, children: list[Slot], page_children: list[Node]) -> dict[int, int]:
+        """Which slot each node gets in the heaviest pairing that keeps the order on both sides.
+
+        Among like slots a node gets the earliest.
+        """
+        if not children or not page_children:
+            return {}
+        slots = [self._number_of[id(slot)] for slot in children]
+        nodes = [self._number_of[id(node)] for node in page_children]
+        # No partner outweighs an equal one, so pairing equal ends loses nothing.
+        head = _equal_start(slots, nodes)
+        tail = _equal_start(slots[head:][::-1], nodes[head:][::-1])
+        slot_end, node_end = len(slots) - tail, len(nodes) - tail
+        pairs = [(i, i) for i in range(head)]
+        pairs += self._pairs(slots[head:slot_end], nodes[head:node_end], head, head)
+        pairs += [(slot_end + i, node_end + i) for i in range(tail)]
+        matched, last = {}, -1
+        for i, j in pairs:
+            matched[j] = last = slots.index(slots[i], last + 1)
+        return matched
+
+    def _describe(self, item: Slot | Node) -> int:
+        if isinstance(item, Slot):
+            labels, texts, children = item.texts.keys(), item.pages_with.keys(), item.children
+        else:
+            blocks, children = item.own_blocks(), item.children()
+            labels, texts = {block.label for block in blocks}, {block.text for block in blocks}
+        below = tuple([self._describe(child) for child in children])
+        shared = frozenset(texts & self._shared_texts)
+        shape = _Shape(tag_of(item), item.label, frozenset(labels), shared, below)
+        number = self._number_of[id(item)] = self._numbers.setdefault(shape, len(self._numbers))
+        return number
+
+    def _weigh(self, slot_number: int, node_number: int) -> int:
+        """The weight of the best top-down matching of two shapes.
 
         Roots match if their tags do. Equal names, and blocks like those seen here, add weight.
         """
-        if slot.tag != tag_of(node):
-            return 0, {}
-        key = (id(slot), id(node))
-        if key not in self._matches:
-            blocks, children = node.own_blocks(), node.children()
-            weight = 1 + 4 * (slot.label == node.label)
-            weight += len({block.label for block in blocks} & slot.texts.keys())
-            weight += any(block.text in slot.pages_with for block in blocks)
-            matched: dict[int, int] = {}
-            for start in range(0, min(len(children), len(slot.children)), STRETCH):
-                part = slice(start, start + STRETCH)
-                gain, pairs = self._match_children(slot.children[part], children[part])
-                weight += gain
-                matched |= {start + j: start + i for i, j in pairs}
-            self._matches[key] = weight, matched
-        return self._matches[key]
-
-    def _match_children(
-        self, slots: list[Slot], nodes: list[Node]
-    ) -> tuple[int, list[tuple[int, int]]]:
-        """The heaviest pairing that keeps the order on both sides; among equals, the earliest."""
-        best = [[0] * (len(nodes) + 1) for _ in range(len(slots) + 1)]
-        for i, slot in enumerate(slots):
-            for j, node in enumerate(nodes):
-                paired = best[i][j] + self._match(slot, node)[0]
-                best[i + 1][j + 1] = max(paired, best[i][j + 1], best[i + 1][j])
-        pairs, i, j = [], len(slots), len(nodes)
-        while i and j:
-            if best[i][j] == best[i - 1][j]:
-                i -= 1
-            elif best[i][j] == best[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                pairs.append((i, j))
-        return best[-1][-1], pairs
+        slot, node = self._shapes[slot_number], self._shapes[node_number]
+        if slot.tag != node.tag:
+            return 0
+        weight = 1 + 4 * (slot.label == node.label) + len(slot.block_labels & node.block_labels)
+        weight += not slot.shared_texts.isdisjoint(node.shared_texts)
+        if len(slot.children) > 1 and len(node.children) > 1:
+            return weight + int(self._best(slot.children, node.children)[-1])
+        below = [self._weight(i, j) for i in slot.children for j in node.children]
+        return weight + max(below, default=0)
+
+    def _rows(self, slots: Sequence[int], nodes: Sequence[int]) -> Iterator[np.ndarray]:
+        """Each node's weights against all the slots."""
+        distinct: dict[int, int] = {}
+        places = np.array([distinct.setdefault(slot, len(distinct)) for slot in slots])
+        for node, run in groupby(nodes):
+            row = np.array([self._weight(slot, node) for slot in distinct])[places]
+            yield from (row for _ in run)
+
+    def _best(self, slots: Sequence[int], nodes: Sequence[int]) -> np.ndarray:
+        """The weight of the heaviest pairing of the nodes with each prefix of the slots."""
+        best = np.zeros(len(slots) + 1, np.int64)
+        for row in self._rows(slots, nodes):
+            best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + row))
+        return best
+
+    def _pairs(self, slots: list[int], nodes: list[int], first_slot: int, first_node: int) -> Pairs:
+        """The heaviest pairing, found by halving the nodes (Hirschberg, 1975)."""
+        if not slots or not nodes:
+            return []
+        if len(nodes) == 1:
+            (row,) = self._rows(slots, nodes)
+            return [(first_slot + int(row.argmax()), first_node)] if row.any() else []
+        half = len(nodes) // 2
+        front = self._best(slots, nodes[:half])
+        total = front + self._best(slots[::-1], nodes[half:][::-1])[::-1]
+        cut = int(np.where(total == total.max(), front, -1).argmax())
+        return [
+            *self._pairs(slots[:cut], nodes[:half], first_slot, first_node),
+            *self._pairs(slots[cut:], nodes[half:], first_slot + cut, first_node + half),
+        ]
+
+
+def _equal_start(first: list[int], second: list[int]) -> int:
+    return sum(takewhile(bool, map(eq, first, second)))

@@ -128,6 +128,28 @@ def test_an_optional_node_does_not_shift_the_alignment():
     assert wrapper.slot_of(second.items[0]).pages == 1
 
 
+@pytest.mark.parametrize("long_page", [0, 8, 15])
+def test_a_long_page_finds_the_closing_box_of_short_ones(long_page):
+    pages, articles = [], []
+    for page in range(16):
+        texts = [prose(1000 * page + n, 30) for n in range(100 if page == long_page else 5)]
+        parts = "".join(f"<div><p>{text}</p></div>" for text in texts)
+        box = "<div class=x9><p>Thanks for reading</p></div>"
+        pages.append(f"<div><h1>Title {page}</h1>{parts}{box}</div>")
+        articles.append(" ".join([f"Title {page}", *texts]))
+    assert main_texts(pages) == articles
+
+
+def test_children_match_at_any_distance_between_unlike_ends():
+    def rows(numbers):
+        return parse_page("".join(f"<div><p>row {n}</p></div>" for n in numbers))
+
+    first, second = rows(range(200)), rows([*range(120, 190), *range(300, 305)])
+    wrapper = Wrapper([first, second])
+    slots = [wrapper.slot_of(node) for node in first.items[120:190]]
+    assert [wrapper.slot_of(node) for node in second.items[:70]] == slots
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
