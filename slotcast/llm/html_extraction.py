@@ -1,8 +1,8 @@
 """Extracting the main text of web pages by wrapper induction.
 
-Pages are parsed where they are read, and only their trees of visible text are shuffled. A host's
-pages are dealt into groups of bounded size, however large the host, and each group is aligned into
-a wrapper of its own. Every page takes part in the wrapper that extracts it.
+Pages are parsed where they are read, and aligned as trees of digests. A host's pages are dealt into
+groups for that, but what is template and what is article is decided by counts over all its pages.
+The pages are then parsed again for the chosen texts, which spares storing them in between.
 
 A null or empty page has an empty text, and pages without a host in their url form one host. Pages
 with equal trees count once, so copies do not make an article look constant. A page that is alone
@@ -12,72 +12,58 @@ Other columns are ignored, and an empty table gives an empty result.
 
 from __future__ import annotations
 
-import json
 import zlib
-from collections.abc import Iterator
-from itertools import batched, groupby
-from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm.dom import Block, Node, parse_page
+from slotcast.llm.dom import Node, parse_page
 from slotcast.llm.furniture import without_furniture
-from slotcast.llm.page_content import ContentFinder
-from slotcast.llm.tree_matching import Wrapper
+from slotcast.llm.host_wrappers import choose_blocks
+from slotcast.llm.tree_digests import digested, pack, page_key
 from slotcast.operators.joins import look_up
-from slotcast.session import materialize
 
 PAGES_PER_WRAPPER = 64
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
-RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 
 
 def extract_main_text(pages: DataFrame, pages_per_wrapper: int = PAGES_PER_WRAPPER) -> DataFrame:
     """Return each row's ``page_id`` and ``url``, and the main ``text`` of its ``html``.
 
     Character references are decoded, white space becomes one space, and blocks are joined in page
-    order by one space.
+    order by one space. ``pages`` is read twice, and must give the same rows both times.
     """
-    host = F.coalesce(F.lower(F.regexp_extract("url", HOST, 1)), F.lit("")).alias("host")
-    groups = F.ceil(F.count("*") / pages_per_wrapper).alias("groups")
-    large_hosts = materialize(pages.groupBy(host).agg(groups).where("groups > 1"))
-    tree = F.arrow_udf(_pack, "binary")(F.coalesce("html", F.lit("")).cast("binary"))
-    trees = pages.select(F.col("page_id").cast("bigint"), "url", host, tree.alias("tree"))
-    group = F.pmod(F.xxhash64("page_id", "url", "tree"), F.coalesce("groups", F.lit(1)))
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for _, members in groupby(rows, itemgetter("host", "group")):
-            # Hashing fills groups only about evenly, so their size is enforced here.
-            for part in batched(members, 2 * pages_per_wrapper):
-                distinct = list(dict.fromkeys(row["tree"] for row in part))
-                finder = ContentFinder(Wrapper(list(map(_unpack, distinct))))
-                texts = dict(zip(distinct, finder.main_texts()))
-                found = [row | {"text": texts[row["tree"]]} for row in part]
-                yield pa.RecordBatch.from_pylist(found, RESULT)
-
-    return (
-        look_up(trees, large_hosts, ["host"], "left")
-        .select("host", group.alias("group"), "page_id", "url", "tree")
-        .repartition("host", "group")
-        .sortWithinPartitions("host", "group", "page_id", "url", "tree")
-        .mapInArrow(extract, "page_id bigint, url string, text string")
-    )
-
-
-def _pack(pages: pa.Array) -> pa.Array:
-    def pack(html: pa.Scalar) -> bytes:
-        tree = without_furniture(parse_page(html.as_py().decode(errors="replace")))
-        return zlib.compress(json.dumps(tree, ensure_ascii=False).encode(), 1)
-
-    return pa.array(map(pack, pages), pa.binary(), size=len(pages))
-
-
-def _unpack(tree: bytes) -> Node:
-    def restore(fields: list) -> Node | Block:
-        label, content, *_ = fields
-        return Block(*fields) if isinstance(content, str) else Node(label, [*map(restore, content)])
-
-    return restore(json.loads(zlib.decompress(tree)))
+    host = F.coalesce(F.lower(F.regexp_extract("url", HOST, 1)), F.lit(""))
+    html = F.coalesce("html", F.lit("")).cast("binary")
+    trees = pages.select(host.alias("host"), F.arrow_udf(_trees, "binary")(html).alias("tree"))
+    parsed = F.arrow_udf(_keyed_texts, "struct<page: binary, texts: binary>")(host, html)
+    texts = pages.select(F.col("page_id").cast("bigint"), "url", F.inline(F.array(parsed)))
+    text = F.arrow_udf(_joined, "string")("texts", "blocks")
+    chosen = look_up(texts, choose_blocks(trees, pages_per_wrapper), ["page"], "left")
+    return chosen.select("page_id", "url", text.alias("text"))
+
+
+def _parse(html: pa.Scalar) -> Node:
+    return without_furniture(parse_page(html.as_py().decode(errors="replace")))
+
+
+def _trees(pages: pa.Array) -> pa.Array:
+    return pa.array([pack(digested(_parse(html))) for html in pages], pa.binary())
+
+
+def _keyed_texts(hosts: pa.Array, pages: pa.Array) -> pa.Array:
+    """Each page's key, and its blocks' texts as compressed lines; no text holds a line break."""
+    rows = []
+    for host, tree in zip(hosts.to_pylist(), map(_parse, pages)):
+        lines = "\n".join(block.text for block in tree.blocks())
+        rows.append((page_key(host, pack(digested(tree))), zlib.compress(lines.encode(), 1)))
+    return pa.array(rows, pa.struct({"page": pa.binary(), "texts": pa.binary()}))
+
+
+def _joined(texts: pa.Array, blocks: pa.Array) -> pa.Array:
+    def join(packed: pa.Scalar, numbers: list[int]) -> str:
+        lines = zlib.decompress(packed.as_py()).decode().split("\n")
+        return " ".join(lines[number] for number in numbers)
+
+    return pa.array(map(join, texts, blocks.to_pylist()), pa.string(), size=len(texts))

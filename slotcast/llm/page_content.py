@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import Counter
 from itertools import takewhile
+from typing import NamedTuple
 
 from slotcast.llm.dom import ARTICLE_TAGS, HEADING_TAGS, TITLE_TAG, Block, Node, prose_size, tag_of
 from slotcast.llm.tree_matching import Slot, Wrapper
@@ -33,30 +34,48 @@ TEMPLATE_WEIGHT = 1e-6
 Path = tuple[Node, ...]
 
 
+class SlotWeight(NamedTuple):
+    """A slot's varying prose, its characters, and the size and repetition of its main label."""
+
+    prose: float
+    chars: int
+    main_chars: int
+    main_repetition: float
+
+
 class ContentFinder:
-    """Extracts the main text of the pages of a wrapper."""
+    """Extracts the main text of the pages of a wrapper.
+
+    Attributes:
+        weights: What these pages give each slot. Sums over more pages may take their place.
+    """
 
     def __init__(self, wrapper: Wrapper) -> None:
         self._slot_of = wrapper.slot_of
-        self._repetitions: dict[tuple[Slot, str], float] = {}
         self._prose: Counter[Slot] = Counter()
         self._paths = [self._weigh((page,))[1] for page in wrapper.pages]
+        self.weights = {slot: self._weight_of(slot) for slot in wrapper.slots}
+
+    def main_blocks(self) -> list[list[Block]]:
+        """Each page's content blocks in page order."""
+        return list(map(self._content, self._paths))
 
     def main_texts(self) -> list[str]:
         """Each page's content blocks in page order, joined by spaces."""
-        return [" ".join(block.text for block in self._content(paths)) for paths in self._paths]
+        return [" ".join(block.text for block in blocks) for blocks in self.main_blocks()]
 
-    def _repetition(self, slot: Slot, label: str) -> float:
-        if (slot, label) not in self._repetitions:
-            self._repetitions[slot, label] = slot.repetition(label)
-        return self._repetitions[slot, label]
+    def _weight_of(self, slot: Slot) -> SlotWeight:
+        labels = ((totals.chars, totals.repetition()) for totals in slot.totals.values())
+        main = max(labels, default=(0, ROTATION))
+        return SlotWeight(self._prose[slot], slot.chars.total(), *main)
 
     def _is_template(self, node: Node, block: Block) -> bool:
-        slot, label = self._slot_of(node), block.label
+        slot = self._slot_of(node)
         if slot.pages_with[block.text] >= max(CONSTANT_PAGES, CONSTANT_SHARE * slot.pages):
             return True
-        only_links = slot.link_chars[label] > MAX_LINK_SHARE * slot.chars[label]
-        rotates = self._repetition(slot, label) >= ROTATION
+        totals = slot.totals[block.label]
+        only_links = totals.link_chars > MAX_LINK_SHARE * totals.chars
+        rotates = totals.repetition() >= ROTATION
         return (only_links or rotates) and tag_of(block) not in HEADING_TAGS
 
     def _weigh(self, path: Path) -> tuple[float, list[Path]]:
@@ -81,12 +100,11 @@ class ContentFinder:
         if not paths:
             return []
         path = max(paths, key=self._claim)
-        region, core = self._region(path), self._slot_of(path[-1])
-        if self._prose[core] < MIN_VARYING_SHARE * core.chars.total():
+        region, core = self._region(path), self.weights[self._slot_of(path[-1])]
+        if core.prose < MIN_VARYING_SHARE * core.chars:
             blocks = region.blocks()
         else:
-            usual = [self._repetition(core, label) for label, _ in core.chars.most_common(1)]
-            blocks = self._varying(region, BOX_ROTATION * max(usual, default=ROTATION))
+            blocks = self._varying(region, BOX_ROTATION * core.main_repetition)
         if any(tag_of(item) == TITLE_TAG for item in region.descendants()):
             return blocks
         return [*self._title_before(path[0], region), *blocks]
@@ -99,7 +117,7 @@ class ContentFinder:
         tags = set(map(tag_of, path))
         own = prose_size(path[-1].own_blocks()) if "article" in tags else 0
         hints = (not tags.isdisjoint(ARTICLE_TAGS)) + any(map(self._has_own_title, path[1:][-2:]))
-        return max(self._prose[self._slot_of(path[-1])], own) * HINT_WEIGHT**hints
+        return max(self.weights[self._slot_of(path[-1])].prose, own) * HINT_WEIGHT**hints
 
     def _has_own_title(self, node: Node) -> bool:
         titles = (block for block in node.own_blocks() if tag_of(block) == TITLE_TAG)
@@ -122,7 +140,7 @@ class ContentFinder:
                 found += self._varying(item, box_rotation)
             elif not self._is_template(node, item):
                 boxed = tag_of(item) not in HEADING_TAGS and (_is_box(node) or _is_box(item))
-                if not boxed or self._repetition(slot, item.label) < box_rotation:
+                if not boxed or slot.totals[item.label].repetition() < box_rotation:
                     found.append(item)
         return found
 

@@ -23,6 +23,18 @@ CACHED_WEIGHTS = 1 << 16
 Pairs = list[tuple[int, int]]
 
 
+class LabelTotals(NamedTuple):
+    """The characters of one label's blocks in a slot: all, in links, and in distinct texts."""
+
+    chars: int
+    link_chars: int
+    distinct_chars: int
+
+    def repetition(self) -> float:
+        """On how many pages a text stands on average, weighted by length."""
+        return self.chars / self.distinct_chars
+
+
 class Slot:
     """A place in the layout that the aligned nodes of several pages share.
 
@@ -32,6 +44,7 @@ class Slot:
         texts: Per label of the blocks directly inside, their distinct texts.
         chars: Per such label, the characters on all pages.
         link_chars: Per such label, those of them that lie in links.
+        totals: Per such label, its totals once all pages are aligned.
     """
 
     def __init__(self, node: Node) -> None:
@@ -42,10 +55,13 @@ class Slot:
         self.texts: defaultdict[str, set[str]] = defaultdict(set)
         self.chars: Counter[str] = Counter()
         self.link_chars: Counter[str] = Counter()
+        self.totals: dict[str, LabelTotals] = {}
 
-    def repetition(self, label: str) -> float:
-        """On how many pages a text of this label stands on average, weighted by length."""
-        return self.chars[label] / sum(map(len, self.texts[label]))
+    def walk(self) -> Iterator[Slot]:
+        """This slot and all below it, in page order."""
+        yield self
+        for child in self.children:
+            yield from child.walk()
 
 
 class Wrapper:
@@ -60,6 +76,11 @@ class Wrapper:
             texts = {block.text for block in page.blocks()}
             self._absorb(self._root, page, _Matcher(self._root, page, texts & seen))
             seen |= texts
+        self.slots = list(self._root.walk())
+        for slot in self.slots:
+            for label, texts in slot.texts.items():
+                sizes = slot.chars[label], slot.link_chars[label], sum(map(len, texts))
+                slot.totals[label] = LabelTotals(*sizes)
 
     def slot_of(self, node: Node) -> Slot:
         """The slot of a node of one of the pages."""

@@ -191,6 +191,33 @@ def test_a_hot_host_is_split_into_wrappers(spark):
     assert bag(found) == bag((n, url, article(n)) for n, url, _ in pages)
 
 
+def test_a_rare_layout_is_judged_by_all_its_pages(spark):
+    def rare(page):
+        return f"<section><h1>Title {page}</h1>{body(page)}<p>Prices may change</p></section>"
+
+    pages = [(n, "//hot.example", (semantic if n % 50 else rare)(n)) for n in range(1, 601)]
+    found = extract_main_text(frame(spark, pages, "pages"), pages_per_wrapper=8)
+    assert bag(found) == bag((n, url, article(n)) for n, url, _ in pages)
+
+
+def test_texts_are_counted_over_the_distinct_pages_of_each_host(spark):
+    def advert(page):
+        return prose(-1 - page % 40, 12)
+
+    def page_of(n):
+        return f"<article><h1>Title {n}</h1>{body(n)}<p class=x3>{advert(n)}</p></article>"
+
+    rotating = [(n, "//hot.example", page_of(n)) for n in range(320)]
+    copies = [(n, "//copies.example", page_of(n % 5)) for n in range(320)]
+    expected = [(n, url, article(n)) for n, url, _ in rotating]
+    expected += [(n, url, f"{article(n % 5)} {advert(n % 5)}") for n, url, _ in copies]
+    assert bag(extract_main_text(frame(spark, rotating + copies, "pages"))) == bag(expected)
+
+
+def test_no_pages_give_no_texts(spark, tmp_path):
+    assert page_texts(spark, write_corpus(tmp_path)).collect() == []
+
+
 def test_odd_rows(spark, tmp_path):
     long_text = prose(0, 200_000)
     cases = [
