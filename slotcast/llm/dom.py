@@ -34,8 +34,9 @@ ENDED_BY = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Elements nested deeper only separate blocks, as in browsers. Their text stays.
+# A wrapper that lies this deep is dissolved if more than so many levels are still below it.
 MAX_DEPTH = 100
+KEPT_LEVELS = 30
 
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SERIAL_NUMBER = re.compile(r"\b[0-9]{3,}\b")
@@ -65,10 +66,16 @@ class Node(NamedTuple):
 
     def descendants(self) -> Iterator[Node | Block]:
         """Everything inside, in page order."""
-        for item in self.items:
+        waiting = self.items[::-1]
+        while waiting:
+            item = waiting.pop()
             yield item
             if isinstance(item, Node):
-                yield from item.descendants()
+                waiting += reversed(item.items)
+
+    def nodes(self) -> list[Node]:
+        """This node and all inside, in page order."""
+        return [self, *(item for item in self.descendants() if isinstance(item, Node))]
 
     def blocks(self) -> list[Block]:
         """All blocks inside, in page order."""
@@ -92,6 +99,32 @@ def parse_page(html: str) -> Node:
     return builder.finish()
 
 
+def folded(page: Node) -> Node:
+    """The tree without the middle of very long chains of wrappers, so that it suits recursion.
+
+    Every block stays, with its label. So do a chain's first ``article`` and ``main``.
+    """
+    below: dict[int, int] = {}
+    for node in reversed(page.nodes()):
+        below[id(node)] = max((below[id(child)] + 1 for child in node.children()), default=0)
+    if below[id(page)] <= MAX_DEPTH + KEPT_LEVELS:
+        return page
+    top: list[Node | Block] = []
+    waiting = [(page, top, 0, frozenset(ARTICLE_TAGS))]
+    while waiting:
+        item, siblings, depth, awaited = waiting.pop()
+        if isinstance(item, Block) or below[id(item)] <= KEPT_LEVELS:
+            siblings.append(item)
+            continue
+        if depth < MAX_DEPTH or tag_of(item) in awaited:
+            siblings.append(Node(item.label, []))
+            siblings = siblings[-1].items
+        if depth >= MAX_DEPTH:
+            awaited -= {tag_of(item)}
+        waiting += [(inner, siblings, depth + 1, awaited) for inner in reversed(item.items)]
+    return top[0]
+
+
 class _Open(NamedTuple):
     tag: str
     node: Node | None
@@ -124,9 +157,8 @@ class _TreeBuilder(HTMLParser):
         if tag in BLOCK_TAGS:
             self._end_implied(tag)
             self._end_block()
-            if len(self._nodes) < MAX_DEPTH:
-                node = Node(_label(tag, values), [])
-                self._nodes.append(node)
+            node = Node(_label(tag, values), [])
+            self._nodes.append(node)
         hidden = "hidden" in values or _HIDDEN_STYLE.search(values.get("style", "")) is not None
         self._open.append(_Open(tag, node, hidden or tag in SILENT_TAGS))
         self._open_tags[tag] += 1

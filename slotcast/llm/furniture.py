@@ -6,6 +6,8 @@ Such parts often vary from page to page just as an article does, so alignment al
 from __future__ import annotations
 
 import re
+from functools import lru_cache
+from typing import NamedTuple
 
 from slotcast.llm.dom import (
     ARTICLE_TAGS,
@@ -13,6 +15,7 @@ from slotcast.llm.dom import (
     TITLE_TAG,
     Block,
     Node,
+    folded,
     prose_size,
     tag_of,
 )
@@ -36,27 +39,63 @@ _NAME_PART = re.compile("(?<![A-Za-z0-9])([A-Za-z]+)[0-9]*(?![A-Za-z0-9])")
 _CAMEL_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
-def without_furniture(node: Node, in_article: bool = False) -> Node:
-    """The tree without such parts. A header outside the article leaves its title, unless a link."""
-    in_article = in_article or tag_of(node) in ARTICLE_TAGS
-    items: list[Node | Block] = []
-    for item in node.items:
-        words = _name_words(item.label)
-        is_header = "header" in words and not in_article and tag_of(item) != TITLE_TAG
-        named = tag_of(item) in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
-        if isinstance(item, Block):
-            items += [] if named or is_header else [item]
-        elif not (named or is_header or _has_furniture_heading(item)) or _is_frame(item, node):
-            items.append(without_furniture(item, in_article))
-        elif is_header:
-            titles = (block for block in item.blocks() if tag_of(block) == TITLE_TAG)
-            items += [title for title in titles if not title.link_chars]
-    return Node(node.label, items)
-
-
-def _name_words(label: str) -> set[str]:
+class _Contents(NamedTuple):
+    prose: int
+    has_main: bool
+    has_title: bool
+
+
+def without_furniture(page: Node) -> Node:
+    """The tree without such parts at any depth, and then ``folded``.
+
+    A header outside the article leaves its title, unless a link.
+    """
+    contents, cleaned = _contents(page), Node(page.label, [])
+    waiting = [(page, cleaned.items, False)]
+    while waiting:
+        node, items, in_article = waiting.pop()
+        in_article = in_article or tag_of(node) in ARTICLE_TAGS
+        for item in node.items:
+            words = _name_words(item.label)
+            is_header = "header" in words and not in_article and tag_of(item) != TITLE_TAG
+            named = tag_of(item) in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
+            if isinstance(item, Block):
+                items += [] if named or is_header else [item]
+                continue
+            is_furniture = named or is_header or _has_furniture_heading(item)
+            if not is_furniture or _is_frame(item, contents[id(item)], contents[id(node)]):
+                items.append(Node(item.label, []))
+                waiting.append((item, items[-1].items, in_article))
+            elif is_header:
+                titles = (block for block in item.blocks() if tag_of(block) == TITLE_TAG)
+                items += [title for title in titles if not title.link_chars]
+    return folded(cleaned)
+
+
+def _contents(page: Node) -> dict[int, _Contents]:
+    """What each node is or holds, by its ``id``."""
+    contents: dict[int, _Contents] = {}
+    for node in reversed(page.nodes()):
+        tags, prose = {tag_of(node)}, 0
+        has_main = has_title = False
+        for item in node.items:
+            if isinstance(item, Block):
+                tags.add(tag_of(item))
+                prose += len(item.text) - item.link_chars
+            else:
+                inner = contents[id(item)]
+                prose += inner.prose
+                has_main |= inner.has_main
+                has_title |= inner.has_title
+        has_main, has_title = has_main or "main" in tags, has_title or TITLE_TAG in tags
+        contents[id(node)] = _Contents(prose, has_main, has_title)
+    return contents
+
+
+@lru_cache(1 << 12)
+def _name_words(label: str) -> frozenset[str]:
     """The words of a label. Generated names, which mix letters and digits, have none."""
-    return {word.lower() for word in _CAMEL_WORD.findall(" ".join(_NAME_PART.findall(label)))}
+    return frozenset(map(str.lower, _CAMEL_WORD.findall(" ".join(_NAME_PART.findall(label)))))
 
 
 def _has_furniture_heading(node: Node) -> bool:
@@ -65,8 +104,7 @@ def _has_furniture_heading(node: Node) -> bool:
     return is_heading and FURNITURE_HEADING.fullmatch(first.text) is not None
 
 
-def _is_frame(node: Node, parent: Node) -> bool:
+def _is_frame(node: Node, own: _Contents, parent: _Contents) -> bool:
     """Whether a node, whatever its name, holds the ``main`` element or the title and most prose."""
-    tags = {tag_of(each) for each in (node, *node.descendants())}
-    titled = TITLE_TAG in tags and tag_of(node) != "header"
-    return "main" in tags or titled and 2 * prose_size(node.blocks()) > prose_size(parent.blocks())
+    titled = own.has_title and tag_of(node) != "header"
+    return own.has_main or titled and 2 * own.prose > parent.prose

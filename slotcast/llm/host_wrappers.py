@@ -160,8 +160,7 @@ def _merge(rows: list[dict]) -> Iterator[dict]:
     wrapper = Wrapper([unpack(row["outline"]) for row in rows])
     number_of = {slot: number for number, slot in enumerate(wrapper.slots)}
     for row, page in zip(rows, wrapper.pages):
-        nodes = (item for item in (page, *page.descendants()) if isinstance(item, Node))
-        numbers = [number_of[wrapper.slot_of(node)] for node in nodes]
+        numbers = [number_of[wrapper.slot_of(node)] for node in page.nodes()]
         yield row | {"numbers": numbers, "outline": _outline(wrapper) if row is rows[0] else None}
 
 

@@ -171,6 +171,18 @@ def test_very_deep_and_very_wide_pages_lose_no_text():
     assert [len(text.split()) for text in main_texts(pages)] == [3000, 3000, 3001]
 
 
+@pytest.mark.parametrize("depth", [99, 150, 3000])
+def test_article_and_furniture_are_known_at_any_depth(depth):
+    pages = ["<div>" * depth + semantic(page) for page in range(1, 5)]
+    assert main_texts(pages) == list(map(article, range(1, 5)))
+
+
+@pytest.mark.parametrize("opening", ["<div>", "<article>", "<main class=ad>"])
+def test_a_deep_article_may_itself_be_deep(opening):
+    inside = f"{opening * 2000}<h1>Title 7</h1>{body(7)}{'<nav>Home' * 2000}"
+    assert main_texts([f"{'<div>' * 150}Welcome<article>{inside}"] * 2) == [article(7)] * 2
+
+
 @settings(max_examples=200, deadline=None)
 @given(
     st.lists(
