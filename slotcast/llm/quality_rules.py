@@ -28,6 +28,8 @@ from slotcast.session import materialize
 
 SYMBOL = "[#*$%&|<>]"
 WINDOW_WORDS = 3
+# Near copies are known by a sketch: so many of the least hashes among all windows of a text.
+SKETCH_WINDOWS = 64
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,9 @@ class QualityRules:
         max_line_documents: A line that more documents of a host hold is removed, provided that
             they are also more than ``max_line_share`` of that host's documents.
         max_removed_share: A document that loses a greater share of its words is depleted.
+        max_line_families: A line that more unlike documents of a host hold is removed, however
+            large the host. A family of near copies counts once.
+        near_copy_share: A document that shares this much of its sketch with others is a near copy.
     """
 
     min_words: int = 50
@@ -47,6 +52,8 @@ class QualityRules:
     max_line_documents: int = 10
     max_line_share: float = 0.01
     max_removed_share: float = 0.5
+    max_line_families: int = 10
+    near_copy_share: float = 0.8
 
 
 STANDARD_RULES = QualityRules()
@@ -149,12 +156,23 @@ def _removals(docs: DataFrame, host: Column | str, rules: QualityRules) -> DataF
         .agg(F.count_distinct("content").alias("documents"))
         .where(F.col("documents") > rules.max_line_documents)
     )
-    frequent = look_up(shared, hosts, ["host"], "inner").where(
-        F.col("documents") > rules.max_line_share * F.col("host_documents")
+    widespread = F.col("documents") > rules.max_line_share * F.col("host_documents")
+    shared = look_up(shared, hosts, ["host"], "inner")
+    shared = materialize(shared.select("host", "line", widespread.alias("widespread")))
+    rarer = look_up(lines, shared.where("NOT widespread"), ["host", "line"], "left_semi")
+    holders = materialize(rarer.select("host", "line", "content"))
+    families = _families(docs, host, holders.select("host", "content").distinct(), rules)
+    frequent = (
+        look_up(holders, families, ["host", "content"], "inner")
+        .groupBy("host", "line")
+        .agg(F.count_distinct("family").alias("families"))
+        .where(F.col("families") > rules.max_line_families)
+        .select("host", "line")
+        .union(shared.where("widespread").select("host", "line"))
     )
     removed = F.struct(F.collect_list("number").alias("numbers"), F.sum("words").alias("words"))
     return (
-        look_up(lines, frequent, ["host", "line"], "left_semi")
+        look_up(lines, materialize(frequent), ["host", "line"], "left_semi")
         .select("row_key", "number", "words")
         .distinct()
         .groupBy("row_key")
@@ -162,6 +180,47 @@ def _removals(docs: DataFrame, host: Column | str, rules: QualityRules) -> DataF
     )
 
 
+def _sketch() -> Column:
+    """The least hashes of the windows of ``text``, without regard to case, digits and spacing."""
+
+    def least(words: Column) -> Column:
+        def window(at: Column) -> Column:
+            return F.xxhash64(*(F.get(words, at + ahead) for ahead in range(WINDOW_WORDS)))
+
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - WINDOW_WORDS, F.lit(0)))
+        hashes = F.array_distinct(F.transform(starts, window))
+        return F.slice(F.sort_array(hashes), 1, SKETCH_WINDOWS)
+
+    return let(matches_of(F.regexp_replace(F.lower(text_or_empty()), "[0-9]+", "0"), WORD), least)
+
+
+def _families(
+    docs: DataFrame, host: Column | str, wanted: DataFrame, rules: QualityRules
+) -> DataFrame:
+    """A ``family`` for each wanted ``host`` and ``content``, which near copies mostly share.
+
+    A near copy is named after its least window that about as many documents hold as its median
+    one. That passes over both its own edits and the boilerplate that it has from the host.
+    """
+    document, window = ["host", "content"], ["host", "window"]
+    hashes = F.xxhash64(host).alias("host"), F.xxhash64("text").alias("content")
+    sketches = docs.select(*hashes, _sketch().alias("sketch"))
+    sketches = look_up(sketches, wanted, document, "inner").dropDuplicates(document)
+    windows = materialize(sketches).select(*document, F.explode("sketch").alias("window"))
+    shared = windows.groupBy(*window).agg(F.count("*").alias("documents")).where("documents > 1")
+    copies = (
+        look_up(windows, materialize(shared), window, "inner")
+        .groupBy(*document)
+        .agg(F.expr("sort_array(collect_list(struct(documents, window))) AS shared"))
+        .withColumn("median", F.expr("shared[int(size(shared) / 2)].documents"))
+    )
+    sizes = windows.groupBy(*document).agg(F.count("*").alias("windows"))
+    is_copy = F.array_size("shared") >= rules.near_copy_share * F.col("windows")
+    typical = F.expr("filter(shared, each -> each.documents BETWEEN median / 2 AND median * 2)")
+    family = F.when(is_copy, F.array_min(typical["window"])).otherwise(F.col("content"))
+    return sizes.join(copies, document, "left").select(*document, family.alias("family"))
+
+
 def _without(numbers: Column) -> Column:
     """The text without the lines of these numbers."""
 

@@ -68,3 +68,31 @@ def test_frequent_lines_go_and_depleted_documents_are_rejected(spark):
     found = apply_quality_rules(frame(spark, rows + unchanged), "source", rules)
     found = found.select("doc_id", "cleaned_text", "n_removed_lines", "n_removed_words", "kept")
     assert bag(found) == bag((row[0], *expected[row[0]]) for row in rows + unchanged)
+
+
+def test_a_large_host_loses_shared_passages_but_keeps_its_near_copies(spark):
+    passage, motto = prose(-7000, 70), "Made by hand"
+    texts, expected = [], []
+
+    def add(text, removed_lines=0, kept=True):
+        expected.append((len(texts), removed_lines, kept))
+        texts.append(text)
+
+    def near_copy(seed, n):
+        lines = [prose(seed + line, 30).split() for line in range(3)]
+        lines[n % 3][n % 30] = "edit" + "x" * n
+        return "\n".join(map(" ".join, lines))
+
+    for n in range(11):
+        add(f"{passage}\n{prose(5000 + n, 40)}", 1, False)
+    for n in range(10):
+        add(f"{prose(5100 + n)}\nAt the limit")
+    for n in range(30):
+        add(near_copy(6000, n))
+    for n in range(12):
+        add(f"{near_copy(6100 + 10 * (n % 2), n)}\n{motto}")
+    for n in range(3500):
+        add(prose(n, 50))
+    docs = frame(spark, [document(n, text) for n, text in enumerate(texts)])
+    found = apply_quality_rules(docs, "source").select("doc_id", "n_removed_lines", "kept")
+    assert bag(found) == bag(expected)
