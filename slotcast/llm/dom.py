@@ -159,7 +159,9 @@ class _TreeBuilder(HTMLParser):
             self._end_block()
             node = Node(_label(tag, values), [])
             self._nodes.append(node)
-        hidden = "hidden" in values or _HIDDEN_STYLE.search(values.get("style", "")) is not None
+        hidden = "hidden" in values
+        if "style" in values and _HIDDEN_STYLE.search(values["style"]):
+            hidden = True
         self._open.append(_Open(tag, node, hidden or tag in SILENT_TAGS))
         self._open_tags[tag] += 1
         self._silenced += self._open[-1].silent
@@ -181,6 +183,10 @@ class _TreeBuilder(HTMLParser):
         """Read ``<![...>`` as a comment, as browsers do; the base class rejects most of them."""
         return self.parse_bogus_comment(i, report)
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Skip the base class's counting of lines and columns, which nothing here reads."""
+        return j
+
     def _end_implied(self, tag: str) -> None:
         while (inner := tag_of(self._nodes[-1])) in ("p", *ENDED_BY.get(tag, ())):
             self.handle_endtag(inner)
