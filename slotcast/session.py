@@ -6,9 +6,11 @@ import atexit
 import re
 import shutil
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -25,6 +27,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 def session_builder(app_name: str = "slotcast") -> SparkSession.Builder:
@@ -32,6 +35,20 @@ def session_builder(app_name: str = "slotcast") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply for a while those settings that the session has no choice of its own for."""
+    with _SETTINGS_LOCK:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run in this process."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -11,16 +11,13 @@ history, and is kept in RocksDB rather than on the heap.
 
 from __future__ import annotations
 
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from slotcast.schemas import Feed, ddl
-from slotcast.session import SHUFFLE_SETTING, task_count
+from slotcast.session import SHUFFLE_SETTING, session_defaults, task_count
 from slotcast.sources.feeds import Feeds, landed_table
 from slotcast.sources.filesystem import Files
 from slotcast.sources.revisions import RevisedTable
@@ -32,7 +29,6 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_SETTINGS_LOCK = threading.Lock()
 
 
 class Inbox:
@@ -99,7 +95,7 @@ class StreamJob(ABC):
         writer = self.changes(inbox).writeStream.outputMode("update").trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         settings = {**STATE_SETTINGS, SHUFFLE_SETTING: str(task_count(self.spark))}
-        with _session_defaults(self.spark, settings):
+        with session_defaults(self.spark, settings):
             return writer.foreachBatch(self.absorb).start()
 
     def catch_up(self, inbox: Inbox) -> None:
@@ -123,20 +119,6 @@ def commit_batch(table: RevisedTable, batch: DataFrame, batch_id: int) -> DataFr
     return table.revision(batch_id).drop("removed")
 
 
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply for a moment those settings that the session has no choice of its own for."""
-    with _SETTINGS_LOCK:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
-
-
 def tagged(**streams: DataFrame) -> DataFrame:
     """Several streams as one, so that they share their batches. ``part`` takes them apart again."""
     first, *others = (rows.selectExpr(f"struct(*) AS {name}") for name, rows in streams.items())
