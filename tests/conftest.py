@@ -13,9 +13,13 @@ from slotcast.streaming.job import Inbox, StreamJob
 from tests.rough_data import rough_tables
 from tests.support import sample_folder, write_folder, write_rows
 
-# The tests run thousands of tiny jobs, for which bookkeeping and large buffers cost the most.
+# The tests run thousands of tiny jobs, for which optimising compilers, bookkeeping and large buffers
+# cost the most.
 LOW_OVERHEAD = {
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseSerialGC -Xmn400m -XX:MetaspaceSize=512m"
+        " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
     "spark.buffer.pageSize": "1m",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
@@ -30,9 +34,9 @@ def spark() -> SparkSession:
     """A local session in a zone with daylight saving, on which no result may depend."""
     session = (
         session_builder("slotcast-tests")
-        .master("local[*]")
+        .master("local[4]")
         .config("spark.driver.memory", "2g")
-        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config(map=LOW_OVERHEAD)
         .getOrCreate()
