@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Files in the folder of tokenizers.
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -42,5 +43,9 @@ class Corpus:
         """``vec_id`` and ``embedding``."""
         return self._read("embeddings")
 
+    def benchmark(self) -> DataFrame:
+        """``item_id`` and ``text``."""
+        return self._read("benchmark")
+
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{table}.parquet")

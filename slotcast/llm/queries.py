@@ -12,18 +12,22 @@ from slotcast.llm.corpus import (
     MULTILINGUAL_RANKS,
     QUALITY_FOLDS,
     SHINGLE_WORDS,
+    WORD_TOKENIZER,
     Corpus,
 )
 from slotcast.llm.embedding_dedup import link_embeddings
 from slotcast.llm.expressions import is_held_out
 from slotcast.llm.html_extraction import extract_main_text
 from slotcast.llm.language_model import score_documents, train_language_model
+from slotcast.llm.lexical_search import rank_documents
 from slotcast.llm.quality_rules import apply_quality_rules
 from slotcast.llm.secret_scan import PATTERNS, find_secrets
 from slotcast.llm.simhash import near_duplicate_groups
 from slotcast.llm.stages import MIN_QUALITY, pack_sequences, with_quality
 from slotcast.llm.unigrams import fit_unigrams
 from slotcast.llm.vocabulary import load_vocabulary
+from slotcast.llm.word_table import decode_documents, encode_documents
+from slotcast.llm.word_tokenizer import WordTokenizer
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,3 +128,20 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def word_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of word-level tokens, and digests of its ids and of their pieces."""
+    tokenizer = WordTokenizer.load(WORD_TOKENIZER)
+    spelled = F.replace(F.btrim(F.to_json("ids"), F.lit("[]")), F.lit(","), F.lit(" "))
+    encoded = encode_documents(Corpus(spark, folder).documents(), tokenizer).withColumns(
+        {"n_tokens": F.size("ids").cast("bigint"), "ids_sha256": F.sha2(spelled, 256)}
+    )
+    decoded = decode_documents(encoded, tokenizer)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
+def benchmark_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    corpus = Corpus(spark, folder)
+    return rank_documents(corpus.documents(), corpus.benchmark())

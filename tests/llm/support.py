@@ -26,6 +26,7 @@ SCHEMAS = {
     "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32()}),
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
     "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}),
+    "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
     "files": pa.schema({"path": pa.string(), "text": pa.string()}),
 }
 # Names that the operators use for results and for working columns.
