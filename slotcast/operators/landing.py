@@ -85,20 +85,20 @@ def without_replaced(judged: DataFrame) -> DataFrame:
 
 
 def selected_members(judged: DataFrame) -> DataFrame:
-    """The members to ingest, as ``read_lines`` takes them."""
-    return judged.where("verdict = 'selected'").selectExpr(
-        "* EXCEPT (member_no, verdict, size_bytes)", "array(member_no) AS members"
-    )
+    """The members to ingest."""
+    return judged.where("verdict = 'selected'").drop("verdict")
 
 
-def judge_files(file_lines: DataFrame) -> DataFrame:
-    """Add the ``problem`` that keeps a file from joining its table, or null.
+def judge_files(pieces: DataFrame) -> DataFrame:
+    """Add to each piece of a file the ``problem`` that keeps the file out of its table, or null.
 
-    Per split, airport and feed, the first sound file with a header fixes the header for the rest.
+    One damaged piece spoils its whole file. Per split, airport and feed, the first sound file with
+    a header fixes the header for the rest.
     """
-    agreed = """first(if(damaged, NULL, header)) IGNORE NULLS
-                OVER (PARTITION BY split, airport, feed ORDER BY file_path, archive_path)"""
-    return file_lines.selectExpr(
+    in_order = "PARTITION BY split, airport, feed ORDER BY file_path, archive_path"
+    spoilt = f"any(damaged) OVER ({in_order} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
+    agreed = f"first(if(damaged, NULL, header)) IGNORE NULLS OVER ({in_order})"
+    return pieces.selectExpr("* EXCEPT (damaged)", f"{spoilt} AS damaged").selectExpr(
         "*",
         f"""CASE WHEN damaged THEN 'damaged_file'
                  WHEN header IS NULL THEN 'no_header'

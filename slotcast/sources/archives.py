@@ -61,10 +61,10 @@ def list_members(archives: DataFrame) -> DataFrame:
     """One row per file in each archive, with its ``member_no``, ``file_path`` and ``size_bytes``.
 
     An unreadable archive gives one row in which these are null. Only the archives' directories are
-    read. All columns but ``content`` are passed on.
+    read. All columns but the archive's ``content`` and size are passed on.
     """
     source = source_column(archives)
-    carried = archives.drop("content").schema
+    carried = archives.drop("content", "size_bytes").schema
     carried_names = carried.fieldNames()
     if source == "location":
         archives = archives.repartition(task_count(archives.sparkSession))

@@ -28,7 +28,7 @@ IS_RECORD = "record_no > 0"
 
 MAX_CELL_LENGTH = 2**31 - 1
 
-_TEXTS = pa.list_(pa.string())
+TEXTS = pa.list_(pa.string())
 _LINE_COLUMNS = (
     "member_no int, header array<string>, record_no bigint, cells array<string>, damaged boolean,"
     " n_fitting bigint"
@@ -40,6 +40,8 @@ _WHOLE_RECORDS = re.compile(r'(?:(?:[^"\r\n]++|(?<=[^,\r\n])"|"(?:[^"]++|"")*+")
 class CsvFile:
     """One pass over a file's bytes. The attributes are complete once all records are read.
 
+    The bytes may also be a later piece of a file, which starts with the record ``first_no``.
+
     Attributes:
         header: The first line that is not empty, if there is one.
         damaged: Whether the file could not be unpacked whole, or has bytes that are no UTF-8. Each
@@ -47,17 +49,21 @@ class CsvFile:
         n_fitting: The number of records that are no longer than the header.
     """
 
-    def __init__(self, blocks: Iterable[bytes]) -> None:
-        self.header: list[str] | None = None
+    def __init__(
+        self, blocks: Iterable[bytes], header: list[str] | None = None, first_no: int = 0
+    ) -> None:
+        csv.field_size_limit(MAX_CELL_LENGTH)
+        self.header = header
         self.damaged = False
         self.n_fitting = 0
         self._blocks = blocks
+        self._first_no = first_no
 
-    def records(self, only_overlong: bool) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    def records(self) -> Iterator[tuple[np.ndarray, pa.Array]]:
         """Batches of record numbers, from 1, and of their cells."""
-        first_no = 0
+        first_no = self._first_no
         for text in self._texts():
-            self.header = self.header or next(filter(None, csv.reader(io.StringIO(text, ""))), None)
+            self.header = self.header or _first_line(text)
             if self.header is None:
                 continue
             width = len(self.header)
@@ -66,16 +72,20 @@ class CsvFile:
             ragged = {first_no + place: cells for place, cells in ragged.items()}
             first_no += len(regular) + len(ragged)
             regular, numbers = regular[np.count_nonzero(numbers == 0) :], numbers[numbers > 0]
-            overlong = {number: cells for number, cells in ragged.items() if len(cells) > width}
-            self.n_fitting += len(regular) + len(ragged) - len(overlong)
-            if len(regular) and not only_overlong:
+            self.n_fitting += len(regular) + sum(len(cells) < width for cells in ragged.values())
+            if len(regular):
                 yield numbers, _row_lists(regular)
-            if ragged := overlong if only_overlong else ragged:
-                yield np.array(list(ragged)), pa.array(list(ragged.values()), _TEXTS)
+            if ragged:
+                yield np.array(list(ragged)), pa.array(list(ragged.values()), TEXTS)
+
+    def read_header(self) -> list[str] | None:
+        """Read no further than to the header, and return it."""
+        return next(filter(None, map(_first_line, self._texts())), None)
 
     def _texts(self) -> Iterator[str]:
         """The text in pieces that end with a record."""
-        decoder, text = codecs.getincrementaldecoder("utf-8-sig")("surrogateescape"), ""
+        encoding = "utf-8" if self._first_no else "utf-8-sig"
+        decoder, text = codecs.getincrementaldecoder(encoding)("surrogateescape"), ""
         try:
             for block in self._blocks:
                 end = _WHOLE_RECORDS.match(text).end() if '"' in text else text.rfind("\n") + 1
@@ -95,6 +105,10 @@ class CsvFile:
             return text.encode(errors="replace")
 
 
+def _first_line(text: str) -> list[str] | None:
+    return next(filter(None, csv.reader(io.StringIO(text, ""))), None)
+
+
 def _split_cells(data: bytes, width: int) -> tuple[pa.Table, dict[int, list[str]]]:
     """The lines with ``width`` cells as a table, and the others by their place among all."""
     ragged = {}
@@ -121,7 +135,21 @@ def _split_cells(data: bytes, width: int) -> tuple[pa.Table, dict[int, list[str]
 def _row_lists(table: pa.Table) -> pa.Array:
     cells = pa.concat_arrays([chunk for column in table.columns for chunk in column.chunks])
     by_row = np.arange(len(cells)).reshape(table.num_columns, -1).T.ravel()
-    return pa.FixedSizeListArray.from_arrays(cells.take(by_row), table.num_columns).cast(_TEXTS)
+    return pa.FixedSizeListArray.from_arrays(cells.take(by_row), table.num_columns).cast(TEXTS)
+
+
+def open_pieces(pieces: Iterable[dict]) -> Iterator[CsvFile]:
+    """The rows of a catalog, opened one after another. Adjacent members share their archive."""
+    by_source = itertools.groupby(pieces, lambda row: (row["location"], row["member_no"] is None))
+    for (location, is_loose), run in by_source:
+        if is_loose:
+            for piece in run:
+                header = CsvFile(file_blocks(location)).read_header() if piece["first_no"] else None
+                blocks = file_blocks(location, piece["start"], piece["size_bytes"])
+                yield CsvFile(blocks, header, piece["first_no"])
+        else:
+            with open_source(location) as stream, zipfile.ZipFile(stream) as archive:
+                yield from (CsvFile(member_blocks(archive, piece["member_no"])) for piece in run)
 
 
 def _files_of(rows: pa.RecordBatch, source: str) -> Iterator[tuple[int, int | None, CsvFile]]:
@@ -137,14 +165,14 @@ def _files_of(rows: pa.RecordBatch, source: str) -> Iterator[tuple[int, int | No
                     yield row, member_no, CsvFile(member_blocks(archive, member_no))
 
 
-def read_lines(files: DataFrame, only_overlong: bool = False) -> DataFrame:
+def read_lines(files: DataFrame) -> DataFrame:
     """Split files into lines, each with its file's ``header`` and other columns.
 
-    Every record, or with ``only_overlong`` every one longer than the header, gives a line with its
-    ``record_no``, from 1, and its untouched ``cells``. Every file, even an empty one, also gives
-    one line numbered 0, which has its ``damaged`` and ``n_fitting``. A row with an array
-    ``members`` stands for those members of an archive, and their lines have a ``member_no``. Files
-    are streamed, so memory does not grow with their size.
+    Every record gives a line with its ``record_no``, from 1, and its untouched ``cells``. Every
+    file, even an empty one, also gives one line numbered 0, which has its ``damaged`` and
+    ``n_fitting``. A row with an array ``members`` stands for those members of an archive, and their
+    lines have a ``member_no``. This suits files that are held in a table as ``content``; those on
+    storage are better read through a catalog.
     """
     source = source_column(files)
     carried = files.drop(source, "members").schema
@@ -153,11 +181,10 @@ def read_lines(files: DataFrame, only_overlong: bool = False) -> DataFrame:
         files = files.repartition(task_count(files.sparkSession)).sortWithinPartitions(source)
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(MAX_CELL_LENGTH)
-        file_line = np.zeros(1, np.int64), pa.nulls(1, _TEXTS)
+        file_line = np.zeros(1, np.int64), pa.nulls(1, TEXTS)
         for batch in batches:
             for row, member_no, file in _files_of(batch, source):
-                for numbers, cells in itertools.chain(file.records(only_overlong), [file_line]):
+                for numbers, cells in itertools.chain(file.records(), [file_line]):
                     own, whole = batch.select(carried_names), numbers is file_line[0]
                     count = len(numbers)
                     columns = dict(zip(carried_names, own.take(np.full(count, row)).columns))
@@ -165,7 +192,7 @@ def read_lines(files: DataFrame, only_overlong: bool = False) -> DataFrame:
                         {
                             **columns,
                             "member_no": pa.repeat(pa.scalar(member_no, pa.int32()), count),
-                            "header": pa.repeat(pa.scalar(file.header, _TEXTS), count),
+                            "header": pa.repeat(pa.scalar(file.header, TEXTS), count),
                             "record_no": numbers,
                             "cells": cells,
                             "damaged": np.full(count, whole and file.damaged),

@@ -6,21 +6,27 @@ storage, or inline as ``content``. Tasks open them, so no file is limited by the
 
 from __future__ import annotations
 
-import hashlib
 import io
 import re
+import sys
+from collections import deque
 from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 from typing import BinaryIO
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from slotcast.session import materialize, task_count
 from slotcast.sources.filesystem import Files
 
 # Every read from an object store is a request, so files are fetched in large pieces.
 READ_BYTES = 4 << 20
+# A task lists so many folders below its own before it leaves the rest to others.
+FOLDERS_AHEAD = 512
 
 _LOCATION = re.compile(r"(?P<scheme>[\w+.-]+):(?P<authority>//[^/]*)?(?P<path>.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3"}
@@ -28,8 +34,7 @@ _ARROW_SCHEMES = {"s3a": "s3"}
 # What would not survive as a path: percent signs, empty segments, and the segments . and ..
 _UNSAFE_IN_PATH = re.compile(r"%|(?<![^/])/|/\Z|(?<![^/])\.(?=\.?(?:/|\Z))")
 
-_ENTRY = pa.schema({"location": pa.string(), "is_file": pa.bool_()})
-_FILE = pa.schema(dict.fromkeys(("split", "path", "location"), pa.string()))
+_ENTRY = pa.schema({"location": pa.string(), "size_bytes": pa.int64(), "modified": pa.int64()})
 
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
@@ -39,25 +44,54 @@ def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{authority}{quote(path)}")
 
 
-def _entries(folder: str, recursive: bool = False) -> list[dict]:
-    system, path = _resolve(folder)
-    return [
-        {"location": folder + entry.path.removeprefix(path), "is_file": entry.is_file}
-        for entry in system.get_file_info(fs.FileSelector(path, recursive=recursive))
-    ]
+def _list_levels(folders_ahead: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The files at and some way below the locations, and the folders left over, without a size."""
+    waiting = deque(location for batch in batches for location in batch["location"].to_pylist())
+    for _ in range(len(waiting) + folders_ahead):
+        if not waiting:
+            return
+        system, path = _resolve(location := waiting.popleft())
+        own, files = system.get_file_info(path), []
+        for entry in [own] if own.is_file else system.get_file_info(fs.FileSelector(path)):
+            below = location + entry.path.removeprefix(path)
+            if entry.is_file:
+                files.append(dict(zip(_ENTRY.names, (below, entry.size, entry.mtime_ns))))
+            else:
+                waiting.append(below)
+        yield pa.RecordBatch.from_pylist(files, _ENTRY)
+    yield pa.RecordBatch.from_pylist([{"location": folder} for folder in waiting], _ENTRY)
+
+
+def list_files(spark: SparkSession, path: str, folders_ahead: int = FOLDERS_AHEAD) -> DataFrame:
+    """The ``location``, ``size_bytes`` and time ``modified`` of a file, or of all below a folder.
+
+    Tasks do all the listing, level by level, and store what they find. The folders that one step
+    leaves over are dealt out anew for the next, so a wide or lopsided tree is shared by all tasks
+    while a small one takes a single step. Only the number of those folders is reported back.
+    Unlike Spark's file sources, this also finds empty and hidden files.
+    """
+    files = Files(spark)
+    if not files.exists(path):
+        raise FileNotFoundError(path)
+    waiting = spark.range(0, 1, 1, 1).select(F.lit(files.qualified(path)).alias("location"))
+    columns, steps = "location string, size_bytes bigint, modified bigint", []
+    while True:
+        listed, left = waiting.mapInArrow(partial(_list_levels, folders_ahead), columns), Observation()
+        steps.append(materialize(listed.observe(left, F.expr("count_if(size_bytes IS NULL) AS n"))))
+        if not left.get["n"]:
+            return reduce(DataFrame.union, steps).where("size_bytes IS NOT NULL")
+        tasks = min(left.get["n"], task_count(spark))
+        waiting = steps[-1].where("size_bytes IS NULL").repartition(tasks)
 
 
 def stamp_files(spark: SparkSession, path: str) -> str:
-    """A digest of the name, size and time of a file, or of every file below a folder."""
-    system, root = _resolve(Files(spark).qualified(path))
-    digest, waiting = hashlib.sha256(), [system.get_file_info(root)]
-    while waiting:
-        entry = waiting.pop()
-        if entry.is_file:
-            digest.update(repr((entry.path, entry.size, entry.mtime_ns)).encode())
-        else:
-            waiting += sorted(system.get_file_info(fs.FileSelector(entry.path)), key=str)
-    return digest.hexdigest()
+    """A digest of the name, size and time of a file, or of every file below a folder.
+
+    It is a sum of hashes, so it depends neither on the order of the listing nor on its division.
+    """
+    digest = "CAST(xxhash64(location, size_bytes, modified) AS DECIMAL(38))"
+    count, total = list_files(spark, path).selectExpr("count(*)", f"sum({digest})").first()
+    return f"{count} files, {total or 0}"
 
 
 def source_column(files: DataFrame) -> str:
@@ -77,37 +111,36 @@ def open_source(source: bytes | str) -> BinaryIO:
         return io.BytesIO(file.read())
 
 
-def file_blocks(source: bytes | str) -> Iterator[bytes]:
-    """A file's bytes in pieces, given its ``content`` or its ``location``."""
+def file_blocks(source: bytes | str, start: int = 0, size: int = sys.maxsize) -> Iterator[bytes]:
+    """All or a stretch of a file's bytes in blocks, given its ``content`` or its ``location``."""
     with open_source(source) as stream:
-        while block := stream.read(READ_BYTES):
+        stream.seek(start)
+        while block := stream.read(min(READ_BYTES, size)):
+            size -= len(block)
             yield block
 
 
 def find_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file of a tree: its ``split``, its ``path`` below that, and its ``location``.
+    """Every file of a tree: its ``split``, ``path`` below that, ``location`` and ``size_bytes``.
 
-    A split's folder is named like ``train`` or ``split=train``. Percent escapes in names are
-    decoded. Unlike Spark's file sources, this also finds empty and hidden files, which a report
-    on a delivery must not miss. Tasks share the walk below the second level.
+    A split's folder is named like ``train`` or ``split=train``. Percent escapes in names are decoded.
     """
-    root = Files(spark).qualified(folder)
-    splits = [entry["location"] for entry in _entries(root) if not entry["is_file"]]
-    starts = [entry for split in splits for entry in _entries(split)]
-
-    def describe(location: str) -> dict:
-        split, path = location.removeprefix(f"{root}/").removeprefix("split=").split("/", 1)
-        return {"split": unquote(split), "path": unquote(path), "location": location}
-
-    def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in batch.to_pylist():
-                found = [start] if start["is_file"] else _entries(start["location"], recursive=True)
-                files = [describe(entry["location"]) for entry in found if entry["is_file"]]
-                yield pa.RecordBatch.from_pylist(files, _FILE)
 
-    entries = spark.createDataFrame(pa.Table.from_pylist(starts, _ENTRY))
-    return entries.mapInArrow(walk, "split string, path string, location string")
+    def decoded(names: pa.Array) -> pa.Array:
+        return pa.array(map(unquote, names.to_pylist()), pa.string())
+
+    root, decode = Files(spark).qualified(folder).rstrip("/"), F.arrow_udf(decoded, "string")
+    below = F.split(F.expr(f"substring(location, {len(root) + 2})"), "/", 2)
+    return (
+        list_files(spark, folder)
+        .where(F.size(below) == 2)
+        .select(
+            decode(F.regexp_replace(below[0], "^split=", "")).alias("split"),
+            decode(F.coalesce(F.get(below, 1), F.lit(""))).alias("path"),
+            "location",
+            "size_bytes",
+        )
+    )
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:

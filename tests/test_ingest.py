@@ -81,7 +81,7 @@ def test_records_equal_those_of_the_standard_reader_wherever_blocks_end(text, bl
     lines = csv.reader(io.StringIO(data.decode("utf-8-sig"), ""))
     header, *records = [line for line in lines if line] or [None]
     file = CsvFile(data[start : start + block_size] for start in range(0, len(data), block_size))
-    batches = file.records(only_overlong=False)
+    batches = file.records()
     found = [line for numbers, cells in batches for line in zip(numbers, cells.to_pylist())]
     assert (file.header, sorted(found)) == (header, list(enumerate(records, 1)))
     assert file.n_fitting == sum(len(record) <= len(header) for record in records)
