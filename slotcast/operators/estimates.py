@@ -7,7 +7,7 @@ and idempotent: it runs unchanged on streams and merges stored results with new
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -36,18 +36,24 @@ def latest_message(condition: str) -> str:
 
 
 def reconcile_feeds(
-    messages: DataFrame, per: Sequence[str] = (), fallback_on_blank: bool = False
+    messages: DataFrame,
+    per: Sequence[str] = (),
+    fallback_on_blank: bool = False,
+    counted: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """For each flight and value of ``per``, either feed's latest message and the combined estimate.
 
     tbfm is the more accurate feed, so its word stands whenever it has a message, even a blank one.
-    With ``fallback_on_blank`` a blank tbfm estimate gives way to tfm instead.
+    With ``fallback_on_blank`` a blank tbfm estimate gives way to tfm instead. ``counted`` names
+    further columns, which count the flight's messages that meet a condition.
     """
+    counted = counted or {}
     tbfm_speaks = "tbfm.estimate IS NOT NULL" if fallback_on_blank else "tbfm IS NOT NULL"
     latest = messages.groupBy(*FLIGHT_SORT_KEY, *per).agg(
         *exprs(
             latest_message("feed = 'tfm'") + " AS tfm",
             latest_message("feed = 'tbfm'") + " AS tbfm",
+            *(f"count_if({condition}) AS {name}" for name, condition in counted.items()),
         )
     )
     return latest.selectExpr(
@@ -58,6 +64,7 @@ def reconcile_feeds(
         "tbfm.estimate AS tbfm_arrival",
         "tbfm.issue_time AS tbfm_timestamp",
         f"if({tbfm_speaks}, tbfm.estimate, tfm.estimate) AS combined_tbfm_tfm",
+        *counted,
     )
 
 

@@ -8,8 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.times import is_malformed_time
-from slotcast.schemas import Feed
-from slotcast.sources.feeds import union_all
+from slotcast.operators.estimates import reconcile_feeds
+from slotcast.schemas import MESSAGE_FEEDS, Feed
+from slotcast.sources.feeds import parse_landed, union_all
+
+# The columns that count a flight's malformed cells, each with its feed and the place of its time
+# among the feed's.
+MALFORMED_COUNTERS = {
+    f"malformed_{feed.name}_{place}": (feed, place) for feed in MESSAGE_FEEDS for place in (0, 1)
+}
 
 
 def rows_with_malformed_times(landed: DataFrame, feed: Feed) -> DataFrame:
@@ -34,7 +41,44 @@ def malformed_cells(landed: Mapping[Feed, DataFrame]) -> DataFrame:
     return union_all(map(cells, landed)).where(is_malformed_time("cell_text"))
 
 
-def count_malformed_cells(landed: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The number of malformed time cells per feed, airport and column that has any."""
-    cells = malformed_cells(landed)
-    return cells.groupBy("feed", "airport", "column_name").agg(F.expr("count(*) AS cells"))
+def survey_flights(landed: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Each flight's latest input-hour estimates and its ``MALFORMED_COUNTERS``, from one scan.
+
+    A message outside the input hours is kept if it has a malformed cell, but loses its issue time
+    and so cannot win. A flight that has only such messages gets a row without any.
+    """
+
+    def typed(feed: Feed) -> DataFrame:
+        filled = (f"{text} != '' AS filled_{place}" for place, text in enumerate(feed.time_columns))
+        return parse_landed(landed[feed], feed, *filled)
+
+    messages = union_all(map(typed, MESSAGE_FEEDS)).selectExpr(
+        "feed",
+        "airport",
+        "gufi",
+        "if(issued_in_input_hour, issue_time, NULL) AS issue_time",
+        "arrival_time AS estimate",
+        "filled_0 AND issue_time IS NULL AS malformed_0",
+        "filled_1 AND arrival_time IS NULL AS malformed_1",
+    )
+    counted = {
+        name: f"feed = '{feed.name}' AND malformed_{place}"
+        for name, (feed, place) in MALFORMED_COUNTERS.items()
+    }
+    needed = messages.where("issue_time IS NOT NULL OR malformed_0 OR malformed_1")
+    return reconcile_feeds(needed, counted=counted)
+
+
+def count_malformed_cells(flights: DataFrame) -> DataFrame:
+    """The sums of ``survey_flights`` per feed, airport and column that has any malformed cells."""
+    named = ", ".join(
+        f"'{feed.name}', '{feed.time_columns[place]}', {name}"
+        for name, (feed, place) in MALFORMED_COUNTERS.items()
+    )
+    cells = f"stack({len(MALFORMED_COUNTERS)}, {named}) AS (feed, column_name, cells)"
+    return (
+        flights.selectExpr("airport", cells)
+        .where("cells > 0")
+        .groupBy("feed", "airport", "column_name")
+        .agg(F.expr("sum(cells) AS cells"))
+    )

@@ -5,18 +5,20 @@ Every table on the way is stored as well, and each can be made on its own. A rer
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from slotcast.config import LEAK_FREE_FEATURES, STANDARD_FEATURES, FeatureOptions
 from slotcast.dataset import Dataset
+from slotcast.functions import exprs
 from slotcast.operators.counts import choose_estimates, count_expected, forecast_grid
 from slotcast.operators.estimates import anchored_estimates
 from slotcast.operators.features import assemble_features
 from slotcast.operators.movements import count_occupied_buckets, fill_movement_gaps
-from slotcast.operators.validation import count_malformed_cells
+from slotcast.operators.validation import MALFORMED_COUNTERS, count_malformed_cells, survey_flights
 from slotcast.schemas import (
     COUNTS,
     ESTIMATE_COLUMNS,
@@ -63,6 +65,12 @@ FORECAST_COUNTS = Table(
 TRAIN_FEATURES = Table("train_features", FEATURE_COLUMNS, BY_AIRPORT, BY_YEAR)
 TEST_FEATURES = Table("test_features", UNLABELLED_COLUMNS, BY_AIRPORT, BY_YEAR)
 
+log = logging.getLogger(__name__)
+
+
+class TooManyMalformed(ValueError):
+    """The feeds have more malformed times than allowed, as after a change of their format."""
+
 
 def estimates_table(options: FeatureOptions) -> Table:
     """Where the estimates that ``options`` ask for are stored."""
@@ -129,18 +137,33 @@ def run_feature_stage(
         run_together(spark, *exports)
 
 
+def store_estimates(data: Dataset, output: str, max_malformed: int | None = None) -> None:
+    """Write the flight estimates, and beside them the counts of malformed times.
+
+    Each feed is scanned once. The total of malformed cells is observed on the way, and if it is
+    above ``max_malformed`` the job stops before it has touched the stored tables.
+    """
+    seen = Observation()
+    totals = exprs("count(*) AS flights", f"nvl(sum({' + '.join(MALFORMED_COUNTERS)}), 0) AS cells")
+    flights = materialize(survey_flights(data.landed(*MESSAGE_FEEDS)).observe(seen, *totals))
+    log.info("%(flights)d flights have %(cells)d malformed time cells", found := seen.get)
+    if max_malformed is not None and found["cells"] > max_malformed:
+        raise TooManyMalformed(f"{found['cells']} malformed times, and {max_malformed} are allowed")
+    estimated = flights.where("coalesce(tfm_timestamp, tbfm_timestamp) IS NOT NULL")
+    run_together(
+        data.spark,
+        partial(ESTIMATES.write, estimated, output),
+        partial(MALFORMED_COUNTS.write, count_malformed_cells(flights), output),
+    )
+
+
 def flight_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each flight's latest input-hour estimates, with tbfm preferred to tfm.
 
     The number of malformed times, which count as missing, is stored beside them.
     """
-    data, output = Dataset(spark, data_dir), work_folder(spark, "estimates")
-    malformed = count_malformed_cells(data.landed(*MESSAGE_FEEDS))
-    run_together(
-        spark,
-        partial(ESTIMATES.write, data.estimates(), output),
-        partial(MALFORMED_COUNTS.write, malformed, output),
-    )
+    output = work_folder(spark, "estimates")
+    store_estimates(Dataset(spark, data_dir), output)
     return ESTIMATES.read(spark, output)
 
 

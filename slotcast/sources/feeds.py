@@ -40,7 +40,7 @@ def typed_times(feed: Feed) -> dict[str, str]:
     }
 
 
-def parse_landed(landed: DataFrame, feed: Feed) -> DataFrame:
+def parse_landed(landed: DataFrame, feed: Feed, *more: str) -> DataFrame:
     """Landed rows in the typed shape that all feeds share. A missing flight key reads as ``''``."""
     return landed.selectExpr(
         f"'{feed.name}' AS feed",
@@ -50,6 +50,7 @@ def parse_landed(landed: DataFrame, feed: Feed) -> DataFrame:
         "coalesce(gufi, '') AS gufi",
         *(f"{time} AS {name}" for name, time in typed_times(feed).items()),
         f"{spells_input_hour(feed.issued) if feed.issued else 'false'} AS issued_in_input_hour",
+        *more,
     )
 
 
