@@ -8,7 +8,7 @@ model.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -119,13 +119,28 @@ def fit_growing_models(examples: DataFrame, settings: Boosting) -> DataFrame:
     return spread.groupBy("airport", "block").applyInArrow(fit_block, schema)
 
 
+def model_rows(models: pa.Table) -> list[dict]:
+    """Stored models with their lists of numbers as arrays."""
+    return models.to_pandas().to_dict("records")
+
+
+def leaves_of(tree: dict, values: np.ndarray) -> np.ndarray:
+    """The leaf of each row, given a features-by-rows matrix."""
+    answers = values[tree["feature_nos"]] > tree["thresholds"][:, None]
+    return (1 << np.arange(len(answers))) @ answers
+
+
+def sum_of_trees(trees: Iterable[dict], values: np.ndarray, base: float = 0.0) -> np.ndarray:
+    """What the trees make of ``base`` for each row, given a features-by-rows matrix."""
+    output = np.full(values.shape[1], base)
+    for tree in trees:
+        output += tree["leaves"][leaves_of(tree, values)]
+    return output
+
+
 def _evaluate(model: dict, rows: pa.Table) -> np.ndarray:
     values = np.ascontiguousarray(value_matrix(rows, model["features"]).T)
-    output = np.full(rows.num_rows, model["base"])
-    for tree in model["trees"]:
-        answers = values[tree["feature_nos"]] > tree["thresholds"][:, None]
-        output += tree["leaves"][(1 << np.arange(len(answers))) @ answers]
-    return output
+    return sum_of_trees(model["trees"], values, model["base"])
 
 
 def apply_models(
@@ -149,7 +164,7 @@ def apply_models(
     def score(own_rows: pa.Table, own_models: pa.Table) -> pa.Table:
         if not own_rows.num_rows or not own_models.num_rows:
             return arrow_schema.empty_table()
-        members = own_models.sort_by("place").to_pandas().to_dict("records")
+        members = model_rows(own_models.sort_by("place"))
         outputs = np.column_stack([_evaluate(model, own_rows) for model in members])
         return own_rows.drop_columns("bucket_year").append_column("outputs", row_lists(outputs))
 
