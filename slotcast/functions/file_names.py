@@ -38,10 +38,15 @@ def file_airport(path: str) -> str:
 
 
 def file_day(path: str) -> str:
-    """The date in the name of a daily file."""
+    """The date in the name of a daily file, or the first in that of a date-range file."""
     return _date(path, _FIRST_DATE)
 
 
+def file_last_day(path: str) -> str:
+    """The last date in the name of a date-range file."""
+    return _date(path, _LAST_DATE)
+
+
 def file_feed(path: str) -> str:
     """The feed of a daily or date-range file."""
     kinds = " ".join(f"WHEN '{feed.file_kind}' THEN '{feed.name}'" for feed in FEEDS)
