@@ -10,28 +10,33 @@ from pyspark.sql import functions as F
 
 from slotcast.dataset import Dataset
 from slotcast.operators.folds import once_per_fold, with_all_folds
+from slotcast.operators.joins import look_up
 from slotcast.operators.metrics import fold_metrics, mean_over_folds
 from slotcast.operators.submission import zero_without_runway_data
 from slotcast.schemas import LABEL
 from slotcast.session import materialize
 
-_MEAN_FITTED_ERROR = f"avg(if(held_out, NULL, {LABEL} - combined_arrivals))"
+_OFFSET_KEY = ["airport", "horizon", "fold"]
+
+
+def _offsets(per_fold: DataFrame) -> DataFrame:
+    """Per airport, horizon and fold, the count's mean error on the rows that are not held out."""
+    offset = f"coalesce(avg(if(held_out, NULL, {LABEL} - combined_arrivals)), 0) AS offset"
+    return per_fold.groupBy(*_OFFSET_KEY).agg(F.expr(offset))
 
 
 def score_baseline_folds(training_set: DataFrame) -> DataFrame:
     """Every row of a trainable airport once per fold, with that fold's baseline ``prediction``."""
-    offset = f"{_MEAN_FITTED_ERROR} OVER (PARTITION BY airport, fold, horizon)"
-    return once_per_fold(with_all_folds(training_set)).selectExpr(
-        "*", f"combined_arrivals + coalesce({offset}, 0) AS prediction"
+    per_fold = once_per_fold(with_all_folds(training_set))
+    return look_up(per_fold, _offsets(per_fold), _OFFSET_KEY, "inner").selectExpr(
+        *per_fold.columns, "combined_arrivals + offset AS prediction"
     )
 
 
 def predict_baseline(features: DataFrame, training_set: DataFrame) -> DataFrame:
     """Add the mean of the four baselines as ``prediction``; untrainable airports are dropped."""
     offsets = (
-        once_per_fold(with_all_folds(training_set))
-        .groupBy("airport", "horizon", "fold")
-        .agg(F.expr(f"coalesce({_MEAN_FITTED_ERROR}, 0) AS offset"))
+        _offsets(once_per_fold(with_all_folds(training_set)))
         .groupBy("airport", "horizon")
         .agg(F.expr("avg(offset) AS offset"))
         .groupBy("airport")

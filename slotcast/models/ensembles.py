@@ -32,7 +32,7 @@ def fit_ensembles(
     Airports with an empty fold are left out. All models are kept, with no refit on all rows.
     """
     keys, variants = ["airport", "fold"], variants or (STANDARD_BOOSTING,)
-    distinct = with_all_folds(merge_equal_rows(training_set, keys, *variants), folds)
+    distinct = merge_equal_rows(with_all_folds(training_set, folds), keys, *variants)
     return fit_models(once_per_fold(distinct, folds), keys, *variants)
 
 

@@ -36,13 +36,13 @@ def assign_folds(features: DataFrame, folds: int = STANDARD_FOLDS) -> DataFrame:
 
 
 def with_all_folds(training_set: DataFrame, folds: int = STANDARD_FOLDS) -> DataFrame:
-    """The rows of the airports that have rows in every fold, and so can be cross-validated."""
-    folds_present = "size(collect_set(fold) OVER (PARTITION BY airport))"
-    return (
-        training_set.selectExpr("*", f"{folds_present} AS folds_present")
-        .where(f"folds_present = {folds}")
-        .drop("folds_present")
-    )
+    """The rows of the airports that have rows in every fold, and so can be cross-validated.
+
+    ``training_set`` is read twice, so it should rest on a stored table.
+    """
+    present = training_set.groupBy("airport").agg(*exprs("size(collect_set(fold)) AS present"))
+    complete = present.where(f"present = {folds}").select("airport")
+    return look_up(training_set, complete, ["airport"], "semi").select(training_set.columns)
 
 
 def empty_folds(
