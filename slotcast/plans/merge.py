@@ -24,7 +24,7 @@ from slotcast.schemas import FEEDS, Feed
 from slotcast.session import materialize, run_together, work_folder
 from slotcast.sources.csv_files import IS_FILE_LINE
 from slotcast.sources.feeds import landed_table, union_all
-from slotcast.sources.revisions import PER_AIRPORT_GROUP, RevisedTable
+from slotcast.sources.batch_tables import PER_AIRPORT_GROUP, BatchTable
 from slotcast.sources.tables import Table
 
 APPLIED = Table(
@@ -49,7 +49,7 @@ class LandedStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS) -> None:
-        table = partial(RevisedTable, spark, folder)
+        table = partial(BatchTable, spark, folder)
         self._spark = spark
         self._copies = {feed: table(landed_table(feed), (), PER_AIRPORT_GROUP) for feed in feeds}
         self._delivered = {
@@ -66,7 +66,7 @@ class LandedStore:
     def initialize(self, data: Dataset) -> None:
         """Start from a copy of the landed tables, unless the store has been started."""
         landed = data.landed(*self._copies)
-        copies = (partial(table.commit, 0, landed[feed]) for feed, table in self._copies.items())
+        copies = (partial(table.write, 0, landed[feed]) for feed, table in self._copies.items())
         run_together(self._spark, *copies)
 
     def merge(self, deliveries: DataFrame) -> None:
@@ -78,11 +78,11 @@ class LandedStore:
         added = {self.rejected: rejected_lines(lines)}
         for feed, table in self._delivered.items():
             added[table] = landed_rows(lines.where(IS_ACCEPTABLE), feed)
-        commits = (partial(each.commit, each.next_revision(), rows) for each, rows in added.items())
+        commits = (partial(each.write, each.next_batch(), rows) for each, rows in added.items())
         run_together(self._spark, *commits)
-        merge_no = self.applied.next_revision()
+        merge_no = self.applied.next_batch()
         verdict = f"{IS_ACCEPTABLE} AS acceptable", f"{merge_no} AS merge_no"
-        self.applied.commit(merge_no, lines.where(IS_FILE_LINE).selectExpr("*", *verdict))
+        self.applied.write(merge_no, lines.where(IS_FILE_LINE).selectExpr("*", *verdict))
 
     def files(self) -> DataFrame:
         """The files that count: the newest acceptable version of each path."""

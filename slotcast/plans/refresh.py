@@ -1,7 +1,7 @@
 """Bring stored counts and features up to date after new and corrected files.
 
 Airports do not influence each other, so only those with new files are recomputed, and only the rows
-that differ are written. A table's revision 0 is built from the landed feeds, and its revision ``n``
+that differ are written. A table's batch 0 is built from the landed feeds, and its batch ``n``
 holds the effect of a ``LandedStore``'s first ``n`` merges. So a refresh takes effect at once or not
 at all, and a second one finds nothing to do.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from slotcast.config import STANDARD_FEATURES, FeatureOptions
 from slotcast.dataset import Dataset
 from slotcast.functions.values import count_true
-from slotcast.operators.changes import as_revision, find_changes
+from slotcast.operators.changes import as_batch, find_changes
 from slotcast.operators.features import build_features
 from slotcast.operators.joins import look_up
 from slotcast.operators.movements import count_movements
@@ -35,30 +35,30 @@ from slotcast.schemas import (
 )
 from slotcast.session import materialize, run_together, work_folder
 from slotcast.sources.feeds import Feeds
-from slotcast.sources.revisions import PER_AIRPORT_GROUP, RevisedTable
+from slotcast.sources.batch_tables import PER_AIRPORT_GROUP, BatchTable
 from slotcast.sources.tables import Table
 
 
-def movement_store(spark: SparkSession, folder: str) -> RevisedTable:
+def movement_store(spark: SparkSession, folder: str) -> BatchTable:
     """Stored movement counts that can be refreshed."""
     table = Table("movement_counts", MOVEMENT_COLUMNS)
-    return RevisedTable(spark, folder, table, MOVEMENT_KEY, PER_AIRPORT_GROUP)
+    return BatchTable(spark, folder, table, MOVEMENT_KEY, PER_AIRPORT_GROUP)
 
 
-def feature_store(spark: SparkSession, folder: str) -> RevisedTable:
+def feature_store(spark: SparkSession, folder: str) -> BatchTable:
     """A stored feature table that can be refreshed."""
     table = Table("features", FEATURE_COLUMNS)
-    return RevisedTable(spark, folder, table, BUCKET_KEY, PER_AIRPORT_GROUP)
+    return BatchTable(spark, folder, table, BUCKET_KEY, PER_AIRPORT_GROUP)
 
 
 def _catch_up(
-    table: RevisedTable,
+    table: BatchTable,
     store: LandedStore,
     feeds: Sequence[Feed],
     build: Callable[[Feeds], DataFrame],
 ) -> DataFrame:
     """Rebuild the airports with files of ``feeds`` in the merges that ``table`` has not seen."""
-    unseen = range(table.next_revision() - 1, store.applied.next_revision())
+    unseen = range(table.next_batch() - 1, store.applied.next_batch())
     nothing = table.read(sections=[])
     if not unseen:
         return find_changes(nothing, nothing, table.key)
@@ -69,13 +69,13 @@ def _catch_up(
     stored = look_up(stored, airports, ["airport"], "semi")
     rebuilt = build(Feeds.parse(store.read(*feeds, airports=airports)))
     changes = materialize(find_changes(stored, rebuilt, table.key))
-    table.commit(unseen.start + 1, as_revision(changes, table.key))
+    table.write(unseen.start + 1, as_batch(changes, table.key))
     for merge_no in unseen[1:]:
-        table.commit(merge_no + 1, nothing)
+        table.write(merge_no + 1, nothing)
     return changes
 
 
-def refresh_movements(table: RevisedTable, store: LandedStore) -> DataFrame:
+def refresh_movements(table: BatchTable, store: LandedStore) -> DataFrame:
     """Recount the airports with new runway files, and return the buckets that changed."""
     changes = _catch_up(table, store, [RUNWAYS], lambda feeds: count_movements(feeds.reports()))
     return changes.selectExpr(
@@ -87,7 +87,7 @@ def refresh_movements(table: RevisedTable, store: LandedStore) -> DataFrame:
 
 
 def refresh_features(
-    table: RevisedTable,
+    table: BatchTable,
     store: LandedStore,
     requests: DataFrame,
     options: FeatureOptions = STANDARD_FEATURES,
@@ -109,11 +109,11 @@ def refresh_features(
     )
 
 
-def _start(table: RevisedTable, rows: DataFrame, store: LandedStore, data: Dataset) -> None:
+def _start(table: BatchTable, rows: DataFrame, store: LandedStore, data: Dataset) -> None:
     """Store a table's first rows while the data folder's deliveries are merged."""
     run_together(
         data.spark,
-        partial(table.commit, 0, rows),
+        partial(table.write, 0, rows),
         partial(store.initialize, data),
         partial(store.merge, data.deliveries()),
     )

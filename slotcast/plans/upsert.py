@@ -13,7 +13,7 @@ from slotcast.schemas import ESTIMATE_COLUMNS, FLIGHT, MESSAGE_FEEDS
 from slotcast.session import materialize, run_together, work_folder
 from slotcast.sources.csv_files import IS_FILE_LINE
 from slotcast.sources.feeds import Feeds
-from slotcast.sources.revisions import PER_AIRPORT_GROUP, RevisedTable
+from slotcast.sources.batch_tables import PER_AIRPORT_GROUP, BatchTable
 from slotcast.sources.tables import Table
 
 
@@ -25,16 +25,16 @@ class EstimateStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.estimates = RevisedTable(
+        self.estimates = BatchTable(
             spark, folder, Table("flight_estimates", ESTIMATE_COLUMNS), FLIGHT, PER_AIRPORT_GROUP
         )
-        self.applied = RevisedTable(
+        self.applied = BatchTable(
             spark, folder, Table("applied_deliveries", {"delivery_id": "bigint"}), ["delivery_id"]
         )
 
     def initialize(self, estimates: DataFrame) -> None:
         """Start from the estimates of the landed feeds, unless the store has been started."""
-        self.estimates.commit(0, estimates)
+        self.estimates.write(0, estimates)
 
     def apply(self, deliveries: DataFrame) -> None:
         """Upsert the flights in those ``deliveries`` that have not been applied yet."""
@@ -47,8 +47,8 @@ class EstimateStore:
         stored = self.estimates.read(sections=self.estimates.sections_of(delivered))
         stored = stored.join(delivered, FLIGHT, "semi")
         winners = reconcile_feeds(winning_messages(stored.unionByName(delivered)))
-        self.estimates.commit(self.estimates.next_revision(), winners)
-        self.applied.commit(self.applied.next_revision(), lines.where(IS_FILE_LINE))
+        self.estimates.write(self.estimates.next_batch(), winners)
+        self.applied.write(self.applied.next_batch(), lines.where(IS_FILE_LINE))
 
 
 def upsert_flight_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

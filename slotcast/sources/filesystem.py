@@ -36,6 +36,11 @@ class Files:
         system, target = self._resolve(pattern)
         return sorted(status.getPath().toString() for status in system.globStatus(target) or ())
 
+    def count(self, pattern: str) -> int:
+        """How many paths match a glob pattern."""
+        system, target = self._resolve(pattern)
+        return len(system.globStatus(target) or ())
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
         system, target = self._resolve(path)

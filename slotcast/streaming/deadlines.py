@@ -33,7 +33,7 @@ from slotcast.operators.serving import (
 )
 from slotcast.schemas import BUCKET_KEY, LABEL, UNLABELLED_COLUMNS
 from slotcast.session import run_together, work_folder
-from slotcast.sources.revisions import RevisedTable, per_day
+from slotcast.sources.batch_tables import BatchTable, per_day
 from slotcast.sources.tables import Table
 from slotcast.streaming.backfill import backfill
 from slotcast.streaming.estimates import ANCHORED_FLIGHTS
@@ -125,7 +125,7 @@ class DeadlineForecastStream(StreamJob):
         self, spark: SparkSession, folder: str, settings: Boosting = STANDARD_BOOSTING
     ) -> None:
         super().__init__(spark, folder)
-        table = partial(RevisedTable, spark, folder)
+        table = partial(BatchTable, spark, folder)
         self._settings = settings
         self._estimates = table(ANCHORED_FLIGHTS, ANCHORED_FLIGHT, per_day("anchor"))
         self._movements = table(MOVEMENTS, MOVEMENT, per_day("moved_at"))
@@ -156,13 +156,13 @@ class DeadlineForecastStream(StreamJob):
         (start, end), *_ = run_together(
             self.spark,
             partial(self._advance_clock, ticks, batch_id),
-            partial(self._airports.commit, batch_id, new_airports),
-            partial(self._estimates.commit, batch_id, part(changes, "estimates")),
-            partial(self._movements.commit, batch_id, part(changes, "movements")),
+            partial(self._airports.write, batch_id, new_airports),
+            partial(self._estimates.write, batch_id, part(changes, "estimates")),
+            partial(self._movements.write, batch_id, part(changes, "movements")),
         )
-        self.served.commit(batch_id, self._features(start, end))
-        self._models.commit(batch_id, self._refit(start, end))
-        self._published.commit(batch_id, self._forecast(ticks, start, batch_id))
+        self.served.write(batch_id, self._features(start, end))
+        self._models.write(batch_id, self._refit(start, end))
+        self._published.write(batch_id, self._forecast(ticks, start, batch_id))
 
     def result(self) -> DataFrame:
         return self._published.read()
@@ -174,7 +174,7 @@ class DeadlineForecastStream(StreamJob):
         ends = cycles.selectExpr("nvl(min(earlier), min(next_cycle))", "max(next_cycle)")
         start, end = ends.first()
         latest = cycles.selectExpr("'received' AS name", "max(next_cycle) AS next_cycle")
-        self._clock.commit(batch_id, latest)
+        self._clock.write(batch_id, latest)
         return start or 0, end or 0
 
     def _features(self, start: int, end: int) -> DataFrame:
@@ -210,11 +210,11 @@ class DeadlineForecastStream(StreamJob):
             .selectExpr("published_at", f"sequence({first_due}, next_cycle - 1) AS cycles")
             .selectExpr("published_at", "explode(cycles) AS cycle_no")
         )
-        models = self._models.revision(batch_id).drop("removed")
+        models = self._models.batch(batch_id).drop("removed")
         models = models.unionByName(self._models.read(before=batch_id))
         keys = ["airport", "step"]
         due = self.stage(
-            self.served.revision(batch_id)
+            self.served.batch(batch_id)
             .selectExpr("*", f"{period_no('bucket_start', CYCLE)} AS cycle_no")
             .join(deadlines, "cycle_no")
             .join(self._airports.read(), "airport")

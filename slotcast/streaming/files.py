@@ -20,7 +20,7 @@ from slotcast.operators.landing import common_text_columns, landed_rows
 from slotcast.schemas import FEEDS
 from slotcast.session import run_together, work_folder
 from slotcast.sources.feeds import union_all
-from slotcast.sources.revisions import RevisedTable, per_day
+from slotcast.sources.batch_tables import BatchTable, per_day
 from slotcast.sources.tables import Table
 from slotcast.streaming.backfill import backfill
 from slotcast.streaming.job import Inbox, StreamJob
@@ -42,12 +42,12 @@ class FileIngestStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._versions = RevisedTable(spark, folder, LANDED_FILES, FILE, per_day("file_date"))
+        self._versions = BatchTable(spark, folder, LANDED_FILES, FILE, per_day("file_date"))
         self.landed = {
-            feed: RevisedTable(spark, folder, table, FILE, per_day("file_date"))
+            feed: BatchTable(spark, folder, table, FILE, per_day("file_date"))
             for feed, table in LANDED_RECORDS.items()
         }
-        self.quarantine = RevisedTable(spark, folder, REJECTED_DELIVERIES)
+        self.quarantine = BatchTable(spark, folder, REJECTED_DELIVERIES)
 
     def inputs(self) -> list[Table]:
         return [DELIVERIES]
@@ -61,14 +61,14 @@ class FileIngestStream(StreamJob):
         landed = self._versions.read(batch_id, self._versions.sections_of(files))
         newer = files.join(landed.withColumnRenamed("delivery_id", "landed_id"), FILE, "left")
         newer = newer.where("landed_id IS NULL OR landed_id < delivery_id")
-        self._versions.commit(batch_id, newer)
-        newer = self._versions.revision(batch_id)
+        self._versions.write(batch_id, newer)
+        newer = self._versions.batch(batch_id)
         winners = only_deliveries(lines, newer)
         run_together(
             self.spark,
-            partial(self.quarantine.commit, batch_id, rejected_lines(lines)),
+            partial(self.quarantine.write, batch_id, rejected_lines(lines)),
             *(
-                partial(table.commit, batch_id, landed_rows(winners, feed), replacing=newer)
+                partial(table.write, batch_id, landed_rows(winners, feed), replacing=newer)
                 for feed, table in self.landed.items()
             ),
         )

@@ -2,11 +2,11 @@
 
 A job watches an inbox: one folder per table, named as in a data folder, that gains Parquet files.
 They hold all of the table's columns, unless the folder is partitioned as ingest leaves it. Each
-batch becomes the revision of the same number in the job's tables. A revision is written only once,
-so a batch that is replayed after a stop has no effect.
+batch becomes a partition of the job's tables. That is written only once, so a batch
+that is replayed after a stop has no effect.
 
-Rows come days late and none may be lost, so no job sets a watermark. State therefore grows with the
-history, and is kept in RocksDB rather than on the heap.
+Rows come days late and none may be lost, so no job lets a watermark drop them. State is kept in
+RocksDB rather than on the heap, since in most jobs it grows with the history.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from slotcast.schemas import Feed, ddl
 from slotcast.session import SHUFFLE_SETTING, session_defaults, task_count
 from slotcast.sources.feeds import Feeds, landed_table
 from slotcast.sources.filesystem import Files
-from slotcast.sources.revisions import RevisedTable
+from slotcast.sources.batch_tables import BatchTable
 from slotcast.sources.tables import Table
 
 STATE_SETTINGS = {
@@ -82,7 +82,7 @@ class StreamJob(ABC):
         """Bring the tables up to date with one batch of ``changes``.
 
         Spark advances its state by running the batch, which must therefore happen exactly once:
-        pass it to ``commit_batch`` or ``stage``, and go on with what they return.
+        pass it to ``write_batch`` or ``stage``, and go on with what they return.
         """
 
     @abstractmethod
@@ -109,14 +109,14 @@ class StreamJob(ABC):
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
-def commit_batch(table: RevisedTable, batch: DataFrame, batch_id: int) -> DataFrame:
+def write_batch(table: BatchTable, batch: DataFrame, batch_id: int) -> DataFrame:
     """Run a batch into a table, and return its rows from there."""
-    if batch_id < table.next_revision():
+    if batch_id < table.next_batch():
         # Stored before a stop; it only has to be run again for the sake of Spark's state.
         batch.write.format("noop").mode("overwrite").save()
     else:
-        table.commit(batch_id, batch)
-    return table.revision(batch_id).drop("removed")
+        table.write(batch_id, batch)
+    return table.batch(batch_id).drop("removed")
 
 
 def tagged(**streams: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ from slotcast.functions import exprs
 from slotcast.functions.times import HOUR, day_of, plus_seconds, seconds_between
 from slotcast.schemas import FLIGHT, FLIGHT_SORT_KEY, RUNWAYS, TFM
 from slotcast.session import work_folder
-from slotcast.sources.revisions import RevisedTable, per_day
+from slotcast.sources.batch_tables import BatchTable, per_day
 from slotcast.sources.tables import Table
 from slotcast.streaming.backfill import backfill
-from slotcast.streaming.job import Inbox, StreamJob, commit_batch
+from slotcast.streaming.job import Inbox, StreamJob, write_batch
 
 LOOKBACK = 3 * HOUR
 
@@ -124,19 +124,19 @@ class LandingErrorStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._events = RevisedTable(spark, folder, FLIGHT_EVENTS, section=per_day("event_time"))
-        self._errors = RevisedTable(spark, folder, LANDING_ERRORS, LANDING, per_day("landed_at"))
+        self._events = BatchTable(spark, folder, FLIGHT_EVENTS, section=per_day("event_time"))
+        self._errors = BatchTable(spark, folder, LANDING_ERRORS, LANDING, per_day("landed_at"))
 
     def changes(self, inbox: Inbox) -> DataFrame:
         return flight_events(inbox.feeds(*self.feeds).rows())
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        changes = commit_batch(self._events, batch, batch_id)
+        changes = write_batch(self._events, batch, batch_id)
         affected = place_on_days(changes).select(*FLIGHT_DAY).distinct()
         days = [day + step for day in self._events.touched(batch_id) for step in (-1, 0, 1)]
         recent = self._events.read(sections=days)
         timeline = timeline_of(place_on_days(recent)).join(affected, FLIGHT_DAY, "semi")
-        self._errors.commit(batch_id, match_landings(timeline))
+        self._errors.write(batch_id, match_landings(timeline))
 
     def result(self) -> DataFrame:
         return self._errors.read()

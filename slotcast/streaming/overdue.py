@@ -13,7 +13,7 @@ from slotcast.operators.estimates import latest_message
 from slotcast.operators.joins import look_up
 from slotcast.schemas import FLIGHT, FLIGHT_SORT_KEY, RUNWAYS, TFM
 from slotcast.session import run_together, work_folder
-from slotcast.sources.revisions import RevisedTable
+from slotcast.sources.batch_tables import BatchTable
 from slotcast.sources.tables import Table
 from slotcast.streaming.backfill import backfill
 from slotcast.streaming.job import Inbox, StreamJob
@@ -62,9 +62,9 @@ class OverdueFlightStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._clocks = RevisedTable(spark, folder, AIRPORT_CLOCKS, ["airport"])
-        self._awaited = RevisedTable(spark, folder, AWAITED_FLIGHTS, FLIGHT)
-        self._overdue = RevisedTable(spark, folder, OVERDUE_FLIGHTS, ["airport"])
+        self._clocks = BatchTable(spark, folder, AIRPORT_CLOCKS, ["airport"])
+        self._awaited = BatchTable(spark, folder, AWAITED_FLIGHTS, FLIGHT)
+        self._overdue = BatchTable(spark, folder, OVERDUE_FLIGHTS, ["airport"])
 
     def changes(self, inbox: Inbox) -> DataFrame:
         return flight_status(inbox.feeds(*self.feeds).rows())
@@ -80,16 +80,16 @@ class OverdueFlightStream(StreamJob):
         expected = changes.where("gufi != '' AND expected_at IS NOT NULL")
         run_together(
             self.spark,
-            partial(self._clocks.commit, batch_id, clocks),
-            partial(self._awaited.commit, batch_id, expected.selectExpr("*", "landed AS removed")),
+            partial(self._clocks.write, batch_id, clocks),
+            partial(self._awaited.write, batch_id, expected.selectExpr("*", "landed AS removed")),
         )
-        clocks = self._clocks.revision(batch_id).drop("removed")
+        clocks = self._clocks.batch(batch_id).drop("removed")
         overdue = (
             look_up(self._awaited.read(), clocks, ["airport"], "inner")
             .selectExpr("*", f"{seconds_between('expected_at', 'clock')} AS overdue_seconds")
             .where(f"overdue_seconds > {GRACE}")
         )
-        self._overdue.commit(batch_id, overdue, replacing=clocks)
+        self._overdue.write(batch_id, overdue, replacing=clocks)
 
     def result(self) -> DataFrame:
         return self._overdue.read()

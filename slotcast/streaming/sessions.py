@@ -8,7 +8,7 @@ from slotcast.functions import exprs
 from slotcast.functions.times import MINUTE, period_no, plus_seconds, seconds_between
 from slotcast.schemas import MESSAGE_FEEDS
 from slotcast.session import work_folder
-from slotcast.sources.revisions import RevisedTable
+from slotcast.sources.batch_tables import BatchTable
 from slotcast.sources.tables import Table
 from slotcast.streaming.backfill import backfill
 from slotcast.streaming.job import Inbox, StreamJob
@@ -77,7 +77,7 @@ class FeedSessionStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._sessions = RevisedTable(spark, folder, SESSIONS, [*AIRPORT_FEED, "session_start"])
+        self._sessions = BatchTable(spark, folder, SESSIONS, [*AIRPORT_FEED, "session_start"])
 
     def changes(self, inbox: Inbox) -> DataFrame:
         return inbox.feeds(*self.feeds).messages().select(*AIRPORT_FEED, "issue_time")
@@ -97,7 +97,7 @@ class FeedSessionStream(StreamJob):
             .drop("earliest", "latest")
         )
         joined = join_sessions(in_reach.unionByName(changes))
-        self._sessions.commit(batch_id, joined, replacing=in_reach)
+        self._sessions.write(batch_id, joined, replacing=in_reach)
 
     def result(self) -> DataFrame:
         return self._sessions.read()

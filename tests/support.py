@@ -31,7 +31,7 @@ from slotcast.schemas import (
     RECEIPT_COLUMNS,
     REQUEST_COLUMNS,
 )
-from slotcast.sources.revisions import RevisedTable
+from slotcast.sources.batch_tables import BatchTable
 
 MONDAY = date(2024, 1, 1)
 
@@ -136,15 +136,15 @@ class Stop(Exception):
 
 @contextmanager
 def stop_after_commits(allowed: int) -> Iterator[None]:
-    """Let only so many revisions be committed, to any table, and raise ``Stop`` for the rest."""
-    commit, attempts = RevisedTable.commit, itertools.count()
+    """Let only so many batches be written, to any table, and raise ``Stop`` for the rest."""
+    commit, attempts = BatchTable.write, itertools.count()
 
     def failing(*args, **kwargs):
         if next(attempts) >= allowed:
             raise Stop("stopped by the test")
         commit(*args, **kwargs)
 
-    with mock.patch.object(RevisedTable, "commit", failing):
+    with mock.patch.object(BatchTable, "write", failing):
         yield
 
 

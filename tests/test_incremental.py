@@ -16,7 +16,7 @@ from slotcast.plans.merge import LandedStore, merge_daily_files
 from slotcast.plans.retraining import ModelRegistry, describe_update, retrain_changed_airports
 from slotcast.plans.upsert import EstimateStore, upsert_flight_estimates
 from slotcast.schemas import FEEDS, LABEL, RUNWAYS, TFM
-from slotcast.sources.revisions import RevisedTable
+from slotcast.sources.batch_tables import BatchTable
 from tests import brute_force
 from tests.support import (
     Stop,
@@ -119,10 +119,10 @@ def test_upsert_ignores_order_stops_and_replays(spark, rough, tmp_path):
     with stop_after_commits(1), pytest.raises(Stop):
         store.apply(data.deliveries())
     store.apply(data.deliveries())
-    revisions = store.estimates.next_revision()
+    revisions = store.estimates.next_batch()
     store.apply(data.deliveries())
 
-    assert store.estimates.next_revision() == revisions
+    assert store.estimates.next_batch() == revisions
     assert_same_table(store.applied.read(), data.deliveries().select("delivery_id"))
     expected = upsert_flight_estimates(spark, rough).drop("change_type")
     assert_same_table(store.estimates.read(), expected)
@@ -154,14 +154,14 @@ def test_refreshed_tables_equal_a_rebuild(spark, rough, tmp_path):
     store.merge(data.deliveries().where("delivery_id > 500"))
     store.merge(data.deliveries().where("delivery_id <= 500"))
 
-    def check(table: RevisedTable, start, update, statement):
-        table.commit(0, start)
+    def check(table: BatchTable, start, update, statement):
+        table.write(0, start)
         for commits in (0, 1):
             with stop_after_commits(commits), pytest.raises(Stop):
                 update(table, store)
         assert update(table, store).isEmpty()
         assert_same_table(table.read(), run_sql(statement, merged))
-        assert table.next_revision() == 3
+        assert table.next_batch() == 3
 
     movements = refresh.movement_store(spark, folder)
     features = refresh.feature_store(spark, folder)
@@ -184,7 +184,7 @@ def test_files_may_be_applied_one_at_a_time_in_any_order(spark, dataset, tmp_pat
     store = LandedStore(spark, str(tmp_path), [RUNWAYS])
     table = refresh.movement_store(spark, str(tmp_path))
     store.initialize(data)
-    table.commit(0, count_movements(data.reports()))
+    table.write(0, count_movements(data.reports()))
     for delivery_id in order:
         store.merge(data.deliveries().where(f"delivery_id = {delivery_id}"))
         refresh.refresh_movements(table, store)
