@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from slotcast import models, plans, reports, streaming
 from slotcast.config import STANDARD_BOOSTING, STANDARD_FOLDS, Boosting, FeatureOptions
 from slotcast.dataset import Dataset
+from slotcast.models.explanations import PERMUTATIONS
 from slotcast.operators.folds import assign_folds
 from slotcast.operators.movements import count_movements
 from slotcast.plans.compaction import compact_feeds, read_compact_feeds
 from slotcast.plans.end_to_end import STAGES, ForecastRun
-from slotcast.plans.features import TRAIN_FEATURES, read_features, run_feature_stage
+from slotcast.plans.explaining import explain_test_features, permute_held_out_features
+from slotcast.plans.features import TRAIN_FEATURES, read_features, run_feature_stage, store_estimates
+from slotcast.plans.flight_tables import FlightTables
 from slotcast.plans.forecast import run_baseline_forecast, run_forecast_stage
 from slotcast.plans.ingest import (
     export_archives,
@@ -37,6 +40,7 @@ from slotcast.plans.refresh import (
     refresh_movements,
 )
 from slotcast.plans.retraining import ModelRegistry
+from slotcast.plans.scoring import score_submission_file
 from slotcast.plans.training import run_training_stage
 from slotcast.plans.upsert import EstimateStore
 from slotcast.session import materialize, session_builder
@@ -53,6 +57,7 @@ from slotcast.streaming.landings import LandingErrorStream
 from slotcast.streaming.movements import HourlyRateStream, MovementCountStream
 from slotcast.streaming.overdue import OverdueFlightStream
 from slotcast.streaming.sessions import FeedSessionStream
+from slotcast.streaming.settling import SettlingMovementStream
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +71,7 @@ PATH_HELP = {
     "template": "ID,Value CSV file with the requests",
     "features": "folder that the features command wrote",
     "models": "folder that the train or retrain command wrote",
+    "submission": "ID,Value CSV file with forecasts",
     "output": "folder to write to",
 }
 
@@ -82,6 +88,7 @@ PLAIN_STREAMS = {
     "flight-estimates": FlightEstimateStream,
     "expected-arrivals": ExpectedArrivalStream,
     "movement-counts": MovementCountStream,
+    "settled-movement-counts": SettlingMovementStream,
     "hourly-rate": HourlyRateStream,
     "landing-errors": LandingErrorStream,
     "feed-sessions": FeedSessionStream,
@@ -140,12 +147,17 @@ def _monitor(spark: SparkSession, args: Arguments) -> None:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Land zipped daily files as one table per feed."""
-    land_archive_folder(spark, args.archives, args.output, _airports(spark, args))
+    land_archive_folder(spark, args.archives, args.output, _airports(spark, args), args.where)
 
 
 def _ingest_folder(spark: SparkSession, args: Arguments) -> None:
     """Land unpacked daily files as one table per feed."""
-    land_csv_folder(spark, args.files, args.output)
+    land_csv_folder(spark, args.files, args.output, args.where)
+
+
+def _estimates(spark: SparkSession, args: Arguments) -> None:
+    """Reduce the messages to each flight's latest estimates, and count the malformed times."""
+    store_estimates(Dataset(spark, args.data), args.output, args.max_malformed)
 
 
 def _features(spark: SparkSession, args: Arguments) -> None:
@@ -165,6 +177,21 @@ def _forecast(spark: SparkSession, args: Arguments) -> None:
     run_forecast_stage(spark, args.models, args.features, args.template, args.output)
 
 
+def _explain(spark: SparkSession, args: Arguments) -> None:
+    """Split every test forecast of the saved ensembles among the features."""
+    explain_test_features(spark, args.models, args.features).write.parquet(args.output)
+
+
+def _permute(spark: SparkSession, args: Arguments) -> None:
+    """Measure how the saved ensembles' held-out error grows with each feature scrambled."""
+    permute_held_out_features(spark, args.models, args.permutations).write.parquet(args.output)
+
+
+def _score(spark: SparkSession, args: Arguments) -> None:
+    """Grade a submission against the date-range runway files in the archives."""
+    score_submission_file(spark, args.submission, args.archives, args.output, args.forecast)
+
+
 def _baseline(spark: SparkSession, args: Arguments) -> None:
     """Fill the template from bias-corrected counts, without trained models."""
     run_baseline_forecast(read_features(spark, args.features), args.template, args.output)
@@ -175,6 +202,11 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     compact_feeds(Dataset(spark, args.data), args.output)
 
 
+def _bucket(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the landed feeds typed and bucketed by flight."""
+    FlightTables.write(Dataset(spark, args.data).feeds(), args.output, args.buckets)
+
+
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Keep a copy of the landed feeds in which the delivered files replace their days."""
     data, store = Dataset(spark, args.data), LandedStore(spark, args.output)
@@ -194,8 +226,8 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     _merge(spark, args)
     data, store = Dataset(spark, args.data), LandedStore(spark, args.output)
     movements, features = movement_store(spark, args.output), feature_store(spark, args.output)
-    movements.commit(0, count_movements(data.reports()))
-    features.commit(0, data.features())
+    movements.write(0, count_movements(data.reports()))
+    features.write(0, data.features())
     log.info("%d movement counts changed", refresh_movements(movements, store).count())
     log.info("%d feature rows changed", refresh_features(features, store, data.requests()).count())
 
@@ -288,8 +320,11 @@ def build_parser() -> argparse.ArgumentParser:
         _add_airports_flag(own, required=own is not run)
         _add_feature_flags(own)
         _add_boosting_flags(own)
-    _add_airports_flag(command("ingest", _ingest, "archives"))
-    command("ingest-folder", _ingest_folder, "files")
+    _add_airports_flag(ingest := command("ingest", _ingest, "archives"))
+    for own in (ingest, command("ingest-folder", _ingest_folder, "files")):
+        own.add_argument("--where", default="true", help="SQL on feed, split, airport and file_date")
+    estimates = command("estimates", _estimates, "data")
+    estimates.add_argument("--max-malformed", type=int, help="fail on more malformed times")
     features = command("features", _features, "data", "template")
     features.add_argument("--csv", action="store_true", help="also write every table as CSV")
     features.add_argument(
@@ -298,9 +333,15 @@ def build_parser() -> argparse.ArgumentParser:
     _add_feature_flags(features)
     _add_boosting_flags(command("train", _train, "features"))
     command("forecast", _forecast, "models", "features", "template")
+    command("explain", _explain, "models", "features")
+    permute = command("permute", _permute, "models")
+    permute.add_argument("--permutations", type=int, default=PERMUTATIONS)
+    score = command("score", _score, "submission", "archives")
+    score.add_argument("--forecast", help="folder that the forecast command wrote, for the origins")
     command("baseline", _baseline, "features", "template")
     command("monitor", _monitor, "models", "features")
     command("compact", _compact, "data")
+    command("bucket", _bucket, "data").add_argument("--buckets", type=int)
     command("merge", _merge, "data")
     command("upsert", _upsert, "data")
     command("refresh", _refresh, "data")

@@ -16,6 +16,7 @@ STATEMENTS = {
     "csv_feature_table": "feature_table",
     "stream_flight_estimates": "flight_estimates",
     "stream_movement_counts": "occupied_movement_buckets",
+    "stream_settled_movement_counts": "occupied_movement_buckets",
     "stream_expected_arrivals": "occupied_expected_buckets",
     "stream_hourly_arrival_rate": "hourly_arrival_rates",
     "stream_landing_errors": "landing_errors",
