@@ -7,11 +7,14 @@ parent, so articles of any length have trees of the same few nodes.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from html import unescape
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from slotcast.llm.element_names import has_furniture_name
+
 BLOCK_TAGS = frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre
@@ -34,11 +37,15 @@ ENDED_BY = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# A wrapper that lies this deep is dissolved if more than so many levels are still below it.
-MAX_DEPTH = 100
-KEPT_LEVELS = 30
+# Directly inside these, an inline element may stand between blocks as a box of its own.
+CONTAINER_TAGS = frozenset("article body div main section".split())
 
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_PLAIN_TAGS = BLOCK_TAGS | {"a", "b", "br", "em", "i", "span", "strong"}
+_PLAIN_ATTRIBUTE = re.compile(r' ([a-z-]+)="([^"&]*)"')
+_PLAIN_START = re.compile(rf"<([a-z][a-z0-9]*)((?:{_PLAIN_ATTRIBUTE.pattern})*)>")
+_PLAIN_PARAGRAPH = re.compile(r"<(p|h[1-6])>([^<]*)</\1>")
+_PLAIN_END = re.compile(r"</([a-z][a-z0-9]*)>")
 _SERIAL_NUMBER = re.compile(r"\b[0-9]{3,}\b")
 
 
@@ -99,32 +106,6 @@ def parse_page(html: str) -> Node:
     return builder.finish()
 
 
-def folded(page: Node) -> Node:
-    """The tree without the middle of very long chains of wrappers, so that it suits recursion.
-
-    Every block stays, with its label. So do a chain's first ``article`` and ``main``.
-    """
-    below: dict[int, int] = {}
-    for node in reversed(page.nodes()):
-        below[id(node)] = max((below[id(child)] + 1 for child in node.children()), default=0)
-    if below[id(page)] <= MAX_DEPTH + KEPT_LEVELS:
-        return page
-    top: list[Node | Block] = []
-    waiting = [(page, top, 0, frozenset(ARTICLE_TAGS))]
-    while waiting:
-        item, siblings, depth, awaited = waiting.pop()
-        if isinstance(item, Block) or below[id(item)] <= KEPT_LEVELS:
-            siblings.append(item)
-            continue
-        if depth < MAX_DEPTH or tag_of(item) in awaited:
-            siblings.append(Node(item.label, []))
-            siblings = siblings[-1].items
-        if depth >= MAX_DEPTH:
-            awaited -= {tag_of(item)}
-        waiting += [(inner, siblings, depth + 1, awaited) for inner in reversed(item.items)]
-    return top[0]
-
-
 class _Open(NamedTuple):
     tag: str
     node: Node | None
@@ -136,7 +117,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self._nodes = [Node("body", [])]
         self._open: list[_Open] = []
-        self._open_tags: Counter[str] = Counter()
+        self._open_tags: defaultdict[str, int] = defaultdict(int)
         self._silenced = 0
         self._parts: list[str] = []
         self._link_chars = 0
@@ -154,7 +135,7 @@ class _TreeBuilder(HTMLParser):
                 self.handle_data(" ")
             return
         values, node = {name: value or "" for name, value in attrs}, None
-        if tag in BLOCK_TAGS:
+        if tag in BLOCK_TAGS or (values and self._is_inline_box(tag, values)):
             self._end_implied(tag)
             self._end_block()
             node = Node(_label(tag, values), [])
@@ -170,7 +151,9 @@ class _TreeBuilder(HTMLParser):
         if not self._open_tags[tag]:
             if tag in ("p", "br"):
                 self.handle_data(" ")
-        elif tag in BLOCK_TAGS or tag in SILENT_TAGS or self._open[-1].node is None:
+        elif self._open[-1].tag == tag:
+            self._end_element()
+        elif tag in BLOCK_TAGS or tag in SILENT_TAGS or self._open[-1].tag not in BLOCK_TAGS:
             while self._end_element() != tag:
                 pass
 
@@ -179,6 +162,27 @@ class _TreeBuilder(HTMLParser):
             self._parts.append(data)
             self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
 
+    def parse_starttag(self, i: int) -> int:
+        """Read the common, simply spelled markup in one step, and leave the rest to the base class."""
+        whole = _PLAIN_PARAGRAPH.match(self.rawdata, i)
+        if whole and self._is_between_blocks():
+            if text := " ".join(unescape(whole[2]).split()):
+                self._nodes[-1].items.append(Block(whole[1], text, 0))
+            return whole.end()
+        plain = _PLAIN_START.match(self.rawdata, i)
+        if not plain or plain[1] not in _PLAIN_TAGS:
+            return super().parse_starttag(i)
+        self.handle_starttag(plain[1], _PLAIN_ATTRIBUTE.findall(plain[2]))
+        return plain.end()
+
+    def parse_endtag(self, i: int) -> int:
+        """Likewise for end tags."""
+        plain = _PLAIN_END.match(self.rawdata, i)
+        if not plain or self.cdata_elem:
+            return super().parse_endtag(i)
+        self.handle_endtag(plain[1])
+        return plain.end()
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read ``<![...>`` as a comment, as browsers do; the base class rejects most of them."""
         return self.parse_bogus_comment(i, report)
@@ -187,12 +191,21 @@ class _TreeBuilder(HTMLParser):
         """Skip the base class's counting of lines and columns, which nothing here reads."""
         return j
 
+    def _is_between_blocks(self) -> bool:
+        return not (self._parts or self._silenced or self._open_tags["a"] or self._open_tags["p"])
+
+    def _is_inline_box(self, tag: str, values: dict[str, str]) -> bool:
+        """Whether an inline element calls itself an advert or the like, and continues no text."""
+        if tag_of(self._nodes[-1]) not in CONTAINER_TAGS or any(map(str.strip, self._parts)):
+            return False
+        return has_furniture_name(_label(tag, values))
+
     def _end_implied(self, tag: str) -> None:
         while (inner := tag_of(self._nodes[-1])) in ("p", *ENDED_BY.get(tag, ())):
             self.handle_endtag(inner)
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
+        if self._parts and (text := " ".join("".join(self._parts).split())):
             self._nodes[-1].items.append(Block("", text, min(self._link_chars, len(text))))
         self._parts, self._link_chars = [], 0
 
@@ -200,9 +213,8 @@ class _TreeBuilder(HTMLParser):
         tag, node, silent = self._open.pop()
         self._open_tags[tag] -= 1
         self._silenced -= silent
-        if tag in BLOCK_TAGS:
-            self._end_block()
         if node is not None:
+            self._end_block()
             self._nodes.pop()
             match node.items:
                 case [Block(label="") as only] if tag not in ("article", "main"):

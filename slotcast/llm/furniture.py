@@ -1,42 +1,28 @@
-"""Setting aside the parts of a page that name themselves as menus, adverts, comments and the like.
+"""The parts of a page that present themselves as menus, adverts, comments and the like.
 
 Such parts often vary from page to page just as an article does, so alignment alone would keep them.
+Those that say so by their tag are removed. A name or a heading only makes a part a *suspect*: it is
+aligned like any other, and is still taken for the article if the varying prose is there.
 """
 
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from collections import Counter
 from typing import NamedTuple
 
-from slotcast.llm.dom import (
-    ARTICLE_TAGS,
-    SUBHEADING_TAGS,
-    TITLE_TAG,
-    Block,
-    Node,
-    folded,
-    prose_size,
-    tag_of,
-)
+from slotcast.llm.dom import ARTICLE_TAGS, SUBHEADING_TAGS, TITLE_TAG, Block, Node, tag_of
+from slotcast.llm.element_names import has_furniture_name, name_words
 
-# Tags, and words in ids, classes and roles, that mark what surrounds an article.
+# Tags that mark what surrounds an article, and the whole headings with which such a box opens.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sidebar social
-    sponsor sponsored subscribe widget""".split()
-)
-# The whole headings with which such a box opens.
 FURNITURE_HEADING = re.compile(
     r"[\d\W]*((reader )?comments?|replies|responses|leave a (comment|reply)|advertisement|sponsored"
-    r"|related( \w+)?|share this|newsletter)[\d\W]*",
+    r"|related( (articles|links|posts|stories))?|share this|newsletter)[\d\W]*",
     re.IGNORECASE,
 )
-
-_NAME_PART = re.compile("(?<![A-Za-z0-9])([A-Za-z]+)[0-9]*(?![A-Za-z0-9])")
-_CAMEL_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Ends the label of a suspect. No name holds white space, so no page can spell it.
+_SUSPECT = " \t"
 
 
 class _Contents(NamedTuple):
@@ -46,7 +32,7 @@ class _Contents(NamedTuple):
 
 
 def without_furniture(page: Node) -> Node:
-    """The tree without such parts at any depth, and then ``folded``.
+    """The tree without the certain furniture, and with its suspects marked, at any depth.
 
     A header outside the article leaves its title, unless a link.
     """
@@ -55,21 +41,29 @@ def without_furniture(page: Node) -> Node:
     while waiting:
         node, items, in_article = waiting.pop()
         in_article = in_article or tag_of(node) in ARTICLE_TAGS
+        headed = _headed_as_furniture(node)
         for item in node.items:
-            words = _name_words(item.label)
-            is_header = "header" in words and not in_article and tag_of(item) != TITLE_TAG
-            named = tag_of(item) in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
+            tag = tag_of(item)
+            is_header = "header" in name_words(item.label) and not in_article and tag != TITLE_TAG
+            certain = is_header or tag in FURNITURE_TAGS
+            suspect = has_furniture_name(item.label) or id(item) in headed
+            if isinstance(item, Node) and _is_frame(item, contents[id(item)], contents[id(node)]):
+                certain = suspect = False
             if isinstance(item, Block):
-                items += [] if named or is_header else [item]
-                continue
-            is_furniture = named or is_header or _has_furniture_heading(item)
-            if not is_furniture or _is_frame(item, contents[id(item)], contents[id(node)]):
-                items.append(Node(item.label, []))
+                if not certain:
+                    items.append(Node(item.label + _SUSPECT, [item]) if suspect else item)
+            elif not certain:
+                items.append(Node(item.label + _SUSPECT * suspect, []))
                 waiting.append((item, items[-1].items, in_article))
             elif is_header:
                 titles = (block for block in item.blocks() if tag_of(block) == TITLE_TAG)
                 items += [title for title in titles if not title.link_chars]
-    return folded(cleaned)
+    return cleaned
+
+
+def is_suspect(node: Node) -> bool:
+    """Whether ``without_furniture`` has marked a node."""
+    return node.label.endswith(_SUSPECT)
 
 
 def _contents(page: Node) -> dict[int, _Contents]:
@@ -92,16 +86,19 @@ def _contents(page: Node) -> dict[int, _Contents]:
     return contents
 
 
-@lru_cache(1 << 12)
-def _name_words(label: str) -> frozenset[str]:
-    """The words of a label. Generated names, which mix letters and digits, have none."""
-    return frozenset(map(str.lower, _CAMEL_WORD.findall(" ".join(_NAME_PART.findall(label)))))
+def _headed_as_furniture(parent: Node) -> set[int]:
+    """The ``id`` of each child with such a heading, unless it is one of several like sections."""
+    headed = [child for child in parent.children() if _opens_with_heading(child)]
+    marked = [child for child in headed if FURNITURE_HEADING.fullmatch(child.items[0].text)]
+    if not marked:
+        return set()
+    kinds = Counter((child.label, child.items[0].label) for child in headed)
+    kinds.subtract((child.label, child.items[0].label) for child in marked)
+    return {id(child) for child in marked if not kinds[child.label, child.items[0].label]}
 
 
-def _has_furniture_heading(node: Node) -> bool:
-    first = node.items[0]
-    is_heading = isinstance(first, Block) and tag_of(first) in SUBHEADING_TAGS
-    return is_heading and FURNITURE_HEADING.fullmatch(first.text) is not None
+def _opens_with_heading(node: Node) -> bool:
+    return isinstance(node.items[0], Block) and tag_of(node.items[0]) in SUBHEADING_TAGS
 
 
 def _is_frame(node: Node, own: _Contents, parent: _Contents) -> bool:

@@ -6,7 +6,8 @@ The pages are then parsed again for the chosen texts, which spares storing them
 
 A null or empty page has an empty text, and pages without a host in their url form one host. Pages
 with equal trees count once, so copies do not make an article look constant. A page that is alone
-on its host is judged by its own structure. No text is cut, whatever its length or depth.
+on its host is judged by its own structure. No text is cut, whatever its length or depth. Of two
+equally good candidates for the article, the earlier one in the page is taken.
 Other columns are ignored, and an empty table gives an empty result.
 """
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from slotcast.llm.dom import Node, parse_page
 from slotcast.llm.furniture import without_furniture
 from slotcast.llm.host_wrappers import choose_blocks
-from slotcast.llm.tree_digests import digested, pack, page_key
+from slotcast.llm.tree_digests import pack, page_key
 from slotcast.operators.joins import look_up
 
 PAGES_PER_WRAPPER = 64
@@ -49,7 +50,7 @@ def _parse(html: pa.Scalar) -> Node:
 
 
 def _trees(pages: pa.Array) -> pa.Array:
-    return pa.array([pack(digested(_parse(html))) for html in pages], pa.binary())
+    return pa.array([pack(_parse(html)) for html in pages], pa.binary())
 
 
 def _keyed_texts(hosts: pa.Array, pages: pa.Array) -> pa.Array:
@@ -57,7 +58,7 @@ def _keyed_texts(hosts: pa.Array, pages: pa.Array) -> pa.Array:
     rows = []
     for host, tree in zip(hosts.to_pylist(), map(_parse, pages)):
         lines = "\n".join(block.text for block in tree.blocks())
-        rows.append((page_key(host, pack(digested(tree))), zlib.compress(lines.encode(), 1)))
+        rows.append((page_key(host, pack(tree)), zlib.compress(lines.encode(), 1)))
     return pa.array(rows, pa.struct({"page": pa.binary(), "texts": pa.binary()}))
 
 

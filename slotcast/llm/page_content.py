@@ -2,15 +2,21 @@
 
 Text that stands in the same slot on most pages is template, and so is a slot that rotates a few
 texts or holds little but links. The slot with the most varying prose is the core of the article.
+
+Near copies of an article share its title. So text is measured against how often titles recur, and
+an article that was crawled many times does not pass for template.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from itertools import takewhile
+from operator import itemgetter
 from typing import NamedTuple
 
 from slotcast.llm.dom import ARTICLE_TAGS, HEADING_TAGS, TITLE_TAG, Block, Node, prose_size, tag_of
+from slotcast.llm.furniture import is_suspect
 from slotcast.llm.tree_matching import Slot, Wrapper
 
 # Elements that occur within prose, and whose text therefore counts for the element around them.
@@ -25,13 +31,13 @@ CONSTANT_SHARE = 0.8
 ROTATION = 4
 BOX_ROTATION = 1.3
 MAX_LINK_SHARE = 0.7
-# Where even the core varies by less than this share, the pages are copies of one article.
+# Where no heading varies and the core by less than this share, all pages have one article.
 MIN_VARYING_SHARE = 0.1
 # How much more prose counts beside the title or within an article element, and how little template.
 HINT_WEIGHT = 4
 TEMPLATE_WEIGHT = 1e-6
-
-Path = tuple[Node, ...]
+# How little prose counts for each suspect around it.
+SUSPECT_WEIGHT = 1 / 32
 
 
 class SlotWeight(NamedTuple):
@@ -51,105 +57,188 @@ class ContentFinder:
     """
 
     def __init__(self, wrapper: Wrapper) -> None:
-        self._slot_of = wrapper.slot_of
-        self._prose: Counter[Slot] = Counter()
-        self._paths = [self._weigh((page,))[1] for page in wrapper.pages]
-        self.weights = {slot: self._weight_of(slot) for slot in wrapper.slots}
+        self._pages = [_Page(page, wrapper) for page in wrapper.pages]
+        prose: Counter[Slot] = Counter()
+        for page in self._pages:
+            for place, weight in page.prose:
+                prose[place.slot] += weight
+        self.weights = {slot: _weight_of(slot, prose[slot]) for slot in wrapper.slots}
 
     def main_blocks(self) -> list[list[Block]]:
         """Each page's content blocks in page order."""
-        return list(map(self._content, self._paths))
+        return [page.content(self.weights) for page in self._pages]
 
     def main_texts(self) -> list[str]:
         """Each page's content blocks in page order, joined by spaces."""
         return [" ".join(block.text for block in blocks) for blocks in self.main_blocks()]
 
-    def _weight_of(self, slot: Slot) -> SlotWeight:
-        labels = ((totals.chars, totals.repetition()) for totals in slot.totals.values())
-        main = max(labels, default=(0, ROTATION))
-        return SlotWeight(self._prose[slot], slot.chars.total(), *main)
 
-    def _is_template(self, node: Node, block: Block) -> bool:
-        slot = self._slot_of(node)
-        if slot.pages_with[block.text] >= max(CONSTANT_PAGES, CONSTANT_SHARE * slot.pages):
+def _weight_of(slot: Slot, prose: float) -> SlotWeight:
+    labels = ((totals.chars, totals.repetition()) for totals in slot.totals.values())
+    return SlotWeight(prose, slot.chars.total(), *max(labels, default=(0, ROTATION)))
+
+
+class _Place(NamedTuple):
+    """A node, with the article tags and the number of suspects from the top down to it."""
+
+    node: Node
+    slot: Slot
+    parent: _Place | None
+    tags: frozenset[str]
+    suspects: int
+
+
+class _Page:
+    """One aligned page.
+
+    Attributes:
+        prose: The places that hold any, in page order. A text is shared out among its pages.
+    """
+
+    def __init__(self, root: Node, wrapper: Wrapper) -> None:
+        self._root, self._slot_of = root, wrapper.slot_of
+        places, waiting = [], [_Place(root, self._slot_of(root), None, frozenset(), 0)]
+        while waiting:
+            places.append(place := waiting.pop())
+            for child in reversed(place.node.children()):
+                tags = place.tags | {tag_of(child)}.intersection(ARTICLE_TAGS)
+                suspects = place.suspects + is_suspect(child)
+                waiting.append(_Place(child, self._slot_of(child), place, tags, suspects))
+        title = min(_varying_headings(places), default=None)
+        self._is_titled = title is not None
+        _, self._copies, self._usual_copies = title or ("", 1, 1.0)
+
+        weights: dict[int, float] = {}
+        for node, slot, *_ in reversed(places):
+            weights[id(node)] = sum(
+                self._share(slot, item)
+                if isinstance(item, Block)
+                else weights[id(item)] * (tag_of(item) in INSET_TAGS and not is_suspect(item))
+                for item in node.items
+            )
+        self.prose = [(place, weight) for place in places if (weight := weights[id(place.node)])]
+
+    def content(self, weights: dict[Slot, SlotWeight]) -> list[Block]:
+        """The article's blocks, given the slots' weights over all pages."""
+        claims = ((self._claim(place, weights[place.slot]), place) for place, _ in self.prose)
+        claim, place = max(claims, key=itemgetter(0), default=(0, None))
+        if not claim:
+            return []
+        core, around = weights[place.slot], {id(outer.node) for outer in _upwards(place)}
+        found = list(self._blocks_in(*self._region(place), around))
+        if not self._is_titled and core.prose < MIN_VARYING_SHARE * core.chars:
+            blocks = [block for _, block in found]
+        else:
+            rotation = BOX_ROTATION * core.main_repetition
+            blocks = [block for node, block in found if self._varies(node, block, rotation)]
+        if any(tag_of(block) == TITLE_TAG for _, block in found):
+            return blocks
+        return [*self._title_before(found[0][1], around), *blocks]
+
+    def _share(self, slot: Slot, block: Block) -> float:
+        share = (len(block.text) - block.link_chars) / slot.pages_with[block.text]
+        return share * (TEMPLATE_WEIGHT if self._is_template(slot, block) else 1)
+
+    def _is_template(self, slot: Slot, block: Block) -> bool:
+        constant = max(CONSTANT_PAGES, CONSTANT_SHARE * slot.pages, self._copies + 1)
+        if slot.pages_with[block.text] >= constant:
             return True
         totals = slot.totals[block.label]
         only_links = totals.link_chars > MAX_LINK_SHARE * totals.chars
-        rotates = totals.repetition() >= ROTATION
+        rotates = totals.repetition() >= ROTATION * self._usual_copies
+        if rotates and block.label == "p" and slot.pages_with[block.text] <= self._copies:
+            rotates = False
         return (only_links or rotates) and tag_of(block) not in HEADING_TAGS
 
-    def _weigh(self, path: Path) -> tuple[float, list[Path]]:
-        """Credit slots with their prose, and list the paths to the nodes that have some.
+    def _claim(self, place: _Place, weight: SlotWeight) -> float:
+        """How likely a node is to be the core: its slot's prose, weighed by the page's own hints.
 
-        A text is shared out among the pages that have it.
+        Within an ``article`` even constant text counts once, since the pages may be copies. A
+        suspect has a claim only by prose that varies.
         """
-        node = path[-1]
-        slot, weight, paths = self._slot_of(node), 0.0, []
-        for item in node.items:
-            if isinstance(item, Block):
-                share = prose_size([item]) / slot.pages_with[item.text]
-                weight += share * (TEMPLATE_WEIGHT if self._is_template(node, item) else 1)
-            else:
-                inner, below = self._weigh((*path, item))
-                weight += inner if tag_of(item) in INSET_TAGS else 0
-                paths += below
-        self._prose[slot] += weight
-        return weight, [path, *paths] if weight else paths
-
-    def _content(self, paths: list[Path]) -> list[Block]:
-        if not paths:
-            return []
-        path = max(paths, key=self._claim)
-        region, core = self._region(path), self.weights[self._slot_of(path[-1])]
-        if core.prose < MIN_VARYING_SHARE * core.chars:
-            blocks = region.blocks()
-        else:
-            blocks = self._varying(region, BOX_ROTATION * core.main_repetition)
-        if any(tag_of(item) == TITLE_TAG for item in region.descendants()):
-            return blocks
-        return [*self._title_before(path[0], region), *blocks]
+        own = prose_size(place.node.own_blocks()) if "article" in place.tags else 0
+        if place.suspects and not own and weight.prose < MIN_VARYING_SHARE * weight.chars:
+            return 0
+        near = (each for each in (place, place.parent) if each and each.parent)
+        hints = bool(place.tags) + any(map(self._own_title, near))
+        return max(weight.prose, own) * HINT_WEIGHT**hints * SUSPECT_WEIGHT**place.suspects
+
+    def _own_title(self, place: _Place) -> Block | None:
+        titles = (block for block in place.node.own_blocks() if tag_of(block) == TITLE_TAG)
+        return next((title for title in titles if not self._is_template(place.slot, title)), None)
 
-    def _claim(self, path: Path) -> float:
-        """How likely a node is to be the core: its slot's prose, raised by the page's own hints.
+    def _region(self, place: _Place) -> tuple[Node, list[Node | Block]]:
+        """The node that holds the article around a core, and those of its items that belong to it.
 
-        Within an ``article`` even constant text counts once, since the pages may be copies.
+        That is the nearest ``article``, or else the element that has all of the core's parts. Below
+        a title or in ``main`` these include a lead before the core, and unlike boxes of paragraphs.
         """
-        tags = set(map(tag_of, path))
-        own = prose_size(path[-1].own_blocks()) if "article" in tags else 0
-        hints = (not tags.isdisjoint(ARTICLE_TAGS)) + any(map(self._has_own_title, path[1:][-2:]))
-        return max(self.weights[self._slot_of(path[-1])].prose, own) * HINT_WEIGHT**hints
-
-    def _has_own_title(self, node: Node) -> bool:
-        titles = (block for block in node.own_blocks() if tag_of(block) == TITLE_TAG)
-        return any(not self._is_template(node, title) for title in titles)
-
-    def _region(self, path: Path) -> Node:
-        """The nearest ``article`` around the core, or else the element that has all its parts."""
-        for node in reversed(path):
-            if tag_of(node) == "article":
-                return node
-        *outer, region = path
-        while outer and not self._has_own_title(region) and _is_part(region, outer[-1]):
-            region = outer.pop()
-        return region
-
-    def _varying(self, node: Node, box_rotation: float = ROTATION) -> list[Block]:
-        found, slot = [], self._slot_of(node)
-        for item in node.items:
-            if isinstance(item, Node):
-                found += self._varying(item, box_rotation)
-            elif not self._is_template(node, item):
-                boxed = tag_of(item) not in HEADING_TAGS and (_is_box(node) or _is_box(item))
-                if not boxed or slot.totals[item.label].repetition() < box_rotation:
-                    found.append(item)
-        return found
-
-    def _title_before(self, page: Node, region: Node) -> list[Block]:
-        """The last varying title above the region, if there is one."""
-        first = region.blocks()[0]
-        above = set(map(id, takewhile(lambda block: block is not first, page.blocks())))
-        titles = (block for block in self._varying(page) if tag_of(block) == TITLE_TAG)
-        return [title for title in titles if id(title) in above][-1:]
+        for outer in _upwards(place):
+            if tag_of(outer.node) == "article":
+                return outer.node, outer.node.items
+        while (parent := place.parent) and not self._own_title(place):
+            if _is_part(place.node, parent.node):
+                place = parent
+                continue
+            title = parent.parent and self._own_title(parent)
+            if title or tag_of(parent.node) == "main":
+                return parent.node, _parts_around(place.node, parent.node.items, title)
+            break
+        return place.node, place.node.items
+
+    def _blocks_in(
+        self, node: Node, items: list[Node | Block], trusted: set[int]
+    ) -> Iterator[tuple[Node, Block]]:
+        """The blocks in some of a node's items, each with its node; of suspects only if trusted."""
+        waiting = [(node, item) for item in reversed(items)]
+        while waiting:
+            node, item = waiting.pop()
+            if isinstance(item, Block):
+                yield node, item
+            elif not is_suspect(item) or id(item) in trusted:
+                waiting += [(item, inner) for inner in reversed(item.items)]
+
+    def _varies(self, node: Node, block: Block, box_rotation: float) -> bool:
+        slot = self._slot_of(node)
+        if self._is_template(slot, block):
+            return False
+        if slot.totals[block.label].repetition() < box_rotation or tag_of(block) in HEADING_TAGS:
+            return True
+        return not _is_box(node) and not _is_box(block)
+
+    def _title_before(self, first: Block, trusted: set[int]) -> list[Block]:
+        """The last varying title above a block, if there is one."""
+        blocks = self._blocks_in(self._root, self._root.items, trusted)
+        above = takewhile(lambda each: each[1] is not first, blocks)
+        titles = ((node, block) for node, block in above if tag_of(block) == TITLE_TAG)
+        return [title for node, title in titles if self._varies(node, title, ROTATION)][-1:]
+
+
+def _upwards(place: _Place | None) -> Iterator[_Place]:
+    while place:
+        yield place
+        place = place.parent
+
+
+def _varying_headings(places: list[_Place]) -> Iterator[tuple[str, int, float]]:
+    """The tag of each heading that not all pages have, its pages, and those of its like."""
+    for node, slot, _, _, suspects in places:
+        for block in () if suspects else node.own_blocks():
+            if tag_of(block) in HEADING_TAGS and slot.pages_with[block.text] < slot.pages:
+                usual = slot.totals[block.label].repetition()
+                yield tag_of(block), slot.pages_with[block.text], usual
+
+
+def _parts_around(core: Node, items: list[Node | Block], title: Block | None) -> list[Node | Block]:
+    """The items from the title to the core, and the later boxes of paragraphs that have no like."""
+    places = {id(item): place for place, item in enumerate(items)}
+    end, labels = places[id(core)], Counter(item.label for item in items)
+    later = (item for item in items[end + 1 :] if isinstance(item, Node) and labels[item.label] == 1)
+    return [*items[min(places.get(id(title), 0), end) : end + 1], *filter(_has_paragraphs, later)]
+
+
+def _has_paragraphs(node: Node) -> bool:
+    return any(tag_of(block) == "p" for block in node.own_blocks())
 
 
 def _is_box(item: Node | Block) -> bool:
@@ -165,5 +254,4 @@ def _is_part(node: Node, parent: Node) -> bool:
         several = len(alike) > 1
     else:
         several = len(alike) > 1 and all(len(child.items) == 1 for child in alike)
-    among_paragraphs = any(tag_of(block) == "p" for block in parent.own_blocks())
-    return several or (among_paragraphs and parent.label != "body")
+    return several or (_has_paragraphs(parent) and parent.label != "body")

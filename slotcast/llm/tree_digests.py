@@ -27,28 +27,28 @@ def hash_of(text: str, seed: int = 0) -> int:
     return xxh64_intdigest(text.encode(), seed) >> (64 - HASH_BITS)
 
 
-def digested(item: Node | Block) -> Node | Block:
-    """The same tree with a digest in place of each text."""
-    if isinstance(item, Node):
-        return Node(item.label, [digested(inner) for inner in item.items])
-    digest = TextDigest(len(item.text) << HASH_BITS | hash_of(item.text))
-    return Block(item.label, digest, item.link_chars)
-
-
 def pack(tree: Node) -> bytes:
-    """A digested tree as bytes, which are equal for equal trees."""
-    return json.dumps(tree).encode()
+    """A tree as bytes, which are equal for equal trees. Texts that are no digests yet become so."""
 
+    def fields(item: Node | Block) -> tuple:
+        if isinstance(item, Node):
+            return item.label, len(item.items)
+        if isinstance(item.text, TextDigest):
+            return item
+        return item.label, len(item.text) << HASH_BITS | hash_of(item.text), item.link_chars
 
-def unpack(tree: bytes) -> Node:
-    """The inverse of ``pack``."""
+    return json.dumps([fields(tree), *map(fields, tree.descendants())]).encode()
 
-    def restore(fields: list) -> Node | Block:
-        if len(fields) == len(Block._fields):
-            return Block(fields[0], TextDigest(fields[1]), fields[2])
-        return Node(fields[0], [restore(inner) for inner in fields[1]])
 
-    return restore(json.loads(tree))
+def unpack(tree: bytes) -> Node:
+    """The tree of digests that ``pack`` has stored."""
+    finished: list[Node | Block] = []
+    for label, value, *link_chars in reversed(json.loads(tree)):
+        if link_chars:
+            finished.append(Block(label, TextDigest(value), *link_chars))
+        else:
+            finished.append(Node(label, [finished.pop() for _ in range(value)]))
+    return finished.pop()
 
 
 def page_key(host: str, tree: bytes) -> bytes:

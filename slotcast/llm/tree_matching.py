@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import groupby, takewhile
+from itertools import groupby, product, takewhile
 from operator import eq
 from typing import NamedTuple
 
@@ -19,6 +19,8 @@ from slotcast.llm.dom import Node, tag_of
 
 # A weight that has left the cache is computed again.
 CACHED_WEIGHTS = 1 << 16
+# Subtrees of up to this height are weighed by recursion, which gives the same weights faster.
+RECURSIVE_LEVELS = 32
 
 Pairs = list[tuple[int, int]]
 
@@ -59,9 +61,10 @@ class Slot:
 
     def walk(self) -> Iterator[Slot]:
         """This slot and all below it, in page order."""
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        waiting = [self]
+        while waiting:
+            yield (slot := waiting.pop())
+            waiting += reversed(slot.children)
 
 
 class Wrapper:
@@ -74,7 +77,9 @@ class Wrapper:
         seen: set[str] = set()
         for page in pages:
             texts = {block.text for block in page.blocks()}
-            self._absorb(self._root, page, _Matcher(self._root, page, texts & seen))
+            matcher, waiting = _Matcher(self._root, page, texts & seen), [(self._root, page)]
+            while waiting:
+                waiting += self._absorb(*waiting.pop(), matcher)
             seen |= texts
         self.slots = list(self._root.walk())
         for slot in self.slots:
@@ -86,26 +91,28 @@ class Wrapper:
         """The slot of a node of one of the pages."""
         return self._slots[id(node)]
 
-    def _absorb(self, slot: Slot, node: Node, matcher: _Matcher) -> None:
-        """Count a node into its slot. Unmatched children become new slots, in their order."""
+    def _absorb(self, slot: Slot, node: Node, matcher: _Matcher) -> list[tuple[Slot, Node]]:
+        """Count a node into its slot, and pair its children with slots, new ones if unmatched."""
         self._slots[id(node)] = slot
-        matched = matcher.partners(slot.children, node.children())
+        blocks, children = node.own_blocks(), node.children()
+        matched = matcher.partners(slot.children, children)
         slot.pages += 1
-        slot.pages_with.update({block.text for block in node.own_blocks()})
-        for label, text, link_chars in dict.fromkeys(node.own_blocks()):
+        slot.pages_with.update({block.text for block in blocks})
+        for label, text, link_chars in dict.fromkeys(blocks):
             slot.texts[label].add(text)
             slot.chars[label] += len(text)
             slot.link_chars[label] += link_chars
 
-        merged, taken = [], 0
-        for index, child in enumerate(node.children()):
+        merged, pairs, taken = [], [], 0
+        for index, child in enumerate(children):
             if index in matched:
                 merged += slot.children[taken : matched[index] + 1]
                 taken = matched[index] + 1
             else:
                 merged.append(Slot(child))
-            self._absorb(merged[-1], child, matcher)
+            pairs.append((merged[-1], child))
         slot.children = merged + slot.children[taken:]
+        return pairs
 
 
 class _Shape(NamedTuple):
@@ -116,6 +123,7 @@ class _Shape(NamedTuple):
     block_labels: frozenset[str]
     shared_texts: frozenset[str]
     children: tuple[int, ...]
+    height: int
 
 
 class _Matcher:
@@ -124,11 +132,12 @@ class _Matcher:
     def __init__(self, root: Slot, page: Node, shared_texts: set[str]) -> None:
         self._shared_texts = shared_texts
         self._numbers: dict[_Shape, int] = {}
+        self._shapes: list[_Shape] = []
         self._number_of: dict[int, int] = {}
-        self._describe(root)
-        self._describe(page)
-        self._shapes = list(self._numbers)
-        self._weight = lru_cache(CACHED_WEIGHTS)(self._weigh)
+        for item in reversed([*root.walk(), *page.nodes()]):
+            self._describe(item)
+        self._low_weight = lru_cache(CACHED_WEIGHTS)(self._weigh)
+        self._tall_weights: dict[tuple[int, int], int] = {}
 
     def partners(self, children: list[Slot], page_children: list[Node]) -> dict[int, int]:
         """Which slot each node gets in the heaviest pairing that keeps the order on both sides.
@@ -151,17 +160,38 @@ class _Matcher:
             matched[j] = last = slots.index(slots[i], last + 1)
         return matched
 
-    def _describe(self, item: Slot | Node) -> int:
+    def _describe(self, item: Slot | Node) -> None:
         if isinstance(item, Slot):
             labels, texts, children = item.texts.keys(), item.pages_with.keys(), item.children
         else:
             blocks, children = item.own_blocks(), item.children()
             labels, texts = {block.label for block in blocks}, {block.text for block in blocks}
-        below = tuple([self._describe(child) for child in children])
+        below = tuple([self._number_of[id(child)] for child in children])
         shared = frozenset(texts & self._shared_texts)
-        shape = _Shape(tag_of(item), item.label, frozenset(labels), shared, below)
-        number = self._number_of[id(item)] = self._numbers.setdefault(shape, len(self._numbers))
-        return number
+        height = 1 + max([self._shapes[number].height for number in below], default=0)
+        shape = _Shape(tag_of(item), item.label, frozenset(labels), shared, below, height)
+        number = self._number_of[id(item)] = self._numbers.setdefault(shape, len(self._shapes))
+        if number == len(self._shapes):
+            self._shapes.append(shape)
+
+    def _weight(self, slot: int, node: int) -> int:
+        """``_weigh``, remembered. Tall pairs are weighed from below, so any depth can be matched."""
+        if not self._is_tall(slot) or not self._is_tall(node):
+            return self._low_weight(slot, node)
+        known, waiting = self._tall_weights, [(slot, node)]
+        while (slot, node) not in known:
+            first, second = (self._shapes[number] for number in waiting[-1])
+            tall = (set(filter(self._is_tall, shape.children)) for shape in (first, second))
+            missing = [pair for pair in product(*tall) if pair not in known]
+            if missing and first.tag == second.tag:
+                waiting += missing
+            else:
+                pair = waiting.pop()
+                known[pair] = self._weigh(*pair)
+        return known[slot, node]
+
+    def _is_tall(self, number: int) -> bool:
+        return self._shapes[number].height > RECURSIVE_LEVELS
 
     def _weigh(self, slot_number: int, node_number: int) -> int:
         """The weight of the best top-down matching of two shapes.

@@ -1,10 +1,13 @@
 """Wrapper induction on made-up sites whose articles are known."""
 
+from functools import cache
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from slotcast.llm.dom import parse_page
+from slotcast.llm import tree_matching
+from slotcast.llm.dom import Node, parse_page, tag_of
 from slotcast.llm.furniture import without_furniture
 from slotcast.llm.html_extraction import extract_main_text
 from slotcast.llm.page_content import ContentFinder
@@ -120,6 +123,94 @@ def test_near_copies_keep_their_article():
     assert main_texts(pages) == [article(3)] * 9
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<article class="post tag-social"><h2>{title}</h2><p>{lead}</p><p>{text}</p></article>',
+        '<h1>{title}</h1><div class="content has-sidebar"><article><p>{lead}<p>{text}</article>',
+        '<p>Welcome</p><div class="story share"><h2>{title}</h2><p>{lead}</p><p>{text}</p></div>'
+        "<div class=comments><div class=comment><p>{other}</p></div></div>",
+        "<main><h1>{title}</h1><div class=lead><p>{lead}</div><div class=text><p>{text}</div></main>",
+        "<main><h1>{title}</h1><div class=lead>{lead}</div><div class=text><p>{text}</div>"
+        "<div class=x6><div><b>reader</b><p>Well said, {title}</p></div></div></main>",
+        '<article><h1>{title}</h1><p>{lead}</p> <ins class="advert">{other}</ins><p>{text}</article>',
+        '<article><h1>{title}</h1><p><span class="comment">{lead}</span><p>{text}</article>',
+    ],
+)
+def test_names_are_only_hints_and_a_lead_belongs_to_its_article(layout):
+    parts = [
+        {"title": f"T{n}", "lead": prose(n, 30), "text": prose(n + 50, 60), "other": prose(n + 99)}
+        for n in range(16)
+    ]
+    expected = ["{title} {lead} {text}".format(**own) for own in parts]
+    assert main_texts(layout.format(**own) for own in parts) == expected
+
+
+@pytest.mark.parametrize("heading", ["Related work", "Comments"])
+def test_a_section_does_not_go_by_its_heading_alone(heading):
+    sections = "<section><h2>Method</h2><p>{}</section><section><h2>{}</h2><p>{}</section>"
+    parts = [(prose(n), heading, prose(n + 50)) for n in range(16)]
+    found = main_texts(f"<article>{sections.format(*own)}</article>" for own in parts)
+    assert all(first in text and last in text for text, (first, _, last) in zip(found, parts))
+
+
+@pytest.mark.parametrize("crawls", [[4] * 16, [60] + [1] * 16, [400] + [1] * 16])
+def test_near_copies_keep_their_article_and_lose_the_template(crawls):
+    pages, articles = [], []
+    for page, count in enumerate(crawls, 3):
+        for change in (prose(-500 * page - crawl, 10) for crawl in range(count)):
+            notice = "<p>Like us? Tell a friend.</p>"
+            pages.append(f"<div><h1>Title {page}</h1>{body(page)}<p class=u>{change}</p>{notice}")
+            articles.append(f"{article(page)} {change}")
+    assert main_texts(pages) == articles
+
+
+@pytest.mark.parametrize("layout", [anonymous, scrambled, teased, wrapped])
+@pytest.mark.parametrize("depth", [125, 140, 1500])
+def test_depth_changes_no_text(layout, depth):
+    pages = ("<div>" * depth + layout(page) for page in range(1, 17))
+    assert main_texts(pages) == list(map(article, range(1, 17)))
+
+
+def test_of_two_equal_candidates_the_first_is_the_article():
+    assert main_texts(["<article><p>one</p></article><article><p>two</p></article>"]) == ["one"]
+
+
+LABELS = st.sampled_from(["div", "div a", "ul"])
+TREES = st.recursive(
+    LABELS.map(lambda label: (label, ())),
+    lambda trees: st.tuples(LABELS, st.lists(trees, max_size=4).map(tuple)),
+    max_leaves=12,
+)
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(TREES, max_size=4), st.lists(TREES, max_size=4), st.sampled_from([0, 1, 32]))
+def test_the_alignment_is_as_heavy_as_that_of_plain_recursion(first, second, recursive_levels):
+    def own_weight(a, b):
+        return 1 + 4 * (a == b)
+
+    @cache
+    def heaviest(left, right):
+        if not left or not right:
+            return 0
+        (a, a_children), (b, b_children) = left[0], right[0]
+        paired = (own_weight(a, b) + heaviest(a_children, b_children)) * (a[:2] == b[:2])
+        skips = heaviest(left[1:], right), heaviest(left, right[1:])
+        return max(paired + heaviest(left[1:], right[1:]), *skips)
+
+    def node(label, children):
+        return Node(label, [node(*child) for child in children])
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tree_matching, "RECURSIVE_LEVELS", recursive_levels)
+        wrapper = Wrapper([node("body", first), node("body", second)])
+    pairs = [(wrapper.slot_of(each), each) for each in wrapper.pages[1].nodes()[1:]]
+    assert all(slot.tag == tag_of(each) for slot, each in pairs)
+    weight = sum(own_weight(slot.label, each.label) for slot, each in pairs if slot.pages == 2)
+    assert weight == heaviest(tuple(first), tuple(second))
+
+
 def test_an_optional_node_does_not_shift_the_alignment():
     box, text = "<div><h3>Box</h3></div>", "<div><h1>{}</h1><p>{}</p></div>"
     first, second = parse_page(text.format("a", "b")), parse_page(box + text.format("c", "d"))
