@@ -2,18 +2,22 @@
 
 Everything here is a Spark expression or join. Passages are compared with templates by the cosine
 of sparse TF-IDF vectors over words and word pairs. Each distinct passage is compared once, and only
-the templates, which the caller lists, are broadcast.
+the templates, which the caller lists, are broadcast. A passage must have those words of a template
+that name its licence and version, and must be clearly nearer to it than to any other licence.
 
 A null or empty text has no notice, and a row with a null path inherits nothing. Texts are searched
-whole. Repeated rows get the same answer each, and ties go to the greater licence name.
-Other columns stay unless a result has their name, and an empty table gives an empty result.
+whole. Repeated rows get the same answer each, and ties between passages go to the greater licence
+name. Other columns stay unless a result has their name, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+import json
 import math
+import re
+from collections import Counter
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,10 +29,14 @@ from slotcast.operators.joins import look_up
 from slotcast.session import materialize
 
 MIN_COSINE = 0.6
+MIN_MARGIN = 0.01
 UNKNOWN = "LicenseRef-unknown"
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser))?$"
-# A passage is compared only if it holds one of these, as every notice does.
-CUES = ("licen", "copyright", "rights reserved", "public domain", "ed under", "cc by", "cc0", "gpl")
+SPDX_TAG = r"SPDX-License-Identifier:[ (]*([\w.-]+?)(?:-only|-or-later)?\.?(?![\w.-])"
+# A sentence is disregarded from where it says that a licence does not apply.
+DENIAL = r"(?i)\b(?:not|never|no longer)\s+(?:\w+\s+){0,2}?(?:under|covered by)\b(?:[^.\n]|\.\d)*+"
+# Longer words make better cues, up to this length.
+CUE_LETTERS = 5
 # A line that is blank but for comment marks ends a paragraph; a header goes on over such lines.
 PARAGRAPH_BREAK = r"\n[ \t\r#*/;%-]*\n"
 HEADER_BREAK = r"\n[ \t\r]*\n"
@@ -43,8 +51,9 @@ def scan_licenses(
 
     ``templates`` pairs licences with texts. Adds the file's ``own_license`` with the ``cosine`` of
     its match, the effective ``license``, and the ``license_path`` of the file that states it. A
-    licence file that matches nothing passes on ``LicenseRef-unknown``, and several in one folder
-    are joined by ``AND``. Texts are shuffled only if the caller selects them.
+    licence file that matches nothing passes on ``LicenseRef-unknown``, which is also the licence of
+    a file with an unlisted SPDX tag. Several licence files in one folder are joined by ``AND``.
+    Texts are shuffled only if the caller selects them.
     """
     key, folder, hashed, own, above = (
         free_name(files, name) for name in ("file_key", "folder", "key_hash", "own", "above")
@@ -71,34 +80,66 @@ def scan_licenses(
 def match_texts(files: DataFrame, templates: Templates, min_cosine: float) -> DataFrame:
     """The best ``match`` of each ``file_key`` that has one.
 
-    A grant beats a reservation of rights, and then the match that explains the most text wins.
+    An unlisted tag beats a grant, and that a reservation of rights. Then the match that explains the
+    most text wins.
     """
+    has_cue = partial(_has_cue, ["spdx", *cue_words(templates)])
+    is_license_file = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
+    cued = F.filter(_passages(), lambda passage: is_license_file | has_cue(passage))
     passages = materialize(
-        files.where(_has_cue(F.col("text")))
-        .select("file_key", F.explode(_passages()).alias("text"))
+        files.where(is_license_file | has_cue(F.col("text")))
+        .select("file_key", F.explode(cued).alias("text"))
+        .withColumn("text", F.regexp_replace("text", DENIAL, ""))
         .withColumn("passage", F.xxhash64("text"))
     )
     best = _best_templates(passages.drop("file_key").dropDuplicates(["passage"]), templates)
     best = best.where(F.col("cosine") >= min_cosine)
-    match = F.struct(
-        (F.col("license") != PROPRIETARY).alias("grants"),
-        (F.col("cosine") * F.col("length")).alias("explained"),
-        "license",
-        "cosine",
+    matched = look_up(passages.drop("text"), best, ["passage"], "inner").selectExpr(
+        "file_key", f"int(license != '{PROPRIETARY}')", "cosine * length", "license", "cosine"
     )
-    found = look_up(passages.drop("text"), best, ["passage"], "inner")
-    return found.groupBy("file_key").agg(F.max(match).alias("match"))
+    tags = F.array_except(matches_of(F.col("text"), SPDX_TAG, 1), F.lit(sorted(dict(templates))))
+    tagged = passages.where(F.size(tags) > 0).selectExpr("file_key", "2", "0", f"'{UNKNOWN}'", "NULL")
+    match = ["standing", "explained", "license", "cosine"]
+    found = matched.union(tagged).toDF("file_key", *match)
+    return found.groupBy("file_key").agg(F.max(F.struct(match)).alias("match"))
+
+
+def cue_words(templates: Templates) -> list[str]:
+    """A few words of which every template has one. Outside licence files, a passage needs one too."""
+    uncovered, cues = [words for _, text in templates if (words := set(_words(text)))], []
+    while uncovered:
+        counts = Counter(word for words in uncovered for word in words)
+        cues.append(max(counts, key=lambda w: (min(len(w), CUE_LETTERS), counts[w], len(w), w)))
+        uncovered = [words for words in uncovered if cues[-1] not in words]
+    return cues
+
+
+def naming_words(license_id: str, text: str) -> set[str]:
+    """The words of a template that are part of its licence's identifier, such as the version."""
+    parts = {word.removesuffix(".0") for word in _words(license_id)}
+    return {word for word in _words(text) if word.removesuffix(".0") in parts}
+
 
+def _words(text: str) -> list[str]:
+    return re.findall(r"[^\W\d_]+|[0-9]+(?:\.[0-9]+)?", text.lower().replace("licence", "license"))
 
-def _has_cue(text: Column) -> Column:
-    return let(F.lower(text), lambda lower: reduce(or_, map(lower.contains, CUES)))
+
+def _spelled(text: Column | str) -> Column:
+    return F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+
+
+def _has_cue(cues: Sequence[str], text: Column) -> Column:
+    """Whether a text has one of the cues. The plain search spares most texts the pattern."""
+    words = rf"(?<!\p{{L}})(?:{'|'.join(filter(str.isalpha, cues))})[ds]?(?!\p{{L}})"
+    pattern = "|".join([words, *(re.escape(cue) for cue in cues if not cue.isalpha())])
+    return let(_spelled(text), lambda low: reduce(or_, map(low.contains, cues)) & low.rlike(pattern))
 
 
 def _passages() -> Column:
-    """The lines, paragraphs and headers with a cue, and the whole text of a licence file."""
+    """The lines, paragraphs and headers, and the whole text of a licence file."""
     parts = (F.split("text", pattern) for pattern in ("\n", PARAGRAPH_BREAK, HEADER_BREAK))
     whole = F.array(F.when(F.col("path").rlike(LICENSE_FILE), F.col("text")))
-    return F.filter(F.array_distinct(F.concat(*parts, whole)), _has_cue)
+    return F.array_compact(F.array_distinct(F.concat(*parts, whole)))
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
@@ -108,8 +149,7 @@ def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
         pairs = F.transform(words, lambda word, i: F.concat(F.get(words, i - 1), F.lit(" "), word))
         return F.concat(words, F.array_compact(pairs))
 
-    spelled = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
-    terms = let(matches_of(spelled, r"\p{L}+|[0-9]+(?:\.[0-9]+)?"), with_pairs)
+    terms = let(matches_of(_spelled("text"), r"\p{L}+|[0-9]+(?:\.[0-9]+)?"), with_pairs)
     return (
         texts.select(*keys, F.explode(terms).alias("term"))
         .groupBy(*keys, "term")
@@ -119,13 +159,25 @@ def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
 
 def _postings(spark: SparkSession, templates: Templates) -> DataFrame:
     """Per ``term`` its ``rarity`` among the templates, and its ``weight`` in each unit vector."""
-    listed = F.arrays_zip(*(F.lit(list(values)) for values in zip(*templates)))
-    texts = spark.range(0, 1, 1, 1).select(F.posexplode(listed)).select("pos", "col.*")
-    terms = _term_frequencies(texts.toDF("template", "license", "text"), "template", "license")
+    rows = [
+        {"template": number, "license": id_, "text": text, "names": sorted(naming_words(id_, text))}
+        for number, (id_, text) in enumerate(templates)
+    ]
+    row_type = "struct<template: int, license: string, text: string, names: array<string>>"
+    listed = F.from_json(F.lit(json.dumps(rows)), f"array<{row_type}>")
+    texts = spark.range(0, 1, 1, 1).select(F.inline(listed))
+    terms = _term_frequencies(texts, "template", "license", "names")
     rarity = F.log((1 + len(templates)) / F.count("*").over(Window.partitionBy("term")))
     weight = F.col("frequency") * F.col("rarity")
     length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("template")))
-    posting = F.struct("template", "license", "length", (weight / F.col("length")).alias("weight"))
+    posting = F.struct(
+        "template",
+        "license",
+        "length",
+        (weight / F.col("length")).alias("weight"),
+        F.size("names").alias("n_names"),
+        F.expr("array_contains(names, term) AS is_name"),
+    )
     return (
         terms.withColumn("rarity", rarity)
         .withColumn("length", length)
@@ -135,20 +187,24 @@ def _postings(spark: SparkSession, templates: Templates) -> DataFrame:
 
 
 def _best_templates(passages: DataFrame, templates: Templates) -> DataFrame:
-    """Each ``passage`` with the ``cosine``, ``license`` and ``length`` of its nearest template."""
+    """Each ``passage`` with the ``cosine``, ``license`` and ``length`` of its clear match."""
     postings = F.broadcast(_postings(passages.sparkSession, templates))
     rarity = F.coalesce("rarity", F.lit(math.log(1 + len(templates))))
     vectors = _term_frequencies(passages, "passage").join(postings, "term", "left")
     vectors = vectors.select("passage", "postings", (F.col("frequency") * rarity).alias("value"))
+    is_behind = f"m.cosine <= best.cosine - {MIN_MARGIN}"
     norms = vectors.groupBy("passage").agg(F.expr("sqrt(sum(value * value)) AS norm"))
     return (
         vectors.select("passage", "value", F.inline("postings"))
-        .groupBy("passage", "template", "license", "length")
-        .agg(F.expr("sum(value * weight) AS product"))
+        .groupBy("passage", "template", "license", "length", "n_names")
+        .agg(F.expr("sum(value * weight) AS product"), F.count_if("is_name").alias("named"))
+        .where("named = n_names")
         .join(norms, "passage")
         .withColumn("cosine", F.round(F.col("product") / F.col("norm"), 9))
         .groupBy("passage")
-        .agg(F.max(F.struct("cosine", "license", "length")).alias("best"))
+        .agg(F.collect_list(F.struct("cosine", "license", "length")).alias("matches"))
+        .withColumn("best", F.array_max("matches"))
+        .where(f"forall(matches, m -> m.license = best.license OR {is_behind})")
         .select("passage", "best.*")
     )
 

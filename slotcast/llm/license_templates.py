@@ -30,12 +30,15 @@ NAMES = {
     ),
     "CC0-1.0": ("CC0 1.0 Universal", "CC0 1.0 Public Domain Dedication"),
     "EPL-2.0": ("Eclipse Public License v 2.0",),
+    "GPL-1.0": ("GNU General Public License, version 1",),
     "GPL-2.0": ("GNU General Public License, version 2", "GNU GPL v2"),
     "GPL-3.0": ("GNU General Public License, version 3", "GNU GPL v3"),
     "ISC": ("ISC License",),
+    "LGPL-2.0": ("GNU Library General Public License, version 2",),
     "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License, version 3", "GNU LGPL v3"),
     "MIT": ("MIT License",),
+    "MPL-1.1": ("Mozilla Public License, Version 1.1",),
     "MPL-2.0": ("Mozilla Public License, Version 2.0",),
     "Unlicense": ("Unlicense",),
 }
@@ -53,12 +56,12 @@ _GNU_NOTICE = """This program is free software: you can redistribute it and/or m
     terms of the GNU {}General Public License as published by the Free Software Foundation, either
     version {} of the License, or (at your option) any later version."""
 _BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are
-    permitted provided that the following conditions are met: 1. Redistributions of source code must
+    permitted provided that the following conditions are met: Redistributions of source code must
     retain the above copyright notice, this list of conditions and the following disclaimer.
-    2. Redistributions in binary form must reproduce the above copyright notice, this list of
+    Redistributions in binary form must reproduce the above copyright notice, this list of
     conditions and the following disclaimer in the documentation and/or other materials provided
     with the distribution."""
-_BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors
+_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors
     may be used to endorse or promote products derived from this software without specific prior
     written permission."""
 _BSD_DISCLAIMER = """This software is provided by the copyright holders and contributors "as is" and
@@ -73,11 +76,13 @@ NOTICES = {
         http://www.apache.org/licenses/LICENSE-2.0""",
     "BSD-2-Clause": f"{_BSD_GRANT} {_BSD_DISCLAIMER}",
     "BSD-3-Clause": f"{_BSD_GRANT} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}",
+    "GPL-1.0": _GNU_NOTICE.format("", "1"),
     "GPL-2.0": _GNU_NOTICE.format("", "2"),
     "GPL-3.0": _GNU_NOTICE.format("", "3"),
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with
         or without fee is hereby granted, provided that the above copyright notice and this
         permission notice appear in all copies.""",
+    "LGPL-2.0": _GNU_NOTICE.format("Library ", "2"),
     "LGPL-2.1": _GNU_NOTICE.format("Lesser ", "2.1"),
     "LGPL-3.0": _GNU_NOTICE.format("Lesser ", "3"),
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -95,8 +100,10 @@ NOTICES = {
 TITLES = {
     "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
     "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
     "GPL-2.0": "GNU General Public License Version 2, June 1991",
     "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
     "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
     "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
 }

@@ -20,6 +20,7 @@ from slotcast.llm.expressions import is_held_out
 from slotcast.llm.html_extraction import extract_main_text
 from slotcast.llm.language_model import score_documents, train_language_model
 from slotcast.llm.lexical_search import rank_documents
+from slotcast.llm.license_scan import scan_licenses
 from slotcast.llm.quality_rules import apply_quality_rules
 from slotcast.llm.secret_scan import PATTERNS, find_secrets
 from slotcast.llm.simhash import near_duplicate_groups
@@ -71,6 +72,17 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licence, with the document as the file ``<source>/<doc_id>``.
+
+    Every row is answered, also a repeated one. A null is left out of the path, a null text states no
+    licence, and no documents give no rows.
+    """
+    path = F.concat_ws("/", "source", F.col("doc_id").cast("string")).alias("path")
+    files = Corpus(spark, folder).documents().select("doc_id", path, "text")
+    return scan_licenses(files).drop("text")
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal, and its group of near copies."""
     docs = Corpus(spark, folder).documents()
