@@ -82,7 +82,7 @@ class FactorizationMachine:
 def fit_machine(
     rows: SparseRows, labels: np.ndarray, penalties: np.ndarray, fitting: Fitting
 ) -> FactorizationMachine:
-    """Fit a machine with an L2 penalty per feature.
+    """Fit a machine with an L2 penalty per feature, in at least one whole pass over the rows.
 
     Without examples of both classes it gives every row the smoothed share of class 1.
     """
@@ -96,11 +96,12 @@ def fit_machine(
     machine.table[1:] = random.normal(0, 0.05, machine.table[1:].shape)
     order, optimizer = random.permutation(len(labels)), Adam(parameters)
     batch_rows = min(fitting.batch_rows, len(labels))
-    for step in range(fitting.steps):
+    steps = max(fitting.steps, -(-len(labels) // batch_rows))
+    for step in range(steps):
         batch = order.take(step * batch_rows + np.arange(batch_rows), mode="wrap")
         gradient = machine.gradient(rows.take(batch), labels[batch])
         gradient[1:] += (machine.table * penalties).ravel()
-        optimizer.step(gradient, fitting.learning_rate * (1 - step / fitting.steps))
+        optimizer.step(gradient, fitting.learning_rate * (1 - step / steps))
     return machine
 
 

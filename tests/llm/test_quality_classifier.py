@@ -1,23 +1,30 @@
 """The factorisation machine against its definition, and the classifier on held-out labels."""
 
+import math
 import zlib
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
 from slotcast.llm.corpus import Corpus
 from slotcast.llm.factorization import FactorizationMachine, Fitting, SparseRows, fit_machine
 from slotcast.llm.quality_classifier import (
+    BYTE_GROUPS,
+    FIRST_KNOT,
+    KNOTS,
+    WORD_BUCKETS,
     QualityTraining,
     document_features,
     fit_quality_model,
     score_quality,
 )
 from slotcast.llm.queries import quality_scores
-from tests.llm.support import document, frame, odd_documents, prose, write_corpus
+from tests.llm.support import document, frame, odd_documents, prose, words_of, write_corpus
 from tests.support import bag
 
 
@@ -97,3 +104,31 @@ def test_metadata_is_learned_from_a_bounded_sample(spark):
     model = fit_quality_model(docs, labels, metadata, QualityTraining(max_examples=60))
     scores = dict(score_quality(docs, model, metadata).select("source", "score").collect())
     assert scores[None] < 0.2 and scores["good"] > 0.8
+
+
+def test_features_equal_plain_python():
+    def features(text):
+        data, words = text.encode(), words_of(text, lower=True)
+        size, n, counts = max(len(data), 1), max(len(words), 1), Counter(words)
+        buckets = Counter(xxh32_intdigest(f" {word}".encode()) % WORD_BUCKETS for word in words)
+        values = {bucket: math.sqrt(count / n) for bucket, count in buckets.items()}
+        statistics = [
+            *(math.sqrt(sum(map(data.count, group)) / size) for group in BYTE_GROUPS),
+            math.log2(1 + len(words)) / 16,
+            math.log2(size / n + 1) / 6,
+            len(counts) / n,
+            math.hypot(*counts.values()) / n,
+            (len(set(pairwise(words))) + 1) / n,
+            math.sqrt(sum(a == b for a, b in pairwise(words)) / n),
+        ]
+        for number, statistic in enumerate(statistics):
+            for knot in range(KNOTS):
+                distance = abs(min(statistic, 1) * (KNOTS - 1) - knot)
+                values[FIRST_KNOT + number * KNOTS + knot] = 1 - distance
+        return {key: value for key, value in values.items() if value > 1e-6} | {WORD_BUCKETS + 7: 1}
+
+    texts = ["", "WIN win win!! $$$ 100%\nnow", *(row[1] for row in odd_documents() if row[1])]
+    rows = document_features(pa.array(texts), np.full((len(texts), 1), 7))
+    for text, (start, end) in zip(texts, pairwise(rows.offsets)):
+        own = zip(rows.features[start:end], rows.values[start:end])
+        assert {key: v for key, v in own if v > 1e-6} == pytest.approx(features(text), abs=1e-6)

@@ -1,13 +1,16 @@
 """The secret scan against Python's regular expressions. All credentials here are made up."""
 
+import math
 import random
 import re
+from itertools import groupby, pairwise
+from statistics import fmean, pvariance
 
 import pytest
 from pyspark.sql import functions as F
 
 from slotcast.llm.queries import secret_spans
-from slotcast.llm.randomness import ENCODINGS, discovery_limit
+from slotcast.llm.randomness import ENCODINGS, discovery_limit, surprise
 from slotcast.llm.secret_scan import find_secrets, redact
 from tests.llm.support import document, frame, odd_documents, runs_python, sha256, write_corpus
 from tests.support import bag
@@ -109,3 +112,30 @@ def test_redaction_covers_overlaps_once_and_leaves_the_rest(spark):
     docs = frame(spark, [document(id_, text) for id_, text in enumerate(cases)])
     found = redact(find_secrets(docs)).select("doc_id", "text")
     assert bag(found) == bag(enumerate(cases.values()))
+
+
+def test_the_four_statistics_equal_plain_python(spark):
+    def log_tails(z):
+        return -0.717 * abs(z) - 0.416 * z * z
+
+    def expected(values, size):
+        def chi_squared(edges):
+            cells = [range(low, high) for low, high in pairwise(edges)]
+            sizes = ((sum(v in cell for v in values), n * len(cell) / size) for cell in cells)
+            return sum((found - usual) ** 2 / usual for found, usual in sizes)
+
+        n, spread, mean = len(values), 2 / (9 * (size - 1)), fmean(range(size))
+        symbols = (math.cbrt(chi_squared(range(size + 1)) / (size - 1)) - 1 + spread) / spread**0.5
+        half = chi_squared([part * size // 5 for part in range(6)]) / 2
+        runs = len(list(groupby(2 * value < size for value in values)))
+        serial = fmean((a - mean) * (b - mean) for a, b in pairwise(values))
+        serial /= pvariance(range(size))
+        scores = symbols, (runs - (n + 1) / 2) / math.sqrt((n - 1) / 4), serial * math.sqrt(n - 1)
+        return -2 * (sum(map(log_tails, scores)) + math.log1p(half) - half)
+
+    chance = random.Random(0)
+    cases = [(chance.choices(range(size), k=n), size) for size in (10, 16, 62) for n in (20, 500)]
+    cases += [([3] * 30, 16), (list(range(36)), 36), ([0, 63] * 20, 64)]
+    rows = spark.createDataFrame(cases, "digits array<int>, base int").coalesce(1)
+    found = [value for (value,) in rows.select(surprise(F.col("digits"), F.col("base"))).collect()]
+    assert found == pytest.approx([expected(*case) for case in cases])
