@@ -163,7 +163,7 @@ class _TreeBuilder(HTMLParser):
             self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
 
     def parse_starttag(self, i: int) -> int:
-        """Read the common, simply spelled markup in one step, and leave the rest to the base class."""
+        """Read simply spelled markup in one step, and leave the rest to the base class."""
         whole = _PLAIN_PARAGRAPH.match(self.rawdata, i)
         if whole and self._is_between_blocks():
             if text := " ".join(unescape(whole[2]).split()):

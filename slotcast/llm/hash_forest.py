@@ -99,7 +99,7 @@ class HashForest:
             .join(ancestors, contains, "left")
             .selectExpr("bucket", "rank", "own", "level", steps)
             .groupBy("bucket", "rank")
-            .agg(F.first("own").alias("own"), F.collect_list(F.struct("level", "steps")).alias("up"))
+            .agg(F.first("own").alias("own"), F.expr("collect_list(struct(level, steps)) AS up"))
             .select("own.*", F.flatten(F.sort_array("up")["steps"]).alias("proof"))
         )
 

@@ -133,7 +133,8 @@ def _count_terms(vocabulary: pa.Array, texts: pa.Array) -> pa.Array:
     terms, offsets = split_terms(texts)
     numbers = pc.index_in(terms, value_set=vocabulary).fill_null(-1).to_numpy()
     size = len(vocabulary)
-    keys, counts = np.unique((owners_of(offsets) * size + numbers)[numbers >= 0], return_counts=True)
+    keys = owners_of(offsets) * size + numbers
+    keys, counts = np.unique(keys[numbers >= 0], return_counts=True)
     starts = np.searchsorted(keys, np.arange(len(offsets)) * size)
     return struct_array(
         length=np.diff(offsets),

@@ -80,8 +80,8 @@ def scan_licenses(
 def match_texts(files: DataFrame, templates: Templates, min_cosine: float) -> DataFrame:
     """The best ``match`` of each ``file_key`` that has one.
 
-    An unlisted tag beats a grant, and that a reservation of rights. Then the match that explains the
-    most text wins.
+    An unlisted tag beats a grant, and that a reservation of rights. Then the match that explains
+    the most text wins.
     """
     has_cue = partial(_has_cue, ["spdx", *cue_words(templates)])
     is_license_file = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
@@ -98,14 +98,15 @@ def match_texts(files: DataFrame, templates: Templates, min_cosine: float) -> Da
         "file_key", f"int(license != '{PROPRIETARY}')", "cosine * length", "license", "cosine"
     )
     tags = F.array_except(matches_of(F.col("text"), SPDX_TAG, 1), F.lit(sorted(dict(templates))))
-    tagged = passages.where(F.size(tags) > 0).selectExpr("file_key", "2", "0", f"'{UNKNOWN}'", "NULL")
+    tagged = passages.where(F.size(tags) > 0)
+    tagged = tagged.selectExpr("file_key", "2", "0", f"'{UNKNOWN}'", "NULL")
     match = ["standing", "explained", "license", "cosine"]
     found = matched.union(tagged).toDF("file_key", *match)
     return found.groupBy("file_key").agg(F.max(F.struct(match)).alias("match"))
 
 
 def cue_words(templates: Templates) -> list[str]:
-    """A few words of which every template has one. Outside licence files, a passage needs one too."""
+    """A few words of which every template has one. So must a passage outside licence files."""
     uncovered, cues = [words for _, text in templates if (words := set(_words(text)))], []
     while uncovered:
         counts = Counter(word for words in uncovered for word in words)
@@ -132,7 +133,11 @@ def _has_cue(cues: Sequence[str], text: Column) -> Column:
     """Whether a text has one of the cues. The plain search spares most texts the pattern."""
     words = rf"(?<!\p{{L}})(?:{'|'.join(filter(str.isalpha, cues))})[ds]?(?!\p{{L}})"
     pattern = "|".join([words, *(re.escape(cue) for cue in cues if not cue.isalpha())])
-    return let(_spelled(text), lambda low: reduce(or_, map(low.contains, cues)) & low.rlike(pattern))
+
+    def search(spelled: Column) -> Column:
+        return reduce(or_, map(spelled.contains, cues)) & spelled.rlike(pattern)
+
+    return let(_spelled(text), search)
 
 
 def _passages() -> Column:

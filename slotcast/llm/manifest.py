@@ -72,7 +72,9 @@ class Manifest:
         source_trees = HashForest.grow(leaves.withColumn("digest", F.col("leaf")), fanout, largest)
         subroots = source_trees.roots().withColumnRenamed("digest", "subroot")
         sources = materialize(spans.drop("framed").join(subroots, "tree"))
-        tops = sources.selectExpr("0L AS tree", f"{n_sources}L AS size", "rank", "subroot AS digest")
+        tops = sources.selectExpr(
+            "0L AS tree", f"{n_sources}L AS size", "rank", "subroot AS digest"
+        )
         top_tree = HashForest.grow(tops, fanout, n_sources)
         root = top_tree.roots().first()
         return cls(leaves.drop("size"), sources, source_trees, top_tree, root and root.digest)
@@ -98,7 +100,7 @@ class Manifest:
         return cls(leaves, sources, *forests, summary["root"])
 
     def with_proofs(self, leaves: DataFrame) -> DataFrame:
-        """Add to some or all ``leaves`` the ``subroot``, the ``root`` and the ``proof`` up to it."""
+        """Add to some or all ``leaves`` the ``subroot``, the ``root`` and the ``proof``."""
         upper = self.top_tree.with_proofs(self.sources.select("rank", "tree", "subroot"))
         upper = materialize(upper.selectExpr("tree", "subroot", "proof AS upper_proof"))
         proven = self.source_trees.with_proofs(look_up(leaves, upper, ["tree"], "inner"))
@@ -112,7 +114,8 @@ class Manifest:
         Adds what ``with_proofs`` does, the ``folded_root`` that follows from that digest and the
         proof, and whether it is ``verified`` by being the root.
         """
-        folded = self.with_proofs(leaves).withColumn("folded_root", fold_proof("presented", "proof"))
+        proven = self.with_proofs(leaves)
+        folded = proven.withColumn("folded_root", fold_proof("presented", "proof"))
         return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
 
     def differences(self, docs: DataFrame) -> DataFrame:

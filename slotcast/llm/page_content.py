@@ -233,7 +233,7 @@ def _parts_around(core: Node, items: list[Node | Block], title: Block | None) ->
     """The items from the title to the core, and the later boxes of paragraphs that have no like."""
     places = {id(item): place for place, item in enumerate(items)}
     end, labels = places[id(core)], Counter(item.label for item in items)
-    later = (item for item in items[end + 1 :] if isinstance(item, Node) and labels[item.label] == 1)
+    later = (box for box in items[end + 1 :] if isinstance(box, Node) and labels[box.label] == 1)
     return [*items[min(places.get(id(title), 0), end) : end + 1], *filter(_has_paragraphs, later)]
 
 

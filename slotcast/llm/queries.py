@@ -75,8 +75,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's licence, with the document as the file ``<source>/<doc_id>``.
 
-    Every row is answered, also a repeated one. A null is left out of the path, a null text states no
-    licence, and no documents give no rows.
+    Every row is answered, also a repeated one. A null is left out of the path, a null text states
+    no licence, and no documents give no rows.
     """
     path = F.concat_ws("/", "source", F.col("doc_id").cast("string")).alias("path")
     files = Corpus(spark, folder).documents().select("doc_id", path, "text")

@@ -68,7 +68,7 @@ class SharingGraph:
     def evaluate(
         self, terms: np.ndarray, documents: np.ndarray, values: np.ndarray, n_documents: int
     ) -> np.ndarray:
-        """Per query and document, the sum of the ``values`` of the postings of the query's terms."""
+        """Per query and document, the sum of the ``values`` of the query's postings."""
         first_edges = self._first_edges[terms]
         uses = self._first_edges[terms + 1] - first_edges
         targets = self._targets[np.repeat(first_edges, uses) + places_of(offsets_of(uses))]

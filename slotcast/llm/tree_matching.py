@@ -175,7 +175,7 @@ class _Matcher:
             self._shapes.append(shape)
 
     def _weight(self, slot: int, node: int) -> int:
-        """``_weigh``, remembered. Tall pairs are weighed from below, so any depth can be matched."""
+        """``_weigh``, remembered. Tall pairs are weighed from below, so depth sets no limit."""
         if not self._is_tall(slot) or not self._is_tall(node):
             return self._low_weight(slot, node)
         known, waiting = self._tall_weights, [(slot, node)]

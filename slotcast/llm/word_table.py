@@ -58,13 +58,14 @@ def encode_documents(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
     with session_defaults(spark, RELEASE_SHUFFLES):
         slots = by_word.materialize(by_word.gather(slots))
     table = by_word.materialize(encode_words(slots, tokenizer))
-    filled = slots.join(table, "word").drop("word").groupBy("block")
-    positions = blocks.where("slots IS NOT NULL").select("block", "doc_id", "slots").groupBy("block")
+    filled = slots.join(table, "word").drop("word")
+    positions = blocks.where("slots IS NOT NULL").select("block", "doc_id", "slots")
+    paired = positions.groupBy("block").cogroup(filled.groupBy("block"))
 
     def place_ids(own_positions: pa.Table, own_slots: pa.Table) -> pa.Table:
         return _place_ids(own_positions, own_slots, tokenizer.id_type)
 
-    return positions.cogroup(filled).applyInArrow(place_ids, "doc_id bigint, ids array<int>")
+    return paired.applyInArrow(place_ids, "doc_id bigint, ids array<int>")
 
 
 def encode_words(words: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
@@ -107,7 +108,8 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         coded = pc.dictionary_encode(batch["words"].flatten())
         by_count = np.argsort(-np.bincount(coded.indices), kind="stable")
         slots = np.argsort(by_count).astype("<i4").take(coded.indices)
-        planes, offsets = slots.view(np.uint8).reshape(-1, 4).T.copy(), _list_offsets(batch["words"])
+        planes = slots.view(np.uint8).reshape(-1, 4).T.copy()
+        offsets = _list_offsets(batch["words"])
         fields = {f"byte{n}": binary_array(p, offsets).cast("binary") for n, p in enumerate(planes)}
         numbers, words = np.arange(len(by_count), dtype=np.int32), coded.dictionary.take(by_count)
         parts = [

@@ -130,10 +130,11 @@ def test_near_copies_keep_their_article():
         '<h1>{title}</h1><div class="content has-sidebar"><article><p>{lead}<p>{text}</article>',
         '<p>Welcome</p><div class="story share"><h2>{title}</h2><p>{lead}</p><p>{text}</p></div>'
         "<div class=comments><div class=comment><p>{other}</p></div></div>",
-        "<main><h1>{title}</h1><div class=lead><p>{lead}</div><div class=text><p>{text}</div></main>",
+        "<main><h1>{title}</h1><div class=lead><p>{lead}</div>"
+        "<div class=text><p>{text}</div></main>",
         "<main><h1>{title}</h1><div class=lead>{lead}</div><div class=text><p>{text}</div>"
         "<div class=x6><div><b>reader</b><p>Well said, {title}</p></div></div></main>",
-        '<article><h1>{title}</h1><p>{lead}</p> <ins class="advert">{other}</ins><p>{text}</article>',
+        '<article><h1>{title}</h1><p>{lead}</p> <ins class=advert>{other}</ins><p>{text}</article>',
         '<article><h1>{title}</h1><p><span class="comment">{lead}</span><p>{text}</article>',
     ],
 )

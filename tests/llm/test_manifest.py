@@ -32,8 +32,8 @@ def manifest_of(rows, fanout=3):
     """Each row with its subroot, the root and its proof."""
 
     def order(row):
-        source, doc_id = row[3], row[0]
-        return source is not None, (source or "").encode(), doc_id is not None, doc_id, leaf_of(*row)
+        source, doc_id, leaf = row[3], row[0], leaf_of(*row)
+        return source is not None, (source or "").encode(), doc_id is not None, doc_id, leaf
 
     sources = [list(own) for _, own in groupby(sorted(rows, key=order), lambda row: row[3])]
     trees = [tree_over([leaf_of(*row) for row in own], fanout) for own in sources]
