@@ -13,8 +13,8 @@ from slotcast.streaming.job import Inbox, StreamJob
 from tests.rough_data import rough_tables
 from tests.support import sample_folder, write_folder, write_rows
 
-# The tests run thousands of tiny jobs, for which optimising compilers, bookkeeping and large buffers
-# cost the most.
+# The tests run thousands of tiny jobs, for which optimising compilers, bookkeeping and large
+# buffers cost the most.
 LOW_OVERHEAD = {
     "spark.driver.extraJavaOptions": (
         "-XX:+UseSerialGC -Xmn400m -XX:MetaspaceSize=512m"

@@ -8,9 +8,11 @@ import os
 import warnings
 import zipfile
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
+from functools import cache, partial
 from pathlib import Path
 from unittest import mock
 
@@ -34,6 +36,7 @@ from slotcast.schemas import (
 from slotcast.sources.batch_tables import BatchTable
 
 MONDAY = date(2024, 1, 1)
+JOBS_AT_ONCE = 6
 
 TABLES = {
     **{feed.table: feed.columns for feed in FEEDS},
@@ -148,6 +151,20 @@ def stop_after_commits(allowed: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def running_ahead(run: Callable, cases: Iterable[Hashable]) -> Iterator[Callable]:
+    """Start ``run`` on a few cases at a time, since each leaves most cores idle.
+
+    Yields a function that waits for the result of one case, or runs it if it was not among them.
+    """
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        start = cache(partial(pool.submit, run))
+        for case in cases:
+            start(case)
+        yield lambda case: start(case).result()
+        pool.shutdown(cancel_futures=True)
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view on each table of a data folder."""
     connection = duckdb.connect()

@@ -27,10 +27,9 @@ def saved(spark, tmp_path_factory):
     values = dict.fromkeys(FEATURES, "1") | {name: f"{name} % 3" for name in VARYING}
     values |= {"total_floor_arrivals": "nullif(total_floor_arrivals % 2, 1)", "split": "'train'"}
     values |= {LABEL: f"{LABEL} % 3 * (horizon % 3) + 4 * (combined_arrivals % 3)", "week_no": "0"}
-    rows = toy_training_set(spark, "KAAA", rows=120).selectExpr(
-        *(f"{kind}({values.get(name, name)}) AS {name}" if kind != "timestamp_ntz" else name
-          for name, kind in TRAINING_SET.columns.items())
-    )
+    kinds = TRAINING_SET.columns.items()
+    columns = (f"CAST({values.get(name, name)} AS {kind}) AS {name}" for name, kind in kinds)
+    rows = toy_training_set(spark, "KAAA", rows=120).selectExpr(*columns)
     rows = TRAINING_SET.store(rows, folder)
     models = MODELS.store(fit_ensembles(rows, Boosting(max_rounds=6, learning_rate=0.4)), folder)
     TEST_FEATURES.write(rows.where("hour(bucket_start) = 1"), folder)
@@ -64,8 +63,9 @@ def test_contributions_equal_the_mean_gain_over_all_orders(spark, saved):
     explained = [row for row in rows if row["bucket_start"].hour == 1]
     assert len(found) == 22 * len(explained) > 0
     orders = list(itertools.permutations(VARYING))
+    subsets = {frozenset(order[:n]) for order in orders for n in range(5)}
     for row in explained:
-        worths = {known: worth(row, known) for known in {frozenset(o[:n]) for o in orders for n in range(5)}}
+        worths = {known: worth(row, known) for known in subsets}
         gains = dict.fromkeys(FEATURES, 0.0)
         for order, n in itertools.product(orders, range(4)):
             gain = worths[frozenset(order[: n + 1])] - worths[frozenset(order[:n])]
@@ -80,7 +80,8 @@ def test_contributions_equal_the_mean_gain_over_all_orders(spark, saved):
 
 
 def test_merged_rows_are_permuted_like_single_ones():
-    values, weights, random = np.array([1.0, 2.0, 3.0]), np.array([2, 1, 1]), np.random.default_rng(0)
+    values, weights = np.array([1.0, 2.0, 3.0]), np.array([2, 1, 1])
+    random = np.random.default_rng(0)
     owners, single = np.repeat(np.arange(3), weights), np.repeat(values, weights)
     exact = Counter(tuple(sorted(zip(owners, order))) for order in itertools.permutations(single))
     draws = (permute_merged(values, weights, random) for _ in range(4800))
@@ -115,7 +116,8 @@ def test_permutation_errors_equal_plain_python(spark, saved):
     plain = fmean(rmse(m, [row for row in rows if row["fold"] == m.fold]) for m in models)
     for feature in FEATURES:
         permuted = fmean(permuted_rmse(model, feature) for model in models)
-        assert found[feature][2:] == pytest.approx((120, plain, permuted, permuted - plain), abs=1e-9)
+        expected = 120, plain, permuted, permuted - plain
+        assert found[feature][2:] == pytest.approx(expected, abs=1e-9)
         assert feature in VARYING or found[feature].rmse_increase == 0
     assert max(found, key=lambda feature: found[feature].rmse_increase) == "combined_arrivals"
 

@@ -40,7 +40,7 @@ def test_listing_finds_every_file_however_it_is_shared_out(spark, tmp_path, fold
     assert bag(listed) == bag((f"file:{tmp_path / path}", n) for n, path in enumerate(paths))
 
 
-def test_only_tasks_list_and_a_stamp_shows_a_correction_of_the_same_size(spark, tmp_path, monkeypatch):
+def test_only_tasks_list_and_a_stamp_shows_a_same_size_correction(spark, tmp_path, monkeypatch):
     monkeypatch.delattr("pyarrow.fs.FileSelector")
     for name in ("a", "b/c", "b/d"):
         put(tmp_path / name, b"old")
@@ -69,7 +69,8 @@ def test_chained_readings_find_the_records_of_the_standard_reader(text, range_by
 def test_pieces_have_the_records_and_numbers_of_their_whole_files(spark, tmp_path):
     chance, expected = random.Random(0), []
     for number in range(40):
-        data = ("\n" * (number % 3 * 9) + "".join(chance.choices(CSV_LETTERS, k=8 * number))).encode()
+        text = "".join(chance.choices(CSV_LETTERS, k=8 * number))
+        data = b"\n" * (number % 3 * 9) + text.encode()
         put(tmp_path / f"test/{number}", data)
         expected += [(str(number), n, tuple(cells)) for n, cells in enumerate(lines_of(data))][1:]
     named = "path AS airport", "'tfm' AS feed", "date(NULL) AS file_date", "int(NULL) AS member_no"

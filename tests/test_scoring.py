@@ -15,11 +15,15 @@ HEADER = ",".join(RUNWAYS.header)
 ANSWER_FILES = [
     (
         "KAAA_2024-01-01_2024-01-02.runways_data_set.csv",
-        f"{HEADER}\nA,2024-01-01 01:00:00,,\nA,2024-01-01 01:14:59\nB,2024-01-01 01:05:00,,,overlong"
+        f"{HEADER}\nA,2024-01-01 01:00:00,,\nA,2024-01-01 01:14:59"
+        "\nB,2024-01-01 01:05:00,,,overlong"
         "\nNA,2024-01-01 01:15:00,,\nC,,2024-01-01 01:05:00,\nD,2024-01-03 01:05:00,,",
     ),
     # Without a flight key this repeats a landing of the first file.
-    ("x/KAAA_2024-01-01_2024-01-01.runways_data_set.csv", f"{RUNWAYS.arrival}\n2024-01-01 01:15:00"),
+    (
+        "x/KAAA_2024-01-01_2024-01-01.runways_data_set.csv",
+        f"{RUNWAYS.arrival}\n2024-01-01 01:15:00",
+    ),
     ("KBBB_2024-01-01_2024-01-01.runways_data_set.csv", ""),
     ("KCCC_2024-01-01.runways_data_set.csv", f"{HEADER}\nA,2024-01-01 01:00:00,,"),
 ]
@@ -52,7 +56,7 @@ def score(spark, tmp_path):
 
 
 def test_scores_by_origin_and_the_reasons_for_having_none(spark, tmp_path, score):
-    answers = [(n, request_id, origin, None) for n, (request_id, _, origin) in enumerate(SUBMISSION)]
+    answers = [(n, id_, origin, None) for n, (id_, _, origin) in enumerate(SUBMISSION)]
     ANSWERS.write(spark.createDataFrame(answers, ddl(ANSWERS.columns)), str(tmp_path))
     assert score(f"--forecast={tmp_path}") == {
         ("KAAA", "model"): pytest.approx((3, 5, 6, math.sqrt(1 / 3), 1 / 3, -0.5)),

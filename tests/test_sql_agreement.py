@@ -1,14 +1,10 @@
 """Every job that has a SQL statement returns what the statement does."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from slotcast.cli import named_queries
 from slotcast.duckdb_sql import sql_names
-from tests.support import assert_same_table, run_sql, write_folder
-
-JOBS_AT_ONCE = 4
+from tests.support import assert_same_table, run_sql, running_ahead, write_folder
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -32,24 +28,23 @@ def folders(rough, small, tmp_path_factory) -> dict[str, str]:
 
 @pytest.fixture(scope="module")
 def runs(request, spark, folders):
-    """The jobs of all selected tests, run a few at a time because each leaves most cores idle."""
+    """The results of the jobs of all selected tests, by name and folder."""
 
-    def run(name: str, folder: str):
-        return QUERIES[name](spark, folders[folder]).toArrow()
+    def run(case: tuple[str, str]):
+        return QUERIES[case[0]](spark, folders[case[1]]).toArrow()
 
     cases = [test.callspec.params for test in request.session.items if test.path == request.path]
-    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
-        yield {(case["name"], case["folder"]): pool.submit(run, **case) for case in cases}
-        pool.shutdown(cancel_futures=True)
+    with running_ahead(run, [(case["name"], case["folder"]) for case in cases]) as result:
+        yield result
 
 
 @pytest.mark.parametrize("folder", ["rough", "small"])
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_agrees_with_sql(runs, folders, name, folder):
-    assert_same_table(runs[name, folder].result(), run_sql(STATEMENTS[name], folders[folder]))
+    assert_same_table(runs((name, folder)), run_sql(STATEMENTS[name], folders[folder]))
 
 
 @pytest.mark.parametrize("folder", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_job_without_input_returns_nothing(runs, name, folder):
-    assert runs[name, folder].result().num_rows == 0
+    assert runs((name, folder)).num_rows == 0

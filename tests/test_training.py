@@ -1,7 +1,5 @@
 """The per-airport ensembles on supplied data: their accuracy, and that all reports agree."""
 
-from functools import cache
-
 import numpy as np
 import pytest
 
@@ -14,13 +12,32 @@ from slotcast.plans import training
 from slotcast.plans.features import TRAIN_FEATURES, write_features
 from slotcast.schemas import BUCKET_KEY, COUNTS, FEATURE_COLUMNS, FEATURES, LABEL, ddl
 from tests import brute_force
-from tests.support import rows_of, run_sql, toy_training_set, write_folder
+from tests.support import rows_of, run_sql, running_ahead, toy_training_set, write_folder
+
+JOBS = [
+    "train_ensembles",
+    "cv_mean_metrics",
+    "out_of_fold_predictions",
+    "early_stopping_curves",
+    "feature_importance",
+    "tree_settings_search",
+    "feature_group_ablation",
+    "ensemble_predictions",
+    "forecast_submission",
+    "model_skill_by_horizon",
+    "baseline_fold_metrics",
+    "retrain_changed_airports",
+    "leakage_optimism",
+    "monitor_saved_models",
+]
 
 
 @pytest.fixture(scope="module")
 def result(spark, medium):
     """The result of a named job, as a pandas table."""
-    return cache(lambda name: named_queries()[name](spark, medium).toArrow().to_pandas())
+    jobs = named_queries()
+    with running_ahead(lambda name: jobs[name](spark, medium).toArrow().to_pandas(), JOBS) as of:
+        yield of
 
 
 @pytest.fixture(scope="module")
