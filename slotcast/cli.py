@@ -21,7 +21,12 @@ from slotcast.operators.movements import count_movements
 from slotcast.plans.compaction import compact_feeds, read_compact_feeds
 from slotcast.plans.end_to_end import STAGES, ForecastRun
 from slotcast.plans.explaining import explain_test_features, permute_held_out_features
-from slotcast.plans.features import TRAIN_FEATURES, read_features, run_feature_stage, store_estimates
+from slotcast.plans.features import (
+    TRAIN_FEATURES,
+    read_features,
+    run_feature_stage,
+    store_estimates,
+)
 from slotcast.plans.flight_tables import FlightTables
 from slotcast.plans.forecast import run_baseline_forecast, run_forecast_stage
 from slotcast.plans.ingest import (
@@ -322,7 +327,7 @@ def build_parser() -> argparse.ArgumentParser:
         _add_boosting_flags(own)
     _add_airports_flag(ingest := command("ingest", _ingest, "archives"))
     for own in (ingest, command("ingest-folder", _ingest_folder, "files")):
-        own.add_argument("--where", default="true", help="SQL on feed, split, airport and file_date")
+        own.add_argument("--where", default="true", help="SQL on feed, split, airport, file_date")
     estimates = command("estimates", _estimates, "data")
     estimates.add_argument("--max-malformed", type=int, help="fail on more malformed times")
     features = command("features", _features, "data", "template")

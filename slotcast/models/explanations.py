@@ -79,8 +79,8 @@ def with_leaf_shares(
 def explain_forecasts(features: DataFrame, models: DataFrame) -> DataFrame:
     """Per bucket and feature, its Shapley ``contribution``, averaged over the airport's models.
 
-    ``models`` come from ``with_leaf_shares``. The ``base_value`` and a bucket's contributions add up
-    to its ``ensemble_mean``. Rows of airports without models are dropped.
+    ``models`` come from ``with_leaf_shares``. The ``base_value`` and a bucket's contributions add
+    up to its ``ensemble_mean``. Rows of airports without models are dropped.
     """
 
     def explain(rows: pa.Table, members: list[dict]) -> dict:
@@ -139,7 +139,7 @@ def permute_merged(
 
 
 def _permuted_errors(rows: pa.Table, model: dict, permutations: int, seed: int) -> dict:
-    """One model's RMSE as it is, and with each feature permuted. Only its trees are run again."""
+    """One model's RMSE as it is, and with each feature permuted in the trees that use it."""
     names = list(model["features"])
     matrix = value_matrix(rows, [*names, LABEL, "weight"])
     *values, labels, weights = matrix[np.lexsort(matrix.T)].T
@@ -183,7 +183,8 @@ def permutation_errors(
         return f"aggregate(folds.{name}, 0D, (total, each) -> total + each) / size(folds)"
 
     held_out = merge_equal_rows(training_set, MODEL_KEY, STANDARD_BOOSTING)
-    columns = "airport string, fold int, n_rows bigint, rmse double, feature string, increase double"
+    columns = """airport string, fold int, n_rows bigint, rmse double,
+        feature string, increase double"""
     by_fold = "sort_array(collect_list(struct(fold, rmse, increase))) AS folds"
     return (
         _per_model_group(held_out, models, MODEL_KEY, measure, columns)

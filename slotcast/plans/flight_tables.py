@@ -39,8 +39,8 @@ _COMMON = {
     "issued_in_input_hour": "boolean",
 }
 _TABLES = (
-    Table("messages", {**_COMMON, "estimate": "timestamp_ntz"}),
-    Table("reports", {**_COMMON, "arrival_time": "timestamp_ntz", "departure_time": "timestamp_ntz"}),
+    Table("messages", _COMMON | {"estimate": "timestamp_ntz"}),
+    Table("reports", _COMMON | dict.fromkeys(("arrival_time", "departure_time"), "timestamp_ntz")),
 )
 
 

@@ -27,9 +27,9 @@ def per_day(time: str) -> str:
 class BatchTable:
     """A table to which one job adds the partitions ``batch=0``, ``batch=1`` and so on.
 
-    A batch whose write Spark has finished is not written again, so a job that is stopped or replayed
-    neither loses nor doubles rows. With a ``key``, each key's rows in its latest batch are the
-    current ones. ``section`` is a whole-number expression over the key, by which reads are pruned.
+    A batch whose write Spark has finished is not written again, so a job that is stopped or
+    replayed neither loses nor doubles rows. With a ``key``, each key's rows in its latest batch are
+    the current ones. ``section`` is a whole-number expression over the key that prunes reads.
     """
 
     def __init__(
@@ -106,6 +106,6 @@ class BatchTable:
     def _scan(self, path: str) -> DataFrame:
         columns = {**self._layout.columns, "batch": "bigint"}
         if self._files.exists(path):
-            return self._spark.read.schema(ddl(columns)).option("basePath", self._root).parquet(path)
+            return self._spark.read.schema(ddl(columns)).load(path, "parquet", basePath=self._root)
         nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
         return self._spark.range(0).where("false").selectExpr(*nulls)

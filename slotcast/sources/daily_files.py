@@ -64,8 +64,8 @@ class Catalog:
     def of(cls, pieces: DataFrame) -> Catalog:
         """Store pieces, with all their columns.
 
-        They need a ``location``, ``start``, ``size_bytes`` and ``first_no``, a ``member_no`` that is
-        null for loose files, and the ``feed``, ``split``, ``airport`` and ``file_date``.
+        They need a ``location``, ``start``, ``size_bytes`` and ``first_no``, a ``member_no`` that
+        is null for loose files, and the ``feed``, ``split``, ``airport`` and ``file_date``.
         """
         spark = pieces.sparkSession
         ordered = pieces.hint("rebalance", "location")

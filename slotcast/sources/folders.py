@@ -76,7 +76,8 @@ def list_files(spark: SparkSession, path: str, folders_ahead: int = FOLDERS_AHEA
     waiting = spark.range(0, 1, 1, 1).select(F.lit(files.qualified(path)).alias("location"))
     columns, steps = "location string, size_bytes bigint, modified bigint", []
     while True:
-        listed, left = waiting.mapInArrow(partial(_list_levels, folders_ahead), columns), Observation()
+        listed = waiting.mapInArrow(partial(_list_levels, folders_ahead), columns)
+        left = Observation()
         steps.append(materialize(listed.observe(left, F.expr("count_if(size_bytes IS NULL) AS n"))))
         if not left.get["n"]:
             return reduce(DataFrame.union, steps).where("size_bytes IS NOT NULL")
@@ -123,7 +124,7 @@ def file_blocks(source: bytes | str, start: int = 0, size: int = sys.maxsize) ->
 def find_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file of a tree: its ``split``, ``path`` below that, ``location`` and ``size_bytes``.
 
-    A split's folder is named like ``train`` or ``split=train``. Percent escapes in names are decoded.
+    A split's folder is named like ``train`` or ``split=train``. Percent escapes are decoded.
     """
 
     def decoded(names: pa.Array) -> pa.Array:

@@ -115,7 +115,8 @@ class SettlingMovementStream(StreamJob):
         self._additions.write(batch_id, added)
 
     def result(self) -> DataFrame:
-        return self._additions.read().groupBy(*MOVEMENT_KEY).agg(F.expr("sum(movements) AS movements"))
+        total = F.expr("sum(movements) AS movements")
+        return self._additions.read().groupBy(*MOVEMENT_KEY).agg(total)
 
 
 def stream_settled_movement_counts(spark: SparkSession, data_dir: str) -> DataFrame:
