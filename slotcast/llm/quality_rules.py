@@ -1,10 +1,12 @@
 """Removing the lines that many documents of a host share, and rejecting what is left too thin.
 
+Documents are counted by *family*: copies and near copies of one text count once, so they never turn
+their own lines into boilerplate. The limit is the same on hosts of every size.
+
 Everything here is a Spark expression. A null text has no words and fails. Rows with a null host
-form one host. Rows with the same text count as one document, so a group of copies never turns its
-own lines into boilerplate, and a repeated row gets the same verdict each time. Work per text grows
-as ``n log n``.
-Other columns stay unless a result has their name, and an empty table gives an empty result.
+form one host, and a repeated row gets the same verdict each time. Work per text grows as
+``n log n``. Other columns stay unless a result has their name, and an empty table gives an empty
+result.
 """
 
 from __future__ import annotations
@@ -14,22 +16,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm.expressions import (
-    WORD,
-    free_name,
-    let,
-    matches_of,
-    row_key,
-    text_or_empty,
-    with_fields,
-)
+from slotcast.llm.expressions import WORD, free_name, let, matches_of, text_or_empty, with_fields
 from slotcast.operators.joins import look_up
 from slotcast.session import materialize
 
 SYMBOL = "[#*$%&|<>]"
 WINDOW_WORDS = 3
 # Near copies are known by a sketch: so many of the least hashes among all windows of a text.
-SKETCH_WINDOWS = 64
+SKETCH_WINDOWS = 32
+# A family of near copies is named after the first so many of them.
+NAMING_WINDOWS = 2
 
 
 @dataclass(frozen=True)
@@ -39,20 +35,16 @@ class QualityRules:
     Attributes:
         min_words: Fewest words of a text.
         max_repeat_percent: Greatest share of a text's words in windows that recur within it.
-        max_line_documents: A line that more documents of a host hold is removed, provided that
-            they are also more than ``max_line_share`` of that host's documents.
+        max_line_documents: A line that more unlike documents of a host hold is removed. If most of
+            its holders are one family, it is that family's text, and near copies keep it.
         max_removed_share: A document that loses a greater share of its words is depleted.
-        max_line_families: A line that more unlike documents of a host hold is removed, however
-            large the host. A family of near copies counts once.
         near_copy_share: A document that shares this much of its sketch with others is a near copy.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_documents: int = 10
-    max_line_share: float = 0.01
     max_removed_share: float = 0.5
-    max_line_families: int = 10
     near_copy_share: float = 0.8
 
 
@@ -62,16 +54,16 @@ STANDARD_RULES = QualityRules()
 def apply_quality_rules(
     docs: DataFrame, host: Column | str, rules: QualityRules = STANDARD_RULES
 ) -> DataFrame:
-    """Judge every row by ``text``, ``doc_id`` and its ``host``.
+    """Judge every row by its ``text`` and its ``host``.
 
     Adds the statistics of the whole text, ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines`` and ``n_repeat_words``; ``base_failed`` if these break a limit;
     ``n_removed_lines``, ``n_removed_words`` and the ``cleaned_text``; and ``kept`` if the document
     neither failed nor is depleted. Texts are shuffled only if the caller selects them.
     """
-    key, removed = free_name(docs, "row_key"), free_name(docs, "removed")
+    key, removed = free_name(docs, "document"), free_name(docs, "removed")
     removals = _removals(docs, host, rules).toDF(key, removed)
-    measured = with_fields(docs.withColumn(key, row_key(host, "text")), text_statistics())
+    measured = with_fields(docs.withColumn(key, _document(host)), text_statistics())
     joined = look_up(measured, removals, [key], "left", free_name(docs, "key_hash"))
 
     words, numbers = F.col("n_words"), F.col(removed)["numbers"]
@@ -131,59 +123,29 @@ def _repeat_words(words: Column) -> Column:
     return F.when(count > 1, let(ordered, covered)).otherwise(0)
 
 
-def _hashed_lines(docs: DataFrame, host: Column | str) -> DataFrame:
-    """Every line with a word, hashed without regard to case, digits and spacing."""
-    lines = docs.select(
-        row_key(host, "text").alias("row_key"),
-        F.xxhash64(host).alias("host"),
-        F.xxhash64("text").alias("content"),
-        _lines().alias("lines"),
-    ).select("row_key", "host", "content", F.posexplode_outer("lines").alias("number", "line"))
+def _document(host: Column | str) -> Column:
+    """A key that the rows of one host with one text share."""
+    return F.xxhash64(F.xxhash64(host), "text")
 
-    def describe(words: Column) -> Column:
-        normal = F.regexp_replace(F.lower(F.concat_ws(" ", words)), "[0-9]+", "0")
-        return F.struct(F.xxhash64(normal).alias("line"), F.size(words).alias("words"))
 
-    return with_fields(lines, let(matches_of(F.col("line"), WORD), describe)).where("words > 0")
+def _digest(host: Column | str) -> Column:
+    """The ``lines`` with a word and the ``sketch`` of ``text``, as hashes that include the host.
 
+    Case, digits and spacing are disregarded.
+    """
+    normal = F.regexp_replace(F.lower(text_or_empty()), "[0-9]+", "0")
 
-def _removals(docs: DataFrame, host: Column | str, rules: QualityRules) -> DataFrame:
-    """Per ``row_key`` that loses lines, their numbers and their count of words."""
-    lines = materialize(_hashed_lines(docs, host))
-    hosts = lines.groupBy("host").agg(F.count_distinct("content").alias("host_documents"))
-    shared = (
-        lines.groupBy("host", "line")
-        .agg(F.count_distinct("content").alias("documents"))
-        .where(F.col("documents") > rules.max_line_documents)
-    )
-    widespread = F.col("documents") > rules.max_line_share * F.col("host_documents")
-    shared = look_up(shared, hosts, ["host"], "inner")
-    shared = materialize(shared.select("host", "line", widespread.alias("widespread")))
-    rarer = look_up(lines, shared.where("NOT widespread"), ["host", "line"], "left_semi")
-    holders = materialize(rarer.select("host", "line", "content"))
-    families = _families(docs, host, holders.select("host", "content").distinct(), rules)
-    frequent = (
-        look_up(holders, families, ["host", "content"], "inner")
-        .groupBy("host", "line")
-        .agg(F.count_distinct("family").alias("families"))
-        .where(F.col("families") > rules.max_line_families)
-        .select("host", "line")
-        .union(shared.where("widespread").select("host", "line"))
-    )
-    removed = F.struct(F.collect_list("number").alias("numbers"), F.sum("words").alias("words"))
-    return (
-        look_up(lines, materialize(frequent), ["host", "line"], "left_semi")
-        .select("row_key", "number", "words")
-        .distinct()
-        .groupBy("row_key")
-        .agg(removed)
-    )
+    def hashed_words(seed: Column) -> Column:
+        def hashes(line: Column) -> Column:
+            return F.transform(matches_of(line, WORD), lambda word: F.xxhash64(seed, word))
 
+        return F.transform(F.split(normal, "\n"), hashes)
 
-def _sketch() -> Column:
-    """The least hashes of the windows of ``text``, without regard to case, digits and spacing."""
+    def describe(words: Column, number: Column) -> Column:
+        fields = {"line": F.xxhash64(words), "number": number, "words": F.size(words)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    def least(words: Column) -> Column:
+    def sketch(words: Column) -> Column:
         def window(at: Column) -> Column:
             return F.xxhash64(*(F.get(words, at + ahead) for ahead in range(WINDOW_WORDS)))
 
@@ -191,34 +153,54 @@ def _sketch() -> Column:
         hashes = F.array_distinct(F.transform(starts, window))
         return F.slice(F.sort_array(hashes), 1, SKETCH_WINDOWS)
 
-    return let(matches_of(F.regexp_replace(F.lower(text_or_empty()), "[0-9]+", "0"), WORD), least)
+    def digest(lines: Column) -> Column:
+        filled = F.filter(F.transform(lines, describe), lambda line: line["words"] > 0)
+        return F.struct(filled.alias("lines"), let(F.flatten(lines), sketch).alias("sketch"))
 
+    return let(let(F.xxhash64(host), hashed_words), digest)
 
-def _families(
-    docs: DataFrame, host: Column | str, wanted: DataFrame, rules: QualityRules
-) -> DataFrame:
-    """A ``family`` for each wanted ``host`` and ``content``, which near copies mostly share.
 
-    A near copy is named after its least window that about as many documents hold as its median
-    one. That passes over both its own edits and the boilerplate that it has from the host.
-    """
-    document, window = ["host", "content"], ["host", "window"]
-    hashes = F.xxhash64(host).alias("host"), F.xxhash64("text").alias("content")
-    sketches = docs.select(*hashes, _sketch().alias("sketch"))
-    sketches = look_up(sketches, wanted, document, "inner").dropDuplicates(document)
-    windows = materialize(sketches).select(*document, F.explode("sketch").alias("window"))
-    shared = windows.groupBy(*window).agg(F.count("*").alias("documents")).where("documents > 1")
-    copies = (
-        look_up(windows, materialize(shared), window, "inner")
-        .groupBy(*document)
-        .agg(F.expr("sort_array(collect_list(struct(documents, window))) AS shared"))
-        .withColumn("median", F.expr("shared[int(size(shared) / 2)].documents"))
+def _with_families(digests: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each distinct ``document`` with its ``lines``, its ``family``, and whether it ``is_copy``."""
+    own_windows = (
+        digests.select("document", F.explode("sketch").alias("window"))
+        .groupBy("window")
+        .agg(F.min("document").alias("document"), F.max("document").alias("last"))
+        .where("document = last")
+        .groupBy("document")
+        .agg(F.count("*").alias("own"))
+    )
+    name = F.xxhash64(F.slice("sketch", 1, NAMING_WINDOWS)).alias("name")
+    named = digests.select("document", "lines", name, F.size("sketch").alias("windows"))
+    is_copy = F.expr("windows - nvl(own, 0)") >= rules.near_copy_share * F.col("windows")
+    return (
+        named.distinct()
+        .join(own_windows, "document", "left")
+        .withColumn("is_copy", is_copy)
+        .selectExpr("document", "lines", "is_copy", "if(is_copy, name, document) AS family")
+    )
+
+
+def _removals(docs: DataFrame, host: Column | str, rules: QualityRules) -> DataFrame:
+    """Per ``document`` that loses lines, their numbers and their count of words."""
+    digests = docs.select(_document(host).alias("document"), F.inline(F.array(_digest(host))))
+    documents = materialize(_with_families(materialize(digests), rules))
+    frequent = (
+        documents.select("family", F.explode(F.array_distinct("lines.line")).alias("line"))
+        .groupBy("line", "family")
+        .count()
+        .groupBy("line")
+        .agg(F.expr("count(*) AS families"), F.expr("2 * max(count) > sum(count) AS is_owned"))
+        .where(F.col("families") > rules.max_line_documents)
+    )
+    lines = documents.select("document", "is_copy", F.inline("lines"))
+    removed = F.struct(F.collect_list("number").alias("numbers"), F.sum("words").alias("words"))
+    return materialize(
+        look_up(lines, materialize(frequent), ["line"], "inner")
+        .where("NOT (is_copy AND is_owned)")
+        .groupBy("document")
+        .agg(removed.alias("removed"))
     )
-    sizes = windows.groupBy(*document).agg(F.count("*").alias("windows"))
-    is_copy = F.array_size("shared") >= rules.near_copy_share * F.col("windows")
-    typical = F.expr("filter(shared, each -> each.documents BETWEEN median / 2 AND median * 2)")
-    family = F.when(is_copy, F.array_min(typical["window"])).otherwise(F.col("content"))
-    return sizes.join(copies, document, "left").select(*document, family.alias("family"))
 
 
 def _without(numbers: Column) -> Column:

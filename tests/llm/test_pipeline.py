@@ -6,6 +6,7 @@ import corpus_pipeline
 from slotcast.llm import queries
 from slotcast.llm.license_scan import scan_licenses
 from slotcast.llm.stages import DOCUMENT_COLUMNS, PIECE_COLUMNS
+from slotcast.session import materialize
 from tests.llm.support import document, frame, odd_documents, prose, write_corpus
 
 JUNK, SHORT, ORIGINAL, COPY, NEAR_COPY, LEAKY = range(200, 206)
@@ -85,3 +86,12 @@ def test_empty_tables_give_empty_results(spark, tmp_path, query):
 
 def test_no_files_have_no_licences(spark):
     assert scan_licenses(frame(spark, [], "files")).collect() == []
+
+
+def test_one_of_a_group_of_near_copies_reaches_the_end(spark, folder):
+    lines = "\n".join(prose(line, 30) for line in range(9000, 9010))
+    docs = frame(spark, [document(n, f"{lines}\nedit{'x' * n}") for n in range(12)])
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = materialize(stage(spark, docs, folder))
+    texts = [row.text for row in docs.collect()]
+    assert 0 < len(texts) < 12 and all(text.startswith(lines) for text in texts)

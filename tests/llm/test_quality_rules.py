@@ -2,9 +2,12 @@
 
 import random
 import re
-from collections import Counter
+import struct
+from collections import Counter, defaultdict
 
-from slotcast.llm.quality_rules import QualityRules, apply_quality_rules
+from xxhash import xxh64_intdigest
+
+from slotcast.llm.quality_rules import SKETCH_WINDOWS, QualityRules, apply_quality_rules
 from slotcast.llm.queries import quality_verdicts
 from tests.llm.support import (
     document,
@@ -34,6 +37,77 @@ def statistics(text):
     )
 
 
+def near_copy(seed, n):
+    lines = [prose(seed + line, 30).split() for line in range(3)]
+    lines[n % 3][n % 30] = "edit" + "x" * n
+    return "\n".join(map(" ".join, lines))
+
+
+def spark_hash(*values):
+    """Spark's ``xxhash64`` of texts and whole numbers."""
+    state = 42
+    for value in values:
+        data = value.encode() if isinstance(value, str) else struct.pack("<q", value)
+        state = xxh64_intdigest(data, state)
+    return state - (state >> 63 << 64)
+
+
+def cleaned_texts(host, texts, limit):
+    """What is left of each of a host's texts."""
+    lines, sketches, seed = {}, {}, spark_hash(host)
+    for text in texts:
+        normal = re.sub("[0-9]+", "0", text.lower())
+        lines[text] = [tuple(words_of(line)) for line in normal.split("\n")]
+        words = [spark_hash(seed, word) for word in words_of(normal)]
+        windows = {spark_hash(*words[at : at + 3]) for at in range(max(len(words) - 2, 1))}
+        sketches[text] = sorted(windows)[:SKETCH_WINDOWS]
+    holders = Counter(window for sketch in sketches.values() for window in sketch)
+    copies = {t for t, s in sketches.items() if sum(holders[w] > 1 for w in s) >= 0.8 * len(s)}
+    families = defaultdict(Counter)
+    for text, own in lines.items():
+        for line in filter(None, set(own)):
+            families[line][tuple(sketches[text][:2]) if text in copies else text] += 1
+
+    def stays(text, line):
+        sizes = families[line].values()
+        return len(sizes) <= limit or (text in copies and 2 * max(sizes) > sum(sizes))
+
+    return {
+        text: "\n".join(raw for raw, line in zip(text.split("\n"), own) if stays(text, line))
+        for text, own in lines.items()
+    }
+
+
+def test_line_removal_equals_plain_python(spark):
+    chance, rows, expected = random.Random(1), [], []
+    stock = ["", " ", "Page 1", "PAGE  22", *(prose(-n, n) for n in range(1, 40))]
+    for host in ("shop", "blog"):
+        texts = [
+            "\n".join([*chance.choices(stock, k=n % 4), prose(n, n % 50)]) for n in range(100, 220)
+        ]
+        texts += [f"{near_copy(7000, n)}\n{stock[n % 5]}" for n in range(25)] + texts[:20]
+        cleaned = cleaned_texts(host, texts, limit=4)
+        rows += [document(n, text, host) for n, text in enumerate(texts)]
+        expected += [(n, host, cleaned[text]) for n, text in enumerate(texts)]
+        assert 20 < sum(text != rest for text, rest in cleaned.items()) < len(cleaned) - 20
+    found = apply_quality_rules(frame(spark, rows), "source", QualityRules(max_line_documents=4))
+    assert bag(found.select("doc_id", "source", "cleaned_text")) == bag(expected)
+
+
+def test_near_copies_stay_whatever_the_size_of_their_host_or_group(spark):
+    chance, rows = random.Random(2), []
+    for host, others in (("small", 200), ("large", 1300)):
+        rows += [document(n, near_copy(6000, n), host) for n in range(12)]
+        rows += [document(n, prose(n), host) for n in range(100, 100 + others)]
+    for n in range(3000):
+        lines = [prose(line, 20).split() for line in range(10)]
+        for words in chance.sample(lines, 2):
+            words[chance.randrange(20)] = "".join(chance.choices("xyzw", k=12))
+        rows.append(document(n, "\n".join(map(" ".join, lines)), "mirror"))
+    found = apply_quality_rules(frame(spark, rows), "source").select("n_removed_lines", "kept")
+    assert bag(found) == {(0, True): len(rows)}
+
+
 def test_statistics_equal_plain_python(spark, tmp_path):
     chance = random.Random(0)
     parts = ["a", "A", "b", "#|", "é", " ", " ", "\n", "\r\n", "\t"]
@@ -57,14 +131,16 @@ def test_frequent_lines_go_and_depleted_documents_are_rejected(spark):
     # At the limit, on another host, and in exact copies, a line stays.
     unchanged = [document(n, f"{prose(n)}\n{footer.format(n)}", "blog") for n in range(10, 13)]
     unchanged += [document(n, prose(20), "blog") for n in range(20, 30)]
-    # So does one that is rare for a large host.
-    unchanged += [document(n, prose(n) + "\nHello" * (n < 104), "wiki") for n in range(100, 150)]
+    unchanged += [document(n, prose(n), "wiki") for n in range(104, 150)]
     expected |= {row[0]: (row[1], 0, 0, True) for row in unchanged}
+    # Over the limit it goes, even if it is rare for its host.
+    rows += [document(n, f"{prose(n)}\nHello", "wiki") for n in range(100, 104)]
+    expected |= {n: (prose(n), 1, 1, True) for n in range(100, 104)}
     for n, own_words in zip(range(30, 34), (1, 69, 70, 200)):
         rows += [document(n, f"{legal}\n{prose(n, own_words)}", None)] * 2
         expected[n] = (prose(n, own_words), 1, 70, own_words >= 70)
 
-    rules = QualityRules(max_line_documents=3, max_line_share=0.1)
+    rules = QualityRules(max_line_documents=3)
     found = apply_quality_rules(frame(spark, rows + unchanged), "source", rules)
     found = found.select("doc_id", "cleaned_text", "n_removed_lines", "n_removed_words", "kept")
     assert bag(found) == bag((row[0], *expected[row[0]]) for row in rows + unchanged)
@@ -78,11 +154,6 @@ def test_a_large_host_loses_shared_passages_but_keeps_its_near_copies(spark):
         expected.append((len(texts), removed_lines, kept))
         texts.append(text)
 
-    def near_copy(seed, n):
-        lines = [prose(seed + line, 30).split() for line in range(3)]
-        lines[n % 3][n % 30] = "edit" + "x" * n
-        return "\n".join(map(" ".join, lines))
-
     for n in range(11):
         add(f"{passage}\n{prose(5000 + n, 40)}", 1, False)
     for n in range(10):
