@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 from slotcast.session import work_folder
 from slotcast.sources.filesystem import Files
 
+# The newer page format stores numbers and lengths as differences.
+_COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -30,11 +33,11 @@ class Buckets:
         return rows.repartition(self.count, *self.keys)
 
     def write(self, rows: DataFrame, path: str) -> None:
-        """Replace the folder. Every task writes a sorted file for each bucket that it holds."""
+        """Replace the folder. Every task writes a file for each bucket that it holds."""
         path = Files(rows.sparkSession).qualified(path)
-        writer = rows.write.bucketBy(self.count, *self.keys).sortBy(*self.keys)
+        writer = rows.write.bucketBy(self.count, *self.keys).options(**_COMPACT)
         with _table_name(rows.sparkSession) as name:
-            writer.saveAsTable(name, "parquet", "overwrite", path=path, compression="zstd")
+            writer.saveAsTable(name, "parquet", "overwrite", path=path)
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         """The rows of a folder that was written with these buckets."""
