@@ -39,6 +39,8 @@ from slotcast.sources.buckets import Buckets
 WORD = r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[.,;:!?])|\S++"
 # Spark would otherwise keep the files of a finished shuffle until its next garbage collection.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# About the memory that each word or id takes while it is worked on.
+WORKING_BYTES = 8
 
 # A block has a row for each document and one for each slot. Frequent words have low slots, so slot
 # numbers compress well if each of their four bytes has a column of its own.
@@ -102,6 +104,11 @@ def _list_offsets(lists: pa.Array) -> np.ndarray:
     return offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
+def _stretches(offsets: np.ndarray) -> Iterator[slice]:
+    """Runs of whole rows that are small enough for the several workers that one task chains."""
+    return chunk_ranges(offsets * WORKING_BYTES)
+
+
 def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Make a block of each batch."""
     for block, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
@@ -124,7 +131,7 @@ def _place_ids(docs: pa.Table, slots: pa.Table, id_type: np.dtype) -> pa.Table:
     """The ids of a block's documents, given the ids of each of its slots."""
     ids_by_slot = slots.sort_by("slot")["ids"].combine_chunks()
     planes, lists = docs["slots"].combine_chunks().flatten(), []
-    for rows in chunk_ranges(flat_bytes(planes[0])[1]):
+    for rows in _stretches(flat_bytes(planes[0])[1]):
         digits, (first_words, *_) = zip(*(flat_bytes(plane[rows]) for plane in planes))
         packed, starts = flat_bytes(ids_by_slot.take(np.stack(digits, axis=1).view("<i4").ravel()))
         ids = packed.view(id_type).astype(np.int32)
@@ -136,10 +143,12 @@ def _announce_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Before each batch of rows, one with the ids in them that no earlier batch had."""
     seen = np.empty(0, np.int32)
     for batch in batches:
-        new = np.setdiff1d(batch["row"].field("ids").flatten().unique().drop_null(), seen)
+        ids = batch["row"].field("ids")
+        new = np.setdiff1d(ids.flatten().unique().drop_null(), seen)
         seen = np.append(seen, new)
         yield pa.record_batch({"id": new, "row": pa.nulls(len(new), batch["row"].type)})
-        yield pa.record_batch({"id": batch["id"], "row": batch["row"]})
+        for rows in _stretches(_list_offsets(ids)):
+            yield pa.record_batch({"id": batch["id"][rows], "row": batch["row"][rows]})
 
 
 def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +156,7 @@ def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         known = pa.concat_batches([known, batch.select(["id", "piece"]).drop_null()])
         rows = pa.RecordBatch.from_struct_array(batch["row"].drop_null())
-        for part in (rows[stretch] for stretch in chunk_ranges(_list_offsets(rows["ids"]))):
+        for part in (rows[stretch] for stretch in _stretches(_list_offsets(rows["ids"]))):
             places = pc.index_in(part["ids"].flatten(), value_set=known["id"])
             offsets = _list_offsets(part["ids"])
             offsets -= np.searchsorted(np.flatnonzero(places.is_null()), offsets)

@@ -49,7 +49,7 @@ def test_words_get_the_ids_of_the_library(tokenizer, library, words):
 def test_digests_equal_those_of_the_library(spark, tmp_path, library):
     chance = random.Random(0)
     texts = ["".join(chance.choices(PARTS, k=size % 60)) for size in range(600)]
-    texts += ["ab" * 40_000, "!" * 9_000, "漢" * 3_000]
+    texts += ["ab" * 40_000, "!" * 9_000, "漢" * 3_000, prose(0, 300_000), "after a long one"]
     rows = odd_documents() + [document(n, text) for n, text in enumerate(texts)]
     expected = []
     for doc_id, text, *_ in rows:
