@@ -35,7 +35,7 @@ def spark() -> SparkSession:
     session = (
         session_builder("slotcast-tests")
         .master("local[4]")
-        .config("spark.driver.memory", "2g")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config(map=LOW_OVERHEAD)
