@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.llm.expressions import WORD, free_name, let, matches_of, text_or_empty, with_fields
-from slotcast.operators.joins import look_up
 from slotcast.session import materialize
 
 SYMBOL = "[#*$%&|<>]"
@@ -64,7 +63,7 @@ def apply_quality_rules(
     key, removed = free_name(docs, "document"), free_name(docs, "removed")
     removals = _removals(docs, host, rules).toDF(key, removed)
     measured = with_fields(docs.withColumn(key, _document(host)), text_statistics())
-    joined = look_up(measured, removals, [key], "left", free_name(docs, "key_hash"))
+    joined = measured.join(removals, key, "left")
 
     words, numbers = F.col("n_words"), F.col(removed)["numbers"]
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
@@ -102,25 +101,41 @@ def _lines() -> Column:
     return F.split(text_or_empty(), "\n")
 
 
+def _window(words: Column, at: Column) -> list[Column]:
+    return [F.get(words, at + ahead if ahead else at) for ahead in range(WINDOW_WORDS)]
+
+
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting makes equal windows adjacent."""
-    count = F.size(words) - WINDOW_WORDS + 1
+    """How many words lie in a window that occurs twice.
+
+    Sorting makes equal windows adjacent. All are sorted as one number each, a hash above their
+    place, and only those with an equal hash beside them are then sorted by their words.
+    """
+    last, places = F.size(words) - WINDOW_WORDS, 1 << 31
+
+    def key(at: Column) -> Column:
+        return F.hash(*_window(words, at)).cast("bigint") * places + at
+
+    def suspects(keys: Column) -> Column:
+        close = F.filter(F.sequence(F.lit(1), last), lambda i: keys[i] - keys[i - 1] < places)
+        pairs = F.transform(close, lambda i: F.array(keys[i - 1], keys[i]))
+        return F.array_distinct(F.flatten(pairs))
 
-    def window(at: Column) -> Column:
-        joined = F.concat_ws(" ", *(words[at + ahead] for ahead in range(WINDOW_WORDS)))
-        return F.struct(joined.alias("words"), at.alias("at"))
+    def spelled(key: Column) -> Column:
+        at = F.pmod(key, F.lit(places)).cast("int")
+        return F.struct(F.concat_ws(" ", *_window(words, at)).alias("words"), at.alias("at"))
 
     def covered(windows: Column) -> Column:
-        def places(i: Column) -> Column:
-            starts = (windows[i - 1]["at"], windows[i]["at"])
-            return F.array(*(start + ahead for start in starts for ahead in range(WINDOW_WORDS)))
+        def repeats(own: Column, i: Column) -> Column:
+            return own["words"].isin(*(F.get(windows, i + step)["words"] for step in (-1, 1)))
 
-        later = F.sequence(F.lit(1), count - 1)
-        repeats = F.filter(later, lambda i: windows[i - 1]["words"] == windows[i]["words"])
-        return F.size(F.array_distinct(F.flatten(F.transform(repeats, places))))
+        starts = F.filter(windows, repeats)["at"]
+        spans = F.transform(starts, lambda at: F.sequence(at, at + WINDOW_WORDS - 1))
+        return F.size(F.array_distinct(F.flatten(spans)))
 
-    ordered = F.sort_array(F.transform(F.sequence(F.lit(0), count - 1), window))
-    return F.when(count > 1, let(ordered, covered)).otherwise(0)
+    keys = F.sort_array(F.transform(F.sequence(F.lit(0), last), key))
+    ordered = F.sort_array(F.transform(let(keys, suspects), spelled))
+    return F.when(last > 0, let(ordered, covered)).otherwise(0)
 
 
 def _document(host: Column | str) -> Column:
@@ -134,30 +149,22 @@ def _digest(host: Column | str) -> Column:
     Case, digits and spacing are disregarded.
     """
     normal = F.regexp_replace(F.lower(text_or_empty()), "[0-9]+", "0")
+    split = F.transform(F.split(normal, "\n"), lambda line: matches_of(line, WORD))
 
-    def hashed_words(seed: Column) -> Column:
-        def hashes(line: Column) -> Column:
-            return F.transform(matches_of(line, WORD), lambda word: F.xxhash64(seed, word))
+    def digest(seed: Column, lines: Column) -> Column:
+        def describe(words: Column, number: Column) -> Column:
+            fields = {"line": F.xxhash64(seed, words), "number": number, "words": F.size(words)}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-        return F.transform(F.split(normal, "\n"), hashes)
+        def sketch(words: Column) -> Column:
+            starts = F.sequence(F.lit(0), F.greatest(F.size(words) - WINDOW_WORDS, F.lit(0)))
+            hashes = F.transform(starts, lambda at: F.xxhash64(seed, *_window(words, at)))
+            return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH_WINDOWS)
 
-    def describe(words: Column, number: Column) -> Column:
-        fields = {"line": F.xxhash64(words), "number": number, "words": F.size(words)}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    def sketch(words: Column) -> Column:
-        def window(at: Column) -> Column:
-            return F.xxhash64(*(F.get(words, at + ahead) for ahead in range(WINDOW_WORDS)))
-
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - WINDOW_WORDS, F.lit(0)))
-        hashes = F.array_distinct(F.transform(starts, window))
-        return F.slice(F.sort_array(hashes), 1, SKETCH_WINDOWS)
-
-    def digest(lines: Column) -> Column:
         filled = F.filter(F.transform(lines, describe), lambda line: line["words"] > 0)
         return F.struct(filled.alias("lines"), let(F.flatten(lines), sketch).alias("sketch"))
 
-    return let(let(F.xxhash64(host), hashed_words), digest)
+    return let(F.xxhash64(host), lambda seed: let(split, lambda lines: digest(seed, lines)))
 
 
 def _with_families(digests: DataFrame, rules: QualityRules) -> DataFrame:
@@ -182,7 +189,10 @@ def _with_families(digests: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _removals(docs: DataFrame, host: Column | str, rules: QualityRules) -> DataFrame:
-    """Per ``document`` that loses lines, their numbers and their count of words."""
+    """Per ``document`` that loses lines, their numbers and their count of words.
+
+    Aggregates are stored before they are joined, which lets adaptive execution split hot keys.
+    """
     digests = docs.select(_document(host).alias("document"), F.inline(F.array(_digest(host))))
     documents = materialize(_with_families(materialize(digests), rules))
     frequent = (
@@ -196,7 +206,7 @@ def _removals(docs: DataFrame, host: Column | str, rules: QualityRules) -> DataF
     lines = documents.select("document", "is_copy", F.inline("lines"))
     removed = F.struct(F.collect_list("number").alias("numbers"), F.sum("words").alias("words"))
     return materialize(
-        look_up(lines, materialize(frequent), ["line"], "inner")
+        lines.join(materialize(frequent), "line")
         .where("NOT (is_copy AND is_owned)")
         .groupBy("document")
         .agg(removed.alias("removed"))

@@ -58,8 +58,8 @@ def cleaned_texts(host, texts, limit):
     for text in texts:
         normal = re.sub("[0-9]+", "0", text.lower())
         lines[text] = [tuple(words_of(line)) for line in normal.split("\n")]
-        words = [spark_hash(seed, word) for word in words_of(normal)]
-        windows = {spark_hash(*words[at : at + 3]) for at in range(max(len(words) - 2, 1))}
+        words = words_of(normal)
+        windows = {spark_hash(seed, *words[at : at + 3]) for at in range(max(len(words) - 2, 1))}
         sketches[text] = sorted(windows)[:SKETCH_WINDOWS]
     holders = Counter(window for sketch in sketches.values() for window in sketch)
     copies = {t for t, s in sketches.items() if sum(holders[w] > 1 for w in s) >= 0.8 * len(s)}
