@@ -1,7 +1,6 @@
 """The shared evaluation of queries against scoring every pair in plain Python."""
 
 import math
-import random
 import re
 from collections import Counter
 

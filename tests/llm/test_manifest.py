@@ -59,7 +59,7 @@ def sources_of(*sizes):
     ]
 
 
-ODD_SOURCES = [document(1, "x", name) for name in ("", "-", "1:-", "￿", "😀", "Web")]
+ODD_SOURCES = [document(1, "x", name) for name in ("", "-", "1:-", "\uffff", "😀", "Web")]
 
 
 @pytest.mark.parametrize(

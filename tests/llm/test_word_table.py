@@ -19,9 +19,9 @@ from tests.support import bag
 
 # Contractions, special tokens, marks that compose, letters that change in length, and odd spaces.
 PARTS = [
-    *"a B é ÿ İ Σ ß J 1 ² . , ! ' 's 'LL | < 漢 😀 \0 ́ ̌ ̸ क़ Ᲊ".split(),
-    *"<|endoftext|> <|ENDOFTEXT|> <|startoftext|> </w> ᄀ ᅡ ߽ the".split(),
-    *" \n\t\x0b\x1c\x85\xa0 ​",
+    *"a B é ÿ İ Σ ß J 1 ² . , ! ' 's 'LL | < 漢 😀 \0 \u0301 \u030c \u0338 क़ \u1c89".split(),
+    *"<|endoftext|> <|ENDOFTEXT|> <|startoftext|> </w> ᄀ ᅡ \u07fd the".split(),
+    *" \n\t\x0b\x1c\x85\xa0\u2000\u200b",
 ]
 
 
