@@ -30,8 +30,8 @@ def test_batch_replaces_all_rows_of_its_keys(table, pairs):
 
 def test_replayed_batch_changes_nothing(spark, tmp_path, pairs):
     log = BatchTable(spark, str(tmp_path), PAIRS)
-    for revision in (0, 1, 1):
-        log.write(revision, pairs(("a", 1)))
+    for batch in (0, 1, 1):
+        log.write(batch, pairs(("a", 1)))
     assert rows_of(log.read()) == [("a", 1), ("a", 1)]
 
 

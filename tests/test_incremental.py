@@ -119,10 +119,10 @@ def test_upsert_ignores_order_stops_and_replays(spark, rough, tmp_path):
     with stop_after_commits(1), pytest.raises(Stop):
         store.apply(data.deliveries())
     store.apply(data.deliveries())
-    revisions = store.estimates.next_batch()
+    batches = store.estimates.next_batch()
     store.apply(data.deliveries())
 
-    assert store.estimates.next_batch() == revisions
+    assert store.estimates.next_batch() == batches
     assert_same_table(store.applied.read(), data.deliveries().select("delivery_id"))
     expected = upsert_flight_estimates(spark, rough).drop("change_type")
     assert_same_table(store.estimates.read(), expected)
