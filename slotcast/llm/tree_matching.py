@@ -16,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 
 from slotcast.llm.dom import Node, tag_of
+from slotcast.llm.furniture import is_suspect
 
 # A weight that has left the cache is computed again.
 CACHED_WEIGHTS = 1 << 16
@@ -118,7 +119,7 @@ class Wrapper:
 class _Shape(NamedTuple):
     """All that the weight of a match depends on. Children are given by their shapes' numbers."""
 
-    tag: str
+    kind: tuple[str, bool]
     label: str
     block_labels: frozenset[str]
     shared_texts: frozenset[str]
@@ -169,7 +170,8 @@ class _Matcher:
         below = tuple([self._number_of[id(child)] for child in children])
         shared = frozenset(texts & self._shared_texts)
         height = 1 + max([self._shapes[number].height for number in below], default=0)
-        shape = _Shape(tag_of(item), item.label, frozenset(labels), shared, below, height)
+        kind = tag_of(item), is_suspect(item)
+        shape = _Shape(kind, item.label, frozenset(labels), shared, below, height)
         number = self._number_of[id(item)] = self._numbers.setdefault(shape, len(self._shapes))
         if number == len(self._shapes):
             self._shapes.append(shape)
@@ -183,7 +185,7 @@ class _Matcher:
             first, second = (self._shapes[number] for number in waiting[-1])
             tall = (set(filter(self._is_tall, shape.children)) for shape in (first, second))
             missing = [pair for pair in product(*tall) if pair not in known]
-            if missing and first.tag == second.tag:
+            if missing and first.kind == second.kind:
                 waiting += missing
             else:
                 pair = waiting.pop()
@@ -196,10 +198,11 @@ class _Matcher:
     def _weigh(self, slot_number: int, node_number: int) -> int:
         """The weight of the best top-down matching of two shapes.
 
-        Roots match if their tags do. Equal names, and blocks like those seen here, add weight.
+        Roots match if their tags do and both or neither are suspects. Equal names, and blocks like
+        those seen here, add weight.
         """
         slot, node = self._shapes[slot_number], self._shapes[node_number]
-        if slot.tag != node.tag:
+        if slot.kind != node.kind:
             return 0
         weight = 1 + 4 * (slot.label == node.label) + len(slot.block_labels & node.block_labels)
         weight += not slot.shared_texts.isdisjoint(node.shared_texts)
