@@ -7,6 +7,11 @@ stretch over more blocks, further tiles compare the rest of them, so a crowded w
 The prefix grows with the table and the passes with the prefix, which holds the chance of missing a
 pair at the threshold under ``1 - recall`` at every size.
 
+Real embeddings lean one way, so unrelated ones agree in most signs and would crowd the buckets. The
+projections are therefore taken around a centre on the way to the mean, and the prefix is lengthened
+by the agreement that remains. Centring also widens the angle of a linked pair; the passes are
+planned for the widest one that the table allows, so the promised recall holds for every pair.
+
 The passes move only sketches. A whole vector goes to a tile only if its sketch is close to another
 there that no earlier pass had in its bucket, so a vector far from all others goes to none.
 
@@ -18,9 +23,9 @@ Other columns are ignored, and an empty table gives an empty result.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
-from itertools import count
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +40,8 @@ from slotcast.session import materialize, task_count
 
 SKETCH_BITS = 256
 KEY_BITS = 32
+# The centres that are considered, as shares of the way from the origin to the mean.
+CENTRE_SHARES = np.linspace(0, 1, 11)
 # The share of the allowed misses that may come from sketches that lie too far apart.
 SCREEN_MISSES = 0.1
 TILE = ("turn", "low", "high")
@@ -51,12 +58,14 @@ class ProjectionSearch:
         recall: The least chance of finding a pair at the threshold; closer pairs have a better one.
         window: Vectors per block, and so the least number of neighbours compared on either side.
         seed: Decides the projections.
+        background: The cosine of unrelated vectors. ``link_embeddings`` measures it.
     """
 
     threshold: float = 0.95
     recall: float = 0.999
     window: int = 512
     seed: int = 42
+    background: float = 0.0
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1 and self.window > 0):
@@ -64,7 +73,13 @@ class ProjectionSearch:
 
     def prefix_bits(self, vectors: int) -> int:
         """The prefix at which buckets hold about one window of vectors."""
-        return min(max(1, (vectors // self.window).bit_length()), KEY_BITS)
+        halvings = (vectors // self.window).bit_length()
+        return min(max(1, round(halvings / -math.log2(self._agreement()))), KEY_BITS)
+
+    def copies(self, vectors: int) -> float:
+        """About how many tiles a sketch is sent to in all passes."""
+        blocks_per_bucket = vectors * self._agreement() ** self.prefix_bits(vectors) / self.window
+        return self.passes(vectors) * (2 + blocks_per_bucket)
 
     def max_distance(self) -> int:
         """The most bits in which two sketches may differ for their vectors to be compared."""
@@ -78,7 +93,7 @@ class ProjectionSearch:
         apart = np.array([1 - math.comb(SKETCH_BITS - d, prefix) / choices for d in distances])
         chances = self._distance_chances()[distances]
         allowed = (1 - SCREEN_MISSES) * (1 - self.recall)
-        return next(passes for passes in count(1) if chances @ apart**passes <= allowed)
+        return bisect_left(range(1 << 62), True, 1, key=lambda n: chances @ apart**n <= allowed)
 
     def key_bits(self, vectors: int) -> np.ndarray:
         """Per pass, the bits of a sketch that make up its key."""
@@ -86,6 +101,10 @@ class ProjectionSearch:
         orders = [random.permutation(SKETCH_BITS) for _ in range(self.passes(vectors))]
         return np.array(orders)[:, :KEY_BITS]
 
+    def _agreement(self) -> float:
+        """The chance that two vectors without a link have the same sign in a projection."""
+        return 1 - math.acos(min(self.background, self.threshold)) / math.pi
+
     def _distance_chances(self) -> np.ndarray:
         """The chance of each Hamming distance between the sketches of a pair at the threshold."""
         flip, bits = math.acos(self.threshold) / math.pi, SKETCH_BITS
@@ -97,6 +116,50 @@ class ProjectionSearch:
 STANDARD_SEARCH = ProjectionSearch()
 
 
+@dataclass(frozen=True)
+class Lean:
+    """The ``mean`` of vectors of length 1, and the ``greatest`` product of one of them with it."""
+
+    mean: np.ndarray
+    greatest: float
+
+    @classmethod
+    def of(cls, vectors: DataFrame, size: int) -> Lean:
+        """Measure all ``size`` embeddings. A task reports one sum per component."""
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                total = _unit_rows(batch["embedding"])[0].sum(0)
+                yield pa.record_batch({"place": np.arange(len(total)), "total": total})
+
+        def products(lists: pa.Array) -> pa.Array:
+            units, _ = _unit_rows(lists)
+            return pa.array(units @ mean[: units.shape[1]])
+
+        parts = vectors.select("embedding").mapInArrow(add_up, "place bigint, total double")
+        totals = parts.groupBy("place").sum("total").toArrow().sort_by("place")
+        # Rounding keeps the order of the additions out of the sketches.
+        mean = np.round(totals[1].to_numpy() / size, 6)
+        greatest = vectors.agg(F.max(F.arrow_udf(products, "double")("embedding"))).first()[0]
+        return cls(mean, greatest or 0.0)
+
+    def plan(self, search: ProjectionSearch, size: int) -> tuple[np.ndarray, ProjectionSearch]:
+        """The centre that needs the fewest copies of a sketch, and the search as seen from it."""
+        square, reach = self.mean @ self.mean, 1 - search.threshold
+        plans = [(0 * self.mean, replace(search, background=square))]
+        for share in CENTRE_SHARES[1:]:
+            # Squared distances of the vectors from the centre.
+            least = 1 - 2 * share * self.greatest + share**2 * square
+            usual = 1 - share * (2 - share) * square
+            if least > 2 * reach:
+                background = (1 - share) ** 2 * square / usual
+                centred = replace(search, threshold=1 - reach / least, background=background)
+                plans.append((share * self.mean, centred))
+        # Where unrelated vectors cannot be told from linked ones, a longer prefix gains nothing.
+        useful = (plan for plan in plans if plan[1].background < plan[1].threshold)
+        return min(useful, key=lambda plan: plan[1].copies(size), default=(0 * self.mean, search))
+
+
 def link_embeddings(rows: DataFrame, search: ProjectionSearch = STANDARD_SEARCH) -> DataFrame:
     """Return each row's ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -113,7 +176,7 @@ def link_embeddings(rows: DataFrame, search: ProjectionSearch = STANDARD_SEARCH)
         rows.where("digest IS NOT NULL")
         .groupBy("digest", "embedding")
         .agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
-        .withColumns({"sketch": _sketches(search.seed), "node": F.monotonically_increasing_id()})
+        .withColumn("node", F.monotonically_increasing_id())
     )
     found = materialize(_compare_windows(vectors, search))
 
@@ -149,9 +212,11 @@ def _is_comparable() -> Column:
 def _compare_windows(vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
     """What all tiles of all passes report."""
     size = vectors.count()
-    key_bits, prefix = search.key_bits(size), search.prefix_bits(size)
-    tiles = _Tiles(key_bits[:, :prefix], search.max_distance(), search.threshold)
-    entries = vectors.select("node", _sort_keys(key_bits).alias("keys"))
+    centre, centred = Lean.of(vectors, size).plan(search, size)
+    sketches = materialize(vectors.select("node", _sketches(centre, search.seed).alias("sketch")))
+    key_bits, prefix = centred.key_bits(size), centred.prefix_bits(size)
+    tiles = _Tiles(key_bits[:, :prefix], centred.max_distance(), search.threshold)
+    entries = sketches.select("node", _sort_keys(key_bits).alias("keys"))
     entries = entries.select("node", F.posexplode_outer("keys").alias("turn", "key"))
     entries = with_rank(entries, "rank", "turn", "key", "node")[0].selectExpr(
         "node",
@@ -167,7 +232,7 @@ def _compare_windows(vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
     partners = "sequence(least(first, greatest(block - 1, 0)), greatest(last, block + 1))"
     members = (
         look_up(entries, crowded, ["turn", "bucket"], "left")
-        .join(vectors.select("node", "sketch"), "node")
+        .join(sketches, "node")
         .selectExpr("*", f"explode({partners}) AS partner")
         .where("partner != block")
         .selectExpr(
@@ -181,8 +246,8 @@ def _compare_windows(vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
     )
     candidates = _per_tile(members, tiles.screen, members.drop("sketch").schema.toDDL())
     reports = "kind int, node bigint, other bigint, links bigint"
-    whole = candidates.join(vectors.select("node", "sketch", "copies", "embedding"), "node")
-    return _per_tile(whole, tiles.verify, reports)
+    whole = vectors.select("node", "copies", "embedding").join(sketches, "node")
+    return _per_tile(candidates.join(whole, "node"), tiles.verify, reports)
 
 
 def _per_tile(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -199,13 +264,18 @@ def _unit_rows(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True), np.diff(offsets)
 
 
-def _sketches(seed: int) -> Column:
+def projection_signs(units: np.ndarray, centre: np.ndarray, seed: int) -> np.ndarray:
+    """On which side of each random plane through ``centre`` the vectors lie."""
+    planes = np.random.default_rng([seed, 0]).normal(size=(len(centre), SKETCH_BITS))
+    return units @ planes[: units.shape[1]] > centre @ planes
+
+
+def _sketches(centre: np.ndarray, seed: int) -> Column:
     """The signs of the random projections of ``embedding``, packed into bytes."""
 
     def project(lists: pa.Array) -> pa.Array:
         units, _ = _unit_rows(lists)
-        planes = np.random.default_rng([seed, 0]).normal(size=(units.shape[1], SKETCH_BITS))
-        packed = pa.py_buffer(np.packbits(units @ planes > 0))
+        packed = pa.py_buffer(np.packbits(projection_signs(units, centre, seed)))
         fixed = pa.Array.from_buffers(pa.binary(SKETCH_BITS // 8), len(units), [None, packed])
         return fixed.cast(pa.binary())
 

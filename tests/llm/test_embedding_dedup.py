@@ -5,7 +5,13 @@ import math
 import numpy as np
 import pytest
 
-from slotcast.llm.embedding_dedup import SKETCH_BITS, ProjectionSearch, link_embeddings
+from slotcast.llm.embedding_dedup import (
+    SKETCH_BITS,
+    Lean,
+    ProjectionSearch,
+    link_embeddings,
+    projection_signs,
+)
 from slotcast.llm.queries import embedding_groups
 from tests.llm.support import frame, least_reachable, write_corpus
 from tests.support import bag
@@ -30,6 +36,54 @@ def test_links_equal_brute_force_even_in_a_group_far_wider_than_the_window(spark
     assert bag(found) == bag(brute_force(vectors))
 
 
+def unit(vectors):
+    return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
+
+
+def at_cosine(units, cosine, random):
+    noise = random.normal(size=units.shape)
+    across = unit(noise - (noise * units).sum(1, keepdims=True) * units)
+    return cosine * units + math.sqrt(1 - cosine**2) * across
+
+
+def leaning(size, random):
+    """Unrelated vectors whose mean cosine is 0.7."""
+    return at_cosine(np.tile(unit(np.ones(64)), (size, 1)), math.sqrt(0.7), random)
+
+
+def test_links_equal_brute_force_among_vectors_that_lean_one_way(spark):
+    random = np.random.default_rng(1)
+    lone = leaning(400, random)
+    near = [at_cosine(lone[:80], cosine, random) for cosine in (0.949, 0.951)]
+    vectors = np.vstack([lone, *near]).astype(np.float32)
+    rows = frame(spark, list(enumerate(vectors.tolist())), "embeddings")
+    found = link_embeddings(rows, ProjectionSearch(window=96, recall=0.9999))
+    assert bag(found) == bag(brute_force(vectors))
+
+
+def test_leaning_vectors_do_not_crowd_the_buckets_and_pairs_still_meet():
+    random, search = np.random.default_rng(2), ProjectionSearch(window=32)
+    lone = leaning(30_000, random)
+    units = np.vstack([lone, at_cosine(lone[:2000], search.threshold, random)])
+    mean, size = units.mean(0), len(units)
+
+    def copies_and_recall(centre, plan):
+        signs, prefix = projection_signs(units, centre, plan.seed), plan.prefix_bits(size)
+        buckets = [signs[:, bits[:prefix]] @ 2 ** np.arange(prefix) for bits in plan.key_bits(size)]
+        sizes = np.concatenate([np.unique(keys, return_counts=True)[1] for keys in buckets])
+        met = np.any([keys[:2000] == keys[-2000:] for keys in buckets], axis=0)
+        screened = (signs[:2000] != signs[-2000:]).sum(1) <= plan.max_distance()
+        return sizes @ np.maximum(2, sizes / plan.window) / size, np.mean(met & screened)
+
+    copies, recall = copies_and_recall(*Lean(mean, (units @ mean).max()).plan(search, size))
+    assert recall > 0.995
+    assert copies < copies_and_recall(0 * mean, search)[0] * 0.7
+
+
+def test_no_vectors_give_no_rows(spark):
+    assert link_embeddings(frame(spark, [], "embeddings")).isEmpty()
+
+
 def test_odd_vectors_link_with_nothing(spark, tmp_path):
     unlinked = [None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [
