@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.cycles import bucket_of
+from slotcast.functions.times import day_of
+from slotcast.operators.joins import look_up
 from slotcast.operators.series import fill_gaps
 from slotcast.schemas import FLIGHT, MOVEMENT_SERIES
 
+FILED_DAY = ["airport", "file_date"]
+MOVED_DAY = ["airport", "moved_on"]
+
 
 def reported_movements(reports: DataFrame, *carried: str) -> DataFrame:
     """One row per valid time in a report, with its ``direction`` and ``moved_at``; repeats stay."""
@@ -45,6 +50,27 @@ def count_movements(reports: DataFrame, max_gap_days: int | None = None) -> Data
     return fill_movement_gaps(count_occupied_buckets(reports), max_gap_days)
 
 
+def movement_days(reports: DataFrame) -> DataFrame:
+    """Per airport and ``file_date``, each day ``moved_on`` which one of its movements falls."""
+    movements = reported_movements(reports, "file_date")
+    return movements.selectExpr(*FILED_DAY, f"{day_of('moved_at')} AS moved_on").distinct()
+
+
+def recount_days(counts: DataFrame, reports: DataFrame, days: DataFrame) -> DataFrame:
+    """Movement ``counts`` in which some ``days``, by airport and ``moved_on``, are counted anew.
+
+    ``reports`` must hold every movement of these days, and may hold others. Series grow and shrink
+    with their occupied buckets, as if all days had been counted.
+    """
+
+    def by_day(buckets: DataFrame, how: str) -> DataFrame:
+        dated = buckets.selectExpr("*", f"{day_of('bucket_start')} AS moved_on")
+        return look_up(dated, days, MOVED_DAY, how).drop("moved_on")
+
+    kept = by_day(counts.where("movements > 0"), "anti")
+    return fill_movement_gaps(kept.unionByName(by_day(count_occupied_buckets(reports), "semi")))
+
+
 def pooled_movements(reports: DataFrame) -> DataFrame:
     """The movements without repeats, also where a repeat came in the other split."""
     return reported_movements(reports).drop("split").dropDuplicates()

@@ -20,11 +20,12 @@ from slotcast.operators.deliveries import (
 )
 from slotcast.operators.joins import look_up
 from slotcast.operators.landing import landed_rows
-from slotcast.schemas import FEEDS, Feed
+from slotcast.operators.movements import movement_days
+from slotcast.schemas import FEEDS, RUNWAYS, Feed
 from slotcast.session import materialize, run_together, work_folder
+from slotcast.sources.batch_tables import PER_AIRPORT_GROUP, BatchTable, per_day
 from slotcast.sources.csv_files import IS_FILE_LINE
-from slotcast.sources.feeds import landed_table, union_all
-from slotcast.sources.batch_tables import PER_AIRPORT_GROUP, BatchTable
+from slotcast.sources.feeds import landed_table, parse_landed, union_all
 from slotcast.sources.tables import Table
 
 APPLIED = Table(
@@ -37,6 +38,17 @@ APPLIED = Table(
         "merge_no": "int",
     },
 )
+MOVEMENT_DAY_COLUMNS = {"airport": "string", "file_date": "date", "moved_on": "date"}
+
+
+def _division(feed: Feed) -> tuple[str, str]:
+    """The column by which a feed is divided, and its section.
+
+    Reports are recounted by day. A flight's messages compete across days, so they go by airport.
+    """
+    if feed == RUNWAYS:
+        return "file_date", per_day("file_date")
+    return "airport", PER_AIRPORT_GROUP
 
 
 class LandedStore:
@@ -51,23 +63,27 @@ class LandedStore:
     def __init__(self, spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS) -> None:
         table = partial(BatchTable, spark, folder)
         self._spark = spark
-        self._copies = {feed: table(landed_table(feed), (), PER_AIRPORT_GROUP) for feed in feeds}
+        self._copies = {feed: table(landed_table(feed), (), _division(feed)[1]) for feed in feeds}
         self._delivered = {
             feed: table(
                 Table(f"delivered_{feed.table}", {**feed.columns, "delivery_id": "bigint"}),
-                ["airport", "delivery_id"],
-                PER_AIRPORT_GROUP,
+                ["airport", "file_date", "delivery_id"],
+                _division(feed)[1],
             )
             for feed in feeds
         }
+        self._landed_days = table(Table("landed_movement_days", MOVEMENT_DAY_COLUMNS))
+        self._delivered_days = table(Table("delivered_movement_days", MOVEMENT_DAY_COLUMNS))
         self.applied = table(APPLIED, ["delivery_id"])
         self.rejected = table(REJECTED_DELIVERIES, ["delivery_id"])
 
     def initialize(self, data: Dataset) -> None:
         """Start from a copy of the landed tables, unless the store has been started."""
         landed = data.landed(*self._copies)
-        copies = (partial(table.write, 0, landed[feed]) for feed, table in self._copies.items())
-        run_together(self._spark, *copies)
+        added = {table: landed[feed] for feed, table in self._copies.items()}
+        if RUNWAYS in landed:
+            added[self._landed_days] = movement_days(parse_landed(landed[RUNWAYS], RUNWAYS))
+        run_together(self._spark, *(partial(each.write, 0, rows) for each, rows in added.items()))
 
     def merge(self, deliveries: DataFrame) -> None:
         """Take in those ``deliveries`` that are not applied yet, and report what is rejected."""
@@ -78,6 +94,8 @@ class LandedStore:
         added = {self.rejected: rejected_lines(lines)}
         for feed, table in self._delivered.items():
             added[table] = landed_rows(lines.where(IS_ACCEPTABLE), feed)
+            if feed == RUNWAYS:
+                added[self._delivered_days] = movement_days(parse_landed(added[table], feed))
         commits = (partial(each.write, each.next_batch(), rows) for each, rows in added.items())
         run_together(self._spark, *commits)
         merge_no = self.applied.next_batch()
@@ -88,19 +106,28 @@ class LandedStore:
         """The files that count: the newest acceptable version of each path."""
         return newest_files(self.applied.read().where("acceptable"))
 
-    def read(self, *feeds: Feed, airports: DataFrame | None = None) -> dict[Feed, DataFrame]:
-        """Some or all feeds as they are now, for all airports or a stored table of some.
+    def movement_days(self) -> DataFrame:
+        """The days ``moved_on`` that any version of an airport's ``file_date`` has reported.
+
+        Rows are filed late and early by no fixed limit, so only this says where a day's reports
+        lie. Rows may repeat.
+        """
+        return self._landed_days.read().unionByName(self._delivered_days.read())
+
+    def read(self, *feeds: Feed, only: DataFrame | None = None) -> dict[Feed, DataFrame]:
+        """Some or all feeds as they are now. Later merges do not change these DataFrames.
 
-        Later merges do not change these DataFrames.
+        ``only`` is a stored table that names an ``airport`` per row, and perhaps a ``file_date``.
         """
         feeds, files = feeds or tuple(self._copies), materialize(self.files())
-        sections = None if airports is None else self._copies[feeds[0]].sections_of(airports)
 
         def merged(feed: Feed) -> DataFrame:
             tables = self._copies[feed], self._delivered[feed]
+            is_pruned = only is not None and _division(feed)[0] in only.columns
+            sections = self._copies[feed].sections_of(only) if is_pruned else None
             stored = (table.read(sections=sections) for table in tables)
             rows = replace_days(*stored, files, feed)
-            return rows if airports is None else look_up(rows, airports, ["airport"], "semi")
+            return rows if only is None else look_up(rows, only, only.columns, "semi")
 
         return {feed: merged(feed) for feed in feeds}
 

@@ -4,6 +4,9 @@ Airports do not influence each other, so only those with new files are recompute
 that differ are written. A table's batch 0 is built from the landed feeds, and its batch ``n``
 holds the effect of a ``LandedStore``'s first ``n`` merges. So a refresh takes effect at once or not
 at all, and a second one finds nothing to do.
+
+Movements are recounted only for the days that a new file, or the one it replaces, reports on, and
+only the files that report on these days are read.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from slotcast.functions.values import count_true
 from slotcast.operators.changes import as_batch, find_changes
 from slotcast.operators.features import build_features
 from slotcast.operators.joins import look_up
-from slotcast.operators.movements import count_movements
+from slotcast.operators.movements import FILED_DAY, MOVED_DAY, count_movements, recount_days
 from slotcast.plans.merge import LandedStore
 from slotcast.schemas import (
     BUCKET_KEY,
@@ -34,8 +37,8 @@ from slotcast.schemas import (
     Feed,
 )
 from slotcast.session import materialize, run_together, work_folder
-from slotcast.sources.feeds import Feeds
 from slotcast.sources.batch_tables import PER_AIRPORT_GROUP, BatchTable
+from slotcast.sources.feeds import Feeds
 from slotcast.sources.tables import Table
 
 
@@ -55,20 +58,23 @@ def _catch_up(
     table: BatchTable,
     store: LandedStore,
     feeds: Sequence[Feed],
-    build: Callable[[Feeds], DataFrame],
+    rebuild: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Rebuild the airports with files of ``feeds`` in the merges that ``table`` has not seen."""
+    """Rebuild the airports with files of ``feeds`` in the merges that ``table`` has not seen.
+
+    ``rebuild`` gets these airports' stored rows, and the airport and ``file_date`` of the files.
+    """
     unseen = range(table.next_batch() - 1, store.applied.next_batch())
     nothing = table.read(sections=[])
     if not unseen:
         return find_changes(nothing, nothing, table.key)
     files = store.applied.read().where(f"acceptable AND merge_no >= {unseen.start}")
     files = files.where(F.col("feed").isin([feed.name for feed in feeds]))
-    airports = materialize(files.select("airport").distinct())
+    filed = materialize(files.select(*FILED_DAY).distinct())
+    airports = filed.select("airport").distinct()
     stored = table.read(sections=table.sections_of(airports))
     stored = look_up(stored, airports, ["airport"], "semi")
-    rebuilt = build(Feeds.parse(store.read(*feeds, airports=airports)))
-    changes = materialize(find_changes(stored, rebuilt, table.key))
+    changes = materialize(find_changes(stored, rebuild(stored, filed), table.key))
     table.write(unseen.start + 1, as_batch(changes, table.key))
     for merge_no in unseen[1:]:
         table.write(merge_no + 1, nothing)
@@ -76,9 +82,16 @@ def _catch_up(
 
 
 def refresh_movements(table: BatchTable, store: LandedStore) -> DataFrame:
-    """Recount the airports with new runway files, and return the buckets that changed."""
-    changes = _catch_up(table, store, [RUNWAYS], lambda feeds: count_movements(feeds.reports()))
-    return changes.selectExpr(
+    """Recount the days that new runway files bear on, and return the buckets that changed."""
+
+    def recount(stored: DataFrame, filed: DataFrame) -> DataFrame:
+        index = store.movement_days()
+        days = materialize(look_up(index, filed, FILED_DAY, "semi").select(*MOVED_DAY).distinct())
+        holders = look_up(index, days, MOVED_DAY, "semi").select(*FILED_DAY).distinct()
+        reports = Feeds.parse(store.read(RUNWAYS, only=materialize(holders))).reports()
+        return recount_days(stored, reports, days)
+
+    return _catch_up(table, store, [RUNWAYS], recount).selectExpr(
         *MOVEMENT_KEY,
         "change_type",
         "old.movements AS old_movements",
@@ -94,7 +107,8 @@ def refresh_features(
 ) -> DataFrame:
     """Rebuild the features of the airports with new files, and return the rows that changed."""
 
-    def build(feeds: Feeds) -> DataFrame:
+    def build(_: DataFrame, filed: DataFrame) -> DataFrame:
+        feeds = Feeds.parse(store.read(only=materialize(filed.select("airport").distinct())))
         return build_features(feeds.messages(), feeds.reports(), requests, options)
 
     compared = [*FEATURES, LABEL]

@@ -1,6 +1,7 @@
 """Jobs that update stored tables end where a full rebuild does."""
 
 from collections import defaultdict
+from datetime import date
 from functools import partial
 from unittest import mock
 
@@ -201,6 +202,46 @@ def test_files_may_be_applied_one_at_a_time_in_any_order(spark, dataset, tmp_pat
     parse.assert_not_called()
 
 
+def test_a_corrected_day_reads_only_the_files_that_report_on_it(spark, dataset, tmp_path):
+    def filed(day: int, gufi: str, arrival: str) -> tuple:
+        return gufi, f"2024-01-{arrival}:00", "", "", "KAAA", "train", date(2024, 1, day)
+
+    header, name = ",".join(RUNWAYS.header), "KAAA_2024-01-02.runways_data_set.csv"
+    data = dataset(
+        runway_reports=[
+            filed(1, "far", "01 09:00"),
+            filed(2, "repeated", "02 09:00"),
+            filed(2, "wild", "20 09:00"),
+            filed(5, "far", "05 09:00"),
+            filed(9, "repeated", "02 09:00"),
+            filed(9, "late", "02 09:05"),
+            filed(9, "late", "05 09:05"),
+        ],
+        daily_files=[
+            delivery(1, name, header, "repeated,2024-01-02 09:00:00,,", "new,2024-01-02 09:10:00,,")
+        ],
+    )
+    merged = write_folder(tmp_path / "merged", **brute_force.merged_tables(data.folder))
+    folder = tmp_path / "store"
+    store = LandedStore(spark, str(folder), [RUNWAYS])
+    table = refresh.movement_store(spark, str(folder))
+    store.initialize(data)
+    table.write(0, count_movements(data.reports()))
+    store.merge(data.deliveries())
+
+    # The days that must not be read are damaged for the test, so that a read of them fails.
+    for day in (1, 5):
+        section = (date(2024, 1, day) - date(1970, 1, 1)).days
+        (file,) = folder.glob(f"{RUNWAYS.table}.parquet/batch=0/section={section}/part-*")
+        file.write_bytes(b"not Parquet")
+    changes = refresh.refresh_movements(table, store)
+
+    updated = changes.where("change_type = 'updated'")
+    assert rows_of(updated, "old_movements", "new_movements") == [(2, 3)]
+    assert changes.where("change_type = 'deleted'").count() == 15 * 96
+    assert_same_table(table.read(), run_sql("movement_counts", merged))
+
+
 def test_compact_tables_give_the_same_estimates_and_counts(spark, rough, tmp_path):
     data = Dataset(spark, rough)
     compact_feeds(data, str(tmp_path))
