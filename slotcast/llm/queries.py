@@ -27,7 +27,7 @@ from slotcast.llm.simhash import near_duplicate_groups
 from slotcast.llm.stages import MIN_QUALITY, pack_sequences, with_quality
 from slotcast.llm.unigrams import fit_unigrams
 from slotcast.llm.vocabulary import load_vocabulary
-from slotcast.llm.word_table import decode_documents, encode_documents
+from slotcast.llm.word_table import encode_and_decode
 from slotcast.llm.word_tokenizer import WordTokenizer
 
 
@@ -146,10 +146,12 @@ def word_token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of word-level tokens, and digests of its ids and of their pieces."""
     tokenizer = WordTokenizer.load(WORD_TOKENIZER)
     spelled = F.replace(F.btrim(F.to_json("ids"), F.lit("[]")), F.lit(","), F.lit(" "))
-    encoded = encode_documents(Corpus(spark, folder).documents(), tokenizer).withColumns(
-        {"n_tokens": F.size("ids").cast("bigint"), "ids_sha256": F.sha2(spelled, 256)}
+    decoded = encode_and_decode(
+        Corpus(spark, folder).documents(),
+        tokenizer,
+        n_tokens=F.size("ids").cast("bigint"),
+        ids_sha256=F.sha2(spelled, 256),
     )
-    decoded = decode_documents(encoded, tokenizer)
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 

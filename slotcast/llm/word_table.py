@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -50,6 +50,22 @@ _BLOCKS = """block bigint, slot int, word string,
 
 def encode_documents(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
     """Return each row's ``doc_id`` and the ``ids`` of its ``text``."""
+    return _encode_blocks(docs, tokenizer).where("id IS NULL").drop("id")
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: WordTokenizer, **kept: Column) -> DataFrame:
+    """Return each row's ``doc_id``, the columns ``kept`` of its ``ids``, and these ids ``decoded``.
+
+    This equals ``decode_documents`` after ``encode_documents``, with one Python process less per
+    task, because a block already knows which ids it must send through the join.
+    """
+    row = F.struct("doc_id", "ids", *(column.alias(name) for name, column in kept.items()))
+    blocks = _encode_blocks(docs, tokenizer)
+    return _decode(blocks.select("id", F.when(F.isnull("id"), row).alias("row")), tokenizer)
+
+
+def _encode_blocks(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
+    """Block by block, a row for each distinct ``id`` and then one for each document."""
     spark = docs.sparkSession
     by_block, by_word = (Buckets((key,), task_count(spark)) for key in ("block", "word"))
     words = matches_of(text_or_empty(), WORD).alias("words")
@@ -67,7 +83,7 @@ def encode_documents(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
     def place_ids(own_positions: pa.Table, own_slots: pa.Table) -> pa.Table:
         return _place_ids(own_positions, own_slots, tokenizer.id_type)
 
-    return paired.applyInArrow(place_ids, "doc_id bigint, ids array<int>")
+    return paired.applyInArrow(place_ids, "id int, doc_id bigint, ids array<int>")
 
 
 def encode_words(words: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
@@ -89,15 +105,19 @@ def decode_documents(rows: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
     ahead of the first row that needs it. The table of pieces has the size of the vocabulary and is
     broadcast, so that order is kept and nothing is shuffled.
     """
-    ids, texts = zip(*tokenizer.pieces.items())
-    table = pa.table({"id": pa.array(ids, pa.int32()), "piece": texts})
-    pieces = rows.sparkSession.createDataFrame(table)
     rows = rows.drop("decoded").withColumn("ids", F.col("ids").try_cast("array<int>"))
     packed = rows.select(F.lit(None).cast("int").alias("id"), F.struct("*").alias("row"))
-    announced = packed.mapInArrow(_announce_ids, packed.schema.toNullable())
+    return _decode(packed.mapInArrow(_announce_ids, packed.schema.toNullable()), tokenizer)
+
+
+def _decode(announced: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
+    """Decode each ``row``, given that every ``id`` in it has come before in the same task."""
+    ids, texts = zip(*tokenizer.pieces.items())
+    table = pa.table({"id": pa.array(ids, pa.int32()), "piece": texts})
+    pieces = announced.sparkSession.createDataFrame(table)
     joined = announced.join(F.broadcast(pieces), "id", "left")
-    schema = StructType(rows.drop("ids").schema.toNullable().fields).add("decoded", StringType())
-    return joined.mapInArrow(_join_pieces, schema)
+    carried = announced.select("row.*").drop("ids").schema.toNullable()
+    return joined.mapInArrow(_join_pieces, StructType(carried.fields).add("decoded", StringType()))
 
 
 def _list_offsets(lists: pa.Array) -> np.ndarray:
@@ -125,18 +145,25 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         ]
         rows = pa.concat_tables(parts, promote_options="default")
         yield from rows.add_column(0, "block", pa.repeat(block, len(rows))).to_batches()
+        pa.default_memory_pool().release_unused()
 
 
 def _place_ids(docs: pa.Table, slots: pa.Table, id_type: np.dtype) -> pa.Table:
-    """The ids of a block's documents, given the ids of each of its slots."""
+    """A block's distinct ids and the ids of its documents, given the ids of each of its slots."""
+    pa.default_memory_pool().release_unused()
     ids_by_slot = slots.sort_by("slot")["ids"].combine_chunks()
+    distinct = np.flatnonzero(np.bincount(flat_bytes(ids_by_slot)[0].view(id_type)))
     planes, lists = docs["slots"].combine_chunks().flatten(), []
     for rows in _stretches(flat_bytes(planes[0])[1]):
         digits, (first_words, *_) = zip(*(flat_bytes(plane[rows]) for plane in planes))
         packed, starts = flat_bytes(ids_by_slot.take(np.stack(digits, axis=1).view("<i4").ravel()))
         ids = packed.view(id_type).astype(np.int32)
         lists.append(list_array(ids, starts[first_words] // id_type.itemsize))
-    return pa.table({"doc_id": docs["doc_id"], "ids": pa.chunked_array(lists)})
+    parts = [
+        pa.table({"id": distinct.astype(np.int32)}),
+        pa.table({"doc_id": docs["doc_id"], "ids": pa.chunked_array(lists)}),
+    ]
+    return pa.concat_tables(parts, promote_options="default")
 
 
 def _announce_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +181,9 @@ def _announce_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known = pa.record_batch({"id": pa.array([], pa.int32()), "piece": pa.array([], pa.string())})
     for batch in batches:
-        known = pa.concat_batches([known, batch.select(["id", "piece"]).drop_null()])
+        joined = batch.select(["id", "piece"]).drop_null()
+        is_new = pc.invert(pc.is_in(joined["id"], value_set=known["id"]))
+        known = pa.concat_batches([known, joined.filter(is_new)])
         rows = pa.RecordBatch.from_struct_array(batch["row"].drop_null())
         for part in (rows[stretch] for stretch in _stretches(_list_offsets(rows["ids"]))):
             places = pc.index_in(part["ids"].flatten(), value_set=known["id"])
