@@ -45,13 +45,17 @@ def assign_split(buckets: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def forecast_grid(
-    expected: DataFrame, requests: DataFrame, max_gap_days: int | None = None
+    expected: DataFrame,
+    requests: DataFrame,
+    max_gap_days: int | None = None,
+    keep_block: bool = False,
 ) -> DataFrame:
     """Turn the occupied buckets of ``count_expected`` into all forecast buckets, with their split.
 
     Input hours are dropped only after gap filling, so an estimate in one still extends a span.
+    ``keep_block`` passes on the ``block`` by which ``fill_gaps`` has partitioned the rows.
     """
-    dense = fill_gaps(expected, ["airport"], COUNTS, max_gap_days)
+    dense = fill_gaps(expected, ["airport"], COUNTS, max_gap_days, keep_block)
     forecast_buckets = dense.where(f"NOT {in_input_hour('bucket_start')}")
     return assign_split(forecast_buckets, requests).selectExpr(
         *BUCKET_KEY,
@@ -59,4 +63,5 @@ def forecast_grid(
         *COUNTS,
         "hour(bucket_start) AS hour_of_day",
         f"{quarter_of('bucket_start')} AS minute_interval",
+        *(["block"] if keep_block else []),
     )

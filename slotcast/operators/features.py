@@ -61,9 +61,13 @@ def add_neighbours(buckets: DataFrame, within_cycle: bool = False) -> DataFrame:
     By default a cycle's last bucket neither has nor is a next one, so the bucket before it looks
     into the following cycle; likewise for the first bucket and previous ones. ``within_cycle``
     takes the plain neighbours inside the cycle instead.
+
+    Buckets that still have the ``block`` of their gap filling are not shuffled again.
     """
+    is_cut = "block" in buckets.columns
     if within_cycle:
-        cycle = f"OVER (PARTITION BY {', '.join(CYCLE_KEY)} ORDER BY bucket_start)"
+        key = [*CYCLE_KEY, "block"] if is_cut else CYCLE_KEY
+        cycle = f"OVER (PARTITION BY {', '.join(key)} ORDER BY bucket_start)"
         return buckets.selectExpr(
             "*",
             *(f"lead({count}) {cycle} AS next_{count}" for count in COUNTS),
@@ -80,7 +84,8 @@ def add_neighbours(buckets: DataFrame, within_cycle: bool = False) -> DataFrame:
     neighbours = (
         f"{off_edge(side, f'{side}.{name}')} AS {side}_{name}" for side in sides for name in COUNTS
     )
-    return series.add(series.cut(buckets), **sides).selectExpr(*buckets.columns, *neighbours)
+    blocks = series.adopt(buckets) if is_cut else series.cut(buckets)
+    return series.add(blocks, **sides).selectExpr(*buckets.columns, *neighbours)
 
 
 def _actuals_per_cycle(counts: DataFrame) -> DataFrame:
@@ -154,7 +159,7 @@ def build_features(
     """The feature table for both splits and all airports, as one lazy plan over the feeds."""
     expected = count_expected(choose_estimates(messages, options))
     return assemble_features(
-        forecast_grid(expected, requests, options.max_gap_days),
+        forecast_grid(expected, requests, options.max_gap_days, keep_block=True),
         count_occupied_buckets(reports),
         options.within_cycle,
     )

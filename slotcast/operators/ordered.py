@@ -83,11 +83,14 @@ class BlockedWindow:
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Add ``block`` and shuffle by it: the rows' only shuffle, however many passes follow."""
-        block_key = [*self.keys, "block"]
-        # Stating that the keys are present keeps all readers of this shuffle identical, so that
-        # Spark runs it once.
-        present = " AND ".join(f"{key} IS NOT NULL" for key in block_key)
-        return rows.selectExpr("*", f"{self.block} AS block").where(present).repartition(*block_key)
+        blocks = self.adopt(rows.selectExpr("*", f"{self.block} AS block"))
+        return blocks.repartition(*self.keys, "block")
+
+    def adopt(self, blocks: DataFrame) -> DataFrame:
+        """Like ``cut`` without its shuffle, for rows that come partitioned by their ``block``."""
+        # Stating that the keys are present keeps all readers of the rows' shuffle identical, so
+        # that Spark runs it once.
+        return blocks.where(" AND ".join(f"{key} IS NOT NULL" for key in [*self.keys, "block"]))
 
     def add(self, blocks: DataFrame, **values: Running) -> DataFrame:
         """Add one column per named running value to rows that have been ``cut``."""

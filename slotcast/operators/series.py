@@ -25,12 +25,15 @@ def fill_gaps(
     keys: Sequence[str],
     counts: Sequence[str],
     max_gap_days: int | None = None,
+    keep_block: bool = False,
 ) -> DataFrame:
     """Add the empty buckets that lie within the span of at least one of the ``counts``.
 
     ``occupied`` has one row per ``keys`` and ``bucket_start``. A count's span runs from its first
     to its last positive bucket. Every row emits the zeros up to its successor, so no calendar has
-    to be joined. A long gap is first cut into blocks, which different tasks then fill.
+    to be joined. A long gap is first cut at the edges of calendar blocks, which different tasks
+    then fill. With ``keep_block`` the result names each row's ``SERIES_BLOCK`` as ``block``. It is
+    partitioned by ``keys`` and that, so windows within a block need not shuffle the filled rows.
 
     The job fails on a gap of more than ``max_gap_days``, if given.
     """
@@ -54,15 +57,18 @@ def fill_gaps(
         allowed = f"empty_buckets <= {max_gap_days * BUCKETS_PER_DAY}"
         gaps = gaps.where(f"assert_true({allowed}, {complaint}) IS NULL")
     block_steps = DAYS_PER_BLOCK * BUCKETS_PER_DAY
-    first_steps = f"sequence(0, empty_buckets, {block_steps})"
-    last_step = f"least(first_step + {block_steps - 1}, empty_buckets)"
-    return (
-        gaps.selectExpr("*", f"explode({first_steps}) AS first_step")
-        .repartition(task_count(occupied.sparkSession), *keys, "first_step")
-        .selectExpr("*", f"explode(sequence(first_step, {last_step})) AS step")
-        .selectExpr(
-            *keys,
-            f"{plus_seconds('bucket_start', f'step * {BUCKET}')} AS bucket_start",
-            *(f"if(step = 0, {count}, 0) AS {count}" for count in counts),
-        )
+    blocks = f"sequence(bucket_no DIV {block_steps}, (bucket_no + empty_buckets) DIV {block_steps})"
+    to_block = f"block * {block_steps} - bucket_no"
+    steps = f"greatest({to_block}, 0), least({to_block} + {block_steps - 1}, empty_buckets)"
+    filled = (
+        gaps.selectExpr("*", f"{period_no('bucket_start', BUCKET)} AS bucket_no")
+        .selectExpr("*", f"explode({blocks}) AS block")
+        .repartition(task_count(occupied.sparkSession), *keys, "block")
+        .selectExpr("*", f"explode(sequence({steps})) AS step")
+    )
+    return filled.selectExpr(
+        *keys,
+        f"{plus_seconds('bucket_start', f'step * {BUCKET}')} AS bucket_start",
+        *(f"if(step = 0, {count}, 0) AS {count}" for count in counts),
+        *(["block"] if keep_block else []),
     )

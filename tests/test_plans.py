@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotcast.dataset import Dataset
+from slotcast.operators.counts import count_expected, forecast_grid
 from slotcast.operators.deliveries import merge_deliveries
 from slotcast.operators.estimates import latest_estimates
 from slotcast.operators.features import add_calendar, add_neighbours
@@ -63,6 +64,17 @@ def test_a_series_stretched_over_decades_is_spread_over_tasks(spark, dataset, tm
     assert_same_table(stored, run_sql("feature_table", data.folder))
 
 
+@pytest.mark.parametrize("within_cycle", [False, True])
+def test_neighbours_reuse_the_partitioning_of_gap_filling(dataset, within_cycle):
+    wild = message("B", "00:20", "2023-01-01 01:20:00")
+    data = dataset(tfm_messages=[message("A", "00:10", "01:20"), wild])
+    grid = forecast_grid(count_expected(data.estimates()), data.requests(), keep_block=True)
+    shared = add_neighbours(add_calendar(grid), within_cycle).drop("block")
+    by_block = re.findall(r"- Exchange hashpartitioning.*(?:block|anchor)#", executed_plan(shared))
+    assert len(by_block) == 1
+    assert_same_table(shared, add_neighbours(add_calendar(grid.drop("block")), within_cycle))
+
+
 def test_estimates_take_one_shuffle_after_a_partial_aggregation(spark, small):
     plan = executed_plan(Dataset(spark, small).estimates())
     assert plan.count("Exchange") == 1 and "Join" not in plan
