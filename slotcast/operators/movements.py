@@ -26,20 +26,28 @@ def reported_movements(reports: DataFrame, *carried: str) -> DataFrame:
     ).where("moved_at IS NOT NULL")
 
 
-def count_occupied_buckets(reports: DataFrame) -> DataFrame:
-    """Movements per airport, split, direction and bucket that has any.
+def distinct_movements(reports: DataFrame) -> DataFrame:
+    """Each split's movements without repeats. A flight reported with two times has two."""
+    return reported_movements(reports).dropDuplicates()
 
-    Repeats count once, but a flight reported with two different times counts twice.
-    """
+
+def count_per_bucket(movements: DataFrame) -> DataFrame:
+    """The number of ``movements`` per airport, split, direction and bucket that has any."""
     return (
-        reported_movements(reports)
-        .dropDuplicates()
-        .selectExpr(*MOVEMENT_SERIES, f"{bucket_of('moved_at')} AS bucket_start")
+        movements.selectExpr(*MOVEMENT_SERIES, f"{bucket_of('moved_at')} AS bucket_start")
         .groupBy(*MOVEMENT_SERIES, "bucket_start")
         .agg(F.expr("count(*) AS movements"))
     )
 
 
+def count_occupied_buckets(reports: DataFrame) -> DataFrame:
+    """Movements per airport, split, direction and bucket that has any.
+
+    Repeats count once, but a flight reported with two different times counts twice.
+    """
+    return count_per_bucket(distinct_movements(reports))
+
+
 def fill_movement_gaps(occupied: DataFrame, max_gap_days: int | None = None) -> DataFrame:
     """Complete each movement series with zeros between its first and its last occupied bucket."""
     return fill_gaps(occupied, MOVEMENT_SERIES, ["movements"], max_gap_days)

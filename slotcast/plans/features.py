@@ -17,7 +17,12 @@ from slotcast.functions import exprs
 from slotcast.operators.counts import choose_estimates, count_expected, forecast_grid
 from slotcast.operators.estimates import anchored_estimates
 from slotcast.operators.features import assemble_features
-from slotcast.operators.movements import count_occupied_buckets, fill_movement_gaps
+from slotcast.operators.movements import (
+    count_occupied_buckets,
+    count_per_bucket,
+    distinct_movements,
+    fill_movement_gaps,
+)
 from slotcast.operators.validation import MALFORMED_COUNTERS, count_malformed_cells, survey_flights
 from slotcast.schemas import (
     COUNTS,
@@ -28,7 +33,7 @@ from slotcast.schemas import (
     UNLABELLED_COLUMNS,
 )
 from slotcast.session import materialize, run_together, work_folder
-from slotcast.sources.feeds import Feeds, union_all
+from slotcast.sources.feeds import FlightSource, union_all
 from slotcast.sources.recipes import Recipe
 from slotcast.sources.tables import Table
 from slotcast.sources.template import scan_template, write_template
@@ -108,21 +113,35 @@ def read_features(spark: SparkSession, folder: str, file_format: str = "parquet"
     return train.unionByName(test, allowMissingColumns=True)
 
 
+def reduce_flights(
+    feeds: FlightSource, options: FeatureOptions = STANDARD_FEATURES
+) -> tuple[DataFrame, DataFrame]:
+    """The flights' estimates, and the movements of each occupied bucket.
+
+    This is all the work of the stage that grows with the feeds. Where these are bucketed by flight,
+    it shuffles nothing but partial counts.
+    """
+    estimates = feeds.per_flight(lambda messages, _: choose_estimates(messages, options))
+    movements = feeds.per_flight(lambda _, reports: distinct_movements(reports))
+    return estimates, count_per_bucket(movements)
+
+
 def run_feature_stage(
-    feeds: Feeds,
+    feeds: FlightSource,
     requests: DataFrame,
     output: str,
     options: FeatureOptions = STANDARD_FEATURES,
     also_csv: bool = False,
 ) -> None:
     """Write the flight estimates, the movement counts and the features built from these two."""
-    spark, chosen = requests.sparkSession, choose_estimates(feeds.messages(), options)
+    spark, (chosen, counted) = requests.sparkSession, reduce_flights(feeds, options)
     estimates, occupied = run_together(
         spark,
         partial(estimates_table(options).store, chosen, output),
-        partial(materialize, count_occupied_buckets(feeds.reports())),
+        partial(materialize, counted),
     )
-    counts = forecast_grid(count_expected(estimates), requests, options.max_gap_days)
+    expected = count_expected(estimates)
+    counts = forecast_grid(expected, requests, options.max_gap_days, keep_block=True)
     movements = fill_movement_gaps(occupied, options.max_gap_days)
     features = assemble_features(counts, occupied, options.within_cycle)
     with Recipe(options).applying(spark, output):

@@ -22,6 +22,7 @@ from slotcast.functions.times import seconds_between
 from slotcast.operators.estimates import latest_estimates
 from slotcast.operators.joins import look_up
 from slotcast.operators.movements import first_landings
+from slotcast.plans.features import read_features, run_feature_stage
 from slotcast.schemas import FLIGHT, FLIGHT_SORT_KEY, SOURCES, ddl
 from slotcast.session import materialize, run_together, task_count, work_folder
 from slotcast.sources.buckets import Buckets
@@ -114,3 +115,11 @@ def flight_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "flights")
     FlightTables.write(Dataset(spark, data_dir).feeds(), folder)
     return FlightTables.read(spark, folder).per_flight(compare_with_landings)
+
+
+def bucketed_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the feeds by flight, and build the features without shuffling a message or a report."""
+    data, folder = Dataset(spark, data_dir), work_folder(spark, "flights")
+    FlightTables.write(data.feeds(), folder)
+    run_feature_stage(FlightTables.read(spark, folder), data.requests(), f"{folder}/features")
+    return read_features(spark, f"{folder}/features")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 
@@ -54,6 +55,13 @@ def parse_landed(landed: DataFrame, feed: Feed, *more: str) -> DataFrame:
     )
 
 
+class FlightSource(Protocol):
+    """Messages and reports in any layout in which work can be done flight by flight."""
+
+    def per_flight(self, job: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """Run a job of messages and reports in which no flight's result depends on another's."""
+
+
 @dataclass(frozen=True)
 class Feeds:
     """Typed rows per feed, from tables or from streams."""
@@ -77,3 +85,7 @@ class Feeds:
     def reports(self) -> DataFrame:
         """The runway reports."""
         return self.typed[RUNWAYS]
+
+    def per_flight(self, job: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """Run a job on all messages and reports at once."""
+        return job(self.messages(), self.reports())

@@ -1,13 +1,23 @@
 """Work per flight: one scan of the landed feeds, and no shuffle of the bucketed ones."""
 
+import re
+
 import pytest
 
+from slotcast.config import LEAK_FREE_FEATURES, STANDARD_FEATURES
 from slotcast.dataset import Dataset
 from slotcast.operators.estimates import latest_estimates
 from slotcast.operators.movements import pooled_movements
 from slotcast.operators.validation import count_malformed_cells, survey_flights
-from slotcast.plans.features import ESTIMATES, TooManyMalformed, store_estimates
-from slotcast.plans.flight_tables import FlightTables, compare_with_landings
+from slotcast.plans.features import (
+    ESTIMATES,
+    TooManyMalformed,
+    read_features,
+    reduce_flights,
+    run_feature_stage,
+    store_estimates,
+)
+from slotcast.plans.flight_tables import FlightTables, bucketed_feature_table, compare_with_landings
 from slotcast.schemas import MESSAGE_FEEDS
 from tests.support import assert_same_table, message, rows_of, run_sql
 from tests.test_plans import executed_plan
@@ -54,6 +64,28 @@ def test_a_crowded_flight_stays_out_of_the_buckets_and_still_counts(spark, datas
     assert_same_table(estimates, run_sql("flight_estimates", data.folder))
 
 
+def test_the_feature_stage_shuffles_no_row_of_bucketed_feeds(spark, rough, tmp_path):
+    FlightTables.write(Dataset(spark, rough).feeds(), str(tmp_path), buckets=5)
+    for options in (STANDARD_FEATURES, LEAK_FREE_FEATURES):
+        estimates, occupied = reduce_flights(FlightTables.read(spark, str(tmp_path)), options)
+        assert "Exchange" not in executed_plan(estimates)
+        (exchange,) = re.findall("Exchange.*", executed_plan(occupied))
+        assert "gufi" not in exchange
+
+
+def test_features_of_bucketed_feeds_equal_the_sql(spark, rough):
+    assert_same_table(bucketed_feature_table(spark, rough), run_sql("feature_table", rough))
+
+
+def test_crowded_and_bucketed_flights_add_up_in_the_features(spark, rough, tmp_path):
+    data, folder, output = Dataset(spark, rough), str(tmp_path / "in"), str(tmp_path / "out")
+    FlightTables.write(data.feeds(), folder, buckets=3, crowded_rows=6)
+    tables = FlightTables.read(spark, folder)
+    assert [messages.isEmpty() for messages, _ in tables.parts] == [False, False]
+    run_feature_stage(tables, data.requests(), output, LEAK_FREE_FEATURES)
+    assert_same_table(read_features(spark, output), run_sql("point_in_time_features", rough))
+
+
 def test_unfinished_tables_are_not_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         FlightTables.read(spark, str(tmp_path))
