@@ -85,6 +85,7 @@ FEED_READERS = {
     "ingest": lambda spark, folder: Dataset(spark, folder).feeds(),
     "merge": lambda spark, folder: Feeds.parse(LandedStore(spark, folder).read()),
     "compact": read_compact_feeds,
+    "bucket": FlightTables.read,
 }
 
 # The streaming jobs that need nothing but their own folder.

@@ -11,30 +11,29 @@ from slotcast.operators.estimates import latest_estimates, reconcile_feeds, winn
 from slotcast.operators.landing import landed_rows
 from slotcast.schemas import ESTIMATE_COLUMNS, FLIGHT, MESSAGE_FEEDS
 from slotcast.session import materialize, run_together, work_folder
+from slotcast.sources.batch_tables import BatchTable
 from slotcast.sources.csv_files import IS_FILE_LINE
 from slotcast.sources.feeds import Feeds
-from slotcast.sources.batch_tables import PER_AIRPORT_GROUP, BatchTable
 from slotcast.sources.tables import Table
 
 
 class EstimateStore:
     """Each flight's latest estimates, and the deliveries that have gone into them.
 
-    A stored row is the winner of all earlier messages, so only that row has to compete with new
-    ones. The outcome does not depend on the order of deliveries or on replays of them.
+    A batch holds the winners among its own messages, and the latest of a flight's winners is its
+    latest message. So an upsert costs as much as its deliveries, however long the history is, and
+    the outcome depends neither on the order of deliveries nor on replays of them.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.estimates = BatchTable(
-            spark, folder, Table("flight_estimates", ESTIMATE_COLUMNS), FLIGHT, PER_AIRPORT_GROUP
-        )
+        self.winners = BatchTable(spark, folder, Table("flight_estimates", ESTIMATE_COLUMNS))
         self.applied = BatchTable(
             spark, folder, Table("applied_deliveries", {"delivery_id": "bigint"}), ["delivery_id"]
         )
 
     def initialize(self, estimates: DataFrame) -> None:
         """Start from the estimates of the landed feeds, unless the store has been started."""
-        self.estimates.write(0, estimates)
+        self.winners.write(0, estimates)
 
     def apply(self, deliveries: DataFrame) -> None:
         """Upsert the flights in those ``deliveries`` that have not been applied yet."""
@@ -43,13 +42,16 @@ class EstimateStore:
         if lines.isEmpty():
             return
         records = {feed: landed_rows(lines.where(IS_ACCEPTABLE), feed) for feed in MESSAGE_FEEDS}
-        delivered = materialize(latest_estimates(Feeds.parse(records).messages()))
-        stored = self.estimates.read(sections=self.estimates.sections_of(delivered))
-        stored = stored.join(delivered, FLIGHT, "semi")
-        winners = reconcile_feeds(winning_messages(stored.unionByName(delivered)))
-        self.estimates.write(self.estimates.next_batch(), winners)
+        delivered = latest_estimates(Feeds.parse(records).messages())
+        self.winners.write(self.winners.next_batch(), delivered)
         self.applied.write(self.applied.next_batch(), lines.where(IS_FILE_LINE))
 
+    def read(self) -> DataFrame:
+        """One row per flight, as it is now. Later upserts do not change this DataFrame."""
+        batches = self.winners.next_batch()
+        winners = self.winners.read(before=batches)
+        return reconcile_feeds(winning_messages(winners)) if batches > 1 else winners
+
 
 def upsert_flight_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landed estimates, upsert the deliveries, and say how each flight has changed.
@@ -63,8 +65,8 @@ def upsert_flight_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: store.initialize(data.estimates()),
         deliveries.selectExpr("coalesce(percentile_approx(delivery_id, 0.5), 0)").first,
     )
-    at_start = store.estimates.read()
+    at_start = store.read()
     store.apply(deliveries.where(f"delivery_id <= {middle_id}"))
     store.apply(deliveries)
-    compared = compare_versions(at_start, store.estimates.read(), FLIGHT)
+    compared = compare_versions(at_start, store.read(), FLIGHT)
     return compared.selectExpr(*FLIGHT, "new.*", "change_type")

@@ -93,7 +93,7 @@ def test_upsert_can_be_repeated(spark, command, small, tmp_path):
     for _ in range(2):
         command("upsert --data DATA --output @store")
     expected = upsert_flight_estimates(spark, small).drop("change_type")
-    assert_same_table(EstimateStore(spark, f"{tmp_path}/store").estimates.read(), expected)
+    assert_same_table(EstimateStore(spark, f"{tmp_path}/store").read(), expected)
 
 
 def test_folder_ingest_and_a_named_query(spark, command, small, tmp_path):

@@ -1,6 +1,7 @@
 """Jobs that update stored tables end where a full rebuild does."""
 
 from collections import defaultdict
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 from unittest import mock
@@ -113,20 +114,33 @@ def test_upsert_equals_estimates_over_all_messages(spark, any_folder, tmp_path):
     assert bag(upsert_flight_estimates(spark, any_folder)) == bag(expected)
 
 
-def test_upsert_ignores_order_stops_and_replays(spark, rough, tmp_path):
+@contextmanager
+def unreadable(paths):
+    """Spoils files for a while, so that any job that opens one fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
+def test_upsert_reads_no_history_and_ignores_order_stops_and_replays(spark, rough, tmp_path):
     data, store = Dataset(spark, rough), EstimateStore(spark, str(tmp_path))
     store.initialize(data.estimates())
-    store.apply(data.deliveries().where("delivery_id > 500"))
+    with unreadable(tmp_path.rglob("part-*.parquet")):
+        store.apply(data.deliveries().where("delivery_id > 500"))
     with stop_after_commits(1), pytest.raises(Stop):
         store.apply(data.deliveries())
     store.apply(data.deliveries())
-    batches = store.estimates.next_batch()
+    batches = store.winners.next_batch()
     store.apply(data.deliveries())
 
-    assert store.estimates.next_batch() == batches
+    assert store.winners.next_batch() == batches
     assert_same_table(store.applied.read(), data.deliveries().select("delivery_id"))
     expected = upsert_flight_estimates(spark, rough).drop("change_type")
-    assert_same_table(store.estimates.read(), expected)
+    assert_same_table(store.read(), expected)
 
 
 def test_changed_movement_counts_are_listed(spark, any_folder, merged):
