@@ -39,6 +39,7 @@ from slotcast.plans.merge import LandedStore
 from slotcast.plans.monitoring import score_unseen_days
 from slotcast.plans.onboarding import add_airports
 from slotcast.plans.refresh import (
+    BucketCounts,
     feature_store,
     movement_store,
     refresh_features,
@@ -235,7 +236,10 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     movements.write(0, count_movements(data.reports()))
     features.write(0, data.features())
     log.info("%d movement counts changed", refresh_movements(movements, store).count())
-    log.info("%d feature rows changed", refresh_features(features, store, data.requests()).count())
+    counts = BucketCounts(spark, args.output)
+    counts.initialize(data)
+    changes = refresh_features(features, store, counts, data.requests())
+    log.info("%d feature rows changed", changes.count())
 
 
 def _retrain(spark: SparkSession, args: Arguments) -> None:

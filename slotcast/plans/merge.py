@@ -20,10 +20,10 @@ from slotcast.operators.deliveries import (
 )
 from slotcast.operators.joins import look_up
 from slotcast.operators.landing import landed_rows
-from slotcast.operators.movements import movement_days
+from slotcast.operators.movements import FILED_DAY, movement_days
 from slotcast.schemas import FEEDS, RUNWAYS, Feed
 from slotcast.session import materialize, run_together, work_folder
-from slotcast.sources.batch_tables import PER_AIRPORT_GROUP, BatchTable, per_day
+from slotcast.sources.batch_tables import BatchTable, per_day
 from slotcast.sources.csv_files import IS_FILE_LINE
 from slotcast.sources.feeds import landed_table, parse_landed, union_all
 from slotcast.sources.tables import Table
@@ -39,16 +39,7 @@ APPLIED = Table(
     },
 )
 MOVEMENT_DAY_COLUMNS = {"airport": "string", "file_date": "date", "moved_on": "date"}
-
-
-def _division(feed: Feed) -> tuple[str, str]:
-    """The column by which a feed is divided, and its section.
-
-    Reports are recounted by day. A flight's messages compete across days, so they go by airport.
-    """
-    if feed == RUNWAYS:
-        return "file_date", per_day("file_date")
-    return "airport", PER_AIRPORT_GROUP
+BY_FILE_DATE = per_day("file_date")
 
 
 class LandedStore:
@@ -63,12 +54,12 @@ class LandedStore:
     def __init__(self, spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS) -> None:
         table = partial(BatchTable, spark, folder)
         self._spark = spark
-        self._copies = {feed: table(landed_table(feed), (), _division(feed)[1]) for feed in feeds}
+        self._copies = {feed: table(landed_table(feed), (), BY_FILE_DATE) for feed in feeds}
         self._delivered = {
             feed: table(
                 Table(f"delivered_{feed.table}", {**feed.columns, "delivery_id": "bigint"}),
                 ["airport", "file_date", "delivery_id"],
-                _division(feed)[1],
+                BY_FILE_DATE,
             )
             for feed in feeds
         }
@@ -102,9 +93,15 @@ class LandedStore:
         verdict = f"{IS_ACCEPTABLE} AS acceptable", f"{merge_no} AS merge_no"
         self.applied.write(merge_no, lines.where(IS_FILE_LINE).selectExpr("*", *verdict))
 
-    def files(self) -> DataFrame:
-        """The files that count: the newest acceptable version of each path."""
-        return newest_files(self.applied.read().where("acceptable"))
+    def files(self, merges: int | None = None) -> DataFrame:
+        """The files that count after all or so many ``merges``: each path's newest acceptable."""
+        return newest_files(self.applied.read(before=merges).where("acceptable"))
+
+    def filed_days(self, feeds: Sequence[Feed], merges: range) -> DataFrame:
+        """A stored table of each airport and ``file_date`` for which some merges brought a file."""
+        names = ", ".join(f"'{feed.name}'" for feed in feeds)
+        files = self.applied.read(before=merges.stop).where(f"acceptable AND feed IN ({names})")
+        return materialize(files.where(f"merge_no >= {merges.start}").select(*FILED_DAY).distinct())
 
     def movement_days(self) -> DataFrame:
         """The days ``moved_on`` that any version of an airport's ``file_date`` has reported.
@@ -114,20 +111,21 @@ class LandedStore:
         """
         return self._landed_days.read().unionByName(self._delivered_days.read())
 
-    def read(self, *feeds: Feed, only: DataFrame | None = None) -> dict[Feed, DataFrame]:
-        """Some or all feeds as they are now. Later merges do not change these DataFrames.
+    def read(
+        self, *feeds: Feed, only: DataFrame | None = None, merges: int | None = None
+    ) -> dict[Feed, DataFrame]:
+        """Some or all feeds after all or so many ``merges``. Later ones do not change the result.
 
-        ``only`` is a stored table that names an ``airport`` per row, and perhaps a ``file_date``.
+        ``only`` is a stored table of ``airport`` and ``file_date``. No other day's file is opened.
         """
-        feeds, files = feeds or tuple(self._copies), materialize(self.files())
+        feeds, files = feeds or tuple(self._copies), materialize(self.files(merges))
+        sections = None if only is None else self._copies[feeds[0]].sections_of(only)
 
         def merged(feed: Feed) -> DataFrame:
             tables = self._copies[feed], self._delivered[feed]
-            is_pruned = only is not None and _division(feed)[0] in only.columns
-            sections = self._copies[feed].sections_of(only) if is_pruned else None
             stored = (table.read(sections=sections) for table in tables)
             rows = replace_days(*stored, files, feed)
-            return rows if only is None else look_up(rows, only, only.columns, "semi")
+            return rows if only is None else look_up(rows, only, FILED_DAY, "semi")
 
         return {feed: merged(feed) for feed in feeds}
 

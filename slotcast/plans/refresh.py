@@ -6,7 +6,8 @@ holds the effect of a ``LandedStore``'s first ``n`` merges. So a refresh takes e
 at all, and a second one finds nothing to do.
 
 Movements are recounted only for the days that a new file, or the one it replaces, reports on, and
-only the files that report on these days are read.
+only the files that report on these days are read. Likewise only the flights of these files are
+estimated anew. Features are then rebuilt from counts per bucket, which do not grow with traffic.
 """
 
 from __future__ import annotations
@@ -15,15 +16,16 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from slotcast.config import STANDARD_FEATURES, FeatureOptions
 from slotcast.dataset import Dataset
 from slotcast.functions.values import count_true
 from slotcast.operators.changes import as_batch, find_changes
-from slotcast.operators.features import build_features
+from slotcast.operators.counts import forecast_grid
+from slotcast.operators.features import assemble_features
 from slotcast.operators.joins import look_up
 from slotcast.operators.movements import FILED_DAY, MOVED_DAY, count_movements, recount_days
+from slotcast.plans.expected_counts import ExpectedCounts
 from slotcast.plans.merge import LandedStore
 from slotcast.schemas import (
     BUCKET_KEY,
@@ -68,9 +70,7 @@ def _catch_up(
     nothing = table.read(sections=[])
     if not unseen:
         return find_changes(nothing, nothing, table.key)
-    files = store.applied.read().where(f"acceptable AND merge_no >= {unseen.start}")
-    files = files.where(F.col("feed").isin([feed.name for feed in feeds]))
-    filed = materialize(files.select(*FILED_DAY).distinct())
+    filed = store.filed_days(feeds, unseen)
     airports = filed.select("airport").distinct()
     stored = table.read(sections=table.sections_of(airports))
     stored = look_up(stored, airports, ["airport"], "semi")
@@ -99,17 +99,51 @@ def refresh_movements(table: BatchTable, store: LandedStore) -> DataFrame:
     )
 
 
+class BucketCounts:
+    """The stored expected and actual movements per bucket: all that features are made of."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, options: FeatureOptions = STANDARD_FEATURES
+    ) -> None:
+        self._spark = spark
+        self._options = options
+        self._expected = ExpectedCounts(spark, folder, options)
+        self._movements = movement_store(spark, folder)
+
+    def initialize(self, data: Dataset) -> None:
+        """Start from the landed feeds, unless the counts have been started."""
+        run_together(
+            self._spark,
+            partial(self._expected.initialize, data.messages()),
+            partial(self._movements.write, 0, count_movements(data.reports())),
+        )
+
+    def catch_up(self, store: LandedStore) -> None:
+        """Take in the merges that the counts have not seen."""
+        run_together(
+            self._spark,
+            partial(self._expected.catch_up, store),
+            partial(refresh_movements, self._movements, store),
+        )
+
+    def features(self, airports: DataFrame, requests: DataFrame) -> DataFrame:
+        """The feature table of some airports."""
+        expected, movements = (
+            look_up(counts.read(), airports, ["airport"], "semi")
+            for counts in (self._expected, self._movements)
+        )
+        grid = forecast_grid(expected, requests, self._options.max_gap_days, keep_block=True)
+        return assemble_features(grid, movements.where("movements > 0"), self._options.within_cycle)
+
+
 def refresh_features(
-    table: BatchTable,
-    store: LandedStore,
-    requests: DataFrame,
-    options: FeatureOptions = STANDARD_FEATURES,
+    table: BatchTable, store: LandedStore, counts: BucketCounts, requests: DataFrame
 ) -> DataFrame:
     """Rebuild the features of the airports with new files, and return the rows that changed."""
 
     def build(_: DataFrame, filed: DataFrame) -> DataFrame:
-        feeds = Feeds.parse(store.read(only=materialize(filed.select("airport").distinct())))
-        return build_features(feeds.messages(), feeds.reports(), requests, options)
+        counts.catch_up(store)
+        return counts.features(filed.select("airport").distinct(), requests)
 
     compared = [*FEATURES, LABEL]
     differing = count_true([f"NOT (old.{name} <=> new.{name})" for name in compared])
@@ -145,5 +179,10 @@ def refresh_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landed features, apply the deliveries, and list the changed rows."""
     data, folder = Dataset(spark, data_dir), work_folder(spark, "refresh")
     table, store = feature_store(spark, folder), LandedStore(spark, folder)
-    _start(table, data.features(), store, data)
-    return refresh_features(table, store, data.requests())
+    counts = BucketCounts(spark, folder)
+    run_together(
+        spark,
+        partial(_start, table, data.features(), store, data),
+        partial(counts.initialize, data),
+    )
+    return refresh_features(table, store, counts, data.requests())

@@ -8,16 +8,18 @@ from unittest import mock
 
 import pytest
 
-from slotcast.config import Boosting
+from slotcast.config import LEAK_FREE_FEATURES, Boosting
 from slotcast.dataset import Dataset
+from slotcast.operators.counts import choose_estimates, count_expected
 from slotcast.operators.estimates import latest_estimates
 from slotcast.operators.movements import count_movements
 from slotcast.plans import refresh
 from slotcast.plans.compaction import TIMELESS, compact_feeds, read_compact_feeds
+from slotcast.plans.expected_counts import ExpectedCounts
 from slotcast.plans.merge import LandedStore, merge_daily_files
 from slotcast.plans.retraining import ModelRegistry, describe_update, retrain_changed_airports
 from slotcast.plans.upsert import EstimateStore, upsert_flight_estimates
-from slotcast.schemas import FEEDS, LABEL, RUNWAYS, TFM
+from slotcast.schemas import FEEDS, LABEL, MESSAGE_FEEDS, RUNWAYS, TFM
 from slotcast.sources.batch_tables import BatchTable
 from tests import brute_force
 from tests.support import (
@@ -180,8 +182,11 @@ def test_refreshed_tables_equal_a_rebuild(spark, rough, tmp_path):
 
     movements = refresh.movement_store(spark, folder)
     features = refresh.feature_store(spark, folder)
-    refresh_features = partial(refresh.refresh_features, requests=data.requests())
+    counts = refresh.BucketCounts(spark, folder)
+    refresh_features = partial(refresh.refresh_features, counts=counts, requests=data.requests())
     check(movements, count_movements(data.reports()), refresh.refresh_movements, "movement_counts")
+    counts.initialize(data)
+    counts.catch_up(store)
     check(features, data.features(), refresh_features, "feature_table")
 
 
@@ -256,6 +261,49 @@ def test_a_corrected_day_reads_only_the_files_that_report_on_it(spark, dataset,
     assert_same_table(table.read(), run_sql("movement_counts", merged))
 
 
+def test_a_corrected_message_file_reads_only_the_days_of_its_flights(spark, dataset, tmp_path):
+    def filed(day: int, gufi: str, estimate: str) -> tuple:
+        times = f"2024-01-{day:02} 00:10:00", f"2024-01-{estimate}:00"
+        return gufi, *times, "", "KAAA", "train", date(2024, 1, day)
+
+    header, name = ",".join(TFM.header), "KAAA_2024-01-02.TFM_track_data_set.csv"
+    data = dataset(
+        tfm_messages=[
+            filed(1, "falls back", "01 01:00"),
+            filed(1, "bystander", "01 03:00"),
+            filed(2, "falls back", "02 01:00"),
+            filed(2, "withdrawn", "02 02:00"),
+            filed(5, "bystander", "05 03:00"),
+            filed(9, "overruled", "09 01:00"),
+        ],
+        daily_files=[
+            delivery(1, name, header, "overruled,2024-01-02 00:10:00,2024-01-02 03:00:00,")
+        ],
+    )
+    folder = tmp_path / "store"
+    store = LandedStore(spark, str(folder), MESSAGE_FEEDS)
+    latest = ExpectedCounts(spark, str(tmp_path / "latest"))
+    anchored = ExpectedCounts(spark, str(tmp_path / "anchored"), LEAK_FREE_FEATURES)
+    store.initialize(data)
+    store.merge(data.deliveries())
+    for counts in (latest, anchored):
+        counts.initialize(data.messages())
+
+    section = (date(2024, 1, 5) - date(1970, 1, 1)).days
+    with unreadable(folder.glob(f"{TFM.table}.parquet/batch=0/section={section}/part-*")):
+        with stop_after_commits(1), pytest.raises(Stop):
+            latest.catch_up(store)
+        for counts in (latest, latest, anchored):
+            counts.catch_up(store)
+
+    starts = ("2024-01-01 01:00:00", "2024-01-05 03:00:00", "2024-01-09 01:00:00")
+    found = rows_of(latest.read(), "bucket_start", "combined_arrivals")
+    assert [(str(start), count) for start, count in found] == [(start, 1) for start in starts]
+    merged = write_folder(tmp_path / "merged", **brute_force.merged_tables(data.folder))
+    rebuilt = choose_estimates(Dataset(spark, merged).messages(), LEAK_FREE_FEATURES)
+    assert_same_table(anchored.read(), count_expected(rebuilt))
+
+
 def test_compact_tables_give_the_same_estimates_and_counts(spark, rough, tmp_path):
     data = Dataset(spark, rough)
     compact_feeds(data, str(tmp_path))
