@@ -2,8 +2,9 @@
 
 Each symbol has two embeddings: a query, and a memory that serves as both key and value. One head of
 masked attention, with a learned bias per distance, adds context to the query. From that the next
-symbol is predicted in two steps, its class and then the member of that class, so that
-``branching ** 2`` symbols cost only ``2 * branching`` logits.
+symbol is predicted along a ``ClassTree``: by a softmax over the classes, one over the groups of its
+class, and a logistic choice at each fork down to its own leaf. A batch touches only the embeddings
+and forks of its symbols, so neither scoring nor a gradient costs more for a larger vocabulary.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from slotcast.llm.batches import offsets_of, owners_of, places_of
+from slotcast.llm.class_tree import ClassTree
 
 # Logits are clipped to this size, so that float32 softmax needs no search for the greatest.
 LOGIT_LIMIT = 30.0
@@ -31,7 +33,7 @@ class Architecture:
         width: Numbers per embedding.
         window: Symbols that attend to each other.
         overlap: Symbols that a scoring window shares with the one before, as context only.
-        branching: Classes, and members per class.
+        branching: Classes, and groups per class.
         batch_windows: Windows that are computed together.
     """
 
@@ -46,13 +48,16 @@ class Architecture:
             raise ValueError("overlap must be at least 0 and less than window")
         if not 2 <= self.branching <= 256:
             raise ValueError("branching must be from 2 to 256")
+        if self.width % 2:
+            raise ValueError("width must be even")
 
-    def shapes(self) -> list[tuple[int, ...]]:
+    def shapes(self, tree: ClassTree) -> list[tuple[int, ...]]:
         """The shape of each of the ``Weights``."""
         width, branching = self.width, self.branching
         return [
-            (branching**2, width),
-            (branching**2, width),
+            (len(tree.groups), width),
+            (len(tree.groups), width),
+            (len(tree.fork_log_odds), width),
             (self.window,),
             (width, branching),
             (branching, width, branching),
@@ -60,15 +65,24 @@ class Architecture:
 
 
 class Weights(NamedTuple):
-    """Views of a flat vector. The last row of ``classes`` and of all ``members`` is a bias."""
+    """Views of a flat vector. The last number of a fork, a class or a member is its bias."""
 
     query: np.ndarray
     memory: np.ndarray
+    forks: np.ndarray
     distance_bias: np.ndarray
     classes: np.ndarray
     members: np.ndarray
 
 
+class Gradient(NamedTuple):
+    """The slopes of some distinct ``rows`` of a model's table, and of all its shared parameters."""
+
+    rows: np.ndarray
+    row_slopes: np.ndarray
+    shared: np.ndarray
+
+
 class Windows(NamedTuple):
     """A batch of windows: their sequence, symbols, next symbols, and the positions that count."""
 
@@ -78,6 +92,17 @@ class Windows(NamedTuple):
     counted: np.ndarray
 
 
+class _Turns(NamedTuple):
+    """The choices at forks: whose they are, their inputs, and the odds against the side taken."""
+
+    owners: np.ndarray
+    forks: np.ndarray
+    weights: np.ndarray
+    hidden: np.ndarray
+    signs: np.ndarray
+    odds_against: np.ndarray
+
+
 class _Forward(NamedTuple):
     """What a forward pass leaves for the backward one. Positions are sorted by target class."""
 
@@ -90,27 +115,49 @@ class _Forward(NamedTuple):
     odds: np.ndarray
     total_odds: np.ndarray
     chosen: np.ndarray
+    turns: _Turns
 
 
 class AttentionModel:
-    """An architecture with its parameters. Every sequence must close with the same end symbol,
-    which is also the context of a sequence's first symbol."""
+    """An architecture with its tree and parameters.
 
-    def __init__(self, architecture: Architecture, parameters: np.ndarray) -> None:
+    Every sequence must close with the same end symbol, which is also the context of a sequence's
+    first symbol.
+
+    Attributes:
+        table: A view of the parameters with a row for each query, memory and fork.
+        shared: A view of the other parameters, which every batch uses.
+    """
+
+    def __init__(self, architecture: Architecture, tree: ClassTree, parameters: np.ndarray) -> None:
         self.architecture = architecture
+        self.tree = tree
         self.parameters = parameters
-        self.weights = self._views(parameters)
+        shapes = architecture.shapes(tree)
+        self.weights = Weights(*_views(parameters, shapes))
+        self._shared_shapes = shapes[Weights._fields.index("distance_bias") :]
+        table, self.shared = np.split(parameters, [-sum(map(math.prod, self._shared_shapes))])
+        self.table = table.reshape(-1, architecture.width)
         places = np.arange(architecture.window)
         self._distance = places[:, None] - places
-        self._cells = np.arange(self.weights.query.size).reshape(self.weights.query.shape)
+
+    def __reduce__(self) -> tuple:
+        """Send the parameters to tasks once, and not again for each view."""
+        return AttentionModel, (self.architecture, self.tree, self.parameters)
+
+    def copy(self) -> AttentionModel:
+        """A model whose parameters can change without affecting this one."""
+        return AttentionModel(self.architecture, self.tree, self.parameters.copy())
 
     @classmethod
-    def untrained(cls, architecture: Architecture, counts: np.ndarray, seed: int) -> AttentionModel:
-        """A model that predicts symbols about in proportion to their positive ``counts``."""
-        size = sum(map(math.prod, architecture.shapes()))
+    def untrained(cls, architecture: Architecture, tree: ClassTree, seed: int) -> AttentionModel:
+        """A model that predicts symbols about in proportion to the counts behind ``tree``."""
+        size = sum(map(math.prod, architecture.shapes(tree)))
         parameters = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
-        model = cls(architecture, parameters)
-        counts = counts.reshape(architecture.branching, -1)
+        model = cls(architecture, tree, parameters)
+        counts = tree.group_counts.reshape(architecture.branching, -1)
+        model.weights.forks[:, :-1] = 0
+        model.weights.forks[:, -1] = tree.fork_log_odds
         model.weights.classes[-1] = np.log(counts.sum(1) / counts.sum())
         model.weights.members[:, -1] = np.log(counts / counts.sum(1, keepdims=True))
         model.weights.distance_bias[:] = -np.log1p(np.arange(architecture.window))
@@ -122,6 +169,7 @@ class AttentionModel:
         for batch in self.windows(symbols, offsets, self.architecture.overlap):
             state = self._forward(batch)
             logs = np.log(state.odds.take(state.chosen) / state.total_odds).sum(0)
+            logs -= np.bincount(state.turns.owners, np.log1p(state.turns.odds_against), len(logs))
             rows = state.positions // self.architecture.window
             np.add.at(totals, batch.sequence, np.bincount(rows, logs, len(batch.sequence)))
         return totals
@@ -152,22 +200,27 @@ class AttentionModel:
             counted[at > 0, :overlap] = False
             yield Windows(owner, span[:, :-1], span[:, 1:], counted)
 
-    def gradient(self, batch: Windows) -> np.ndarray:
-        """The gradient of the mean negative log probability of the counted targets."""
+    def gradient(self, batch: Windows) -> Gradient:
+        """The gradient of the negative log probability of all counted targets."""
         weights, state = self.weights, self._forward(batch)
         width, window = self.architecture.width, self.architecture.window
-        flat = np.zeros_like(self.parameters)
-        slope = self._views(flat)
+        shared = np.zeros_like(self.shared)
+        distance_slopes, class_slopes, member_slopes = _views(shared, self._shared_shapes)
 
         d_classes, d_members = state.odds
         np.multiply(state.odds, 1 / state.total_odds[:, :, None], out=state.odds)
         state.odds.reshape(-1)[state.chosen] -= 1
-        np.matmul(state.hidden.T, d_classes, out=slope.classes)
-        d_hidden = np.zeros((len(state.positions) + 1, width), flat.dtype)
+        np.matmul(state.hidden.T, d_classes, out=class_slopes)
+        d_hidden = np.zeros((len(state.positions) + 1, width), shared.dtype)
         for kind, rows in state.class_ranges:
-            np.dot(state.hidden[rows].T, d_members[rows], out=slope.members[kind])
+            np.dot(state.hidden[rows].T, d_members[rows], out=member_slopes[kind])
             np.dot(d_members[rows], weights.members[kind].T, out=d_hidden[rows])
         d_hidden[:-1] += d_classes @ weights.classes.T
+        turns = state.turns
+        d_turns = turns.signs * turns.odds_against / (1 + turns.odds_against)
+        d_turns = d_turns.repeat(width).reshape(-1, width)
+        _add_rows(d_hidden, turns.owners, np.multiply(turns.weights, d_turns, out=turns.weights))
+        d_forks = np.multiply(turns.hidden, d_turns, out=d_turns)
         d_hidden[:, -1] = 0
         unsorted = np.full(batch.inputs.size, -1)
         unsorted[state.positions] = np.arange(len(state.positions))
@@ -177,15 +230,16 @@ class AttentionModel:
         d_scores -= np.einsum("wij,wij->wi", d_scores, state.attention)[:, :, None]
         d_scores *= state.attention
         visible = self._distance >= 0
-        slope.distance_bias[:] = np.bincount(self._distance[visible], d_scores.sum(0)[visible])
+        distance_slopes[:] = np.bincount(self._distance[visible], d_scores.sum(0)[visible])
         d_memory = d_scores.mT @ state.query
         d_memory += state.attention.mT @ d_output
         d_output += d_scores @ state.memory
 
-        cells = self._cells.take(batch.inputs, 0).ravel()
-        np.add.at(slope.query.reshape(-1), cells, d_output.ravel())
-        np.add.at(slope.memory.reshape(-1), cells, d_memory.ravel())
-        return flat / len(state.positions)
+        size = len(weights.query)
+        symbols, embedding_slopes = _sum_by_row(batch.inputs.ravel(), size, d_output, d_memory)
+        forks, fork_slopes = _sum_by_row(turns.forks, len(weights.forks), d_forks)
+        rows = np.concatenate([symbols, size + symbols, 2 * size + forks])
+        return Gradient(rows, np.concatenate([*embedding_slopes, *fork_slopes]), shared)
 
     def _forward(self, batch: Windows) -> _Forward:
         width, branching = self.architecture.width, self.architecture.branching
@@ -198,7 +252,8 @@ class AttentionModel:
         output += query
 
         positions = np.flatnonzero(batch.counted)
-        kinds, members = np.divmod(batch.targets.ravel()[positions], branching)
+        targets = batch.targets.ravel()[positions]
+        kinds, members = np.divmod(self.tree.groups.take(targets), branching)
         order = np.argsort(kinds.astype(np.uint8), kind="stable")
         positions, answers = positions[order], np.stack([kinds[order], members[order]])
         bounds = pairwise(np.searchsorted(answers[0], np.arange(branching + 1)).tolist())
@@ -212,12 +267,43 @@ class AttentionModel:
             np.dot(hidden[rows], weights.members[kind], out=member_logits[rows])
         totals = _row_sums(_exponentiate(odds))
         chosen = np.arange(0, odds.size, branching).reshape(2, -1) + answers
-        return _Forward(query, memory, attention, positions, ranges, hidden, odds, totals, chosen)
-
-    def _views(self, flat: np.ndarray) -> Weights:
-        shapes = self.architecture.shapes()
-        parts = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes])[:-1])
-        return Weights(*(part.reshape(shape) for part, shape in zip(parts, shapes)))
+        turns = self._turns(targets[order], hidden)
+        return _Forward(
+            query, memory, attention, positions, ranges, hidden, odds, totals, chosen, turns
+        )
+
+    def _turns(self, targets: np.ndarray, hidden: np.ndarray) -> _Turns:
+        turns, owners = self.tree.paths(targets)
+        forks, signs = turns >> 1, (1 - 2 * (turns & 1)).astype(hidden.dtype)
+        weights, hidden = self.weights.forks.take(forks, 0), hidden.take(owners, 0)
+        odds_against = _exponentiate(signs * np.einsum("ij,ij->i", weights, hidden))
+        return _Turns(owners, forks, weights, hidden, signs, odds_against)
+
+
+def _views(flat: np.ndarray, shapes: list[tuple[int, ...]]) -> list[np.ndarray]:
+    parts = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes])[:-1])
+    return [part.reshape(shape) for part, shape in zip(parts, shapes)]
+
+
+def _add_rows(sums: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``np.add.at`` for whole rows. It is fast only along one axis, and twice so on pairs."""
+    pair = np.result_type(sums, np.complex64)
+    sums = sums.view(pair)
+    for total, column in zip(sums.T, values.view(pair).reshape(-1, sums.shape[1]).T):
+        np.add.at(total, rows, column)
+
+
+def _sum_by_row(rows: np.ndarray, size: int, *values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, all below ``size``, and their sums of each array of ``values``."""
+    present, slots = np.zeros(size, bool), np.empty(size, np.intp)
+    present[rows] = True
+    distinct = np.flatnonzero(present)
+    slots[distinct] = np.arange(len(distinct))
+    slots = slots.take(rows)
+    sums = np.zeros((len(values), len(distinct), values[0].shape[-1]), values[0].dtype)
+    for total, each in zip(sums, values):
+        _add_rows(total, slots, each)
+    return distinct, sums
 
 
 def _exponentiate(logits: np.ndarray) -> np.ndarray:

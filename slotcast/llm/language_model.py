@@ -3,6 +3,8 @@
 A text is read as its words, with A to Z in lower case, spelled in subwords, and then one end. The
 model learns from every token of every training document. In each of a few rounds, all tasks start
 from the same parameters and descend on their part of the corpus, and Spark averages the results.
+Every subword id has embeddings and a leaf of its own. A task sends only the parameters that it has
+changed, and each is averaged over the tasks that changed it.
 
 A null or empty text is just the end. Texts of any length are scored whole, by overlapping windows.
 A repeated row is learned from and scored each time. Without training documents, all subwords are
@@ -24,17 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.llm.attention import Architecture, AttentionModel
-from slotcast.llm.batches import (
-    item_sums,
-    list_array,
-    map_texts,
-    split_words,
-    struct_array,
-    text_bytes,
-    text_chunks,
-)
+from slotcast.llm.averaging import CHANGE_COLUMNS, apply_changes, average_changes, pack_changes
+from slotcast.llm.batches import map_texts, split_words, struct_array, text_bytes, text_chunks
+from slotcast.llm.class_tree import ClassTree
 from slotcast.llm.merging import CachedMerger, PairMerger
-from slotcast.llm.optimizer import Adam
+from slotcast.llm.optimizer import Adam, RowAdagrad
 from slotcast.llm.unigrams import END, PARTIAL_COLUMNS, SMOOTHING, Unigrams
 from slotcast.llm.vocabulary import Vocabulary
 
@@ -48,8 +44,9 @@ class Training:
         round_shares: The relative sizes of the parts into which a hash of ``doc_id`` divides the
             corpus. Parameters are averaged after each part.
         epochs: Passes over the whole corpus.
-        learning_rate: The first step size.
-        decay_steps: The step size falls with the square root of 1 plus the steps over this.
+        learning_rate: The first step size of the parameters that all subwords share.
+        row_learning_rate: The greatest step of an embedding or a fork.
+        decay_steps: The shared step size falls with the square root of 1 plus the steps over this.
         seed: Decides the first parameters and the order of windows.
     """
 
@@ -57,6 +54,7 @@ class Training:
     round_shares: tuple[int, ...] = (1, 3, 12)
     epochs: int = 1
     learning_rate: float = 0.03
+    row_learning_rate: float = 1.0
     decay_steps: int = 100
     seed: int = 42
 
@@ -65,49 +63,23 @@ STANDARD_TRAINING = Training()
 
 
 @dataclass(frozen=True)
-class SymbolTable:
-    """The network's symbol for each subword id. One more id, the last, is the end.
+class LanguageModel:
+    """A probability distribution over texts, of a size that does not depend on the corpus.
 
-    Frequent subwords have a symbol of their own. A class holds neighbours in spelling, and its last
-    member stands for all rare ones among them, which share its probability by their counts.
+    The network's symbols are the subword ids and one more, the last, for the end.
     """
 
-    symbols: np.ndarray
-    log_shares: np.ndarray
-    symbol_counts: np.ndarray
-
-    @classmethod
-    def from_counts(cls, vocabulary: Vocabulary, counts: np.ndarray, branching: int) -> SymbolTable:
-        """The table for a corpus with these counts of each id."""
-        counts, members = counts + SMOOTHING, branching - 1
-        frequent = np.zeros(len(counts), bool)
-        frequent[np.argsort(-counts, kind="stable")[: branching * members]] = True
-        spelled = np.append(len(counts) - 1, pc.sort_indices(vocabulary.tokens).cast(pa.int64()))
-        kind, member = np.divmod(np.maximum(np.cumsum(frequent[spelled]) - 1, 0), members)
-        symbols = np.empty(len(counts), np.uint16)
-        symbols[spelled] = kind * branching + np.where(frequent[spelled], member, members)
-        totals = np.maximum(np.bincount(symbols, counts, branching**2), SMOOTHING)
-        return cls(symbols, np.log(counts / totals[symbols]), totals)
-
-    def read(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The symbols of a ragged array of ids, each item closed by the end."""
-        symbols = np.insert(self.symbols.take(ids), offsets[1:], self.symbols[-1])
-        return symbols, offsets + np.arange(len(offsets))
-
-
-@dataclass(frozen=True)
-class LanguageModel:
-    """A probability distribution over texts, of a size that does not depend on the corpus."""
-
     vocabulary: Vocabulary
-    table: SymbolTable
     network: AttentionModel
 
+    def closed(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A ragged array of ids with the end after each item."""
+        symbols = np.insert(ids, offsets[1:], len(self.vocabulary.tokens))
+        return symbols, offsets + np.arange(len(offsets))
+
     def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each item of subword ids followed by the end."""
-        shares = item_sums(self.table.log_shares.take(ids), offsets) + self.table.log_shares[-1]
-        symbols = self.network.log_probabilities(*self.table.read(ids, offsets))
-        return (symbols + shares) / math.log(10)
+        return self.network.log_probabilities(*self.closed(ids, offsets)) / math.log(10)
 
 
 def train_language_model(
@@ -117,10 +89,11 @@ def train_language_model(
     training: Training = STANDARD_TRAINING,
 ) -> LanguageModel:
     """Learn from all of ``text``, whose words ``unigrams`` has counted."""
-    counts = _count_subwords(unigrams, vocabulary)
-    table = SymbolTable.from_counts(vocabulary, counts, training.architecture.branching)
-    network = AttentionModel.untrained(training.architecture, table.symbol_counts, training.seed)
-    model, steps = LanguageModel(vocabulary, table, network), 0.0
+    counts = _count_subwords(unigrams, vocabulary) + SMOOTHING
+    by_spelling = np.append(len(counts) - 1, pc.sort_indices(vocabulary.tokens).cast(pa.int64()))
+    tree = ClassTree.from_counts(counts, by_spelling, training.architecture.branching)
+    network = AttentionModel.untrained(training.architecture, tree, training.seed)
+    model, steps = LanguageModel(vocabulary, network), 0.0
     part = F.pmod(F.xxhash64("doc_id"), F.lit(sum(training.round_shares)))
     for _ in range(training.epochs):
         for low, high in pairwise(accumulate(training.round_shares, initial=0)):
@@ -171,33 +144,28 @@ def _count_subwords(unigrams: Unigrams, vocabulary: Vocabulary) -> np.ndarray:
 def _train_round(
     docs: DataFrame, model: LanguageModel, training: Training, steps: float
 ) -> tuple[LanguageModel, float]:
-    """The mean of all tasks' models, weighted by their steps, and the steps taken so far."""
+    """The model after the tasks' mean changes, and the steps taken so far."""
     merger = CachedMerger(model.vocabulary)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = AttentionModel(training.architecture, model.network.parameters.copy())
-        optimizer, shuffle = Adam(network.parameters), np.random.default_rng(training.seed)
+        network, shuffle = model.network.copy(), np.random.default_rng(training.seed)
+        shared, table = Adam(network.shared), RowAdagrad(network.table)
         for texts in (chunk for batch in batches for chunk in text_chunks(batch[0])):
             words, first_words = split_words(texts)
             ids, first_ids = merger.encode(words)
-            symbols, offsets = model.table.read(ids, first_ids[first_words])
+            symbols, offsets = model.closed(ids, first_ids[first_words])
             for windows in network.windows(symbols, offsets, shuffle=shuffle):
-                decay = math.sqrt(1 + (steps + optimizer.steps) / training.decay_steps)
-                optimizer.step(network.gradient(windows), training.learning_rate / decay)
-        if optimizer.steps:
-            values = list_array(network.parameters, [0, len(network.parameters)])
-            yield pa.record_batch({"steps": [optimizer.steps], "values": values})
-
-    means = (
-        docs.select(text_bytes().alias("text"))
-        .mapInArrow(descend, "steps bigint, values array<float>")
-        .select("steps", F.posexplode("values").alias("index", "value"))
-        .groupBy("index")
-        .agg(F.expr("sum(value * steps) / sum(steps) AS value"), F.avg("steps").alias("steps"))
-        .toArrow()
-        .sort_by("index")
-    )
+                gradient = network.gradient(windows)
+                decay = math.sqrt(1 + (steps + shared.steps) / training.decay_steps)
+                shared.step(gradient.shared, training.learning_rate / decay)
+                table.step(gradient.rows, gradient.row_slopes, training.row_learning_rate)
+        if shared.steps:
+            yield pack_changes(network.parameters - model.network.parameters, shared.steps)
+
+    changes = docs.select(text_bytes().alias("text")).mapInArrow(descend, CHANGE_COLUMNS)
+    means = average_changes(changes).toArrow()
     if not len(means):
         return model, steps
-    network = AttentionModel(training.architecture, means["value"].to_numpy().astype(np.float32))
-    return replace(model, network=network), steps + means["steps"][0].as_py()
+    network = model.network.copy()
+    apply_changes(network.parameters, means)
+    return replace(model, network=network), steps + pc.mean(means["steps"]).as_py()

@@ -1,4 +1,4 @@
-"""Gradient descent on a flat vector of parameters."""
+"""Gradient descent on a flat vector of parameters, and on the rows of a large table."""
 
 from __future__ import annotations
 
@@ -26,3 +26,22 @@ class Adam:
         self._square += (1 - SQUARE_DECAY) * (gradient * gradient + EPSILON**2 - self._square)
         correction = (1 - SQUARE_DECAY**self.steps) ** 0.5 / (1 - MEAN_DECAY**self.steps)
         self._parameters -= learning_rate * correction * self._mean / np.sqrt(self._square)
+
+
+class RowAdagrad:
+    """Adagrad (Duchi et al., 2011) with one step size per row, which changes ``table`` in place.
+
+    A step costs nothing for the rows that it leaves out. Sums of squares start at 1, so that a row
+    with little evidence moves little.
+    """
+
+    def __init__(self, table: np.ndarray) -> None:
+        self._table = table
+        self._squares = np.ones(len(table), table.dtype)
+
+    def step(self, rows: np.ndarray, slopes: np.ndarray, learning_rate: float) -> None:
+        """Move each of the distinct ``rows`` against its ``slopes``."""
+        squares = self._squares.take(rows) + np.einsum("ij,ij->i", slopes, slopes)
+        self._squares[rows] = squares
+        sizes = learning_rate / np.sqrt(squares)
+        self._table[rows] = self._table.take(rows, 0) - sizes[:, None] * slopes

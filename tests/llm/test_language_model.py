@@ -6,28 +6,32 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from slotcast.llm.attention import Architecture, AttentionModel
+from slotcast.llm.averaging import BLOCK, apply_changes, average_changes, pack_changes
 from slotcast.llm.batches import offsets_of
+from slotcast.llm.class_tree import ClassTree
 from slotcast.llm.corpus import MULTILINGUAL_RANKS
-from slotcast.llm.language_model import SymbolTable, Training, score_documents, train_language_model
+from slotcast.llm.language_model import Training, score_documents, train_language_model
 from slotcast.llm.queries import language_model_scores
 from slotcast.llm.unigrams import fit_unigrams
 from slotcast.llm.vocabulary import load_vocabulary
 from tests.llm.support import document, frame, odd_documents, prose, words_of, write_corpus
 
 TINY = Architecture(width=4, window=5, overlap=2, branching=3, batch_windows=4)
+TINY_TREE = ClassTree.from_counts(1 / np.arange(1, 26), np.arange(25), TINY.branching)
 
 
 def tiny_model(change=0.0):
-    size = sum(map(math.prod, TINY.shapes()))
-    return AttentionModel(TINY, np.random.default_rng(0).normal(0, 0.7, size) + change)
+    size = sum(map(math.prod, TINY.shapes(TINY_TREE)))
+    return AttentionModel(TINY, TINY_TREE, np.random.default_rng(0).normal(0, 0.7, size) + change)
 
 
 def sequences(*lengths):
     random = np.random.default_rng(1)
-    parts = [np.append(random.integers(1, 9, length - 1), 0) for length in lengths]
+    parts = [np.append(random.integers(1, 25, length - 1), 0) for length in lengths]
     return parts, np.concatenate(parts).astype(np.uint16), offsets_of(np.array(lengths))
 
 
@@ -35,10 +39,13 @@ def next_symbol_chances(model, context):
     def softmax(logits):
         return np.exp(logits) / np.exp(logits).sum(-1, keepdims=True)
 
-    query, memory, distance_bias, classes, members = model.weights
+    query, memory, forks, distance_bias, classes, members = model.weights
     attention = softmax(memory[context] @ query[context[-1]] + distance_bias[: len(context)][::-1])
     hidden = np.append((query[context[-1]] + attention @ memory[context])[:-1], 1)
-    return (softmax(hidden @ classes)[:, None] * softmax(hidden @ members)).ravel()
+    of_groups = (softmax(hidden @ classes)[:, None] * softmax(hidden @ members)).ravel()
+    of_turns = softmax(np.outer(forks @ hidden, [0, 1])).ravel()
+    paths = np.split(model.tree.turns, model.tree.first_turns[1:-1])
+    return of_groups[model.tree.groups] * [of_turns[path].prod() for path in paths]
 
 
 def test_batched_windows_score_each_symbol_once_from_its_past():
@@ -60,18 +67,36 @@ def test_the_gradient_equals_finite_differences():
     (batch,) = tiny_model().windows(symbols, offsets, TINY.overlap)
 
     def loss(change):
-        return -tiny_model(change).log_probabilities(symbols, offsets).sum() / len(symbols)
+        return -tiny_model(change).log_probabilities(symbols, offsets).sum()
 
     steps = np.eye(len(tiny_model().parameters)) * 1e-6
     slopes = [(loss(step) - loss(-step)) / 2e-6 for step in steps]
-    assert tiny_model().gradient(batch) == pytest.approx(slopes, abs=1e-7)
-
-
-def test_the_subwords_of_a_symbol_share_all_its_probability():
-    vocabulary = load_vocabulary(MULTILINGUAL_RANKS)
-    counts = np.random.default_rng(0).zipf(1.5, len(vocabulary.tokens) + 1) - 1.0
-    table = SymbolTable.from_counts(vocabulary, counts, branching=8)
-    assert np.bincount(table.symbols, np.exp(table.log_shares)) == pytest.approx(np.ones(64))
+    gradient, table = tiny_model().gradient(batch), np.zeros_like(tiny_model().table)
+    table[gradient.rows] = gradient.row_slopes
+    assert len(gradient.rows) < len(table)
+    assert np.append(table, gradient.shared) == pytest.approx(slopes, abs=1e-7)
+
+
+def test_every_subword_has_a_leaf_of_its_own_and_their_chances_sum_to_one():
+    size = len(load_vocabulary(MULTILINGUAL_RANKS).tokens) + 1
+    counts = np.random.default_rng(0).zipf(1.5, size) - 0.9
+    tree = ClassTree.from_counts(counts, np.arange(size), branching=8)
+    paths = map(tuple, np.split(tree.turns, tree.first_turns[1:-1]))
+    assert len(set(zip(tree.groups, paths))) == size
+
+    model = AttentionModel.untrained(Architecture(branching=8), tree, seed=0)
+    model.parameters += np.random.default_rng(1).normal(0, 0.3, len(model.parameters))
+    assert len(model.weights.query) == len(model.weights.memory) == size
+    assert next_symbol_chances(model, [5, 40_000, 7]).sum() == pytest.approx(1)
+
+
+def test_a_parameter_is_averaged_over_the_tasks_that_changed_it(spark):
+    first, second, parameters = np.zeros((3, 3 * BLOCK + 1), np.float32)
+    first[[0, BLOCK - 1]], second[[0, 3 * BLOCK]] = (4, 1), (8, -2)
+    changes = pa.Table.from_batches([pack_changes(first, steps=3), pack_changes(second, steps=1)])
+    apply_changes(parameters, average_changes(spark.createDataFrame(changes)).toArrow())
+    moved = {place: parameters[place] for place in np.flatnonzero(parameters)}
+    assert moved == {0: 5, BLOCK - 1: 1, 3 * BLOCK: -2}
 
 
 def test_the_model_learns_word_order_that_counts_cannot_see(spark):
