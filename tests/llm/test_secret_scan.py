@@ -42,7 +42,7 @@ WRITTEN = [
 
 def patterned(text):
     found = [
-        (match.start(1), order, kind, match.end(1))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, least) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -72,6 +72,12 @@ def test_patterned_spans_equal_plain_python(spark, tmp_path):
     assert not runs_python(spans)
 
 
+def test_an_assignment_is_reported_from_its_keyword(spark, tmp_path):
+    rows = [document(1, f"😀 token = '{'0a' * 12}' secret=short")]
+    (found,) = secret_spans(spark, write_corpus(tmp_path, documents=rows)).collect()
+    assert found[1:5] == (1, 0, 1, sha256("assign:2:35,hex:11:35"))
+
+
 def test_random_strings_are_found_and_written_ones_are_not(spark):
     chance = random.Random(1)
     keys = [
