@@ -56,15 +56,19 @@ def test_every_level_takes_the_best_of_all_splits(rows):
         assert leaf_value == pytest.approx(0.05 * own.sum() / (len(own) + 3), abs=1e-10)
 
 
-def test_sums_are_kept_only_for_occupied_leaves():
-    columns = {"a": [0, 1, 2, 3], "b": [0, 0, 1, 1], LABEL: [0, 2, 4, 10], "weight": [1, 1, 1, 1]}
-    examples = Examples(pa.table({**columns, "held_out": [False] * 4}), TWO_FEATURES)
-    examples.start_tree()
-    for bin_no, occupied in [(1, 2), (4, 2), (0, 3), (2, 4)]:
-        examples.split(bin_no)
-        totals = examples.left_sums()[:, -1]
-        assert len(totals) == occupied
-    assert sorted(totals.real) == [-4, -2, 0, 6] and set(totals.imag) == {1}
+def test_sums_are_kept_only_for_occupied_leaves(monkeypatch):
+    einsum, weighed = np.einsum, []
+
+    def watched(subscripts, residual, shrunk):
+        if residual.shape[1] > 1:
+            weighed.append(residual[:, -1])
+        return einsum(subscripts, residual, shrunk)
+
+    monkeypatch.setattr(np, "einsum", watched)
+    rows = [(a, 0, label, False) for a, label in enumerate([0, 1, 4, 16, 64])] * 1000
+    fit(rows, replace(TWO_FEATURES, max_rounds=1, depth=4))
+    assert [len(totals) for totals in weighed[::2]] == [1, 2, 3, 4]
+    assert sorted(weighed[-2]) == [-33_000, -13_000, -1_000, 47_000]
 
 
 def test_missing_value_is_told_from_zero():
