@@ -1,5 +1,6 @@
 """The sums from which trees are grown, and how much work goes into them."""
 
+import tracemalloc
 from unittest import mock
 
 import numpy as np
@@ -10,6 +11,7 @@ from slotcast.config import Boosting
 from slotcast.models import examples as module
 from slotcast.models.boosting import boost
 from slotcast.models.examples import Examples
+from slotcast.models.fitting import predict_each
 from slotcast.schemas import LABEL
 
 SETTINGS = Boosting(features=("a", "b", "c"), max_rounds=20)
@@ -58,3 +60,46 @@ def test_rows_are_divided_once_per_split_while_there_is_room(monkeypatch):
     assert few <= 10 * len(SETTINGS.features)
     assert many == SETTINGS.max_rounds * SETTINGS.depth
     np.testing.assert_equal(cramped, roomy)
+
+
+def finely_binned_rows(count: int = 250) -> pa.Table:
+    random = np.random.default_rng(0)
+    a, b, c, noise = (random.permutation(count) for _ in range(4))
+    fitted = {"weight": np.ones(count), "held_out": np.zeros(count, bool)}
+    return pa.table({"a": a, "b": b, "c": c, LABEL: a + noise, **fitted})
+
+
+@pytest.mark.parametrize("last_split", [10, 240])
+def test_a_level_is_divided_without_a_temporary_copy_of_its_sums(last_split):
+    examples = Examples(finely_binned_rows(), SETTINGS)
+    boost(examples, SETTINGS)
+    examples.start_tree()
+    for split in (100, 300, 400, 600, 700, last_split):
+        parents = examples.left_sums()
+        examples.split(split)
+    tracemalloc.start()
+    try:
+        examples.left_sums()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < parents.nbytes / 10
+
+
+def test_occupied_sums_are_a_copy_of_the_leaves_with_rows():
+    examples = Examples(random_rows(), SETTINGS)
+    examples.start_tree()
+    for split, leaves in ((2, [0]), (5, [0, 1]), (8, [0, 1, 3]), (9, [0, 1, 3, 7])):
+        left, occupied = examples.left_sums(), examples.occupied_sums()
+        np.testing.assert_array_equal(occupied, left[:, leaves])
+        assert not np.shares_memory(occupied, left)
+        examples.split(split)
+
+
+@pytest.mark.parametrize("depth", [1, 6, 7, 10])
+def test_rows_keep_their_leaves_however_many_cells_a_tree_has(depth):
+    rows, settings = finely_binned_rows(), Boosting(SETTINGS.features, max_rounds=3, depth=depth)
+    model = boost(Examples(rows, settings), settings)
+    errors = predict_each([model], rows)[:, 0] - rows[LABEL].to_numpy()
+    assert max(len(tree["gains"]) for tree in model["trees"]) == depth
+    assert model["errors"][-1]["train_rmse"] == pytest.approx(np.sqrt(np.mean(errors**2)))
